@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.catalog import job
 from rosterlink.functions.literals import literal_rows
 from rosterlink.operators.matching import NameMatcher
 from rosterlink.plans.linking.pairs import read_matcher
@@ -19,6 +20,7 @@ _LEVELS_IF_MATCH = (0.1, 0.2, 0.7)
 _LEVELS_IF_NOT = (0.998, 0.001, 0.001)
 
 
+@job
 def unsupervised_match_weights(
     spark: SparkSession, data_dir: str, iterations: int = 20
 ) -> DataFrame:

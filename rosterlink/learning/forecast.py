@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import GPA_COLUMNS
+from rosterlink.catalog import job
 from rosterlink.functions.grades import on_four_point_scale, rescaled_to_four_points
 from rosterlink.learning.logistic import fit_logistic, save_model, with_probability
 from rosterlink.sources.inputs import read_input
@@ -23,6 +24,7 @@ _TYPICAL_GPA = 3.0
 _FEATURE_SLOTS = 1 << 12
 
 
+@job
 def admission_forecast(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.catalog import job
 from rosterlink.learning.logistic import fit_logistic, load_model, save_model, with_probability
 from rosterlink.learning.name_features import FEATURES, NameProfiles, with_features
 from rosterlink.operators.assignment import BlockGraph, stable_assignment
@@ -63,6 +64,7 @@ def score_pairs(
     return with_probability(model, described, "match_probability").select(*PAIR, "match_probability")
 
 
+@job
 def match_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,6 +76,7 @@ def match_classifier(
     return scored.select(*PAIR, "is_match", "match_probability")
 
 
+@job
 def learned_links(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
     """Link students one-to-one by the match model, leaving doubtful pairs unlinked.
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.catalog import job
 from rosterlink.functions.literals import literal_rows
 from rosterlink.learning.logistic import with_probability
 from rosterlink.learning.match_model import Reviewed, train_match_model
@@ -30,6 +31,7 @@ _SELECTION_SCHEMA = (
 )
 
 
+@job
 def active_review_selection(
     spark: SparkSession, data_dir: str, batches: int = 5, batch_size: int = 20
 ) -> DataFrame:

@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions.literals import array_literal
 from rosterlink.functions.names import FIRST_TAG, LAST_TAG, count_tagged, terms_key
-from rosterlink.operators.skew import lookup, pair_join
+from rosterlink.operators.skew import lookup
 from rosterlink.sources.scratch import materialize
 
 HEAD_TERMS = 8
 
 # How many of the commonest terms of long names are ranked to choose heads. Any choice of heads
 # gives the same results; a good one keeps the join on the other terms small.
-_RANKED_TERMS = 5_000
+_RANKED_TERMS = 2_000
 
 
 def shared_counts(block: Column) -> list[Column]:
@@ -105,7 +105,8 @@ class NameBlocks:
             .select(terms.alias("terms"), terms_key(F.col("shared")).alias("block"))
             .distinct()
         )
-        return members.unionByName(self._long_names(side).join(tail_blocks, "terms"))
+        long_named = self._people[side].where(self._is_long())
+        return members.unionByName(lookup(long_named, tail_blocks, ["terms"], "inner"))
 
     def _head_members(self, side: str) -> DataFrame:
         """One row per non-empty subset of a head; the bits of a counter choose the terms."""
@@ -119,21 +120,27 @@ class NameBlocks:
             .drop("_head", "_bits")
         )
 
-    def _long_names(self, side: str) -> DataFrame:
-        return self._people[side].where(F.array_size("terms") > self._head_terms)
+    def _is_long(self) -> Column:
+        return F.array_size("terms") > self._head_terms
+
+    def _everyone(self) -> DataFrame:
+        left, right = (
+            people.select(F.lit(side).alias("side"), "terms")
+            for side, people in self._people.items()
+        )
+        return left.unionByName(right)
+
+    @cached_property
+    def _long_names(self) -> DataFrame:
+        """The distinct long names of each ``side``, and how many ``people`` have them."""
+        names = self._everyone().where(self._is_long()).groupBy("side", "terms")
+        return materialize(names.agg(F.count("*").alias("people")))
 
     @cached_property
     def _ranked_terms(self) -> list[str]:
         """The commonest terms of long names, commonest first; empty if no name is long."""
-        left, right = (self._long_names(side).select("terms") for side in self._people)
-        ranked = (
-            left.unionByName(right)
-            .select(F.explode("terms").alias("term"))
-            .groupBy("term")
-            .count()
-            .orderBy(F.desc("count"), "term")
-            .limit(_RANKED_TERMS)
-        )
+        counted = self._long_names.select(F.explode("terms").alias("term")).groupBy("term").count()
+        ranked = counted.orderBy(F.desc("count"), "term").limit(_RANKED_TERMS)
         return [row.term for row in ranked.collect()]
 
     def _head(self, terms: Column) -> Column:
@@ -146,32 +153,30 @@ class NameBlocks:
     @cached_property
     def _tail_pairs(self) -> DataFrame:
         """Pairs of distinct names whose ``shared`` terms are not all in both heads."""
-
-        def by_term(side: str) -> DataFrame:
-            terms = F.col(f"{side}_terms")
-            names = self._people[side].groupBy(F.col("terms").alias(f"{side}_terms"))
-            return names.agg(F.count("*").alias(f"{side}_people")).select(
-                "*", self._head(terms).alias(f"{side}_head"), F.explode(terms).alias("term")
+        terms = F.col("terms")
+        tails = self._long_names.select(
+            F.expr("if(side = 'left', 'right', 'left') AS side"),
+            F.explode(F.array_except(terms, self._head(terms))).alias("term"),
+            F.struct(terms, self._head(terms).alias("head"), "people").alias("long"),
+        )
+        holders = self._everyone().withColumn("term", F.explode(terms))
+        meetings = (
+            lookup(holders, tails, ["side", "term"], "inner")
+            .withColumn("head", self._head(terms))
+            .selectExpr(
+                "*",
+                "array_intersect(terms, long.terms) AS shared",
+                "array_intersect(head, long.head) AS head_shared",
+                "if(side = 'left', terms, long.terms) AS left_terms",
+                "if(side = 'left', long.terms, terms) AS right_terms",
             )
-
-        # A left tail term meets every right holder of it. A left head term meets only tails.
-        left = by_term("left").withColumn("_left_tail", ~F.array_contains("left_head", F.col("term")))
-        right = by_term("right").withColumn(
-            "_left_tail",
-            F.expr("explode(if(array_contains(right_head, term), array(true), array(true, false)))"),
+            # Count a pair at its first such term, and once if that term is in both tails.
+            .where("term = array_min(array_except(shared, head_shared))")
+            .where("side = 'right' OR array_contains(head, term)")
         )
-        shared = F.array_intersect("left_terms", "right_terms")
-        head_shared = F.array_intersect("left_head", "right_head")
+        pairs = meetings.groupBy("side", "left_terms", "right_terms", "shared", "head_shared")
         return materialize(
-            pair_join(left, right, ["term", "_left_tail"])
-            .where(F.col("term") == F.array_min(F.array_except(shared, head_shared)))
-            .select(
-                "left_terms",
-                "right_terms",
-                "right_people",
-                shared.alias("shared"),
-                head_shared.alias("head_shared"),
-            )
+            pairs.agg(F.expr("if(side = 'right', count(*), max(long.people)) AS right_people"))
         )
 
     def _tail_corrections(self, by: Sequence[str]) -> DataFrame:

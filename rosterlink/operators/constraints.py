@@ -6,7 +6,9 @@ ending the job. A ``reason`` lists a row's faults as ``problem:column``, separat
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -80,10 +82,11 @@ def screen_staging(staging: DataFrame, *feeds: StagingMap) -> DataFrame:
     return with_reason(staging, staging_faults(staging, *feeds))
 
 
-def with_reason(rows: DataFrame, faults: Iterable[Fault]) -> DataFrame:
+def with_reason(rows: DataFrame, faults: Sequence[Fault]) -> DataFrame:
     """Add ``reason``, which is null for a row without any of the faults."""
     listed = F.concat_ws(";", *(F.when(fault.test, fault.label) for fault in faults))
-    return rows.withColumn("reason", F.nullif(listed, F.lit("")))
+    faulty = reduce(or_, (fault.test for fault in faults))
+    return rows.withColumn("reason", F.when(faulty, listed))
 
 
 def accepted(screened: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -106,14 +107,20 @@ class NameMatcher:
     :class:`NameBlocks`, exactly, and takes no longer when a name is very common.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, spec: LinkSpec = LinkSpec()):
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        spec: LinkSpec = LinkSpec(),
+        carry: Sequence[str] = (),
+    ):
+        """Tokenize both sides, once. The right side keeps its ``carry`` columns."""
         self.spec = spec
         self._ids = (spec.left_id, spec.right_id)
+        right_terms = name_terms(right, spec.right_id, *carry, tokenizer=spec.tokenizer)
         self.left, self.right = materialize_all(
             name_terms(left, spec.left_id, tokenizer=spec.tokenizer),
-            name_terms(right, spec.right_id, tokenizer=spec.tokenizer).select(
-                spec.right_id, "terms"
-            ),
+            right_terms.drop("last_tokens", "first_tokens"),
         )
 
     @cached_property

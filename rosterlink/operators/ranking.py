@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions.literals import array_literal
 from rosterlink.operators.skew import has_hot_key, lookup
-from rosterlink.sources.scratch import checkpoint
+from rosterlink.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -47,13 +47,13 @@ def top_per_key(
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, and deliver them in that order.
+    """Number all rows from 1 without gaps.
 
     The rows are sorted in ranges; a row's number is its position in its range plus the sizes of
     the ranges before it. Rows that tie on ``order`` are numbered in no particular order.
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK) + 1
-    ranged = checkpoint(_sorted_ranges(rows, order).withColumn(name, position))
+    ranged = materialize(_sorted_ranges(rows, order).withColumn(name, position))
     return ranged.withColumn(name, F.col(name) + _earlier_ranges(ranged, F.lit(1))).drop("_range")
 
 
@@ -81,7 +81,7 @@ def number_within(
 
 def running_total(rows: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
     """Add the sum of the whole number ``amount`` over all rows up to and including each row."""
-    ranged = checkpoint(_sorted_ranges(rows, order))
+    ranged = materialize(_sorted_ranges(rows, order))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum(amount).over(so_far) + _earlier_ranges(ranged, amount)
     return ranged.withColumn(name, total).drop("_range")

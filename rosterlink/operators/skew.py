@@ -14,15 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.session import shuffle_partitions
+from rosterlink.session import concurrently, shuffle_partitions
+from rosterlink.sources.filesystem import file_size
 
 # A key with more rows than this setting is cut into pieces of about that size.
 ROWS_PER_PIECE_SETTING = "spark.rosterlink.rowsPerPiece"
-_DEFAULT_ROWS_PER_PIECE = 20_000
+_DEFAULT_ROWS_PER_PIECE = 100_000
 
 # Where every row meets many partners, pieces are smaller by this factor.
-_PAIRING_FACTOR = 20
+_PAIRING_FACTOR = 100
+
 _SAMPLED_ROWS_PER_PIECE = 40
+_BYTES_PER_ROW = 64
+_FEW_FILES = 32
 
 
 def lookup(
@@ -39,7 +43,7 @@ def lookup(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    pieces = _pieces(rows if sample_from is None else sample_from, on, _rows_per_piece(rows))
+    pieces = _lookup_pieces(rows if sample_from is None else sample_from, on)
     if pieces is None:
         return rows.join(table, list(on), how)
     salted = rows.withColumn("_piece", _one_piece(rows, pieces))
@@ -54,7 +58,9 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     every piece of the other side in a task of its own. Neither side is broadcast.
     """
     size = max(1, _rows_per_piece(left) // _PAIRING_FACTOR)
-    left_pieces, right_pieces = _pieces(left, on, size), _pieces(right, on, size)
+    left_pieces, right_pieces = concurrently(
+        left.sparkSession, lambda: _pieces(left, on, size), lambda: _pieces(right, on, size)
+    )
     cell = list(on)
     if left_pieces is not None:
         left = left.withColumn("_left_piece", _one_piece(left, left_pieces))
@@ -73,7 +79,17 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 
 def has_hot_key(rows: DataFrame, on: Sequence[str]) -> bool:
     """Whether some key seems to have more rows than one task should get."""
-    return _pieces(rows, on, _rows_per_piece(rows)) is not None
+    return _lookup_pieces(rows, on) is not None
+
+
+def _lookup_pieces(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    size = _rows_per_piece(rows)
+    files = rows.inputFiles()
+    # Sampling is not worth a job when all the files together make no more than one piece.
+    if 0 < len(files) <= _FEW_FILES:
+        if sum(file_size(rows.sparkSession, uri) for uri in files) <= size * _BYTES_PER_ROW:
+            return None
+    return _pieces(rows, on, size)
 
 
 def _rows_per_piece(rows: DataFrame) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.catalog import job
 from rosterlink.functions.names import word_tokens
 from rosterlink.functions.text import comparable_email
 from rosterlink.operators.components import components_through
@@ -14,6 +15,7 @@ from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import materialize
 
 
+@job
 def duplicate_student_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of students where one's name holds all words of the other's, and what else they share.
 
@@ -40,6 +42,7 @@ def duplicate_student_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids of one person, through chains of a shared contact and first-name word.
 

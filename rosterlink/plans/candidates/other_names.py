@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import PLACEHOLDER_REGISTRY_ID
+from rosterlink.catalog import job
 from rosterlink.functions.names import with_fields_swapped
 from rosterlink.operators.matching import (
     CAN_MATCH_PERFECTLY,
@@ -22,6 +23,7 @@ from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import materialize, materialize_all
 
 
+@job
 def swapped_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs that match perfectly only once the record's first and last name change places.
 
@@ -45,6 +47,7 @@ def swapped_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("student_id", "registry_id", "linked_registry_id", "linked_score")
 
 
+@job
 def former_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students who perfectly match an earlier version of a record, but not its latest one."""
     staging = read_input(spark, data_dir, "registry_staging")

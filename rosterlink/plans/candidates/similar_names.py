@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.catalog import job
 from rosterlink.functions.names import word_tokens
 from rosterlink.functions.spelling import sorted_words
 from rosterlink.operators.buckets import join_by_distinct_values
@@ -18,6 +19,7 @@ from rosterlink.plans.linking.pairs import read_matcher, read_sides
 from rosterlink.sources.scratch import materialize, materialize_all
 
 
+@job
 def misspelled_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student and record whose full names are one or two typing errors apart."""
     last, first = (F.nullif(F.lower(F.trim(name)), F.lit("")) for name in ("last_name", "first_name"))
@@ -30,6 +32,7 @@ def misspelled_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("student_id", "registry_id", "edit_distance")
 
 
+@job
 def approx_similar_names(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Nearly all students and records whose names share most of their trigrams, in any order."""
     words = F.nullif(sorted_words(F.col("last_name"), F.col("first_name")), F.lit(""))
@@ -38,6 +41,7 @@ def approx_similar_names(spark: SparkSession, data_dir: str, threshold: float =
     return pairs.select("student_id", "registry_id", "similarity")
 
 
+@job
 def rarity_weighted_candidates(
     spark: SparkSession, data_dir: str, threshold: float = 0.55
 ) -> DataFrame:

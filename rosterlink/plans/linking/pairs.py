@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.catalog import job
 from rosterlink.functions.names import exact_tokens
 from rosterlink.functions.scoring import match_type
 from rosterlink.operators.matching import LinkSpec, NameMatcher
@@ -27,6 +28,7 @@ def with_match_type(pairs: DataFrame) -> DataFrame:
     return pairs.select("student_id", "registry_id", "match_score", label)
 
 
+@job
 def name_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person, name field and distinct token, for students and latest records."""
     students, records = read_sides(spark, data_dir)
@@ -48,6 +50,7 @@ def name_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def candidate_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student and record that share a name token, with how much of the name they share.
 
@@ -56,11 +59,13 @@ def candidate_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_matcher(spark, data_dir).pair_features()
 
 
+@job
 def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate pair with its match score and the label of that score."""
     return with_match_type(read_matcher(spark, data_dir).scored_pairs())
 
 
+@job
 def best_candidate_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record that each student would pick; several students may pick the same one."""
     return with_match_type(read_matcher(spark, data_dir).picks())

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.catalog import job
 from rosterlink.operators.matching import LinkSpec, NameMatcher
 from rosterlink.operators.ranking import number_rows
 from rosterlink.plans.linking.pairs import read_sides, with_match_type
@@ -24,9 +25,9 @@ class Linkage:
     @classmethod
     def of(cls, students: DataFrame, records: DataFrame, spec: LinkSpec = LinkSpec()) -> Linkage:
         """Link the two by name."""
-        records = materialize(records)
-        links = materialize(NameMatcher(students, records, spec).links())
-        return cls(students, records, with_match_type(links))
+        matcher = NameMatcher(students, records, spec, carry=records.drop("registry_id").columns)
+        links = with_match_type(materialize(matcher.links()))
+        return cls(students, matcher.right.drop("terms"), links)
 
     def matched_report(self) -> DataFrame:
         rows = (
@@ -65,16 +66,19 @@ def read_linkage(spark: SparkSession, data_dir: str) -> Linkage:
     return Linkage.of(*read_sides(spark, data_dir))
 
 
+@job
 def matched_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with the names on both sides, by score and then by the student's name."""
     return read_linkage(spark, data_dir).matched_report()
 
 
+@job
 def unmatched_students_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students without a link, by name."""
     return read_linkage(spark, data_dir).unmatched_report()
 
 
+@job
 def unassigned_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest registry records without a link, by name."""
     return read_linkage(spark, data_dir).unassigned_report()
@@ -87,4 +91,5 @@ def _names(people: DataFrame, side: str) -> DataFrame:
 
 
 def _report(rows: DataFrame, status: str, *order: Column) -> DataFrame:
-    return number_rows(rows.withColumn("match_status", F.lit(status)), order, "report_line")
+    numbered = number_rows(rows.withColumn("match_status", F.lit(status)), order, "report_line")
+    return numbered.orderBy("report_line")

@@ -17,6 +17,7 @@ from rosterlink.admissions import (
     REGISTRY_RECORDS,
     STUDENTS,
 )
+from rosterlink.catalog import job
 from rosterlink.functions.literals import literal_rows
 from rosterlink.operators.constraints import require_clean
 from rosterlink.operators.matching import NameMatcher
@@ -46,6 +47,7 @@ class StageFailed(Exception):
         self.stage = stage
 
 
+@job
 def link_students(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -61,6 +63,7 @@ def link_students(
     return warehouse.table("links", LINKS_SCHEMA).read()
 
 
+@job
 def link_stage_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -72,6 +75,7 @@ def link_stage_counts(
     return _link_and_save(Warehouse(spark, output_dir), data_dir, strict=False, with_reports=False)
 
 
+@job
 def load_and_link(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "first"
 ) -> DataFrame:

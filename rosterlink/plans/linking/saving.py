@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.admissions import REGISTRY_RECORDS, STUDENTS
+from rosterlink.catalog import job
 from rosterlink.operators.constraints import require_clean, screen
 from rosterlink.operators.loading import replace_rows
 from rosterlink.plans.linking.pairs import read_sides
@@ -36,6 +37,7 @@ def checked_rows(linkage: Linkage, stored: DataFrame | None = None) -> DataFrame
     return rows
 
 
+@job
 def write_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the links to the registry table, which starts empty, and return it.
 
@@ -47,6 +49,7 @@ def write_links(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return table.read()
 
 
+@job
 def upsert_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the links over the stored registry records, and return the table with ``merge_action``.
 
@@ -57,6 +60,7 @@ def upsert_links(spark: SparkSession, data_dir: str, output_dir: str | None = No
         return replace_links(table, read_linkage(spark, data_dir))
 
 
+@job
 def incremental_links(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.catalog import job
 from rosterlink.functions.scoring import LOWEST_SCORE
 from rosterlink.functions.spelling import normalized_tokens
 from rosterlink.operators.assignment import BlockGraph, repeated_resolution, stable_assignment
@@ -23,6 +24,7 @@ from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import materialize
 
 
+@job
 def mutual_best_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the links in which student and record are each other's best candidate."""
     matcher = read_matcher(spark, data_dir)
@@ -30,6 +32,7 @@ def mutual_best_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_match_type(mutual)
 
 
+@job
 def id_first_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trust the student id typed on a record if the names share a token; link the rest by name.
 
@@ -55,12 +58,14 @@ def id_first_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def normalized_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link on names without accents, apostrophes, hyphens, stray spaces and repeated words."""
     spec = LinkSpec(tokenizer=normalized_tokens)
     return with_match_type(read_matcher(spark, data_dir, spec).links())
 
 
+@job
 def rare_token_links(spark: SparkSession, data_dir: str, max_holders: int = 10) -> DataFrame:
     """Link only pairs that share a token which at most ``max_holders`` records hold.
 
@@ -70,18 +75,21 @@ def rare_token_links(spark: SparkSession, data_dir: str, max_holders: int = 10)
     return with_match_type(resolve_one_to_one(pairs, "student_id", "registry_id"))
 
 
+@job
 def second_choice_links(spark: SparkSession, data_dir: str, max_rounds: int = 5) -> DataFrame:
     """Let students who lost their record pick again among the records still free."""
     graph = _candidate_graph(spark, data_dir)
     return graph.named(repeated_resolution(graph, max_rounds))
 
 
+@job
 def stable_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that no student and record could both improve on by leaving theirs for each other."""
     graph = _candidate_graph(spark, data_dir)
     return graph.named(stable_assignment(graph))
 
 
+@job
 def max_score_assignment(spark: SparkSession, data_dir: str, quality: float = 0.95) -> DataFrame:
     """Links whose scores provably add up to at least ``quality`` times the best possible total."""
     graph = _candidate_graph(spark, data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import STAGED_APPLICATIONS, STAGED_RECORDS, STAGED_STUDENTS, STUDENTS
+from rosterlink.catalog import job
 from rosterlink.functions.literals import literal_rows
 from rosterlink.operators.constraints import accepted, refused, screen
 from rosterlink.operators.loading import AppendRule
@@ -64,6 +65,7 @@ def loadable_students(staging: DataFrame, students: DataFrame) -> DataFrame:
     return accepted(screen(STUDENT_RULE.offered(staging, students), STUDENTS))
 
 
+@job
 def load_students(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the staged people who are not stored yet, and return the students table.
 
@@ -73,6 +75,7 @@ def load_students(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _load(spark, data_dir, output_dir, STUDENT_RULE)
 
 
+@job
 def load_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -84,6 +87,7 @@ def load_applications(
     return _load(spark, data_dir, output_dir, STUDENT_RULE, APPLICATION_RULE)
 
 
+@job
 def load_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the students, then append staged registry rows with new ids, and return that table.
 
@@ -93,6 +97,7 @@ def load_registry(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _load(spark, data_dir, output_dir, STUDENT_RULE, REGISTRY_RULE)
 
 
+@job
 def staged_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all three appends strictly, and return each one's outcome.
 
@@ -113,6 +118,7 @@ def staged_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
+@job
 def batch_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``staged_load`` would accept each upload if it came alone. Nothing is loaded."""
     parents = {STUDENTS.name: read_input(spark, data_dir, STUDENTS.name)}

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import KEYED_TABLES
+from rosterlink.catalog import job
 from rosterlink.sources.inputs import read_input
 from rosterlink.sources.tables import KeyedTable
 from rosterlink.sources.warehouse import Warehouse
 
 
+@job
 def create_admissions_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

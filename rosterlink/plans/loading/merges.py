@@ -12,6 +12,7 @@ from rosterlink.admissions import (
     STAGED_STUDENTS,
     STUDENTS,
 )
+from rosterlink.catalog import job
 from rosterlink.operators.constraints import accepted, refused, screen_staging
 from rosterlink.operators.loading import Settle, merge_rows
 from rosterlink.operators.ranking import greatest_per_key
@@ -25,6 +26,7 @@ from rosterlink.specs import TableSpec
 _EXPORT_ORDER = ("exported_at", "source_row")
 
 
+@job
 def merge_students(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert students, giving each column its newest known value.
 
@@ -34,6 +36,7 @@ def merge_students(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _merge_students(Warehouse(spark, output_dir), data_dir)
 
 
+@job
 def merge_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def merge_applications(
     return _merge(warehouse, data_dir, APPLICATIONS, newest, refused(screened))
 
 
+@job
 def merge_registry_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

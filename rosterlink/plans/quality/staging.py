@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import STAGED_STUDENTS
+from rosterlink.catalog import job
 from rosterlink.functions.names import terms_key, word_tokens
 from rosterlink.functions.text import comparable_email
 from rosterlink.operators.matching import HAS_BOTH_NAMES, covering_blocks, name_terms
@@ -15,6 +16,7 @@ from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import materialize, materialize_all
 
 
+@job
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, variety and greatest length of every staged text column."""
     applicants, registry = (
@@ -26,6 +28,7 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return applicants.unionByName(registry)
 
 
+@job
 def distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people behind the staged applications, once per variant in which an id appears."""
     people = STAGED_STUDENTS.project(read_input(spark, data_dir, "applicant_staging"))
@@ -38,6 +41,7 @@ def distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(variants, per_id, ["student_id"], "inner")
 
 
+@job
 def recover_missing_school_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the stored student for each staged application that has no id.
 

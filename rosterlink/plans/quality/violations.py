@@ -14,6 +14,7 @@ from rosterlink.admissions import (
     STAGED_STUDENTS,
     STAGED_VERSIONS,
 )
+from rosterlink.catalog import job
 from rosterlink.functions.text import utf16_length
 from rosterlink.operators.constraints import Fault, orphan_values, repeated_keys, staging_faults
 from rosterlink.operators.loading import AppendRule
@@ -40,6 +41,7 @@ _STUDENT_REFERENCES = {
 }
 
 
+@job
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that an append would repeat, and students who are on several stored records."""
 
@@ -68,6 +70,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+@job
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student ids that are referred to but not stored, and whether the next load will add them."""
     students = read_input(spark, data_dir, "students")
@@ -87,12 +90,14 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows with a null where a primary key needs a value, one row per null."""
     found = _violations(spark, data_dir, lambda fault: fault.problem == "missing")
     return found.select("source_table", "source_row", "column_name", "batch_id").distinct()
 
 
+@job
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged values that are too long for their column or are no readable date."""
     found = _violations(spark, data_dir, lambda fault: fault.problem != "missing")

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlink.catalog import job
 from rosterlink.operators.temporal import count_at_month_ends
 from rosterlink.plans.registry.versions import VERSIONING, valid_versions
 from rosterlink.sources.inputs import read_input
@@ -17,6 +18,7 @@ def status_periods(staging: DataFrame) -> DataFrame:
     return VERSIONING.periods(valid_versions(staging), "current_status", "previous_status")
 
 
+@job
 def registry_status_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -25,6 +27,7 @@ def registry_status_history(
     return Warehouse(spark, output_dir).table("registry_status_history").replace(periods)
 
 
+@job
 def monthly_registry_headcount(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlink.catalog import job
 from rosterlink.operators.constraints import accepted, refused
 from rosterlink.session import concurrently
 from rosterlink.sources.csv_lines import parse_csv_lines
@@ -26,6 +27,7 @@ EXPORT_TITLES = {
 }
 
 
+@job
 def ingest_registry_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

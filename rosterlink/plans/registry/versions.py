@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.admissions import LATEST_REGISTRY, STAGED_VERSIONS
+from rosterlink.catalog import job
 from rosterlink.operators.constraints import accepted, conform, refused, screen_staging
 from rosterlink.operators.ranking import number_rows
 from rosterlink.operators.versions import Versioning
@@ -55,6 +56,7 @@ def write_snapshot(warehouse: Warehouse, staging: DataFrame, label: str | None =
     return snapshot
 
 
+@job
 def cleanse_registry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -67,6 +69,7 @@ def cleanse_registry(
     return valid_versions(staging)
 
 
+@job
 def flag_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid version with a gapless ``record_id``, and ``is_latest`` on one per record."""
     versions = materialize(valid_versions(read_input(spark, data_dir, "registry_staging")))
@@ -74,6 +77,7 @@ def flag_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(flagged, ["source_row"], "record_id").select("record_id", *flagged.columns)
 
 
+@job
 def latest_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the newest valid version of each registry record as a keyed table.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.catalog import job
 from rosterlink.functions.literals import literal_rows
 from rosterlink.functions.scoring import MATCH_TYPES
 from rosterlink.operators.matching import best_per
@@ -14,6 +15,7 @@ from rosterlink.plans.linking.pairs import name_token_index, read_matcher
 from rosterlink.sources.scratch import materialize, materialize_measured
 
 
+@job
 def token_block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each token that both sides hold, the pairs it creates and its rank by that cost."""
     tokens, sums = materialize_measured(
@@ -37,6 +39,7 @@ def token_block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_candidate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs share a ``last`` name token, a ``first`` name token or ``either``.
 
@@ -50,6 +53,7 @@ def approx_candidate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.unpivot([], totals.columns, "pair_kind", "estimated_pairs")
 
 
+@job
 def match_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the seven scores, how many candidate pairs, picks and links have it."""
     matcher = read_matcher(spark, data_dir)

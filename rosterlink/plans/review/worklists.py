@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.catalog import job
 from rosterlink.operators.components import components_through
 from rosterlink.operators.matching import (
     CAN_MATCH_PERFECTLY,
@@ -19,6 +20,7 @@ from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import materialize, materialize_all
 
 
+@job
 def review_shortlist(spark: SparkSession, data_dir: str, candidates: int = 3) -> DataFrame:
     """The best few records for each student without a perfect link, and who holds each now."""
     shortlists = materialize(read_matcher(spark, data_dir).top_candidates(candidates))
@@ -30,6 +32,7 @@ def review_shortlist(spark: SparkSession, data_dir: str, candidates: int = 3) ->
     )
 
 
+@job
 def ambiguous_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that only the lower id decided, with the size of each tie and its runner-up."""
     matcher = read_matcher(spark, data_dir)
@@ -69,6 +72,7 @@ def ambiguous_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def unmatched_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each unlinked student has no record and, if another student took it, who."""
     matcher = read_matcher(spark, data_dir)
@@ -96,6 +100,7 @@ def unmatched_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What saving a fresh run would do to each link on file, before anything is overwritten."""
     on_file = read_input(spark, data_dir, "registry_records").dropna(subset="student_id")
@@ -123,6 +128,7 @@ def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def link_audit_sample(
     spark: SparkSession, data_dir: str, per_score: int = 50, seed_word: str = "audit"
 ) -> DataFrame:
@@ -141,6 +147,7 @@ def link_audit_sample(
     )
 
 
+@job
 def namesake_review_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students and records that chains of perfect matches tie into one case for a clerk.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import GPA_COLUMNS, REPORT_DATE, STAGED_APPLICATIONS
+from rosterlink.catalog import job
 from rosterlink.functions.grades import on_four_point_scale
 from rosterlink.functions.literals import literal_rows
 from rosterlink.operators.ranking import number_within
@@ -21,6 +22,7 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1_000
 
 
+@job
 def application_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications, applicants, decisions and mean grades by term and major, with totals."""
     admitted, denied = (F.count_if(F.col("decision_status") == s) for s in ("Admitted", "Denied"))
@@ -42,6 +44,7 @@ def application_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_grand_total(groups, keys)
 
 
+@job
 def missing_transcripts(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
@@ -83,6 +86,7 @@ def missing_transcripts(
     )
 
 
+@job
 def approx_applicant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct applicants by term and country, stored and staged applications together.
 
@@ -107,6 +111,7 @@ def approx_applicant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_grand_total(groups, keys)
 
 
+@job
 def approx_gpa_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of each grade average, by major, for admitted and denied applications."""
     keys = ["application_major", "decision_status"]

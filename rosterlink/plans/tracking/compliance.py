@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import REPORT_DATE
+from rosterlink.catalog import job
 from rosterlink.operators.skew import lookup
 from rosterlink.operators.temporal import overlapping_periods, period_as_of
 from rosterlink.plans.linking.pairs import read_matcher
@@ -19,6 +20,7 @@ from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import materialize
 
 
+@job
 def student_tracking_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student: their applications, and the visa status of the record linked by name."""
     linkage = read_linkage(spark, data_dir)
@@ -53,6 +55,7 @@ def student_tracking_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def compliance_exceptions(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
@@ -94,6 +97,7 @@ def compliance_exceptions(
     return reduce(DataFrame.unionByName, found)
 
 
+@job
 def overlapping_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of one student's stored records whose program periods overlap, and for how long."""
     records = read_input(spark, data_dir, "registry_records")
@@ -103,6 +107,7 @@ def overlapping_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps.withColumn("overlap_days", F.date_diff("overlap_end", "overlap_start") + 1)
 
 
+@job
 def registry_status_at_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application with the visa status that its student held on the day it was submitted."""
 

@@ -24,7 +24,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rosterlink-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -47,7 +46,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     scope = _open_scope.get()
     if scope is not None:
         scope.made.append(path)
-    rows.write.parquet(path)
+    rows.write.option(filesystem.SUCCESS_MARKER_OPTION, False).parquet(path)
     if scope is None:
         system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
@@ -71,12 +70,6 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return written, written.count()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage like :func:`materialize`, but keep the partitions and their order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class ScratchScope:
     """A ``with`` block that removes what :func:`materialize` wrote inside it.
 

@@ -93,8 +93,7 @@ class Table:
         else:
             number = writes[0].number + 1 if writes else 1
             path = f"{self.path}/{number:08d}-{kind}" + (f"-{label}" if label else "")
-            marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            marked.parquet(path)
+            rows.write.option(filesystem.SUCCESS_MARKER_OPTION, True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _writes(self) -> list[_Write]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import PLACEHOLDER_REGISTRY_ID, STAGED_STUDENTS, STUDENTS
+from rosterlink.catalog import job
 from rosterlink.operators.constraints import accepted, refused, screen_staging
 from rosterlink.operators.ranking import least_per_key
 from rosterlink.operators.skew import lookup
@@ -26,6 +27,7 @@ ADMISSIONS_SCHEMA = (
 )
 
 
+@job
 def stream_load_students(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +54,7 @@ def stream_load_students(
     return warehouse.table(STUDENTS.name, STUDENTS.schema.add("source_row", "long")).read()
 
 
+@job
 def stream_application_intake(
     spark: SparkSession,
     data_dir: str,
@@ -90,6 +93,7 @@ def stream_application_intake(
     return intake.read()
 
 
+@job
 def stream_admissions_awaiting_record(
     spark: SparkSession,
     data_dir: str,

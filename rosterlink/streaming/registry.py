@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import LATEST_REGISTRY
+from rosterlink.catalog import job
 from rosterlink.operators.matching import NameMatcher, best_per
 from rosterlink.operators.skew import lookup
 from rosterlink.plans.linking.pairs import with_match_type
@@ -30,6 +31,7 @@ ALERTS_SCHEMA = (
 )
 
 
+@job
 def stream_latest_registry(
     spark: SparkSession,
     data_dir: str,
@@ -51,6 +53,7 @@ def stream_latest_registry(
     return snapshot.read()
 
 
+@job
 def stream_links(
     spark: SparkSession,
     data_dir: str,
@@ -97,6 +100,7 @@ def stream_links(
     return with_match_type(links.read())
 
 
+@job
 def stream_status_alerts(
     spark: SparkSession,
     data_dir: str,
