@@ -28,11 +28,6 @@ def parse_date(text: Column) -> Column:
     return iso.try_cast("date")
 
 
-def is_unreadable_date(text: Column) -> Column:
-    """Whether a text is neither blank nor a date; null for null."""
-    return (F.trim(text) != "") & parse_date(text).isNull()
-
-
 def month_number(day: Column) -> Column:
     """Months since January of year 0, so that consecutive months have consecutive numbers."""
     return F.year(day) * 12 + F.month(day) - 1

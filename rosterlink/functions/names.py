@@ -26,12 +26,7 @@ def exact_tokens(name: Column) -> Column:
 
 def word_tokens(name: Column) -> Column:
     """The distinct, non-empty :func:`exact_tokens`."""
-    return distinct_words(exact_tokens(name))
-
-
-def distinct_words(tokens: Column) -> Column:
-    """The tokens without repeats and without the empty one."""
-    return F.array_distinct(F.array_remove(tokens, ""))
+    return F.array_distinct(F.array_remove(exact_tokens(name), ""))
 
 
 def terms_of(last_tokens: Column, first_tokens: Column) -> Column:

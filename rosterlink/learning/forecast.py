@@ -66,8 +66,9 @@ def _features() -> dict[str, Column]:
     for name in GPA_COLUMNS:
         plain, rescaled = on_four_point_scale(F.col(name)), rescaled_to_four_points(F.col(name))
         # Converted grades get a weight of their own, as the conversion is only a guess.
+        converted = F.when(plain.isNull(), rescaled)
         features[f"{name}_plain"] = F.zeroifnull(plain - _TYPICAL_GPA)
-        features[f"{name}_converted"] = F.zeroifnull(F.when(plain.isNull(), rescaled - _TYPICAL_GPA))
+        features[f"{name}_converted"] = F.zeroifnull(converted - _TYPICAL_GPA)
         features[f"{name}_unknown"] = rescaled.isNull().cast("double")
     grades = (rescaled_to_four_points(F.col(name)) for name in GPA_COLUMNS)
     features["first_known_gpa"] = F.zeroifnull(F.coalesce(*grades) - _TYPICAL_GPA)

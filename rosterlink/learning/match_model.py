@@ -61,7 +61,8 @@ def score_pairs(
     """The ``match_probability`` of pairs of ids, by the model saved under ``output_dir``."""
     model = load_model(Warehouse(spark, output_dir), MODEL_NAME)
     described = with_features(NameProfiles.of(*read_sides(spark, data_dir)).of_pairs(pairs))
-    return with_probability(model, described, "match_probability").select(*PAIR, "match_probability")
+    scored = with_probability(model, described, "match_probability")
+    return scored.select(*PAIR, "match_probability")
 
 
 @job

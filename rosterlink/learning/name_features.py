@@ -48,7 +48,7 @@ class NameProfiles:
     @classmethod
     def of(cls, students: DataFrame, records: DataFrame) -> NameProfiles:
         names = "last_name", "first_name"
-        everyone = students.selectExpr("true AS is_student", "student_id AS id", *names).unionByName(
+        everyone = students.selectExpr("true AS is_student", "student_id AS id", *names).union(
             records.selectExpr("false AS is_student", "registry_id AS id", *names)
         )
         last, first = (F.sort_array(F.coalesce(sound_tokens(F.col(n)), F.array())) for n in names)
@@ -138,7 +138,8 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
 
 def _related(left: DataFrame, right: DataFrame) -> DataFrame:
-    blocks = NameBlocks(*(side.withColumn("terms", F.split("value", " ")) for side in (left, right)))
+    words = F.split("value", " ")
+    blocks = NameBlocks(left.withColumn("terms", words), right.withColumn("terms", words))
 
     def covering(members: DataFrame, covered: DataFrame) -> DataFrame:
         # A single word is part of too many names to suggest anything.

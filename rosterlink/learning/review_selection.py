@@ -82,7 +82,8 @@ def most_informative(
             .limit(batch_size)
         )
         for rank, row in enumerate(best.collect(), start=1):
-            chosen.append((batch, rank, row.student_id, row.registry_id, row.match_probability, row.gain))
+            pair = row.student_id, row.registry_id
+            chosen.append((batch, rank, *pair, row.match_probability, row.gain))
             information += np.outer(row.evidence, row.evidence)
     return literal_rows(pool.sparkSession, chosen, _SELECTION_SCHEMA)
 

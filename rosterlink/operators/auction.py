@@ -73,7 +73,8 @@ def _wishes(graph: BlockGraph, goods: DataFrame, sold: DataFrame, attempt: int)
     cheapest = goods.groupBy("block").agg(
         F.min("price").alias("price"), F.bool_and("owned").alias("sold_out")
     )
-    by_gain = Window.partitionBy("id").orderBy(F.desc("gain"), "sold_out", shuffled(attempt), "block")
+    preference = F.desc("gain"), "sold_out", shuffled(attempt), "block"
+    by_gain = Window.partitionBy("id").orderBy(*preference)
     next_gain = F.greatest(F.lead("gain").over(by_gain), F.lit(0.0))
     return (
         lookup(graph.left, cheapest, ["block"], "inner")

@@ -93,7 +93,8 @@ class NameBlocks:
 
     def _joined(self, members: DataFrame, side: str, per_block: DataFrame) -> DataFrame:
         # Spark's size estimates overlook that one name makes many blocks, hence the join hint.
-        return lookup(members, per_block.hint("merge"), ["block"], "inner", self._head_members(side))
+        shuffled = per_block.hint("merge")
+        return lookup(members, shuffled, ["block"], "inner", sample_from=self._head_members(side))
 
     def _members(self, side: str) -> DataFrame:
         members = self._head_members(side)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.functions.dates import is_unreadable_date, parse_date
+from rosterlink.functions.dates import parse_date
 from rosterlink.functions.text import longer_than
 from rosterlink.operators.skew import lookup
 from rosterlink.specs import ColumnSpec, StagingMap, TableSpec
@@ -44,15 +44,42 @@ class Fault(NamedTuple):
 
 
 def conform(rows: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
-    """The declared columns in their order and types, then the ``keep`` columns."""
-    staged_types = dict(rows.dtypes)
-    typed = [
-        _typed(column, staged_types[column.name]).alias(column.name, metadata=field.metadata)
-        for column, field in zip(spec.columns, spec.schema)
-    ]
+    """The declared columns in their order and types, then the ``keep`` columns.
+
+    Check the rows first: a value that cannot be converted ends the job.
+    """
+    conversions = _conversions(rows, spec)
+    typed = []
+    for column, field in zip(spec.columns, spec.schema):
+        value = staged = F.col(column.name)
+        if column.name in conversions:
+            value = conversions[column.name]
+            complaint = F.concat(F.lit(f"unreadable {spec.name}.{column.name}: "), staged)
+            unreadable = value.isNull() & (F.trim(staged) != "")
+            value = F.when(unreadable, F.raise_error(complaint)).otherwise(value)
+        typed.append(value.alias(column.name, metadata=field.metadata))
     return rows.select(*typed, *keep)
 
 
+def valid_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows without any :func:`row_faults`, with the declared columns in their types."""
+    conversions = _conversions(rows, spec)
+    converted = {name: F.col(f"_converted.{name}") for name in conversions}
+    tests = [
+        test
+        for column in spec.columns
+        for test in _tests(spec, column, F.col(column.name), converted.get(column.name)).values()
+    ]
+    # A filter cannot be pushed below a generator, so each text is parsed once instead of twice.
+    together = F.struct(*(value.alias(name) for name, value in conversions.items()))
+    return (
+        rows.withColumn("_converted", F.explode_outer(F.array(together)))
+        .where(~reduce(or_, tests).eqNullSafe(True))
+        .withColumns(converted)
+        .drop("_converted")
+    )
+
+
 def row_faults(rows: DataFrame, spec: TableSpec) -> list[Fault]:
     """The faults that show in a row by itself.
 
@@ -69,10 +96,8 @@ def staging_faults(staging: DataFrame, *feeds: StagingMap) -> list[Fault]:
     for feed in feeds:
         for column in feed.target.columns:
             name, value = feed.staged_name(column.name), feed.staged_value(column.name)
-            tests = _domain_tests(column, value, staged_types[name])
-            if column.name in feed.target.key:
-                tests["missing"] = value.isNull()
-            for problem, test in tests.items():
+            converted = _converted(column, value, staged_types[name])
+            for problem, test in _tests(feed.target, column, value, converted).items():
                 faults.setdefault((problem, name), Fault(problem, name, test, value))
     return list(faults.values())
 
@@ -178,22 +203,33 @@ def _key_clashes(
     return keys.where("_repeated OR _stored")
 
 
-def _domain_tests(column: ColumnSpec, value: Column, staged_type: str) -> dict[str, Column]:
+def _tests(
+    spec: TableSpec, column: ColumnSpec, staged: Column, converted: Column | None
+) -> dict[str, Column]:
+    """The problems that a staged value may have, given what it becomes if it is converted."""
+    tests = {}
+    if column.name in spec.key:
+        tests["missing"] = staged.isNull()
     if column.max_length is not None:
-        return {"too_long": longer_than(value, column.max_length)}
-    if _is_date_text(column, staged_type):
-        return {"bad_date": is_unreadable_date(value)}
-    if staged_type != column.data_type:
-        return {"bad_value": value.isNotNull() & value.try_cast(column.data_type).isNull()}
-    return {}
+        tests["too_long"] = longer_than(staged, column.max_length)
+    elif converted is not None and column.data_type == "date":
+        tests["bad_date"] = converted.isNull() & (F.trim(staged) != "")
+    elif converted is not None:
+        tests["bad_value"] = converted.isNull() & staged.isNotNull()
+    return tests
 
 
-def _is_date_text(column: ColumnSpec, staged_type: str) -> bool:
-    return column.data_type == "date" and staged_type == "string"
+def _converted(column: ColumnSpec, staged: Column, staged_type: str) -> Column | None:
+    """The value in its declared type, null if it is unreadable; None if it has that type."""
+    if staged_type == column.data_type:
+        return None
+    if (staged_type, column.data_type) == ("string", "date"):
+        return parse_date(staged)
+    return staged.try_cast(column.data_type)
 
 
-def _typed(column: ColumnSpec, staged_type: str) -> Column:
-    value = F.col(column.name)
-    if _is_date_text(column, staged_type):
-        return parse_date(value)
-    return value if staged_type == column.data_type else value.cast(column.data_type)
+def _conversions(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """:func:`_converted` for the columns that need it."""
+    staged_types = dict(rows.dtypes)
+    values = {c.name: _converted(c, F.col(c.name), staged_types[c.name]) for c in spec.columns}
+    return {name: value for name, value in values.items() if value is not None}

@@ -9,7 +9,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.functions.names import Tokenizer, exact_tokens, terms_key, terms_of
+from rosterlink.functions.names import (
+    FIRST_TAG,
+    LAST_TAG,
+    Tokenizer,
+    exact_tokens,
+    terms_key,
+    terms_of,
+)
 from rosterlink.functions.scoring import Scoring, containment
 from rosterlink.operators.blocking import HEAD_TERMS, NameBlocks, shared_counts
 from rosterlink.operators.ranking import least_per_key, top_per_key
@@ -21,6 +28,8 @@ from rosterlink.sources.scratch import materialize_all
 HAS_BOTH_NAMES = "last_tokens > 0 AND first_tokens > 0"
 CAN_MATCH_PERFECTLY = f"{HAS_BOTH_NAMES} AND size(terms) = last_tokens + first_tokens"
 
+_SHARES_ONE_TERM = "others & right_others = 0"
+
 
 @dataclass(frozen=True)
 class LinkSpec:
@@ -183,13 +192,13 @@ class NameMatcher:
 
     def pair_features(self) -> DataFrame:
         """Every candidate pair, once, with its overlaps and containment ratios."""
-        left = self.left.withColumn("term", F.explode("terms"))
+        # A pair meets once per shared term. Keeping its first meeting saves a shuffle of pairs.
+        meetings = pair_join(*self._by_term(), ["term"])
+        is_first = F.col("term") == F.array_min(F.array_intersect("terms", "right_terms"))
         shared = F.col("last_shared"), F.col("first_shared")
         return (
-            pair_join(left, self._right_by_term(), ["term"])
-            # A pair meets once per shared term. Keeping its first meeting saves a shuffle of pairs.
-            .where(F.col("term") == F.array_min(F.array_intersect("terms", "right_terms")))
-            .select("*", *overlap_with(F.col("right_terms")))
+            meetings.where(F.expr(_SHARES_ONE_TERM) | is_first)
+            .select("*", *_overlap_of_meeting())
             .select(
                 *self._ids,
                 *shared,
@@ -205,16 +214,37 @@ class NameMatcher:
 
     def rare_token_pairs(self, max_holders: int) -> DataFrame:
         """Scored pairs, once per shared term that at most ``max_holders`` right rows hold."""
-        right = self._right_by_term()
+        left, right = self._by_term()
         common = right.groupBy("term").count().where(F.col("count") > max_holders)
         rare = lookup(right, common.hint("merge"), ["term"], "anti")
-        left = self.left.withColumn("term", F.explode("terms"))
-        score = self.spec.score(*overlap_with(F.col("right_terms")))
-        return lookup(left, rare.hint("merge"), ["term"], "inner").select(*self._ids, score)
-
-    def _right_by_term(self) -> DataFrame:
-        return self.right.select(
-            self.spec.right_id,
-            F.col("terms").alias("right_terms"),
-            F.explode("terms").alias("term"),
+        return (
+            lookup(left, rare.hint("merge"), ["term"], "inner")
+            .select("*", *_overlap_of_meeting())
+            .select(*self._ids, self.spec.score(F.col("last_shared"), F.col("first_shared")))
+        )
+
+    def _by_term(self) -> tuple[DataFrame, DataFrame]:
+        """Both sides with one row per ``term``, and a 64-bit Bloom filter of the other terms."""
+        others = F.expr(
+            "aggregate(array_remove(terms, term), 0L, (bits, t) -> bits | shiftleft(1L, hash(t)))"
+        )
+        left, right = (
+            side.withColumn("term", F.explode("terms")).withColumn("others", others)
+            for side in (self.left, self.right)
         )
+        renamed = "term", "terms AS right_terms", "others AS right_others"
+        return left, right.selectExpr(self.spec.right_id, *renamed)
+
+
+def _overlap_of_meeting() -> list[Column]:
+    """:func:`overlap_with` for two names that met in a ``term``, which is mostly all they share."""
+    return [
+        F.when(F.expr(_SHARES_ONE_TERM), F.col("term").startswith(tag).cast("int"))
+        .otherwise(counted)
+        .alias(name)
+        for name, tag, counted in zip(
+            ("last_shared", "first_shared"),
+            (LAST_TAG, FIRST_TAG),
+            overlap_with(F.col("right_terms")),
+        )
+    ]

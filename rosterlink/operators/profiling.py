@@ -13,7 +13,8 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     Values are counted first, so every measure looks at each distinct value only once.
     """
     names = [name for name, data_type in rows.dtypes if data_type == "string"]
-    counted = rows.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+    cells = rows.unpivot([], names, "column_name", "value")
+    counted = cells.groupBy("column_name", "value").count()
     # These count for nothing, but give each column of an empty table its row.
     zeros = literal_rows(
         rows.sparkSession,

@@ -22,7 +22,7 @@ from rosterlink.sources.scratch import materialize, materialize_all
 @job
 def misspelled_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student and record whose full names are one or two typing errors apart."""
-    last, first = (F.nullif(F.lower(F.trim(name)), F.lit("")) for name in ("last_name", "first_name"))
+    last, first = (F.nullif(F.lower(F.trim(n)), F.lit("")) for n in ("last_name", "first_name"))
 
     def misspelled(left: DataFrame, right: DataFrame) -> DataFrame:
         return edit_distance_pairs(left, right).where("edit_distance > 0")

@@ -58,7 +58,8 @@ class Linkage:
         return self.links.join(self.records.drop("last_name", "first_name"), "registry_id")
 
     def _left_over(self, people: DataFrame, person_id: str, status: str) -> DataFrame:
-        rows = people.select(person_id, "last_name", "first_name").join(self.links, person_id, "anti")
+        names = people.select(person_id, "last_name", "first_name")
+        rows = names.join(self.links, person_id, "anti")
         return _report(rows, status, F.lower("last_name"), F.lower("first_name"), F.col(person_id))
 
 

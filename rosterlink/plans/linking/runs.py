@@ -20,6 +20,7 @@ from rosterlink.admissions import (
 from rosterlink.catalog import job
 from rosterlink.functions.literals import literal_rows
 from rosterlink.operators.constraints import require_clean
+from rosterlink.operators.loading import AppendRule
 from rosterlink.operators.matching import NameMatcher
 from rosterlink.operators.skew import lookup
 from rosterlink.plans.linking.pairs import with_match_type
@@ -95,7 +96,7 @@ def load_and_link(
     def create_tables() -> int:
         return sum(warehouse.seeded(spec, data_dir).read().count() for spec in KEYED_TABLES)
 
-    def load(rule) -> int:
+    def load(rule: AppendRule) -> int:
         result = append_staged(warehouse, data_dir, rule, label=run_id)
         return result.offered_rows - result.bad_rows
 
@@ -123,11 +124,10 @@ def load_and_link(
     }
     _run_unfinished(warehouse, run_id, stages)
 
-    applications = warehouse.keyed(APPLICATIONS).read()
-    scored = registry.read().join(links.read().select("registry_id", "match_score"), "registry_id", "left")
-    counted = lookup(
-        scored, applications.groupBy("student_id").count(), ["student_id"], sample_from=registry.read()
-    )
+    records = registry.read()
+    applications = warehouse.keyed(APPLICATIONS).read().groupBy("student_id").count()
+    scored = records.join(links.read().select("registry_id", "match_score"), "registry_id", "left")
+    counted = lookup(scored, applications, ["student_id"], sample_from=records)
     return counted.select(
         *REGISTRY_RECORDS.column_names,
         "match_score",
@@ -160,9 +160,10 @@ def _link_and_save(
             with _stage("report"):
                 _write_reports(warehouse, linkage)
         with _stage("save"):
-            saved = warehouse.keyed(REGISTRY_RECORDS, "linked_records").replace(checked_rows(linkage))
-            loaded, resolved, imported = concurrently(spark, records.count, links.count, saved.count)
-            counts = dict(loaded=loaded, potential=potential, resolved=resolved, imported=imported)
+            target = warehouse.keyed(REGISTRY_RECORDS, "linked_records")
+            saved = target.replace(checked_rows(linkage))
+            loaded, linked, imported = concurrently(spark, records.count, links.count, saved.count)
+            counts = dict(loaded=loaded, potential=potential, resolved=linked, imported=imported)
             _log.info("row counts: %s", counts)
             rows = literal_rows(spark, counts.items(), STAGE_COUNTS_SCHEMA)
             return warehouse.table("stage_counts").replace(rows)
@@ -179,7 +180,9 @@ def _write_reports(
     )
 
 
-def _run_unfinished(warehouse: Warehouse, run_id: str, stages: dict[str, Callable[[], int]]) -> None:
+def _run_unfinished(
+    warehouse: Warehouse, run_id: str, stages: dict[str, Callable[[], int]]
+) -> None:
     """Run, in order, the stages that ``run_log`` does not show as finished for this run."""
     spark = warehouse.spark
     run_log = warehouse.table("run_log", RUN_LOG_SCHEMA)

@@ -41,9 +41,8 @@ def id_first_links(spark: SparkSession, data_dir: str) -> DataFrame:
     students = read_input(spark, data_dir, "students")
     staging = read_input(spark, data_dir, "registry_staging")
     records = materialize(latest_versions(staging, "student_id"))
-    claims = name_terms(records.dropna(subset="student_id"), "student_id", "registry_id").selectExpr(
-        "student_id", "registry_id", "terms AS claimed_terms"
-    )
+    claims = name_terms(records.dropna(subset="student_id"), "student_id", "registry_id")
+    claims = claims.selectExpr("student_id", "registry_id", "terms AS claimed_terms")
     supported = (
         lookup(claims, name_terms(students, "student_id"), ["student_id"], "inner")
         .select("student_id", "registry_id", LinkSpec().score_against(F.col("claimed_terms")))

@@ -127,13 +127,13 @@ def batch_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         staging = read_input(spark, data_dir, rule.staged.source)
         stored = read_input(spark, data_dir, rule.target.name)
         offered = rule.offered(staging, stored, "batch_id")
-        counts = (
-            screen(offered, rule.target, stored, parents, scope=["batch_id"])
-            .groupBy("batch_id")
-            .agg(F.count("*").alias("offered_rows"), F.count("reason").alias("bad_rows"), *more_counts)
+        screened = screen(offered, rule.target, stored, parents, scope=["batch_id"])
+        counts = screened.groupBy("batch_id").agg(
+            F.count("*").alias("offered_rows"), F.count("reason").alias("bad_rows"), *more_counts
         )
         if rule.skip_stored:
-            counts = staging.select("batch_id").distinct().join(counts, "batch_id", "left").fillna(0)
+            uploads = staging.select("batch_id").distinct()
+            counts = uploads.join(counts, "batch_id", "left").fillna(0)
         return materialize(counts.withColumn("target_table", F.lit(rule.target.name)))
 
     other_faults = F.count_if(F.col("reason") != "unknown_reference:student_id")

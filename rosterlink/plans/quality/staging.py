@@ -72,8 +72,8 @@ def recover_missing_school_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     by_name = lookup(rows, tally("name", "block"), ["block"])
-    by_both = lookup(by_name, tally("email", "block", "email"), ["block", "email"], sample_from=rows)
-    return by_both.select(
+    emails = tally("email", "block", "email")
+    return lookup(by_name, emails, ["block", "email"], sample_from=rows).select(
         "source_row",
         F.zeroifnull("name_candidates").alias("name_candidates"),
         F.zeroifnull("email_candidates").alias("email_candidates"),

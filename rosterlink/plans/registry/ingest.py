@@ -33,7 +33,7 @@ def ingest_registry_exports(
 ) -> DataFrame:
     """Add the lines of raw registry CSV files to a staging table, whatever their column order.
 
-    Malformed lines go to ``quarantine/registry_exports``. Lines taken in before are not added again.
+    Malformed lines go to ``quarantine/registry_exports``. No line is taken in twice.
     """
     warehouse = Warehouse(spark, output_dir)
     lines = read_input(spark, data_dir, "registry_export_lines")

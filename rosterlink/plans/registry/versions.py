@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.admissions import LATEST_REGISTRY, STAGED_VERSIONS
 from rosterlink.catalog import job
-from rosterlink.operators.constraints import accepted, conform, refused, screen_staging
+from rosterlink.operators.constraints import refused, screen_staging, valid_rows
 from rosterlink.operators.ranking import number_rows
 from rosterlink.operators.versions import Versioning
 from rosterlink.session import concurrently
@@ -26,10 +26,7 @@ def invalid_versions(staging: DataFrame) -> DataFrame:
 
 def valid_versions(staging: DataFrame, *keep: str) -> DataFrame:
     """The other rows, renamed, trimmed and typed. ``keep`` names staged columns to carry along."""
-    valid = accepted(screen_staging(staging, STAGED_VERSIONS))
-    carried = ("source_row", *keep)
-    typed = conform(STAGED_VERSIONS.project(valid, *carried), LATEST_REGISTRY, *carried)
-    return typed.select("source_row", *LATEST_REGISTRY.column_names, *keep)
+    return valid_rows(STAGED_VERSIONS.project(staging, "source_row", *keep), LATEST_REGISTRY)
 
 
 def latest_versions(staging: DataFrame, *keep: str) -> DataFrame:

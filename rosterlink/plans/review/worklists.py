@@ -46,7 +46,8 @@ def ambiguous_links(spark: SparkSession, data_dir: str) -> DataFrame:
         "student_id", "match_score", "registry_id AS runner_up_registry_id"
     )
     picks = best_two.where("candidate_rank = 1").drop("candidate_rank")
-    contests = top_per_key(picks, ["registry_id"], [F.desc("match_score"), "student_id"], 2, "place")
+    best_first = [F.desc("match_score"), "student_id"]
+    contests = top_per_key(picks, ["registry_id"], best_first, 2, "place")
     second_students = contests.where("place = 2").selectExpr(
         "registry_id", "match_score", "student_id AS runner_up_student_id"
     )
@@ -167,7 +168,7 @@ def namesake_review_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("block", "coalesce(component, namesake) AS group_id")
     )
     records = matches.groupBy("registry_id").agg(F.min("block").alias("block"))
-    people = by_name.selectExpr("'student' AS side", "student_id AS person_id", "block").unionByName(
+    people = by_name.selectExpr("'student' AS side", "student_id AS person_id", "block").union(
         records.selectExpr("'registry' AS side", "registry_id AS person_id", "block")
     )
     members = materialize(lookup(people, groups, ["block"], "inner").drop("block"))

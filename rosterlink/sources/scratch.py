@@ -8,7 +8,6 @@ from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterlink.session import concurrently
 from rosterlink.sources import filesystem

@@ -50,7 +50,8 @@ def stream_load_students(
         students.append(new, batch.label, audit=["source_row"])
 
     staging = stream_input(spark, data_dir, "applicant_staging", files_per_batch)
-    run_flows(warehouse, Flow("students", screen_staging(staging, STAGED_STUDENTS), add_new_students))
+    screened = screen_staging(staging, STAGED_STUDENTS)
+    run_flows(warehouse, Flow("students", screened, add_new_students))
     return warehouse.table(STUDENTS.name, STUDENTS.schema.add("source_row", "long")).read()
 
 
@@ -89,7 +90,8 @@ def stream_application_intake(
             *(f"{test} AS {name}" for name, test in tests.items()),
         )
     )
-    run_flows(warehouse, Flow("application_intake", with_first_arrival(rows, "is_new"), add_to_counts))
+    arrivals = with_first_arrival(rows, "is_new")
+    run_flows(warehouse, Flow("application_intake", arrivals, add_to_counts))
     return intake.read()
 
 
@@ -109,15 +111,20 @@ def stream_admissions_awaiting_record(
     """
     warehouse = Warehouse(spark, output_dir)
     mentions = warehouse.table("student_mentions")
-    awaiting = CurrentTable(warehouse, "admissions_awaiting_record", ADMISSIONS_SCHEMA, ["source_row"])
+    awaiting = CurrentTable(warehouse, "admission_answers", ADMISSIONS_SCHEMA, ["source_row"])
 
     def answer_admissions(batch: Batch) -> None:
         concerned = mentions.append(batch.rows.distinct(), batch.label)
         if mentions.exists(before=batch.label):
             named = concerned.select("student_id").distinct()
-            concerned = materialize(lookup(mentions.read(), named, ["student_id"], "semi").distinct())
+            all_of_theirs = lookup(mentions.read(), named, ["student_id"], "semi")
+            concerned = materialize(all_of_theirs.distinct())
         events = concerned.selectExpr(
-            "*", "student_id AS key", "exported_at AS time", "source_row AS id", "registry_id AS value"
+            "*",
+            "student_id AS key",
+            "exported_at AS time",
+            "source_row AS id",
+            "registry_id AS value",
         )
         admissions, answers = events.where("value IS NULL"), events.where("value IS NOT NULL")
         found = events_near(admissions, answers, F.make_dt_interval(F.lit(within_days)))
@@ -141,5 +148,5 @@ def stream_admissions_awaiting_record(
         .select("student_id", "exported_at", "source_row", "registry_id")
     )
     both = admitted.unionByName(registered, allowMissingColumns=True).dropna(subset="student_id")
-    run_flows(warehouse, Flow("admissions_awaiting_record", both, answer_admissions))
+    run_flows(warehouse, Flow("admission_answers", both, answer_admissions))
     return awaiting.read()

@@ -47,7 +47,7 @@ def stream_latest_registry(
     staging = stream_input(spark, data_dir, "registry_staging", files_per_batch)
     run_flows(
         warehouse,
-        Flow("current_registry", _newest(staging), lambda batch: snapshot.upsert(batch.rows, batch)),
+        Flow("current_registry", _newest(staging), lambda b: snapshot.upsert(b.rows, b)),
         _quarantine(warehouse, "current_registry", staging),
     )
     return snapshot.read()
@@ -141,11 +141,11 @@ def stream_status_alerts(
 
 def _newest(staging: DataFrame) -> DataFrame:
     """For each record that a batch touches, its newest version so far and its version count."""
-    version = F.struct(*LATEST_REGISTRY.value_names, "source_row")
+    newest = F.max_by(F.struct(*LATEST_REGISTRY.value_names, "source_row"), VERSIONING.rank())
     return (
         valid_versions(staging)
         .groupBy("registry_id")
-        .agg(F.max_by(version, VERSIONING.rank()).alias("newest"), F.count("*").alias("version_count"))
+        .agg(newest.alias("newest"), F.count("*").alias("version_count"))
         .select("registry_id", "newest.*", "version_count")
     )
 

@@ -53,7 +53,8 @@ def with_first_arrival(stream: DataFrame, name: str) -> DataFrame:
     """
     # In a stream, the current timestamp is that of the batch, and stays so when it is replayed.
     stamped = stream.withColumn("_arrived", F.current_timestamp())
-    return stamped.groupBy(*stream.columns).agg((F.min("_arrived") == F.max("_arrived")).alias(name))
+    in_one_batch = F.min("_arrived") == F.max("_arrived")
+    return stamped.groupBy(*stream.columns).agg(in_one_batch.alias(name))
 
 
 def _start(warehouse: Warehouse, flow: Flow) -> StreamingQuery:

@@ -1,0 +1 @@
+"""Tests of rosterlink. All names, ids and contacts in them are made up."""

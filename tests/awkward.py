@@ -65,7 +65,8 @@ def awkward_tables(seed=0):
         return rarely([at_limit, over, f" {at_limit} ", "x" * (limit + 1)], usual)
 
     def day():
-        return rarely([None], date(2022, 12, 1) + timedelta(pick([0, 1, 31, 45, 396, 410, 427])), 0.1)
+        offset = timedelta(days=pick([0, 1, 31, 45, 396, 410, 427]))
+        return rarely([None], date(2022, 12, 1) + offset, 0.1)
 
     stored_ids = [f"S{number}" for number in range(1, 71)] + ["7", "V3", ""]
 
@@ -105,7 +106,7 @@ def awkward_tables(seed=0):
     keys = {(pick([*stored_ids, "N1"]), pick(_TERMS)) for _ in range(80)}
     keys |= {("S2", f"Term {number}") for number in range(30)}
     applications = [
-        {"student_id": s, "application_term": t, "decision_status": pick(_DECISIONS), **application()}
+        dict(application(), student_id=s, application_term=t, decision_status=pick(_DECISIONS))
         for s, t in sorted(keys)
     ]
     applicants = [
@@ -161,6 +162,7 @@ def awkward_tables(seed=0):
         for file_id, header in enumerate(_HEADERS)
         for line_no, line in enumerate([header, *_LINES], start=1)
     ]
+    without_header = {"file_id": 99, "line_no": 2, "line": "a,b,c"}
     reviews = [
         {
             "review_id": number,
@@ -177,6 +179,6 @@ def awkward_tables(seed=0):
         "registry_records": records,
         "applicant_staging": applicants + rng.choices(applicants, k=8) + [applicants[3]] * 30,
         "registry_staging": versions,
-        "registry_export_lines": [*lines, *lines[:9], {"file_id": 99, "line_no": 2, "line": "a,b,c"}],
+        "registry_export_lines": [*lines, *lines[:9], without_header],
         "match_reviews": reviews,
     }

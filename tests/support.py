@@ -1,15 +1,21 @@
 """Building input folders, and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from rosterlink.admissions import INPUT_SCHEMAS
+from rosterlink.operators.matching import LinkSpec, NameMatcher
 from rosterlink.plain_sql import plain_sql
+from rosterlink.sources.filesystem import SUCCESS_MARKER_OPTION
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -91,3 +97,32 @@ def bag(rows):
 
 def assert_one_to_one(links):
     assert len({link[0] for link in links}) == len({link[1] for link in links}) == len(links)
+
+
+def name_matcher(spark, left, right, **spec):
+    """A matcher for two lists of (id, last name, first name)."""
+    names = "last_name string, first_name string"
+    return NameMatcher(
+        frame(spark, left, f"student_id string, {names}"),
+        frame(spark, right, f"registry_id string, {names}"),
+        LinkSpec(**spec),
+    )
+
+
+class Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def interrupted_at(table_path, occurrence=1):
+    """Make a write to one table stop with its files in place but before its success marker."""
+    write, seen = DataFrameWriter.parquet, count(1)
+
+    def faltering(writer, path):
+        if path.rpartition("/")[0] != table_path or next(seen) != occurrence:
+            return write(writer, path)
+        write(writer.option(SUCCESS_MARKER_OPTION, False), path)
+        raise Interrupted(path)
+
+    with patch.object(DataFrameWriter, "parquet", faltering):
+        yield

@@ -18,7 +18,7 @@ SESSIONS = {"sample_dir": "spark", "awkward_dir": "crowded_spark", "empty_dir":
 
 @pytest.fixture(scope="module")
 def results(request):
-    """The results of the selected cases, computed a few at a time because each is mostly waiting."""
+    """The results of the selected cases, computed a few at a time to keep the cores busy."""
 
     def run(name, spark, data_dir):
         returned = JOBS[name](spark, data_dir)
