@@ -122,6 +122,17 @@ def refused(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL")
 
 
+def one_row_per_fault(rows: DataFrame) -> DataFrame:
+    """Split each ``reason`` into ``problem`` and ``column_name``, with its number of ``faults``."""
+    labels = F.split("reason", ";")
+    rows = rows.withColumn("faults", F.array_size(labels))
+    return rows.withColumn("reason", F.explode(labels)).select(
+        *rows.drop("reason").columns,
+        F.substring_index("reason", ":", 1).alias("problem"),
+        F.substring_index("reason", ":", -1).alias("column_name"),
+    )
+
+
 def require_clean(screened: DataFrame, table: str) -> None:
     """Raise :class:`ConstraintViolation` if any row has a reason."""
     # Reasons are combinations of a table's few faults, so this is a short list.

@@ -24,6 +24,9 @@ _DEFAULT_ROWS_PER_PIECE = 100_000
 # Where every row meets many partners, pieces are smaller by this factor.
 _PAIRING_FACTOR = 100
 
+# Any further key holds less than one in this many rows, and is joined without salt.
+_MAX_HOT_KEYS = 5_000
+
 _SAMPLED_ROWS_PER_PIECE = 40
 _BYTES_PER_ROW = 64
 _FEW_FILES = 32
@@ -99,8 +102,7 @@ def _rows_per_piece(rows: DataFrame) -> int:
 def _pieces(rows: DataFrame, on: Sequence[str], size: int) -> Column | None:
     """The number of pieces for a row's key, as an expression; None if no key needs more than 1."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / size)
-    # A key that is not among this many hottest holds less than a quarter of a task's fair share.
-    most = 4 * shuffle_partitions(rows.sparkSession)
+    most_pieces = 4 * shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
     hot = (
         rows.select(*on)
@@ -109,7 +111,7 @@ def _pieces(rows: DataFrame, on: Sequence[str], size: int) -> Column | None:
         .count()
         .where(F.col("count") > size * fraction)
         .orderBy(F.desc("count"))
-        .limit(most)
+        .limit(_MAX_HOT_KEYS)
         .collect()
     )
     if not hot:
@@ -117,7 +119,7 @@ def _pieces(rows: DataFrame, on: Sequence[str], size: int) -> Column | None:
     by_pieces = defaultdict(list)
     for hashed, sampled in hot:
         power_of_two = 2 ** math.ceil(math.log2(sampled / fraction / size))
-        by_pieces[min(most, power_of_two)].append(f"{hashed}L")
+        by_pieces[min(most_pieces, power_of_two)].append(f"{hashed}L")
     cases = (f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {n}" for n, keys in by_pieces.items())
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlink.operators.ranking import greatest_per_key
-from rosterlink.session import shuffle_partitions
+from rosterlink.operators.ranking import greatest_per_key, least_per_key
+from rosterlink.operators.skew import has_hot_key
 
 
 @dataclass(frozen=True)
@@ -46,14 +46,17 @@ class Versioning:
     def changes_on_arrival(self, versions: DataFrame, column: str, previous: str) -> DataFrame:
         """The versions that, as they arrived, took over from one with another value in ``column``.
 
-        That other value is added as ``previous``. A version that an earlier arrival beats within
-        any subset of its key is beaten overall, so a hot key is thinned out in many tasks first.
+        That other value is added as ``previous``.
         """
-        lane = F.pmod(F.xxhash64(self.arrival), F.lit(shuffle_partitions(versions.sparkSession)))
-        taking_over = self._unbeaten(self._unbeaten(versions, lane))
+        if has_hot_key(versions, [self.key]):
+            # A version that is beaten among some of its key's versions is beaten among all. This
+            # leaves a few versions per day, however many rows the key has.
+            firsts = least_per_key(versions, [self.key, *self.recency], [self.arrival])
+            versions = self._unbeaten(firsts, self.recency[0])
         before = F.lag(F.struct(column)).over(Window.partitionBy(self.key).orderBy(self.arrival))
         return (
-            taking_over.withColumn("_before", before)
+            self._unbeaten(versions)
+            .withColumn("_before", before)
             .withColumn(previous, F.col("_before")[column])
             .where(F.col("_before").isNotNull() & ~F.col(previous).eqNullSafe(F.col(column)))
             .drop("_before")
@@ -83,7 +86,7 @@ class Versioning:
             )
         )
 
-    def _unbeaten(self, versions: DataFrame, *within: Column) -> DataFrame:
+    def _unbeaten(self, versions: DataFrame, *within: str) -> DataFrame:
         so_far = Window.partitionBy(self.key, *within).orderBy(self.arrival)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         leads = F.max(self.rank()).over(so_far) == self.rank()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.catalog import job
@@ -65,6 +65,39 @@ def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def consolidated_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One proposed row for each person whom ``student_identity_clusters`` finds under several ids.
+
+    The id that applied most recently survives. Each name, the email and the phone come from the
+    most recently applying id that has one; ties go to the lowest id.
+    """
+    clusters = student_identity_clusters(spark, data_dir).where("cluster_size > 1")
+    activity = (
+        read_input(spark, data_dir, "applications")
+        .groupBy("student_id")
+        .agg(F.count("*").alias("applied"), F.max("application_submitted_date").alias("latest"))
+    )
+    precedence = F.expr("struct(latest IS NULL, -unix_date(latest), student_id)")
+
+    def first_known(column: str, witness: str | None = None) -> Column:
+        known = F.trim(witness or column) != ""
+        return F.min_by(column, F.when(known, precedence)).alias(column)
+
+    return (
+        clusters.join(_with_contacts(spark, data_dir), "student_id")
+        .join(activity, "student_id", "left")
+        .groupBy("cluster_id", "cluster_size")
+        .agg(
+            F.min_by("student_id", precedence).alias("surviving_student_id"),
+            *map(first_known, ("first_name", "last_name", "email_address")),
+            first_known("phone_cell_country_code", "phone"),
+            first_known("phone_cell_number", "phone"),
+            F.sum(F.zeroifnull("applied")).alias("application_count"),
+        )
+    )
+
+
 def _with_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students with a comparable ``email`` and ``phone``, each null unless complete."""
     phone = F.concat("phone_cell_country_code", F.lit(" "), "phone_cell_number")

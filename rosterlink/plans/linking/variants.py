@@ -32,6 +32,19 @@ def mutual_best_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_match_type(mutual)
 
 
+def scored_claims(students: DataFrame, records: DataFrame) -> DataFrame:
+    """The student ids typed on records: whether each ``is_student``, and the ``match_score`` of
+    the two names, which is null if they share no token."""
+    claims = name_terms(records.dropna(subset="student_id"), "student_id", "registry_id")
+    claims = claims.selectExpr("student_id", "registry_id", "terms AS record_terms")
+    return lookup(claims, name_terms(students, "student_id"), ["student_id"]).select(
+        "student_id",
+        "registry_id",
+        LinkSpec().score_against(F.col("record_terms")),
+        F.col("terms").isNotNull().alias("is_student"),
+    )
+
+
 @job
 def id_first_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trust the student id typed on a record if the names share a token; link the rest by name.
@@ -41,13 +54,7 @@ def id_first_links(spark: SparkSession, data_dir: str) -> DataFrame:
     students = read_input(spark, data_dir, "students")
     staging = read_input(spark, data_dir, "registry_staging")
     records = materialize(latest_versions(staging, "student_id"))
-    claims = name_terms(records.dropna(subset="student_id"), "student_id", "registry_id")
-    claims = claims.selectExpr("student_id", "registry_id", "terms AS claimed_terms")
-    supported = (
-        lookup(claims, name_terms(students, "student_id"), ["student_id"], "inner")
-        .select("student_id", "registry_id", LinkSpec().score_against(F.col("claimed_terms")))
-        .dropna(subset="match_score")
-    )
+    supported = scored_claims(students, records).dropna(subset="match_score").drop("is_student")
     by_id = materialize(best_per(supported, "student_id", "registry_id"))
     by_name = NameMatcher(
         students.join(by_id, "student_id", "anti"), records.join(by_id, "registry_id", "anti")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rosterlink.admissions import STAGED_APPLICATIONS, STAGED_RECORDS, STAGED_STUDENTS, STUDENTS
 from rosterlink.catalog import job
 from rosterlink.functions.literals import literal_rows
-from rosterlink.operators.constraints import accepted, refused, screen
+from rosterlink.operators.constraints import accepted, one_row_per_fault, refused, screen
 from rosterlink.operators.loading import AppendRule
 from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
@@ -158,6 +158,30 @@ def batch_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def load_refusal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the three appends: how many rows each would quarantine, and for what.
+
+    ``sole_fault_rows`` have no other fault, so mending this one at its source would let them in.
+    """
+    students = read_input(spark, data_dir, STUDENTS.name)
+    arriving = loadable_students(read_input(spark, data_dir, "applicant_staging"), students)
+    parents = {STUDENTS.name: materialize(students.unionByName(arriving).select(*STUDENTS.key))}
+
+    def reasons(rule: AppendRule) -> DataFrame:
+        stored = read_input(spark, data_dir, rule.target.name)
+        offered = rule.offered(read_input(spark, data_dir, rule.staged.source), stored)
+        bad_rows = refused(screen(offered, rule.target, stored, parents))
+        return bad_rows.groupBy(F.lit(rule.target.name).alias("target_table"), "reason").count()
+
+    alone = F.when(F.col("faults") == 1, F.col("count")).otherwise(0)
+    return (
+        one_row_per_fault(reduce(DataFrame.unionByName, map(reasons, APPEND_RULES)))
+        .groupBy("target_table", "column_name", "problem")
+        .agg(F.sum("count").alias("refused_rows"), F.sum(alone).alias("sole_fault_rows"))
+    )
+
+
 def _load(
     spark: SparkSession, data_dir: str, output_dir: str | None, *rules: AppendRule
 ) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rosterlink.catalog import job
 from rosterlink.operators.temporal import count_at_month_ends
@@ -37,3 +38,24 @@ def monthly_registry_headcount(
     """How many records held each status at each month's end, and how many had just entered it."""
     periods = status_periods(read_input(spark, data_dir, "registry_staging"))
     return count_at_month_ends(periods, "current_status", first_month, last_month)
+
+
+@job
+def registry_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often records moved from one status to another, and how long they then stayed.
+
+    Moves that should not happen, such as from Terminated back to Active, stand out here.
+    ``mean_days_held`` covers the periods that have ended; the others are ``still_held``.
+    """
+    periods = status_periods(read_input(spark, data_dir, "registry_staging"))
+    place = F.row_number().over(Window.partitionBy("registry_id").orderBy("valid_from"))
+    return (
+        periods.withColumn("place", place)
+        .where("place > 1")
+        .groupBy("previous_status", "current_status")
+        .agg(
+            F.count("*").alias("transition_count"),
+            F.count_if(F.col("valid_to").isNull()).alias("still_held"),
+            F.avg(F.date_diff("valid_to", "valid_from")).alias("mean_days_held"),
+        )
+    )

@@ -9,6 +9,7 @@ from rosterlink.catalog import job
 from rosterlink.operators.components import components_through
 from rosterlink.operators.matching import (
     CAN_MATCH_PERFECTLY,
+    NameMatcher,
     best_per,
     covering_blocks,
     whole_names,
@@ -16,6 +17,8 @@ from rosterlink.operators.matching import (
 from rosterlink.operators.ranking import top_per_key
 from rosterlink.operators.skew import lookup
 from rosterlink.plans.linking.pairs import read_matcher
+from rosterlink.plans.linking.variants import scored_claims
+from rosterlink.plans.registry.versions import latest_versions
 from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import materialize, materialize_all
 
@@ -129,6 +132,28 @@ def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def doubtful_staged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest records whose typed student id is unknown or belongs to someone of another name.
+
+    The registry load stores a typed id as long as such a student exists, so these are the likely
+    wrong links on file. ``suggested_student_id`` is the student who matches the record best.
+    """
+    students = read_input(spark, data_dir, "students")
+    staging = read_input(spark, data_dir, "registry_staging")
+    records = materialize(latest_versions(staging, "student_id"))
+    doubtful = materialize(scored_claims(students, records).where("match_score IS NULL"))
+    matcher = NameMatcher(students, records.join(doubtful, "registry_id", "semi"))
+    suggestions = matcher.right_picks().selectExpr(
+        "registry_id", "student_id AS suggested_student_id", "match_score AS suggested_score"
+    )
+    return doubtful.selectExpr(
+        "registry_id",
+        "student_id AS staged_student_id",
+        "if(is_student, 'different_name', 'unknown_student') AS problem",
+    ).join(suggestions, "registry_id", "left")
+
+
 @job
 def link_audit_sample(
     spark: SparkSession, data_dir: str, per_score: int = 50, seed_word: str = "audit"
