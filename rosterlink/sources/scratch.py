@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from rosterlink.session import concurrently
 from rosterlink.sources import filesystem
 
+# Without dictionaries, a file's size is a fairer guide to what broadcasting its rows would take.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, filesystem.SUCCESS_MARKER_OPTION: False}
+
 _open_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -45,7 +48,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     scope = _open_scope.get()
     if scope is not None:
         scope.made.append(path)
-    rows.write.option(filesystem.SUCCESS_MARKER_OPTION, False).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     if scope is None:
         system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
