@@ -15,6 +15,11 @@ def array_literal(values: Iterable[object], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def sql_texts(texts: Iterable[str]) -> str:
+    """Texts as the SQL list of an ``IN`` test. They are spelled in hex, so none needs escaping."""
+    return "(" + ", ".join(f"string(X'{text.encode().hex()}')" for text in texts) + ")"
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A handful of rows of texts, numbers and booleans, such as the outcomes of a run."""
     row_type = StructType.fromDDL(schema)

@@ -17,6 +17,7 @@ Tokenizer = Callable[[Column], Column]
 
 LAST_TAG = "l:"
 FIRST_TAG = "f:"
+SHARED_COLUMNS = {"last_shared": LAST_TAG, "first_shared": FIRST_TAG}
 
 
 def exact_tokens(name: Column) -> Column:
@@ -41,10 +42,15 @@ def terms_key(terms: Column) -> Column:
     return F.array_join(terms, " ")
 
 
-def count_tagged(key: Column, tag: str) -> Column:
-    """How many terms of a :func:`terms_key` belong to the field with this tag."""
+def shared_counts(key: Column) -> list[Column]:
+    """``last_shared`` and ``first_shared``: each field's terms in a :func:`terms_key`."""
     spaced = F.concat(F.lit(" "), key)
-    return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(f" {tag}"), F.lit(tag)))
+
+    def occurrences(tag: str) -> Column:
+        closed_up = F.replace(spaced, F.lit(f" {tag}"), F.lit(tag))
+        return F.octet_length(spaced) - F.octet_length(closed_up)
+
+    return [occurrences(tag).alias(name) for name, tag in SHARED_COLUMNS.items()]
 
 
 def with_fields_swapped(terms: Column) -> Column:

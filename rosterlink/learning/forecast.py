@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ MODEL_NAME = "admission_model"
 _TYPICAL_GPA = 3.0
 
 # Majors are hashed into this many slots, so that no list of them has to be gathered.
-_FEATURE_SLOTS = 1 << 12
+_MAJOR_SLOTS = 4_096
 
 
 @job
@@ -42,10 +42,10 @@ def admission_forecast(
     )
     features = _features()
     decided = applications.where(submitted < cutoff).dropna(subset="admitted").withColumns(features)
-    hasher = FeatureHasher(
-        inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS
-    )
-    model = fit_logistic(decided, "admitted", hasher)
+    hasher = FeatureHasher(inputCols=["major"], outputCol="major_slot", numFeatures=_MAJOR_SLOTS)
+    numbers = [name for name in features if name != "major"]
+    assembler = VectorAssembler(inputCols=[*numbers, "major_slot"], outputCol="features")
+    model = fit_logistic(decided, "admitted", hasher, assembler)
     save_model(Warehouse(spark, output_dir), MODEL_NAME, model)
     return rate_applications(model, applications.where(submitted >= cutoff)).select(
         "student_id", "application_term", "admitted", "admit_probability"
@@ -61,7 +61,8 @@ def rate_applications(model: PipelineModel, applications: DataFrame) -> DataFram
 def _features() -> dict[str, Column]:
     features = {
         "major": F.lower(F.trim("application_major")),
-        "transcripts": F.col("all_transcripts_received"),
+        "transcripts_in": F.expr("double(all_transcripts_received IS TRUE)"),
+        "transcripts_unknown": F.expr("double(all_transcripts_received IS NULL)"),
     }
     for name in GPA_COLUMNS:
         plain, rescaled = on_four_point_scale(F.col(name)), rescaled_to_four_points(F.col(name))

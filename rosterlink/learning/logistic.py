@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -16,8 +16,8 @@ from rosterlink.sources.warehouse import Warehouse
 _PRIOR_WEIGHT = 0.01
 
 
-def fit_logistic(examples: DataFrame, label: str, vectorizer: Transformer) -> PipelineModel:
-    """Learn the boolean ``label`` from the ``features`` vector that ``vectorizer`` builds.
+def fit_logistic(examples: DataFrame, label: str, *vectorizers: Transformer) -> PipelineModel:
+    """Learn the boolean ``label`` from the ``features`` vector that the ``vectorizers`` build.
 
     A faint prior of one blank example per label keeps the model defined while there are no
     examples yet, or only those of one label.
@@ -29,8 +29,8 @@ def fit_logistic(examples: DataFrame, label: str, vectorizer: Transformer) -> Pi
     )
     weighted = examples.withColumns({"label": F.col(label).cast("double"), "weight": F.lit(1.0)})
     training = weighted.unionByName(prior, allowMissingColumns=True).fillna(0)
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=100)
-    return PipelineModel([vectorizer, regression.fit(vectorizer.transform(training))])
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+    return Pipeline(stages=[*vectorizers, regression]).fit(training)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

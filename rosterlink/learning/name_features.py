@@ -13,7 +13,7 @@ from rosterlink.operators.buckets import join_by_distinct_values
 from rosterlink.operators.edit_distance import edit_distance_pairs
 from rosterlink.operators.matching import LinkSpec, name_terms
 from rosterlink.operators.skew import lookup
-from rosterlink.sources.scratch import materialize
+from rosterlink.sources.scratch import materialize, materialize_all
 
 FEATURES = (
     "token_score",
@@ -89,7 +89,8 @@ class NameProfiles:
             text = F.array_join(f"{profile}.words", " ")
             return lowest.withColumn("value", text).where("value != ''")
 
-        return join_by_distinct_values(distinct(self.students), distinct(self.records), _related)
+        sides = materialize_all(distinct(self.students), distinct(self.records))
+        return join_by_distinct_values(*sides, _related)
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
@@ -138,6 +139,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
 
 def _related(left: DataFrame, right: DataFrame) -> DataFrame:
+    left, right = materialize_all(left, right)
     words = F.split("value", " ")
     blocks = NameBlocks(left.withColumn("terms", words), right.withColumn("terms", words))
 

@@ -26,7 +26,7 @@ from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import materialize
 
 _SELECTION_SCHEMA = (
-    "selection_round int, selection_rank int, student_id string, registry_id string, "
+    "selection_batch int, selection_rank int, student_id string, registry_id string, "
     "match_probability double, information_gain double"
 )
 

@@ -7,11 +7,8 @@ them: ``Ada Okafor`` is in ``f:ada``, ``l:okafor`` and ``f:ada l:okafor``. The p
     Any two people who share a term are both in the block of exactly the terms they share.
 
 So questions about candidates become aggregates per block, and the work grows with the number of
-people, not with the number of pairs.
-
-A name of n terms has 2^n - 1 blocks, which is too many for the rare long name. Such a name gets
-the subsets of its *head* only, which holds its commonest terms. Partners that share one of its
-other terms are found by a join between distinct names, and add one block each.
+people, not with the number of pairs. A name of n terms has 2^n - 1 blocks; the rare names for which
+that is too many are dealt with in :mod:`rosterlink.operators.long_names`.
 """
 
 from __future__ import annotations
@@ -19,45 +16,41 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.functions.literals import array_literal
-from rosterlink.functions.names import FIRST_TAG, LAST_TAG, count_tagged, terms_key
+from rosterlink.functions.names import shared_counts
+from rosterlink.operators.long_names import LongNames
 from rosterlink.operators.skew import lookup
-from rosterlink.sources.scratch import materialize
 
 HEAD_TERMS = 8
 
-# How many of the commonest terms of long names are ranked to choose heads. Any choice of heads
-# gives the same results; a good one keeps the join on the other terms small.
-_RANKED_TERMS = 2_000
-
-
-def shared_counts(block: Column) -> list[Column]:
-    """``last_shared`` and ``first_shared``: the number of a block's terms in each field."""
-    return [
-        count_tagged(block, LAST_TAG).alias("last_shared"),
-        count_tagged(block, FIRST_TAG).alias("first_shared"),
-    ]
-
 
 class NameBlocks:
     """The blocks of two tables that each have a sorted array of distinct ``terms``."""
 
     def __init__(self, left: DataFrame, right: DataFrame, head_terms: int = HEAD_TERMS):
-        self._people = {"left": left, "right": right}
-        self._head_terms = head_terms
+        self._long_names = LongNames(left, right, head_terms)
+        self._left_subsets = self._head_subsets(left, head_terms)
+        self._right_subsets = self._head_subsets(right, head_terms)
 
     @cached_property
     def left(self) -> DataFrame:
         """Each left row, once for every ``block`` that it is in."""
-        return self._members("left")
+        return self._long_names.add_tail_blocks(self._left_subsets, "left")
 
     @cached_property
     def right(self) -> DataFrame:
         """Each right row, once for every ``block`` that it is in."""
-        return self._members("right")
+        return self._long_names.add_tail_blocks(self._right_subsets, "right")
+
+    def per_left_member(self, per_block: DataFrame) -> DataFrame:
+        """Join every left member to the few rows that its block has in ``per_block``."""
+        return _join_blocks(self.left, per_block, self._left_subsets)
+
+    def per_right_member(self, per_block: DataFrame) -> DataFrame:
+        """Join every right member to the few rows that its block has in ``per_block``."""
+        return _join_blocks(self.right, per_block, self._right_subsets)
 
     def overlap_counts(self, by: Sequence[str]) -> DataFrame:
         """The exact number of ``pairs`` per ``last_shared``, ``first_shared`` and left ``by``.
@@ -66,131 +59,35 @@ class NameBlocks:
         a and b terms. Inverting that sum (inclusion and exclusion) turns block sizes into counts
         in which every pair occurs once.
         """
-        left = self._head_members("left").groupBy("block", *by).agg(F.count("*").alias("_left"))
-        right = self._head_members("right").groupBy("block").agg(F.count("*").alias("_right"))
+        left = self._left_subsets.groupBy("block", *by).agg(F.count("*").alias("_left"))
+        right = self._right_subsets.groupBy("block").agg(F.count("*").alias("_right"))
         meetings = (
-            lookup(left, right.hint("merge"), ["block"], "inner", self._head_members("left"))
+            _join_blocks(left, right, self._left_subsets)
             .groupBy(*by, *shared_counts(F.col("block")))
             .agg(F.sum(F.col("_left") * F.col("_right")).alias("pairs"))
         )
-        counts = _inverted(meetings, by)
-        if self._ranked_terms:
-            counts = counts.unionByName(self._tail_corrections(by))
         return (
-            counts.where("last_shared + first_shared > 0")
+            self._long_names.add_tail_counts(_inverted(meetings, by), by)
+            .where("last_shared + first_shared > 0")
             .groupBy(*by, "last_shared", "first_shared")
             .agg(F.sum("pairs").alias("pairs"))
             .where("pairs > 0")
         )
 
-    def per_left_member(self, per_block: DataFrame) -> DataFrame:
-        """Join every left member to the few rows that its block has in ``per_block``."""
-        return self._joined(self.left, "left", per_block)
-
-    def per_right_member(self, per_block: DataFrame) -> DataFrame:
-        """Join every right member to the few rows that its block has in ``per_block``."""
-        return self._joined(self.right, "right", per_block)
-
-    def _joined(self, members: DataFrame, side: str, per_block: DataFrame) -> DataFrame:
-        # Spark's size estimates overlook that one name makes many blocks, hence the join hint.
-        shuffled = per_block.hint("merge")
-        return lookup(members, shuffled, ["block"], "inner", sample_from=self._head_members(side))
-
-    def _members(self, side: str) -> DataFrame:
-        members = self._head_members(side)
-        if not self._ranked_terms:
-            return members
-        terms = F.col(f"{side}_terms")
-        tail_blocks = (
-            self._tail_pairs.where(F.array_size(F.array_except("shared", self._head(terms))) > 0)
-            .select(terms.alias("terms"), terms_key(F.col("shared")).alias("block"))
-            .distinct()
-        )
-        long_named = self._people[side].where(self._is_long())
-        return members.unionByName(lookup(long_named, tail_blocks, ["terms"], "inner"))
-
-    def _head_members(self, side: str) -> DataFrame:
+    def _head_subsets(self, people: DataFrame, head_terms: int) -> DataFrame:
         """One row per non-empty subset of a head; the bits of a counter choose the terms."""
-        chosen = (f"if(_bits & {1 << i} > 0, _head[{i}], NULL)" for i in range(self._head_terms))
+        chosen = (f"if(_bits & {1 << i} > 0, _head[{i}], NULL)" for i in range(head_terms))
         return (
-            self._people[side]
-            .withColumn("_head", self._head(F.col("terms")))
+            people.withColumn("_head", self._long_names.head("terms"))
             .withColumn("_bits", F.expr("explode(sequence(0, shiftleft(1, size(_head)) - 1))"))
             .where("_bits > 0")
-            .withColumn("block", F.expr(f"concat_ws(' ', {', '.join(chosen)})"))
-            .drop("_head", "_bits")
-        )
-
-    def _is_long(self) -> Column:
-        return F.array_size("terms") > self._head_terms
-
-    def _everyone(self) -> DataFrame:
-        left, right = (
-            people.select(F.lit(side).alias("side"), "terms")
-            for side, people in self._people.items()
+            .select(*people.columns, F.expr(f"concat_ws(' ', {', '.join(chosen)}) AS block"))
         )
-        return left.unionByName(right)
 
-    @cached_property
-    def _long_names(self) -> DataFrame:
-        """The distinct long names of each ``side``, and how many ``people`` have them."""
-        names = self._everyone().where(self._is_long()).groupBy("side", "terms")
-        return materialize(names.agg(F.count("*").alias("people")))
-
-    @cached_property
-    def _ranked_terms(self) -> list[str]:
-        """The commonest terms of long names, commonest first; empty if no name is long."""
-        counted = self._long_names.select(F.explode("terms").alias("term")).groupBy("term").count()
-        ranked = counted.orderBy(F.desc("count"), "term").limit(_RANKED_TERMS)
-        return [row.term for row in ranked.collect()]
-
-    def _head(self, terms: Column) -> Column:
-        if not self._ranked_terms:
-            return terms
-        common = F.array_intersect(array_literal(self._ranked_terms, "string"), terms)
-        head = F.sort_array(F.slice(F.array_union(common, terms), 1, self._head_terms))
-        return F.when(F.array_size(terms) > self._head_terms, head).otherwise(terms)
 
-    @cached_property
-    def _tail_pairs(self) -> DataFrame:
-        """Pairs of distinct names whose ``shared`` terms are not all in both heads."""
-        terms = F.col("terms")
-        tails = self._long_names.select(
-            F.expr("if(side = 'left', 'right', 'left') AS side"),
-            F.explode(F.array_except(terms, self._head(terms))).alias("term"),
-            F.struct(terms, self._head(terms).alias("head"), "people").alias("long"),
-        )
-        holders = self._everyone().withColumn("term", F.explode(terms))
-        meetings = (
-            lookup(holders, tails, ["side", "term"], "inner")
-            .withColumn("head", self._head(terms))
-            .selectExpr(
-                "*",
-                "array_intersect(terms, long.terms) AS shared",
-                "array_intersect(head, long.head) AS head_shared",
-                "if(side = 'left', terms, long.terms) AS left_terms",
-                "if(side = 'left', long.terms, terms) AS right_terms",
-            )
-            # Count a pair at its first such term, and once if that term is in both tails.
-            .where("term = array_min(array_except(shared, head_shared))")
-            .where("side = 'right' OR array_contains(head, term)")
-        )
-        pairs = meetings.groupBy("side", "left_terms", "right_terms", "shared", "head_shared")
-        return materialize(
-            pairs.agg(F.expr("if(side = 'right', count(*), max(long.people)) AS right_people"))
-        )
-
-    def _tail_corrections(self, by: Sequence[str]) -> DataFrame:
-        """Move the pairs of :attr:`_tail_pairs` from what their heads share to what they share."""
-        moves = self._tail_pairs.selectExpr(
-            "left_terms AS terms",
-            "stack(2, shared, right_people, head_shared, -right_people) AS (overlap, pairs)",
-        )
-        per_name = moves.groupBy("terms", *shared_counts(terms_key(F.col("overlap")))).agg(
-            F.sum("pairs").alias("pairs")
-        )
-        people = self._people["left"].select("terms", *by)
-        return lookup(people, per_name, ["terms"], "inner").drop("terms")
+def _join_blocks(members: DataFrame, per_block: DataFrame, sample_from: DataFrame) -> DataFrame:
+    # Spark's size estimates overlook that one name makes many blocks, so it must not broadcast.
+    return lookup(members, per_block.hint("merge"), ["block"], "inner", sample_from)
 
 
 def _inverted(meetings: DataFrame, by: Sequence[str]) -> DataFrame:

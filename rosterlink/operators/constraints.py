@@ -46,8 +46,12 @@ class Fault(NamedTuple):
 def conform(rows: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
     """The declared columns in their order and types, then the ``keep`` columns.
 
-    Check the rows first: a value that cannot be converted ends the job.
+    Absent columns take their default, if they have one. Check the rows first: a value that cannot
+    be converted ends the job.
     """
+    for column in spec.columns:
+        if column.default is not None and column.name not in rows.columns:
+            rows = rows.withColumn(column.name, F.lit(column.default))
     conversions = _conversions(rows, spec)
     typed = []
     for column, field in zip(spec.columns, spec.schema):
@@ -96,6 +100,8 @@ def staging_faults(staging: DataFrame, *feeds: StagingMap) -> list[Fault]:
     for feed in feeds:
         for column in feed.target.columns:
             name, value = feed.staged_name(column.name), feed.staged_value(column.name)
+            if name not in staged_types and column.default is not None:
+                continue
             converted = _converted(column, value, staged_types[name])
             for problem, test in _tests(feed.target, column, value, converted).items():
                 faults.setdefault((problem, name), Fault(problem, name, test, value))
@@ -159,9 +165,8 @@ def repeated_keys(offered: DataFrame, stored: DataFrame, key: Sequence[str]) ->
 
 def orphan_values(children: DataFrame, column: str, parent: DataFrame, *by: str) -> DataFrame:
     """The non-null values of ``column`` that the parent lacks, with their ``row_count``."""
-    counted = children.dropna(subset=column).groupBy(*by, column).agg(
-        F.count("*").alias("row_count")
-    )
+    values = children.dropna(subset=column).groupBy(*by, column)
+    counted = values.agg(F.count("*").alias("row_count"))
     return counted.join(parent.select(column), column, "anti")
 
 

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import (
-    FIRST_TAG,
-    LAST_TAG,
+    SHARED_COLUMNS,
     Tokenizer,
     exact_tokens,
+    shared_counts,
     terms_key,
     terms_of,
 )
 from rosterlink.functions.scoring import Scoring, containment
-from rosterlink.operators.blocking import HEAD_TERMS, NameBlocks, shared_counts
+from rosterlink.operators.blocking import HEAD_TERMS, NameBlocks
 from rosterlink.operators.ranking import least_per_key, top_per_key
 from rosterlink.operators.skew import lookup, pair_join
 from rosterlink.sources.scratch import materialize_all
@@ -242,9 +242,5 @@ def _overlap_of_meeting() -> list[Column]:
         F.when(F.expr(_SHARES_ONE_TERM), F.col("term").startswith(tag).cast("int"))
         .otherwise(counted)
         .alias(name)
-        for name, tag, counted in zip(
-            ("last_shared", "first_shared"),
-            (LAST_TAG, FIRST_TAG),
-            overlap_with(F.col("right_terms")),
-        )
+        for (name, tag), counted in zip(SHARED_COLUMNS.items(), overlap_with(F.col("right_terms")))
     ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.catalog import job
@@ -60,7 +60,7 @@ def rarity_weighted_candidates(
     return pairs.select("student_id", "registry_id", "shared_terms", "similarity")
 
 
-def _with_value(spark: SparkSession, data_dir: str, value) -> list[DataFrame]:
+def _with_value(spark: SparkSession, data_dir: str, value: Column) -> list[DataFrame]:
     """The id and the ``value`` to compare, for the students and records that have one."""
     students, records = read_sides(spark, data_dir)
     sides = materialize_all(

@@ -119,7 +119,6 @@ def _merge(
         merged = merge_rows(table.read(), incoming, spec, settle)
         return table.replace(merged, audit=["merge_action"])
 
-    merged, _ = concurrently(
-        warehouse.spark, upsert, lambda: warehouse.quarantine(spec.name).replace(unusable)
-    )
+    quarantine = warehouse.quarantine(f"merge_{spec.name}")
+    merged, _ = concurrently(warehouse.spark, upsert, lambda: quarantine.replace(unusable))
     return merged

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import (
@@ -84,9 +84,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         reduce(DataFrame.unionByName, references), "student_id", students, "source_table"
     )
     arriving = loadable_students(read_input(spark, data_dir, "applicant_staging"), students)
-    return (
-        orphans.join(arriving.selectExpr("student_id", "true AS fixed"), "student_id", "left")
-        .selectExpr("source_table", "student_id", "row_count", "fixed IS TRUE AS fixed_by_load")
+    flagged = orphans.join(arriving.selectExpr("student_id", "true AS fixed"), "student_id", "left")
+    return flagged.selectExpr(
+        "source_table", "student_id", "row_count", "fixed IS TRUE AS fixed_by_load"
     )
 
 
@@ -107,7 +107,7 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _violations(spark: SparkSession, data_dir: str, wanted: Callable[[Fault], bool]) -> DataFrame:
     """One row per staged row and wanted fault that it has, from one scan of each staging table."""
 
-    def details(fault: Fault):
+    def details(fault: Fault) -> Column:
         length = utf16_length(fault.value) if fault.problem == "too_long" else F.lit(None)
         found = F.struct(
             F.lit(fault.column).alias("column_name"),

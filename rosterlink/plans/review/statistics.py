@@ -45,7 +45,8 @@ def approx_candidate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counting from block sizes is as cheap as sampling would be, so the estimate is in fact exact.
     """
-    totals = read_matcher(spark, data_dir).pair_counts().selectExpr(
+    counts = read_matcher(spark, data_dir).pair_counts()
+    totals = counts.selectExpr(
         "coalesce(sum(pairs) FILTER (WHERE last_shared > 0), 0) AS last",
         "coalesce(sum(pairs) FILTER (WHERE first_shared > 0), 0) AS first",
         "coalesce(sum(pairs), 0) AS either",

@@ -21,12 +21,17 @@ _SPARK_TYPES = {
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """A typed column. ``max_length`` counts UTF-16 units; ``refers_to`` names a parent table."""
+    """A typed column.
+
+    ``max_length`` counts UTF-16 units. ``refers_to`` names a parent table with a column of the same
+    name. ``default`` is the value for rows that come without this column.
+    """
 
     name: str
     data_type: str
     max_length: int | None = None
     refers_to: str | None = None
+    default: str | int | float | bool | None = None
 
 
 @dataclass(frozen=True)
@@ -80,6 +85,7 @@ class TableSpec:
                 f.dataType.simpleString(),
                 f.metadata.get("max_length"),
                 f.metadata.get("refers_to"),
+                f.metadata.get("default_value"),
             )
             for f in declared
         )
@@ -92,6 +98,7 @@ class TableSpec:
             "declared_type": column.data_type,
             "max_length": column.max_length,
             "refers_to": column.refers_to,
+            "default_value": column.default,
             "key_position": self.key.index(column.name) + 1 if column.name in self.key else None,
         }
         return {name: value for name, value in entries.items() if value is not None}

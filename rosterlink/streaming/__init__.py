@@ -1,5 +1,6 @@
 """Jobs that keep tables current as staging files arrive.
 
-Each reads what has arrived, and returns its table. Run again with the same ``output_dir``, it
-goes on from where it stopped, whether it ended or failed.
+Each reads what has arrived, at most ``files_per_batch`` files at a time, and returns its table.
+With ``poll_every``, such as ``5 minutes``, it keeps running instead. Started again with the same
+``output_dir``, it goes on from where it was, whether it had ended or failed.
 """

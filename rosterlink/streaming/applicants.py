@@ -33,6 +33,7 @@ def stream_load_students(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Add each new student from their first usable row, and never update them.
 
@@ -43,7 +44,7 @@ def stream_load_students(
     students = warehouse.seeded(STUDENTS, data_dir)
 
     def add_new_students(batch: Batch) -> None:
-        warehouse.quarantine(STUDENTS.name).append(refused(batch.rows), batch.label)
+        warehouse.quarantine("stream_students").append(refused(batch.rows), batch.label)
         usable = STAGED_STUDENTS.project(accepted(batch.rows), "source_row")
         firsts = least_per_key(usable, STUDENTS.key, ["source_row"])
         new = firsts.join(students.read(before=batch.label), "student_id", "anti")
@@ -51,7 +52,7 @@ def stream_load_students(
 
     staging = stream_input(spark, data_dir, "applicant_staging", files_per_batch)
     screened = screen_staging(staging, STAGED_STUDENTS)
-    run_flows(warehouse, Flow("students", screened, add_new_students))
+    run_flows(warehouse, [Flow("students", screened, add_new_students)], poll_every)
     return warehouse.table(STUDENTS.name, STUDENTS.schema.add("source_row", "long")).read()
 
 
@@ -61,6 +62,7 @@ def stream_application_intake(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Keep counts of application rows per export day and term. A redelivered row counts once."""
     warehouse = Warehouse(spark, output_dir)
@@ -91,7 +93,7 @@ def stream_application_intake(
         )
     )
     arrivals = with_first_arrival(rows, "is_new")
-    run_flows(warehouse, Flow("application_intake", arrivals, add_to_counts))
+    run_flows(warehouse, [Flow("application_intake", arrivals, add_to_counts)], poll_every)
     return intake.read()
 
 
@@ -101,6 +103,7 @@ def stream_admissions_awaiting_record(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_every: str | None = None,
     within_days: int = 90,
 ) -> DataFrame:
     """For each international admission, the registry rows that named its student around then.
@@ -148,5 +151,5 @@ def stream_admissions_awaiting_record(
         .select("student_id", "exported_at", "source_row", "registry_id")
     )
     both = admitted.unionByName(registered, allowMissingColumns=True).dropna(subset="student_id")
-    run_flows(warehouse, Flow("admission_answers", both, answer_admissions))
+    run_flows(warehouse, [Flow("admission_answers", both, answer_admissions)], poll_every)
     return awaiting.read()

@@ -37,6 +37,7 @@ def stream_latest_registry(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Keep the newest valid version of every record, and the number of its versions.
 
@@ -45,11 +46,11 @@ def stream_latest_registry(
     warehouse = Warehouse(spark, output_dir)
     snapshot = CurrentTable(warehouse, "current_registry", SNAPSHOT_SCHEMA, ["registry_id"])
     staging = stream_input(spark, data_dir, "registry_staging", files_per_batch)
-    run_flows(
-        warehouse,
+    flows = [
         Flow("current_registry", _newest(staging), lambda b: snapshot.upsert(b.rows, b)),
         _quarantine(warehouse, "current_registry", staging),
-    )
+    ]
+    run_flows(warehouse, flows, poll_every)
     return snapshot.read()
 
 
@@ -59,6 +60,7 @@ def stream_links(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Keep the links equal to those of ``link_students`` for the versions read so far.
 
@@ -92,11 +94,11 @@ def stream_links(
         )
 
     staging = stream_input(spark, data_dir, "registry_staging", files_per_batch)
-    run_flows(
-        warehouse,
+    flows = [
         Flow("current_links", _newest(staging), relink),
         _quarantine(warehouse, "current_links", staging),
-    )
+    ]
+    run_flows(warehouse, flows, poll_every)
     return with_match_type(links.read())
 
 
@@ -106,6 +108,7 @@ def stream_status_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Append an alert whenever a strictly newer version changes a record's status.
 
@@ -135,7 +138,7 @@ def stream_status_alerts(
 
     staging = stream_input(spark, data_dir, "registry_staging", files_per_batch)
     versions = valid_versions(staging).select(*statuses.read().columns)
-    run_flows(warehouse, Flow("status_alerts", versions, raise_alerts))
+    run_flows(warehouse, [Flow("status_alerts", versions, raise_alerts)], poll_every)
     return alerts.read_or_empty()
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from rosterlink.sources.scratch import ScratchScope, materialize
 from rosterlink.sources.warehouse import Warehouse
@@ -32,17 +33,20 @@ class Flow:
     on_batch: Callable[[Batch], object]
 
 
-def run_flows(warehouse: Warehouse, *flows: Flow) -> None:
-    """Run the flows side by side until they have read all that has arrived."""
-    queries = []
-    try:
+def run_flows(warehouse: Warehouse, flows: Sequence[Flow], poll_every: str | None = None) -> None:
+    """Run the flows side by side until they have read all that has arrived.
+
+    Given an interval such as ``5 minutes``, they keep looking for more until they are stopped.
+    If one fails, all end.
+    """
+    trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
+    with ExitStack() as running:
+        queries = []
         for flow in flows:
-            queries.append(_start(warehouse, flow))
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+            queries.append(_writer(warehouse, flow).trigger(**trigger).start())
+            running.callback(queries[-1].stop)
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
 
 
 def with_first_arrival(stream: DataFrame, name: str) -> DataFrame:
@@ -57,7 +61,7 @@ def with_first_arrival(stream: DataFrame, name: str) -> DataFrame:
     return stamped.groupBy(*stream.columns).agg(in_one_batch.alias(name))
 
 
-def _start(warehouse: Warehouse, flow: Flow) -> StreamingQuery:
+def _writer(warehouse: Warehouse, flow: Flow) -> DataStreamWriter:
     def process(rows: DataFrame, number: int) -> None:
         with ScratchScope(warehouse.spark):
             # This runs a stateful stream once and to its end, even if every write is then skipped.
@@ -68,6 +72,4 @@ def _start(warehouse: Warehouse, flow: Flow) -> StreamingQuery:
         flow.stream.writeStream.foreachBatch(process)
         .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{flow.name}")
-        .trigger(availableNow=True)
-        .start()
     )

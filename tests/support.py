@@ -1,5 +1,6 @@
 """Building input folders, and comparing results."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -44,8 +45,11 @@ def add_file(folder, table, rows):
     """Add a file of rows, given as dicts, to an input table. Columns left out are null."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    name = f"part-{len(list(path.iterdir())):05d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(INPUT_SCHEMAS[table])), path / name)
+    number, hidden = len(list(path.iterdir())), path / "_arriving"
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(INPUT_SCHEMAS[table])), hidden)
+    # A stream orders files by their time, and must not see one before it is whole.
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(path / f"part-{number:05d}.parquet")
 
 
 def write_tables(folder, **tables):

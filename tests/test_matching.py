@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rosterlink.functions.scoring import Scoring
+from rosterlink.operators import long_names
 from rosterlink.operators.matching import LinkSpec, NameMatcher, resolve_one_to_one
 from rosterlink.plans.linking.pairs import candidate_pair_features, scored_pairs
 from tests import brute_force
@@ -78,8 +79,14 @@ def test_resolution(spark, case):
     assert bag(resolve_one_to_one(scored, "a", "b", "score").drop("score")) == bag(links)
 
 
-@pytest.mark.parametrize("head_terms", [1, 3, 8])
-def test_blocks_answer_as_if_all_pairs_were_listed(spark, head_terms):
+@pytest.mark.parametrize(
+    "head_terms, ranked_terms, crowded_from", [(1, 99, 999), (2, 7, 1), (3, 99, 12), (8, 99, 32)]
+)
+def test_blocks_answer_as_if_all_pairs_were_listed(
+    spark, monkeypatch, head_terms, ranked_terms, crowded_from
+):
+    monkeypatch.setattr(long_names, "RANKED_TERMS", ranked_terms)
+    monkeypatch.setattr(long_names, "CROWDED_FROM", crowded_from)
     left = brute_force.random_people("S", 90, seed=head_terms)
     right = brute_force.random_people("V", 70, seed=10) + [(f"W{i}", *n) for i, *n in left[::3]]
     matcher = name_matcher(spark, left, right, head_terms=head_terms)
@@ -111,9 +118,12 @@ def test_links_follow_the_rules_for_any_names(spark, left_names, right_names):
     assert bag(name_matcher(spark, left, right).links()) == bag(expected)
 
 
-def test_ten_billion_candidates_are_matched_and_counted_without_listing_them(spark):
-    people = spark.range(100_000).selectExpr("id", "'Ko' AS last_name", "string(id) AS first_name")
-    spec = LinkSpec("id", "other_id")
+@pytest.mark.parametrize("surname", ["Ko", "longer than a head"])
+def test_ten_billion_candidates_are_matched_and_counted_without_listing_them(spark, surname):
+    people = spark.range(100_000).withColumns(
+        {"last_name": F.lit(surname), "first_name": F.col("id").cast("string")}
+    )
+    spec = LinkSpec("id", "other_id", head_terms=2)
     matcher = NameMatcher(people, people.withColumnRenamed("id", "other_id"), spec)
     assert matcher.links().where("id = other_id AND match_score = 100").count() == 100_000
     assert matcher.pair_counts().agg(F.sum("pairs")).first()[0] == 10**10

@@ -1,8 +1,8 @@
 """Streams give the batch result however they are cut, stopped and resumed."""
 
-import os
 import random
-from pathlib import Path
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -46,8 +46,6 @@ class Feed:
             rows = self._tables[name]
             start, end = (len(rows) * edge // 3 for edge in (portion, portion + 1))
             add_file(self.folder, name, rows[start:end])
-            newest = max(Path(self.folder, f"{name}.parquet").iterdir())
-            os.utime(newest, (1_700_000_000 + portion,) * 2)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -88,6 +86,27 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, tmp_pa
     assert bag(resumed) == bag(stated_rows(feed.folder, name))
 
 
+def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path, output_dir):
+    name = "stream_load_students"
+    feed = Feed(tmp_path / "data", in_order=True)
+    feed.deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(all_jobs()[name], spark, feed.folder, output_dir, None, "1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for portion in (1, 2):
+                query.processAllAvailable()
+                feed.deliver(portion)
+            # The first call may return for a poll that began before the last delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert bag(running.result()) == bag(stated_rows(feed.folder, name))
+
+
 def test_every_streamed_row_is_either_used_or_quarantined(spark, awkward_dir, output_dir):
     snapshot = all_jobs()["stream_latest_registry"](spark, awkward_dir, output_dir).collect()
     refused = Warehouse(spark, output_dir).quarantine("current_registry").read().collect()

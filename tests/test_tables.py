@@ -100,6 +100,14 @@ def test_any_table_can_be_declared_checked_and_typed(spark):
         conform(offered, READINGS).collect()
 
 
+def test_absent_columns_take_their_default(spark, output_dir):
+    columns = ColumnSpec("id", "int"), ColumnSpec("confirmed", "boolean", default=False)
+    table = Warehouse(spark, output_dir).keyed(TableSpec("flags", columns, key=("id",)))
+    table.create(spark.range(1))
+    assert table.read().collect() == [(0, False)]
+    assert table.stored_spec() == table.spec
+
+
 def test_a_key_must_consist_of_columns():
     with pytest.raises(ValueError):
         TableSpec("readings", READINGS.columns, key=("name",))
