@@ -28,6 +28,9 @@ from rosterlink.sources.scratch import materialize
 RANKED_TERMS = 2_000
 CROWDED_FROM = 32
 
+# Long names are broadcast while all their text, once per term, is at most this.
+_BROADCAST_BYTES = 2 << 20
+
 _PART = ["is_core", "part"]
 
 
@@ -40,9 +43,8 @@ class LongNames:
         self._everyone = left.selectExpr("'left' AS side", "terms").union(
             right.selectExpr("'right' AS side", "terms")
         )
-        self._names = materialize(self._only_long(self._everyone).groupBy("side", "terms").count())
-        holders = self._names.select(F.explode("terms").alias("term")).groupBy("term").count()
-        commonest = holders.orderBy(F.desc("count"), "term").limit(RANKED_TERMS).collect()
+        commonest, joined_bytes = _term_census(self._only_long(self._everyone))
+        self._join_hint = "broadcast" if joined_bytes <= _BROADCAST_BYTES else "merge"
         self._any = bool(commonest)
         self._crowded = [term for term, names in commonest if names >= CROWDED_FROM]
         # Terms about equally common form one class, which a set lookup finds.
@@ -96,9 +98,9 @@ class LongNames:
         # In a whole name, the crowded terms are left to its core.
         left_to_core = F.when(F.col("is_core"), F.array()).otherwise(self._core("part"))
         tails = (
-            self._with_parts(self._names)
+            self._with_parts(self._only_long(self._everyone))
             .groupBy("side", *_PART)
-            .agg(F.sum("count").alias("people"))
+            .agg(F.count("*").alias("people"))
             .withColumns({"long": described, "core": left_to_core})
             .selectExpr(
                 "if(side = 'left', 'right', 'left') AS side",
@@ -116,7 +118,7 @@ class LongNames:
         )
         in_heads = F.array_intersect("own.head", "long.head")
         return materialize(
-            lookup(holders, tails, ["side", "is_core", "term"], "inner")
+            lookup(holders, tails.hint(self._join_hint), ["side", "is_core", "term"], "inner")
             .withColumn("shared", F.array_intersect("own.part", "long.part"))
             .withColumn("counted", F.array_union(in_heads, F.array_intersect("own.part", "core")))
             # Count a pair at its first such term, and once if that term is in both tails.
@@ -147,3 +149,16 @@ class LongNames:
         twice = people.withColumn("is_core", F.explode(F.lit([False, True])))
         part = F.when(F.col("is_core"), self._core("terms")).otherwise(terms)
         return twice.withColumn("part", part)
+
+
+def _term_census(names: DataFrame) -> tuple[list[tuple[str, int]], int]:
+    """The commonest terms with their numbers of names, and the bytes of all names once per term."""
+    size = F.octet_length(terms_key(F.col("terms")))
+    counted = (
+        names.select(size.alias("size"), F.explode("terms").alias("term"))
+        .rollup("term")
+        .agg(F.count("*").alias("names"), F.sum("size").alias("size"))
+    )
+    # The grand total, which has no term, sorts first.
+    rows = counted.orderBy(F.desc("names"), "term").limit(RANKED_TERMS + 1).collect()
+    return [(row.term, row.names) for row in rows[1:]], rows[0].size if rows else 0
