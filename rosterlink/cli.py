@@ -12,6 +12,12 @@ from typing import get_args, get_type_hints
 from rosterlink.catalog import all_jobs
 from rosterlink.session import build_session
 
+_OPTION_HELP = {
+    "output_dir": "the folder of the tables to write; default: a new one in spark.checkpoint.dir",
+    "files_per_batch": "the most files that one batch reads; default: all that have arrived",
+    "poll_every": "keep running, and look for new files this often, such as '5 minutes'",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
@@ -53,5 +59,5 @@ def _add_job_options(command: argparse.ArgumentParser, function: Callable) -> No
                 option,
                 type=date.fromisoformat if kind is date else kind,
                 default=parameter.default,
-                help="default: %(default)s",
+                help=_OPTION_HELP.get(name, "default: %(default)s"),
             )

@@ -21,7 +21,7 @@ from rosterlink.functions.scoring import Scoring, containment
 from rosterlink.operators.blocking import HEAD_TERMS, NameBlocks
 from rosterlink.operators.ranking import least_per_key, top_per_key
 from rosterlink.operators.skew import lookup, pair_join
-from rosterlink.sources.scratch import materialize_all
+from rosterlink.sources.scratch import materialize, materialize_all
 
 # Conditions on a row of name_terms(). Only a name with both fields, and no token twice in one of
 # them, can reach the perfect score.
@@ -95,6 +95,16 @@ def whole_names(names: DataFrame, *keep: str) -> DataFrame:
     return names.select(*keep, terms_key(F.col("terms")).alias("block"))
 
 
+def with_candidate(people: DataFrame, others: DataFrame) -> DataFrame:
+    """The id, which is the first column, and the names of the people who share an exact token with
+    any of the others. When the others are few, this spares matching most of the people."""
+    kept = people.columns[0], "last_name", "first_name"
+    term = F.explode("terms").alias("term")
+    sought = materialize(name_terms(others).select(term).distinct())
+    by_term = name_terms(people, *kept).select(*kept, term)
+    return lookup(by_term, sought, ["term"], "semi").select(*kept).distinct()
+
+
 def best_per(pairs: DataFrame, key: str, partner: str, score: str = "match_score") -> DataFrame:
     """Each ``key``'s pair with the highest score; ties go to the lowest ``partner``."""
     return least_per_key(pairs, [key], [-F.col(score), partner])

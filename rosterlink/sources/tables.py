@@ -56,13 +56,16 @@ class Table:
         folders = self.folders(before)
         if not folders:
             raise FileNotFoundError(f"no table at {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        return self._read(*folders)
 
     def read_or_empty(self, before: str | None = None) -> DataFrame:
         """Like :meth:`read`, but a table with a given schema is empty until it is written."""
         return self.read(before) if self.exists(before) else no_rows(self.spark, self._schema)
 
+    def parts(self, before: str | None = None) -> list[DataFrame]:
+        """The rows of :meth:`read`, write by write, newest first."""
+        return [self._read(folder) for folder in self.folders(before)]
+
     def folders(self, before: str | None = None) -> list[str]:
         """The folders that hold the rows of :meth:`read`, newest first."""
         writes = self._writes()
@@ -83,6 +86,10 @@ class Table:
         """Make the rows the whole table, and return them as written."""
         return self._write(rows, "snapshot", label)
 
+    def _read(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*folders)
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         if label is not None and not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")

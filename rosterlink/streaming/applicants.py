@@ -47,8 +47,9 @@ def stream_load_students(
         warehouse.quarantine("stream_students").append(refused(batch.rows), batch.label)
         usable = STAGED_STUDENTS.project(accepted(batch.rows), "source_row")
         firsts = least_per_key(usable, STUDENTS.key, ["source_row"])
-        new = firsts.join(students.read(before=batch.label), "student_id", "anti")
-        students.append(new, batch.label, audit=["source_row"])
+        # Narrowing the table to the batch's ids first lets a small batch leave it unshuffled.
+        known = students.read(before=batch.label).join(firsts, "student_id", "semi")
+        students.append(firsts.join(known, "student_id", "anti"), batch.label, audit=["source_row"])
 
     staging = stream_input(spark, data_dir, "applicant_staging", files_per_batch)
     screened = screen_staging(staging, STAGED_STUDENTS)

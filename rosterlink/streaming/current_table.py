@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,28 +39,31 @@ class CurrentTable:
         written = self._write(rows.withColumn("_removed", F.lit(False)), batch)
         return written.where(F.col("_batch") == batch.number).select(*rows.columns)
 
-    def become(self, rows: DataFrame, batch: Batch) -> None:
-        """Make the table hold just these rows, by writing the differences."""
-        whole = F.struct(*rows.columns)
+    def exchange(self, old: DataFrame, new: DataFrame, batch: Batch) -> None:
+        """Put the ``new`` rows in place of the table's ``old`` ones, writing only what differs."""
+        whole = F.struct(*new.columns)
         differences = (
-            rows.withColumn("_new", whole)
-            .join(self.before(batch).select(*self._key, whole.alias("_old")), self._key, "full")
+            new.withColumn("_new", whole)
+            .join(old.select(*self._key, whole.alias("_old")), self._key, "full")
             .where("_new IS DISTINCT FROM _old")
         )
-        self._write(differences.selectExpr(*rows.columns, "_new IS NULL AS _removed"), batch)
+        self._write(differences.selectExpr(*new.columns, "_new IS NULL AS _removed"), batch)
 
     def _write(self, changes: DataFrame, batch: Batch) -> DataFrame:
         changes = changes.withColumn("_batch", F.lit(batch.number).cast("bigint"))
         if len(self._table.folders(batch.label)) < self._max_parts:
             return self._table.append(changes, batch.label)
-        everything = self._table.read(batch.label).unionByName(changes)
-        return self._table.replace(self._latest(everything).where("NOT _removed"), batch.label)
+        return self._table.replace(self._applied(changes, batch.label), batch.label)
 
     def _current(self, before: str | None) -> DataFrame:
-        changes = self._table.read_or_empty(before)
-        if len(self._table.folders(before)) > 1:
-            changes = self._latest(changes)
-        return changes.where("NOT _removed").drop("_removed", "_batch")
+        return self._applied(None, before).drop("_removed", "_batch")
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return greatest_per_key(changes, self._key, ["_batch"])
+    def _applied(self, pending: DataFrame | None, before: str | None) -> DataFrame:
+        """The oldest part with later changes applied. While those are few, it is not shuffled."""
+        *changes, rows = self._table.parts(before) or [self._table.read_or_empty(before)]
+        if pending is not None:
+            changes.append(pending)
+        if changes:
+            latest = greatest_per_key(reduce(DataFrame.unionByName, changes), self._key, ["_batch"])
+            rows = rows.join(latest, self._key, "anti").unionByName(latest).select(*rows.columns)
+        return rows.where("NOT _removed")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from rosterlink.admissions import LATEST_REGISTRY
 from rosterlink.catalog import job
-from rosterlink.operators.matching import NameMatcher, best_per
+from rosterlink.operators.matching import NameMatcher, best_per, with_candidate
 from rosterlink.operators.skew import lookup
 from rosterlink.plans.linking.pairs import with_match_type
 from rosterlink.plans.registry.versions import VERSIONING, invalid_versions, valid_versions
 from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input, stream_input
-from rosterlink.sources.scratch import materialize, materialize_counted
+from rosterlink.sources.scratch import materialize
 from rosterlink.sources.warehouse import Warehouse
 from rosterlink.streaming.current_table import CurrentTable
 from rosterlink.streaming.runner import Batch, Flow, run_flows
@@ -65,32 +65,30 @@ def stream_links(
     """Keep the links equal to those of ``link_students`` for the versions read so far.
 
     Every student's pick is remembered. A batch compares students only with the records that it
-    adds or renames; just those whose own pick was renamed search all records again.
+    adds or renames; just those whose own pick was renamed search all records again. Only the
+    records that these students picked, before or now, are given out anew.
     """
     warehouse = Warehouse(spark, output_dir)
     students = read_input(spark, data_dir, "students")
     names = CurrentTable(warehouse, "current_names", NAMES_SCHEMA, ["registry_id"])
     picks = CurrentTable(warehouse, "current_picks", PAIRS_SCHEMA, ["student_id"])
-    links = CurrentTable(warehouse, "current_links", PAIRS_SCHEMA, ["student_id"])
+    links = CurrentTable(warehouse, "current_links", PAIRS_SCHEMA, ["registry_id"])
 
     def relink(batch: Batch) -> None:
-        known = names.before(batch)
+        known = names.before(batch).join(batch.rows, "registry_id", "semi")
         renamed = names.upsert(batch.rows.select(*known.columns).subtract(known), batch)
-        offers = NameMatcher(students, renamed).picks()
-        if picks.existed_before(batch):
-            flagged = renamed.selectExpr("registry_id", "true AS overturned")
-            earlier = materialize(lookup(picks.before(batch), flagged, ["registry_id"]))
-            offers = offers.unionByName(earlier.where("overturned IS NULL").drop("overturned"))
-            displaced, found = materialize_counted(
-                students.join(earlier.where("overturned"), "student_id", "semi")
-            )
-            if found:
-                offers = offers.unionByName(NameMatcher(displaced, names.read()).picks())
-        best = materialize(best_per(offers, "student_id", "registry_id"))
-        concurrently(
-            spark,
-            lambda: picks.become(best, batch),
-            lambda: links.become(best_per(best, "registry_id", "student_id"), batch),
+        if not picks.existed_before(batch):
+            first_picks = picks.upsert(NameMatcher(students, renamed).picks(), batch)
+            links.upsert(best_per(first_picks, "registry_id", "student_id"), batch)
+            return
+        old, new = _revised_picks(students, names.read(), renamed, picks.before(batch))
+        picks.exchange(old, new, batch)
+        contested = materialize(old.unionByName(new).select("registry_id").distinct())
+        contenders = lookup(picks.read(), contested, ["registry_id"], "semi")
+        links.exchange(
+            links.before(batch).join(contested, "registry_id", "semi"),
+            best_per(contenders, "registry_id", "student_id"),
+            batch,
         )
 
     staging = stream_input(spark, data_dir, "registry_staging", files_per_batch)
@@ -142,6 +140,23 @@ def stream_status_alerts(
     return alerts.read_or_empty()
 
 
+def _revised_picks(
+    students: DataFrame, records: DataFrame, renamed: DataFrame, picks: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The old and the new picks of the students whom the new or ``renamed`` records concern."""
+    overturned = lookup(picks, renamed.select("registry_id"), ["registry_id"], "semi")
+    displaced = materialize(students.join(overturned, "student_id", "semi"))
+    offers = NameMatcher(with_candidate(students, renamed), renamed).picks()
+    if not displaced.isEmpty():
+        searched_again = NameMatcher(displaced, with_candidate(records, displaced)).picks()
+        offers = offers.unionByName(searched_again)
+    offers = materialize(offers)
+    concerned = offers.select("student_id").unionByName(displaced.select("student_id"))
+    old = materialize(picks.join(concerned, "student_id", "semi"))
+    standing = old.join(displaced, "student_id", "anti")
+    return old, materialize(best_per(offers.unionByName(standing), "student_id", "registry_id"))
+
+
 def _newest(staging: DataFrame) -> DataFrame:
     """For each record that a batch touches, its newest version so far and its version count."""
     newest = F.max_by(F.struct(*LATEST_REGISTRY.value_names, "source_row"), VERSIONING.rank())

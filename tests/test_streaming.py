@@ -12,7 +12,18 @@ from rosterlink.sources.warehouse import Warehouse
 from rosterlink.streaming.current_table import CurrentTable
 from rosterlink.streaming.runner import Batch
 from tests.awkward import awkward_tables
-from tests.support import add_file, bag, frame, interrupted_at, run_sql, stated_rows
+from tests.support import (
+    add_file,
+    bag,
+    frame,
+    interrupted_at,
+    run_sql,
+    staged,
+    stated_rows,
+    student,
+    version,
+    write_tables,
+)
 
 FEEDS = ("applicant_staging", "registry_staging")
 
@@ -86,6 +97,21 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, tmp_pa
     assert bag(resumed) == bag(stated_rows(feed.folder, name))
 
 
+def test_links_are_withdrawn_and_passed_on(spark, tmp_path, output_dir):
+    students = [student("S1", "Ko", "Ana"), student("S2", "Ko", "Li"), student("S3", "Rao", "Sri")]
+    folder = write_tables(tmp_path / "data", students=students)
+
+    def links_after(*versions, start):
+        add_file(folder, "registry_staging", staged(*versions, start=start))
+        return bag(all_jobs()["stream_links"](spark, folder, output_dir).drop("match_type"))
+
+    first = links_after(version("V1", "Ko", "Jo"), version("V3", "Rao", "Sri"), start=1)
+    assert first == bag([("S1", "V1", 90), ("S3", "V3", 100)])
+    renamed = version("V3", "Weber", "Jan", last_status_change="2024-01-01")
+    second = links_after(version("V2", "Ko", "Ana"), renamed, start=3)
+    assert second == bag([("S1", "V2", 100), ("S2", "V1", 90)])
+
+
 def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path, output_dir):
     name = "stream_load_students"
     feed = Feed(tmp_path / "data", in_order=True)
@@ -121,6 +147,6 @@ def test_a_current_table_removes_rows_and_folds_its_changes(spark, output_dir):
     states = [[(1, "a"), (2, "b")], [(2, None), (3, "c")], [(1, "d"), (3, "c")], []]
     for number, state in enumerate(states):
         rows = frame(spark, state, schema)
-        table.become(rows, Batch(rows, number, f"batch.{number}"))
+        table.exchange(table.read(), rows, Batch(rows, number, f"batch.{number}"))
         assert bag(table.read()) == bag(state)
         assert len(warehouse.table("kept").folders()) <= 2
