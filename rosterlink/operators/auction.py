@@ -35,15 +35,21 @@ def near_best_assignment(graph: BlockGraph, quality: float, lowest_score: float)
     if not 0 < quality < 1 or lowest_score <= 0:
         raise ValueError("quality must lie between 0 and 1, and scores must be positive")
     with ScratchScope(graph.members.sparkSession) as scope:
-        # An owner overpays by at most one step, so with this step a finished auction is enough.
-        links, total = _auction(graph, quality, step=lowest_score * (1 - quality))
+        # An owner overpays by at most one step, so an auction with the safe step is sure to end
+        # well enough. A bolder step nearly always does too, in fewer passes.
+        safe_step = lowest_score * (1 - quality)
+        for step in (2 * safe_step, safe_step):
+            links, total, ceiling = _auction(graph, quality, step)
+            if total >= quality * ceiling:
+                break
         simple, sums = materialize_measured(graph.two_pass_links(), total=F.sum("score"))
         if (sums["total"] or 0) > total:
             links = simple
         return scope.keep(links.unionByName(stable_assignment(graph.without(links))))
 
 
-def _auction(graph: BlockGraph, quality: float, step: float) -> tuple[DataFrame, float]:
+def _auction(graph: BlockGraph, quality: float, step: float) -> tuple[DataFrame, float, float]:
+    """The links, their total, and the lowest ceiling found on any total."""
     sold = graph.no_links().withColumn("price", F.lit(0.0))
     total, prices, ceiling = 0, 0.0, math.inf
     for attempt in count():
@@ -65,7 +71,7 @@ def _auction(graph: BlockGraph, quality: float, step: float) -> tuple[DataFrame,
         _log.info("auction pass %d: total %s of at most %s", attempt + 1, total, ceiling)
         if total >= quality * ceiling:
             break
-    return sold.drop("price"), total
+    return sold.drop("price"), total, ceiling
 
 
 def _wishes(graph: BlockGraph, goods: DataFrame, sold: DataFrame, attempt: int) -> DataFrame:

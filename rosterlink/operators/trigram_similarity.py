@@ -19,7 +19,12 @@ from rosterlink.operators.skew import lookup, pair_join
 from rosterlink.sources.scratch import materialize, materialize_all
 
 _HASHES_PER_BAND = 5
-_COMPARISONS_PER_MEMBER = 10
+
+# Filters allow for this much rounding, so that they never lose a pair at the threshold.
+_MARGIN = 1e-9
+
+# Up to this many comparisons per member, a bucket is cheaper to search than to divide.
+_COMPARISONS_PER_MEMBER = 300
 
 
 def similar_trigram_pairs(
@@ -37,9 +42,10 @@ def similar_trigram_pairs(
     sparse, crowded = split_crowded(
         _band_buckets(left, bands), _band_buckets(right, bands), comparisons_per_member
     )
-    candidates = _bucket_pairs(*sparse)
+    candidates = _bucket_pairs(*sparse, threshold)
     if crowded:
-        candidates = candidates.unionByName(_bucket_pairs(*_by_rare_trigram(crowded, threshold)))
+        divided = _by_rare_trigram(crowded, threshold)
+        candidates = candidates.unionByName(_bucket_pairs(*divided, threshold))
     similarity = jaccard(trigrams(F.col("left_value")), trigrams(F.col("right_value")))
     # As an aggregate, the similarity is computed per distinct pair, not per band that found it.
     return (
@@ -50,8 +56,18 @@ def similar_trigram_pairs(
 
 
 def _band_buckets(texts: DataFrame, bands: int) -> DataFrame:
+    """Each text once per band, with its number of trigrams and a 64-bit Bloom filter of them."""
     hashes = F.transform(trigrams(F.col("value")), lambda trigram: F.xxhash64(trigram))
-    return texts.select("value", F.explode(_band_keys(hashes, bands)).alias("bucket"))
+    return (
+        texts.withColumn("hashes", hashes)
+        .select(
+            "value",
+            F.array_size("hashes").alias("size"),
+            F.expr("aggregate(hashes, 0L, (bits, h) -> bits | shiftleft(1L, int(h & 63))) AS bits"),
+            _band_keys(F.col("hashes"), bands).alias("bucket"),
+        )
+        .withColumn("bucket", F.explode("bucket"))
+    )
 
 
 def _band_keys(hashes: Column, bands: int) -> Column:
@@ -82,8 +98,7 @@ def _by_rare_trigram(crowded: Sides, threshold: float) -> list[DataFrame]:
     texts = left.unionByName(right).select("value").distinct()
     held = materialize(texts.withColumn("trigram", F.explode(trigrams(F.col("value")))))
     size = F.array_size("by_rarity")
-    # The margin keeps a rounding error from shortening the list.
-    may_lack = F.floor(size * (1 - threshold) + 1e-9).cast("int")
+    may_lack = F.floor(size * (1 - threshold) + _MARGIN).cast("int")
     rarest = materialize(
         lookup(held, held.groupBy("trigram").count(), ["trigram"], "inner")
         .groupBy("value")
@@ -93,14 +108,20 @@ def _by_rare_trigram(crowded: Sides, threshold: float) -> list[DataFrame]:
     return [
         side.join(rarest, "value")
         .withColumn("trigram", F.explode("rarest"))
-        .select("value", F.xxhash64("bucket", "trigram").alias("bucket"))
+        .select("value", "size", "bits", F.xxhash64("bucket", "trigram").alias("bucket"))
         for side in (left, right)
     ]
 
 
-def _bucket_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    return pair_join(
-        left.withColumnRenamed("value", "left_value"),
-        right.withColumnRenamed("value", "right_value"),
-        ["bucket"],
-    ).drop("bucket")
+def _bucket_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """The pairs in a bucket that could be similar. Each differing bit is a differing trigram."""
+    left, right = (
+        side.withColumnsRenamed({name: f"{prefix}_{name}" for name in ("value", "size", "bits")})
+        for prefix, side in (("left", left), ("right", right))
+    )
+    may_differ = F.expr("left_size + right_size") * ((1 - threshold) / (1 + threshold)) + _MARGIN
+    return (
+        pair_join(left, right, ["bucket"])
+        .where(F.expr("bit_count(left_bits ^ right_bits)") <= may_differ)
+        .select("left_value", "right_value")
+    )
