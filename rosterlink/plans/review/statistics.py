@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlink.catalog import job
 from rosterlink.functions.literals import literal_rows
-from rosterlink.functions.scoring import MATCH_TYPES
+from rosterlink.functions.scoring import MATCH_TYPES, match_type
 from rosterlink.operators.matching import best_per
 from rosterlink.operators.ranking import running_total
 from rosterlink.operators.skew import lookup
 from rosterlink.plans.linking.pairs import name_token_index, read_matcher
-from rosterlink.sources.scratch import materialize, materialize_measured
+from rosterlink.sources.scratch import materialize_all, materialize_measured
 
 
 @job
@@ -58,14 +60,20 @@ def approx_candidate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the seven scores, how many candidate pairs, picks and links have it."""
     matcher = read_matcher(spark, data_dir)
-    picks = materialize(matcher.picks())
+    picks, pairs = materialize_all(matcher.picks(), matcher.pair_counts())
     links = best_per(picks, "registry_id", "student_id")
-    tiers = literal_rows(spark, MATCH_TYPES.items(), "match_score int, match_type string")
-    for rows, total in (
-        (matcher.pair_counts(), F.sum("pairs").alias("candidate_count")),
-        (picks, F.count("*").alias("pick_count")),
-        (links, F.count("*").alias("link_count")),
-    ):
-        tiers = tiers.join(rows.groupBy("match_score").agg(total), "match_score", "left")
-    all_links = links.select(F.count("*")).scalar()
-    return tiers.fillna(0).withColumn("link_share", F.try_divide("link_count", all_links))
+    tallies = [
+        literal_rows(spark, [(score,) for score in MATCH_TYPES], "match_score int"),
+        pairs.selectExpr("match_score", "pairs AS candidate_count"),
+        picks.selectExpr("match_score", "1 AS pick_count"),
+        links.selectExpr("match_score", "1 AS link_count"),
+    ]
+    counts = "candidate_count", "pick_count", "link_count"
+    tiers = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+        .groupBy("match_score", match_type(F.col("match_score")).alias("match_type"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    )
+    # The window holds one row for each of the seven scores.
+    all_links = F.sum("link_count").over(Window.partitionBy())
+    return tiers.withColumn("link_share", F.try_divide("link_count", all_links))

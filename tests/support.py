@@ -16,6 +16,7 @@ from pyspark.sql import DataFrameWriter
 from rosterlink.admissions import INPUT_SCHEMAS
 from rosterlink.operators.matching import LinkSpec, NameMatcher
 from rosterlink.plain_sql import plain_sql
+from rosterlink.session import concurrently
 from rosterlink.sources.filesystem import SUCCESS_MARKER_OPTION
 
 _ARROW_TYPES = {
@@ -99,6 +100,12 @@ def bag(rows):
     )
 
 
+def rows_of_each(spark, data_dir, *jobs):
+    """The rows of several jobs, run side by side."""
+    runs = (lambda job=job: job(spark, data_dir).collect() for job in jobs)
+    return dict(zip(jobs, concurrently(spark, *runs)))
+
+
 def assert_one_to_one(links):
     assert len({link[0] for link in links}) == len({link[1] for link in links}) == len(links)
 

@@ -8,7 +8,7 @@ from rosterlink.plans.linking.variants import (
     stable_links,
 )
 from tests import brute_force
-from tests.support import assert_one_to_one, bag, frame, name_matcher, stated_rows
+from tests.support import assert_one_to_one, bag, frame, name_matcher, rows_of_each, stated_rows
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +16,11 @@ def sample_pairs(sample_dir):
     return [row[:3] for row in stated_rows(sample_dir, "scored_pairs")]
 
 
+@pytest.fixture(scope="module")
+def assigned(spark, sample_dir):
+    return rows_of_each(spark, sample_dir, second_choice_links, stable_links, max_score_assignment)
+
+
 def graph_of_pairs(spark, pairs):
     """A graph in which every pair is a block of its own."""
     rows = frame(spark, pairs, "a string, b string, score int").selectExpr("*", "a || b AS block")
@@ -34,12 +39,12 @@ def assert_stable(links, pairs):
     assert not [(a, b) for a, b, score in pairs if score > max(left.get(a, 0), right.get(b, 0))]
 
 
-def test_second_choices(spark, sample_dir, sample_pairs):
+def test_second_choices(assigned, sample_pairs):
     expected = []
     for link_round in range(1, 6):
         found = brute_force.links(brute_force.free_pairs(sample_pairs, expected))
         expected += [(*link, link_round) for link in found]
-    assert bag(second_choice_links(spark, sample_dir)) == bag(expected)
+    assert bag(assigned[second_choice_links]) == bag(expected)
 
 
 def test_second_choices_end_at_the_given_number(spark):
@@ -47,8 +52,8 @@ def test_second_choices_end_at_the_given_number(spark):
     assert bag(repeated_resolution(graph, 2)) == bag([("A", "X", 90, 1), ("B", "Y", 90, 2)])
 
 
-def test_stable_links(spark, sample_dir, sample_pairs):
-    assert_stable(stable_links(spark, sample_dir).collect(), sample_pairs)
+def test_stable_links(assigned, sample_pairs):
+    assert_stable(assigned[stable_links], sample_pairs)
 
 
 def test_stable_links_do_not_depend_on_order_or_partitioning(spark, crowded_spark):
@@ -62,14 +67,25 @@ def test_stable_links_do_not_depend_on_order_or_partitioning(spark, crowded_spar
     assert bag(results[0]) == bag(results[1])
 
 
-def test_total_score_is_near_the_best(spark, sample_dir, sample_pairs):
-    links = max_score_assignment(spark, sample_dir).collect()
+def test_total_score_is_near_the_best(assigned, sample_pairs):
+    links = assigned[max_score_assignment]
     assert_maximal_links(links, sample_pairs)
     total = sum(link.match_score for link in links)
     assert total >= 0.95 * brute_force.greatest_total(sample_pairs)
     assert total >= sum(link[2] for link in brute_force.links(sample_pairs))
 
 
+def test_the_auction_settles_a_crowd_that_outnumbers_its_records(crowded_spark):
+    left = [(f"S{n}", "Ko", f"n{n}") for n in range(30)]
+    right = [(f"V{n}", "Ko", "Jo") for n in range(20)]
+    right += [(f"W{n}", "Li", f"n{n}") for n in range(9)]
+    matcher = name_matcher(crowded_spark, left, right)
+    graph = BlockGraph.of(matcher.left_members(), matcher.right_members())
+    links = near_best_assignment(graph, 0.95, lowest_score=50).collect()
+    assert_maximal_links(links, brute_force.scored_pairs(left, right))
+    assert sum(link.score for link in links) >= 0.95 * (20 * 90 + 9 * 85)
+
+
 def test_the_auction_gives_up_perfect_links_for_a_better_total(spark):
     chain = [("A", "X", 90), ("A", "Y", 100), ("B", "Y", 90), ("B", "Z", 100), ("C", "Z", 90)]
     links = near_best_assignment(graph_of_pairs(spark, chain), 0.95, lowest_score=50)

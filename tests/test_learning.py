@@ -7,8 +7,8 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from rosterlink.learning import forecast
 from rosterlink.learning.agreement_weights import unsupervised_match_weights
+from rosterlink.learning.forecast import MODEL_NAME, admission_forecast, rate_applications
 from rosterlink.learning.logistic import load_model
 from rosterlink.learning.match_model import learned_links, match_classifier, score_pairs
 from rosterlink.learning.review_selection import active_review_selection, most_informative
@@ -16,7 +16,15 @@ from rosterlink.plans.linking.pairs import read_matcher
 from rosterlink.sources.inputs import read_input
 from rosterlink.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_one_to_one, bag, frame, run_sql, stated_rows, write_tables
+from tests.support import (
+    assert_one_to_one,
+    bag,
+    frame,
+    rows_of_each,
+    run_sql,
+    stated_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +37,11 @@ def matcher(spark, large_dir):
     return read_matcher(spark, large_dir)
 
 
+@pytest.fixture(scope="module")
+def learned(spark, large_dir):
+    return rows_of_each(spark, large_dir, match_classifier, learned_links, admission_forecast)
+
+
 @pytest.fixture(scope="module")
 def held_out(large_dir):
     labels = stated_rows(large_dir, "labelled_pairs")
@@ -45,8 +58,8 @@ def probabilities(rows):
     return {tuple(row[:2]): row[-1] for row in rows.collect()}
 
 
-def test_the_match_model_ranks_better_than_the_score(spark, large_dir, matcher, held_out):
-    rows = match_classifier(spark, large_dir).collect()
+def test_the_match_model_ranks_better_than_the_score(learned, matcher, held_out):
+    rows = learned[match_classifier]
     assert bag(row[:3] for row in rows) == bag((*pair, label) for pair, label in held_out.items())
     scores = probabilities(matcher.scored_pairs().where("student_id RLIKE '[01]$'"))
     baseline = area_under_curve([(scores.get(pair, 0), label) for pair, label in held_out.items()])
@@ -54,14 +67,14 @@ def test_the_match_model_ranks_better_than_the_score(spark, large_dir, matcher,
     assert abs(mean(row.match_probability for row in rows) - mean(held_out.values())) < 0.05
 
 
-def test_learned_links_agree_better_with_clerks(spark, large_dir, matcher, held_out):
+def test_learned_links_agree_better_with_clerks(learned, matcher, held_out):
     def f1(links):
         linked = {link[:2] for link in links}
         right = sum(label and pair in linked for pair, label in held_out.items())
         wrong = sum(label != (pair in linked) for pair, label in held_out.items())
         return 2 * right / (2 * right + wrong)
 
-    links = learned_links(spark, large_dir).collect()
+    links = learned[learned_links]
     assert_one_to_one(links)
     assert all(0.5 <= link.match_probability <= 1 for link in links)
     assert f1(links) > f1(matcher.links().collect())
@@ -79,11 +92,11 @@ def test_held_out_verdicts_do_not_reach_the_saved_model(spark, awkward_dir, tmp_
     assert probabilities(reloaded) == pytest.approx(original, abs=1e-6)
 
 
-def test_the_forecast_ranks_better_than_the_grade_alone(spark, large_dir):
+def test_the_forecast_ranks_better_than_the_grade_alone(spark, large_dir, learned):
     applications = read_input(spark, large_dir, "applications")
     later = applications.where("application_submitted_date >= '2023-01-01'")
     grades = probabilities(later.select("student_id", "application_term", "cumulative_gpa"))
-    rows = forecast.admission_forecast(spark, large_dir).collect()
+    rows = learned[admission_forecast]
     assert sorted(row[:2] for row in rows) == sorted(grades)
     plain = {key: grade if 0 < (grade or 0) <= 4 else 3 for key, grade in grades.items()}
     baseline = area_under_curve([(plain[row[:2]], row.admitted) for row in rows])
@@ -95,11 +108,11 @@ def test_later_decisions_do_not_reach_the_saved_forecast(spark, awkward_dir, tmp
     for row in tables["applications"]:
         if (row["application_submitted_date"] or date.max) >= date(2023, 1, 1):
             row["decision_status"] = "Denied"
-    forecast.admission_forecast(spark, write_tables(tmp_path, **tables), output_dir)
-    model = load_model(Warehouse(spark, output_dir), forecast.MODEL_NAME)
-    rated = forecast.rate_applications(model, read_input(spark, awkward_dir, "applications"))
+    admission_forecast(spark, write_tables(tmp_path, **tables), output_dir)
+    model = load_model(Warehouse(spark, output_dir), MODEL_NAME)
+    rated = rate_applications(model, read_input(spark, awkward_dir, "applications"))
     reloaded = probabilities(rated.select("student_id", "application_term", "admit_probability"))
-    original = probabilities(forecast.admission_forecast(spark, awkward_dir))
+    original = probabilities(admission_forecast(spark, awkward_dir))
     assert original and all(0 <= probability <= 1 for probability in original.values())
     assert {key: reloaded[key] for key in original} == pytest.approx(original, abs=1e-6)
 
