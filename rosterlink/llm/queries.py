@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.llm.chat import format_conversations, masked_texts, parse_turns
+from rosterlink.llm.decontamination import find_benchmark_items
 from rosterlink.llm.inputs import read_table
+from rosterlink.llm.language import identify_languages, train_language_model
+from rosterlink.llm.main_text import extract_main_text
 from rosterlink.llm.packing import pack_by_retrieval
+from rosterlink.llm.sampling import held_out
+from rosterlink.llm.simhash import near_duplicate_groups
 from rosterlink.llm.substrings import remove_repeated_passages
 from rosterlink.llm.token_counts import count_tokens
+from rosterlink.llm.toxicity import score_toxicity, train_toxicity_model
+from rosterlink.llm.vector_search import quantize, top_inner_products
 from rosterlink.llm.vocabulary import read_tokenizer
 
 SUBSTRING_DEDUP_SQL = r"""
@@ -36,6 +44,22 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM split LEFT JOIN kept USING (doc_id)
 """
 
+TOP_K_SEARCH_SQL = """
+WITH quantized AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM quantized q JOIN quantized v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER best)::INT AS rank, vec_id, score
+FROM scored
+WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY row_number() OVER best <= 20
+"""
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
@@ -60,6 +84,55 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the lowest id among its near duplicates."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out())))
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "family")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, learned without the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return score_toxicity(docs, model, threshold=0.3).select(
+        "doc_id", held_out().alias("held_out"), "score", "predicted", "offending"
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, which ones, and where."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
+    matches = F.sort_array(F.collect_list(F.struct("item_id", "edits", "start", "end")))
+    per_document = found.groupBy("doc_id").agg(matches.alias("matches"))
+    return docs.join(per_document, "doc_id", "left").select(
+        "doc_id",
+        F.col("matches").isNotNull().alias("contaminated"),
+        F.coalesce(F.array_size("matches"), F.lit(0)).alias("n_items"),
+        F.coalesce("matches", F.array()).alias("matches"),
+    )
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 greatest inner products of every twentieth embedding with all the others."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=64)
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def retrieval_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -76,3 +149,36 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def piece_manifest(pieces: DataFrame) -> DataFrame:
     """The pieces with a checksum in place of their ids."""
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format the conversations, and digest what reads back from each text and its loss mask.
+
+    A SHA-256 cannot be put together from parts, so this last step needs a conversation in one row.
+    """
+    formatted = F.col("formatted")
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    read_back = F.struct(
+        "segment",
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(masked_texts(formatted, F.col("loss_mask")), "").alias("trained"),
+    )
+    trained = F.array_join("segments.trained", "")
+    return (
+        format_conversations(turns)
+        .withColumn("turns", parse_turns(formatted))
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sort_array(F.collect_list(read_back)).alias("segments"),
+            F.sum(F.length(formatted)).alias("formatted_chars"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            F.sha2(F.array_join("segments.lines", ""), 256).alias("turns_sha256"),
+            F.length(trained).cast("long").alias("loss_chars"),
+            F.sha2(trained, 256).alias("loss_sha256"),
+            "formatted_chars",
+        )
+    )

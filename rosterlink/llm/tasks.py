@@ -76,3 +76,8 @@ def with_text_columns(
 
     derived = derive(column(text_column).cast("string"))
     return rows.withColumns({name: derived[name] for name in schema.names})
+
+
+def unused_name(rows: DataFrame) -> str:
+    """A name for a helper column that clashes with none of the rows' own."""
+    return "_" * (1 + max(map(len, rows.columns)))

@@ -93,12 +93,19 @@ class Terms:
 
     def __init__(self, texts: pa.Array):
         self.codes, self.text_starts = code_points(texts)
-        folded = fold(self.codes, "LMN")
-        self.starts, self.ends = _runs_of(folded != 0)
+        self._folded = fold(self.codes, "LMN")
+        self.starts, self.ends = _runs_of(self._folded != 0)
         self.offsets = np.searchsorted(self.starts, self.text_starts)
-        self.hash_spans = SpanHasher(folded)
+        self.hash_spans = SpanHasher(self._folded)
         self.hashes = self.hash_spans(self.starts, self.ends)
 
+    def spelled(self, first: int, stop: int) -> list[str]:
+        """The terms from number ``first`` up to ``stop``, as strings."""
+        if first >= stop:
+            return []
+        stretch = self._folded[self.starts[first] : self.ends[stop - 1]]
+        return [term for term in stretch.tobytes().decode("utf-32-le").split("\0") if term]
+
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, each followed by a line feed, and where each text starts."""
