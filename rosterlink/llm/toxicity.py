@@ -1,10 +1,11 @@
 """Toxicity of sentences, learned from the labels of whole documents.
 
 This is multiple-instance learning with a noisy-or (Maron and Lozano-Perez, "A Framework for
-Multiple-Instance Learning", 1998). A logistic model gives each sentence a chance of offending, and
-a document is clean only if none of its sentences offends. Two more learned numbers keep length
-alone from making a document suspect: a leak for the toxic labels that no sentence explains, and a
-discount on each sentence of a long document, which has more room for a stray word.
+Multiple-Instance Learning", 1998). A logistic model gives each sentence that holds a cue a chance
+of offending, and a document is clean only if none of its sentences offends. Two more learned
+numbers keep length alone from making a document suspect: a leak for the toxic labels that no
+sentence explains, and a discount on each sentence of a long document, which has more room for a
+stray word.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ _BREAKS = [ord(mark) for mark in "\n。！？"]
 # Besides whole words, their beginnings of these lengths are features, to cover inflected forms.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 
+# A sentence's log-odds of offending before its cues are weighed.
+_PRIOR_LOG_ODDS = -5.0
+
 # The discount grows with a document's length in units of this many words.
 _PAGE_WORDS = 256
 
@@ -42,20 +46,14 @@ _MIN_RATE_RATIO = 8.0
 _MIN_EVIDENCE = 10.0
 _STEPS = 500
 _LEARNING_RATE = 0.1
-_SPARSITY = 0.15
-_SHRINKAGE = 0.05
+_SHRINKAGE = 0.3
 
 _SENTENCE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 _VERDICT = pa.schema(
     {"score": pa.float64(), "predicted": pa.int32(), "offending": pa.list_(_SENTENCE)}
 )
 _BAG = pa.schema(
-    {
-        "size": pa.int64(),
-        "log_pages": pa.float64(),
-        "sentences": pa.list_(pa.int64()),
-        "cues": pa.list_(pa.int64()),
-    }
+    {"log_pages": pa.float64(), "sentences": pa.list_(pa.int64()), "cues": pa.list_(pa.int64())}
 )
 
 
@@ -96,25 +94,25 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds of offending are ``bias`` plus the ``weights`` of the cues it holds."""
+    """Each of the ``cues`` in a sentence adds its weight to the log-odds that it offends."""
 
     cues: HashSet
     weights: np.ndarray
-    bias: float
     leak: float
     discount: float
 
     def judge(self, threshold: float, texts: pa.Array) -> pa.Table:
         sentences = _Sentences(texts)
         holders, cues = sentences.holding(self.cues)
-        log_odds = self.bias + np.bincount(holders, self.weights[cues], len(sentences.texts))
+        evidence = np.bincount(holders, self.weights[cues], len(sentences.texts))
+        log_odds = np.where(evidence > 0, _PRIOR_LOG_ODDS + evidence, -np.inf)
         hazards = np.bincount(sentences.texts, _hazard(log_odds), len(texts))
         hazards = hazards * np.exp(-self.discount * sentences.log_pages) + _hazard(self.leak)
         scores, chances = -np.expm1(-hazards), _chance(log_odds)
         highest = np.zeros(len(texts))
         np.maximum.at(highest, sentences.texts, chances)
         bars = np.where(scores >= threshold, _SHOWN_SHARE * highest, np.inf)
-        shown = np.unique(holders[chances[holders] >= bars[sentences.texts[holders]]])
+        shown = np.flatnonzero(chances > bars[sentences.texts])
         spans = pa.StructArray.from_arrays(
             [sentences.starts[shown], sentences.ends[shown], chances[shown]], fields=list(_SENTENCE)
         )
@@ -219,21 +217,20 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _bags(cues: HashSet, texts: pa.Array) -> pa.Table:
-    """All that fitting needs of a document: its number of sentences, and which hold which cue."""
+    """All that fitting needs of a document: its length, and which sentences hold which cue."""
     sentences = _Sentences(texts)
     holders, numbers = sentences.holding(cues)
     offsets = np.searchsorted(holders, sentences.offsets).astype(np.int32)
     lists = (pa.ListArray.from_arrays(offsets, values) for values in (holders, numbers))
-    return table_of(_BAG, np.diff(sentences.offsets), sentences.log_pages, *lists)
+    return table_of(_BAG, sentences.log_pages, *lists)
 
 
 def _fit_noisy_or(
     bags: pa.Table, label_counts: dict[bool, int], guesses: np.ndarray
 ) -> tuple[np.ndarray, list[float]]:
-    """Maximise the likelihood of the labels by Adam, with sparse weights that are never negative.
+    """Maximise the likelihood of the labels by Adam, with shrunk weights that are never negative.
 
-    Returns the weights, and the bias, leak and discount. Sentences without a cue all score alike,
-    so they enter by their number alone.
+    Returns the weights, and the leak and discount.
     """
     is_toxic = bags["label"].to_numpy()
     shares = [label_counts.get(label, 0) / max(1, np.sum(is_toxic == label)) for label in (0, 1)]
@@ -243,32 +240,27 @@ def _fit_noisy_or(
     bag_of_entry = owners(offsets_of(entries.value_lengths().to_numpy()))
     runs = run_offsets(bag_of_entry, entries.flatten().to_numpy())
     holders, bag_of = owners(runs), bag_of_entry[runs[:-1]]
-    plain = bags["size"].to_numpy() - np.bincount(bag_of, minlength=len(bags))
     log_pages = bags["log_pages"].to_numpy()
 
-    values = np.append(guesses, [-9.0, -4.0, 0.0])
+    values = np.append(guesses, [-4.0, 0.0])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        weights, (bias, leak, discount) = values[:-3], values[-3:]
-        log_odds = bias + np.bincount(holders, weights[cues], len(bag_of))
+        weights, (leak, discount) = values[:-2], values[-2:]
+        log_odds = _PRIOR_LOG_ODDS + np.bincount(holders, weights[cues], len(bag_of))
         scales = np.exp(-discount * log_pages)
-        sums = plain * _hazard(bias) + np.bincount(bag_of, _hazard(log_odds), len(bags))
+        sums = np.bincount(bag_of, _hazard(log_odds), len(bags))
         hazards = sums * scales + _hazard(leak)
         slopes = importance * np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         scaled = slopes * scales
         pulls = scaled[bag_of] * _chance(log_odds)
         gradient = np.append(
-            np.bincount(cues, pulls[holders], len(weights)) + _SPARSITY + _SHRINKAGE * weights,
-            [
-                pulls.sum() + scaled @ plain * _chance(bias),
-                slopes.sum() * _chance(leak),
-                -scaled @ (sums * log_pages),
-            ],
+            np.bincount(cues, pulls[holders], len(weights)) + _SHRINKAGE * weights,
+            [slopes.sum() * _chance(leak), -scaled @ (sums * log_pages)],
         )
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient * gradient - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         values -= _LEARNING_RATE * min(1, 4 * (1 - step / _STEPS)) * direction
-        np.maximum(values[:-3], 0, out=values[:-3])
+        np.maximum(values[:-2], 0, out=values[:-2])
         values[-1] = np.clip(values[-1], 0, 1)
-    return values[:-3], values[-3:].tolist()
+    return values[:-2], values[-2:].tolist()
