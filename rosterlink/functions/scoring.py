@@ -46,16 +46,15 @@ class Scoring:
         """A wholly matched field outranks any weighted ratio. A null ratio reaches no threshold."""
         whole_last, whole_first = last_ratio == 1, first_ratio == 1
         weighted = last_ratio * self.last_weight + first_ratio * self.first_weight
-        earned = (
-            whole_last & whole_first,
-            whole_last,
-            whole_first,
-            weighted >= self.strong,
-            weighted >= self.good,
-            weighted >= self.partial,
-            F.lit(True),
+        return (
+            F.when(whole_last & whole_first, 100)
+            .when(whole_last, 90)
+            .when(whole_first, 85)
+            .when(weighted >= self.strong, 80)
+            .when(weighted >= self.good, 70)
+            .when(weighted >= self.partial, 60)
+            .otherwise(50)
         )
-        return F.greatest(*(F.when(test, score) for test, score in zip(earned, MATCH_TYPES)))
 
 
 def containment(shared: Column, tokens: Column) -> Column:

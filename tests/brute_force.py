@@ -17,7 +17,8 @@ def score(left, right):
         return 100 if last == first else 90 if last == 1 else 85
     if None in (last, first):
         return 50
-    return 50 + 10 * sum(last * 0.6 + first * 0.4 >= bar for bar in (0.5, 0.7, 0.9))
+    weighted = last * 0.6 + first * 0.4
+    return 80 if weighted >= 0.9 else 70 if weighted >= 0.7 else 60 if weighted >= 0.5 else 50
 
 
 def scored_pairs(left, right):
