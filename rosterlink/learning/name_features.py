@@ -63,7 +63,7 @@ class NameProfiles:
         counted = lookup(people, namesakes, ["words"])
         for field in ("last", "first"):
             holders = people.groupBy(field).agg(F.count("*").alias(f"{field}_holders"))
-            counted = lookup(counted, holders, [field], sample_from=people)
+            counted = lookup(counted, holders, [field])
         profile = F.struct(*counted.drop("is_student", "id").columns).alias("profile")
         profiles = materialize(counted.select("is_student", "id", profile))
         return cls(
@@ -74,7 +74,7 @@ class NameProfiles:
     def of_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add ``student`` and ``record`` to pairs of ids."""
         with_student = lookup(pairs, self.students, ["student_id"], "inner")
-        return lookup(with_student, self.records, ["registry_id"], "inner", sample_from=pairs)
+        return lookup(with_student, self.records, ["registry_id"], "inner")
 
     def related_names(self) -> DataFrame:
         """Pairs of distinct profiles, each with its lowest id, whose names could be one person's.

@@ -7,6 +7,9 @@ owner. Bids go to blocks, not to single rows, so that namesakes are served toget
 For any prices, no assignment can score more than the sum of all prices plus the sum of every
 bidder's best gain. The auction stops as soon as its total is within the wanted share of that
 ceiling, so the quality of the result is proven on the data at hand.
+
+Prices only rise. So an owner's best gain is at most what it was when they bought, and a bidder who
+can gain nothing is out for good. A pass therefore concerns only the free bidders and their blocks.
 """
 
 from __future__ import annotations
@@ -18,10 +21,16 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlink.operators.assignment import BlockGraph, pair_off, shuffled, stable_assignment
-from rosterlink.operators.ranking import greatest_per_key
+from rosterlink.operators.assignment import (
+    PERSON,
+    BlockGraph,
+    pair_off,
+    shuffled,
+    stable_assignment,
+    with_block_totals,
+)
 from rosterlink.operators.skew import lookup
-from rosterlink.sources.scratch import ScratchScope, materialize, materialize_measured
+from rosterlink.sources.scratch import Relay, ScratchScope, materialize_measured, measure
 
 _log = logging.getLogger(__name__)
 
@@ -45,77 +54,101 @@ def near_best_assignment(graph: BlockGraph, quality: float, lowest_score: float)
         simple, sums = materialize_measured(graph.two_pass_links(), total=F.sum("score"))
         if (sums["total"] or 0) > total:
             links = simple
-        return scope.keep(links.unionByName(stable_assignment(graph.without(links))))
+        left_over = graph.without(links, Relay(graph.members.sparkSession))
+        return scope.keep(links.unionByName(stable_assignment(left_over)))
 
 
 def _auction(graph: BlockGraph, quality: float, step: float) -> tuple[DataFrame, float, float]:
-    """The links, their total, and the lowest ceiling found on any total."""
-    sold = graph.no_links().withColumn("price", F.lit(0.0))
-    total, prices, ceiling = 0, 0.0, math.inf
+    """The links, their total, and the lowest ceiling found on any total.
+
+    The state has a row for each bidder who is still in: the ``right_id`` that they own, if any,
+    with its ``score`` and ``price``, and a bound on their ``gain``.
+    """
+    spark = graph.members.sparkSession
+    passes, options = Relay(spark), graph.left
+    sold = graph.no_links().withColumns({"price": F.lit(0.0), "gain": F.lit(0.0)})
+    owns, owners_worth, ceiling = F.col("right_id").isNotNull(), 0.0, math.inf
     for attempt in count():
-        goods = graph.right.join(sold.select("right_id", "price"), "right_id", "left").selectExpr(
-            "right_id AS id", "block", "coalesce(price, 0D) AS price", "price IS NOT NULL AS owned"
-        )
-        wishes, demand = materialize_measured(
-            _wishes(graph, goods, sold, attempt), gains=F.sum("gain"), bidders=F.count_if("free")
+        market = _market(graph, options, sold, attempt)
+        state = passes.advance(_highest_bids(sold, _bids(graph, market, step, attempt)))
+        sums = measure(
+            state,
+            total=F.zeroifnull(F.sum(F.when(owns, F.col("score")))),
+            worth=F.zeroifnull(F.sum(F.when(owns, F.col("price") + F.col("gain")))),
+            wished=F.zeroifnull(F.sum("wished")),
+            free=F.count_if(~owns),
         )
-        ceiling = min(ceiling, prices + (demand["gains"] or 0))
-        if total >= quality * ceiling or not demand["bidders"]:
-            break
-        bids = _bids(graph, wishes.where("free"), goods, step, attempt)
-        winners = greatest_per_key(
-            sold.unionByName(bids), ["right_id"], ["price", "score", "left_id"]
+        ceiling = min(ceiling, owners_worth + sums["wished"])
+        sold, owners_worth = state.where(owns).drop("wished"), sums["worth"]
+        if not sums["free"]:
+            ceiling = min(ceiling, owners_worth)
+        _log.info("auction pass %d: total %s of at most %s", attempt + 1, sums["total"], ceiling)
+        if sums["total"] >= quality * ceiling or not sums["free"]:
+            return sold.select("left_id", "right_id", "score"), sums["total"], ceiling
+        options = graph.left.join(state.where(~owns), "left_id", "semi")
+
+
+def _market(graph: BlockGraph, options: DataFrame, sold: DataFrame, attempt: int) -> DataFrame:
+    """The goods of the bidders' blocks, and each bidder in their most gainful block.
+
+    A bidder has the gain that they ``wished`` for there, and the ``limit`` on the price at which
+    another block would be as good.
+    """
+    goods = (
+        lookup(graph.right, options.select("block").distinct(), ["block"], "semi")
+        .join(sold.select("right_id", "price"), "right_id", "left")
+        .selectExpr(
+            "right_id AS id", "block", "coalesce(price, 0D) AS price", "price IS NOT NULL AS owned"
         )
-        sold, sums = materialize_measured(winners, total=F.sum("score"), prices=F.sum("price"))
-        total, prices = sums["total"], sums["prices"]
-        _log.info("auction pass %d: total %s of at most %s", attempt + 1, total, ceiling)
-        if total >= quality * ceiling:
-            break
-    return sold.drop("price"), total, ceiling
-
-
-def _wishes(graph: BlockGraph, goods: DataFrame, sold: DataFrame, attempt: int) -> DataFrame:
-    """Each left row's most gainful block, and the ``limit`` at which another would be as good."""
-    cheapest = goods.groupBy("block").agg(
-        F.min("price").alias("price"), F.bool_and("owned").alias("sold_out")
     )
-    preference = F.desc("gain"), "sold_out", shuffled(attempt), "block"
-    by_gain = Window.partitionBy("id").orderBy(*preference)
-    next_gain = F.greatest(F.lead("gain").over(by_gain), F.lit(0.0))
+    members = options.selectExpr("true AS is_left", "left_id AS id", "block", "score").unionByName(
+        goods.withColumn("is_left", F.lit(False)), allowMissingColumns=True
+    )
+    priced = with_block_totals(
+        members, graph.hot, cheapest=F.min("price"), sold_out=F.bool_and("owned")
+    )
+    preference = F.desc("wished"), "sold_out", shuffled(attempt), "block"
+    by_gain = Window.partitionBy(*PERSON).orderBy(*preference)
+    next_gain = F.greatest(F.lead("wished").over(by_gain), F.lit(0.0))
     return (
-        lookup(graph.left, cheapest, ["block"], "inner")
-        .selectExpr("left_id AS id", "block", "score", "score - price AS gain", "sold_out")
-        .where("gain > 0")
+        priced.withColumn("wished", F.col("score") - F.col("cheapest"))
+        .where("wished > 0 OR NOT is_left")
         .withColumns({"choice": F.row_number().over(by_gain), "limit": F.col("score") - next_gain})
-        .where("choice = 1")
-        .join(sold.selectExpr("left_id AS id", "right_id"), "id", "left")
-        .selectExpr("id", "block", "score", "gain", "limit", "right_id IS NULL AS free")
+        .where("choice = 1 OR NOT is_left")
     )
 
 
-def _bids(
-    graph: BlockGraph, bidders: DataFrame, goods: DataFrame, step: float, attempt: int
-) -> DataFrame:
+def _bids(graph: BlockGraph, market: DataFrame, step: float, attempt: int) -> DataFrame:
     """The keenest bidders of a block take its cheapest goods, all at one clearing price.
 
     That price is the highest at which each of them still prefers this block, and no good left
-    over is cheaper. Displacing an owner costs one step more.
+    over is cheaper. Displacing an owner costs one step more. The other bidders bid for nothing.
     """
-    wanted = lookup(goods, bidders.select("block").distinct(), ["block"], "semi", graph.right)
-    market = bidders.withColumn("is_left", F.lit(True)).unionByName(
-        wanted.withColumn("is_left", F.lit(False)), allowMissingColumns=True
-    )
     order = [F.desc("limit"), "price", "owned", shuffled(attempt)]
-    seats = materialize(
-        pair_off(market, order, ["score", "limit", "price", "owned"], graph)
-        .where("right IS NOT NULL")
-        .withColumn("deal", F.expr("left.limit >= right.price"))
-    )
-    clearing = seats.groupBy("block").agg(F.expr("min(if(deal, left.limit, right.price)) AS level"))
+    seats = pair_off(market, order, ["score", "wished", "limit", "price", "owned"], graph)
+    seats = seats.withColumn("deal", F.expr("left.limit >= right.price"))
+    level = F.min(F.expr("if(deal, left.limit, right.price)"))
     price = F.least("left.score", F.col("level") + F.when(F.col("right.owned"), step).otherwise(0))
     return (
-        lookup(seats.where("deal"), clearing, ["block"], "inner")
+        with_block_totals(seats, graph.hot, level=level)
+        .where("left IS NOT NULL")
         .withColumn("price", price)
-        .where("price > right.price OR NOT right.owned")
-        .selectExpr("left.id AS left_id", "right.id AS right_id", "left.score", "price")
+        .selectExpr(
+            "left.id AS left_id",
+            "if(deal AND (price > right.price OR NOT right.owned), right.id, NULL) AS right_id",
+            "left.score",
+            "price",
+            "left.score - level AS gain",
+            "left.wished",
+        )
+    )
+
+
+def _highest_bids(sold: DataFrame, bids: DataFrame) -> DataFrame:
+    """Owners and bidders together, where all but the highest bid for a good have lost it."""
+    # Those who bid for nothing must not meet in one task.
+    rivals = Window.partitionBy("right_id", F.when(F.col("right_id").isNull(), F.col("left_id")))
+    place = F.row_number().over(rivals.orderBy(*map(F.desc, ("price", "score", "left_id"))))
+    return sold.unionByName(bids, allowMissingColumns=True).withColumn(
+        "right_id", F.when(place == 1, F.col("right_id"))
     )

@@ -22,17 +22,28 @@ from pyspark.sql import functions as F
 from rosterlink.functions.names import shared_counts
 from rosterlink.operators.long_names import LongNames
 from rosterlink.operators.skew import lookup
+from rosterlink.sources.scratch import materialize
 
 HEAD_TERMS = 8
 
 
 class NameBlocks:
-    """The blocks of two tables that each have a sorted array of distinct ``terms``."""
+    """The blocks of two tables that each have a sorted array of distinct ``terms``.
+
+    The first column of the right table is its id.
+    """
 
     def __init__(self, left: DataFrame, right: DataFrame, head_terms: int = HEAD_TERMS):
         self._long_names = LongNames(left, right, head_terms)
         self._left_subsets = self._head_subsets(left, head_terms)
         self._right_subsets = self._head_subsets(right, head_terms)
+        self._right_summary = self._right_subsets.groupBy("block").agg(
+            F.min(right.columns[0]).alias("lowest"), F.count("*").alias("_right")
+        )
+
+    def summarize_once(self) -> None:
+        """Keep what both :meth:`offers` and :meth:`overlap_counts` need of the right side."""
+        self._right_summary = materialize(self._right_summary)
 
     @cached_property
     def left(self) -> DataFrame:
@@ -46,11 +57,19 @@ class NameBlocks:
 
     def per_left_member(self, per_block: DataFrame) -> DataFrame:
         """Join every left member to the few rows that its block has in ``per_block``."""
-        return _join_blocks(self.left, per_block, self._left_subsets)
+        return _join_blocks(self.left, per_block)
 
     def per_right_member(self, per_block: DataFrame) -> DataFrame:
         """Join every right member to the few rows that its block has in ``per_block``."""
-        return _join_blocks(self.right, per_block, self._right_subsets)
+        return _join_blocks(self.right, per_block)
+
+    def offers(self) -> DataFrame:
+        """Left rows, each with the ``lowest`` id among some candidates that share at least
+        ``last_shared`` and ``first_shared`` terms with it. Every candidate is among those of an
+        offer for exactly what it shares."""
+        in_heads = _join_blocks(self._left_subsets, self._right_summary.select("block", "lowest"))
+        counted = in_heads.select("*", *shared_counts(F.col("block"))).drop("block")
+        return self._long_names.add_tail_offers(counted)
 
     def overlap_counts(self, by: Sequence[str]) -> DataFrame:
         """The exact number of ``pairs`` per ``last_shared``, ``first_shared`` and left ``by``.
@@ -60,9 +79,8 @@ class NameBlocks:
         in which every pair occurs once.
         """
         left = self._left_subsets.groupBy("block", *by).agg(F.count("*").alias("_left"))
-        right = self._right_subsets.groupBy("block").agg(F.count("*").alias("_right"))
         meetings = (
-            _join_blocks(left, right, self._left_subsets)
+            _join_blocks(left, self._right_summary.select("block", "_right"))
             .groupBy(*by, *shared_counts(F.col("block")))
             .agg(F.sum(F.col("_left") * F.col("_right")).alias("pairs"))
         )
@@ -85,9 +103,9 @@ class NameBlocks:
         )
 
 
-def _join_blocks(members: DataFrame, per_block: DataFrame, sample_from: DataFrame) -> DataFrame:
+def _join_blocks(members: DataFrame, per_block: DataFrame) -> DataFrame:
     # Spark's size estimates overlook that one name makes many blocks, so it must not broadcast.
-    return lookup(members, per_block.hint("merge"), ["block"], "inner", sample_from)
+    return lookup(members, per_block.hint("merge"), ["block"], "inner")
 
 
 def _inverted(meetings: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.skew import lookup
-from rosterlink.sources.scratch import ScratchScope, materialize, materialize_measured
+from rosterlink.sources.scratch import Relay, ScratchScope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,16 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = (F.col(name) for name in edges.columns)
     with ScratchScope(edges.sparkSession) as scope:
-        edges = materialize(
+        passes = Relay(edges.sparkSession)
+        edges = passes.advance(
             edges.where(one != other)
             .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
             .distinct()
         )
         while True:
-            edges, step = materialize_measured(_toward_lowest(edges), moved=F.count_if("moved"))
-            edges = edges.drop("moved")
-            if not step["moved"]:
-                return scope.keep(edges.withColumnRenamed("parent", "component"))
+            edges = passes.advance(_toward_lowest(edges.select("node", "parent")))
+            if edges.where("moved").isEmpty():
+                return scope.keep(edges.selectExpr("node", "parent AS component"))
 
 
 def components_through(memberships: DataFrame, member: str, hub: Sequence[str]) -> DataFrame:
@@ -56,7 +56,7 @@ def _toward_lowest(edges: DataFrame) -> DataFrame:
     )
     lowest = raised.groupBy("node").agg(F.min("parent").alias("lowest"))
     return (
-        lookup(raised, lowest, ["node"], "inner", sample_from=edges)
+        lookup(raised, lowest, ["node"], "inner")
         .selectExpr(
             "if(parent = lowest, node, parent) AS node",
             "lowest AS parent",

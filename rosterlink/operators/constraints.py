@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rosterlink.functions.dates import parse_date
 from rosterlink.functions.text import longer_than
 from rosterlink.operators.skew import lookup
+from rosterlink.sources.scratch import materialize_all
 from rosterlink.specs import ColumnSpec, StagingMap, TableSpec
 
 
@@ -176,27 +177,34 @@ def screen(
     stored: DataFrame | None = None,
     parents: Mapping[str, DataFrame] | None = None,
     scope: Sequence[str] = (),
+    reusable: bool = False,
 ) -> DataFrame:
     """The offered rows with the ``reason``, if any, for which the table must refuse each.
 
     Beyond :func:`row_faults`, a key may be a ``repeated_key`` among the offered rows or a
     ``stored_key`` of ``stored``, and a reference may be an ``unknown_reference`` in the table of
     that name in ``parents``. Rows that differ in the ``scope`` columns are judged apart.
+
+    With ``reusable``, the faulty keys are found once and kept, so that each use of the result only
+    joins the rows to those.
     """
-    judged = lookup(offered, _key_clashes(offered, spec, stored, scope), [*scope, *spec.key])
+    references = [column for column in spec.columns if column.refers_to]
+    faulty = [
+        _key_clashes(offered, spec, stored, scope),
+        *(orphan_values(offered, c.name, (parents or {})[c.refers_to]) for c in references),
+    ]
+    clashes, *all_orphans = materialize_all(*faulty) if reusable else faulty
+    judged = lookup(offered, clashes, [*scope, *spec.key])
     key_name = "+".join(spec.key)
     faults = [
         *row_faults(offered, spec),
         Fault("repeated_key", key_name, F.col("_repeated")),
         Fault("stored_key", key_name, F.col("_stored")),
     ]
-    for column in spec.columns:
-        if column.refers_to:
-            flag = f"_orphan_{column.name}"
-            orphans = orphan_values(offered, column.name, (parents or {})[column.refers_to])
-            flagged = orphans.select(column.name, F.lit(True).alias(flag))
-            judged = lookup(judged, flagged, [column.name], sample_from=offered)
-            faults.append(Fault("unknown_reference", column.name, F.col(flag)))
+    for column, orphans in zip(references, all_orphans):
+        flag = f"_orphan_{column.name}"
+        judged = lookup(judged, orphans.select(column.name, F.lit(True).alias(flag)), [column.name])
+        faults.append(Fault("unknown_reference", column.name, F.col(flag)))
     return with_reason(judged, faults).select(*offered.columns, "reason")
 
 
@@ -213,7 +221,7 @@ def _key_clashes(
         return keys.where("_repeated").withColumn("_stored", F.lit(False))
     stored_keys = stored.selectExpr(*spec.key, "true AS _stored")
     if scope:
-        keys = lookup(keys, stored_keys, spec.key, sample_from=offered)
+        keys = lookup(keys, stored_keys, spec.key)
     else:
         keys = keys.join(stored_keys, list(spec.key), "left")
     return keys.where("_repeated OR _stored")

@@ -38,7 +38,7 @@ class AppendRule:
         rows = self.staged.project(staging, *keep)
         offered = rows.dropna(subset=key).distinct() if self.extract_entities else rows
         if self.skip_stored:
-            offered = lookup(offered, stored.select(*key), key, "anti", sample_from=rows)
+            offered = lookup(offered, stored.select(*key), key, "anti")
         return offered.select(*rows.columns)
 
 

@@ -1,8 +1,10 @@
 """Keeping the promise of name blocks for names with too many terms to list every subset.
 
 Such a name gets the subsets of its *head* only, which holds its commonest terms; a short name is
-all head. The other terms are its *tail*. Partners that share a tail term are found by a join on
-that term between distinct names, and each adds one block: that of all the two share.
+all head. The other terms are its *tail*. Distinct names that share a tail term meet in a join on
+that term. The meetings are reduced in the tasks that make them, and are never shuffled or written:
+for links and counts to a lowest id and a count per name and size of overlap, and for other uses to
+one block per name and set of shared terms.
 
 The join is small because tails hold rare terms. The exception is a long surname of many people,
 whose words do not all fit in a head. So a term that many long names hold pairs up not whole names
@@ -15,12 +17,12 @@ from collections.abc import Sequence
 from functools import cached_property
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlink.functions.literals import sql_texts
 from rosterlink.functions.names import shared_counts, terms_key
-from rosterlink.operators.skew import lookup
+from rosterlink.operators.skew import lookup, pair_join
 from rosterlink.sources.scratch import materialize
 
 # How many of the commonest terms of long names are ranked, and in how many long names a term must
@@ -40,17 +42,17 @@ class LongNames:
     def __init__(self, left: DataFrame, right: DataFrame, head_terms: int):
         self._people = {"left": left, "right": right}
         self._head_terms = head_terms
-        self._everyone = left.selectExpr("'left' AS side", "terms").union(
-            right.selectExpr("'right' AS side", "terms")
+        self._everyone = left.selectExpr("'left' AS side", "terms", "NULL AS id").union(
+            right.select(F.lit("right"), "terms", right.columns[0])
         )
-        commonest, joined_bytes = _term_census(self._only_long(self._everyone))
-        self._join_hint = "broadcast" if joined_bytes <= _BROADCAST_BYTES else "merge"
+        commonest, joined_bytes = _term_census(self._everyone, head_terms)
+        self._few = joined_bytes <= _BROADCAST_BYTES
         self._any = bool(commonest)
-        self._crowded = [term for term, names in commonest if names >= CROWDED_FROM]
+        self._crowded = [row.term for row in commonest if row.crowded]
         # Terms about equally common form one class, which a set lookup finds.
-        repeated = ((term, names) for term, names in commonest if names >= min(2, CROWDED_FROM))
-        classes = groupby(repeated, lambda entry: (entry[1].bit_length(), entry[1] >= CROWDED_FROM))
-        self._classes = [sql_texts(term for term, _ in entries) for _, entries in classes]
+        repeated = (row for row in commonest if row.crowded or row.names > 1)
+        classes = groupby(repeated, lambda row: (row.crowded, row.names.bit_length() // 2))
+        self._classes = [sql_texts(row.term for row in rows) for _, rows in classes]
 
     def head(self, terms: str) -> Column:
         """The sorted terms, of those in the named column, whose subsets are the name's blocks."""
@@ -63,76 +65,108 @@ class LongNames:
         """Add, to one side's members of head subsets, those of the blocks with a tail term."""
         if not self._any:
             return members
-        blocks = (
-            self._tail_pairs.where(f"size(array_except(shared, {side}.head)) > 0")
-            .select("is_core", f"{side}.part", terms_key(F.col("shared")).alias("block"))
-            .distinct()
-        )
+        blocks = self._tail_blocks.where(F.col("side") == side).drop("side")
         long_named = self._with_parts(self._only_long(self._people[side]))
         added = lookup(long_named, blocks, _PART, "inner")
         return members.unionByName(added.select(*members.columns))
 
+    def add_tail_offers(self, offers: DataFrame) -> DataFrame:
+        """Add, to the offers for what heads share, those for all that names share."""
+        if not self._any:
+            return offers
+        people = self._with_parts(self._people["left"])
+        added = lookup(people, self._tail_overlaps, _PART, "inner")
+        return offers.unionByName(added.select(*offers.columns))
+
     def add_tail_counts(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add, to counts of ``pairs`` by what their heads share, the signed rows that move pairs
         on to all that they share."""
         if not self._any:
             return counts
-        moves = self._tail_pairs.selectExpr(
-            "is_core",
-            "left.part",
-            "stack(2, shared, right_people, counted, -right_people) AS (overlap, pairs)",
-        )
-        per_part = moves.groupBy(*_PART, *shared_counts(terms_key(F.col("overlap"))))
         people = self._with_parts(self._people["left"].select("terms", *by))
-        added = lookup(people, per_part.agg(F.sum("pairs").alias("pairs")), _PART, "inner")
+        added = lookup(people, self._tail_overlaps, _PART, "inner")
         return counts.unionByName(added.select(*counts.columns))
 
     @cached_property
-    def _tail_pairs(self) -> DataFrame:
+    def _tail_overlaps(self) -> DataFrame:
+        """Signed ``pairs`` and the ``lowest`` right id for each left part and size of overlap."""
+        return materialize(
+            self._meetings.selectExpr(
+                "is_core",
+                "left.part",
+                "right.lowest",
+                "stack(2, shared, right.people, counted, -right.people) AS (overlap, pairs)",
+            )
+            .groupBy(*_PART, *shared_counts(terms_key(F.col("overlap"))))
+            .agg(F.sum("pairs").alias("pairs"), F.min("lowest").alias("lowest"))
+        )
+
+    @cached_property
+    def _tail_blocks(self) -> DataFrame:
+        """Each ``side``'s parts, with every ``block`` that they need beyond those of their head."""
+        return materialize(
+            self._meetings.selectExpr(
+                "is_core", "shared", "stack(2, 'left', left, 'right', right) AS (side, name)"
+            )
+            .where("size(array_except(shared, name.head)) > 0")
+            .select("side", "is_core", "name.part", terms_key(F.col("shared")).alias("block"))
+            .distinct()
+        )
+
+    @cached_property
+    def _meetings(self) -> DataFrame:
         """The distinct ``left`` and ``right`` parts that share a tail term.
 
-        ``shared`` is all that they share, ``counted`` what heads and cores already account for, and
-        ``right_people`` the number of people with the right part.
+        ``shared`` is all that they share, and ``counted`` what heads and cores already account for.
         """
-        described = F.struct("part", self.head("part").alias("head"))
+        on = ["side", "is_core", "term"]
         # In a whole name, the crowded terms are left to its core.
         left_to_core = F.when(F.col("is_core"), F.array()).otherwise(self._core("part"))
         tails = (
-            self._with_parts(self._only_long(self._everyone))
-            .groupBy("side", *_PART)
-            .agg(F.count("*").alias("people"))
-            .withColumns({"long": described, "core": left_to_core})
+            self._distinct(self._with_parts(self._only_long(self._everyone)), "long")
+            .withColumn("core", left_to_core)
             .selectExpr(
                 "if(side = 'left', 'right', 'left') AS side",
                 "is_core",
                 "explode(array_except(part, array_union(long.head, core))) AS term",
                 "long",
                 "core",
-                "people",
             )
         )
-        holders = (
-            self._with_parts(self._everyone)
-            .withColumn("own", described)
-            .select("side", "is_core", "own", F.explode("part").alias("term"))
-        )
+        by_term = self._with_parts(self._everyone).withColumn("term", F.explode("part"))
+        if self._few:
+            holders = self._distinct(by_term.join(F.broadcast(tails), on, "semi"), "own", "term")
+            met = holders.join(F.broadcast(tails), on)
+        else:
+            tails = materialize(tails)
+            holders = lookup(by_term, tails.select(*on).distinct(), on, "semi")
+            met = pair_join(materialize(self._distinct(holders, "own", "term")), tails, on)
         in_heads = F.array_intersect("own.head", "long.head")
-        return materialize(
-            lookup(holders, tails.hint(self._join_hint), ["side", "is_core", "term"], "inner")
-            .withColumn("shared", F.array_intersect("own.part", "long.part"))
+        return (
+            met.withColumn("shared", F.array_intersect("own.part", "long.part"))
             .withColumn("counted", F.array_union(in_heads, F.array_intersect("own.part", "core")))
             # Count a pair at its first such term, and once if that term is in both tails.
             .where("term = array_min(array_except(shared, counted))")
             .where("side = 'right' OR array_contains(own.head, term)")
-            .groupBy("side", "is_core", "own", "long", "shared", "counted")
-            .agg(
-                F.expr("if(side = 'left', own, long) AS left"),
-                F.expr("if(side = 'left', long, own) AS right"),
-                F.expr("if(side = 'left', max(people), count(*)) AS right_people"),
+            .selectExpr(
+                "is_core",
+                "shared",
+                "counted",
+                "if(side = 'left', own, long) AS left",
+                "if(side = 'left', long, own) AS right",
             )
-            .drop("side", "own", "long")
         )
 
+    def _distinct(self, parts: DataFrame, name: str, *keep: str) -> DataFrame:
+        """Each side's distinct parts, as a struct with their head, people and lowest id."""
+        described = F.struct(
+            "part",
+            self.head("part").alias("head"),
+            F.count("*").alias("people"),
+            F.min("id").alias("lowest"),
+        )
+        return parts.groupBy("side", *_PART, *keep).agg(described.alias(name))
+
     def _only_long(self, people: DataFrame) -> DataFrame:
         return people.where(F.array_size("terms") > self._head_terms)
 
@@ -151,14 +185,21 @@ class LongNames:
         return twice.withColumn("part", part)
 
 
-def _term_census(names: DataFrame) -> tuple[list[tuple[str, int]], int]:
-    """The commonest terms with their numbers of names, and the bytes of all names once per term."""
-    size = F.octet_length(terms_key(F.col("terms")))
+def _term_census(names: DataFrame, head_terms: int) -> tuple[list[Row], int]:
+    """The terms of long names, the ``crowded`` ones first and then by how many ``names`` of any
+    length hold them; and the bytes of all long names, once per term."""
+    size = F.when(F.array_size("terms") > head_terms, F.octet_length(terms_key(F.col("terms"))))
     counted = (
-        names.select(size.alias("size"), F.explode("terms").alias("term"))
+        names.select(size.alias("long_size"), F.explode("terms").alias("term"))
         .rollup("term")
-        .agg(F.count("*").alias("names"), F.sum("size").alias("size"))
+        .agg(
+            F.count("*").alias("names"),
+            (F.count("long_size") >= CROWDED_FROM).alias("crowded"),
+            F.sum("long_size").alias("size"),
+        )
+        .dropna(subset="size")
     )
     # The grand total, which has no term, sorts first.
-    rows = counted.orderBy(F.desc("names"), "term").limit(RANKED_TERMS + 1).collect()
-    return [(row.term, row.names) for row in rows[1:]], rows[0].size if rows else 0
+    ranked = counted.orderBy(F.desc("crowded"), F.desc("names"), "term")
+    rows = ranked.limit(RANKED_TERMS + 1).collect()
+    return rows[1:], rows[0].size if rows else 0

@@ -95,14 +95,19 @@ def whole_names(names: DataFrame, *keep: str) -> DataFrame:
     return names.select(*keep, terms_key(F.col("terms")).alias("block"))
 
 
-def with_candidate(people: DataFrame, others: DataFrame) -> DataFrame:
-    """The id, which is the first column, and the names of the people who share an exact token with
-    any of the others. When the others are few, this spares matching most of the people."""
-    kept = people.columns[0], "last_name", "first_name"
-    term = F.explode("terms").alias("term")
-    sought = materialize(name_terms(others).select(term).distinct())
-    by_term = name_terms(people, *kept).select(*kept, term)
-    return lookup(by_term, sought, ["term"], "semi").select(*kept).distinct()
+def term_index(names: DataFrame) -> DataFrame:
+    """Rows of :func:`name_terms`, once for each ``term``."""
+    return names.withColumn("term", F.explode("terms"))
+
+
+def with_candidate(index: DataFrame, others: DataFrame) -> DataFrame:
+    """The names of a :func:`term_index` that share a term with any of the other names.
+
+    When the others are few, this spares matching most of the indexed names.
+    """
+    sought = materialize(term_index(others).select("term").distinct())
+    found = lookup(index, sought, ["term"], "semi")
+    return found.select(*index.drop("term").columns).distinct()
 
 
 def best_per(pairs: DataFrame, key: str, partner: str, score: str = "match_score") -> DataFrame:
@@ -133,13 +138,21 @@ class NameMatcher:
         spec: LinkSpec = LinkSpec(),
         carry: Sequence[str] = (),
     ):
-        """Tokenize both sides, once. The right side keeps its ``carry`` columns."""
+        """Tokenize both sides, once. The right side keeps its ``carry`` columns.
+
+        A side that comes from :func:`name_terms` is taken as it is.
+        """
         self.spec = spec
         self._ids = (spec.left_id, spec.right_id)
-        right_terms = name_terms(right, spec.right_id, *carry, tokenizer=spec.tokenizer)
+
+        def tokenized(people: DataFrame, *keep: str) -> DataFrame:
+            if "last_name" in people.columns:
+                return name_terms(people, *keep, tokenizer=spec.tokenizer)
+            return people.select(*keep, "terms", "last_tokens", "first_tokens")
+
         self.left, self.right = materialize_all(
-            name_terms(left, spec.left_id, tokenizer=spec.tokenizer),
-            right_terms.drop("last_tokens", "first_tokens"),
+            tokenized(left, spec.left_id),
+            tokenized(right, spec.right_id, *carry).drop("last_tokens", "first_tokens"),
         )
 
     @cached_property
@@ -162,8 +175,8 @@ class NameMatcher:
     def picks(self) -> DataFrame:
         """Each left row's best candidate: both ids and ``match_score``."""
         left_id, right_id = self._ids
-        lowest = self.blocks.right.groupBy("block").agg(F.min(right_id).alias(right_id))
-        offers = self.blocks.per_left_member(lowest).select(*self._ids, self._block_score)
+        score = self.spec.score(F.col("last_shared"), F.col("first_shared"))
+        offers = self.blocks.offers().select(left_id, F.col("lowest").alias(right_id), score)
         return best_per(offers, left_id, right_id)
 
     def links(self) -> DataFrame:
@@ -239,8 +252,7 @@ class NameMatcher:
             "aggregate(array_remove(terms, term), 0L, (bits, t) -> bits | shiftleft(1L, hash(t)))"
         )
         left, right = (
-            side.withColumn("term", F.explode("terms")).withColumn("others", others)
-            for side in (self.left, self.right)
+            term_index(side).withColumn("others", others) for side in (self.left, self.right)
         )
         renamed = "term", "terms AS right_terms", "others AS right_others"
         return left, right.selectExpr(self.spec.right_id, *renamed)

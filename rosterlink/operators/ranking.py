@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions.literals import array_literal
 from rosterlink.operators.skew import has_hot_key, lookup
-from rosterlink.sources.scratch import materialize
+from rosterlink.sources.scratch import materialize, materialize_in_order
 
 Order = Sequence[Column | str]
 
@@ -46,29 +46,26 @@ def top_per_key(
     return ranked.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("int"))
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1 without gaps.
+def number_rows(rows: DataFrame, order: Order, name: str, in_order: bool = False) -> DataFrame:
+    """Number all rows from 1 without gaps and, if ``in_order``, return them in that order.
 
     The rows are sorted in ranges; a row's number is its position in its range plus the sizes of
     the ranges before it. Rows that tie on ``order`` are numbered in no particular order.
     """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK) + 1
-    ranged = materialize(_sorted_ranges(rows, order).withColumn(name, position))
+    store = materialize_in_order if in_order else materialize
+    ranged = store(_sorted_ranges(rows, order).withColumn(name, position))
     return ranged.withColumn(name, F.col(name) + _earlier_ranges(ranged, F.lit(1))).drop("_range")
 
 
 def number_within(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    name: str,
-    sample_from: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, hot: bool | None = None
 ) -> DataFrame:
     """Number the rows of each key from 1. A hot key spans as many tasks as it needs.
 
-    ``sample_from`` is as in :func:`~rosterlink.operators.skew.lookup`.
+    A caller that knows whether any key is ``hot`` spares the sample that would find out.
     """
-    if not has_hot_key(rows if sample_from is None else sample_from, keys):
+    if not (has_hot_key(rows, keys) if hot is None else hot):
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     numbered = number_rows(rows, [*keys, *order], name).withColumn("_key", F.struct(*keys))
     starts = numbered.groupBy("_key").agg(F.min(name).alias("_start"))

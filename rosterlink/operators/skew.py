@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, which
-is not so when one is an aggregate on the join key. These joins therefore find the hot keys in a
-sample and salt just those. The sample decides where rows go, never which rows come out.
+A lookup leaves the splitting to adaptive execution, which knows the true size of every partition
+and needs no job of its own. A join that lists pairs is large in its output, which adaptive
+execution cannot see. It finds its hot keys in a sample and salts those. The sample decides where
+rows go, never which rows come out.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.session import concurrently, shuffle_partitions
-from rosterlink.sources.filesystem import file_size
 
 # A key with more rows than this setting is cut into pieces of about that size.
 ROWS_PER_PIECE_SETTING = "spark.rosterlink.rowsPerPiece"
@@ -28,30 +28,22 @@ _PAIRING_FACTOR = 100
 _MAX_HOT_KEYS = 5_000
 
 _SAMPLED_ROWS_PER_PIECE = 40
-_BYTES_PER_ROW = 64
-_FEW_FILES = 32
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """``rows.join(table, on, how)``, where ``table`` has few rows per key and ``rows`` any number.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Hot keys are sought in ``rows``, or in
-    ``sample_from`` if that has the same keys and is cheaper to read.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Adaptive execution, on by default,
+    splits a skewed join only if both inputs come straight from a shuffle and nothing later relies
+    on its partitioning. An aggregate on the key, before or after, would spoil that. Joining on the
+    key's hash as well gives the join a partitioning of its own, so it can always be split.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    pieces = _lookup_pieces(rows if sample_from is None else sample_from, on)
-    if pieces is None:
-        return rows.join(table, list(on), how)
-    salted = rows.withColumn("_piece", _one_piece(rows, pieces))
-    copied = table.withColumn("_piece", _every_piece(pieces))
-    return salted.join(copied, [*on, "_piece"], how).drop("_piece")
+    if rows.select(*on).dtypes != table.select(*on).dtypes:
+        raise TypeError(f"the keys {list(on)} of a lookup must have the same types on both sides")
+    rows, table = (side.withColumn("_route", F.hash(*on)) for side in (rows, table))
+    return rows.join(table, [*on, "_route"], how).drop("_route")
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -82,17 +74,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 
 def has_hot_key(rows: DataFrame, on: Sequence[str]) -> bool:
     """Whether some key seems to have more rows than one task should get."""
-    return _lookup_pieces(rows, on) is not None
-
-
-def _lookup_pieces(rows: DataFrame, on: Sequence[str]) -> Column | None:
-    size = _rows_per_piece(rows)
-    files = rows.inputFiles()
-    # Sampling is not worth a job when all the files together make no more than one piece.
-    if 0 < len(files) <= _FEW_FILES:
-        if sum(file_size(rows.sparkSession, uri) for uri in files) <= size * _BYTES_PER_ROW:
-            return None
-    return _pieces(rows, on, size)
+    return _pieces(rows, on, _rows_per_piece(rows)) is not None
 
 
 def _rows_per_piece(rows: DataFrame) -> int:

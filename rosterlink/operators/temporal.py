@@ -125,6 +125,6 @@ def events_near(probes: DataFrame, events: DataFrame, reach: Column) -> DataFram
     )
     firsts = counted.where(kind == event).select((F.col("seen") - 1).alias("passed"), "value")
     starts = counted.where(kind == opens).select(F.col("seen").alias("passed"))
-    return lookup(ranges, firsts, ["passed"], sample_from=starts).select(
+    return lookup(ranges, firsts, ["passed"]).select(
         "id", "event_count", F.when(F.col("event_count") > 0, F.col("value")).alias("first_value")
     )

@@ -92,5 +92,5 @@ def _names(people: DataFrame, side: str) -> DataFrame:
 
 
 def _report(rows: DataFrame, status: str, *order: Column) -> DataFrame:
-    numbered = number_rows(rows.withColumn("match_status", F.lit(status)), order, "report_line")
-    return numbered.orderBy("report_line")
+    with_status = rows.withColumn("match_status", F.lit(status))
+    return number_rows(with_status, order, "report_line", in_order=True)

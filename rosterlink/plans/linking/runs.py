@@ -127,7 +127,7 @@ def load_and_link(
     records = registry.read()
     applications = warehouse.keyed(APPLICATIONS).read().groupBy("student_id").count()
     scored = records.join(links.read().select("registry_id", "match_score"), "registry_id", "left")
-    counted = lookup(scored, applications, ["student_id"], sample_from=records)
+    counted = lookup(scored, applications, ["student_id"])
     return counted.select(
         *REGISTRY_RECORDS.column_names,
         "match_score",
@@ -149,6 +149,7 @@ def _link_and_save(
         with _stage("match"):
             students = read_input(spark, data_dir, "students")
             matcher = NameMatcher(students, records)
+            matcher.blocks.summarize_once()
             resolved, pair_counts = with_match_type(matcher.links()), matcher.pair_counts()
             links, potential = concurrently(
                 spark,

@@ -73,7 +73,7 @@ def recover_missing_school_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     by_name = lookup(rows, tally("name", "block"), ["block"])
     emails = tally("email", "block", "email")
-    return lookup(by_name, emails, ["block", "email"], sample_from=rows).select(
+    return lookup(by_name, emails, ["block", "email"]).select(
         "source_row",
         F.zeroifnull("name_candidates").alias("name_candidates"),
         F.zeroifnull("email_candidates").alias("email_candidates"),

@@ -30,7 +30,7 @@ def review_shortlist(spark: SparkSession, data_dir: str, candidates: int = 3) ->
     links = best_per(shortlists.where("candidate_rank = 1"), "registry_id", "student_id")
     open_cases = shortlists.join(links.where("match_score = 100"), "student_id", "anti")
     holders = links.selectExpr("registry_id", "student_id AS linked_student_id")
-    return lookup(open_cases, holders, ["registry_id"], sample_from=shortlists).select(
+    return lookup(open_cases, holders, ["registry_id"]).select(
         "student_id", "candidate_rank", "registry_id", "match_score", "linked_student_id"
     )
 

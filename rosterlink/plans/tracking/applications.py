@@ -75,7 +75,7 @@ def missing_transcripts(
             F.bool_or("all_transcripts_received").alias("received"),
         )
     )
-    return lookup(queue, contacts, ["student_id"], sample_from=waiting).selectExpr(
+    return lookup(queue, contacts, ["student_id"]).selectExpr(
         "student_id",
         "application_term",
         "decision_status",

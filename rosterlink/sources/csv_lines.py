@@ -32,7 +32,7 @@ def parse_csv_lines(lines: DataFrame, titles: Mapping[str, Sequence[str]]) -> Da
         F.array_size("titles").alias("width"),
         F.struct(*(_position(names).alias(column) for column, names in titles.items())).alias("at"),
     )
-    data = lookup(filled.where("line_no != 1"), layouts, ["file_id"], sample_from=lines)
+    data = lookup(filled.where("line_no != 1"), layouts, ["file_id"])
     reason = (
         F.when(F.col("has_header").isNull(), "missing_header")
         .when(F.col("width").isNull(), "malformed_header")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 # The write option that decides whether Spark leaves a _SUCCESS file.
@@ -27,9 +25,3 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
-
-
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file that is named as ``DataFrame.inputFiles`` names it."""
-    system, location = resolve(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()

@@ -43,15 +43,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     application does. They are read in session ``spark``, by default that of the rows.
     """
     spark = spark or rows.sparkSession
-    path = unused_path(spark, "scratch")
-    system, location = filesystem.resolve(spark, path)
-    scope = _open_scope.get()
-    if scope is not None:
-        scope.made.append(path)
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    if scope is None:
-        system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, spark, unused_path(spark, "scratch"))
+
+
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a checkpoint, which keeps the partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    kept = rows.checkpoint()
+    _remove_later(rows.sparkSession, kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return kept
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -61,9 +64,14 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, and aggregates over all the written rows."""
-    # Not DataFrame.observe: in Spark 4.1 it leaves the session unable to apply MLlib models.
     written = materialize(rows)
-    return written, dict(zip(measures, written.agg(*measures.values()).collect()[0]))
+    return written, measure(written, **measures)
+
+
+def measure(rows: DataFrame, **measures: Column) -> dict:
+    """The values of aggregates over all the rows, by name."""
+    # Not DataFrame.observe: in Spark 4.1 it leaves the session unable to apply MLlib models.
+    return dict(zip(measures, rows.agg(*measures.values()).collect()[0]))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -90,8 +98,7 @@ class ScratchScope:
     def __exit__(self, *exception: object) -> None:
         _open_scope.reset(self._token)
         for path in self.made:
-            system, location = filesystem.resolve(self._spark, path)
-            system.delete(location, True)
+            _remove(self._spark, path)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Materialize the rows on behalf of the enclosing scope."""
@@ -100,3 +107,41 @@ class ScratchScope:
             return materialize(rows)
         finally:
             _open_scope.reset(token)
+
+
+class Relay:
+    """Materializes the state of a loop, and frees each pass's files once the next are written."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the next state. The one returned before is unusable from now on."""
+        previous, self._path = self._path, unused_path(self._spark, "scratch")
+        written = _write(rows, self._spark, self._path)
+        if previous:
+            _remove(self._spark, previous)
+        return written
+
+
+def _write(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    try:
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    finally:
+        _remove_later(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove_later(spark: SparkSession, path: str) -> None:
+    scope = _open_scope.get()
+    if scope is None:
+        system, location = filesystem.resolve(spark, path)
+        system.deleteOnExit(location)
+    else:
+        scope.made.append(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = filesystem.resolve(spark, path)
+    system.delete(location, True)

@@ -32,12 +32,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def crowded_spark(spark):
-    """A session that treats a few rows as it would billions: it salts keys and never broadcasts."""
+    """A session that treats a few rows like billions: it splits keys and never broadcasts."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_PIECE_SETTING, 8)
     session.conf.set("spark.sql.shuffle.partitions", 3)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 

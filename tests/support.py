@@ -7,6 +7,7 @@ from datetime import datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -120,6 +121,29 @@ def name_matcher(spark, left, right, **spec):
     )
 
 
+def count_jobs(spark, action):
+    """The number of Spark jobs that an action runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def rows_moved(rows):
+    """The rows of a result, plus all that its plan shuffles to compute them."""
+    moved, steps = len(rows.collect()), [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        shuffled, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        moved += shuffled.get().value() if shuffled.isDefined() else 0
+        is_stage = step.nodeName().endswith("QueryStage")
+        steps += [step.plan()] if is_stage else map(children.apply, range(children.size()))
+    return moved
+
+
 class Interrupted(Exception):
     """Stands for a job being killed."""
 

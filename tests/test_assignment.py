@@ -8,7 +8,15 @@ from rosterlink.plans.linking.variants import (
     stable_links,
 )
 from tests import brute_force
-from tests.support import assert_one_to_one, bag, frame, name_matcher, rows_of_each, stated_rows
+from tests.support import (
+    assert_one_to_one,
+    bag,
+    count_jobs,
+    frame,
+    name_matcher,
+    rows_of_each,
+    stated_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +99,8 @@ def test_the_auction_gives_up_perfect_links_for_a_better_total(spark):
     links = near_best_assignment(graph_of_pairs(spark, chain), 0.95, lowest_score=50)
     assert bag(links) == bag(chain[::2])
     assert brute_force.greatest_total(chain) == 270
+
+
+def test_the_auction_needs_few_jobs(spark, data_root):
+    jobs = count_jobs(spark, lambda: max_score_assignment(spark, f"{data_root}/sf0.01").collect())
+    assert 0 < jobs <= 112

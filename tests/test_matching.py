@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -9,8 +10,18 @@ from rosterlink.functions.scoring import Scoring
 from rosterlink.operators import long_names
 from rosterlink.operators.matching import LinkSpec, NameMatcher, resolve_one_to_one
 from rosterlink.plans.linking.pairs import candidate_pair_features, scored_pairs
+from rosterlink.sources.scratch import materialize
 from tests import brute_force
-from tests.support import bag, frame, name_matcher, staged, student, version, write_tables
+from tests.support import (
+    bag,
+    frame,
+    name_matcher,
+    rows_moved,
+    staged,
+    student,
+    version,
+    write_tables,
+)
 
 # The student's last and first name, the record's, then both ratios and the score.
 SCORING_CASES = {
@@ -106,6 +117,32 @@ def test_blocks_answer_as_if_all_pairs_were_listed(
     assert bag(matcher.top_candidates(4)) == bag(ranked)
 
 
+def test_many_long_names_are_linked_without_moving_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(long_names, "_BROADCAST_BYTES", 0)
+    rng, tokens = random.Random(0), [f"t{number}" for number in range(200)]
+
+    def people(prefix, count):
+        names = (rng.sample(tokens, 10) for _ in range(count))
+        return [(f"{prefix}{n}", " ".join(w[:8]), " ".join(w[8:])) for n, w in enumerate(names)]
+
+    def counting(rows):
+        moved[-1] += rows_moved(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(long_names, "materialize", counting)
+    moved = []
+    for count in (2000, 500):
+        left, right = people("S", count), people("V", count)
+        matcher = name_matcher(spark, left, right)
+        moved.append(0)
+        links, counts = matcher.links(), matcher.pair_counts().groupBy("match_score").sum("pairs")
+    # Four times the names have sixteen times the pairs.
+    assert moved[0] < 5 * moved[1]
+    pairs = brute_force.scored_pairs(left, right)
+    assert bag(links) == bag(brute_force.links(pairs))
+    assert dict(counts.collect()) == Counter(score for *_, score in pairs)
+
+
 _names = st.none() | st.text("abB é", max_size=7)
 _sides = st.lists(st.tuples(_names, _names), max_size=12)
 

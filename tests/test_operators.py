@@ -50,6 +50,14 @@ def test_one_key_is_spread_over_the_tasks(crowded_spark):
     assert largest_task_share(pair_join(rows, rows.toDF("other", "key"), ["key"])) < 0.7
 
 
+def test_a_lookup_between_aggregates_on_its_key_is_still_split(crowded_spark, capsys):
+    rows = crowded_spark.range(3000).selectExpr("id", "id div 10000 AS key")
+    summed = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum("id", "count")
+    assert summed.collect() == [(0, 2999 * 1500, 3000 * 3000)]
+    summed.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_numbering_and_running_totals(crowded_spark):
     values = random.Random(0).sample(range(-500, 500), 300)
     rows = frame(crowded_spark, [(value,) for value in values], "value int")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from rosterlink.catalog import all_jobs
 from rosterlink.operators.ranking import top_per_key
 from rosterlink.plans.registry.versions import read_latest
+from tests.support import name_matcher
 
 
 @pytest.fixture
@@ -38,6 +39,18 @@ def test_no_step_compares_all_rows_or_runs_python(spark, sample_dir, plan_of, na
         assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", plan_of(step))
 
 
+def test_a_report_is_not_sorted_again_after_it_is_numbered(spark, sample_dir, plan_of):
+    assert not re.search("Exchange|Sort", plan_of(all_jobs()["matched_report"](spark, sample_dir)))
+
+
+def test_links_and_counts_share_one_aggregate_of_the_right_blocks(spark, plan_of):
+    matcher = name_matcher(spark, [("S", "Ko", "Ana")], [("V", "Ko", "Li")])
+    matcher.blocks.summarize_once()
+    right_names = matcher.right.inputFiles()[0].split("/")[-2]
+    assert right_names in plan_of(matcher.right_members())
+    assert right_names not in plan_of(matcher.links()) + plan_of(matcher.pair_counts())
+
+
 def test_latest_versions_prune_parse_once_and_reduce_before_shuffling(spark, sample_dir, plan_of):
     plan = plan_of(read_latest(spark, sample_dir))
     assert "exported_at" not in plan and "student_id" not in plan
