@@ -20,6 +20,9 @@ from rosterlink.operators.constraints import conform
 from rosterlink.sources import filesystem
 from rosterlink.specs import TableSpec
 
+# A table that a stream writes is folded into one snapshot when it has this many parts.
+MAX_PARTS = 16
+
 _LABEL = r"[A-Za-z0-9_.-]+"
 _FOLDER_NAME = re.compile(rf"(\d+)-(snapshot|append)(?:-({_LABEL}))?")
 
@@ -86,6 +89,15 @@ class Table:
         """Make the rows the whole table, and return them as written."""
         return self._write(rows, "snapshot", label)
 
+    def accumulate(self, rows: DataFrame, label: str) -> None:
+        """Append, but fold the table now and then, so that many appends leave few parts to read."""
+        folders = self.folders(label)
+        if len(folders) < MAX_PARTS:
+            self._write(rows, "append", label)
+        else:
+            earlier = self.spark.read.schema(rows.schema).parquet(*folders)
+            self._write(rows.union(earlier), "snapshot", label)
+
     def _read(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*folders)
@@ -127,13 +139,14 @@ class KeyedTable(Table):
         super().__init__(spark, path, spec.schema)
         self.spec = spec
 
-    def create(self, rows: DataFrame | None = None) -> None:
+    def create(self, rows: DataFrame | None = None, label: str | None = None) -> None:
         """Create the table, empty or with the given rows. An existing table is never replaced."""
-        self.require_absent()
-        self.replace(self.read_or_empty() if rows is None else rows)
+        self.require_absent(label)
+        self.replace(self.read_or_empty() if rows is None else rows, label)
 
-    def require_absent(self) -> None:
-        if self.exists():
+    def require_absent(self, but_for: str | None = None) -> None:
+        """Raise if the table exists, unless the write with the label ``but_for`` created it."""
+        if self.exists(before=but_for):
             raise TableExistsError(f"table {self.spec.name} already exists at {self.path}")
 
     def stored_spec(self) -> TableSpec:

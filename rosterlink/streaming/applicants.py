@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.admissions import PLACEHOLDER_REGISTRY_ID, STAGED_STUDENTS, STUDENTS
 from rosterlink.catalog import job
-from rosterlink.operators.constraints import accepted, refused, screen_staging
+from rosterlink.operators.constraints import accepted, conform, refused, screen_staging
 from rosterlink.operators.ranking import least_per_key
 from rosterlink.operators.skew import lookup
 from rosterlink.operators.temporal import events_near
@@ -15,6 +15,7 @@ from rosterlink.sources.inputs import stream_input
 from rosterlink.sources.scratch import materialize
 from rosterlink.sources.warehouse import Warehouse
 from rosterlink.streaming.current_table import CurrentTable
+from rosterlink.streaming.ordering import ordered_flow
 from rosterlink.streaming.runner import Batch, Flow, run_flows, with_first_arrival
 
 INTAKE_SCHEMA = (
@@ -37,23 +38,27 @@ def stream_load_students(
 ) -> DataFrame:
     """Add each new student from their first usable row, and never update them.
 
-    Files must arrive in ``source_row`` order. Returns the students table with the ``source_row``
-    that added each student, null for those who were stored.
+    Rows take effect in ``source_row`` order, and a new row that comes too late for that stops the
+    stream. Returns the students table with the ``source_row`` that added each student, null for
+    those who were stored.
     """
     warehouse = Warehouse(spark, output_dir)
     students = warehouse.seeded(STUDENTS, data_dir)
 
     def add_new_students(batch: Batch) -> None:
-        warehouse.quarantine("stream_students").append(refused(batch.rows), batch.label)
-        usable = STAGED_STUDENTS.project(accepted(batch.rows), "source_row")
+        screened = screen_staging(batch.rows, STAGED_STUDENTS)
+        warehouse.quarantine("stream_students").append(refused(screened).distinct(), batch.label)
+        usable = STAGED_STUDENTS.project(accepted(screened), "source_row")
         firsts = least_per_key(usable, STUDENTS.key, ["source_row"])
         # Narrowing the table to the batch's ids first lets a small batch leave it unshuffled.
         known = students.read(before=batch.label).join(firsts, "student_id", "semi")
-        students.append(firsts.join(known, "student_id", "anti"), batch.label, audit=["source_row"])
+        added = conform(firsts.join(known, "student_id", "anti"), STUDENTS, "source_row")
+        students.accumulate(added, batch.label)
 
-    staging = stream_input(spark, data_dir, "applicant_staging", files_per_batch)
-    screened = screen_staging(staging, STAGED_STUDENTS)
-    run_flows(warehouse, [Flow("students", screened, add_new_students)], poll_every)
+    flow = ordered_flow(
+        warehouse, "students", data_dir, "applicant_staging", add_new_students, files_per_batch
+    )
+    run_flows(warehouse, [flow], poll_every)
     return warehouse.table(STUDENTS.name, STUDENTS.schema.add("source_row", "long")).read()
 
 
@@ -118,7 +123,8 @@ def stream_admissions_awaiting_record(
     awaiting = CurrentTable(warehouse, "admission_answers", ADMISSIONS_SCHEMA, ["source_row"])
 
     def answer_admissions(batch: Batch) -> None:
-        concerned = mentions.append(batch.rows.distinct(), batch.label)
+        concerned = materialize(batch.rows.distinct())
+        mentions.accumulate(concerned, batch.label)
         if mentions.exists(before=batch.label):
             named = concerned.select("student_id").distinct()
             all_of_theirs = lookup(mentions.read(), named, ["student_id"], "semi")

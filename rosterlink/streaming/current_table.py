@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.ranking import greatest_per_key
+from rosterlink.sources.tables import MAX_PARTS
 from rosterlink.sources.warehouse import Warehouse
 from rosterlink.streaming.runner import Batch
 
@@ -17,7 +18,12 @@ class CurrentTable:
     piled up, the next one folds them into a new snapshot."""
 
     def __init__(
-        self, warehouse: Warehouse, name: str, schema: str, key: list[str], max_parts: int = 16
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: str,
+        key: list[str],
+        max_parts: int = MAX_PARTS,
     ):
         self._table = warehouse.table(name, f"{schema}, _removed boolean, _batch bigint")
         self._key = key

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from rosterlink.admissions import LATEST_REGISTRY
 from rosterlink.catalog import job
-from rosterlink.operators.matching import NameMatcher, best_per, with_candidate
+from rosterlink.operators.matching import (
+    NameMatcher,
+    best_per,
+    name_terms,
+    term_index,
+    with_candidate,
+)
 from rosterlink.operators.skew import lookup
 from rosterlink.plans.linking.pairs import with_match_type
 from rosterlink.plans.registry.versions import VERSIONING, invalid_versions, valid_versions
@@ -16,6 +22,7 @@ from rosterlink.sources.inputs import read_input, stream_input
 from rosterlink.sources.scratch import materialize
 from rosterlink.sources.warehouse import Warehouse
 from rosterlink.streaming.current_table import CurrentTable
+from rosterlink.streaming.ordering import ordered_flow
 from rosterlink.streaming.runner import Batch, Flow, run_flows
 
 SNAPSHOT_SCHEMA = f"{LATEST_REGISTRY.ddl}, source_row bigint, version_count bigint"
@@ -64,12 +71,16 @@ def stream_links(
 ) -> DataFrame:
     """Keep the links equal to those of ``link_students`` for the versions read so far.
 
-    Every student's pick is remembered. A batch compares students only with the records that it
-    adds or renames; just those whose own pick was renamed search all records again. Only the
-    records that these students picked, before or now, are given out anew.
+    Students are tokenized and indexed once, and every student's pick is remembered. A batch
+    compares students only with the records that it adds or renames; just those whose own pick was
+    renamed search all records again. Only the records that these students picked, before or now,
+    are given out anew.
     """
     warehouse = Warehouse(spark, output_dir)
-    students = read_input(spark, data_dir, "students")
+    tokenized = name_terms(read_input(spark, data_dir, "students"), "student_id")
+    students = warehouse.table("student_terms").replace(tokenized, "once")
+    by_term = term_index(students).sortWithinPartitions("term")
+    index = warehouse.table("student_term_index").replace(by_term, "once")
     names = CurrentTable(warehouse, "current_names", NAMES_SCHEMA, ["registry_id"])
     picks = CurrentTable(warehouse, "current_picks", PAIRS_SCHEMA, ["student_id"])
     links = CurrentTable(warehouse, "current_links", PAIRS_SCHEMA, ["registry_id"])
@@ -81,7 +92,7 @@ def stream_links(
             first_picks = picks.upsert(NameMatcher(students, renamed).picks(), batch)
             links.upsert(best_per(first_picks, "registry_id", "student_id"), batch)
             return
-        old, new = _revised_picks(students, names.read(), renamed, picks.before(batch))
+        old, new = _revised_picks(students, index, names.read(), renamed, picks.before(batch))
         picks.exchange(old, new, batch)
         contested = materialize(old.unionByName(new).select("registry_id").distinct())
         contenders = lookup(picks.read(), contested, ["registry_id"], "semi")
@@ -110,16 +121,18 @@ def stream_status_alerts(
 ) -> DataFrame:
     """Append an alert whenever a strictly newer version changes a record's status.
 
-    Files must arrive in ``source_row`` order. Stale and tied versions are ignored.
+    Stale and tied versions are ignored. Rows take effect in ``source_row`` order, and a new row
+    that comes too late for that stops the stream.
     """
     warehouse = Warehouse(spark, output_dir)
     statuses = CurrentTable(warehouse, "current_statuses", STATUS_SCHEMA, ["registry_id"])
     alerts = warehouse.table("status_alerts", ALERTS_SCHEMA)
 
     def raise_alerts(batch: Batch) -> None:
-        concerned = batch.rows.select("registry_id").distinct()
+        valid = materialize(valid_versions(batch.rows).select(*statuses.read().columns))
+        concerned = valid.select("registry_id").distinct()
         standing = statuses.before(batch).join(concerned, "registry_id", "semi")
-        versions = batch.rows.withColumn("arrived", F.lit(True)).unionByName(standing, True)
+        versions = valid.withColumn("arrived", F.lit(True)).unionByName(standing, True)
         changes = VERSIONING.changes_on_arrival(versions, "current_status", "old_status")
         raised = changes.where("arrived").selectExpr(
             "source_row",
@@ -134,22 +147,24 @@ def stream_status_alerts(
             lambda: statuses.upsert(VERSIONING.latest(versions.drop("arrived")), batch),
         )
 
-    staging = stream_input(spark, data_dir, "registry_staging", files_per_batch)
-    versions = valid_versions(staging).select(*statuses.read().columns)
-    run_flows(warehouse, [Flow("status_alerts", versions, raise_alerts)], poll_every)
+    flow = ordered_flow(
+        warehouse, "status_alerts", data_dir, "registry_staging", raise_alerts, files_per_batch
+    )
+    run_flows(warehouse, [flow], poll_every)
     return alerts.read_or_empty()
 
 
 def _revised_picks(
-    students: DataFrame, records: DataFrame, renamed: DataFrame, picks: DataFrame
+    students: DataFrame, index: DataFrame, records: DataFrame, renamed: DataFrame, picks: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The old and the new picks of the students whom the new or ``renamed`` records concern."""
     overturned = lookup(picks, renamed.select("registry_id"), ["registry_id"], "semi")
     displaced = materialize(students.join(overturned, "student_id", "semi"))
-    offers = NameMatcher(with_candidate(students, renamed), renamed).picks()
+    renamed = name_terms(renamed, "registry_id")
+    offers = NameMatcher(with_candidate(index, renamed), renamed).picks()
     if not displaced.isEmpty():
-        searched_again = NameMatcher(displaced, with_candidate(records, displaced)).picks()
-        offers = offers.unionByName(searched_again)
+        candidates = with_candidate(term_index(name_terms(records, "registry_id")), displaced)
+        offers = offers.unionByName(NameMatcher(displaced, candidates).picks())
     offers = materialize(offers)
     concerned = offers.select("student_id").unionByName(displaced.select("student_id"))
     old = materialize(picks.join(concerned, "student_id", "semi"))

@@ -3,11 +3,13 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterlink.catalog import all_jobs
+from rosterlink.sources import tables
 from rosterlink.sources.warehouse import Warehouse
 from rosterlink.streaming.current_table import CurrentTable
 from rosterlink.streaming.runner import Batch
@@ -43,7 +45,7 @@ class Feed:
 
     def __init__(self, folder, in_order):
         self.folder = str(folder)
-        self._tables = awkward_tables()
+        self._tables = {"overseas_students": [], **awkward_tables()}
         for name, rows in self._tables.items():
             if name not in FEEDS:
                 add_file(folder, name, rows)
@@ -79,6 +81,53 @@ def test_stream_survives_cuts_and_a_stop_in_mid_write(spark, tmp_path, output_di
     assert run() == expected
 
 
+@pytest.mark.parametrize("name", ["stream_load_students", "stream_status_alerts"])
+def test_a_backlog_takes_effect_in_row_order_whatever_its_file_times(spark, tmp_path, name):
+    feed = Feed(tmp_path, in_order=True)
+    for portion in (2, 1, 0):
+        feed.deliver(portion)
+    result = all_jobs()[name](spark, feed.folder, files_per_batch=1)
+    assert bag(result) == bag(stated_rows(feed.folder, name))
+
+
+@pytest.mark.parametrize("name", ["stream_load_students", "stream_status_alerts"])
+def test_redelivered_rows_pass_but_an_overtaken_row_stops_the_stream(spark, tmp_path, name):
+    feed = Feed(tmp_path / "data", in_order=True)
+
+    def run_after(portion):
+        feed.deliver(portion)
+        return bag(all_jobs()[name](spark, feed.folder, str(tmp_path / "output")))
+
+    assert run_after(1) == run_after(1)
+    with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
+        run_after(0)
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [("stream_load_students", "students"), (
+        "stream_admissions_awaiting_record", "student_mentions"
+    )],
+)
+def test_the_folders_that_a_batch_reads_stay_few(spark, monkeypatch, tmp_path, name, table):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    feed, warehouse = Feed(tmp_path / "data", in_order=True), Warehouse(spark)
+    for portion in range(3):
+        feed.deliver(portion)
+    result = all_jobs()[name](spark, feed.folder, warehouse.root, files_per_batch=1)
+    assert bag(result) == bag(stated_rows(feed.folder, name))
+    assert len(warehouse.table(table).folders()) <= 2
+
+
+def test_many_appends_are_folded_and_replays_add_nothing(spark, output_dir):
+    table = Warehouse(spark, output_dir).table("numbers", "id bigint")
+    for number in range(40):
+        for _ in range(2):
+            table.accumulate(spark.range(number, number + 1, numPartitions=1), f"batch.{number}")
+        assert len(table.folders()) <= tables.MAX_PARTS
+    assert bag(table.read()) == bag(spark.range(40))
+
+
 def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, tmp_path, output_dir):
     name = "stream_application_intake"
     feed = Feed(tmp_path / "data", in_order=False)
@@ -110,6 +159,7 @@ def test_links_are_withdrawn_and_passed_on(spark, tmp_path, output_dir):
     renamed = version("V3", "Weber", "Jan", last_status_change="2024-01-01")
     second = links_after(version("V2", "Ko", "Ana"), renamed, start=3)
     assert second == bag([("S1", "V2", 100), ("S2", "V1", 90)])
+    assert len(list(Path(output_dir, "student_terms").iterdir())) == 1
 
 
 def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path, output_dir):
