@@ -62,16 +62,21 @@ def upsert_links(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 @job
 def incremental_links(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "first"
 ) -> DataFrame:
-    """Link and save only the students and records without a link on file; return the new links."""
+    """Link and save only the students and records without a link on file; return the new links.
+
+    A retry with the same ``run_id`` returns the same links and saves nothing more. A new ``run_id``
+    links whoever is free by then.
+    """
     table = Warehouse(spark, output_dir).seeded(REGISTRY_RECORDS, data_dir)
-    on_file = table.read().dropna(subset="student_id")
+    label = f"{run_id}.incremental"
+    on_file = table.read(before=label).dropna(subset="student_id")
     students, records = read_sides(spark, data_dir)
     with ScratchScope(spark) as scope:
         linkage = Linkage.of(
             students.join(on_file.select("student_id").distinct(), "student_id", "anti"),
             records.join(on_file, "registry_id", "anti"),
         )
-        replace_links(table, linkage)
+        replace_links(table, linkage, label)
         return scope.keep(linkage.links)

@@ -15,7 +15,8 @@ from rosterlink.operators.constraints import accepted, one_row_per_fault, refuse
 from rosterlink.operators.loading import AppendRule
 from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
-from rosterlink.sources.scratch import ScratchScope, materialize, materialize_measured
+from rosterlink.sources.scratch import ScratchScope, materialize
+from rosterlink.sources.tables import KeyedTable
 from rosterlink.sources.warehouse import Warehouse
 
 STUDENT_RULE = AppendRule(STAGED_STUDENTS, extract_entities=True, skip_stored=True)
@@ -40,24 +41,29 @@ def append_staged(
 ) -> AppendResult:
     """Check the offered rows, quarantine the bad ones and append the others.
 
-    If ``strict``, one bad row keeps all rows out.
+    If ``strict``, one bad row keeps all rows out. The quarantine only grows, and keeps a row's
+    first verdict: a row that an earlier run refused or appended is not entered again.
     """
     spark, spec = warehouse.spark, rule.target
     table = warehouse.seeded(spec, data_dir)
     stored = table.read(before=label)
     origin = () if rule.extract_entities else ("source_row", "batch_id")
     offered = rule.offered(read_input(spark, data_dir, rule.staged.source), stored, *origin)
+    parents = {STUDENTS.name: warehouse.keyed(STUDENTS).read()}
     with ScratchScope(spark):
-        screened, counts = materialize_measured(
-            screen(offered, spec, stored, {STUDENTS.name: warehouse.keyed(STUDENTS).read()}),
-            offered_rows=F.count("*"),
-            bad_rows=F.count("reason"),
-        )
-        writes = [partial(warehouse.quarantine(spec.name).replace, refused(screened), label)]
-        if not (strict and counts["bad_rows"]):
-            writes.append(partial(table.append, accepted(screened), label))
-        concurrently(spark, *writes)
-    return AppendResult(**counts)
+        screened = screen(offered, spec, stored, parents, reusable=True)
+        refuse = partial(_refuse, warehouse, table, refused(screened), table.folders(label), label)
+
+        def append() -> int:
+            return table.append(accepted(screened), label, audit=origin).count()
+
+        if strict:
+            result = AppendResult(*concurrently(spark, offered.count, refuse))
+            if not result.bad_rows:
+                append()
+            return result
+        appended, bad_rows = concurrently(spark, append, refuse)
+        return AppendResult(appended + bad_rows, bad_rows)
 
 
 def loadable_students(staging: DataFrame, students: DataFrame) -> DataFrame:
@@ -104,12 +110,15 @@ def staged_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     One bad row rejects its whole append and is reported in the quarantine; later appends still run.
     """
     warehouse = Warehouse(spark, output_dir)
-    outcomes = []
-    for rule in APPEND_RULES:
+
+    def load(rule: AppendRule) -> tuple:
         result = append_staged(warehouse, data_dir, rule, strict=True)
         outcome = "rejected" if result.bad_rows else "loaded"
-        rows_after = warehouse.keyed(rule.target).read().count()
-        outcomes.append((rule.target.name, *result, outcome, rows_after))
+        return rule.target.name, *result, outcome, warehouse.keyed(rule.target).read().count()
+
+    # The other two appends depend on the students, but not on each other.
+    outcomes = [load(STUDENT_RULE)]
+    outcomes += concurrently(spark, partial(load, APPLICATION_RULE), partial(load, REGISTRY_RULE))
     return literal_rows(
         spark,
         outcomes,
@@ -182,6 +191,26 @@ def load_refusal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _refuse(
+    warehouse: Warehouse, table: KeyedTable, rows: DataFrame, folders: list[str], label: str | None
+) -> int:
+    """Quarantine the rows that have no verdict yet, given the table's ``folders``; count all."""
+    quarantine = warehouse.quarantine(table.spec.name)
+    judged = [quarantine.read(before=label).drop("reason")] if quarantine.exists(label) else []
+    if len(folders) > 1 and "source_row" in rows.columns:
+        origins = rows.select(*table.spec.key, "source_row", "batch_id").schema
+        judged.append(warehouse.spark.read.schema(origins).parquet(*folders[:-1]))
+    if not judged:
+        return quarantine.append(rows, label).count()
+    new = rows = materialize(rows)
+    for earlier in judged:
+        identity = F.struct(*earlier.columns).alias("_identity")
+        known = earlier.select(identity).distinct()
+        new = lookup(new.select("*", identity), known, ["_identity"], "anti").drop("_identity")
+    quarantine.append(new, label)
+    return rows.count()
+
+
 def _load(
     spark: SparkSession, data_dir: str, output_dir: str | None, *rules: AppendRule
 ) -> DataFrame:

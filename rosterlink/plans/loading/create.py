@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.admissions import KEYED_TABLES
 from rosterlink.catalog import job
+from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
 from rosterlink.sources.tables import KeyedTable
 from rosterlink.sources.warehouse import Warehouse
 
+_CREATION = "creation"
+
 
 @job
 def create_admissions_tables(
@@ -20,14 +23,20 @@ def create_admissions_tables(
 ) -> DataFrame:
     """Create the three keyed tables from the stored rows, and describe their columns as written.
 
-    Nothing is written if any of the three exists already.
+    Nothing is written if any of the three exists already, unless this job made it and was then
+    stopped. In that case the missing tables are created.
     """
     warehouse = Warehouse(spark, output_dir)
-    tables = [warehouse.keyed(spec) for spec in KEYED_TABLES]
-    for table in tables:
-        table.require_absent()
+    parent, *children = tables = [warehouse.keyed(spec) for spec in KEYED_TABLES]
+    finished = all(table.exists() for table in tables)
     for table in tables:
-        table.create(read_input(spark, data_dir, table.spec.name))
+        table.require_absent(but_for=None if finished else _CREATION)
+
+    def create(table: KeyedTable) -> None:
+        table.create(read_input(spark, data_dir, table.spec.name), _CREATION)
+
+    create(parent)
+    concurrently(spark, *(partial(create, table) for table in children))
     return reduce(DataFrame.unionByName, map(describe_table, tables))
 
 

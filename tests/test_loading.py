@@ -112,10 +112,25 @@ def test_a_stopped_load_runs_again_without_losing_or_repeating_rows(spark, awkwa
     staging = read_input(spark, awkward_dir, "applicant_staging")
     assert accounted_for == stored.count() + staging.count()
 
+    refusals = bag(warehouse.quarantine("applications").read())
     assert bag(load_applications(spark, awkward_dir, output_dir)) == loaded
+    assert bag(warehouse.quarantine("applications").read()) == refusals
     assert bag(warehouse.keyed(STUDENTS).read()) == bag(stated_rows(awkward_dir, "load_students"))
 
 
+def test_refusals_outlive_later_uploads(spark, tmp_path, output_dir):
+    for number, rows in enumerate([(version(None), version("V1")), (version("V2"), version("V2"))]):
+        upload = write_tables(
+            tmp_path / str(number), registry_staging=staged(*rows, start=10 * number)
+        )
+        load_registry(spark, upload, output_dir)
+    assert dict(reasons(spark, output_dir, "registry_records", "source_row").elements()) == {
+        0: "missing:registry_id",
+        10: "repeated_key:registry_id",
+        11: "repeated_key:registry_id",
+    }
+
+
 @pytest.mark.parametrize("merge", [merge_students, merge_applications, merge_registry_versions])
 def test_merging_again_changes_nothing(spark, awkward_dir, output_dir, merge):
     first, second = (merge(spark, awkward_dir, output_dir) for _ in range(2))

@@ -82,6 +82,10 @@ def test_incremental_links_leave_the_links_on_file(spark, sample_dir, output_dir
     assert not bag(on_file) - bag(linked)
     assert bag(linked.exceptAll(on_file).select(*new.columns)) == bag(new)
 
+    files = set(Path(output_dir).rglob("*"))
+    assert bag(incremental_links(spark, sample_dir, output_dir).select(*new.columns)) == bag(new)
+    assert set(Path(output_dir).rglob("*")) == files
+
 
 def test_a_stopped_run_resumes_without_repeating_writes(spark, sample_dir, output_dir):
     # Both stops come after another write of the same stage has finished.

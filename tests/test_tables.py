@@ -8,7 +8,7 @@ from rosterlink.operators.constraints import conform, screen
 from rosterlink.plans.loading.create import create_admissions_tables
 from rosterlink.sources import filesystem
 from rosterlink.sources.inputs import read_input
-from rosterlink.sources.scratch import ScratchScope, materialize_all, shared_folder
+from rosterlink.sources.scratch import Relay, ScratchScope, materialize_all, shared_folder
 from rosterlink.sources.tables import Table, TableExistsError
 from rosterlink.sources.warehouse import Warehouse
 from rosterlink.specs import ColumnSpec, TableSpec
@@ -84,6 +84,15 @@ def test_nothing_is_created_if_one_table_exists(spark, awkward_dir, output_dir):
     assert warehouse.keyed(REGISTRY_RECORDS).read().isEmpty()
 
 
+def test_a_stopped_creation_is_finished_and_then_not_repeated(spark, sample_dir, output_dir):
+    with interrupted_at(f"{output_dir}/applications"), pytest.raises(Interrupted):
+        create_admissions_tables(spark, sample_dir, output_dir)
+    resumed = create_admissions_tables(spark, sample_dir, output_dir)
+    assert bag(resumed) == bag(create_admissions_tables(spark, sample_dir))
+    with pytest.raises(TableExistsError):
+        create_admissions_tables(spark, sample_dir, output_dir)
+
+
 def test_any_table_can_be_declared_checked_and_typed(spark):
     rows = [("20240105", "7", "a"), ("", None, "b"), ("soon", "x", "abc"), (None, "9" * 12, None)]
     offered = frame(spark, rows, "day string, amount string, id string")
@@ -123,6 +132,14 @@ def test_a_scope_removes_its_scratch_but_not_what_it_keeps(spark):
     assert ids(kept) == [0, 1, 2]
 
 
+def test_a_relay_frees_each_pass_once_the_next_is_written(spark):
+    passes = Relay(spark)
+    first = passes.advance(spark.range(2))
+    files = first.inputFiles()
+    assert ids(passes.advance(first.selectExpr("id + 1 AS id"))) == [1, 2]
+    assert files and not any(filesystem.exists(spark, path) for path in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
