@@ -114,6 +114,7 @@ INPUT_SCHEMAS = {
     "registry_export_lines": "file_id bigint, line_no bigint, line string",
     "match_reviews": """
         review_id bigint, student_id string, registry_id string,
-        is_match boolean, reviewed_at timestamp_ntz
+        is_match boolean, reviewer string, reviewed_at timestamp_ntz
     """,
+    "overseas_students": "entry_id bigint, student_id string, first_name string, last_name string",
 }

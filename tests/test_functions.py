@@ -7,13 +7,8 @@ from rosterlink.functions.dates import parse_date
 from rosterlink.functions.grades import rescaled_to_four_points
 from rosterlink.functions.names import exact_tokens, word_tokens
 from rosterlink.functions.scoring import Scoring
-from rosterlink.functions.spelling import (
-    normalized_tokens,
-    script_of,
-    sorted_words,
-    sound_tokens,
-    trigrams,
-)
+from rosterlink.functions.scripts import script_of
+from rosterlink.functions.spelling import normalized_tokens, sorted_words, sound_tokens, trigrams
 from rosterlink.functions.text import longer_than, utf16_length
 from tests.support import frame
 
@@ -90,7 +85,8 @@ def test_spellings_of_one_name_share_a_sound_key(spark):
 
 
 def test_scripts(spark):
-    assert_maps(spark, script_of, {"Ana": "Latin", "Ana Жук": "Cyrillic", "Ά": "Greek", "𠕢": None})
+    expected = {"Ana": "Latin", "Ana Жук": "Cyrillic", "Ά": "Greek", "Ko 𠕢": "Other", "1.": None}
+    assert_maps(spark, script_of, expected)
 
 
 def test_trigrams_stay_within_words(spark):

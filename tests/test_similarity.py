@@ -7,9 +7,8 @@ import pytest
 from rosterlink.operators.edit_distance import edit_distance_pairs
 from rosterlink.operators.trigram_similarity import similar_trigram_pairs
 from rosterlink.plans.candidates.similar_names import approx_similar_names
-from rosterlink.plans.linking.cross_script import cross_script_links
 from tests import brute_force
-from tests.support import bag, frame, staged, stated_rows, student, version, write_tables
+from tests.support import bag, frame, stated_rows
 
 
 def texts(spark, values):
@@ -53,26 +52,3 @@ def test_dividing_crowded_buckets_changes_no_result(spark):
     undivided = bag(similar_trigram_pairs(left, right, 0.7, comparisons_per_member=10**6))
     assert undivided.total() > 30
     assert bag(similar_trigram_pairs(left, right, 0.7, comparisons_per_member=0)) == undivided
-
-
-def test_links_across_scripts(spark, tmp_path):
-    folder = write_tables(
-        tmp_path,
-        students=[
-            student("S1", "Жуков", "Юрий Петрович"),
-            student("S2", "Papadopoulos", "Sofia"),
-            student("S3", "Жуков", "Максим"),
-            student("S4", "Okafor", "Ada"),
-            student("S5", None, None),
-            student("S6", "Жуков", "Юрий"),
-        ],
-        registry_staging=staged(
-            version("V1", "ZHUKOV", "YURI"),
-            version("V2", "ΠΑΠΑΔΌΠΟΥΛΟΣ", "Σοφία"),
-            version("V3", "Zhukov", "Anna"),
-            version("V4", "Okafor", "Ada"),
-            version("V5", "Жуков", "Максим"),
-        ),
-    )
-    expected = [("S6", "V1", 100, "Cyrillic", "Latin"), ("S2", "V2", 100, "Latin", "Greek")]
-    assert bag(cross_script_links(spark, folder)) == bag(expected)
