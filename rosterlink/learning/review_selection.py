@@ -3,15 +3,21 @@
 A verdict narrows down the weights of a logistic model by p(1 - p) x' C x, where p is the pair's
 probability, x its features and C the covariance of the weights (D-optimal design; see Schein and
 Ungar, "Active learning for logistic regression", Machine Learning 68, 2007). That holds whatever
-the verdict turns out to be. So C can be updated for the pairs already chosen, and each further
-batch turns to the kinds of pairs about which the model would still be least sure.
+the verdict turns out to be. So C is updated after every single choice, and the next one turns to
+the kind of pair about which the model would still be least sure.
+
+Gains only fall as pairs are chosen. Choices are therefore made on a shortlist for as long as its
+best pair beats what the pairs outside it last had, and only then is the pool scored again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.catalog import job
@@ -19,11 +25,10 @@ from rosterlink.functions.literals import literal_rows
 from rosterlink.learning.logistic import with_probability
 from rosterlink.learning.match_model import Reviewed, train_match_model
 from rosterlink.learning.name_features import FEATURES, with_features
-from rosterlink.plans.linking.pairs import read_matcher
 from rosterlink.plans.review.verdicts import PAIR
 from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
-from rosterlink.sources.scratch import materialize
+from rosterlink.sources.scratch import ScratchScope, materialize
 
 _SELECTION_SCHEMA = (
     "selection_batch int, selection_rank int, student_id string, registry_id string, "
@@ -37,29 +42,34 @@ def active_review_selection(
 ) -> DataFrame:
     """The unreviewed pairs whose verdicts would teach the match model most, in several batches.
 
-    They are chosen among each student's best record and all pairs of related names.
+    They are chosen among the pairs of related names, which are those that ``learned_links`` has to
+    judge. Run the job again once the verdicts are in, to choose by the model that they give.
     """
-    reviewed, picks = concurrently(
-        spark,
-        lambda: Reviewed.read(spark, data_dir),
-        lambda: materialize(read_matcher(spark, data_dir).picks().select(*PAIR)),
-    )
-    model, related = concurrently(
-        spark, lambda: train_match_model(reviewed.pairs), reviewed.profiles.related_names
-    )
-    seen = read_input(spark, data_dir, "match_reviews").select(*PAIR).distinct()
-    unseen = materialize(picks.union(related.select(*PAIR)).distinct().join(seen, PAIR, "anti"))
-    known, pool = (
-        with_probability(model, pairs, "match_probability")
-        for pairs in (reviewed.pairs, with_features(reviewed.profiles.of_pairs(unseen)))
-    )
-    return most_informative(known, pool, FEATURES, batches, batch_size)
+    with ScratchScope(spark):
+        reviewed = Reviewed.read(spark, data_dir)
+        model, related = concurrently(
+            spark, lambda: train_match_model(reviewed.pairs), reviewed.profiles.related_names
+        )
+        seen = read_input(spark, data_dir, "match_reviews").select(*PAIR).distinct()
+        known, pool = (
+            with_probability(model, pairs, "match_probability")
+            for pairs in (reviewed.pairs, with_features(related.join(seen, PAIR, "anti")))
+        )
+        return most_informative(known, pool, FEATURES, batches, batch_size)
 
 
 def most_informative(
-    known: DataFrame, pool: DataFrame, features: tuple[str, ...], batches: int, batch_size: int
+    known: DataFrame,
+    pool: DataFrame,
+    features: tuple[str, ...],
+    batches: int,
+    batch_size: int,
+    shortlist_size: int = 20_000,
 ) -> DataFrame:
-    """Choose from ``pool``, given the ``known`` pairs. Both have a ``match_probability``."""
+    """Choose from ``pool``, given the ``known`` pairs. Both have a ``match_probability``.
+
+    Each choice is the best of the whole pool; ``shortlist_size`` only affects the number of passes.
+    """
     spread = F.sqrt(F.expr("match_probability * (1 - match_probability)"))
     evidence = F.array(spread, *(spread * F.col(name) for name in features)).alias("evidence")
     information = np.eye(len(features) + 1)
@@ -73,27 +83,48 @@ def most_informative(
 
     pool = materialize(pool.select(*PAIR, "match_probability", evidence))
     chosen: list[tuple] = []
-    for batch in range(1, batches + 1):
+    wanted, exhausted = batches * batch_size, False
+    while len(chosen) < wanted and not exhausted:
         taken = F.broadcast(literal_rows(pool.sparkSession, chosen, _SELECTION_SCHEMA))
-        best = (
+        shortlist = (
             pool.join(taken, PAIR, "anti")
-            .withColumn("gain", _gain(F.col("evidence"), np.linalg.inv(information)))
+            .withColumn("gain", F.arrow_udf(_gains(information), "double")("evidence"))
             .orderBy(F.desc("gain"), *PAIR)
-            .limit(batch_size)
+            .limit(shortlist_size)
+            .toArrow()
         )
-        for rank, row in enumerate(best.collect(), start=1):
-            pair = row.student_id, row.registry_id
-            chosen.append((batch, rank, *pair, row.match_probability, row.gain))
-            information += np.outer(row.evidence, row.evidence)
+        exhausted = len(shortlist) < shortlist_size
+        for pair in islice(_choices(shortlist, information, exhausted), wanted - len(chosen)):
+            batch, rank = divmod(len(chosen), batch_size)
+            chosen.append((batch + 1, rank + 1, *pair))
     return literal_rows(pool.sparkSession, chosen, _SELECTION_SCHEMA)
 
 
-def _gain(evidence: Column, covariance: np.ndarray) -> Column:
-    """The information, in nats, that one verdict gives about the model's weights."""
+def _choices(shortlist: pa.Table, information: np.ndarray, is_whole_pool: bool) -> Iterator[tuple]:
+    """The best pairs one by one, each added to ``information``, while none outside is better."""
+    rows, vectors = shortlist.drop_columns("evidence"), shortlist["evidence"].combine_chunks()
+    pairs = list(zip(*rows.to_pydict().values()))
+    gains, taken = rows["gain"].to_numpy(), []
+    for _ in pairs:
+        best = min(np.flatnonzero(gains == gains.max()), key=pairs.__getitem__)
+        *ids, probability, _ = pairs[best]
+        *last_ids, _, last_gain = pairs[-1]
+        if not is_whole_pool and (-gains[best], ids) > (-last_gain, last_ids):
+            return
+        information += np.outer(*[vectors[best].values.to_numpy()] * 2)
+        yield *ids, probability, float(gains[best])
+        taken.append(best)
+        gains = _gains(information)(vectors).to_numpy().copy()
+        gains[taken] = -np.inf
+
+
+def _gains(information: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    """Gives the information, in nats, that a verdict on each pair adds about the weights."""
+    covariance = np.linalg.inv(information)
 
-    def variance_along(vectors):
+    def gains(vectors):
         rows = vectors.flatten().to_numpy().reshape(-1, len(covariance))
-        return pa.array(((rows @ covariance) * rows).sum(axis=1))
+        # Rounding keeps the order of equal pairs from depending on the order of a sum.
+        return pa.array(np.round(np.log1p(((rows @ covariance) * rows).sum(axis=1)) / 2, 9))
 
-    # Rounding keeps the order of equal pairs from depending on the order of a sum.
-    return F.round(F.log1p(F.arrow_udf(variance_along, "double")(evidence)) / 2, 9)
+    return gains

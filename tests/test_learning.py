@@ -5,12 +5,14 @@ from datetime import date
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rosterlink.learning.agreement_weights import unsupervised_match_weights
 from rosterlink.learning.forecast import MODEL_NAME, admission_forecast, rate_applications
 from rosterlink.learning.logistic import load_model
-from rosterlink.learning.match_model import learned_links, match_classifier, score_pairs
+from rosterlink.learning.match_model import Reviewed, learned_links, match_classifier, score_pairs
+from rosterlink.learning.name_features import FEATURES
 from rosterlink.learning.review_selection import active_review_selection, most_informative
 from rosterlink.plans.linking.pairs import read_matcher
 from rosterlink.sources.inputs import read_input
@@ -170,3 +172,57 @@ def test_selection_prefers_doubt_and_then_moves_on_to_other_kinds_of_pairs(spark
     chosen = most_informative(known, frame(spark, pool, ddl), ("x", "y"), batches=3, batch_size=1)
     order = [row.student_id for row in chosen.collect()]
     assert order == ["new kind", "other kind", "new kind again"]
+
+
+def test_equal_pairs_do_not_fill_a_batch_whatever_the_shortlist(spark):
+    ddl = "student_id string, registry_id string, match_probability double, x double, y double"
+    equal = [(f"same {number}", "V", 0.5, 3.0, 0.0) for number in range(30)]
+    pool = frame(spark, [*equal, ("other", "V", 0.5, 0.0, 2.5)], ddl)
+    known = frame(spark, [("S", "V", 0.5, 0.0, 0.0)] * 100, ddl)
+    short, whole = (most_informative(known, pool, ("x", "y"), 1, 20, n).collect() for n in (25, 99))
+    assert short == whole and len({row.student_id for row in whole}) == 20
+    assert whole[1].student_id == "other"
+
+
+def test_chosen_verdicts_teach_more_than_random_ones(spark, large_dir):
+    reviewed = Reviewed.read(spark, large_dir)
+    hidden, held = (
+        pairs.orderBy("student_id", "registry_id").toPandas()
+        for pairs in (reviewed.training, reviewed.held_out)
+    )
+
+    def chances(revealed, pairs):
+        known, asked = (
+            np.c_[np.ones(len(p)), p[list(FEATURES)]] for p in (hidden[revealed], pairs)
+        )
+        weights = np.zeros(known.shape[1])
+        for _ in range(15):
+            p = 1 / (1 + np.exp(-known @ weights))
+            curvature = known.T * (p * (1 - p)) @ known + np.eye(len(weights))
+            slope = known.T @ (hidden.is_match[revealed] - p) - weights
+            weights += np.linalg.solve(curvature, slope)
+        return 1 / (1 + np.exp(-asked @ weights))
+
+    def held_out_loss(revealed):
+        p = chances(revealed, held)
+        return -np.log(np.where(held.is_match, p, 1 - p)).mean()
+
+    rng = np.random.default_rng(0)
+    start = rng.permutation(len(hidden)) < 40
+    revealed = start.copy()
+    for _ in range(5):
+        rated = hidden.assign(match_probability=chances(revealed, hidden)).drop(columns="is_match")
+        rated["student_id"] = rated.index.astype(str)
+        known, pool = (
+            spark.createDataFrame(
+                pa.Table.from_pandas(rated[rows])
+            ) for rows in (revealed, ~revealed)
+        )
+        chosen = most_informative(known, pool, FEATURES, batches=1, batch_size=20).collect()
+        revealed[[int(row.student_id) for row in chosen]] = True
+
+    others = np.flatnonzero(~start)
+    by_chance = [
+        start | hidden.index.isin(rng.choice(others, 100, replace=False)) for _ in range(20)
+    ]
+    assert held_out_loss(revealed) < np.quantile(list(map(held_out_loss, by_chance)), 0.1)
