@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from rosterlink.admissions import INPUT_SCHEMAS
 from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import unused_path
 from rosterlink.sources.tables import KeyedTable, Table
@@ -33,6 +34,13 @@ class Warehouse:
             table.create(read_input(self.spark, data_dir, spec.name))
         return table
 
+    def copied(self, name: str, data_dir: str) -> Table:
+        """The counterpart of :meth:`seeded` for an input table without a key."""
+        table = self.table(name, INPUT_SCHEMAS[name])
+        if not table.exists():
+            table.replace(read_input(self.spark, data_dir, name))
+        return table
+
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema)
 

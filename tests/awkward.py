@@ -173,6 +173,19 @@ def awkward_tables(seed=0):
         }
         for number in range(200)
     ]
+    for number in range(24):
+        former, other, record = f"F{number}", f"F{rng.randrange(24)}", f"W{number}"
+        last_day = pick([date(2021, 12, 31)] * 5 + [date(2022, 1, 1), None])
+        exported = {"exported_at": datetime(2021, 12, 31, 23) + timedelta(hours=number % 9 == 0)}
+        students.append({"student_id": former, **person()})
+        applications.append(
+            dict(applications[0], student_id=former, application_submitted_date=last_day)
+        )
+        if number % 4:
+            link = {"registry_id": record, "student_id": former}
+            records.append({**link, "current_status": pick(_STATUSES)})
+            versions.append({**arrival(300 + number), **link, "student_id": other, **exported})
+            reviews.append({**reviews[0], **link, "review_id": 300 + number, "student_id": other})
     return {
         "students": students,
         "applications": applications,
