@@ -5,13 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_type_hints
 
 from rosterlink.catalog import all_jobs
 from rosterlink.session import build_session
 
+Jobs = Mapping[str, Callable]
+
 _OPTION_HELP = {
     "output_dir": "the folder of the tables to write; default: a new one in spark.checkpoint.dir",
     "files_per_batch": "the most files that one batch reads; default: all that have arrived",
@@ -19,22 +21,23 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, master, result, rows = (options.pop(key) for key in ("job", "master", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rosterlink").setLevel(logging.INFO)
-    returned = all_jobs()[name](build_session(master), **options)
+    returned = jobs[name](build_session(master), **options)
     if result:
         returned.write.parquet(result)
     else:
         returned.show(rows, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterlink", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
             name, help=description.split("\n\n")[0], description=description
