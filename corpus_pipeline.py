@@ -20,7 +20,7 @@ from rosterlink.llm.queries import pack_documents
 from rosterlink.llm.sampling import held_out
 from rosterlink.llm.simhash import drop_near_duplicates
 from rosterlink.llm.substrings import remove_repeated_passages
-from rosterlink.sources.scratch import ScratchScope, materialize
+from rosterlink.sources.scratch import Relay, ScratchScope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -81,8 +81,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with ScratchScope(spark) as scope:
+        written = Relay(spark)
         for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir))
+            docs = written.advance(stage(spark, docs, sf_dir))
         return scope.keep(last(spark, docs, sf_dir))
 
 
