@@ -1,7 +1,7 @@
 """Locality-sensitive hashing for edit distance, by way of the CGK embedding.
 
 See Chakraborty, Goldenberg and Koucky, "Streaming Algorithms for Embedding and Computing Edit
-Distance in the Low Distance Regime", 2016. A walk writes out the symbol that it stands on, and moves
+Distance in the Low Distance Regime", 2016. A walk writes out the symbol it stands on, and moves
 on or stays by a random bit of that symbol and the step. The walks over two similar sequences fall
 back into step after each edit, so their outputs are close in Hamming distance. A key samples a few
 places of one output, and independent walks are repeated until enough similar pairs share a key.
@@ -101,7 +101,7 @@ class EditIndex:
 
 
 def _edited(pattern: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """The pattern after random replacements, deletions and insertions, and then unrelated symbols."""
+    """The pattern after random replacements, deletions and insertions, then unrelated symbols."""
     symbols = pattern.tolist()
     strangers = random.integers(1, 1 << 32, size=2 * edits).tolist()
     for kind in random.integers(3, size=edits):

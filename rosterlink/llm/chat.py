@@ -37,7 +37,8 @@ class ChatTemplate:
         controls = (*self._markers, *self.reserved)
         if len(self.escape) != 1 or len(controls) >= len(ascii_lowercase):
             raise ValueError("a template has one escape character and at most 25 control strings")
-        if any(not c or self.escape in c or c[0].islower() for c in controls) or self.escape.islower():
+        confusable = (not c or self.escape in c or c[0].islower() for c in controls)
+        if any(confusable) or self.escape.islower():
             raise ValueError("a control string must not be empty or look like part of an escape")
         for one, other in product(self._markers, repeat=2):
             overlap = any(other.startswith(one[cut:]) for cut in range(1, len(one)))
@@ -133,7 +134,9 @@ def _merge_adjacent(turns: Column) -> Column:
         earlier = F.when(continues, F.slice(messages, 1, F.size(messages) - 1)).otherwise(messages)
         own = F.array(turn["text"])
         texts = F.when(continues, F.concat(last["texts"], own)).otherwise(own)
-        return F.concat(earlier, F.array(F.struct(turn["role"].alias("role"), texts.alias("texts"))))
+        return F.concat(
+            earlier, F.array(F.struct(turn["role"].alias("role"), texts.alias("texts")))
+        )
 
     none = F.array().cast("array<struct<role: string, texts: array<string>>>")
     return F.aggregate(turns, none, add)

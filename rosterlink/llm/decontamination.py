@@ -184,7 +184,7 @@ class BenchmarkIndex:
 
 
 def closest_stretch(item: list[str], text: list[str], allowed: int) -> tuple[int, int, int] | None:
-    """The edits, start and end of the stretch of ``text`` closest to ``item``, if within ``allowed``.
+    """The edits, start and end of the stretch of ``text`` closest to ``item``, if close enough.
 
     This is Sellers' dynamic programme. Each cell holds its edits times a unit, plus its start.
     """

@@ -40,7 +40,9 @@ def hamming_links(fingerprints: DataFrame, count: int, max_distance: int) -> Dat
     )
 
     def link(group: pa.Table) -> pa.Table:
-        prints, tables = (group[name].to_numpy().view(np.uint64) for name in ("fingerprint", "mask"))
+        prints, tables = (
+            group[name].to_numpy().view(np.uint64) for name in ("fingerprint", "mask")
+        )
         order = np.lexsort((prints & tables, tables))
         prints, tables = prints[order], tables[order]
         partners = join_buckets(prints, run_offsets(tables, prints & tables), max_distance)

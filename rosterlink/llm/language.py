@@ -143,7 +143,9 @@ def train_language_model(
     )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, its ``family`` and a ``score`` from 0 to 1, from each whole text alone.
 
     The score is the product of the two votes' confidence and the share of the text's letters that

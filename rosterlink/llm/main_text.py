@@ -102,7 +102,7 @@ def extract_main_text(
 
 
 def _marked_article(judged: Judged) -> Judged:
-    """The blocks of the region that the markup credibly calls the article; none if there is none."""
+    """The blocks of the region that the markup credibly calls the article, if there is one."""
     for region in (Region.ARTICLE, Region.MAIN):
         inside = [pair for pair in judged if pair[0].region >= region and not pair[0].furniture]
         usable = [block for block, label in inside if label is not Label.BAD]

@@ -78,7 +78,7 @@ def drop_near_duplicates(
     shingle_words: int = 3,
     max_distance: int = 2,
 ) -> DataFrame:
-    """The row with the lowest id of each of the :func:`near_duplicate_groups`, with all its columns.
+    """The whole row with the lowest id of each of the :func:`near_duplicate_groups`.
 
     Of rows that share that id, the one with the lowest text stays. Rows without an id go.
     """

@@ -130,7 +130,7 @@ def train_toxicity_model(
     documents_per_label: int = 5_000,
     max_cues: int = 4_096,
 ) -> ToxicityModel:
-    """Learn from at most ``documents_per_label`` whole documents labelled 1, and as many labelled 0.
+    """Learn from at most ``documents_per_label`` whole toxic documents, and as many clean ones.
 
     The two samples are weighted back to their shares of all labels. The model may use the
     ``max_cues`` features that lean most clearly to toxic documents. Null labels and null ids are
@@ -157,7 +157,7 @@ def train_toxicity_model(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, text_column: str = "text", threshold: float = 0.3
 ) -> DataFrame:
-    """Add ``score``, ``predicted`` (1 from ``threshold`` on) and ``offending``, from the text alone.
+    """Add ``score``, ``predicted`` (1 from ``threshold`` on) and ``offending``, from text alone.
 
     ``offending`` lists the sentences that a prediction of 1 rests on, as half-open spans of
     characters with their own scores. Every sentence of a long text is scored. A null or empty text

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rosterlink.llm.bucket_scan import SLACK, BucketScan
 from rosterlink.llm.tasks import column, ship_library
 from rosterlink.operators.ranking import number_rows, top_per_key
-from rosterlink.sources.scratch import ScratchScope, materialize, materialize_counted
+from rosterlink.sources.scratch import Relay, ScratchScope, materialize, materialize_counted
 
 # Below this length, every inner product fits into a signed 64-bit integer.
 _MAX_LENGTH = 3.0e9
@@ -31,7 +31,9 @@ def quantize(rows: DataFrame, vector_column: str = "embedding", scale: int = 64)
     """Replace each component x by floor(scale * x). One that is not finite becomes null."""
     vector = column(vector_column).cast("array<double>")
     return rows.withColumn(
-        vector_column, F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x * scale)))
+        vector_column, F.transform(
+            vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x * scale))
+        )
     )
 
 
@@ -64,6 +66,7 @@ def top_inner_products(
         band_size = max(1, band_components // (dimensions or 1))
         vectors = number_rows(vectors, [F.desc("length"), "id"], "place")
         best = spark.createDataFrame([], f"{_FOUND}, rank int").limit(0)
+        passes = Relay(spark)
         first, bands = 0, math.ceil(count / band_size)
         while first < bands:
             stop = min(bands, max(1, _GROWTH * first))
@@ -77,7 +80,7 @@ def top_inner_products(
             blocks = max(math.ceil(askers / band_size), min(askers, idle_cores))
             found = _search(asking, banded, blocks, range(first, stop), k)
             contenders = found.unionByName(best.drop("rank"))
-            best = materialize(
+            best = passes.advance(
                 top_per_key(contenders, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
             )
             first = stop

@@ -24,7 +24,9 @@ def test_adjacent_turns_of_one_role_are_one_message(spark):
     rows = [(1, 2, "assistant", "two"), (1, 0, "user", "😀?"), (1, 1, "assistant", "one</s>")]
     row = format_conversations(table(spark, rows, TURNS)).first()
     assert row.formatted == "<s>[ROLE]user[/ROLE]😀?</s><s>[ROLE]assistant[/ROLE]one␛e[TURN]two</s>"
-    assert [row.formatted[start : start + size] for start, size in row.loss_mask] == ["one␛e", "two"]
+    assert [
+        row.formatted[start : start + size] for start, size in row.loss_mask
+    ] == ["one␛e", "two"]
 
 
 @pytest.mark.parametrize(
@@ -58,7 +60,9 @@ def test_no_text_or_role_can_forge_a_turn(spark, template):
 
 def test_odd_long_and_repeated_rows(spark):
     long_text = "é</s>" * 200_000
-    ordered = [("user", "a"), ("user", "a"), ("user", "b"), ("", "c"), ("assistant", ""), ("x", "d")]
+    ordered = [
+        ("user", "a"), ("user", "a"), ("user", "b"), ("", "c"), ("assistant", ""), ("x", "d")
+    ]
     rows = [
         *[(1, None, "x", "d"), (1, 2, "assistant", None), (1, 1, None, "c"), (1, -5, "user", "b")],
         *[(1, -5, "user", "a")] * 2,

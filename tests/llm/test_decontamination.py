@@ -51,7 +51,9 @@ def test_verification_finds_the_closest_stretch(item, text):
 def test_walks_fall_back_into_step_after_a_shift():
     generator = np.random.default_rng(0)
     symbols = generator.integers(1, 1 << 32, size=81, dtype=np.uint32)
-    keys = Walks.draw(40, 400, 4, generator).keys(np.array([symbols[s : s + 40] for s in (0, 1, 41)]))
+    keys = Walks.draw(40, 400, 4, generator).keys(
+        np.array([symbols[s : s + 40] for s in (0, 1, 41)])
+    )
     assert (keys[:, 0] == keys[:, 1]).mean() > 0.3 and not (keys[:, 0] == keys[:, 2]).any()
 
 

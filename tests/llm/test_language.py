@@ -30,7 +30,9 @@ def model(spark):
         for seed in range(8)
     ]
     odd = [(None, None, "da"), (1, "", "it"), (2, "unlabelled", None), rows[0]]
-    return train_language_model(with_clashes(table(spark, rows + odd, LABELLED), "label", "example"))
+    return train_language_model(
+        with_clashes(table(spark, rows + odd, LABELLED), "label", "example")
+    )
 
 
 def test_related_languages_are_separated_within_their_family(spark, model):
@@ -50,12 +52,16 @@ def test_related_languages_are_separated_within_their_family(spark, model):
 
 
 def test_odd_long_and_repeated_rows(spark, model):
-    opening, rest = (prose(n, 1, syllables=SYLLABLES[c]) for n, c in ((2_000, "it"), (90_000, "sv")))
+    opening, rest = (
+        prose(n, 1, syllables=SYLLABLES[c]) for n, c in ((2_000, "it"), (90_000, "sv"))
+    )
     rows = [(1, None), (2, ""), (3, "12 + 3 😀"), (4, "привет"), (None, "zio"), (None, "zio")]
     docs = with_clashes(table(spark, [*rows, (5, f"{opening} {rest}")]), "score", "lang_pred")
     found = identify_languages(docs, model).select("doc_id", "lang_pred", F.col("score") > 0.5)
     expected = [(1, "und"), (2, "und"), (3, "und"), (None, "it"), (None, "it"), (5, "sv")]
-    assert bag(found.where("doc_id IS DISTINCT FROM 4")) == bag((*e, e[1] != "und") for e in expected)
+    assert bag(
+        found.where("doc_id IS DISTINCT FROM 4")
+    ) == bag((*e, e[1] != "und") for e in expected)
     assert identify_languages(docs.where("doc_id = 4"), model).first().score == 0
     assert identify_languages(table(spark, []), model).collect() == []
 

@@ -39,7 +39,8 @@ PAGES = {
     ),
     "marked article": (
         f"<div>{PROSE}</div><article><header><h1>Flood</h1>by A. Writer</header><p>{KEYWORDS}"
-        f'<div class="ad">Buy</div><p>Hi.<div class="ad">Buy</div><h3>See also</h3>{LINKS}</article>',
+        '<div class="ad">Buy</div><p>Hi.<div class="ad">Buy</div>'
+        f"<h3>See also</h3>{LINKS}</article>",
         f"Flood {KEYWORDS} Hi.",
     ),
     "teaser": (f"<article><p>Next</p></article>{LINKS}<div><p>{PROSE}</p></div>", PROSE),

@@ -75,7 +75,9 @@ def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
 
 def test_documents_of_one_topic_share_their_sequences(spark):
     rows = [(n, f"topic{n % 30} topic{n % 30} the word{n}") for n in range(600)]
-    pieces = pack_by_retrieval(table(spark, rows), DEFINITION, 32, shard_characters=60_000).collect()
+    pieces = pack_by_retrieval(
+        table(spark, rows), DEFINITION, 32, shard_characters=60_000
+    ).collect()
     sequences = grouped(pieces, "sequence_id", "offset").values()
     assert len({piece.sequence_id >> 32 for piece in pieces}) == 3
     assert mean(len({piece.doc_id % 30 for piece in own}) == 1 for own in sequences) > 0.8
@@ -89,7 +91,9 @@ def test_every_token_of_odd_long_and_copied_texts_is_placed_once(spark):
         assert b"".join(piece.ids for piece in own) == packed_ids(texts.pop(doc_id))
         assert {piece.doc_tokens for piece in own} == {sum(piece.length for piece in own)}
     assert not texts
-    sizes = [sum(p.length for p in own) for own in grouped(pieces, "sequence_id", "offset").values()]
+    sizes = [
+        sum(p.length for p in own) for own in grouped(pieces, "sequence_id", "offset").values()
+    ]
     copies_by_shard = Counter(piece.sequence_id >> 32 for piece in pieces if piece.doc_id > 20)
     assert max(sizes) == 64 and sum(size < 64 for size in sizes) <= len(copies_by_shard)
     assert max(copies_by_shard.values()) < 200

@@ -29,14 +29,18 @@ def lowest_reachable(nodes, edges):
 
 
 def close_pairs(prints, distance):
-    return [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
+    return [(a, b) for a, b in combinations(prints, 2) if (
+        prints[a] ^ prints[b]
+    ).bit_count() <= distance]
 
 
 def crowd(seed, count):
     """Fingerprints a few bits from one centre, some of them differing only in its lowest bits."""
     choose = random.Random(seed)
     centre = choose.getrandbits(63)
-    flips = (choose.sample(range(choose.choice((12, 63))), choose.randint(0, 6)) for _ in range(count))
+    flips = (
+        choose.sample(range(choose.choice((12, 63))), choose.randint(0, 6)) for _ in range(count)
+    )
     return sorted({centre ^ sum(1 << bit for bit in bits) for bits in flips})
 
 

@@ -41,7 +41,9 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
 
 def test_sentences_combine_by_noisy_or(spark, model):
     docs = table(spark, [(n, "grobnak. " * n + "calm. " * (2 - n)) for n in range(3)])
-    none, one, two = (1 - row.score for row in score_toxicity(docs, model).orderBy("doc_id").collect())
+    none, one, two = (
+        1 - row.score for row in score_toxicity(docs, model).orderBy("doc_id").collect()
+    )
     assert two < one < none and two / one == pytest.approx(one / none)
 
 
