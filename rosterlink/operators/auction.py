@@ -30,7 +30,7 @@ from rosterlink.operators.assignment import (
     with_block_totals,
 )
 from rosterlink.operators.skew import lookup
-from rosterlink.sources.scratch import Relay, ScratchScope, materialize_measured, measure
+from rosterlink.sources.scratch import Relay, ScratchScope, materialize, measure
 
 _log = logging.getLogger(__name__)
 
@@ -51,9 +51,9 @@ def near_best_assignment(graph: BlockGraph, quality: float, lowest_score: float)
             links, total, ceiling = _auction(graph, quality, step)
             if total >= quality * ceiling:
                 break
-        simple, sums = materialize_measured(graph.two_pass_links(), total=F.sum("score"))
-        if (sums["total"] or 0) > total:
-            links = simple
+        simple = graph.two_pass_links()
+        if (measure(simple, total=F.sum("score"))["total"] or 0) > total:
+            links = materialize(simple)
         left_over = graph.without(links, Relay(graph.members.sparkSession))
         return scope.keep(links.unionByName(stable_assignment(left_over)))
 
@@ -65,11 +65,11 @@ def _auction(graph: BlockGraph, quality: float, step: float) -> tuple[DataFrame,
     with its ``score`` and ``price``, and a bound on their ``gain``.
     """
     spark = graph.members.sparkSession
-    passes, options = Relay(spark), graph.left
+    passes, options, goods = Relay(spark), graph.left, graph.right
     sold = graph.no_links().withColumns({"price": F.lit(0.0), "gain": F.lit(0.0)})
     owns, owners_worth, ceiling = F.col("right_id").isNotNull(), 0.0, math.inf
     for attempt in count():
-        market = _market(graph, options, sold, attempt)
+        market = _market(graph, options, _priced(goods, sold), attempt)
         state = passes.advance(_highest_bids(sold, _bids(graph, market, step, attempt)))
         sums = measure(
             state,
@@ -86,21 +86,21 @@ def _auction(graph: BlockGraph, quality: float, step: float) -> tuple[DataFrame,
         if sums["total"] >= quality * ceiling or not sums["free"]:
             return sold.select("left_id", "right_id", "score"), sums["total"], ceiling
         options = graph.left.join(state.where(~owns), "left_id", "semi")
+        goods = lookup(graph.right, options.select("block").distinct(), ["block"], "semi")
 
 
-def _market(graph: BlockGraph, options: DataFrame, sold: DataFrame, attempt: int) -> DataFrame:
+def _priced(goods: DataFrame, sold: DataFrame) -> DataFrame:
+    return goods.join(sold.select("right_id", "price"), "right_id", "left").selectExpr(
+        "right_id AS id", "block", "coalesce(price, 0D) AS price", "price IS NOT NULL AS owned"
+    )
+
+
+def _market(graph: BlockGraph, options: DataFrame, goods: DataFrame, attempt: int) -> DataFrame:
     """The goods of the bidders' blocks, and each bidder in their most gainful block.
 
     A bidder has the gain that they ``wished`` for there, and the ``limit`` on the price at which
     another block would be as good.
     """
-    goods = (
-        lookup(graph.right, options.select("block").distinct(), ["block"], "semi")
-        .join(sold.select("right_id", "price"), "right_id", "left")
-        .selectExpr(
-            "right_id AS id", "block", "coalesce(price, 0D) AS price", "price IS NOT NULL AS owned"
-        )
-    )
     members = options.selectExpr("true AS is_left", "left_id AS id", "block", "score").unionByName(
         goods.withColumn("is_left", F.lit(False)), allowMissingColumns=True
     )
