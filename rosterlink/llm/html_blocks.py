@@ -54,13 +54,17 @@ class Region(IntEnum):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An open element, with what it inherits from those around it."""
+    """An element, with what it inherits from those around it.
+
+    ``block`` is the nearest block element, itself included, and ``parent`` the nearest around it.
+    ``furniture`` is the nearest element that its markup calls a menu, an advert or the like.
+    """
 
     tag: str
     block: Element | None = None
     parent: Element | None = None
     region: Region = Region.PAGE
-    furniture: bool = False
+    furniture: Element | None = None
     header: bool = False
     silent: bool = False
     link: bool = False
@@ -75,7 +79,7 @@ class Block:
     tag: str
     parent: Element | None
     region: Region
-    furniture: bool
+    furniture: Element | None
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -113,14 +117,16 @@ class _BlockReader(HTMLParser):
             outer.block,
             outer.block,
             max(outer.region, region),
-            furniture or (outer.furniture and tag != "main"),
+            None if tag == "main" else outer.furniture,
             header or (outer.header and tag != "main"),
             silent or outer.silent,
             outer.link or (tag == "a" and any(name == "href" for name, _ in attributes)),
         )
+        if furniture:
+            element.furniture = element
         if tag in _BLOCK_TAGS:
             element.block = element
-        elif element.furniture != outer.furniture:
+        elif element.furniture is not outer.furniture:
             self._end_block()
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -133,7 +139,7 @@ class _BlockReader(HTMLParser):
         while True:
             outer, element = self._open[-2:]
             if not element.silent:
-                if element.block is element or element.furniture != outer.furniture:
+                if element.block is element or element.furniture is not outer.furniture:
                     self._end_block()
             self._open_tags[self._open.pop().tag] -= 1
             if element.tag == tag:
@@ -160,7 +166,7 @@ class _BlockReader(HTMLParser):
             text, element = " ".join(words), self._open[-1]
             tag, region = element.block.tag, element.region
             is_headline = tag == "h1" and region > Region.PAGE
-            furniture = element.furniture or (element.header and not is_headline)
+            furniture = element if element.header and not is_headline else element.furniture
             density = self._linked / (len(text) - len(words) + 1)
             self.blocks.append(Block(text, density, tag, element.block.parent, region, furniture))
         self._pieces, self._linked = [], 0

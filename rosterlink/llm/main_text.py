@@ -3,18 +3,20 @@
 See Pomikalek, "Removing Boilerplate and Duplicate Content from Web Corpora", 2011. The first pass
 judges each block by its length, link density and stop-word density. The second lets the blocks
 that it left undecided follow their nearest decided neighbours. Markup is evidence for both: a
-block inside a menu or advert is bad, and the edge of a marked article is a good neighbour.
+block inside a menu or advert is bad, as is one outside the element that holds the article, and the
+edge of that element is a good neighbour.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rosterlink.llm.html_blocks import Block, Region, blocks_of
+from rosterlink.llm.html_blocks import Block, Element, Region, blocks_of
 from rosterlink.llm.tasks import table_of, with_text_columns
 from rosterlink.llm.texts import as_bytes
 
@@ -59,10 +61,10 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def main_text(self, html: str) -> str:
-        blocks = blocks_of(html)
+        blocks = _unwrapped(blocks_of(html))
         judged = list(zip(blocks, map(self.label, blocks)))
         marked = _marked_article(judged)
-        kept = _inherit(marked, Label.GOOD) if marked else _inherit(_with_seed(judged), Label.BAD)
+        kept = _inherit(marked, Label.GOOD) if marked else _inherit(*_unmarked_article(judged))
         return " ".join(block.text for block in kept)
 
     def label(self, block: Block) -> Label:
@@ -101,6 +103,20 @@ def extract_main_text(
     return with_text_columns(pages, html_column, extract, _EXTRACT)
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """A form or division that holds the headline and most of the text wraps the page, whatever
+    its name suggests, and is no furniture."""
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.furniture] += len(block.text) * (1 - block.link_density)
+    wrapper = max(sizes, key=sizes.get, default=None)
+    own = [block for block in blocks if block.furniture is wrapper]
+    if wrapper and wrapper.tag in ("div", "form") and any(block.tag == "h1" for block in own):
+        for block in own:
+            block.furniture = None
+    return blocks
+
+
 def _marked_article(judged: Judged) -> Judged:
     """The blocks of the region that the markup credibly calls the article, if there is one."""
     for region in (Region.ARTICLE, Region.MAIN):
@@ -114,6 +130,40 @@ def _marked_article(judged: Judged) -> Judged:
     return []
 
 
+def _unmarked_article(judged: Judged) -> tuple[Judged, Label]:
+    """The blocks of the least element that holds a headline and the largest run of sibling blocks,
+    and what its edges count as. Without a headline, that is the whole page."""
+    usable, sizes = [block for block, label in judged if label is not Label.BAD], Counter()
+    for block in usable:
+        sizes[block.parent] += len(block.text) * (block.tag not in _HEADINGS)
+    around_text = _lineage(max(sizes, key=sizes.get, default=None))
+    holders = _nearest_among(around_text, [block.parent for block, _ in judged])
+    level = min((holders[b.parent] for b in usable if b.tag == "h1"), default=len(around_text))
+    inside = [pair for pair in judged if holders[pair[0].parent] <= level]
+    if level == 0 and len(inside) < len(judged):
+        return [pair for pair in inside if not pair[0].furniture], Label.GOOD
+    return _with_seed(inside), Label.BAD
+
+
+def _lineage(element: Element | None) -> list[Element | None]:
+    line = [element]
+    while line[-1]:
+        line.append(line[-1].parent)
+    return line
+
+
+def _nearest_among(lineage: list[Element | None], elements: list[Element | None]) -> dict:
+    """For each element, the place in ``lineage`` of the nearest one that holds it."""
+    places = {element: place for place, element in enumerate(lineage)}
+    for element in elements:
+        passed = []
+        while element not in places:
+            passed.append(element)
+            element = element.parent
+        places.update(dict.fromkeys(passed, places[element]))
+    return places
+
+
 def _with_seed(judged: Judged) -> Judged:
     """On a page without a good block, the longest undecided one counts as good."""
     undecided = [block for block, label in judged if label is not Label.BAD]

@@ -43,6 +43,19 @@ PAGES = {
         f"<h3>See also</h3>{LINKS}</article>",
         f"Flood {KEYWORDS} Hi.",
     ),
+    "nameless notice and comments": (
+        f"<div><p>{MEDIUM}</p></div><div><div><h1>Flood</h1><p>{PROSE}<p>{KEYWORDS}<ul><li>End</ul>"
+        f"</div><div><h3>Replies</h3><div><p>{PROSE}</div><div><p>{PROSE}</div></div></div>",
+        f"Flood {PROSE} {KEYWORDS} End",
+    ),
+    "headline apart from its text": (
+        f"<div><div><h1>Flood</h1></div><div><p>{PROSE}<p>Ok.</div></div><div><p>{MEDIUM}</div>",
+        f"Flood {PROSE} Ok.",
+    ),
+    "a form around the whole page": (
+        f'<form>{LINKS}<h1>Flood</h1><p>{PROSE}</p><div class="ad">{MEDIUM}</div></form>',
+        f"Flood {PROSE}",
+    ),
     "teaser": (f"<article><p>Next</p></article>{LINKS}<div><p>{PROSE}</p></div>", PROSE),
     "names that only look like furniture": (
         '<body class="sidebar"><form><main><div class="has-sidebar shadow">Hi.</div></main></form>',
@@ -78,7 +91,7 @@ _SOUP = "<p> </p> <article> </article> <nav> <a href> </a> <svg> <li> <![ <!-- <
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*_SOUP, " ", "\n", "." * 80])))
+@given(st.lists(st.sampled_from([*_SOUP, "<h1>", "<form>", "<div>", " ", "\n", "." * 80])))
 def test_any_markup_gives_single_spaced_text(pieces):
     text = BlockRules().main_text("".join(pieces))
     assert text == " ".join(text.split())
