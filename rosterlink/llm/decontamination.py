@@ -71,7 +71,7 @@ def find_benchmark_items(
         raise ValueError("need 0 <= max_edit_share < 0.5, 0 < recall <= 1 and min_words > 0")
     docs = docs.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    items = items.where(F.length("text") >= min_words)
+    items = items.where(F.length("text") >= min_words).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts = math.ceil(size / part_bytes)
 
