@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import product
 from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -71,7 +71,7 @@ def format_conversations(
     trained_role: str = "assistant",
     turns_per_segment: int = 256,
 ) -> DataFrame:
-    """Rows of ``conv_id``, ``segment``, ``formatted`` and ``loss_mask``, from rows of turns.
+    """Rows of ``conv_id``, ``segment``, ``n_segments``, ``formatted`` and ``loss_mask``.
 
     The input has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The mask
     lists the ``start`` (from 0) and ``length``, in characters, of each text of ``trained_role``.
@@ -86,14 +86,19 @@ def format_conversations(
     numbered = F.floor(F.col("turn").cast("decimal(19, 0)") / turns_per_segment).cast("long")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     turn = F.struct("turn", role.alias("role"), text.alias("text"))
+    segment = F.coalesce(numbered, F.lit((1 << 63) - 1))
+    key = F.struct("conv_id", segment.alias("segment")).alias("key")
+    n_segments = F.count("*").over(Window.partitionBy("key.conv_id"))
+    counts = turns.select(key).distinct().withColumn("n_segments", n_segments)
     return (
-        turns.groupBy("conv_id", F.coalesce(numbered, F.lit((1 << 63) - 1)).alias("segment"))
+        turns.groupBy(key)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .join(counts, "key")
         .withColumn("messages", _merge_adjacent(F.col("turns")))
         .withColumn("pieces", F.flatten(F.transform("messages", _writer(template, trained_role))))
         .select(
-            "conv_id",
-            "segment",
+            "key.*",
+            "n_segments",
             F.array_join("pieces.text", "").alias("formatted"),
             _trained_spans(F.col("pieces")).alias("loss_mask"),
         )

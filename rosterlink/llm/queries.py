@@ -154,31 +154,34 @@ def piece_manifest(pieces: DataFrame) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, and digest what reads back from each text and its loss mask.
 
-    A SHA-256 cannot be put together from parts, so this last step needs a conversation in one row.
+    A SHA-256 cannot be put together from parts, so the few conversations with several segments are
+    gathered for this last step.
     """
     formatted = F.col("formatted")
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = F.struct(
         "segment",
         F.array_join(lines, "").alias("lines"),
         F.array_join(masked_texts(formatted, F.col("loss_mask")), "").alias("trained"),
     )
-    trained = F.array_join("segments.trained", "")
-    return (
-        format_conversations(turns)
-        .withColumn("turns", parse_turns(formatted))
+    measures = {"n_turns": F.size("turns"), "formatted_chars": F.length(formatted)}
+    segments = format_conversations(turns).withColumn("turns", parse_turns(formatted))
+    whole = segments.where("n_segments = 1").select(
+        "conv_id",
+        F.array(read_back).alias("segments"),
+        *(measure.cast("long").alias(name) for name, measure in measures.items()),
+    )
+    gathered = (
+        segments.where("n_segments > 1")
         .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(read_back)).alias("segments"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("segments.lines", ""), 256).alias("turns_sha256"),
-            F.length(trained).cast("long").alias("loss_chars"),
-            F.sha2(trained, 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+        .agg(F.sort_array(F.collect_list(read_back)), *map(F.sum, measures.values()))
+    )
+    trained = F.array_join("segments.trained", "")
+    return whole.union(gathered).select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("segments.lines", ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars",
     )
