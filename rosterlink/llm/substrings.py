@@ -92,7 +92,7 @@ def remove_repeated_passages(
 
     repeats = passes.sketch.repeats(
         by_block.applyInArrow(lambda block: passes.count(block), from_arrow_schema(SPARSE_SKETCH))
-    )
+    ).repartition("block")
     passages = by_block.cogroup(repeats.groupBy("block")).applyInArrow(
         lambda block, answers: passes.quote(block, answers), from_arrow_schema(_PASSAGES)
     )
@@ -101,7 +101,8 @@ def remove_repeated_passages(
         F.explode("positions").alias("position"),
         "windows",
     )
-    verdicts = repeats.unionByName(firsts, allowMissingColumns=True)
+    # A union keeps the partitioning that its inputs share, so the repeats are not shuffled again.
+    verdicts = repeats.unionByName(firsts.repartition("block"), allowMissingColumns=True)
     result = by_block.cogroup(verdicts.groupBy("block")).applyInArrow(
         lambda block, told: passes.cut(block, told),
         from_arrow_schema(_RESULT).add(blocks.schema["others"]),

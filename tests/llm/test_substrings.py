@@ -95,4 +95,5 @@ def test_the_query_equals_its_statement_and_shuffles_the_texts_once(spark, sampl
     assert bag(result) == bag(expected)
     assert any(row[2] for row in expected)
     plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert len(re.findall(r"- Exchange .*REPARTITION_BY_COL", plan)) == 1
+    # One shuffle each brings the texts, the repeats and the first occurrences to their blocks.
+    assert plan.count("- Exchange hashpartitioning(block") == 3
