@@ -48,6 +48,23 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of true flags. The last flag must be false."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False))
+    return edges[0::2].copy(), edges[1::2].copy()
+
+
+def leading_bytes(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
+    """The first ``width`` bytes of each span, filled up with zeros, as a row of 64-bit integers."""
+    windows = np.ndarray(len(data) + 1, f"V{width}", np.pad(data, (0, width)), strides=1)
+    masks = (np.tri(width + 1, width, -1, np.uint8) * 0xFF).view(np.uint64)
+    rows = windows[starts].view(np.uint64).reshape(-1, width // 8)
+    rows &= masks.take(lengths, axis=0, mode="clip")
+    return rows
+
+
 def places_in_runs(offsets: np.ndarray) -> np.ndarray:
     """For each element, how many others stand before it in its run."""
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))

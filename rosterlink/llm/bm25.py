@@ -14,9 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.llm.arrays import offsets_of, owners, places_in_runs, ranges, run_offsets
+from rosterlink.llm.arrays import (
+    GOLDEN,
+    leading_bytes,
+    offsets_of,
+    owners,
+    places_in_runs,
+    ranges,
+    run_offsets,
+    scramble,
+    true_runs,
+)
 from rosterlink.llm.tasks import column, ship_library
-from rosterlink.llm.texts import Terms, slices
+from rosterlink.llm.texts import as_bytes, slices
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 K1 = 1.2
@@ -24,7 +34,10 @@ B = 0.75
 
 # Document frequencies are kept for this many classes of terms, which bounds their size.
 _FREQUENCY_SLOTS = 1 << 20
-_DOCUMENTS, _TERMS, _CHARACTERS = range(_FREQUENCY_SLOTS, _FREQUENCY_SLOTS + 3)
+_DOCUMENTS, _TERMS, _BYTES = range(_FREQUENCY_SLOTS, _FREQUENCY_SLOTS + 3)
+
+# A term is a run of ASCII letters in either case, digits, and characters beyond ASCII.
+_TERM_BYTES = bytes(code * (code > 0x7F or chr(code).isalnum()) for code in range(256)).lower()
 
 # A term and the number of a text share one 64-bit integer, so that one sort groups both.
 _TERM_BITS = 40
@@ -44,13 +57,13 @@ class TermCounts:
     def of(texts: pa.Array | pa.ChunkedArray) -> TermCounts:
         entries, counts, lengths, rows_before = [], [], [], 0
         for part in slices(texts):
-            found = Terms(part)
-            rows = (owners(found.offsets) + rows_before).view(np.uint64)
-            occurrences = np.sort(rows << _TERM_BITS | found.hashes >> _ROW_BITS)
+            hashes, offsets = _term_hashes(as_bytes(part))
+            rows = (owners(offsets) + rows_before).view(np.uint64)
+            occurrences = np.sort(rows << _TERM_BITS | hashes >> _ROW_BITS)
             runs = run_offsets(occurrences)
             entries.append(occurrences[runs[:-1]])
             counts.append(np.diff(runs).astype(np.float32))
-            lengths.append(np.diff(found.offsets))
+            lengths.append(np.diff(offsets))
             rows_before += len(part)
         entries = np.concatenate(entries)
         rows = (entries >> _TERM_BITS).astype(np.int32)
@@ -58,13 +71,23 @@ class TermCounts:
         return TermCounts(rows, terms, np.concatenate(counts), np.concatenate(lengths))
 
 
+def _term_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the length and first 16 bytes of every term, and where each text's terms start."""
+    folded = np.frombuffer(b" ".join([*texts, b""]).translate(_TERM_BYTES), np.uint8)
+    starts, ends = true_runs(folded != 0)
+    lengths = ends - starts
+    heads = leading_bytes(folded, starts, lengths, 16)
+    hashes = scramble((heads[:, 1] * GOLDEN + lengths.view(np.uint64)) * GOLDEN + heads[:, 0])
+    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+
+
 @dataclass(frozen=True)
 class CorpusStatistics:
     """Counts over every document, in a fixed 8 MB. Terms of one hash class share a frequency."""
 
     documents: int
     terms: int
-    characters: int
+    text_bytes: int
     frequencies: np.ndarray
 
     @staticmethod
@@ -77,7 +100,7 @@ class CorpusStatistics:
             .agg(F.sum("count").alias("count"))
             .toArrow()
         )
-        counts = np.zeros(_CHARACTERS + 1, np.int64)
+        counts = np.zeros(_BYTES + 1, np.int64)
         counts[sums["slot"].to_numpy()] = sums["count"].to_numpy()
         return CorpusStatistics(*counts[_DOCUMENTS:].tolist(), counts[:_FREQUENCY_SLOTS])
 
@@ -91,14 +114,14 @@ class CorpusStatistics:
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_CHARACTERS + 1, np.int64)
+    counts = np.zeros(_BYTES + 1, np.int64)
     for batch in batches:
         for texts in slices(batch.column(0)):
             found = TermCounts.of(texts)
             np.add.at(counts, found.terms & _FREQUENCY_SLOTS - 1, 1)
             counts[_DOCUMENTS] += len(texts)
             counts[_TERMS] += found.lengths.sum()
-            counts[_CHARACTERS] += pc.sum(pc.utf8_length(texts)).as_py() or 0
+            counts[_BYTES] += pc.sum(pc.binary_length(texts)).as_py() or 0
     slots = np.flatnonzero(counts)
     yield pa.record_batch({"slot": slots.astype(np.int32), "count": counts[slots]})
 

@@ -23,7 +23,6 @@ from rosterlink.llm.tasks import column, table_of, with_text_columns
 from rosterlink.llm.texts import binary_array, slices
 from rosterlink.llm.vocabulary import encoder_for
 
-_ENCODED_BYTES = 2 << 20
 _OVERHEAD_PER_DOCUMENT = 256
 _TOPICS_PER_SHARD = 8
 _SEQUENCE_BITS = 32
@@ -49,7 +48,7 @@ def pack_by_retrieval(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shard_characters: int = 4 << 20,
+    shard_bytes: int = 4 << 20,
     query_terms: int = 32,
 ) -> DataFrame:
     """Cut the documents' tokens into pieces, and place every piece in a sequence.
@@ -57,10 +56,10 @@ def pack_by_retrieval(
     ``tokenizer`` is the content of a ``tokenizers`` file. A document is its ids followed by
     ``end_id``. The document that opens a sequence is its seed, and the seed's best unused BM25
     neighbours fill the rest. The one that overflows is cut and seeds the next sequence, so only
-    the last sequence of a shard, about ``shard_characters`` of text, is short.
+    the last sequence of a shard, about ``shard_bytes`` of text, is short.
 
     There is a row for each piece: ``doc_id``, ``start`` and ``length`` within the document's
-    ``doc_tokens``, the ``ids`` as little-endian 32-bit integers, and ``sequence_id`` and ``offset``.
+    ``doc_tokens``, the ``ids`` as little-endian 32-bit integers, ``sequence_id`` and ``offset``.
     Sequence ids are not consecutive. Other input columns are ignored.
 
     A null or empty text is the end id alone. A long text runs over as many sequences as it needs.
@@ -75,8 +74,8 @@ def pack_by_retrieval(
     )
     statistics = CorpusStatistics.of(docs, "text")
     corpus = docs.sparkSession.sparkContext.broadcast(statistics)
-    size = statistics.characters + _OVERHEAD_PER_DOCUMENT * statistics.documents
-    shards = max(1, math.ceil(size / shard_characters))
+    size = statistics.text_bytes + _OVERHEAD_PER_DOCUMENT * statistics.documents
+    shards = max(1, math.ceil(size / shard_bytes))
 
     # A topic has no more documents than its term has holders, so this splits every hot one.
     most_per_topic = max(1, statistics.documents // (shards * _TOPICS_PER_SHARD))
@@ -100,7 +99,9 @@ def pack_by_retrieval(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """A row per sequence: its padded ``ids``, ``n_tokens`` and the ``boundaries`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
@@ -131,9 +132,9 @@ def _topics(texts: pa.Array, corpus: CorpusStatistics) -> pa.Table:
 
 
 def _encode(texts: pa.ChunkedArray, tokenizer: bytes, end_id: int) -> list[np.ndarray]:
-    tokens = []
-    for part in slices(texts, _ENCODED_BYTES):
-        ids, offsets = encoder_for(tokenizer).encode(part)
+    encoder, tokens = encoder_for(tokenizer), []
+    for part in slices(texts):
+        ids, offsets = encoder.encode(part)
         ends = offsets[1:] + np.arange(1, len(offsets))
         tokens += np.split(np.insert(ids, offsets[1:], end_id), ends[:-1])
     return tokens

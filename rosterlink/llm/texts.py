@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rosterlink.llm.arrays import SpanHasher, offsets_of
+from rosterlink.llm.arrays import SpanHasher, offsets_of, true_runs
 
 # Arrays with one entry per character stay within the processor's cache at this size.
 SLICE_BYTES = 1 << 18
@@ -68,7 +67,7 @@ class Words:
     def __init__(self, texts: list[bytes]):
         raw = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
         inside = (raw != SPACE) & (raw - np.uint8(0x09) > 0x0D - 0x09)
-        raw_starts, raw_ends = _runs_of(inside)
+        raw_starts, raw_ends = true_runs(inside)
         inside[raw_ends] = True
         self.spaced = raw[inside]
         self.starts = offsets_of(raw_ends - raw_starts + 1)
@@ -94,7 +93,7 @@ class Terms:
     def __init__(self, texts: pa.Array):
         self.codes, self.text_starts = code_points(texts)
         self._folded = fold(self.codes, "LMN")
-        self.starts, self.ends = _runs_of(self._folded != 0)
+        self.starts, self.ends = true_runs(self._folded != 0)
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self.hash_spans = SpanHasher(self._folded)
         self.hashes = self.hash_spans(self.starts, self.ends)
@@ -126,40 +125,3 @@ def _folding(categories: str) -> np.ndarray:
         [ord(c.lower()[0]) if unicodedata.category(c)[0] in categories else 0 for c in characters],
         np.uint32,
     )
-
-
-def _runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the runs of true flags. The last flag must be false."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False))
-    return edges[0::2].copy(), edges[1::2].copy()
-
-
-class ChunkMemo:
-    """Applies a costly function to short chunks of text, once for each distinct chunk.
-
-    About ``max_bytes`` of results are remembered between calls. Beyond that the later half is
-    forgotten, because frequent chunks turn up early.
-    """
-
-    _BYTES_PER_ENTRY = 130
-    _LONGEST_REMEMBERED = 40
-
-    def __init__(
-        self, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 64 << 20
-    ):
-        self._compute = compute
-        self._max_entries = max_bytes // self._BYTES_PER_ENTRY
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, chunks: pa.Array) -> pa.Array:
-        encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, distinct))
-        new = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(new, self._compute([distinct[place] for place in new])):
-            results[place] = result
-            if len(distinct[place]) <= self._LONGEST_REMEMBERED:
-                self._known[distinct[place]] = result
-        if len(self._known) > self._max_entries:
-            self._known = dict(islice(self._known.items(), self._max_entries // 2))
-        return pa.array(results, pa.large_binary()).take(encoded.indices)

@@ -10,7 +10,7 @@ which is why the offsets of one encoding cannot answer these questions.
 from __future__ import annotations
 
 from array import array
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rosterlink.llm.arrays import offsets_of
+from rosterlink.llm.memo import ChunkMemo
 from rosterlink.llm.tasks import column, table_of, with_text_columns
-from rosterlink.llm.texts import ChunkMemo, as_bytes, binary_array, flat_array
+from rosterlink.llm.texts import as_bytes
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # No piece holds this character, so it keeps the model's leading space away from what follows.
 _FENCE = "\0"
-_SLICE_BYTES = 2 << 20
 _CACHED_CALLS = 1 << 17
 
 _TABLES = pa.schema({"prefix_tokens": pa.list_(pa.int32())})
@@ -45,7 +45,7 @@ def with_prefix_tokens(docs: DataFrame, model: bytes, text_column: str = "text")
         counts, offsets = _counter_for(model).tables(texts)
         return table_of(_TABLES, pa.ListArray.from_arrays(offsets.astype(np.int32), counts))
 
-    return with_text_columns(docs, text_column, tabulate, _TABLES, _SLICE_BYTES)
+    return with_text_columns(docs, text_column, tabulate, _TABLES)
 
 
 def tokens_in_prefix(prefix_tokens: Column, characters: Column | int) -> Column:
@@ -77,7 +77,7 @@ def count_tokens(
             fitting[row] = np.flatnonzero(counts[offsets[row] : offsets[row + 1]] <= limit)[-1]
         return table_of(_COUNTS, totals, totals > limit, fitting)
 
-    return with_text_columns(docs, text_column, answer, _COUNTS, _SLICE_BYTES)
+    return with_text_columns(docs, text_column, answer, _COUNTS)
 
 
 def truncate(docs: DataFrame, model: bytes, limit: int, text_column: str = "text") -> DataFrame:
@@ -108,23 +108,25 @@ class PrefixCounter:
         self._cuts = self._byte_pairs_in_no_piece()
         self._advance = lru_cache(_CACHED_CALLS)(self._advance)
         self._may_follow = lru_cache(_CACHED_CALLS)(self._may_follow)
-        self._memo = ChunkMemo(partial(map, self._steps))
+        self._memo = ChunkMemo(
+            lambda chunks: pa.array(list(map(self._steps, as_bytes(chunks)))), np.int16
+        )
 
     def tables(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The counts for every prefix of every text, and where each text's counts start.
 
         No token spans two bytes that stand together in no piece. Texts are cut there, and the
-        programme runs once for each distinct chunk.
+        programme runs only for the chunks that are not in a cache.
         """
         # The model puts a space before every text. Its place serves for the empty prefix.
         spaced = [b" " + text.replace(_SPACE_MARK.encode(), b" ") for text in as_bytes(texts)]
         data = np.frombuffer(b"".join(spaced), np.uint8)
         text_starts = offsets_of(list(map(len, spaced)))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        steps, chunk_offsets = flat_array(self._memo(binary_array(data, cuts)), np.int16)
+        steps, chunk_offsets = self._memo(data, cuts)
         offsets = chunk_offsets[np.searchsorted(cuts, text_starts)]
         counts = np.cumsum(steps, dtype=np.int32)
         counts -= np.repeat(counts[offsets[:-1]] - steps[offsets[:-1]], np.diff(offsets))

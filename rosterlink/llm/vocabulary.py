@@ -5,17 +5,27 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rosterlink.llm.arrays import offsets_of
-from rosterlink.llm.texts import ChunkMemo, as_bytes, binary_array, flat_array
+from rosterlink.llm.memo import ChunkMemo
+from rosterlink.llm.texts import SPACE, as_bytes, binary_array, flat_array
 
-_CHUNKS_PER_CALL = 2_000
+_CHUNKS_PER_CALL = 50
+
+# A chunk that a byte-level tokenizer does not split: one word of Latin, Greek or Cyrillic letters.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+
+# A byte that no longer token holds, and its spelling in a byte-level vocabulary.
+_FENCE, _FENCE_TOKEN = "\0", "Ā"
 
 # The last white space character of Unicode is the ideographic space.
 _WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
@@ -35,9 +45,9 @@ def read_tokenizer(file: str, folder: str | None = None) -> bytes:
 class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives, without added special tokens.
 
-    A plain byte-level BPE never joins white space to the word before it, nor a full stop or comma
-    to a letter. Texts are cut at those places, and each distinct chunk is encoded once. Any other
-    kind of tokenizer gets the whole texts.
+    A plain byte-level BPE never joins white space or punctuation to the word before it, nor a lone
+    line feed to the word after it. Texts are cut at those places, and the chunks are looked up in a
+    cache. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -49,43 +59,44 @@ class Encoder:
             vocabulary = self._tokenizer.get_vocab()
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-            self._cuts = _cuts_between_bytes()
-            self._memo = ChunkMemo(self._encode_chunks)
+            self._fence = vocabulary[_FENCE_TOKEN]
+            self._unsplitting = Tokenizer(self._tokenizer.model)
+            self._unsplitting.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+            self._memo = ChunkMemo(self._encode_chunks, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as one ``uint32`` array, and where those of each text start."""
-        encoded = as_bytes(texts)
+        encoded = as_bytes(_repaired(texts))
         if self._memo is None:
-            ids = [self._ids(text.decode(errors="replace")) for text in encoded]
+            ids = [_ids(self._tokenizer, [text.decode()]) for text in encoded]
             return np.concatenate(ids), offsets_of(list(map(len, ids)))
         data = np.frombuffer(b"".join(encoded), np.uint8)
         text_starts = offsets_of(list(map(len, encoded)))
-        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts.take(pairs)
-        after_wide = np.flatnonzero(is_cut[2:] & (pairs >= 0x8000))
-        endings = [int.from_bytes(space[-2:], "big") for space in _WIDE_SPACES]
-        is_cut[after_wide[np.isin(pairs[after_wide], endings)] + 2] = False
+        is_cut = _safe_cuts(data)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        ids, offsets = flat_array(self._memo(binary_array(data, cuts)), np.uint32)
+        ids, offsets = self._memo(data, cuts)
         return ids, offsets[np.searchsorted(cuts, text_starts)]
 
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
-        return np.array(encoding.ids, np.uint32)
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        chunks = chunks.cast(pa.string())
+        is_word = pc.match_substring_regex(chunks, _ONE_WORD).to_numpy(zero_copy_only=False)
+        parts = [
+            self._encode_words(chunks.filter(is_word)), self._encode_any(chunks.filter(~is_word))
+        ]
+        places = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words need no splitting, which is most of the cost. Fences keep them from merging."""
+        ids = _ids(self._unsplitting, [_FENCE.join([*some, ""]) for some in _in_calls(words)])
+        fences = np.flatnonzero(ids == self._fence)
+        return binary_array(np.delete(ids, fences), np.append(0, fences - np.arange(len(fences))))
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        results = []
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = [c.decode(errors="replace") for c in chunks[first : first + _CHUNKS_PER_CALL]]
-            ids = self._ids(some)
-            chunk_starts = offsets_of([len(chunk.encode()) for chunk in some])
-            offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_starts)
-            results += binary_array(ids, offsets).to_numpy(zero_copy_only=False).tolist()
-        return results
+    def _encode_any(self, chunks: pa.Array) -> pa.Array:
+        ids = _ids(self._tokenizer, _in_calls(chunks), is_pretokenized=True)
+        _, chunk_starts = flat_array(chunks, np.uint8)
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_starts))
 
 
 @lru_cache(maxsize=1)
@@ -96,6 +107,19 @@ def encoder_for(definition: bytes) -> Encoder:
     return Encoder(definition)
 
 
+def _ids(tokenizer: Tokenizer, texts: list, is_pretokenized: bool = False) -> np.ndarray:
+    ids = array("I")
+    for text in texts:
+        (encoding,) = tokenizer.encode_batch_fast([text], is_pretokenized, add_special_tokens=False)
+        ids.fromlist(encoding.ids)
+    return np.frombuffer(ids, np.uint32)
+
+
+def _in_calls(chunks: pa.Array) -> list[list[str]]:
+    texts = chunks.to_numpy(zero_copy_only=False).tolist()
+    return [texts[i : i + _CHUNKS_PER_CALL] for i in range(0, len(texts), _CHUNKS_PER_CALL)]
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
@@ -103,12 +127,13 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and [t for t in definition["model"]["vocab"] if _FENCE_TOKEN in t] == [_FENCE_TOKEN]
         and not any(
             definition["model"].get(option)
             for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
         )
         and not any(
-            re.search(r"[^!-~]|[.,]", token["content"])
+            re.search(r"[^!-~]|[A-Za-z][!-/]", token["content"])
             or token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
@@ -117,10 +142,24 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _cuts_between_bytes() -> np.ndarray:
-    """For every pair of bytes, as ``256 * first + second``, whether a text is cut between them."""
-    cuts = np.zeros((256, 256), bool)
-    cuts[0x21:, list(b" \t\r\n")] = True
-    letters = [code for code in range(0x80) if chr(code).isalnum()]
-    cuts[np.ix_(letters, list(b".,"))] = True
-    return cuts.ravel()
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place between bytes, and both ends, whether no token can span it."""
+    before, after = data[:-1], data[1:]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (before > SPACE) & ((after == SPACE) | (after == ord("\n")))
+    wide = np.flatnonzero(is_cut[2:] & (before >= 0x80) & (after >= 0x80))
+    endings = [int.from_bytes(space[-2:], "big") for space in _WIDE_SPACES]
+    is_cut[wide[np.isin(before[wide].astype(int) << 8 | after[wide], endings)] + 2] = False
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & (after >= ord("!")) & (after <= ord("/"))
+    is_cut[1:-1] |= is_cut[:-2] & (before == ord("\n")) & is_letter[1:]
+    return is_cut
+
+
+def _repaired(texts: pa.Array) -> pa.Array:
+    """The texts with a replacement character for any bytes that are not UTF-8."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in as_bytes(texts)])
+    return texts

@@ -5,12 +5,14 @@ from statistics import mean
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rosterlink.llm.bm25 import K1, B, CorpusStatistics, ShardIndex
+from rosterlink.llm.memo import ChunkMemo
 from rosterlink.llm.packing import assemble_sequences, pack_by_retrieval
 from rosterlink.llm.queries import retrieval_packing
 from rosterlink.llm.vocabulary import Encoder, encoder_for, read_tokenizer
@@ -49,15 +51,26 @@ def test_batches_encode_as_single_texts_do(file):
     ]
 
 
-_TRICKY = [*"a1.,'s \n\t\ré  　\x85\x1c", "<|endoftext|>", "ll"]
+_TRICKY = [*"aZ1.,!'s \n\n\t\ré  　\x85\x1c", "<|endoftext|>", "ll"]
 
 
-@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@settings(max_examples=2000, deadline=None, derandomize=True, database=None)
 @given(st.text(max_size=20) | st.lists(st.sampled_from(_TRICKY), max_size=25).map("".join))
 def test_cutting_into_chunks_never_changes_the_ids(text):
     assert encoder_for(DEFINITION).encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
+def test_a_full_memo_forgets_chunks_but_never_confuses_them():
+    memo = ChunkMemo(pc.binary_reverse, np.uint8, slot_bits=6)
+    for seed in range(30):
+        # The longer chunks agree in all the bytes that an entry has room for.
+        chunks = [b"\0" * (seed % 4 * 8) + word.encode() for word in words(60, seed % 3)]
+        cuts = np.cumsum([0, *map(len, chunks)])
+        values, offsets = memo(np.frombuffer(b"".join(chunks), np.uint8), cuts)
+        assert values.tobytes() == b"".join(chunk[::-1] for chunk in chunks)
+        assert offsets.tolist() == cuts.tolist()
+
+
 def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
     docs = [words(5 + n % 20, n, syllables="ka ri to") for n in range(60)]
     corpus = CorpusStatistics.of(table(spark, list(enumerate(map(" ".join, docs)))), "text")
@@ -76,7 +89,7 @@ def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
 def test_documents_of_one_topic_share_their_sequences(spark):
     rows = [(n, f"topic{n % 30} topic{n % 30} the word{n}") for n in range(600)]
     pieces = pack_by_retrieval(
-        table(spark, rows), DEFINITION, 32, shard_characters=60_000
+        table(spark, rows), DEFINITION, 32, shard_bytes=60_000
     ).collect()
     sequences = grouped(pieces, "sequence_id", "offset").values()
     assert len({piece.sequence_id >> 32 for piece in pieces}) == 3
@@ -86,7 +99,7 @@ def test_documents_of_one_topic_share_their_sequences(spark):
 def test_every_token_of_odd_long_and_copied_texts_is_placed_once(spark):
     texts = dict(enumerate([*ODD_TEXTS, prose(30_000, 1), *["the same text"] * 400]))
     docs = with_clashes(table(spark, list(texts.items())), "shard", "topic", "start")
-    pieces = pack_by_retrieval(docs, DEFINITION, 64, shard_characters=80_000).collect()
+    pieces = pack_by_retrieval(docs, DEFINITION, 64, shard_bytes=80_000).collect()
     for doc_id, own in grouped(pieces, "doc_id", "start").items():
         assert b"".join(piece.ids for piece in own) == packed_ids(texts.pop(doc_id))
         assert {piece.doc_tokens for piece in own} == {sum(piece.length for piece in own)}
@@ -97,7 +110,7 @@ def test_every_token_of_odd_long_and_copied_texts_is_placed_once(spark):
     copies_by_shard = Counter(piece.sequence_id >> 32 for piece in pieces if piece.doc_id > 20)
     assert max(sizes) == 64 and sum(size < 64 for size in sizes) <= len(copies_by_shard)
     assert max(copies_by_shard.values()) < 200
-    again = pack_by_retrieval(docs.repartition(5), DEFINITION, 64, shard_characters=80_000)
+    again = pack_by_retrieval(docs.repartition(5), DEFINITION, 64, shard_bytes=80_000)
     assert bag(again) == bag(pieces)
 
 
