@@ -12,24 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.skew import lookup
+from rosterlink.session import parts_for
 from rosterlink.sources.scratch import Relay, ScratchScope
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: int | None = None) -> DataFrame:
     """``node`` and ``component``, the lowest node connected to it, from a two-column edge list.
 
-    The lowest node of a component is left out, like any node without an edge.
+    The lowest node of a component is left out, like any node without an edge. Knowing the number
+    of ``nodes`` keeps each pass from being written as many tiny files.
     """
     one, other = (F.col(name) for name in edges.columns)
     with ScratchScope(edges.sparkSession) as scope:
         passes = Relay(edges.sparkSession)
-        edges = passes.advance(
+
+        def advance(rows: DataFrame) -> DataFrame:
+            parts = nodes and parts_for(rows.sparkSession, nodes)
+            return passes.advance(rows.coalesce(parts) if parts else rows)
+
+        edges = advance(
             edges.where(one != other)
             .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
             .distinct()
         )
         while True:
-            edges = passes.advance(_toward_lowest(edges.select("node", "parent")))
+            edges = advance(_toward_lowest(edges.select("node", "parent")))
             if edges.where("moved").isEmpty():
                 return scope.keep(edges.selectExpr("node", "parent AS component"))
 
