@@ -26,7 +26,7 @@ _ROWS_PER_GROUP = 500_000
 def hamming_links(fingerprints: DataFrame, count: int, max_distance: int) -> DataFrame:
     """Edges that connect the same fingerprints as all the pairs within ``max_distance`` would.
 
-    The input has about ``count`` distinct values in its column ``fingerprint``. Whole buckets are
+    The input has at most ``count`` distinct values in its column ``fingerprint``. Whole buckets are
     dealt to groups, and each group returns a spanning forest instead of its pairs. Up to a distance
     of 3 a table leaves out at most 24 bits, which bounds a bucket however large the corpus is.
     """

@@ -20,7 +20,8 @@ from rosterlink.llm.tasks import column, table_of, unused_name, with_text_column
 from rosterlink.llm.texts import Words, as_bytes
 from rosterlink.operators.components import connected_components
 from rosterlink.operators.skew import lookup
-from rosterlink.sources.scratch import ScratchScope, materialize, materialize_counted
+from rosterlink.session import parts_for
+from rosterlink.sources.scratch import ScratchScope, materialize
 
 _SEED = 42
 _FINGERPRINT = pa.schema({"fingerprint": pa.int64()})
@@ -57,17 +58,20 @@ def near_duplicate_groups(
     docs = docs.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
     with ScratchScope(docs.sparkSession) as scope:
         printed = scope.keep(with_fingerprints(docs, "text", shingle_words).drop("text"))
-        distinct, count = materialize_counted(
-            printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+        count = printed.count()
+        parts = parts_for(docs.sparkSession, count)
+        distinct = materialize(
+            printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).coalesce(parts)
         )
-        components = connected_components(hamming_links(distinct, count, max_distance))
+        components = connected_components(hamming_links(distinct, count, max_distance), count)
         placed = materialize(
-            distinct.join(components.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
-                "root", F.coalesce("root", "fingerprint")
-            )
+            distinct.join(components.toDF("fingerprint", "root"), "fingerprint", "left")
+            .withColumn("root", F.coalesce("root", "fingerprint"))
+            .coalesce(parts)
         )
         lowest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        named = scope.keep(lookup(placed, lowest, ["root"]).select("fingerprint", "component_id"))
+        named = lookup(placed, lowest, ["root"]).select("fingerprint", "component_id")
+        named = scope.keep(named.coalesce(parts))
     return lookup(printed, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
