@@ -44,6 +44,9 @@ def active_review_selection(
 
     They are chosen among the pairs of related names, which are those that ``learned_links`` has to
     judge. Run the job again once the verdicts are in, to choose by the model that they give.
+
+    The chosen pairs are no fair sample. They sharpen the model's decisions, but a model that has
+    seen little else gives poorer probabilities than one that learned from random pairs.
     """
     with ScratchScope(spark):
         reviewed = Reviewed.read(spark, data_dir)

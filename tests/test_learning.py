@@ -184,7 +184,7 @@ def test_equal_pairs_do_not_fill_a_batch_whatever_the_shortlist(spark):
     assert whole[1].student_id == "other"
 
 
-def test_chosen_verdicts_teach_more_than_random_ones(spark, large_dir):
+def test_chosen_verdicts_leave_fewer_wrong_decisions_than_random_ones(spark, large_dir):
     reviewed = Reviewed.read(spark, large_dir)
     hidden, held = (
         pairs.orderBy("student_id", "registry_id").toPandas()
@@ -203,9 +203,8 @@ def test_chosen_verdicts_teach_more_than_random_ones(spark, large_dir):
             weights += np.linalg.solve(curvature, slope)
         return 1 / (1 + np.exp(-asked @ weights))
 
-    def held_out_loss(revealed):
-        p = chances(revealed, held)
-        return -np.log(np.where(held.is_match, p, 1 - p)).mean()
+    def held_out_errors(revealed):
+        return np.mean((chances(revealed, held) >= 0.5) != held.is_match)
 
     rng = np.random.default_rng(0)
     start = rng.permutation(len(hidden)) < 40
@@ -225,4 +224,4 @@ def test_chosen_verdicts_teach_more_than_random_ones(spark, large_dir):
     by_chance = [
         start | hidden.index.isin(rng.choice(others, 100, replace=False)) for _ in range(20)
     ]
-    assert held_out_loss(revealed) < np.quantile(list(map(held_out_loss, by_chance)), 0.1)
+    assert held_out_errors(revealed) < np.quantile(list(map(held_out_errors, by_chance)), 0.1)
