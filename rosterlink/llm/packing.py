@@ -25,6 +25,7 @@ from rosterlink.llm.vocabulary import encoder_for
 
 _OVERHEAD_PER_DOCUMENT = 256
 _TOPICS_PER_SHARD = 8
+_SHARDS_PER_TASK = 16
 _SEQUENCE_BITS = 32
 
 _TOPIC = pa.schema({"topic": pa.int64(), "holders": pa.int64()})
@@ -77,9 +78,10 @@ def pack_by_retrieval(
     size = statistics.text_bytes + _OVERHEAD_PER_DOCUMENT * statistics.documents
     shards = max(1, math.ceil(size / shard_bytes))
 
-    # A topic has no more documents than its term has holders, so this splits every hot one.
-    most_per_topic = max(1, statistics.documents // (shards * _TOPICS_PER_SHARD))
-    parts = F.ceil(F.col("holders") / most_per_topic)
+    # A topic has no more documents than its term has holders. Each is spread as widely as if all
+    # were of its own size, so a part stays small in bytes however long its documents are.
+    own_bytes = F.zeroifnull(F.octet_length("text")).cast("double") + _OVERHEAD_PER_DOCUMENT
+    parts = F.ceil(F.col("holders") * own_bytes * _TOPICS_PER_SHARD / shard_bytes)
     shard = F.pmod(F.xxhash64("topic", F.pmod(F.xxhash64("doc_id", "text"), parts)), shards)
     routed = with_text_columns(docs, "text", lambda texts: _topics(texts, corpus.value), _TOPIC)
 
@@ -92,8 +94,11 @@ def pack_by_retrieval(
         doc_ids, tokens = members["doc_id"].take(order), [tokens[row] for row in order]
         return _pieces(doc_ids, tokens, sequence_length, first_sequence)
 
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, cores * math.ceil(shards / (cores * _SHARDS_PER_TASK)))
     return (
-        routed.select("doc_id", "text", shard.alias("shard"))
+        routed.select("doc_id", "text", shard.cast("int").alias("shard"))
+        .repartitionById(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(pack, from_arrow_schema(_PIECES))
     )

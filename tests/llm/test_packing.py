@@ -114,6 +114,26 @@ def test_every_token_of_odd_long_and_copied_texts_is_placed_once(spark):
     assert bag(again) == bag(pieces)
 
 
+def test_few_but_long_copies_are_spread_by_their_bytes(spark):
+    long_text = prose(2_000, 1)
+    rows = [*((n, long_text) for n in range(20)), *((n, f"word{n}") for n in range(20, 3_000))]
+    pieces = pack_by_retrieval(table(spark, rows), DEFINITION, shard_bytes=80_000)
+    openings = pieces.where("doc_id < 20 AND start = 0").collect()
+    copies_by_shard = Counter(piece.sequence_id >> 32 for piece in openings)
+    assert copies_by_shard.total() == 20
+    assert max(copies_by_shard.values()) * len(long_text) < 2 * 80_000
+
+
+def test_tasks_grow_with_the_shards_and_texts_are_shuffled_once(spark, capsys):
+    docs = table(spark, [(n, f"word{n}") for n in range(1_000)])
+    pieces = pack_by_retrieval(docs, DEFINITION, shard_bytes=1_000)
+    pieces.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    placed = set(pieces.selectExpr("spark_partition_id()", "sequence_id >> 32").collect())
+    assert len(placed) > 200
+    assert max(Counter(task for task, _ in placed).values()) <= 16
+
+
 def test_repeated_rows_null_ids_and_padding(spark):
     pieces = pack_by_retrieval(table(spark, [(1, "a"), (1, "a"), (None, None)]), DEFINITION, 8)
     (sequence,) = assemble_sequences(pieces, 8, pad_id=9).collect()
