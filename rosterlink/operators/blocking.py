@@ -7,8 +7,9 @@ them: ``Ada Okafor`` is in ``f:ada``, ``l:okafor`` and ``f:ada l:okafor``. The p
     Any two people who share a term are both in the block of exactly the terms they share.
 
 So questions about candidates become aggregates per block, and the work grows with the number of
-people, not with the number of pairs. A name of n terms has 2^n - 1 blocks; the rare names for which
-that is too many are dealt with in :mod:`rosterlink.operators.long_names`.
+people, not with the number of pairs. A name of n terms has 2^n - 1 blocks, so namesakes are merged
+first wherever a count or the lowest id is enough. The rare names with too many blocks are dealt
+with in :mod:`rosterlink.operators.long_names`.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from rosterlink.functions.names import shared_counts
 from rosterlink.operators.long_names import LongNames
 from rosterlink.operators.skew import lookup
+from rosterlink.session import concurrently
 from rosterlink.sources.scratch import materialize
 
 HEAD_TERMS = 8
@@ -34,26 +36,34 @@ class NameBlocks:
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, head_terms: int = HEAD_TERMS):
+        self._left, self._right, self._head_terms = left, right, head_terms
         self._long_names = LongNames(left, right, head_terms)
-        self._left_subsets = self._head_subsets(left, head_terms)
-        self._right_subsets = self._head_subsets(right, head_terms)
-        self._right_summary = self._right_subsets.groupBy("block").agg(
+        right_names = right.groupBy("terms").agg(
             F.min(right.columns[0]).alias("lowest"), F.count("*").alias("_right")
         )
+        self._right_summary = (
+            self._head_subsets(right_names)
+            .groupBy("block")
+            .agg(F.min("lowest").alias("lowest"), F.sum("_right").alias("_right"))
+        )
 
     def summarize_once(self) -> None:
         """Keep what both :meth:`offers` and :meth:`overlap_counts` need of the right side."""
-        self._right_summary = materialize(self._right_summary)
+        self._right_summary, _ = concurrently(
+            self._right.sparkSession,
+            lambda: materialize(self._right_summary),
+            self._long_names.summarize_once,
+        )
 
     @cached_property
     def left(self) -> DataFrame:
         """Each left row, once for every ``block`` that it is in."""
-        return self._long_names.add_tail_blocks(self._left_subsets, "left")
+        return self._long_names.add_tail_blocks(self._head_subsets(self._left), "left")
 
     @cached_property
     def right(self) -> DataFrame:
         """Each right row, once for every ``block`` that it is in."""
-        return self._long_names.add_tail_blocks(self._right_subsets, "right")
+        return self._long_names.add_tail_blocks(self._head_subsets(self._right), "right")
 
     def per_left_member(self, per_block: DataFrame) -> DataFrame:
         """Join every left member to the few rows that its block has in ``per_block``."""
@@ -63,13 +73,14 @@ class NameBlocks:
         """Join every right member to the few rows that its block has in ``per_block``."""
         return _join_blocks(self.right, per_block)
 
-    def offers(self) -> DataFrame:
-        """Left rows, each with the ``lowest`` id among some candidates that share at least
-        ``last_shared`` and ``first_shared`` terms with it. Every candidate is among those of an
-        offer for exactly what it shares."""
-        in_heads = _join_blocks(self._left_subsets, self._right_summary.select("block", "lowest"))
+    def offers(self, people: DataFrame) -> DataFrame:
+        """Some or all left rows, each with the ``lowest`` id among some candidates that share at
+        least ``last_shared`` and ``first_shared`` terms with it. Every candidate is among those of
+        an offer for exactly what it shares."""
+        lowest = self._right_summary.select("block", "lowest")
+        in_heads = _join_blocks(self._head_subsets(people), lowest)
         counted = in_heads.select("*", *shared_counts(F.col("block"))).drop("block")
-        return self._long_names.add_tail_offers(counted)
+        return self._long_names.add_tail_offers(counted, people)
 
     def overlap_counts(self, by: Sequence[str]) -> DataFrame:
         """The exact number of ``pairs`` per ``last_shared``, ``first_shared`` and left ``by``.
@@ -78,7 +89,8 @@ class NameBlocks:
         a and b terms. Inverting that sum (inclusion and exclusion) turns block sizes into counts
         in which every pair occurs once.
         """
-        left = self._left_subsets.groupBy("block", *by).agg(F.count("*").alias("_left"))
+        names = self._left.groupBy("terms", *by).agg(F.count("*").alias("_left"))
+        left = self._head_subsets(names).groupBy("block", *by).agg(F.sum("_left").alias("_left"))
         meetings = (
             _join_blocks(left, self._right_summary.select("block", "_right"))
             .groupBy(*by, *shared_counts(F.col("block")))
@@ -92,9 +104,9 @@ class NameBlocks:
             .where("pairs > 0")
         )
 
-    def _head_subsets(self, people: DataFrame, head_terms: int) -> DataFrame:
+    def _head_subsets(self, people: DataFrame) -> DataFrame:
         """One row per non-empty subset of a head; the bits of a counter choose the terms."""
-        chosen = (f"if(_bits & {1 << i} > 0, _head[{i}], NULL)" for i in range(head_terms))
+        chosen = (f"if(_bits & {1 << i} > 0, _head[{i}], NULL)" for i in range(self._head_terms))
         return (
             people.withColumn("_head", self._long_names.head("terms"))
             .withColumn("_bits", F.expr("explode(sequence(0, shiftleft(1, size(_head)) - 1))"))

@@ -70,12 +70,16 @@ class LongNames:
         added = lookup(long_named, blocks, _PART, "inner")
         return members.unionByName(added.select(*members.columns))
 
-    def add_tail_offers(self, offers: DataFrame) -> DataFrame:
-        """Add, to the offers for what heads share, those for all that names share."""
+    def summarize_once(self) -> None:
+        """Keep the overlaps of long names, which both offers and counts need."""
+        if self._any:
+            self._tail_overlaps = materialize(self._tail_overlaps)
+
+    def add_tail_offers(self, offers: DataFrame, people: DataFrame) -> DataFrame:
+        """Add, to left people's offers for what heads share, those for all that names share."""
         if not self._any:
             return offers
-        people = self._with_parts(self._people["left"])
-        added = lookup(people, self._tail_overlaps, _PART, "inner")
+        added = lookup(self._with_parts(people), self._tail_overlaps, _PART, "inner")
         return offers.unionByName(added.select(*offers.columns))
 
     def add_tail_counts(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -90,7 +94,7 @@ class LongNames:
     @cached_property
     def _tail_overlaps(self) -> DataFrame:
         """Signed ``pairs`` and the ``lowest`` right id for each left part and size of overlap."""
-        return materialize(
+        return (
             self._meetings.selectExpr(
                 "is_core",
                 "left.part",

@@ -174,14 +174,17 @@ class NameMatcher:
 
     def picks(self) -> DataFrame:
         """Each left row's best candidate: both ids and ``match_score``."""
-        left_id, right_id = self._ids
-        score = self.spec.score(F.col("last_shared"), F.col("first_shared"))
-        offers = self.blocks.offers().select(left_id, F.col("lowest").alias(right_id), score)
-        return best_per(offers, left_id, right_id)
+        return self._picks_of(self.left)
 
     def links(self) -> DataFrame:
-        """The result of :func:`resolve_one_to_one` on all candidates."""
-        return best_per(self.picks(), self.spec.right_id, self.spec.left_id)
+        """The result of :func:`resolve_one_to_one` on all candidates.
+
+        Namesakes pick alike and the lowest id beats the others, so only that one has to pick.
+        """
+        left_id, right_id = self._ids
+        by_name = self.left.groupBy("terms", "last_tokens", "first_tokens")
+        picks = self._picks_of(by_name.agg(F.min(left_id).alias(left_id)))
+        return best_per(picks, right_id, left_id)
 
     def right_picks(self) -> DataFrame:
         """Each right row's best candidate, whatever that left row would prefer."""
@@ -246,6 +249,12 @@ class NameMatcher:
             .select(*self._ids, self.spec.score(F.col("last_shared"), F.col("first_shared")))
         )
 
+    def _picks_of(self, people: DataFrame) -> DataFrame:
+        left_id, right_id = self._ids
+        score = self.spec.score(F.col("last_shared"), F.col("first_shared"))
+        offers = self.blocks.offers(people).select(left_id, F.col("lowest").alias(right_id), score)
+        return best_per(offers, left_id, right_id)
+
     def _by_term(self) -> tuple[DataFrame, DataFrame]:
         """Both sides with one row per ``term``, and a 64-bit Bloom filter of the other terms."""
         others = F.expr(

@@ -117,6 +117,15 @@ def test_blocks_answer_as_if_all_pairs_were_listed(
     assert bag(matcher.top_candidates(4)) == bag(ranked)
 
 
+def test_only_the_first_namesake_has_to_pick(spark):
+    left = brute_force.random_people("S", 40, seed=1) + [("U1", "Ko Ko", "Li"), ("U2", "Ko", "Li")]
+    left += [(f"{prefix}{i}", *name) for prefix in "RT" for i, *name in left[:30:2]]
+    right = brute_force.random_people("V", 50, seed=2) + [("W", "Ko", "Li")]
+    picks = brute_force.best_of(brute_force.scored_pairs(left, right), 0)
+    links = name_matcher(spark, left, right, head_terms=3).links()
+    assert bag(links) == bag(brute_force.best_of(picks, 1))
+
+
 def test_many_long_names_are_linked_without_moving_their_pairs(spark, monkeypatch):
     monkeypatch.setattr(long_names, "_BROADCAST_BYTES", 0)
     rng, tokens = random.Random(0), [f"t{number}" for number in range(200)]
