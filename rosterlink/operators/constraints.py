@@ -68,6 +68,14 @@ def conform(rows: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
 
 def valid_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows without any :func:`row_faults`, with the declared columns in their types."""
+    return typed_rows(rows, spec).where("is_valid").drop("is_valid")
+
+
+def typed_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """All rows in the declared types, with ``is_valid`` for those without :func:`row_faults`.
+
+    A value that cannot be converted becomes null.
+    """
     conversions = _conversions(rows, spec)
     converted = {name: F.col(f"_converted.{name}") for name in conversions}
     tests = [
@@ -79,7 +87,7 @@ def valid_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     together = F.struct(*(value.alias(name) for name, value in conversions.items()))
     return (
         rows.withColumn("_converted", F.explode_outer(F.array(together)))
-        .where(~reduce(or_, tests).eqNullSafe(True))
+        .withColumn("is_valid", ~reduce(or_, tests).eqNullSafe(True))
         .withColumns(converted)
         .drop("_converted")
     )

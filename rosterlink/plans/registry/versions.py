@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlink.admissions import LATEST_REGISTRY, STAGED_VERSIONS
 from rosterlink.catalog import job
-from rosterlink.operators.constraints import refused, screen_staging, valid_rows
-from rosterlink.operators.ranking import number_rows
+from rosterlink.operators.constraints import refused, screen_staging, typed_rows, valid_rows
+from rosterlink.operators.ranking import greatest_per_key, number_rows
 from rosterlink.operators.versions import Versioning
 from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
-from rosterlink.sources.scratch import materialize
+from rosterlink.sources.scratch import ScratchScope, materialize
 from rosterlink.sources.warehouse import Warehouse
 
 VERSIONING = Versioning(
@@ -44,12 +45,19 @@ def quarantine_versions(warehouse: Warehouse, staging: DataFrame, label: str | N
 
 
 def write_snapshot(warehouse: Warehouse, staging: DataFrame, label: str | None = None) -> DataFrame:
-    """Write the table ``latest_registry`` and quarantine the invalid versions."""
-    snapshot, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.keyed(LATEST_REGISTRY).replace(latest_versions(staging), label),
-        lambda: quarantine_versions(warehouse, staging, label),
-    )
+    """Write the table ``latest_registry`` and quarantine the invalid versions.
+
+    Staging is read once, and only the rows that go to one of the two tables are kept in between.
+    """
+    with ScratchScope(warehouse.spark):
+        kept = materialize(_latest_or_invalid(staging))
+        latest = kept.where("invalid IS NULL")
+        invalid = kept.where("invalid IS NOT NULL").select("invalid.*")
+        snapshot, _ = concurrently(
+            warehouse.spark,
+            lambda: warehouse.keyed(LATEST_REGISTRY).replace(latest, label),
+            lambda: quarantine_versions(warehouse, invalid, label),
+        )
     return snapshot
 
 
@@ -82,3 +90,15 @@ def latest_registry(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     staging = read_input(spark, data_dir, "registry_staging")
     return write_snapshot(Warehouse(spark, output_dir), staging)
+
+
+def _latest_or_invalid(staging: DataFrame) -> DataFrame:
+    """The :func:`latest_versions`, and a row for each ``invalid`` one, which holds it as staged."""
+    whole = staging.withColumn("staged", F.struct(*staging.columns))
+    typed = typed_rows(STAGED_VERSIONS.project(whole, "source_row", "staged"), LATEST_REGISTRY)
+    invalid = F.when(~F.col("is_valid"), F.col("staged"))
+    # An invalid row is a group of its own, so it neither beats a version nor is beaten.
+    grouped = typed.withColumns({"invalid": invalid, "apart": invalid["source_row"]})
+    return greatest_per_key(
+        grouped.drop("staged", "is_valid"), [VERSIONING.key, "apart"], [VERSIONING.rank()]
+    ).drop("apart")

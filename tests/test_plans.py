@@ -22,10 +22,8 @@ def plan_of(capsys):
     return explained
 
 
-@pytest.mark.parametrize(
-    "name", ["matched_report", "scored_pairs", "token_block_sizes", "overlapping_programs"]
-)
-def test_no_step_compares_all_rows_or_runs_python(spark, sample_dir, plan_of, name):
+def steps_of(spark, data_dir, name):
+    """Everything that a job writes, and lastly its result."""
     steps, start_writing = [], DataFrameWriter.__init__
 
     def note(writer, rows):
@@ -33,7 +31,15 @@ def test_no_step_compares_all_rows_or_runs_python(spark, sample_dir, plan_of, na
         start_writing(writer, rows)
 
     with patch.object(DataFrameWriter, "__init__", note):
-        steps.append(all_jobs()[name](spark, sample_dir))
+        steps.append(all_jobs()[name](spark, data_dir))
+    return steps
+
+
+@pytest.mark.parametrize(
+    "name", ["matched_report", "scored_pairs", "token_block_sizes", "overlapping_programs"]
+)
+def test_no_step_compares_all_rows_or_runs_python(spark, sample_dir, plan_of, name):
+    steps = steps_of(spark, sample_dir, name)
     assert len(steps) > 1
     for step in steps:
         assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", plan_of(step))
@@ -59,6 +65,14 @@ def test_latest_versions_prune_parse_once_and_reduce_before_shuffling(spark, sam
     assert plan.count("try_cast(") == 3
 
 
+def test_the_snapshot_and_its_quarantine_share_one_scan(spark, sample_dir, plan_of):
+    steps = steps_of(spark, sample_dir, "latest_registry")
+    (scan,) = (rows for rows in steps if "registry_staging" in "".join(rows.inputFiles()))
+    plan = plan_of(scan)
+    assert "partial_max_by" in plan
+    assert plan.count("try_cast(") == 3
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).selectExpr("id", "id % 3 AS key")
     assert "row_number(), 5, Partial" in plan_of(top_per_key(rows, ["key"], ["id"], 5, "n"))
