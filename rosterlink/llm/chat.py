@@ -45,6 +45,9 @@ class ChatTemplate:
             if overlap or sum(one in marker for marker in self._markers) > 1:
                 raise ValueError(f"the marker {one!r} cannot be told from its surroundings")
 
+    def heading(self, role: Column) -> Column:
+        return F.concat(F.lit(self.open_message), self.escaped(role), F.lit(self.close_role))
+
     def escaped(self, text: Column) -> Column:
         for control, code in self._codes:
             text = F.replace(text, F.lit(control), F.lit(code))
@@ -71,13 +74,15 @@ def format_conversations(
     trained_role: str = "assistant",
     turns_per_segment: int = 256,
 ) -> DataFrame:
-    """Rows of ``conv_id``, ``segment``, ``n_segments``, ``formatted`` and ``loss_mask``.
+    """Each conversation as ``formatted`` text with a ``loss_mask``, in one or more rows.
 
     The input has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The mask
     lists the ``start`` (from 0) and ``length``, in characters, of each text of ``trained_role``.
 
-    Each range of ``turns_per_segment`` turn numbers is a segment with a row of its own, so that no
-    task gathers a huge conversation. The segments of a conversation, in order, are its whole text.
+    Each range of ``turns_per_segment`` turn numbers is a ``segment``, one of ``n_segments``, with a
+    row of its own, so that no task gathers a huge conversation. Joined in order, the segments give
+    the same text whatever their size. One that begins inside a message has that message's role as
+    ``open_role``, which is otherwise null.
 
     A null text or role is empty, and an empty turn is kept. Rows with the same turn number are all
     kept, ordered by role and text. Those without a number come last, in a segment of their own.
@@ -85,28 +90,36 @@ def format_conversations(
     """
     numbered = F.floor(F.col("turn").cast("decimal(19, 0)") / turns_per_segment).cast("long")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    turn = F.struct("turn", role.alias("role"), text.alias("text"))
     segment = F.coalesce(numbered, F.lit((1 << 63) - 1))
     key = F.struct("conv_id", segment.alias("segment")).alias("key")
-    n_segments = F.count("*").over(Window.partitionBy("key.conv_id"))
-    counts = turns.select(key).distinct().withColumn("n_segments", n_segments)
+    keyed = turns.select(key, "turn", role.alias("role"), text.alias("text"))
     return (
-        turns.groupBy(key)
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .join(counts, "key")
+        keyed.groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+        .join(_surroundings(keyed), "key")
         .withColumn("messages", _merge_adjacent(F.col("turns")))
         .withColumn("pieces", F.flatten(F.transform("messages", _writer(template, trained_role))))
         .select(
             "key.*",
             "n_segments",
+            "open_role",
             F.array_join("pieces.text", "").alias("formatted"),
             _trained_spans(F.col("pieces")).alias("loss_mask"),
         )
     )
 
 
-def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The ``role`` and ``text`` of every turn of a formatted text, as they were before merging."""
+def parse_turns(
+    formatted: Column, template: ChatTemplate = ChatTemplate(), open_role: Column | None = None
+) -> Column:
+    """The ``role`` and ``text`` of every turn of a formatted text, as they were before merging.
+
+    To read a segment by itself, give its ``open_role``.
+    """
+    if open_role is not None:
+        rest = F.substr(formatted, F.lit(len(template.next_turn) + 1))
+        reopened = F.concat(template.heading(open_role), rest)
+        formatted = F.when(open_role.isNull(), formatted).otherwise(reopened)
 
     def turns_of(halves: Column) -> Column:
         role = template.unescaped(F.substr(halves[0], F.lit(len(template.open_message) + 1)))
@@ -130,6 +143,27 @@ def masked_texts(
     )
 
 
+def _surroundings(keyed: DataFrame) -> DataFrame:
+    """Each segment's ``n_segments`` and ``open_role``, and whether its last message ``runs_on``.
+
+    The windows see one short row per segment, and no text.
+    """
+    conversation = Window.partitionBy("key.conv_id")
+    in_order = conversation.orderBy("key.segment")
+    first, last = F.col("first.role"), F.col("last.role")
+    speaker = F.struct("turn", "role")
+    return (
+        keyed.groupBy("key")
+        .agg(F.min(speaker).alias("first"), F.max(speaker).alias("last"))
+        .select(
+            "key",
+            F.count("*").over(conversation).alias("n_segments"),
+            F.when(F.lag(last).over(in_order) == first, first).alias("open_role"),
+            F.lead(first).over(in_order).eqNullSafe(last).alias("runs_on"),
+        )
+    )
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Fold sorted turns into messages, each with a ``role`` and its ``texts``."""
 
@@ -153,17 +187,19 @@ def _writer(template: ChatTemplate, trained_role: str) -> Callable[[Column], Col
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
-    def write(message: Column) -> Column:
-        role = template.escaped(message["role"])
-        head = F.concat(F.lit(template.open_message), role, F.lit(template.close_role))
+    def write(message: Column, number: Column) -> Column:
+        opens = (number > 0) | F.col("open_role").isNull()
+        closes = (number < F.size("messages") - 1) | ~F.col("runs_on")
+        head = template.heading(message["role"])
+        tail = F.when(closes, template.close_message).otherwise("")
         turns = F.transform(
             message["texts"],
             lambda text, place: F.array(
-                piece(F.when(place == 0, head).otherwise(template.next_turn)),
+                piece(F.when(opens & (place == 0), head).otherwise(template.next_turn)),
                 piece(template.escaped(text), message["role"] == trained_role),
             ),
         )
-        return F.concat(F.flatten(turns), F.array(piece(F.lit(template.close_message))))
+        return F.concat(F.flatten(turns), F.array(piece(tail)))
 
     return write
 

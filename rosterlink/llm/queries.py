@@ -165,7 +165,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.array_join(masked_texts(formatted, F.col("loss_mask")), "").alias("trained"),
     )
     measures = {"n_turns": F.size("turns"), "formatted_chars": F.length(formatted)}
-    segments = format_conversations(turns).withColumn("turns", parse_turns(formatted))
+    parsed = parse_turns(formatted, open_role=F.col("open_role"))
+    segments = format_conversations(turns).withColumn("turns", parsed)
     whole = segments.where("n_segments = 1").select(
         "conv_id",
         F.array(read_back).alias("segments"),

@@ -84,6 +84,24 @@ def test_a_huge_conversation_is_formatted_in_segments_without_python(spark, caps
     assert "Python" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("turns_per_segment", [1, 2, 5])
+def test_messages_are_merged_across_segments(spark, turns_per_segment):
+    roles = random.Random(0).choices(["user", "assistant", "</s>"], [2, 3, 2], k=60)
+    talk = [(role, f"[TURN]{turn}" * (turn % 3)) for turn, role in enumerate(roles)]
+    turns = table(spark, [(1, 2 * turn, *said) for turn, said in enumerate(talk)], TURNS)
+    formatted = F.col("formatted")
+    segments = format_conversations(turns, turns_per_segment=turns_per_segment).select(
+        "segment",
+        formatted,
+        parse_turns(formatted, open_role=F.col("open_role")),
+        masked_texts(formatted, F.col("loss_mask")),
+    )
+    _, texts, parsed, trained = zip(*sorted(segments.collect()))
+    assert "".join(texts) == format_conversations(turns).first().formatted
+    assert sum(parsed, []) == talk
+    assert sum(trained, []) == [text for role, text in talk if role == "assistant"]
+
+
 @pytest.mark.parametrize(
     "change", [{"escape": "<"}, {"next_turn": "</s>"}, {"next_turn": "##"}, {"close_role": ""}]
 )
