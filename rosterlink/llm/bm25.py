@@ -19,7 +19,6 @@ from rosterlink.llm.arrays import (
     leading_bytes,
     offsets_of,
     owners,
-    places_in_runs,
     ranges,
     run_offsets,
     scramble,
@@ -129,11 +128,10 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 class ShardIndex:
     """The inverted index of one shard, which is searched with the shard's own documents.
 
-    All terms of all documents are indexed. A document asks with its ``query_terms`` heaviest terms
-    among those that another document of the shard holds too.
+    All terms of all documents are indexed. A document asks with all the terms that it shares.
     """
 
-    def __init__(self, texts: pa.ChunkedArray, corpus: CorpusStatistics, query_terms: int):
+    def __init__(self, texts: pa.ChunkedArray, corpus: CorpusStatistics):
         found = TermCounts.of(texts)
         self._size = len(texts)
         relative_lengths = found.lengths * (corpus.documents / max(corpus.terms, 1))
@@ -147,11 +145,7 @@ class ShardIndex:
         list_of = np.empty(len(by_term), np.int32)
         list_of[by_term] = owners(lists)
         list_lengths = np.diff(lists)
-        shared = np.flatnonzero(list_lengths[list_of] > 1)
-        # Positive floats are ordered like their bits, so this sorts by row, heaviest term first.
-        order = found.rows[shared].astype(np.int64) << 32 | ~weights[shared].view(np.uint32)
-        shared = shared[np.argsort(order, kind="stable")]
-        asked = shared[places_in_runs(run_offsets(found.rows[shared])) < query_terms]
+        asked = np.flatnonzero(list_lengths[list_of] > 1)
         self._list_starts, self._list_lengths = lists[list_of[asked]], list_lengths[list_of[asked]]
         self._queries = offsets_of(np.bincount(found.rows[asked], minlength=self._size)).tolist()
 

@@ -50,7 +50,6 @@ def pack_by_retrieval(
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_bytes: int = 4 << 20,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Cut the documents' tokens into pieces, and place every piece in a sequence.
 
@@ -88,7 +87,7 @@ def pack_by_retrieval(
     def pack(members: pa.Table) -> pa.Table:
         members = members.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         tokens = _encode(members["text"], tokenizer, end_id)
-        index = ShardIndex(members["text"], corpus.value, query_terms)
+        index = ShardIndex(members["text"], corpus.value)
         order = list(_greedy_order(index, list(map(len, tokens)), sequence_length))
         first_sequence = members["shard"][0].as_py() << _SEQUENCE_BITS
         doc_ids, tokens = members["doc_id"].take(order), [tokens[row] for row in order]

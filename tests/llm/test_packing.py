@@ -81,11 +81,18 @@ def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
         damping = K1 * (1 - B + B * len(doc) / mean(map(len, docs)))
         return idf * doc.count(word) * (K1 + 1) / (doc.count(word) + damping)
 
-    index = ShardIndex(pa.chunked_array([list(map(" ".join, docs[:20]))]), corpus, query_terms=32)
+    index = ShardIndex(pa.chunked_array([list(map(" ".join, docs[:20]))]), corpus)
     expected = [sum(weight(word, doc) for word in set(docs[19])) for doc in docs[:19]]
     assert index.scores(19)[:19] == pytest.approx(expected, rel=1e-5)
 
 
+def test_many_light_terms_outweigh_a_heavy_one(spark):
+    heavy, light = [f"heavy{n}" for n in range(32)], [f"light{n}" for n in range(20)]
+    texts = [" ".join(heavy * 3 + light), *heavy, " ".join(light)]
+    pieces = pack_by_retrieval(table(spark, list(enumerate(texts))), DEFINITION).collect()
+    assert [piece.doc_id for piece in grouped(pieces, "sequence_id", "offset")[0][:2]] == [0, 33]
+
+
 def test_documents_of_one_topic_share_their_sequences(spark):
     rows = [(n, f"topic{n % 30} topic{n % 30} the word{n}") for n in range(600)]
     pieces = pack_by_retrieval(
