@@ -1,4 +1,4 @@
-"""BM25 retrieval over shards of a corpus, with the term statistics of the whole corpus.
+"""BM25 indexes of the shards of a corpus, with the term statistics of the whole corpus.
 
 See Robertson and Zaragoza, "The Probabilistic Relevance Framework: BM25 and Beyond", 2009.
 """
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.llm.arrays import (
     GOLDEN,
@@ -24,8 +25,8 @@ from rosterlink.llm.arrays import (
     scramble,
     true_runs,
 )
-from rosterlink.llm.tasks import column, ship_library
-from rosterlink.llm.texts import as_bytes, slices
+from rosterlink.llm.tasks import column, ship_library, table_of
+from rosterlink.llm.texts import as_bytes, binary_array, flat_array, slices
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 K1 = 1.2
@@ -42,6 +43,16 @@ _TERM_BYTES = bytes(code * (code > 0x7F or chr(code).isalnum()) for code in rang
 _TERM_BITS = 40
 _ROW_BITS = 64 - _TERM_BITS
 
+# A term that links this share of all pairs of a query and a document is cheaper as a matrix row.
+_DENSE_SHARE = 1 / 256
+_DENSE_TERMS_AT_ONCE = 1_024
+_POSTINGS_AT_ONCE = 1 << 16
+
+TERM_COUNTS = pa.schema({"terms": pa.binary(), "counts": pa.binary(), "n_terms": pa.int64()})
+
+_INDEX_TYPES = {"keys": "i8", "terms": "i8", "lists": "i4", "rows": "i4", "weights": "f4"}
+_INDEX = pa.schema(dict.fromkeys(_INDEX_TYPES, pa.binary()))
+
 
 @dataclass(frozen=True)
 class TermCounts:
@@ -125,32 +136,101 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"slot": slots.astype(np.int32), "count": counts[slots]})
 
 
+def count_terms(texts: pa.Array) -> pa.Table:
+    """Each text's distinct ``terms``, their ``counts``, and the sum of those, ``n_terms``."""
+    found = TermCounts.of(texts)
+    offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1))
+    lists = (binary_array(values, offsets) for values in (found.terms, found.counts))
+    return table_of(TERM_COUNTS, *lists, found.lengths)
+
+
+def build_indexes(counted: DataFrame, shards: int, statistics: CorpusStatistics) -> DataFrame:
+    """A row for each :class:`ShardIndex` of rows with a unique ``key`` and :func:`count_terms`."""
+    corpus = counted.sparkSession.sparkContext.broadcast(statistics)
+    documents, all_terms = statistics.documents, statistics.terms
+    shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
+    by_shard = counted.select(shard, "key", *TERM_COUNTS.names).groupBy("shard")
+
+    def build(members: pa.Table) -> pa.Table:
+        terms, offsets = flat_array(members["terms"], np.int64)
+        counts, _ = flat_array(members["counts"], np.float32)
+        idf = corpus.value.idf(terms)
+        relative_lengths = members["n_terms"].to_numpy() * (documents / (all_terms or 1))
+        damping = np.repeat(K1 * (1 - B + B * relative_lengths), np.diff(offsets))
+        weights = idf * counts * (K1 + 1) / (counts + damping)
+        return ShardIndex.of(members["key"].to_numpy(), terms, offsets, weights).as_row()
+
+    return by_shard.applyInArrow(build, from_arrow_schema(_INDEX))
+
+
+@dataclass(frozen=True)
 class ShardIndex:
-    """The inverted index of one shard, which is searched with the shard's own documents.
+    """The inverted index of the documents with these ``keys``.
 
-    All terms of all documents are indexed. A document asks with all the terms that it shares.
+    The postings of ``terms[t]`` are the ``rows`` and ``weights`` from ``lists[t]`` on.
     """
 
-    def __init__(self, texts: pa.ChunkedArray, corpus: CorpusStatistics):
-        found = TermCounts.of(texts)
-        self._size = len(texts)
-        relative_lengths = found.lengths * (corpus.documents / max(corpus.terms, 1))
-        damping = (K1 * (1 - B + B * relative_lengths)).astype(np.float32)[found.rows]
-        weights = corpus.idf(found.terms) * found.counts * (K1 + 1) / (found.counts + damping)
-
-        by_term = np.argsort(found.terms)
-        lists = run_offsets(found.terms[by_term])
-        self._rows, self._weights = found.rows[by_term], weights[by_term]
-
-        list_of = np.empty(len(by_term), np.int32)
-        list_of[by_term] = owners(lists)
-        list_lengths = np.diff(lists)
-        asked = np.flatnonzero(list_lengths[list_of] > 1)
-        self._list_starts, self._list_lengths = lists[list_of[asked]], list_lengths[list_of[asked]]
-        self._queries = offsets_of(np.bincount(found.rows[asked], minlength=self._size)).tolist()
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document of the shard for the query of document ``seed``."""
-        query = slice(*self._queries[seed : seed + 2])
-        postings = ranges(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(self._rows[postings], self._weights[postings], self._size)
+    keys: np.ndarray
+    terms: np.ndarray
+    lists: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @staticmethod
+    def of(
+        keys: np.ndarray, terms: np.ndarray, offsets: np.ndarray, weights: np.ndarray
+    ) -> ShardIndex:
+        order = np.argsort(terms)
+        lists = run_offsets(terms[order])
+        distinct = terms[order[lists[:-1]]]
+        return ShardIndex(keys, distinct, lists, owners(offsets)[order], weights[order])
+
+    @staticmethod
+    def from_row(rows: pa.RecordBatch | pa.Table, row: int) -> ShardIndex:
+        stored = _INDEX_TYPES.items()
+        return ShardIndex(*(np.frombuffer(rows[name][row].as_py(), kind) for name, kind in stored))
+
+    def as_row(self) -> pa.Table:
+        arrays = (getattr(self, name).astype(kind) for name, kind in _INDEX_TYPES.items())
+        return table_of(_INDEX, *([values.tobytes()] for values in arrays))
+
+    def only(self, wanted: np.ndarray) -> ShardIndex:
+        """The index of the flagged documents, with their weights unchanged."""
+        if wanted.all():
+            return self
+        kept = wanted[self.rows]
+        lists, rows = offsets_of(kept)[self.lists], offsets_of(wanted)[self.rows[kept]]
+        return ShardIndex(self.keys[wanted], self.terms, lists, rows, self.weights[kept])
+
+    def scores(self, queries: ShardIndex) -> np.ndarray:
+        """The BM25 score of every document (columns) for every query (rows) of weights 1."""
+        held = np.searchsorted(self.terms, queries.terms)
+        asked = np.flatnonzero(held < len(self.terms))
+        asked = asked[self.terms[held[asked]] == queries.terms[asked]]
+        held = held[asked]
+        askers, holders = np.diff(queries.lists)[asked], np.diff(self.lists)[held].astype(np.int64)
+        scores = np.zeros((len(queries.keys), len(self.keys)))
+
+        dense = np.flatnonzero(askers * holders > _DENSE_SHARE * scores.size)
+        for first in range(0, len(dense), _DENSE_TERMS_AT_ONCE):
+            some = dense[first : first + _DENSE_TERMS_AT_ONCE]
+            scores += queries._matrix(asked[some]).T @ self._matrix(held[some])
+
+        askers[dense] = 0
+        rows = queries.rows[ranges(queries.lists[asked], askers)].astype(np.int64)
+        entries = np.sort(rows << 32 | owners(offsets_of(askers)))
+        origins, shared = (entries >> 32) * len(self.keys), entries & 0xFFFFFFFF
+        starts, lengths = self.lists[held][shared], holders[shared]
+        cuts = run_offsets(np.cumsum(lengths) // _POSTINGS_AT_ONCE)
+        for some in map(slice, cuts[:-1], cuts[1:]):
+            postings = ranges(starts[some], lengths[some])
+            cells = np.repeat(origins[some], lengths[some]) + self.rows[postings]
+            np.add.at(scores.ravel(), cells, self.weights[postings].astype(np.float64))
+        return scores
+
+    def _matrix(self, terms: np.ndarray) -> np.ndarray:
+        lengths = self.lists[terms + 1] - self.lists[terms]
+        postings = ranges(self.lists[terms], lengths)
+        matrix = np.zeros((len(terms), len(self.keys)))
+        matrix[owners(offsets_of(lengths)), self.rows[postings]] = self.weights[postings]
+        return matrix

@@ -1,15 +1,15 @@
 """Pack documents into training sequences whose documents share their rare terms.
 
 See Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization",
-2023. Choosing among *unused* neighbours is sequential, so it is done shard by shard. Documents are
-routed to shards by their most telling term, which brings likely neighbours together, and every
-shard has its own inverted index with the term statistics of the whole corpus.
+2023. Tasks rank every document's neighbours in the whole corpus. Choosing among the *unused* ones
+is sequential, so it is done in one place, on lists of document numbers. When a seed's list is used
+up, the corpus is searched again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.llm.arrays import offsets_of, run_offsets
-from rosterlink.llm.bm25 import CorpusStatistics, ShardIndex, TermCounts
+from rosterlink.llm.arrays import offsets_of
+from rosterlink.llm.bm25 import TERM_COUNTS, CorpusStatistics, build_indexes, count_terms
+from rosterlink.llm.neighbours import CorpusSearch
 from rosterlink.llm.tasks import column, table_of, with_text_columns
-from rosterlink.llm.texts import binary_array, slices
+from rosterlink.llm.texts import binary_array, flat_array
 from rosterlink.llm.vocabulary import encoder_for
+from rosterlink.sources.scratch import ScratchScope, materialize
 
 _OVERHEAD_PER_DOCUMENT = 256
-_TOPICS_PER_SHARD = 8
+_DOCUMENTS_PER_INDEX = 2_048
 _SHARDS_PER_TASK = 16
 _SEQUENCE_BITS = 32
 
-_TOPIC = pa.schema({"topic": pa.int64(), "holders": pa.int64()})
+# The lists of neighbours share this many entries. Shorter lists only need more searches.
+_LISTED_NEIGHBOURS = 1 << 25
+_LIST_LENGTHS = (16, 1_024)
+
+_ENCODED = pa.schema([("ids", pa.binary()), ("n_tokens", pa.int64()), *TERM_COUNTS])
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -55,8 +61,12 @@ def pack_by_retrieval(
 
     ``tokenizer`` is the content of a ``tokenizers`` file. A document is its ids followed by
     ``end_id``. The document that opens a sequence is its seed, and the seed's best unused BM25
-    neighbours fill the rest. The one that overflows is cut and seeds the next sequence, so only
-    the last sequence of a shard, about ``shard_bytes`` of text, is short.
+    neighbours in the whole corpus fill the rest. The one that overflows is cut and seeds the next
+    sequence. The output grows in shards of about ``shard_bytes`` of text, which choose in turns,
+    and only the last sequence of a shard is short.
+
+    The search is exact, so its time grows at least with the square of the number of documents. The
+    calling process holds a few numbers and a list of neighbours per document, but no text.
 
     There is a row for each piece: ``doc_id``, ``start`` and ``length`` within the document's
     ``doc_tokens``, the ``ids`` as little-endian 32-bit integers, ``sequence_id`` and ``offset``.
@@ -72,31 +82,48 @@ def pack_by_retrieval(
         column(id_column).cast("long").alias("doc_id"),
         column(text_column).cast("string").alias("text"),
     )
-    statistics = CorpusStatistics.of(docs, "text")
-    corpus = docs.sparkSession.sparkContext.broadcast(statistics)
-    size = statistics.text_bytes + _OVERHEAD_PER_DOCUMENT * statistics.documents
-    shards = max(1, math.ceil(size / shard_bytes))
-
-    # A topic has no more documents than its term has holders. Each is spread as widely as if all
-    # were of its own size, so a part stays small in bytes however long its documents are.
-    own_bytes = F.zeroifnull(F.octet_length("text")).cast("double") + _OVERHEAD_PER_DOCUMENT
-    parts = F.ceil(F.col("holders") * own_bytes * _TOPICS_PER_SHARD / shard_bytes)
-    shard = F.pmod(F.xxhash64("topic", F.pmod(F.xxhash64("doc_id", "text"), parts)), shards)
-    routed = with_text_columns(docs, "text", lambda texts: _topics(texts, corpus.value), _TOPIC)
+    spark = docs.sparkSession
+    encoded = materialize(
+        with_text_columns(docs, "text", lambda texts: _encode(texts, tokenizer, end_id), _ENCODED)
+        .withColumn("key", F.monotonically_increasing_id())
+        .withColumn("digest", F.xxhash64("text"))
+        .withColumn("size", F.zeroifnull(F.octet_length("text")).cast("long"))
+        .drop("text")
+    )
+    listed = encoded.select("doc_id", "digest", "key", "n_tokens", "size").toArrow()
+    listed = listed.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
+    keys, lengths = listed["key"].to_numpy(), listed["n_tokens"].to_numpy()
+    sizes = listed["size"].to_numpy() + _OVERHEAD_PER_DOCUMENT
+    shards = max(1, math.ceil(sizes.sum() / shard_bytes))
+
+    places = np.zeros(len(keys), np.int64)
+    with ScratchScope(spark):
+        count = max(shards, math.ceil(len(keys) / _DOCUMENTS_PER_INDEX))
+        indexes = materialize(build_indexes(encoded, count, CorpusStatistics.of(docs, "text")))
+        search = CorpusSearch(encoded, indexes, keys, sizes)
+        order = _greedy_order(search.best, lengths, sizes, shards, sequence_length)
+        for step, (shard, chosen) in enumerate(order):
+            places[chosen] = shard << _SEQUENCE_BITS | step
+    by_key = np.argsort(keys)
+    placement = spark.sparkContext.broadcast((keys[by_key], places[by_key]))
+
+    @F.arrow_udf("long")
+    def place_of(own: pa.Array) -> pa.Array:
+        sorted_keys, their_places = placement.value
+        return pa.array(their_places[np.searchsorted(sorted_keys, own.to_numpy())])
 
     def pack(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        tokens = _encode(members["text"], tokenizer, end_id)
-        index = ShardIndex(members["text"], corpus.value)
-        order = list(_greedy_order(index, list(map(len, tokens)), sequence_length))
+        members = members.sort_by("place")
+        ids, offsets = flat_array(members["ids"], np.uint32)
         first_sequence = members["shard"][0].as_py() << _SEQUENCE_BITS
-        doc_ids, tokens = members["doc_id"].take(order), [tokens[row] for row in order]
-        return _pieces(doc_ids, tokens, sequence_length, first_sequence)
+        tokens = np.split(ids, offsets[1:-1])
+        return _pieces(members["doc_id"], tokens, sequence_length, first_sequence)
 
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     tasks = min(shards, cores * math.ceil(shards / (cores * _SHARDS_PER_TASK)))
     return (
-        routed.select("doc_id", "text", shard.cast("int").alias("shard"))
+        encoded.select("doc_id", "ids", place_of("key").alias("place"))
+        .withColumn("shard", F.shiftright("place", _SEQUENCE_BITS).cast("int"))
         .repartitionById(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(pack, from_arrow_schema(_PIECES))
@@ -121,43 +148,60 @@ def assemble_sequences(
     )
 
 
-def _topics(texts: pa.Array, corpus: CorpusStatistics) -> pa.Table:
-    """Each text's term of the highest count times rarity, of those that other texts hold too."""
-    found = TermCounts.of(texts)
-    holders = corpus.frequency(found.terms)
-    weights = found.counts * corpus.idf(found.terms) * (holders > 1)
-    runs = run_offsets(found.rows)
-    heaviest = np.repeat(np.maximum.reduceat(weights, runs[:-1]), np.diff(runs))
-    best = np.flatnonzero(weights == heaviest)
-    best = best[run_offsets(found.rows[best])[:-1]]
-    topics, topic_holders = np.full(len(texts), -1), np.full(len(texts), corpus.documents)
-    topics[found.rows[best]], topic_holders[found.rows[best]] = found.terms[best], holders[best]
-    return table_of(_TOPIC, topics, topic_holders)
-
-
-def _encode(texts: pa.ChunkedArray, tokenizer: bytes, end_id: int) -> list[np.ndarray]:
-    encoder, tokens = encoder_for(tokenizer), []
-    for part in slices(texts):
-        ids, offsets = encoder.encode(part)
-        ends = offsets[1:] + np.arange(1, len(offsets))
-        tokens += np.split(np.insert(ids, offsets[1:], end_id), ends[:-1])
-    return tokens
-
-
-def _greedy_order(index: ShardIndex, lengths: list[int], sequence_length: int) -> Iterator[int]:
-    """The documents of a shard in the order in which they enter its sequences."""
-    used = np.zeros(len(lengths), bool)
-    scores = np.zeros(len(lengths))
-    filled = 0
-    for _ in lengths:
-        chosen = int(scores.argmax())
-        yield chosen
-        used[chosen] = True
-        opens_sequence = filled == 0 or filled + lengths[chosen] > sequence_length
-        filled = (filled + lengths[chosen]) % sequence_length
-        if opens_sequence:
-            scores = index.scores(chosen)
-        scores[used] = -1
+def _encode(texts: pa.Array, tokenizer: bytes, end_id: int) -> pa.Table:
+    ids, offsets = encoder_for(tokenizer).encode(texts)
+    ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    counted = count_terms(texts).columns
+    return table_of(_ENCODED, binary_array(ids, offsets), np.diff(offsets), *counted)
+
+
+def _greedy_order(
+    search: Callable[[np.ndarray, np.ndarray, int], dict[int, np.ndarray]],
+    lengths: np.ndarray,
+    sizes: np.ndarray,
+    shards: int,
+    sequence_length: int,
+) -> Iterator[tuple[int, int]]:
+    """Each document's shard and number, in the order in which they are chosen.
+
+    The first unused entry of a list is the best unused document of the corpus, however old the list
+    is. A shard whose seed has no such entry waits for the next search.
+    """
+    unused, left = np.ones(len(lengths), bool), len(lengths)
+    share = math.ceil(sizes.sum() / shards)
+    seeds, filled, room = {}, [0] * shards, [share] * shards
+    lists, depth = {}, 0
+    while left:
+        active = [shard for shard in range(shards) if room[shard] > 0]
+        # Any unused document may become a seed, so lists that are running low are renewed too.
+        possible = [*np.flatnonzero(unused).tolist(), *(seeds[s] for s in active if s in seeds)]
+        earlier, lists = lists, {}
+        for seed in possible:
+            best = earlier.pop(seed, None)
+            if best is not None and len(best := best[unused[best]]) > depth // 8:
+                lists[seed] = best
+        earlier.clear()
+        depth = int(np.clip(_LISTED_NEIGHBOURS // left, *_LIST_LENGTHS))
+        lists |= search(np.array([seed for seed in possible if seed not in lists]), unused, depth)
+
+        while active and left:
+            choosing, active = active, []
+            for shard in choosing:
+                # The shards open with the lowest numbers, before any of them chooses by score.
+                best = lists[seeds[shard]] if shard in seeds else np.arange(shard, shard + 1)[:left]
+                best = best[unused[best]]
+                if not len(best):
+                    continue
+                chosen = int(best[0])
+                yield shard, chosen
+                unused[chosen], left = False, left - 1
+                if filled[shard] == 0 or filled[shard] + lengths[chosen] > sequence_length:
+                    seeds[shard] = chosen
+                filled[shard] = (filled[shard] + lengths[chosen]) % sequence_length
+                # One huge text leaves its shard room for the neighbours that follow it.
+                room[shard] -= min(sizes[chosen], share / 2)
+                if room[shard] > 0:
+                    active.append(shard)
 
 
 def _pieces(

@@ -11,10 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rosterlink.llm.bm25 import K1, B, CorpusStatistics, ShardIndex
+from rosterlink.llm.bm25 import K1, B, CorpusStatistics, ShardIndex, build_indexes, count_terms
 from rosterlink.llm.memo import ChunkMemo
 from rosterlink.llm.packing import assemble_sequences, pack_by_retrieval
 from rosterlink.llm.queries import retrieval_packing
+from rosterlink.llm.tasks import ship_library
+from rosterlink.llm.texts import flat_array
 from rosterlink.llm.vocabulary import Encoder, encoder_for, read_tokenizer
 from tests.llm.support import ODD_TEXTS, prose, stored, table, with_clashes, words
 from tests.support import bag
@@ -41,6 +43,21 @@ def grouped(pieces, key, place):
     return groups
 
 
+def scores_of(spark, texts, query, shards):
+    """The score of each text, from the index of its own shard."""
+    ship_library(spark)
+    counted = count_terms(pa.array(texts)).append_column("key", pa.array(range(len(texts))))
+    corpus = CorpusStatistics.of(table(spark, list(enumerate(texts))), "text")
+    indexes = build_indexes(spark.createDataFrame(counted), shards, corpus).toArrow()
+    terms, offsets = flat_array(count_terms(pa.array([query]))["terms"], np.int64)
+    queries = ShardIndex.of(np.zeros(1), terms, offsets, np.ones(len(terms)))
+    scores = np.zeros(len(texts))
+    for row in range(len(indexes)):
+        index = ShardIndex.from_row(indexes, row)
+        scores[index.keys] = index.scores(queries)[0]
+    return scores
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_batches_encode_as_single_texts_do(file):
     definition, texts = read_tokenizer(file), [*ODD_TEXTS, prose(5_000, 1)]
@@ -73,7 +90,6 @@ def test_a_full_memo_forgets_chunks_but_never_confuses_them():
 
 def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
     docs = [words(5 + n % 20, n, syllables="ka ri to") for n in range(60)]
-    corpus = CorpusStatistics.of(table(spark, list(enumerate(map(" ".join, docs)))), "text")
     holders = Counter(word for doc in docs for word in set(doc))
 
     def weight(word, doc):
@@ -81,9 +97,9 @@ def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
         damping = K1 * (1 - B + B * len(doc) / mean(map(len, docs)))
         return idf * doc.count(word) * (K1 + 1) / (doc.count(word) + damping)
 
-    index = ShardIndex(pa.chunked_array([list(map(" ".join, docs[:20]))]), corpus)
+    scores = scores_of(spark, list(map(" ".join, docs)), " ".join(docs[19]), shards=3)
     expected = [sum(weight(word, doc) for word in set(docs[19])) for doc in docs[:19]]
-    assert index.scores(19)[:19] == pytest.approx(expected, rel=1e-5)
+    assert scores[:19] == pytest.approx(expected, rel=1e-5)
 
 
 def test_many_light_terms_outweigh_a_heavy_one(spark):
@@ -93,6 +109,22 @@ def test_many_light_terms_outweigh_a_heavy_one(spark):
     assert [piece.doc_id for piece in grouped(pieces, "sequence_id", "offset")[0][:2]] == [0, 33]
 
 
+@pytest.mark.parametrize("list_length", [8, 1_024])
+def test_seeds_take_the_best_unused_documents_of_all_shards(spark, monkeypatch, list_length):
+    monkeypatch.setattr("rosterlink.llm.packing._LIST_LENGTHS", (1, list_length), raising=False)
+    # Of three topics, each has a seed and 11 texts that hold ever more of the seed's 12 words.
+    rows = [
+        (3 * n + t, " ".join(f"{topic if w < (n or 12) else 'z'}{w}" for w in range(12)))
+        for n in range(12)
+        for t, topic in enumerate("abc")
+    ]
+    pieces = pack_by_retrieval(table(spark, rows), DEFINITION, shard_bytes=4_000).collect()
+    sequences = grouped(pieces, "sequence_id", "offset").values()
+    assert sorted([piece.doc_id for piece in own] for own in sequences) == [
+        [t, *range(33 + t, t, -3)] for t in range(3)
+    ]
+
+
 def test_documents_of_one_topic_share_their_sequences(spark):
     rows = [(n, f"topic{n % 30} topic{n % 30} the word{n}") for n in range(600)]
     pieces = pack_by_retrieval(
