@@ -5,44 +5,26 @@ See Robertson and Zaragoza, "The Probabilistic Relevance Framework: BM25 and Bey
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.llm.arrays import (
-    GOLDEN,
-    leading_bytes,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
-    scramble,
-    true_runs,
-)
-from rosterlink.llm.tasks import column, ship_library, table_of
-from rosterlink.llm.texts import as_bytes, binary_array, flat_array, slices
+from rosterlink.llm.arrays import SpanHasher, offsets_of, owners, ranges, run_offsets, true_runs
+from rosterlink.llm.tasks import table_of
+from rosterlink.llm.texts import as_bytes, binary_array, flat_array
+from rosterlink.sources.scratch import materialize
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 K1 = 1.2
 B = 0.75
 
-# Document frequencies are kept for this many classes of terms, which bounds their size.
-_FREQUENCY_SLOTS = 1 << 20
-_DOCUMENTS, _TERMS, _BYTES = range(_FREQUENCY_SLOTS, _FREQUENCY_SLOTS + 3)
-
 # A term is a run of ASCII letters in either case, digits, and characters beyond ASCII.
 _TERM_BYTES = bytes(code * (code > 0x7F or chr(code).isalnum()) for code in range(256)).lower()
 
-# A term and the number of a text share one 64-bit integer, so that one sort groups both.
-_TERM_BITS = 40
-_ROW_BITS = 64 - _TERM_BITS
-
 # A term that links this share of all pairs of a query and a document is cheaper as a matrix row.
 _DENSE_SHARE = 1 / 256
 _DENSE_TERMS_AT_ONCE = 1_024
@@ -64,78 +46,22 @@ class TermCounts:
     lengths: np.ndarray
 
     @staticmethod
-    def of(texts: pa.Array | pa.ChunkedArray) -> TermCounts:
-        entries, counts, lengths, rows_before = [], [], [], 0
-        for part in slices(texts):
-            hashes, offsets = _term_hashes(as_bytes(part))
-            rows = (owners(offsets) + rows_before).view(np.uint64)
-            occurrences = np.sort(rows << _TERM_BITS | hashes >> _ROW_BITS)
-            runs = run_offsets(occurrences)
-            entries.append(occurrences[runs[:-1]])
-            counts.append(np.diff(runs).astype(np.float32))
-            lengths.append(np.diff(offsets))
-            rows_before += len(part)
-        entries = np.concatenate(entries)
-        rows = (entries >> _TERM_BITS).astype(np.int32)
-        terms = (entries & (1 << _TERM_BITS) - 1).view(np.int64)
-        return TermCounts(rows, terms, np.concatenate(counts), np.concatenate(lengths))
+    def of(texts: pa.Array) -> TermCounts:
+        hashes, offsets = _term_hashes(as_bytes(texts))
+        terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
+        entries, counts = np.unique(owners(offsets) << 32 | numbers, return_counts=True)
+        held = terms[entries & 0xFFFFFFFF]
+        return TermCounts(entries >> 32, held, counts.astype(np.float32), np.diff(offsets))
 
 
 def _term_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of the length and first 16 bytes of every term, and where each text's terms start."""
+    """A 64-bit hash of every term, and where each text's terms start."""
     folded = np.frombuffer(b" ".join([*texts, b""]).translate(_TERM_BYTES), np.uint8)
     starts, ends = true_runs(folded != 0)
-    lengths = ends - starts
-    heads = leading_bytes(folded, starts, lengths, 16)
-    hashes = scramble((heads[:, 1] * GOLDEN + lengths.view(np.uint64)) * GOLDEN + heads[:, 0])
+    hashes = SpanHasher(folded)(starts, ends)
     return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
 
 
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """Counts over every document, in a fixed 8 MB. Terms of one hash class share a frequency."""
-
-    documents: int
-    terms: int
-    text_bytes: int
-    frequencies: np.ndarray
-
-    @staticmethod
-    def of(docs: DataFrame, text_column: str) -> CorpusStatistics:
-        ship_library(docs.sparkSession)
-        sums = (
-            docs.select(column(text_column))
-            .mapInArrow(_count_partition, "slot int, count long")
-            .groupBy("slot")
-            .agg(F.sum("count").alias("count"))
-            .toArrow()
-        )
-        counts = np.zeros(_BYTES + 1, np.int64)
-        counts[sums["slot"].to_numpy()] = sums["count"].to_numpy()
-        return CorpusStatistics(*counts[_DOCUMENTS:].tolist(), counts[:_FREQUENCY_SLOTS])
-
-    def frequency(self, terms: np.ndarray) -> np.ndarray:
-        """At most how many documents hold each term."""
-        return np.minimum(self.frequencies[terms & _FREQUENCY_SLOTS - 1], self.documents)
-
-    def idf(self, terms: np.ndarray) -> np.ndarray:
-        holders = self.frequency(terms).astype(np.float32)
-        return np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
-
-
-def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_BYTES + 1, np.int64)
-    for batch in batches:
-        for texts in slices(batch.column(0)):
-            found = TermCounts.of(texts)
-            np.add.at(counts, found.terms & _FREQUENCY_SLOTS - 1, 1)
-            counts[_DOCUMENTS] += len(texts)
-            counts[_TERMS] += found.lengths.sum()
-            counts[_BYTES] += pc.sum(pc.binary_length(texts)).as_py() or 0
-    slots = np.flatnonzero(counts)
-    yield pa.record_batch({"slot": slots.astype(np.int32), "count": counts[slots]})
-
-
 def count_terms(texts: pa.Array) -> pa.Table:
     """Each text's distinct ``terms``, their ``counts``, and the sum of those, ``n_terms``."""
     found = TermCounts.of(texts)
@@ -144,23 +70,33 @@ def count_terms(texts: pa.Array) -> pa.Table:
     return table_of(TERM_COUNTS, *lists, found.lengths)
 
 
-def build_indexes(counted: DataFrame, shards: int, statistics: CorpusStatistics) -> DataFrame:
+def build_indexes(counted: DataFrame, shards: int) -> DataFrame:
     """A row for each :class:`ShardIndex` of rows with a unique ``key`` and :func:`count_terms`."""
-    corpus = counted.sparkSession.sparkContext.broadcast(statistics)
-    documents, all_terms = statistics.documents, statistics.terms
+    documents, all_terms = counted.agg(F.count("*"), F.sum("n_terms")).first()
     shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
     by_shard = counted.select(shard, "key", *TERM_COUNTS.names).groupBy("shard")
 
-    def build(members: pa.Table) -> pa.Table:
+    def vocabulary(members: pa.Table) -> pa.Table:
+        terms, holders = np.unique(flat_array(members["terms"], np.int64)[0], return_counts=True)
+        own = np.full(len(terms), members["shard"][0].as_py())
+        return pa.table({"shard": own, "term": terms, "holders": holders})
+
+    def build(members: pa.Table, frequencies: pa.Table) -> pa.Table:
         terms, offsets = flat_array(members["terms"], np.int64)
         counts, _ = flat_array(members["counts"], np.float32)
-        idf = corpus.value.idf(terms)
+        numbers = np.unique(terms, return_inverse=True)[1]
+        holders = frequencies.sort_by("term")["holders"].to_numpy()
+        idf = np.log1p((documents - holders + 0.5) / (holders + 0.5))[numbers]
         relative_lengths = members["n_terms"].to_numpy() * (documents / (all_terms or 1))
         damping = np.repeat(K1 * (1 - B + B * relative_lengths), np.diff(offsets))
         weights = idf * counts * (K1 + 1) / (counts + damping)
         return ShardIndex.of(members["key"].to_numpy(), terms, offsets, weights).as_row()
 
-    return by_shard.applyInArrow(build, from_arrow_schema(_INDEX))
+    # A term has one row per shard, however many documents hold it.
+    held = materialize(by_shard.applyInArrow(vocabulary, "shard long, term long, holders long"))
+    totals = held.groupBy("term").agg(F.sum("holders").alias("holders"))
+    needed = held.drop("holders").join(totals, "term").groupBy("shard")
+    return by_shard.cogroup(needed).applyInArrow(build, from_arrow_schema(_INDEX))
 
 
 @dataclass(frozen=True)

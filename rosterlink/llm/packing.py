@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.llm.arrays import offsets_of
-from rosterlink.llm.bm25 import TERM_COUNTS, CorpusStatistics, build_indexes, count_terms
+from rosterlink.llm.bm25 import TERM_COUNTS, build_indexes, count_terms
 from rosterlink.llm.neighbours import CorpusSearch
 from rosterlink.llm.tasks import column, table_of, with_text_columns
 from rosterlink.llm.texts import binary_array, flat_array
@@ -99,7 +99,7 @@ def pack_by_retrieval(
     places = np.zeros(len(keys), np.int64)
     with ScratchScope(spark):
         count = max(shards, math.ceil(len(keys) / _DOCUMENTS_PER_INDEX))
-        indexes = materialize(build_indexes(encoded, count, CorpusStatistics.of(docs, "text")))
+        indexes = materialize(build_indexes(encoded, count))
         search = CorpusSearch(encoded, indexes, keys, sizes)
         order = _greedy_order(search.best, lengths, sizes, shards, sequence_length)
         for step, (shard, chosen) in enumerate(order):

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rosterlink.llm.bm25 import K1, B, CorpusStatistics, ShardIndex, build_indexes, count_terms
+from rosterlink.llm.bm25 import K1, B, ShardIndex, build_indexes, count_terms
 from rosterlink.llm.memo import ChunkMemo
 from rosterlink.llm.packing import assemble_sequences, pack_by_retrieval
 from rosterlink.llm.queries import retrieval_packing
@@ -47,8 +47,7 @@ def scores_of(spark, texts, query, shards):
     """The score of each text, from the index of its own shard."""
     ship_library(spark)
     counted = count_terms(pa.array(texts)).append_column("key", pa.array(range(len(texts))))
-    corpus = CorpusStatistics.of(table(spark, list(enumerate(texts))), "text")
-    indexes = build_indexes(spark.createDataFrame(counted), shards, corpus).toArrow()
+    indexes = build_indexes(spark.createDataFrame(counted), shards).toArrow()
     terms, offsets = flat_array(count_terms(pa.array([query]))["terms"], np.int64)
     queries = ShardIndex.of(np.zeros(1), terms, offsets, np.ones(len(terms)))
     scores = np.zeros(len(texts))
@@ -102,6 +101,12 @@ def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
     assert scores[:19] == pytest.approx(expected, rel=1e-5)
 
 
+def test_rare_terms_keep_their_weight_in_a_large_vocabulary(spark):
+    texts = [" ".join(f"t{n}x{w}" for w in range(20_000)) for n in range(10)]
+    expected = [20_000 * math.log1p(9.5 / 1.5), *[0] * 9]
+    assert scores_of(spark, texts, texts[0], shards=3) == pytest.approx(expected, rel=1e-5)
+
+
 def test_many_light_terms_outweigh_a_heavy_one(spark):
     heavy, light = [f"heavy{n}" for n in range(32)], [f"light{n}" for n in range(20)]
     texts = [" ".join(heavy * 3 + light), *heavy, " ".join(light)]
