@@ -5,7 +5,7 @@ Multiple-Instance Learning", 1998). A logistic model gives each sentence that ho
 of offending, and a document is clean only if none of its sentences offends. Two more learned
 numbers keep length alone from making a document suspect: a leak for the toxic labels that no
 sentence explains, and a discount on each sentence of a long document, which has more room for a
-stray word.
+stray word. No discount takes a document below the chance of a sentence that probably offends.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ _PRIOR_LOG_ODDS = -5.0
 # The discount grows with a document's length in units of this many words.
 _PAGE_WORDS = 256
 
+# From this chance on a sentence probably offends, however much other text surrounds it.
+_CONFIDENT_CHANCE = 0.5
+
 # A toxic document's sentence is shown if its chance is at least this share of the highest one.
 _SHOWN_SHARE = 0.1
 
@@ -111,6 +114,7 @@ class ToxicityModel:
         scores, chances = -np.expm1(-hazards), _chance(log_odds)
         highest = np.zeros(len(texts))
         np.maximum.at(highest, sentences.texts, chances)
+        scores = np.maximum(scores, np.where(highest >= _CONFIDENT_CHANCE, highest, 0))
         bars = np.where(scores >= threshold, _SHOWN_SHARE * highest, np.inf)
         shown = np.flatnonzero(chances > bars[sentences.texts])
         spans = pa.StructArray.from_arrays(

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from statistics import mean
 
 import pytest
@@ -47,6 +48,13 @@ def test_sentences_combine_by_noisy_or(spark, model):
     assert two < one < none and two / one == pytest.approx(one / none)
 
 
+def test_no_length_hides_a_sentence_that_offends(spark, model):
+    text = " ".join([*sentences(999, 5) * 8, INSULT])
+    row = score_toxicity(table(spark, [(1, text)]), replace(model, discount=1.0)).first()
+    assert [text[span.start : span.end] for span in row.offending] == [INSULT]
+    assert row.predicted == 1 and row.score >= row.offending[0].score
+
+
 def test_odd_long_and_repeated_rows(spark, model):
     clean = " ".join(sentences(999, 5) * 8)
     rows = [*enumerate([*ODD_TEXTS, clean]), *[(None, f"{clean} {INSULT}")] * 2]
