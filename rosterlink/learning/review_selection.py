@@ -25,6 +25,7 @@ from rosterlink.functions.literals import literal_rows
 from rosterlink.learning.logistic import with_probability
 from rosterlink.learning.match_model import Reviewed, train_match_model
 from rosterlink.learning.name_features import FEATURES, with_features
+from rosterlink.plans.linking.pairs import read_matcher
 from rosterlink.plans.review.verdicts import PAIR
 from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
@@ -42,21 +43,26 @@ def active_review_selection(
 ) -> DataFrame:
     """The unreviewed pairs whose verdicts would teach the match model most, in several batches.
 
-    They are chosen among the pairs of related names, which are those that ``learned_links`` has to
-    judge. Run the job again once the verdicts are in, to choose by the model that they give.
+    They are chosen among each student's best record and all pairs of related names. Run the job
+    again once the verdicts are in, to choose by the model that they give.
 
     The chosen pairs are no fair sample. They sharpen the model's decisions, but a model that has
     seen little else gives poorer probabilities than one that learned from random pairs.
     """
     with ScratchScope(spark):
-        reviewed = Reviewed.read(spark, data_dir)
+        reviewed, picks = concurrently(
+            spark,
+            lambda: Reviewed.read(spark, data_dir),
+            lambda: materialize(read_matcher(spark, data_dir).picks().select(*PAIR)),
+        )
         model, related = concurrently(
             spark, lambda: train_match_model(reviewed.pairs), reviewed.profiles.related_names
         )
         seen = read_input(spark, data_dir, "match_reviews").select(*PAIR).distinct()
+        unseen = materialize(picks.union(related.select(*PAIR)).distinct().join(seen, PAIR, "anti"))
         known, pool = (
             with_probability(model, pairs, "match_probability")
-            for pairs in (reviewed.pairs, with_features(related.join(seen, PAIR, "anti")))
+            for pairs in (reviewed.pairs, with_features(reviewed.profiles.of_pairs(unseen)))
         )
         return most_informative(known, pool, FEATURES, batches, batch_size)
 

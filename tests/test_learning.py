@@ -159,6 +159,21 @@ def test_selected_pairs_are_new_distinct_and_ranked(spark, sample_dir):
     assert gains == sorted(gains, reverse=True)
 
 
+def test_best_records_and_related_names_can_all_be_chosen(spark, sample_dir, monkeypatch):
+    def pairs(rows):
+        return set(rows.select("student_id", "registry_id").collect())
+
+    monkeypatch.setattr(
+        "rosterlink.learning.review_selection.most_informative",
+        lambda known, pool, *_: bag(pool.select("student_id", "registry_id")),
+    )
+    picks = pairs(read_matcher(spark, sample_dir).picks())
+    related = pairs(Reviewed.read(spark, sample_dir).profiles.related_names())
+    seen = pairs(read_input(spark, sample_dir, "match_reviews"))
+    assert picks - related - seen
+    assert active_review_selection(spark, sample_dir) == bag([*(picks | related) - seen])
+
+
 def test_selection_prefers_doubt_and_then_moves_on_to_other_kinds_of_pairs(spark):
     ddl = "student_id string, registry_id string, match_probability double, x double, y double"
     pool = [
