@@ -9,6 +9,7 @@ MAX_LABELS = 1_000
 
 _DRAWS = 1 << 40
 _OVERDRAW = 1.25
+_COUNT_ERROR = 0.04
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -22,16 +23,19 @@ def sample_per_label(
     """At most ``most`` distinct rows of ``example`` per ``label``, and each label's count in all.
 
     Rows without a label are left out. Examples are drawn by their hash from the whole input, in
-    the scan, so only about the sample's size is ever shuffled.
+    the scan, so only about the sample's size is ever shuffled. Copies share one draw, so the rate
+    follows the number of distinct examples.
     """
     labelled = rows.select(label.alias("label"), example.alias("example")).dropna(subset="label")
-    counts = dict(labelled.groupBy("label").count().limit(MAX_LABELS + 1).collect())
+    distinct = F.approx_count_distinct(F.xxhash64("example"), _COUNT_ERROR)
+    sizes = labelled.groupBy("label").agg(F.count("*"), distinct).limit(MAX_LABELS + 1).collect()
+    counts = {name: count for name, count, _ in sizes}
     if len(counts) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} different labels")
     if not counts:
         return labelled, counts
     bars = F.map_from_arrays(
-        F.lit(list(counts)), F.lit([_DRAWS * _OVERDRAW * most / n for n in counts.values()])
+        F.lit(list(counts)), F.lit([_DRAWS * _OVERDRAW * most / n for _, _, n in sizes])
     )
     draw = F.pmod(F.xxhash64("example"), _DRAWS)
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "example"))

@@ -83,6 +83,12 @@ def test_the_sample_is_bounded_per_label_and_ignores_partitioning(spark):
     assert bag(samples[0][0]) == bag(samples[1][0])
 
 
+def test_copies_do_not_shrink_the_sample(spark):
+    example = F.least("id", F.lit(300))
+    sample, counts = sample_per_label(spark.range(30_000), F.lit("es"), example, 100)
+    assert (sample.distinct().count(), counts) == (100, {"es": 30_000})
+
+
 def test_the_query_is_accurate_on_rows_that_it_never_learns_from(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     misleading = F.when(held_out(), "zz").otherwise(F.col("lang"))
