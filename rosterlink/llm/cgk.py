@@ -59,6 +59,12 @@ class Walks:
             places += symbols
         return scramble(keys)
 
+    def keys_in_parts(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The :meth:`keys` of a few windows at a time, with the number of the first."""
+        at_once = _WALKS_AT_ONCE // len(self)
+        for first in range(0, len(windows), at_once):
+            yield first, self.keys(windows[first : first + at_once])
+
 
 class EditIndex:
     """The hash tables for the first ``size`` symbols of some patterns.
@@ -80,25 +86,20 @@ class EditIndex:
             if len(enough):
                 break
         self.walks = walks.first(enough[0] + 1)
-        keys = np.concatenate([keys.T.ravel() for _, keys in self._keys(heads)])
+        keys = np.concatenate([keys.T.ravel() for _, keys in self.walks.keys_in_parts(heads)])
         order = np.argsort(keys)
         self._table = HashSet(keys[order])
         self._patterns = (order // len(self.walks)).astype(np.int32)
 
     def candidates(self, windows: np.ndarray) -> Iterator[tuple[int, int]]:
         """The distinct pairs of a window's and a pattern's number that share a key."""
-        for first, keys in self._keys(windows):
+        for first, keys in self.walks.keys_in_parts(windows):
             found, starts = self._table.find(keys.ravel())
             counts = np.searchsorted(self._table.hashes, keys.ravel()[found], "right") - starts
             numbers = np.repeat(first + found % keys.shape[1], counts)
             pairs = np.unique(numbers << 32 | self._patterns[ranges(starts, counts)])
             yield from (divmod(pair, 1 << 32) for pair in pairs.tolist())
 
-    def _keys(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        at_once = _WALKS_AT_ONCE // len(self.walks)
-        for first in range(0, len(windows), at_once):
-            yield first, self.walks.keys(windows[first : first + at_once])
-
 
 def _edited(pattern: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
     """The pattern after random replacements, deletions and insertions, then unrelated symbols."""

@@ -13,20 +13,22 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.llm.arrays import GOLDEN, HashSet
 from rosterlink.llm.cgk import PADDING, EditIndex
+from rosterlink.llm.sampling import sample_per_label
 from rosterlink.llm.tasks import column, table_of, unused_name, with_text_columns
-from rosterlink.llm.texts import Terms
-from rosterlink.sources.scratch import materialize
+from rosterlink.llm.texts import Terms, slices
+from rosterlink.sources.scratch import ScratchScope, materialize
 
 # A longer item is sought by its equal parts, of which one has no more than its share of the edits.
 _LONGEST_WINDOW = 64
@@ -36,11 +38,17 @@ _SIZE_RATIO = 1.5
 
 _SLICE_BYTES = 3 << 18
 _WINDOWS_AT_ONCE = 4_096
+_CALIBRATION_PATTERNS = 400
+_BITMAP_WORDS = 1 << 21
 
 _MATCH = pa.struct(
     {"item_id": pa.int64(), "edits": pa.int32(), "start": pa.int64(), "end": pa.int64()}
 )
 _MATCHES = pa.schema({"matches": pa.list_(_MATCH)})
+_PATTERN = pa.struct({"offset": pa.int64(), "symbols": pa.list_(pa.int64()), "edits": pa.int64()})
+_PARSED = pa.schema(
+    {"n_words": pa.int64(), "pairs": pa.list_(pa.int64()), "patterns": pa.list_(_PATTERN)}
+)
 
 
 def find_benchmark_items(
@@ -64,8 +72,9 @@ def find_benchmark_items(
     sought. Null and empty documents hold nothing, and long ones are searched whole. Repeated items
     count once and repeated documents each time; null ids are passed on, other columns ignored.
 
-    Documents are never shuffled. The benchmark is measured and dealt into parts of about
-    ``part_bytes``, and the index of one part at a time is broadcast for a pass over the documents.
+    The index of a benchmark of at most ``part_bytes`` is broadcast, and no document is shuffled.
+    A larger benchmark stays in Spark: its keys are joined with those of the documents' windows,
+    which takes two passes over the documents whatever its size.
     """
     if not (0 <= max_edit_share < 0.5 and 0 < recall <= 1 and min_words > 0):
         raise ValueError("need 0 <= max_edit_share < 0.5, 0 < recall <= 1 and min_words > 0")
@@ -73,22 +82,18 @@ def find_benchmark_items(
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     items = items.where(F.length("text") >= min_words).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    parts = math.ceil(size / part_bytes)
-
-    def search(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
-        index = BenchmarkIndex(own, max_edit_share, recall, min_words)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        searched = with_text_columns(
-            docs, "text", lambda texts: shared.value.search(texts), _MATCHES, _SLICE_BYTES
-        )
-        # An inner explode would add a filter on the matches, and so run the search twice.
-        listed = searched.select("doc_id", F.inline_outer("matches"))
-        found = materialize(listed.dropna(subset="edits"))
-        shared.destroy()
-        return found
-
-    return reduce(DataFrame.union, map(search, range(parts)))
+    if size > part_bytes:
+        with ScratchScope(docs.sparkSession) as scope:
+            return scope.keep(_join_on_keys(docs, items, max_edit_share, recall, min_words))
+
+    index = BenchmarkIndex(items.toArrow(), max_edit_share, recall, min_words)
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+    searched = with_text_columns(
+        docs, "text", lambda texts: shared.value.search(texts), _MATCHES, _SLICE_BYTES
+    )
+    found = materialize(_listed(searched))
+    shared.destroy()
+    return found
 
 
 def drop_contaminated(
@@ -105,6 +110,131 @@ def drop_contaminated(
     )
 
 
+def _listed(searched: DataFrame) -> DataFrame:
+    # An inner explode would add a filter on the matches, and so run the search twice.
+    return searched.select("doc_id", F.inline_outer("matches")).dropna(subset="edits")
+
+
+def _join_on_keys(
+    docs: DataFrame, items: DataFrame, max_edit_share: float, recall: float, min_words: int
+) -> DataFrame:
+    """The matches, by a join of the items' keys with the windows' and a check of each collision."""
+    items = with_text_columns(items, "text", partial(_parse, max_edit_share, min_words), _PARSED)
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+    patterns = items.select("item", "n_words", F.inline("patterns"))
+    length = F.size("symbols")
+    shapes = set(map(tuple, patterns.select(length, "edits").distinct().collect()))
+    size_of = _window_sizes(n for n, _ in shapes)
+    own_size = F.lit([size_of.get(n, 0) for n in range(_LONGEST_WINDOW + 1)])[length]
+    example = F.struct("symbols", "edits")
+    drawn, _ = sample_per_label(patterns, own_size, example, _CALIBRATION_PATTERNS)
+    sample, classes = sorted(drawn.collect()), []
+    for size in set(size_of.values()):
+        symbols, edits = zip(*(row.example for row in sample if row.label == size))
+        walks = EditIndex([np.array(s, np.uint32) for s in symbols], edits, size, recall).walks
+        classes.append((size, {shape for shape in shapes if size_of[shape[0]] == size}, walks))
+
+    def item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, _, walks in classes:
+                alike = batch.filter(batch["size"].to_numpy() == size)
+                heads = alike["head"].flatten().to_numpy().astype(np.uint32).reshape(-1, size)
+                named = alike.select(["item", "n_words", "offset"])
+                for first, keys in walks.keys_in_parts(heads):
+                    rows = named.take(first + np.arange(keys.size) % keys.shape[1])
+                    yield rows.append_column("key", pa.array(keys.ravel().view(np.int64)))
+
+    heads = patterns.withColumns({"size": own_size, "head": F.slice("symbols", 1, own_size)})
+    sought = materialize(
+        heads.mapInArrow(item_keys, "item long, n_words long, offset long, key long")
+    )
+    known = docs.sparkSession.sparkContext.broadcast(
+        (_Bitmap(items.select(F.explode("pairs"))), _Bitmap(sought.select("key")))
+    )
+
+    def window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch["digest"]
+            for texts in slices(batch["text"], _SLICE_BYTES):
+                for rows, starts, keys in _window_keys(Terms(texts), classes, *known.value):
+                    yield pa.record_batch({"digest": digests.take(rows), "at": starts, "key": keys})
+                digests = digests[len(texts) :]
+
+    @F.arrow_udf(from_arrow_schema(_MATCHES)["matches"].dataType)
+    def verify(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+        found = []
+        for part in slices(texts):
+            terms = Terms(part)
+            for row in range(len(part)):
+                found.append(_verify(terms, row, candidates[len(found)].values, max_edit_share))
+        return pa.array(found, pa.list_(_MATCH))
+
+    text = F.col("text").cast("string")
+    docs = docs.withColumns({"text": text, "digest": F.unhex(F.sha2(text, 256))})
+    candidates = (
+        docs.select("digest", "text")
+        .mapInArrow(window_keys, "digest binary, at long, key long")
+        .join(sought, "key")
+        .groupBy("digest", "item")
+        .agg(F.expr("collect_set(greatest(0, at - offset) div n_words) AS stretches"))
+        .join(items, "item")
+        .groupBy("digest")
+        .agg(F.expr("sort_array(collect_list(struct(item_id, text, stretches))) AS candidates"))
+    )
+    suspects = docs.join(candidates, "digest")
+    return _listed(suspects.withColumn("matches", verify("text", "candidates")))
+
+
+class _Bitmap:
+    """A column of hashes in a fixed 16 MB. It may claim a hash that is absent, but denies none."""
+
+    def __init__(self, hashes: DataFrame):
+        words = (
+            hashes.toDF("hash")
+            .groupBy(F.pmod(F.shiftright("hash", 6), _BITMAP_WORDS).alias("place"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"))
+            .toArrow()
+        )
+        self._words = np.zeros(_BITMAP_WORDS, np.uint64)
+        self._words[words["place"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(self._words[wanted >> 6 & _BITMAP_WORDS - 1] >> (wanted & 63) & 1)
+
+
+def _parse(max_edit_share: float, min_words: int, texts: pa.Array) -> pa.Table:
+    terms, patterns = Terms(texts), [[] for _ in range(len(texts))]
+    for pattern in _patterns(terms, max_edit_share, min_words):
+        patterns[pattern.item].append((pattern.offset, pattern.symbols.tolist(), pattern.edits))
+    pairs = np.split(_pairs(terms).view(np.int64), terms.offsets[1:-1])
+    return table_of(_PARSED, np.diff(terms.offsets), pairs, patterns)
+
+
+def _window_keys(
+    terms: Terms, classes: list[tuple], known_pairs: _Bitmap, known_keys: _Bitmap
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts and starts of windows, with those of their keys that an item may have."""
+    symbols = _symbols(terms)
+    known_before = _known_before(len(symbols), known_pairs.find(_pairs(terms)))
+    for size, shapes, walks in classes:
+        for rows, starts, windows in _windows(symbols, terms.offsets, known_before, shapes, size):
+            for first, keys in walks.keys_in_parts(windows):
+                found = known_keys.find(keys.ravel())
+                own = first + found % keys.shape[1]
+                if len(found):
+                    yield rows[own], starts[own], keys.ravel()[found].view(np.int64)
+
+
+def _verify(terms: Terms, row: int, candidates: pa.StructArray, max_edit_share: float) -> list:
+    ids, texts, stretches = candidates.flatten()
+    items, best = Terms(texts), {}
+    for item, (item_id, own) in enumerate(zip(ids.to_pylist(), stretches.to_pylist())):
+        words = items.spelled(*items.offsets[item : item + 2])
+        for stretch in sorted(own):
+            _improve(best, terms, row, item_id, words, int(max_edit_share * len(words)), stretch)
+    return list(best.values())
+
+
 @dataclass(frozen=True)
 class _Pattern:
     """An item, or the part of a long one that starts ``offset`` words into it."""
@@ -121,24 +251,15 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, max_edit_share: float, recall: float, min_words: int):
         items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
         terms = Terms(items["text"].combine_chunks())
-        symbols = _symbols(terms)
         self._ids = items["item_id"].to_pylist()
         self._words = list(map(terms.spelled, terms.offsets[:-1], terms.offsets[1:]))
         self._edits = [int(max_edit_share * len(words)) for words in self._words]
         self._pairs = HashSet(np.unique(_pairs(terms)))
 
-        patterns = []
-        for item, words in enumerate(self._words):
-            if len(words) >= min_words:
-                parts = math.ceil(len(words) / _LONGEST_WINDOW)
-                for places in np.array_split(np.arange(len(words)), parts):
-                    own = symbols[terms.offsets[item] + places]
-                    patterns.append(_Pattern(item, int(places[0]), own, self._edits[item] // parts))
-        by_size, size = defaultdict(list), 0
-        for pattern in sorted(patterns, key=lambda pattern: len(pattern.symbols)):
-            if len(pattern.symbols) > _SIZE_RATIO * size:
-                size = len(pattern.symbols)
-            by_size[size].append(pattern)
+        patterns = sorted(_patterns(terms, max_edit_share, min_words), key=lambda p: len(p.symbols))
+        by_size, size_of = defaultdict(list), _window_sizes(len(p.symbols) for p in patterns)
+        for pattern in patterns:
+            by_size[size_of[len(pattern.symbols)]].append(pattern)
         self._classes = [
             (
                 alike,
@@ -153,30 +274,17 @@ class BenchmarkIndex:
         best = [{} for _ in range(len(texts))]
         for row, item, stretch in sorted(set(self._candidates(terms))):
             words, allowed, item_id = self._words[item], self._edits[item], self._ids[item]
-            first = terms.offsets[row] + max(0, stretch * len(words) - allowed)
-            stop = min(terms.offsets[row + 1], first + 2 * len(words) + 3 * allowed)
-            match = closest_stretch(words, terms.spelled(first, stop), allowed)
-            if match and (item_id not in best[row] or match[0] < best[row][item_id][1]):
-                edits, start, end = match
-                span = np.array([terms.starts[first + start], terms.ends[first + end - 1]])
-                best[row][item_id] = (item_id, edits, *(span - terms.text_starts[row]).tolist())
+            _improve(best[row], terms, row, item_id, words, allowed, stretch)
         return table_of(_MATCHES, [list(matches.values()) for matches in best])
 
     def _candidates(self, terms: Terms) -> Iterator[tuple[int, int, int]]:
         """A text, an item, and in which item-sized stretch of the text the item would begin."""
         symbols = _symbols(terms)
-        known_before = np.zeros(len(symbols) + _LONGEST_WINDOW + 1, np.int32)
-        known_before[self._pairs.find(_pairs(terms))[0] + 1] = 1
-        np.cumsum(known_before, out=known_before)
+        known_before = _known_before(len(symbols), self._pairs.find(_pairs(terms))[0])
         for patterns, shapes, index in self._classes:
-            possible = _possible_starts(known_before, terms.offsets, shapes)
-            for first in range(0, len(possible), _WINDOWS_AT_ONCE):
-                starts = possible[first : first + _WINDOWS_AT_ONCE]
-                rows = np.searchsorted(terms.offsets, starts, "right") - 1
-                places = starts[:, None] + np.arange(index.size)
-                in_text = places < terms.offsets[rows + 1, None]
-                windows = np.where(in_text, symbols.take(places, mode="clip"), PADDING)
-                rows, starts = rows.tolist(), (starts - terms.offsets[rows]).tolist()
+            possible = _windows(symbols, terms.offsets, known_before, shapes, index.size)
+            for rows, starts, windows in possible:
+                rows, starts = rows.tolist(), starts.tolist()
                 for window, number in index.candidates(windows):
                     pattern = patterns[number]
                     begins = max(0, starts[window] - pattern.offset)
@@ -204,6 +312,59 @@ def closest_stretch(item: list[str], text: list[str], allowed: int) -> tuple[int
     return (edits, start, end) if edits <= allowed else None
 
 
+def _improve(
+    best: dict, terms: Terms, row: int, item_id: int, words: list[str], allowed: int, stretch: int
+) -> None:
+    """Note the item's match in this stretch of a text, unless ``best`` has one as close."""
+    first = terms.offsets[row] + max(0, stretch * len(words) - allowed)
+    stop = min(terms.offsets[row + 1], first + 2 * len(words) + 3 * allowed)
+    match = closest_stretch(words, terms.spelled(first, stop), allowed)
+    if match and (item_id not in best or match[0] < best[item_id][1]):
+        edits, start, end = match
+        span = np.array([terms.starts[first + start], terms.ends[first + end - 1]])
+        best[item_id] = (item_id, edits, *(span - terms.text_starts[row]).tolist())
+
+
+def _patterns(terms: Terms, max_edit_share: float, min_words: int) -> Iterator[_Pattern]:
+    symbols = _symbols(terms)
+    for item, length in enumerate(np.diff(terms.offsets).tolist()):
+        if length >= min_words:
+            parts = math.ceil(length / _LONGEST_WINDOW)
+            for places in np.array_split(np.arange(length), parts):
+                own = symbols[terms.offsets[item] + places]
+                yield _Pattern(item, int(places[0]), own, int(max_edit_share * length) // parts)
+
+
+def _window_sizes(lengths: Iterable[int]) -> dict[int, int]:
+    """The size of the windows in which patterns of each length are sought."""
+    size_of, size = {}, 0
+    for length in sorted(set(lengths)):
+        if length > _SIZE_RATIO * size:
+            size = length
+        size_of[length] = size
+    return size_of
+
+
+def _known_before(words: int, known_pairs: np.ndarray) -> np.ndarray:
+    counts = np.zeros(words + _LONGEST_WINDOW + 1, np.int32)
+    counts[known_pairs + 1] = 1
+    return np.cumsum(counts, out=counts)
+
+
+def _windows(
+    symbols: np.ndarray, offsets: np.ndarray, known_before: np.ndarray, shapes: set, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The text, the start within it and the symbols of the windows that could hold a pattern."""
+    possible = _possible_starts(known_before, offsets, shapes)
+    for first in range(0, len(possible), _WINDOWS_AT_ONCE):
+        starts = possible[first : first + _WINDOWS_AT_ONCE]
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        places = starts[:, None] + np.arange(size)
+        in_text = places < offsets[rows + 1, None]
+        windows = np.where(in_text, symbols.take(places, mode="clip"), PADDING)
+        yield rows, starts - offsets[rows], windows
+
+
 def _possible_starts(
     known_before: np.ndarray, offsets: np.ndarray, shapes: set[tuple[int, int]]
 ) -> np.ndarray:

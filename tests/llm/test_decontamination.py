@@ -99,6 +99,24 @@ def test_odd_long_and_repeated_rows(spark, part_bytes):
     )
 
 
+def test_a_large_benchmark_takes_two_passes_over_the_documents(spark):
+    read, choose = spark.sparkContext.accumulator(0), random.Random(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    items = [words(5 + n, n) for n in range(100)]
+    copies = [" ".join(edited(item, len(item) // 10, choose)) for item in items]
+    docs = table(spark, [(n, f"{prose(n, 500 + n)} {copy}") for n, copy in enumerate(copies)])
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    watched = docs.mapInArrow(counted, docs.schema)
+    found = find_benchmark_items(watched, benchmark, part_bytes=10_000).collect()
+    assert read.value <= 2 * len(copies)
+    assert len(found) == len(items) and bag(found) == bag(find_benchmark_items(docs, benchmark))
+
+
 def test_dropping_and_empty_tables(spark):
     benchmark = table(spark, [(1, prose(20, 1))], ITEMS)
     docs = table(spark, [(1, prose(25, 1)), (2, prose(25, 2)), (3, None), (None, "nameless")])
