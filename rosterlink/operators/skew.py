@@ -2,20 +2,20 @@
 
 A lookup leaves the splitting to adaptive execution, which knows the true size of every partition
 and needs no job of its own. A join that lists pairs is large in its output, which adaptive
-execution cannot see. It finds its hot keys in a sample and salts those. The sample decides where
-rows go, never which rows come out.
+execution cannot see. It finds its hot keys in a sample, and joins each row to the number of pieces
+that its key needs. The sample decides where rows go, never which rows come out.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.session import concurrently, shuffle_partitions
+from rosterlink.session import shuffle_partitions
+from rosterlink.sources.scratch import materialize, materialize_counted
 
 # A key with more rows than this setting is cut into pieces of about that size.
 ROWS_PER_PIECE_SETTING = "spark.rosterlink.rowsPerPiece"
@@ -24,8 +24,9 @@ _DEFAULT_ROWS_PER_PIECE = 100_000
 # Where every row meets many partners, pieces are smaller by this factor.
 _PAIRING_FACTOR = 100
 
-# Any further key holds less than one in this many rows, and is joined without salt.
-_MAX_HOT_KEYS = 5_000
+# Up to so many hot keys, or keys to filter by, are broadcast. More are joined like any table.
+_BROADCAST_HOT_KEYS = 5_000
+_BROADCAST_NUMBERS = 1_000_000
 
 _SAMPLED_ROWS_PER_PIECE = 40
 
@@ -46,70 +47,79 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table, [*on, "_route"], how).drop("_route")
 
 
+def filter_by_numbers(rows: DataFrame, numbers: DataFrame, how: str = "semi") -> DataFrame:
+    """A ``semi`` or ``anti`` join on the one column of ``numbers``, which is a whole number.
+
+    The numbers are counted first. While they are few, wide rows are spared their shuffle.
+    """
+    numbers, count = materialize_counted(numbers)
+    if count <= _BROADCAST_NUMBERS:
+        return rows.join(F.broadcast(numbers), numbers.columns, how)
+    return lookup(rows, numbers, numbers.columns, how)
+
+
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join with many rows per key on both sides, for results that are lists of pairs.
 
     A hot key's pairs are cut into a grid: each side is split into pieces, and each piece meets
-    every piece of the other side in a task of its own. Neither side is broadcast.
+    every piece of the other side in a cell of its own. That holds for any number of hot keys.
+    Neither side is broadcast.
     """
+    left, right, cell = in_cells(left, right, on)
+    return left.join(right.hint("merge"), cell).drop(*cell[len(on) :])
+
+
+def in_cells(
+    left: DataFrame, right: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a :func:`pair_join`, and the columns in which the rows of one cell agree."""
+    spark = left.sparkSession
     size = max(1, _rows_per_piece(left) // _PAIRING_FACTOR)
-    left_pieces, right_pieces = concurrently(
-        left.sparkSession, lambda: _pieces(left, on, size), lambda: _pieces(right, on, size)
-    )
-    cell = list(on)
-    if left_pieces is not None:
-        left = left.withColumn("_left_piece", _one_piece(left, left_pieces))
-        right = right.withColumn("_left_piece", _every_piece(left_pieces))
-        cell.append("_left_piece")
-    if right_pieces is not None:
-        right = right.withColumn("_right_piece", _one_piece(right, right_pieces))
-        left = left.withColumn("_right_piece", _every_piece(right_pieces))
-        cell.append("_right_piece")
-    if len(cell) > len(on):
+    hot = _hot_keys({"_left_pieces": left, "_right_pieces": right}, on, size)
+    listed = hot.orderBy("_key").limit(_BROADCAST_HOT_KEYS + 1).toArrow()
+    if not len(listed):
+        return left, right, list(on)
+    few = len(listed) <= _BROADCAST_HOT_KEYS
+    hot = F.broadcast(spark.createDataFrame(listed)) if few else materialize(hot)
+    cell = [*on, "_left_pieces", "_right_pieces"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition id spreads exact copies. Unlike rand(), it is the same in a retried task.
+        salt = F.xxhash64(F.spark_partition_id(), *side.columns)
+        keyed = side.select("*", F.xxhash64(*on).alias("_key"), salt.alias("_salt"))
+        placed = lookup(keyed, hot, ["_key"]).select(
+            *side.columns,
+            F.expr(f"int(pmod(_salt, coalesce({own}, 1))) AS {own}"),
+            F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1)) AS {other}"),
+        )
         # Small cells yield many pairs, so adaptive execution must not merge them by input size.
-        tasks = shuffle_partitions(left.sparkSession)
-        left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell)
-    return left.join(right.hint("merge"), cell).drop("_left_piece", "_right_piece")
+        return placed.repartition(shuffle_partitions(spark), *cell)
+
+    return dealt(left, *cell[-2:]), dealt(right, *reversed(cell[-2:])), cell
 
 
 def has_hot_key(rows: DataFrame, on: Sequence[str]) -> bool:
     """Whether some key seems to have more rows than one task should get."""
-    return _pieces(rows, on, _rows_per_piece(rows)) is not None
+    hot = _hot_keys({"pieces": rows}, on, _rows_per_piece(rows))
+    return bool(hot.orderBy("_key").limit(1).collect())
 
 
 def _rows_per_piece(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_PIECE_SETTING, str(_DEFAULT_ROWS_PER_PIECE)))
 
 
-def _pieces(rows: DataFrame, on: Sequence[str], size: int) -> Column | None:
-    """The number of pieces for a row's key, as an expression; None if no key needs more than 1."""
+def _hot_keys(sides: dict[str, DataFrame], on: Sequence[str], size: int) -> DataFrame:
+    """The hash ``_key`` of every key that some side must split, with the pieces for each side."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / size)
-    most_pieces = 4 * shuffle_partitions(rows.sparkSession)
-    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    hot = (
-        rows.select(*on)
-        .sample(fraction, seed=0)
-        .groupBy(F.expr(key_hash))
-        .count()
-        .where(F.col("count") > size * fraction)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-        .collect()
-    )
-    if not hot:
-        return None
-    by_pieces = defaultdict(list)
-    for hashed, sampled in hot:
-        power_of_two = 2 ** math.ceil(math.log2(sampled / fraction / size))
-        by_pieces[min(most_pieces, power_of_two)].append(f"{hashed}L")
-    cases = (f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {n}" for n, keys in by_pieces.items())
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
-
-
-def _one_piece(rows: DataFrame, pieces: Column) -> Column:
-    # The partition id spreads exact copies. Unlike rand(), it is the same when a task is retried.
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces).cast("int")
-
-
-def _every_piece(pieces: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), pieces - 1))
+    samples = [
+        rows.select(F.xxhash64(*on).alias("_key"), F.lit(name).alias("side")).sample(fraction, 0)
+        for name, rows in sides.items()
+    ]
+    most_pieces = 4 * shuffle_partitions(samples[0].sparkSession)
+
+    def pieces(name: str) -> Column:
+        needed = f"ceil(count_if(side = '{name}') / {size * fraction}D)"
+        return F.expr(f"int(least({most_pieces}, greatest(1, {needed}))) AS {name}")
+
+    counted = reduce(DataFrame.union, samples).groupBy("_key").agg(*map(pieces, sides))
+    return counted.where(" OR ".join(f"{name} > 1" for name in sides))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.operators.components import connected_components
 from rosterlink.operators.ranking import number_rows, number_within, running_total, top_per_key
-from rosterlink.operators.skew import lookup, pair_join
+from rosterlink.operators.skew import filter_by_numbers, in_cells, lookup, pair_join
 from rosterlink.operators.temporal import events_near, overlapping_periods
 from tests.support import bag, frame
 
@@ -44,6 +44,29 @@ def test_pair_join_is_a_join(crowded_spark):
     assert bag(pair_join(left, right, ["key"])) == bag(left.join(right, "key"))
 
 
+@pytest.mark.parametrize("keys", [10, 5_200])
+def test_every_hot_key_is_split_however_many_there_are(crowded_spark, keys):
+    left = crowded_spark.range(40 * keys).selectExpr("id AS a", "id div 40 AS key")
+    right = crowded_spark.range(2 * keys).selectExpr("id AS b", "id div 2 AS key")
+    dealt, _, cell = in_cells(left, right, ["key"])
+    assert dealt.select(*cell).distinct().groupBy("key").count().where("count > 1").count() == keys
+    summary = F.count("*"), F.bit_xor(F.xxhash64("a", "b"))
+    joins = pair_join(left, right, ["key"]), left.join(right, "key")
+    assert len({pairs.agg(*summary).first() for pairs in joins}) == 1
+
+
+@pytest.mark.parametrize("how", ["semi", "anti"])
+def test_numbers_are_broadcast_only_while_they_are_few(crowded_spark, monkeypatch, capsys, how):
+    monkeypatch.setattr("rosterlink.operators.skew._BROADCAST_NUMBERS", 5)
+    rows = skewed(crowded_spark, "a", 200)
+    for count in (5, 6):
+        numbers = crowded_spark.range(count).selectExpr("int(id) AS key")
+        filtered = filter_by_numbers(rows, numbers, how)
+        assert bag(filtered) == bag(rows.join(numbers, "key", how))
+        filtered.explain()
+        assert ("Broadcast" in capsys.readouterr().out) == (count == 5)
+
+
 def test_one_key_is_spread_over_the_tasks(crowded_spark):
     rows = crowded_spark.range(300).selectExpr("id", "id div 1000 AS key")
     assert largest_task_share(lookup(rows, rows.groupBy("key").count(), ["key"])) < 0.7
