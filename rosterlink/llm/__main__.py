@@ -8,9 +8,11 @@ JOBS = (
     queries.language_id,
     queries.toxicity,
     queries.simhash_near_dedup,
+    queries.jaccard_groups,
     queries.substring_dedup,
     queries.benchmark_decontamination,
     queries.token_counts,
+    queries.fill_in_middle,
     queries.retrieval_packing,
     queries.top_k_search,
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 # Odd 64-bit multipliers: the golden ratio, and the two of the SplitMix64 finaliser.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -70,6 +71,29 @@ def places_in_runs(offsets: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
+def as_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
+    """Each side's vectors as the rows of a matrix, filled up with zeros to one width."""
+    sides = [side.combine_chunks() for side in sides]
+    sizes = [side.value_lengths().to_numpy() for side in sides]
+    width = max(own.max(initial=1) for own in sizes)
+    matrices = [np.zeros((len(side), width), np.int64) for side in sides]
+    for matrix, side, own in zip(matrices, sides, sizes):
+        matrix[np.arange(width) < own[:, None]] = side.flatten().to_numpy()
+    return matrices
+
+
+def lowest_connected(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the lowest node that the given edges connect it to."""
+    roots = np.arange(count)
+    while (apart := ones != others).any():
+        ones, others = ones[apart], others[apart]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ones, others = roots[ones], roots[others]
+    return roots
+
+
 class SpanHasher:
     """64-bit hashes of any spans of a sequence, each in constant time.
 

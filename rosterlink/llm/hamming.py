@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.llm.arrays import run_offsets
+from rosterlink.llm.arrays import lowest_connected, run_offsets
 from rosterlink.llm.tasks import ship_library
 
 _BITS = 64
@@ -47,7 +47,7 @@ def hamming_links(fingerprints: DataFrame, count: int, max_distance: int) -> Dat
         prints, tables = prints[order], tables[order]
         partners = join_buckets(prints, run_offsets(tables, prints & tables), max_distance)
         distinct, nodes = np.unique(prints.view(np.int64), return_inverse=True)
-        roots = _lowest_connected(len(distinct), nodes, nodes[partners])
+        roots = lowest_connected(len(distinct), nodes, nodes[partners])
         linked = roots != np.arange(len(distinct))
         return pa.table({"one": distinct[linked], "other": distinct[roots[linked]]})
 
@@ -87,22 +87,10 @@ def join_buckets(prints: np.ndarray, buckets: np.ndarray, max_distance: int) ->
             ordered = members[np.argsort(prints[members] & mask)]
             parts = run_offsets(prints[ordered] & mask)
             pairs.append((ordered, ordered[join_buckets(prints[ordered], parts, max_distance)]))
-    return _lowest_connected(len(prints), *map(np.concatenate, zip(*pairs)))
+    return lowest_connected(len(prints), *map(np.concatenate, zip(*pairs)))
 
 
 def _table_masks(max_distance: int) -> np.ndarray:
     block_count = max(max_distance + 1, min(3 * max_distance, 8))
     blocks = [sum(1 << bit for bit in range(b, _BITS, block_count)) for b in range(block_count)]
     return np.array(list(map(sum, combinations(blocks, block_count - max_distance))), np.uint64)
-
-
-def _lowest_connected(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the lowest node that the given edges connect it to."""
-    roots = np.arange(count)
-    while (apart := ones != others).any():
-        ones, others = ones[apart], others[apart]
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-        ones, others = roots[ones], roots[others]
-    return roots

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rosterlink.llm.chat import format_conversations, masked_texts, parse_turns
 from rosterlink.llm.decontamination import find_benchmark_items
+from rosterlink.llm.infilling import rearrange_for_infilling, restore_text
 from rosterlink.llm.inputs import read_table
+from rosterlink.llm.jaccard import similar_document_groups
 from rosterlink.llm.language import identify_languages, train_language_model
 from rosterlink.llm.main_text import extract_main_text
 from rosterlink.llm.packing import pack_by_retrieval
@@ -60,6 +62,68 @@ WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY row_number() OVER best <= 20
 """
 
+JACCARD_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), numbered AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM numbered
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 3 OR place = 1
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id, b.doc_id AS partner, count(*) AS common
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY ALL
+), links AS (
+    SELECT shared.doc_id, partner
+    FROM shared JOIN sizes a ON a.doc_id = shared.doc_id JOIN sizes b ON b.doc_id = partner
+    WHERE 100 * common >= 90 * (a.n_shingles + b.n_shingles - common)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT links.doc_id, other FROM links JOIN reached ON reached.doc_id = partner
+)
+SELECT doc_id, n_shingles,
+       (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes
+"""
+
+FILL_IN_MIDDLE_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[ \x09-\x0D]*[^ \x09-\x0D]+|[ \x09-\x0D]+') AS units,
+           [('0x' || substr(sha256('42:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT doc_id, whole, len(units) AS n,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS one,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS other,
+           coalesce(array_to_string(units[1:one], ''), '') AS prefix,
+           coalesce(array_to_string(units[one + 1:other], ''), '') AS middle,
+           coalesce(array_to_string(units[other + 1:n], ''), '') AS suffix,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle)
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
@@ -140,6 +204,26 @@ def retrieval_packing(
     return piece_manifest(pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir))
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where nine tenths of 3-word shingles link two."""
+    docs = read_table(spark, data_dir, "documents")
+    return similar_document_groups(docs, shingle_words=3, threshold=0.9)
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of its output and of the way back."""
+    docs = read_table(spark, data_dir, "documents")
+    return rearrange_for_infilling(docs, percent=50, suffix_first_percent=80, seed=42).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the documents, with their ids, under the production tokenizer and length."""
     tokenizer = read_tokenizer("byte_bpe_50k.json", tokenizer_dir)

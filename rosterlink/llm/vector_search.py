@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlink.llm.arrays import as_matrices
 from rosterlink.llm.bucket_scan import SLACK, BucketScan
 from rosterlink.llm.tasks import column, ship_library
 from rosterlink.operators.ranking import number_rows, top_per_key
@@ -112,7 +113,7 @@ def _still_asking(queries: DataFrame, best: DataFrame, k: int, longest: float) -
 
 def _search(queries: DataFrame, vectors: DataFrame, blocks: int, bands: range, k: int) -> DataFrame:
     def search(block: pa.Table, band: pa.Table) -> pa.Table:
-        asked, offered = _matrices(block["vector"], band["vector"])
+        asked, offered = as_matrices(block["vector"], band["vector"])
         floors = (
             block["floor_score"].fill_null(np.iinfo(np.int64).min).to_numpy(),
             block["floor_id"].fill_null(0).to_numpy(),
@@ -130,14 +131,3 @@ def _search(queries: DataFrame, vectors: DataFrame, blocks: int, bands: range, k
         .cogroup(vectors.withColumn("block", each_block).groupBy("band", "block"))
         .applyInArrow(search, _FOUND)
     )
-
-
-def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Each side's vectors as the rows of a matrix, filled up with zeros to one width."""
-    sides = [side.combine_chunks() for side in sides]
-    sizes = [side.value_lengths().to_numpy() for side in sides]
-    width = max(own.max(initial=1) for own in sizes)
-    matrices = [np.zeros((len(side), width), np.int64) for side in sides]
-    for matrix, side, own in zip(matrices, sides, sizes):
-        matrix[np.arange(width) < own[:, None]] = side.flatten().to_numpy()
-    return matrices

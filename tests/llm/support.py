@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +27,13 @@ def stored(data_dir, name, *columns):
     return list(zip(*read.to_pydict().values()))
 
 
+def stated(data_dir, name, statement):
+    """The rows that DuckDB gives for a statement on one stored table."""
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(statement).fetchall()
+
+
 def words(count, seed, syllables="ka ri to mu ne sa lo pi vu de"):
     """Invented words of two to four syllables."""
     choose, parts = random.Random(seed), syllables.split()
