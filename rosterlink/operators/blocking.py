@@ -20,10 +20,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.functions.names import shared_counts
+from rosterlink.functions.names import shared_counts, terms_key
 from rosterlink.operators.long_names import LongNames
 from rosterlink.operators.skew import lookup
-from rosterlink.session import concurrently
 from rosterlink.sources.scratch import materialize
 
 HEAD_TERMS = 8
@@ -49,21 +48,17 @@ class NameBlocks:
 
     def summarize_once(self) -> None:
         """Keep what both :meth:`offers` and :meth:`overlap_counts` need of the right side."""
-        self._right_summary, _ = concurrently(
-            self._right.sparkSession,
-            lambda: materialize(self._right_summary),
-            self._long_names.summarize_once,
-        )
+        self._right_summary = materialize(self._right_summary)
 
     @cached_property
     def left(self) -> DataFrame:
         """Each left row, once for every ``block`` that it is in."""
-        return self._long_names.add_tail_blocks(self._head_subsets(self._left), "left")
+        return self._members(self._left, self._right)
 
     @cached_property
     def right(self) -> DataFrame:
         """Each right row, once for every ``block`` that it is in."""
-        return self._long_names.add_tail_blocks(self._head_subsets(self._right), "right")
+        return self._members(self._right, self._left)
 
     def per_left_member(self, per_block: DataFrame) -> DataFrame:
         """Join every left member to the few rows that its block has in ``per_block``."""
@@ -78,37 +73,51 @@ class NameBlocks:
         least ``last_shared`` and ``first_shared`` terms with it. Every candidate is among those of
         an offer for exactly what it shares."""
         lowest = self._right_summary.select("block", "lowest")
-        in_heads = _join_blocks(self._head_subsets(people), lowest)
-        counted = in_heads.select("*", *shared_counts(F.col("block"))).drop("block")
-        return self._long_names.add_tail_offers(counted, people)
+        offers = _join_blocks(self._head_subsets(people), lowest)
+        if self._long_names.exist:
+            met = self._long_names.meetings(people, self._right)
+            in_tails = met.withColumn("block", F.concat_ws(" ", "path", "extra"))
+            offers = offers.union(in_tails.select(*offers.columns))
+        return offers.select("*", *shared_counts(F.col("block"))).drop("block")
 
     def overlap_counts(self, by: Sequence[str]) -> DataFrame:
         """The exact number of ``pairs`` per ``last_shared``, ``first_shared`` and left ``by``.
 
         A pair that shares i last-name and j first-name terms meets in C(i, a) * C(j, b) blocks of
         a and b terms. Inverting that sum (inclusion and exclusion) turns block sizes into counts
-        in which every pair occurs once.
+        in which every pair occurs once. A meeting of long names stands for many such blocks: its
+        path with any of its extra terms.
         """
         names = self._left.groupBy("terms", *by).agg(F.count("*").alias("_left"))
         left = self._head_subsets(names).groupBy("block", *by).agg(F.sum("_left").alias("_left"))
-        meetings = (
-            _join_blocks(left, self._right_summary.select("block", "_right"))
-            .groupBy(*by, *shared_counts(F.col("block")))
-            .agg(F.sum(F.col("_left") * F.col("_right")).alias("pairs"))
+        meetings = _join_blocks(left, self._right_summary.select("block", "_right")).selectExpr(
+            *by, "block", "'' AS extra", "_left * _right AS pairs"
         )
+        if self._long_names.exist:
+            met = self._long_names.meetings(names, self._right)
+            pairs = F.col("_left") * F.col("partners")
+            meetings = meetings.union(met.select(*by, "path", terms_key(F.col("extra")), pairs))
+        extra = F.struct(*shared_counts(F.col("extra"))).alias("extra")
+        by_shape = meetings.groupBy(*by, *shared_counts(F.col("block")), extra)
         return (
-            self._long_names.add_tail_counts(_inverted(meetings, by), by)
+            _inverted(by_shape.agg(F.sum("pairs").alias("pairs")), by)
             .where("last_shared + first_shared > 0")
             .groupBy(*by, "last_shared", "first_shared")
             .agg(F.sum("pairs").alias("pairs"))
             .where("pairs > 0")
         )
 
+    def _members(self, people: DataFrame, others: DataFrame) -> DataFrame:
+        members = self._head_subsets(people)
+        if self._long_names.exist:
+            members = members.unionByName(self._long_names.tail_blocks(people, others))
+        return members
+
     def _head_subsets(self, people: DataFrame) -> DataFrame:
         """One row per non-empty subset of a head; the bits of a counter choose the terms."""
         chosen = (f"if(_bits & {1 << i} > 0, _head[{i}], NULL)" for i in range(self._head_terms))
         return (
-            people.withColumn("_head", self._long_names.head("terms"))
+            people.withColumn("_head", self._long_names.head())
             .withColumn("_bits", F.expr("explode(sequence(0, shiftleft(1, size(_head)) - 1))"))
             .where("_bits > 0")
             .select(*people.columns, F.expr(f"concat_ws(' ', {', '.join(chosen)}) AS block"))
@@ -131,5 +140,10 @@ def _inverted(meetings: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         meetings.withColumn("_i", F.expr("explode(sequence(0, last_shared))"))
         .withColumn("_j", F.expr("explode(sequence(0, first_shared))"))
-        .selectExpr(*by, "_i AS last_shared", "_j AS first_shared", f"pairs * {weight} AS pairs")
+        .selectExpr(
+            *by,
+            "_i + extra.last_shared AS last_shared",
+            "_j + extra.first_shared AS first_shared",
+            f"pairs * {weight} AS pairs",
+        )
     )

@@ -1,193 +1,101 @@
 """Keeping the promise of name blocks for names with too many terms to list every subset.
 
-Such a name gets the subsets of its *head* only, which holds its commonest terms; a short name is
-all head. The other terms are its *tail*. Distinct names that share a tail term meet in a join on
-that term. The meetings are reduced in the tasks that make them, and are never shuffled or written:
-for links and counts to a lowest id and a count per name and size of overlap, and for other uses to
-one block per name and set of shared terms.
-
-The join is small because tails hold rare terms. The exception is a long surname of many people,
-whose words do not all fit in a head. So a term that many long names hold pairs up not whole names
-but their *cores*, the crowded terms of each, of which there are far fewer.
+All names list their terms in one order, the commonest first. The first few are a name's *head*,
+whose subsets are its blocks; a short name is all head. The other terms are its *tail*. What two
+names share lies within both heads, unless its last term is in a tail. So names also meet in a
+bucket for each tail term, to which they bring the terms before it as their rest.
+
+Those buckets are mostly small, because tails hold rare terms, and the many people with one long
+surname bring a single rest. :mod:`rosterlink.operators.overlaps` splits those that are not.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlink.functions.literals import sql_texts
-from rosterlink.functions.names import shared_counts, terms_key
-from rosterlink.operators.skew import lookup, pair_join
+from rosterlink.functions.names import terms_key
+from rosterlink.operators import overlaps
+from rosterlink.operators.skew import lookup
 from rosterlink.sources.scratch import materialize
 
-# How many of the commonest terms of long names are ranked, and in how many long names a term must
-# stand to be crowded. Both only steer the work; any values give the same results.
+# How many of the commonest terms of long names are ranked. Any value gives the same results.
 RANKED_TERMS = 2_000
-CROWDED_FROM = 32
 
-# Long names are broadcast while all their text, once per term, is at most this.
+# The tail terms are broadcast while the text of all long names, once per term, is at most this.
 _BROADCAST_BYTES = 2 << 20
 
-_PART = ["is_core", "part"]
-
 
 class LongNames:
     """The names with more than ``head_terms`` terms in two tables that have ``terms``."""
 
     def __init__(self, left: DataFrame, right: DataFrame, head_terms: int):
-        self._people = {"left": left, "right": right}
         self._head_terms = head_terms
-        self._everyone = left.selectExpr("'left' AS side", "terms", "NULL AS id").union(
-            right.select(F.lit("right"), "terms", right.columns[0])
-        )
+        self._everyone = left.select("terms").union(right.select("terms"))
         commonest, joined_bytes = _term_census(self._everyone, head_terms)
+        self.exist = bool(commonest)
         self._few = joined_bytes <= _BROADCAST_BYTES
-        self._any = bool(commonest)
-        self._crowded = [row.term for row in commonest if row.crowded]
+        self._crowded = any(row.crowded for row in commonest)
         # Terms about equally common form one class, which a set lookup finds.
-        repeated = (row for row in commonest if row.crowded or row.names > 1)
-        classes = groupby(repeated, lambda row: (row.crowded, row.names.bit_length() // 2))
+        common = (row for row in commonest if row.names >= overlaps.CROWDED_FROM)
+        classes = groupby(common, lambda row: (row.crowded, row.names.bit_length() // 2))
         self._classes = [sql_texts(row.term for row in rows) for _, rows in classes]
 
-    def head(self, terms: str) -> Column:
-        """The sorted terms, of those in the named column, whose subsets are the name's blocks."""
-        by_class = (f"filter({terms}, term -> term IN {listed})" for listed in self._classes)
-        commonest_first = f"array_distinct(concat({', '.join([*by_class, terms])}))"
-        head = f"sort_array(slice({commonest_first}, 1, {self._head_terms}))"
-        return F.expr(f"if(size({terms}) > {self._head_terms}, {head}, {terms})")
-
-    def add_tail_blocks(self, members: DataFrame, side: str) -> DataFrame:
-        """Add, to one side's members of head subsets, those of the blocks with a tail term."""
-        if not self._any:
-            return members
-        blocks = self._tail_blocks.where(F.col("side") == side).drop("side")
-        long_named = self._with_parts(self._only_long(self._people[side]))
-        added = lookup(long_named, blocks, _PART, "inner")
-        return members.unionByName(added.select(*members.columns))
-
-    def summarize_once(self) -> None:
-        """Keep the overlaps of long names, which both offers and counts need."""
-        if self._any:
-            self._tail_overlaps = materialize(self._tail_overlaps)
-
-    def add_tail_offers(self, offers: DataFrame, people: DataFrame) -> DataFrame:
-        """Add, to left people's offers for what heads share, those for all that names share."""
-        if not self._any:
-            return offers
-        added = lookup(self._with_parts(people), self._tail_overlaps, _PART, "inner")
-        return offers.unionByName(added.select(*offers.columns))
-
-    def add_tail_counts(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Add, to counts of ``pairs`` by what their heads share, the signed rows that move pairs
-        on to all that they share."""
-        if not self._any:
-            return counts
-        people = self._with_parts(self._people["left"].select("terms", *by))
-        added = lookup(people, self._tail_overlaps, _PART, "inner")
-        return counts.unionByName(added.select(*counts.columns))
-
-    @cached_property
-    def _tail_overlaps(self) -> DataFrame:
-        """Signed ``pairs`` and the ``lowest`` right id for each left part and size of overlap."""
-        return (
-            self._meetings.selectExpr(
-                "is_core",
-                "left.part",
-                "right.lowest",
-                "stack(2, shared, right.people, counted, -right.people) AS (overlap, pairs)",
-            )
-            .groupBy(*_PART, *shared_counts(terms_key(F.col("overlap"))))
-            .agg(F.sum("pairs").alias("pairs"), F.min("lowest").alias("lowest"))
-        )
+    def head(self) -> Column:
+        """Those of a row's ``terms``, sorted, whose subsets are its blocks."""
+        head = f"sort_array(slice({self._in_order()}, 1, {self._head_terms}))"
+        return F.expr(f"if(size(terms) > {self._head_terms}, {head}, terms)")
 
-    @cached_property
-    def _tail_blocks(self) -> DataFrame:
-        """Each ``side``'s parts, with every ``block`` that they need beyond those of their head."""
-        return materialize(
-            self._meetings.selectExpr(
-                "is_core", "shared", "stack(2, 'left', left, 'right', right) AS (side, name)"
-            )
-            .where("size(array_except(shared, name.head)) > 0")
-            .select("side", "is_core", "name.part", terms_key(F.col("shared")).alias("block"))
-            .distinct()
-        )
+    def meetings(self, people: DataFrame, others: DataFrame) -> DataFrame:
+        """The people's :func:`~rosterlink.operators.overlaps.meet_in_buckets` over tail terms.
 
-    @cached_property
-    def _meetings(self) -> DataFrame:
-        """The distinct ``left`` and ``right`` parts that share a tail term.
-
-        ``shared`` is all that they share, and ``counted`` what heads and cores already account for.
+        The first column of the others is their id.
         """
-        on = ["side", "is_core", "term"]
-        # In a whole name, the crowded terms are left to its core.
-        left_to_core = F.when(F.col("is_core"), F.array()).otherwise(self._core("part"))
-        tails = (
-            self._distinct(self._with_parts(self._only_long(self._everyone)), "long")
-            .withColumn("core", left_to_core)
-            .selectExpr(
-                "if(side = 'left', 'right', 'left') AS side",
-                "is_core",
-                "explode(array_except(part, array_union(long.head, core))) AS term",
-                "long",
-                "core",
-            )
+        # A term of one's own tail is sought in all other names, and one of the head in their tails.
+        own = self._by_tail_term(people).withColumnRenamed("in_tail", "lane")
+        theirs = self._by_tail_term(others.select(F.col(others.columns[0]).alias("lowest"), "terms"))
+        lanes = "explode(array_distinct(array(true, NOT in_tail))) AS lane"
+        theirs = theirs.selectExpr(lanes, "path", "rest", "1L AS partners", "lowest")
+        return overlaps.meet_in_buckets(own, theirs, self._crowded)
+
+    def tail_blocks(self, people: DataFrame, others: DataFrame) -> DataFrame:
+        """The people with long names, once for each ``block`` that they need beyond their head."""
+        long_named = self._only_long(people)
+        nameless = others.select(F.lit(0).alias("id"), "terms")
+        shared = F.sort_array(F.concat(F.split("path", " "), "extra"))
+        blocks = (
+            self.meetings(long_named.select("terms").distinct(), nameless)
+            .where("lane")
+            .select("terms", terms_key(shared).alias("block"))
+            .distinct()
         )
-        by_term = self._with_parts(self._everyone).withColumn("term", F.explode("part"))
+        return lookup(long_named, materialize(blocks), ["terms"], "inner")
+
+    def _by_tail_term(self, people: DataFrame) -> DataFrame:
+        """Each row once for every term that is in anybody's tail, which starts its ``path``."""
+        tail = f"slice({self._in_order()}, {self._head_terms + 1}, size(terms))"
+        sought = self._only_long(self._everyone).selectExpr(f"explode_outer({tail}) AS path")
+        held = people.withColumn("path", F.explode_outer("terms"))
         if self._few:
-            holders = self._distinct(by_term.join(F.broadcast(tails), on, "semi"), "own", "term")
-            met = holders.join(F.broadcast(tails), on)
+            held = held.join(F.broadcast(sought), "path", "semi")
         else:
-            tails = materialize(tails)
-            holders = lookup(by_term, tails.select(*on).distinct(), on, "semi")
-            met = pair_join(materialize(self._distinct(holders, "own", "term")), tails, on)
-        in_heads = F.array_intersect("own.head", "long.head")
+            held = lookup(held, sought.distinct().hint("merge"), ["path"], "semi")
         return (
-            met.withColumn("shared", F.array_intersect("own.part", "long.part"))
-            .withColumn("counted", F.array_union(in_heads, F.array_intersect("own.part", "core")))
-            # Count a pair at its first such term, and once if that term is in both tails.
-            .where("term = array_min(array_except(shared, counted))")
-            .where("side = 'right' OR array_contains(own.head, term)")
-            .selectExpr(
-                "is_core",
-                "shared",
-                "counted",
-                "if(side = 'left', own, long) AS left",
-                "if(side = 'left', long, own) AS right",
-            )
+            held.withColumn("rest", F.expr(self._in_order()))
+            .withColumn("rest", F.expr("slice(rest, 1, int(array_position(rest, path)) - 1)"))
+            .withColumn("in_tail", F.expr(f"(size(rest) >= {self._head_terms}) IS TRUE"))
         )
 
-    def _distinct(self, parts: DataFrame, name: str, *keep: str) -> DataFrame:
-        """Each side's distinct parts, as a struct with their head, people and lowest id."""
-        described = F.struct(
-            "part",
-            self.head("part").alias("head"),
-            F.count("*").alias("people"),
-            F.min("id").alias("lowest"),
-        )
-        return parts.groupBy("side", *_PART, *keep).agg(described.alias(name))
+    def _in_order(self) -> str:
+        by_class = (f"filter(terms, term -> term IN {listed})" for listed in self._classes)
+        return f"array_distinct(concat({', '.join([*by_class, 'terms'])}))"
 
     def _only_long(self, people: DataFrame) -> DataFrame:
         return people.where(F.array_size("terms") > self._head_terms)
 
-    def _core(self, terms: str) -> Column:
-        if not self._crowded:
-            return F.array()
-        return F.expr(f"filter({terms}, term -> term IN {sql_texts(self._crowded)})")
-
-    def _with_parts(self, people: DataFrame) -> DataFrame:
-        """Each row with its whole name as ``part`` and, if any term is crowded, with its core."""
-        terms = F.col("terms")
-        if not self._crowded:
-            return people.withColumns({"is_core": F.lit(False), "part": terms})
-        twice = people.withColumn("is_core", F.explode(F.lit([False, True])))
-        part = F.when(F.col("is_core"), self._core("terms")).otherwise(terms)
-        return twice.withColumn("part", part)
-
 
 def _term_census(names: DataFrame, head_terms: int) -> tuple[list[Row], int]:
     """The terms of long names, the ``crowded`` ones first and then by how many ``names`` of any
@@ -198,7 +106,7 @@ def _term_census(names: DataFrame, head_terms: int) -> tuple[list[Row], int]:
         .rollup("term")
         .agg(
             F.count("*").alias("names"),
-            (F.count("long_size") >= CROWDED_FROM).alias("crowded"),
+            (F.count("long_size") >= overlaps.CROWDED_FROM).alias("crowded"),
             F.sum("long_size").alias("size"),
         )
         .dropna(subset="size")

@@ -7,10 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rosterlink.functions.scoring import Scoring
-from rosterlink.operators import long_names
+from rosterlink.operators import long_names, overlaps
 from rosterlink.operators.matching import LinkSpec, NameMatcher, resolve_one_to_one
 from rosterlink.plans.linking.pairs import candidate_pair_features, scored_pairs
-from rosterlink.sources.scratch import materialize
+from rosterlink.sources.scratch import materialize_all
 from tests import brute_force
 from tests.support import (
     bag,
@@ -97,7 +97,7 @@ def test_blocks_answer_as_if_all_pairs_were_listed(
     spark, monkeypatch, head_terms, ranked_terms, crowded_from
 ):
     monkeypatch.setattr(long_names, "RANKED_TERMS", ranked_terms)
-    monkeypatch.setattr(long_names, "CROWDED_FROM", crowded_from)
+    monkeypatch.setattr(overlaps, "CROWDED_FROM", crowded_from)
     left = brute_force.random_people("S", 90, seed=head_terms)
     right = brute_force.random_people("V", 70, seed=10) + [(f"W{i}", *n) for i, *n in left[::3]]
     matcher = name_matcher(spark, left, right, head_terms=head_terms)
@@ -126,30 +126,68 @@ def test_only_the_first_namesake_has_to_pick(spark):
     assert bag(links) == bag(brute_force.best_of(picks, 1))
 
 
-def test_many_long_names_are_linked_without_moving_their_pairs(spark, monkeypatch):
-    monkeypatch.setattr(long_names, "_BROADCAST_BYTES", 0)
-    rng, tokens = random.Random(0), [f"t{number}" for number in range(200)]
+def ten_word_names(prefix, count, vocabulary=200):
+    rng, tokens = random.Random(prefix), [f"t{number}" for number in range(vocabulary)]
+    names = (rng.sample(tokens, 10) for _ in range(count))
+    return [(f"{prefix}{n}", " ".join(w[:8]), " ".join(w[8:])) for n, w in enumerate(names)]
+
 
-    def people(prefix, count):
-        names = (rng.sample(tokens, 10) for _ in range(count))
-        return [(f"{prefix}{n}", " ".join(w[:8]), " ".join(w[8:])) for n, w in enumerate(names)]
+def assert_links_and_counts_are_exact(matcher, left, right):
+    pairs = brute_force.scored_pairs(left, right)
+    counts = matcher.pair_counts().groupBy("match_score").sum("pairs")
+    assert bag(matcher.links()) == bag(brute_force.links(pairs))
+    assert dict(counts.collect()) == Counter(score for *_, score in pairs)
 
-    def counting(rows):
-        moved[-1] += rows_moved(rows)
-        return materialize(rows)
 
-    monkeypatch.setattr(long_names, "materialize", counting)
+def test_many_long_names_are_linked_without_moving_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(long_names, "_BROADCAST_BYTES", 0)
     moved = []
     for count in (2000, 500):
-        left, right = people("S", count), people("V", count)
+        left, right = ten_word_names("S", count), ten_word_names("V", count)
         matcher = name_matcher(spark, left, right)
-        moved.append(0)
-        links, counts = matcher.links(), matcher.pair_counts().groupBy("match_score").sum("pairs")
+        moved.append(rows_moved(matcher.links()) + rows_moved(matcher.pair_counts()))
     # Four times the names have sixteen times the pairs.
     assert moved[0] < 5 * moved[1]
-    pairs = brute_force.scored_pairs(left, right)
-    assert bag(links) == bag(brute_force.links(pairs))
-    assert dict(counts.collect()) == Counter(score for *_, score in pairs)
+    assert_links_and_counts_are_exact(matcher, left, right)
+
+
+def test_the_work_for_long_names_with_common_words_grows_like_their_number(spark, monkeypatch):
+    def counting(*tables):
+        written = materialize_all(*tables)
+        work[-1] += sum(rows.count() for rows in written)
+        return written
+
+    def names(count, seed):
+        words = (f"concat('l:', pmod(xxhash64(id, {seed}, {n}), 40))" for n in range(5))
+        terms = f"sort_array(array_distinct(array({', '.join(words)}))) AS terms"
+        return spark.range(count).selectExpr("id", terms)
+
+    monkeypatch.setattr(overlaps, "materialize_all", counting)
+    work = []
+    for count in (2_000, 16_000):
+        work.append(0)
+        left, right = names(count, 1), names(count, 2)
+        meetings = long_names.LongNames(left, right, head_terms=3).meetings(left, right)
+        work[-1] += meetings.count()
+    # Eight times the names have 64 times the pairs.
+    assert work[1] < 14 * work[0]
+
+
+def test_words_that_a_whole_bucket_shares_do_not_multiply_its_splits(spark):
+    shared, rng = [f"l:{n}" for n in range(30)], random.Random(0)
+    words = [f"f:{letter}" for letter in "abcdefghijklmnopqrst"]
+    rests = [[*shared, *sorted(rng.sample(words, 2))] for _ in range(300)]
+    rows = frame(spark, list(enumerate(map(" ".join, rests))), "id bigint, words string")
+    own = rows.selectExpr("id", "true AS lane", "'l:x' AS path", "split(words, ' ') AS rest")
+    others = own.withColumnRenamed("id", "lowest").withColumn("partners", F.lit(1))
+    groups = overlaps.meet_in_buckets(own, others).collect()
+    assert len(groups) < 30 * len(rests)
+    subsets = Counter()
+    for group in groups:
+        subsets[group.id] += group.partners * 2 ** len(group.extra)
+    assert [subsets[n] for n in range(len(rests))] == [
+        sum(2 ** len({*rest} & {*other}) for other in rests) for rest in rests
+    ]
 
 
 _names = st.none() | st.text("abB é", max_size=7)
