@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 _NARROW_ROWS_PER_TASK = 1_000_000
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -52,6 +54,17 @@ def parts_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, rows // _NARROW_ROWS_PER_TASK)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A block in which Spark frees a query's shuffle files when it ends, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
 
