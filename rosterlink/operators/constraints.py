@@ -68,29 +68,27 @@ def conform(rows: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
 
 def valid_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows without any :func:`row_faults`, with the declared columns in their types."""
-    return typed_rows(rows, spec).where("is_valid").drop("is_valid")
+    return accepted(typed_rows(rows, spec))
 
 
-def typed_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """All rows in the declared types, with ``is_valid`` for those without :func:`row_faults`.
+def typed_rows(
+    rows: DataFrame, spec: TableSpec, staged_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """All rows in the declared types, with the ``reason`` that their :func:`row_faults` give.
 
-    A value that cannot be converted becomes null.
+    A value that cannot be converted becomes null. Reasons call columns by their ``staged_names``.
     """
     conversions = _conversions(rows, spec)
     converted = {name: F.col(f"_converted.{name}") for name in conversions}
-    tests = [
-        test
-        for column in spec.columns
-        for test in _tests(spec, column, F.col(column.name), converted.get(column.name)).values()
+    faults = [
+        Fault(problem, (staged_names or {}).get(name, name), test)
+        for name, column in zip(spec.column_names, spec.columns)
+        for problem, test in _tests(spec, column, F.col(name), converted.get(name)).items()
     ]
     # A filter cannot be pushed below a generator, so each text is parsed once instead of twice.
     together = F.struct(*(value.alias(name) for name, value in conversions.items()))
-    return (
-        rows.withColumn("_converted", F.explode_outer(F.array(together)))
-        .withColumn("is_valid", ~reduce(or_, tests).eqNullSafe(True))
-        .withColumns(converted)
-        .drop("_converted")
-    )
+    parsed = rows.withColumn("_converted", F.explode_outer(F.array(together)))
+    return with_reason(parsed, faults).withColumns(converted).drop("_converted")
 
 
 def row_faults(rows: DataFrame, spec: TableSpec) -> list[Fault]:
@@ -185,7 +183,7 @@ def screen(
     stored: DataFrame | None = None,
     parents: Mapping[str, DataFrame] | None = None,
     scope: Sequence[str] = (),
-    reusable: bool = False,
+    keys_first: bool = False,
 ) -> DataFrame:
     """The offered rows with the ``reason``, if any, for which the table must refuse each.
 
@@ -193,15 +191,15 @@ def screen(
     ``stored_key`` of ``stored``, and a reference may be an ``unknown_reference`` in the table of
     that name in ``parents``. Rows that differ in the ``scope`` columns are judged apart.
 
-    With ``reusable``, the faulty keys are found once and kept, so that each use of the result only
-    joins the rows to those.
+    With ``keys_first``, the faulty keys are found and kept beforehand. Spark then knows their size,
+    and shuffles no offered row while they are few.
     """
     references = [column for column in spec.columns if column.refers_to]
     faulty = [
         _key_clashes(offered, spec, stored, scope),
         *(orphan_values(offered, c.name, (parents or {})[c.refers_to]) for c in references),
     ]
-    clashes, *all_orphans = materialize_all(*faulty) if reusable else faulty
+    clashes, *all_orphans = materialize_all(*faulty) if keys_first else faulty
     judged = lookup(offered, clashes, [*scope, *spec.key])
     key_name = "+".join(spec.key)
     faults = [

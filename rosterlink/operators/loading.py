@@ -45,36 +45,39 @@ class AppendRule:
 def merge_rows(
     stored: DataFrame, incoming: DataFrame, spec: TableSpec, settle: Settle | None = None
 ) -> DataFrame:
-    """The table after merging in at most one incoming row per key, with each ``merge_action``.
+    """What becomes of each incoming key, with its ``merge_action`` and whether it ``is_changed``.
 
-    An incoming row replaces the stored one whole, unless ``settle`` says otherwise. A row is
-    ``inserted``, ``updated`` if any value differs from before, or else ``unchanged``.
+    There is at most one incoming row per key. It replaces the stored one whole, unless ``settle``
+    says otherwise. A row is ``inserted``, ``updated`` if any value differs, or else ``unchanged``.
     """
     old, new = F.col("_stored"), F.col("_incoming")
-    kept = F.when(new.isNull(), old).otherwise(settle(old, new) if settle else new)
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(old.eqNullSafe(F.col("_kept")), "unchanged")
-        .otherwise("updated")
-    )
-    return _merged(stored, incoming, spec, kept, action)
+    action = F.when(F.col("is_changed"), "updated").otherwise("unchanged")
+    return _merged(stored, incoming, spec, settle(old, new) if settle else new, action)
 
 
 def replace_rows(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """Like :func:`merge_rows`, but rows are ``inserted``, ``replaced`` or ``kept`` by key alone."""
-    old, new = F.col("_stored"), F.col("_incoming")
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("replaced")
-    return _merged(stored, incoming, spec, F.coalesce(new, old), action)
+    """Like :func:`merge_rows`, but rows are ``inserted`` or ``replaced`` by key alone."""
+    return _merged(stored, incoming, spec, F.col("_incoming"), F.lit("replaced"))
+
+
+def with_actions(table: DataFrame, merged: DataFrame, spec: TableSpec, others: str) -> DataFrame:
+    """The table with the ``merge_action`` of the merged rows, and ``others`` for the rest."""
+    actions = merged.select(*spec.key, "merge_action")
+    return table.join(actions, list(spec.key), "left").select(
+        *spec.column_names, F.coalesce("merge_action", F.lit(others)).alias("merge_action")
+    )
 
 
 def _merged(
-    stored: DataFrame, incoming: DataFrame, spec: TableSpec, kept: Column, action: Column
+    stored: DataFrame, incoming: DataFrame, spec: TableSpec, kept: Column, if_stored: Column
 ) -> DataFrame:
-    values = F.struct(*spec.value_names)
+    values, old = F.struct(*spec.value_names), F.col("_stored")
     columns = (name if name in spec.key else f"_kept.{name}" for name in spec.column_names)
     return (
-        stored.select(*spec.key, values.alias("_stored"))
-        .join(incoming.select(*spec.key, values.alias("_incoming")), list(spec.key), "full")
+        incoming.select(*spec.key, values.alias("_incoming"))
+        .join(stored.select(*spec.key, values.alias("_stored")), list(spec.key), "left")
         .withColumn("_kept", kept)
-        .select(*columns, action.alias("merge_action"))
+        .withColumn("is_changed", ~old.eqNullSafe(F.col("_kept")))
+        .withColumn("merge_action", F.when(old.isNull(), "inserted").otherwise(if_stored))
+        .select(*columns, "merge_action", "is_changed")
     )

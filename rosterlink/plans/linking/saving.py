@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlink.admissions import REGISTRY_RECORDS, STUDENTS
 from rosterlink.catalog import job
 from rosterlink.operators.constraints import require_clean, screen
-from rosterlink.operators.loading import replace_rows
+from rosterlink.operators.loading import replace_rows, with_actions
 from rosterlink.plans.linking.pairs import read_sides
 from rosterlink.plans.linking.reports import Linkage, read_linkage
 from rosterlink.sources.scratch import ScratchScope, materialize
@@ -24,9 +24,13 @@ def append_links(table: KeyedTable, linkage: Linkage) -> DataFrame:
 
 
 def replace_links(table: KeyedTable, linkage: Linkage, label: str | None = None) -> DataFrame:
-    """Upsert the linked records, and return the table with each row's ``merge_action``."""
-    merged = replace_rows(table.read(before=label), checked_rows(linkage), table.spec)
-    return table.replace(merged, label, audit=["merge_action"])
+    """Upsert the linked records, and return the table with each row's ``merge_action``.
+
+    Only the records that differ from their stored row are written.
+    """
+    merged = materialize(replace_rows(table.read(before=label), checked_rows(linkage), table.spec))
+    table.upsert(merged.where("is_changed"), label)
+    return with_actions(table.read(), merged, table.spec, "kept")
 
 
 def checked_rows(linkage: Linkage, stored: DataFrame | None = None) -> DataFrame:
@@ -53,11 +57,11 @@ def write_links(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def upsert_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the links over the stored registry records, and return the table with ``merge_action``.
 
-    A linked record replaces its stored row whole; other rows are kept.
+    A linked record replaces its stored row whole; other rows are kept. The table grows on disk by
+    the rows that change, so saving the same links again writes nothing.
     """
     table = Warehouse(spark, output_dir).seeded(REGISTRY_RECORDS, data_dir)
-    with ScratchScope(spark):
-        return replace_links(table, read_linkage(spark, data_dir))
+    return replace_links(table, read_linkage(spark, data_dir))
 
 
 @job

@@ -16,6 +16,7 @@ from rosterlink.operators.loading import AppendRule
 from rosterlink.operators.skew import lookup
 from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
+from rosterlink.sources.quarantine import Quarantine, ScreenedWrite
 from rosterlink.sources.scratch import ScratchScope, materialize
 from rosterlink.sources.tables import KeyedTable
 from rosterlink.sources.warehouse import Warehouse
@@ -40,7 +41,7 @@ def append_staged(
     strict: bool = False,
     label: str | None = None,
 ) -> AppendResult:
-    """Check the offered rows, quarantine the bad ones and append the others.
+    """Check the offered rows, quarantine the bad ones and append the others, in one pass.
 
     If ``strict``, one bad row keeps all rows out. The quarantine only grows, and keeps a row's
     first verdict: a row that an earlier run refused or appended is not entered again.
@@ -51,20 +52,17 @@ def append_staged(
     origin = () if rule.extract_entities else ("source_row", "batch_id")
     offered = rule.offered(read_input(spark, data_dir, rule.staged.source), stored, *origin)
     parents = {STUDENTS.name: warehouse.keyed(STUDENTS).read()}
+    quarantine = warehouse.quarantine(spec.name)
     with ScratchScope(spark):
-        screened = screen(offered, spec, stored, parents, reusable=True)
-        refuse = partial(_refuse, warehouse, table, refused(screened), table.folders(label), label)
-
-        def append() -> int:
-            return table.append(accepted(screened), label, audit=origin).count()
-
-        if strict:
-            result = AppendResult(*concurrently(spark, offered.count, refuse))
-            if not result.bad_rows:
-                append()
-            return result
-        appended, bad_rows = concurrently(spark, append, refuse)
-        return AppendResult(appended + bad_rows, bad_rows)
+        screened = screen(offered, spec, stored, parents, keys_first=True)
+        refusal = F.when(F.col("reason").isNotNull(), F.struct(*screened.columns))
+        judged = _with_earlier_verdicts(screened, table, quarantine, label)
+        with ScreenedWrite(judged, refusal, table, origin, F.col("_judged")) as written:
+            good_rows, bad_rows = written.counts()
+            written.refuse(quarantine, "append", label)
+            if not (strict and bad_rows):
+                written.accept("append", label)
+    return AppendResult(good_rows + bad_rows, bad_rows)
 
 
 def loadable_students(staging: DataFrame, students: DataFrame) -> DataFrame:
@@ -192,24 +190,25 @@ def load_refusal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _refuse(
-    warehouse: Warehouse, table: KeyedTable, rows: DataFrame, folders: list[str], label: str | None
-) -> int:
-    """Quarantine the rows that have no verdict yet, given the table's ``folders``; count all."""
-    quarantine = warehouse.quarantine(table.spec.name)
-    judged = [quarantine.read(before=label).drop("reason")] if quarantine.exists(label) else []
-    if len(folders) > 1 and "source_row" in rows.columns:
+def _with_earlier_verdicts(
+    rows: DataFrame, table: KeyedTable, quarantine: Quarantine, label: str | None
+) -> DataFrame:
+    """Add ``_judged``, which is true for the rows that an earlier run refused or appended."""
+    verdicts = [quarantine.read(before=label).drop("reason")] if quarantine.exists(label) else []
+    appends = table.folders(before=label)[:-1]
+    if appends and "source_row" in rows.columns:
         origins = rows.select(*table.spec.key, "source_row", "batch_id").schema
-        judged.append(warehouse.spark.read.schema(origins).parquet(*folders[:-1]))
-    if not judged:
-        return quarantine.append(rows, label).count()
-    new = rows = materialize(rows)
-    for earlier in judged:
+        verdicts.append(table.spark.read.schema(origins).parquet(*appends))
+    rows = rows.withColumn("_judged", F.lit(False))
+    for earlier in verdicts:
         identity = F.struct(*earlier.columns).alias("_identity")
-        known = earlier.select(identity).distinct()
-        new = lookup(new.select("*", identity), known, ["_identity"], "anti").drop("_identity")
-    quarantine.append(new, label)
-    return rows.count()
+        known = earlier.select(identity, F.lit(True).alias("_found")).distinct()
+        rows = (
+            lookup(rows.select("*", identity), known, ["_identity"])
+            .withColumn("_judged", F.coalesce("_found", "_judged"))
+            .drop("_identity", "_found")
+        )
+    return rows
 
 
 def _load(

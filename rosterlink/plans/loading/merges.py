@@ -1,4 +1,7 @@
-"""Upserting staged rows, for feeds that send the same key again as things change."""
+"""Upserting staged rows, for feeds that send the same key again as things change.
+
+Only the rows that differ from the stored ones are written.
+"""
 
 from __future__ import annotations
 
@@ -14,11 +17,12 @@ from rosterlink.admissions import (
 )
 from rosterlink.catalog import job
 from rosterlink.operators.constraints import accepted, refused, screen_staging
-from rosterlink.operators.loading import Settle, merge_rows
+from rosterlink.operators.loading import Settle, merge_rows, with_actions
 from rosterlink.operators.ranking import greatest_per_key
 from rosterlink.plans.registry.versions import VERSIONING, invalid_versions, latest_versions
 from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
+from rosterlink.sources.scratch import materialize
 from rosterlink.sources.warehouse import Warehouse
 from rosterlink.specs import TableSpec
 
@@ -116,8 +120,9 @@ def _merge(
 ) -> DataFrame:
     def upsert() -> DataFrame:
         table = warehouse.seeded(spec, data_dir)
-        merged = merge_rows(table.read(), incoming, spec, settle)
-        return table.replace(merged, audit=["merge_action"])
+        merged = materialize(merge_rows(table.read(), incoming, spec, settle))
+        table.upsert(merged.where("is_changed"))
+        return with_actions(table.read(), merged, spec, "unchanged")
 
     quarantine = warehouse.quarantine(f"merge_{spec.name}")
     merged, _ = concurrently(warehouse.spark, upsert, lambda: quarantine.replace(unusable))

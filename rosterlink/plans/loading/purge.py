@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.admissions import KEYED_TABLES
+from rosterlink.admissions import INPUT_SCHEMAS, KEYED_TABLES
 from rosterlink.catalog import job
+from rosterlink.functions.literals import literal_rows
 from rosterlink.operators.constraints import require_clean
 from rosterlink.operators.skew import lookup
-from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import ScratchScope, materialize
 from rosterlink.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 # The tables to purge, children first, and the ids for which their rows are deleted.
 _DELETED_BY = {
     "match_reviews": ("student_id", "registry_id"),
@@ -49,16 +52,19 @@ def purge_expired_students(
     table ``deletion_log`` once the tables are verified to hold no such reference.
 
     Until then the run counts as stopped, and the next one completes it with the same students.
-    Older folders of the tables still hold the deleted rows, for their owner to remove.
+    A table that the output folder lacks is written already purged, so no file of this job holds a
+    deleted row. Folders that earlier runs wrote still do. Those are not this run's to remove: they
+    are listed in the report ``folders_to_remove``, and the deletion is final once they are gone.
     """
     warehouse = Warehouse(spark, output_dir)
-    openers = {spec.name: partial(warehouse.seeded, spec, data_dir) for spec in KEYED_TABLES}
-    for name in ("registry_staging", "match_reviews"):
-        openers[name] = partial(warehouse.copied, name, data_dir)
-    tables = dict(zip(openers, concurrently(spark, *openers.values())))
+    tables = {name: warehouse.table(name, INPUT_SCHEMAS[name]) for name in _DELETED_BY}
+    tables |= {spec.name: warehouse.keyed(spec) for spec in KEYED_TABLES}
     log = warehouse.table("deletion_log")
     label = f"purge.{len(log.folders()) + 1}"
-    before = {name: table.read(before=label) for name, table in tables.items()}
+    before = {
+        name: table.read(label) if table.exists(label) else read_input(spark, data_dir, name)
+        for name, table in tables.items()
+    }
 
     applicants = read_input(spark, data_dir, "applicant_staging")
     plan = warehouse.table("deletion_plan")
@@ -69,15 +75,22 @@ def purge_expired_students(
             "student_id": expired.select("student_id"),
             "registry_id": materialize(their_records.select("registry_id")),
         }
-        left_over = []
+        left_over, nobody_expired = [], expired.isEmpty()
         for name, keys in _DELETED_BY.items():
-            purged = tables[name].replace(_purged(before[name], doomed, keys), label)
+            if not (nobody_expired and tables[name].exists()):
+                tables[name].replace(_purged(before[name], doomed, keys), label)
+            purged = tables[name].read()
             left_over += [
                 lookup(purged, ids, [key], "semi").select(F.lit(f"{name}:{key}").alias("reason"))
                 for key, ids in doomed.items()
                 if key in purged.columns
             ]
         require_clean(reduce(DataFrame.union, left_over), "the purge")
+    history = [(name, folder) for name, table in tables.items() for folder in table.superseded()]
+    report = warehouse.report("folders_to_remove")
+    report.replace(literal_rows(spark, history, "table_name string, folder string"))
+    if history:
+        _log.warning("%d older folders may hold purged rows; see %s", len(history), report.path)
     return log.append(expired, label)
 
 

@@ -10,9 +10,9 @@ from rosterlink.catalog import job
 from rosterlink.operators.constraints import refused, screen_staging, typed_rows, valid_rows
 from rosterlink.operators.ranking import greatest_per_key, number_rows
 from rosterlink.operators.versions import Versioning
-from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
-from rosterlink.sources.scratch import ScratchScope, materialize
+from rosterlink.sources.quarantine import ScreenedWrite
+from rosterlink.sources.scratch import materialize
 from rosterlink.sources.warehouse import Warehouse
 
 VERSIONING = Versioning(
@@ -40,25 +40,15 @@ def read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(read_input(spark, data_dir, "registry_staging"))
 
 
-def quarantine_versions(warehouse: Warehouse, staging: DataFrame, label: str | None = None) -> None:
-    warehouse.quarantine("registry_versions").replace(invalid_versions(staging), label)
-
-
 def write_snapshot(warehouse: Warehouse, staging: DataFrame, label: str | None = None) -> DataFrame:
     """Write the table ``latest_registry`` and quarantine the invalid versions.
 
-    Staging is read once, and only the rows that go to one of the two tables are kept in between.
+    Staging is read once, and each row that goes to one of the two tables is written once.
     """
-    with ScratchScope(warehouse.spark):
-        kept = materialize(_latest_or_invalid(staging))
-        latest = kept.where("invalid IS NULL")
-        invalid = kept.where("invalid IS NOT NULL").select("invalid.*")
-        snapshot, _ = concurrently(
-            warehouse.spark,
-            lambda: warehouse.keyed(LATEST_REGISTRY).replace(latest, label),
-            lambda: quarantine_versions(warehouse, invalid, label),
-        )
-    return snapshot
+    table = warehouse.keyed(LATEST_REGISTRY)
+    with ScreenedWrite(_latest_or_invalid(staging), F.col("invalid"), table) as written:
+        written.refuse(warehouse.quarantine("registry_versions"), "snapshot", label)
+        return written.accept("snapshot", label)
 
 
 @job
@@ -70,7 +60,7 @@ def cleanse_registry(
     Invalid rows go to ``quarantine/registry_versions`` with their reason.
     """
     staging = read_input(spark, data_dir, "registry_staging")
-    quarantine_versions(Warehouse(spark, output_dir), staging)
+    Warehouse(spark, output_dir).quarantine("registry_versions").replace(invalid_versions(staging))
     return valid_versions(staging)
 
 
@@ -93,12 +83,13 @@ def latest_registry(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _latest_or_invalid(staging: DataFrame) -> DataFrame:
-    """The :func:`latest_versions`, and a row for each ``invalid`` one, which holds it as staged."""
+    """The :func:`latest_versions`, and a row that holds each of the ``invalid`` versions."""
     whole = staging.withColumn("staged", F.struct(*staging.columns))
-    typed = typed_rows(STAGED_VERSIONS.project(whole, "source_row", "staged"), LATEST_REGISTRY)
-    invalid = F.when(~F.col("is_valid"), F.col("staged"))
+    projected = STAGED_VERSIONS.project(whole, "source_row", "staged")
+    typed = typed_rows(projected, LATEST_REGISTRY, STAGED_VERSIONS.renames)
+    invalid = F.expr("if(reason IS NULL, NULL, struct(staged.*, reason))")
     # An invalid row is a group of its own, so it neither beats a version nor is beaten.
     grouped = typed.withColumns({"invalid": invalid, "apart": invalid["source_row"]})
     return greatest_per_key(
-        grouped.drop("staged", "is_valid"), [VERSIONING.key, "apart"], [VERSIONING.rank()]
+        grouped.drop("staged", "reason"), [VERSIONING.key, "apart"], [VERSIONING.rank()]
     ).drop("apart")

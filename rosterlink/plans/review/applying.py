@@ -35,7 +35,7 @@ def apply_review_verdicts(
     table = warehouse.seeded(REGISTRY_RECORDS, data_dir)
     students, latest = read_sides(spark, data_dir)
     unstored = latest.drop("last_name", "first_name").join(table.read(), "registry_id", "anti")
-    with ScratchScope(spark):
+    with ScratchScope(spark) as scope:
         records = materialize(
             table.read().withColumn("stored", F.lit(True)).unionByName(unstored, True)
         )
@@ -49,12 +49,14 @@ def apply_review_verdicts(
             F.count("*").alias("claims"), F.min("student_id").alias("claimant")
         )
         disputed = lookup(confirmed, claims.where("claims > 1"), ["registry_id"], "semi")
-        return concurrently(
+        relinked = scope.keep(_relinked(records, labels, claims))
+        concurrently(
             spark,
-            lambda: table.replace(_relinked(records, labels, claims), audit=_AUDIT),
+            lambda: table.upsert(relinked.where("merge_action != 'unchanged'")),
             lambda: warehouse.quarantine("match_reviews").replace(refused(verdicts)),
             lambda: warehouse.report("disputed_records").replace(disputed.drop("is_match")),
-        )[0]
+        )
+    return relinked
 
 
 def _screened(reviews: DataFrame, **parents: DataFrame) -> DataFrame:
@@ -88,4 +90,5 @@ def _relinked(records: DataFrame, labels: DataFrame, claims: DataFrame) -> DataF
                 "merge_action": action,
             }
         )
+        .select(*REGISTRY_RECORDS.column_names, *_AUDIT)
     )

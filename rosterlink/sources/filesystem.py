@@ -1,10 +1,11 @@
-"""Looking at paths through the Hadoop file system that Spark itself uses for them."""
+"""Handling paths through the Hadoop file system that Spark itself uses for them."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# The write option that decides whether Spark leaves a _SUCCESS file.
+# The file that ends a write, and the write option that decides whether Spark leaves one.
+SUCCESS_MARKER = "_SUCCESS"
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -25,3 +26,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below a folder."""
+    system, location = resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, folder: str, unused_path: str) -> None:
+    system, target = resolve(spark, unused_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(resolve(spark, folder)[1], target):
+        raise OSError(f"cannot move {folder} to {unused_path}")
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    system, location = resolve(spark, f"{folder}/{SUCCESS_MARKER}")
+    system.create(location, False).close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds. It must be one that the running job made itself."""
+    system, location = resolve(spark, folder)
+    system.delete(location, True)

@@ -35,15 +35,16 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rosterlink-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute the rows once, as Parquet in the shared folder, and read them back.
 
     This cuts the lineage, lets later readers prune columns, and gives Spark the true size when it
     weighs a broadcast. The files go when the open :class:`ScratchScope` ends, or else when the
-    application does. They are read in session ``spark``, by default that of the rows.
+    application does. They are read in session ``spark``, by default that of the rows. Any
+    ``options`` go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
-    return _write(rows, spark, unused_path(spark, "scratch"))
+    return _write(rows, spark, unused_path(spark, "scratch"), **options)
 
 
 def materialize_in_order(rows: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ class ScratchScope:
     def __exit__(self, *exception: object) -> None:
         _open_scope.reset(self._token)
         for path in self.made:
-            _remove(self._spark, path)
+            filesystem.remove(self._spark, path)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Materialize the rows on behalf of the enclosing scope."""
@@ -121,13 +122,13 @@ class Relay:
         previous, self._path = self._path, unused_path(self._spark, "scratch")
         written = _write(rows, self._spark, self._path)
         if previous:
-            _remove(self._spark, previous)
+            filesystem.remove(self._spark, previous)
         return written
 
 
-def _write(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+def _write(rows: DataFrame, spark: SparkSession, path: str, **options: str) -> DataFrame:
     try:
-        rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        rows.write.options(**_WRITE_OPTIONS, **options).parquet(path)
     finally:
         _remove_later(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -140,8 +141,3 @@ def _remove_later(spark: SparkSession, path: str) -> None:
         system.deleteOnExit(location)
     else:
         scope.made.append(path)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    system, location = filesystem.resolve(spark, path)
-    system.delete(location, True)

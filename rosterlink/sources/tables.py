@@ -1,30 +1,40 @@
 """Parquet tables whose every write takes effect entirely or not at all.
 
-A write goes to a new numbered folder, such as ``00000001-snapshot`` or ``00000002-append``, and
-counts once Spark has put its ``_SUCCESS`` marker there. The table is its newest finished snapshot
-plus the finished appends after it. Nothing is renamed, overwritten or deleted, so a stopped write
-is simply ignored, and a DataFrame read earlier keeps its rows. One job writes a table at a time.
+A write goes to a new numbered folder, and counts once that has its ``_SUCCESS`` marker, so a
+stopped write is simply ignored. A ``snapshot`` holds the whole table, an ``append`` adds rows, and
+``changes`` replace the rows with the same key. A name such as ``00000019-append.4`` says that the
+writes from number 4 on were folded into this one. One job writes a table at a time.
+
+Nothing is overwritten, so a DataFrame read earlier keeps its rows. Folders that a later write has
+superseded are removed only on request, and only by the run that wrote them.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlink.functions.literals import no_rows
 from rosterlink.operators.constraints import conform
+from rosterlink.operators.ranking import greatest_per_key
 from rosterlink.sources import filesystem
 from rosterlink.specs import TableSpec
 
-# A table that a stream writes is folded into one snapshot when it has this many parts.
+# A table that grows by small writes has its newest parts folded when it has this many.
 MAX_PARTS = 16
 
+# Where a table and its quarantine are written in one pass, this column holds the refused rows.
+REFUSED = "_refused"
+
 _LABEL = r"[A-Za-z0-9_.-]+"
-_FOLDER_NAME = re.compile(rf"(\d+)-(snapshot|append)(?:-({_LABEL}))?")
+_FOLDER_NAME = re.compile(rf"(\d+)-(snapshot|append|changes)(?:\.(\d+))?(?:-({_LABEL}))?")
 
 
 class TableExistsError(Exception):
@@ -34,6 +44,7 @@ class TableExistsError(Exception):
 class _Write(NamedTuple):
     number: int
     kind: str
+    since: int
     label: str | None
     path: str
 
@@ -42,44 +53,48 @@ class Table:
     """A table at ``path``. Its schema is read from the files unless it is given.
 
     A write may carry a label. Repeating a labelled write changes nothing and returns the rows
-    written the first time, which is what lets a stopped job run again.
+    written the first time, which is what lets a stopped job run again. The folders that this object
+    writes are noted in ``made``, which the tables of one run share.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        made: set[str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._schema = schema
+        self._made = set() if made is None else made
 
     def exists(self, before: str | None = None) -> bool:
         """Whether any write has finished; with ``before``, any earlier than that label's."""
-        return bool(self.folders(before))
+        return bool(self._current(before))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows or, with ``before``, the rows before the write with that label."""
-        folders = self.folders(before)
-        if not folders:
+        writes = self._current(before)
+        if not writes:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._read(*folders)
+        return self._combined(writes, self._schema)
 
     def read_or_empty(self, before: str | None = None) -> DataFrame:
         """Like :meth:`read`, but a table with a given schema is empty until it is written."""
         return self.read(before) if self.exists(before) else no_rows(self.spark, self._schema)
 
     def parts(self, before: str | None = None) -> list[DataFrame]:
-        """The rows of :meth:`read`, write by write, newest first."""
-        return [self._read(folder) for folder in self.folders(before)]
+        """What each of the :meth:`folders` holds."""
+        return [self._read([folder], self._schema) for folder in self.folders(before)]
 
     def folders(self, before: str | None = None) -> list[str]:
         """The folders that hold the rows of :meth:`read`, newest first."""
-        writes = self._writes()
-        limit = self._finished_with(before, writes)
-        folders = []
-        for write in writes:
-            if (limit is None or write.number < limit.number) and self._is_finished(write):
-                folders.append(write.path)
-                if write.kind == "snapshot":
-                    break
-        return folders
+        return [write.path for write in self._current(before)]
+
+    def last_label(self) -> str | None:
+        """The label of the newest finished write."""
+        return next((write.label for write in self._writes() if self._is_finished(write)), None)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add the rows, and return them as written."""
@@ -89,40 +104,120 @@ class Table:
         """Make the rows the whole table, and return them as written."""
         return self._write(rows, "snapshot", label)
 
-    def accumulate(self, rows: DataFrame, label: str) -> None:
-        """Append, but fold the table now and then, so that many appends leave few parts to read."""
-        folders = self.folders(label)
-        if len(folders) < MAX_PARTS:
-            self._write(rows, "append", label)
-        else:
-            earlier = self.spark.read.schema(rows.schema).parquet(*folders)
-            self._write(rows.union(earlier), "snapshot", label)
+    def accumulate(
+        self,
+        rows: DataFrame,
+        label: str,
+        max_parts: int | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Append, but fold parts now and then, so that many appends leave few to read.
 
-    def _read(self, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        Folded rows pass through ``condense``. Returns all that was written.
+        """
+        folded, kind = self._to_fold("append", label, max_parts or MAX_PARTS)
+        if folded:
+            rows = condense(rows.union(self._combined(folded, rows.schema)))
+        return self._write(rows, kind, label)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def commit(self, kind: str, label: str | None, fill: Callable[[str], None]) -> str:
+        """The folder of a write. Unless it is finished, ``fill`` has to make it with its marker."""
         if label is not None and not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         writes = self._writes()
-        done = self._finished_with(label, writes)
-        if done:
-            path = done.path
-        else:
-            number = writes[0].number + 1 if writes else 1
-            path = f"{self.path}/{number:08d}-{kind}" + (f"-{label}" if label else "")
-            rows.write.option(filesystem.SUCCESS_MARKER_OPTION, True).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        if done := self._finished_with(label, writes):
+            return done.path
+        number = writes[0].number + 1 if writes else 1
+        path = f"{self.path}/{number:08d}-{kind}" + (f"-{label}" if label else "")
+        fill(path)
+        self._made.add(path)
+        return path
+
+    def superseded(self) -> list[str]:
+        """The folders, finished or not, that are older than the table and no part of it."""
+        current = self._current()
+        older = (write for write in self._writes() if current and write.number < current[0].number)
+        return [write.path for write in older if write not in current]
+
+    def remove_superseded(self) -> None:
+        """Remove those :meth:`superseded` folders that this run made. No others are touched.
+
+        Call it only when no earlier read is still in use, and no write will be repeated.
+        """
+        for path in self._made.intersection(self.superseded()):
+            filesystem.remove(self.spark, path)
+            self._made.discard(path)
+
+    def stored_spec(self) -> TableSpec:
+        """The definition of a keyed table, as the written files state it."""
+        schema = self.spark.read.parquet(self.folders()[-1]).schema
+        return TableSpec.from_schema(self.path.rpartition("/")[2], schema)
+
+    def _key(self) -> list[str]:
+        return list(self.stored_spec().key)
+
+    def _read(self, folders: Sequence[str], schema: StructType | str | None) -> DataFrame:
+        if schema:
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.parquet(*folders).drop(REFUSED)
+
+    def _combined(self, writes: Sequence[_Write], schema: StructType | str | None) -> DataFrame:
+        """The rows of some writes, with changes applied. While those are few, no row is shuffled."""
+        plain = [write.path for write in writes if write.kind != "changes"]
+        changes = [
+            self._read([write.path], schema).withColumn("_write", F.lit(write.number))
+            for write in writes
+            if write.kind == "changes"
+        ]
+        if not changes:
+            return self._read(plain, schema)
+        key, newest = self._key(), reduce(DataFrame.union, changes)
+        newest = (greatest_per_key(newest, key, ["_write"]) if changes[1:] else newest).drop("_write")
+        return _overlaid(self._read(plain, schema), newest, key) if plain else newest
+
+    def _to_fold(self, kind: str, label: str | None, max_parts: int) -> tuple[list[_Write], str]:
+        """The parts that the next write of this kind has to take in, and the kind it then has.
+
+        A part is left alone while it is larger than all newer ones together. So a row is written
+        again only when its part about doubles, and small writes never copy a large table.
+        """
+        current = self._current(label)
+        if len(current) < max_parts:
+            return [], kind
+        sizes = [filesystem.size(self.spark, write.path) for write in current]
+        ends = range(math.ceil(max_parts / 2), len(current))
+        folded = current[: next((end for end in ends if sizes[end] > sum(sizes[:end])), None)]
+        if folded == current:
+            return folded, "snapshot"
+        kind = "changes" if any(write.kind == "changes" for write in folded) else kind
+        return folded, f"{kind}.{folded[-1].since}"
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+        writer = rows.write.option(filesystem.SUCCESS_MARKER_OPTION, True)
+        return self.spark.read.schema(rows.schema).parquet(self.commit(kind, label, writer.parquet))
+
+    def _current(self, before: str | None = None) -> list[_Write]:
+        writes = self._writes()
+        limit = self._finished_with(before, writes)
+        current, below = [], limit.number if limit else math.inf
+        for write in writes:
+            if write.number < below and self._is_finished(write):
+                current.append(write)
+                below = write.since
+        return current
 
     def _writes(self) -> list[_Write]:
         """Every write that was begun, newest first."""
-        matches = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
-        writes = [_Write(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m]
+        writes = []
+        for name in filesystem.child_names(self.spark, self.path):
+            if match := _FOLDER_NAME.fullmatch(name):
+                number, kind, since, label = match.groups()
+                since = 0 if kind == "snapshot" else int(since or number)
+                writes.append(_Write(int(number), kind, since, label, f"{self.path}/{name}"))
         return sorted(writes, key=lambda write: -write.number)
 
     def _is_finished(self, write: _Write) -> bool:
-        return filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
+        return filesystem.exists(self.spark, f"{write.path}/{filesystem.SUCCESS_MARKER}")
 
     def _finished_with(self, label: str | None, writes: Sequence[_Write]) -> _Write | None:
         labelled = (write for write in writes if label and write.label == label)
@@ -130,13 +225,12 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table that is written in the order and types of its definition, and stores it.
-
-    The ``audit`` columns of a write stay in its files, but are no part of the table.
-    """
+    """A table that is written in the order and types of its definition, and stores it."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        super().__init__(spark, path, spec.schema)
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, made: set[str] | None = None
+    ):
+        super().__init__(spark, path, spec.schema, made)
         self.spec = spec
 
     def create(self, rows: DataFrame | None = None, label: str | None = None) -> None:
@@ -149,18 +243,28 @@ class KeyedTable(Table):
         if self.exists(before=but_for):
             raise TableExistsError(f"table {self.spec.name} already exists at {self.path}")
 
-    def stored_spec(self) -> TableSpec:
-        """The definition as the written files state it."""
-        return TableSpec.from_schema(
-            self.spec.name, self.spark.read.parquet(self.folders()[-1]).schema
-        )
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        return super().append(conform(rows, self.spec), label)
 
-    def append(
-        self, rows: DataFrame, label: str | None = None, audit: Sequence[str] = ()
-    ) -> DataFrame:
-        return super().append(conform(rows, self.spec, *audit), label)
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        return super().replace(conform(rows, self.spec), label)
 
-    def replace(
-        self, rows: DataFrame, label: str | None = None, audit: Sequence[str] = ()
-    ) -> DataFrame:
-        return super().replace(conform(rows, self.spec, *audit), label)
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Insert the rows, whose keys must be distinct, or let them replace those with their key.
+
+        Only these rows are written. Without any, and without a label to record, nothing is.
+        """
+        if label is None and rows.isEmpty():
+            return
+        rows = conform(rows, self.spec)
+        folded, kind = self._to_fold("changes", label, MAX_PARTS)
+        if folded:
+            rows = _overlaid(self._combined(folded, self._schema), rows, self._key())
+        self._write(rows, kind, label)
+
+    def _key(self) -> list[str]:
+        return list(self.spec.key)
+
+
+def _overlaid(rows: DataFrame, newer: DataFrame, key: list[str]) -> DataFrame:
+    return newer.union(rows.join(newer, key, "anti").select(*newer.columns))

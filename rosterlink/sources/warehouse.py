@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from rosterlink.admissions import INPUT_SCHEMAS
 from rosterlink.sources.inputs import read_input
+from rosterlink.sources.quarantine import Quarantine
 from rosterlink.sources.scratch import unused_path
 from rosterlink.sources.tables import KeyedTable, Table
 from rosterlink.specs import TableSpec
@@ -17,15 +17,19 @@ _log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """The tables under ``root``; without one, under a new folder in the shared folder."""
+    """The tables under ``root``; without one, under a new folder in the shared folder.
+
+    One object stands for one run, and knows which folders that run has written.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or unused_path(spark, "output")).rstrip("/")
+        self._made: set[str] = set()
         _log.info("tables are under %s", self.root)
 
     def keyed(self, spec: TableSpec, name: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name or spec.name}", spec)
+        return KeyedTable(self.spark, f"{self.root}/{name or spec.name}", spec, self._made)
 
     def seeded(self, spec: TableSpec, data_dir: str) -> KeyedTable:
         """The keyed table, created as a copy of the stored one if it is not here yet."""
@@ -34,19 +38,17 @@ class Warehouse:
             table.create(read_input(self.spark, data_dir, spec.name))
         return table
 
-    def copied(self, name: str, data_dir: str) -> Table:
-        """The counterpart of :meth:`seeded` for an input table without a key."""
-        table = self.table(name, INPUT_SCHEMAS[name])
-        if not table.exists():
-            table.replace(read_input(self.spark, data_dir, name))
-        return table
-
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema)
+        return Table(self.spark, f"{self.root}/{name}", schema, self._made)
 
-    def quarantine(self, name: str) -> Table:
+    def quarantine(self, name: str) -> Quarantine:
         """The rows that were refused on their way to table ``name``, each with its ``reason``."""
-        return self.table(f"quarantine/{name}")
+        return Quarantine(self.spark, f"{self.root}/quarantine/{name}", made=self._made)
 
     def report(self, name: str) -> Table:
         return self.table(f"reports/{name}")
+
+    def written_tables(self) -> list[Table]:
+        """The tables that this run has written to."""
+        paths = {folder.rpartition("/")[0] for folder in self._made.copy()}
+        return [Table(self.spark, path, made=self._made) for path in sorted(paths)]

@@ -44,10 +44,11 @@ def stream_load_students(
     """
     warehouse = Warehouse(spark, output_dir)
     students = warehouse.seeded(STUDENTS, data_dir)
+    quarantine = warehouse.quarantine("stream_students")
 
     def add_new_students(batch: Batch) -> None:
         screened = screen_staging(batch.rows, STAGED_STUDENTS)
-        warehouse.quarantine("stream_students").append(refused(screened).distinct(), batch.label)
+        quarantine.accumulate(refused(screened).distinct(), batch.label)
         usable = STAGED_STUDENTS.project(accepted(screened), "source_row")
         firsts = least_per_key(usable, STUDENTS.key, ["source_row"])
         # Narrowing the table to the batch's ids first lets a small batch leave it unshuffled.

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.ranking import greatest_per_key
-from rosterlink.sources.tables import MAX_PARTS
 from rosterlink.sources.warehouse import Warehouse
 from rosterlink.streaming.runner import Batch
 
 
 class CurrentTable:
     """Changes are appended, and a reader takes each key's latest. Once ``max_parts`` writes have
-    piled up, the next one folds them into a new snapshot."""
+    piled up, the next one folds the newer of them, and keeps one row per key."""
 
     def __init__(
         self,
@@ -23,7 +22,7 @@ class CurrentTable:
         name: str,
         schema: str,
         key: list[str],
-        max_parts: int = MAX_PARTS,
+        max_parts: int | None = None,
     ):
         self._table = warehouse.table(name, f"{schema}, _removed boolean, _batch bigint")
         self._key = key
@@ -57,19 +56,15 @@ class CurrentTable:
 
     def _write(self, changes: DataFrame, batch: Batch) -> DataFrame:
         changes = changes.withColumn("_batch", F.lit(batch.number).cast("bigint"))
-        if len(self._table.folders(batch.label)) < self._max_parts:
-            return self._table.append(changes, batch.label)
-        return self._table.replace(self._applied(changes, batch.label), batch.label)
+        return self._table.accumulate(changes, batch.label, self._max_parts, self._latest)
 
-    def _current(self, before: str | None) -> DataFrame:
-        return self._applied(None, before).drop("_removed", "_batch")
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return greatest_per_key(changes, self._key, ["_batch"])
 
-    def _applied(self, pending: DataFrame | None, before: str | None) -> DataFrame:
+    def _current(self, before: str | None) -> DataFrame:
         """The oldest part with later changes applied. While those are few, it is not shuffled."""
         *changes, rows = self._table.parts(before) or [self._table.read_or_empty(before)]
-        if pending is not None:
-            changes.append(pending)
         if changes:
-            latest = greatest_per_key(reduce(DataFrame.unionByName, changes), self._key, ["_batch"])
+            latest = self._latest(reduce(DataFrame.unionByName, changes))
             rows = rows.join(latest, self._key, "anti").unionByName(latest).select(*rows.columns)
-        return rows.where("NOT _removed")
+        return rows.where("NOT _removed").drop("_removed", "_batch")

@@ -143,7 +143,7 @@ def stream_status_alerts(
         )
         concurrently(
             spark,
-            lambda: alerts.append(raised, batch.label),
+            lambda: alerts.accumulate(raised, batch.label),
             lambda: statuses.upsert(VERSIONING.latest(versions.drop("arrived")), batch),
         )
 
@@ -188,5 +188,5 @@ def _quarantine(warehouse: Warehouse, name: str, staging: DataFrame) -> Flow:
     return Flow(
         f"{name}_quarantine",
         invalid_versions(staging),
-        lambda batch: table.append(batch.rows, batch.label),
+        lambda batch: table.accumulate(batch.rows, batch.label),
     )

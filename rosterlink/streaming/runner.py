@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rosterlink.sources import filesystem
 from rosterlink.sources.scratch import ScratchScope, materialize
 from rosterlink.sources.warehouse import Warehouse
 
@@ -37,7 +38,8 @@ def run_flows(warehouse: Warehouse, flows: Sequence[Flow], poll_every: str | Non
     """Run the flows side by side until they have read all that has arrived.
 
     Given an interval such as ``5 minutes``, they keep looking for more until they are stopped.
-    If one fails, all end.
+    If one fails, all end. Folders that this run wrote are removed once a batch has superseded them
+    and can no longer come again.
     """
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     with ExitStack() as running:
@@ -47,6 +49,8 @@ def run_flows(warehouse: Warehouse, flows: Sequence[Flow], poll_every: str | Non
             running.callback(queries[-1].stop)
         while queries:
             queries = [query for query in queries if not query.awaitTermination(1)]
+    for flow in flows:
+        _remove_superseded(warehouse, flow)
 
 
 def with_first_arrival(stream: DataFrame, name: str) -> DataFrame:
@@ -63,6 +67,7 @@ def with_first_arrival(stream: DataFrame, name: str) -> DataFrame:
 
 def _writer(warehouse: Warehouse, flow: Flow) -> DataStreamWriter:
     def process(rows: DataFrame, number: int) -> None:
+        _remove_superseded(warehouse, flow)
         with ScratchScope(warehouse.spark):
             # This runs a stateful stream once and to its end, even if every write is then skipped.
             arrived = materialize(rows, warehouse.spark)
@@ -71,5 +76,18 @@ def _writer(warehouse: Warehouse, flow: Flow) -> DataStreamWriter:
     return (
         flow.stream.writeStream.foreachBatch(process)
         .outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/streams/{flow.name}")
+        .option("checkpointLocation", _checkpoint(warehouse, flow))
     )
+
+
+def _checkpoint(warehouse: Warehouse, flow: Flow) -> str:
+    return f"{warehouse.root}/streams/{flow.name}"
+
+
+def _remove_superseded(warehouse: Warehouse, flow: Flow) -> None:
+    """Tidy the tables whose last write belongs to a batch of this flow that Spark has committed."""
+    for table in warehouse.written_tables():
+        name, number, *_ = f"{table.last_label()}.".split(".")
+        commit = f"{_checkpoint(warehouse, flow)}/commits/{number}"
+        if name == flow.name and filesystem.exists(warehouse.spark, commit):
+            table.remove_superseded()

@@ -18,7 +18,7 @@ from rosterlink.admissions import INPUT_SCHEMAS
 from rosterlink.operators.matching import LinkSpec, NameMatcher
 from rosterlink.plain_sql import plain_sql
 from rosterlink.session import concurrently
-from rosterlink.sources.filesystem import SUCCESS_MARKER_OPTION
+from rosterlink.sources import filesystem
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -151,13 +151,25 @@ class Interrupted(Exception):
 @contextmanager
 def interrupted_at(table_path, occurrence=1):
     """Make a write to one table stop with its files in place but before its success marker."""
-    write, seen = DataFrameWriter.parquet, count(1)
+    write, mark, seen = DataFrameWriter.parquet, filesystem.mark_finished, count(1)
 
-    def faltering(writer, path):
-        if path.rpartition("/")[0] != table_path or next(seen) != occurrence:
+    def is_due(path):
+        folder, _, name = path.rpartition("/")
+        return folder == table_path and name[0].isdigit() and next(seen) == occurrence
+
+    def faltering_write(writer, path):
+        if not is_due(path):
             return write(writer, path)
-        write(writer.option(SUCCESS_MARKER_OPTION, False), path)
+        write(writer.option(filesystem.SUCCESS_MARKER_OPTION, False), path)
         raise Interrupted(path)
 
-    with patch.object(DataFrameWriter, "parquet", faltering):
+    def faltering_mark(spark, path):
+        if is_due(path):
+            raise Interrupted(path)
+        mark(spark, path)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", faltering_write),
+        patch.object(filesystem, "mark_finished", faltering_mark),
+    ):
         yield

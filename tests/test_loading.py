@@ -1,6 +1,7 @@
 """What loads and merges write, and what happens when they run again."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from rosterlink.plans.loading.merges import (
     merge_students,
 )
 from rosterlink.plans.registry.ingest import ingest_registry_exports
-from rosterlink.plans.registry.versions import latest_registry
+from rosterlink.plans.registry.versions import invalid_versions, latest_registry
 from rosterlink.sources.inputs import read_input
 from rosterlink.sources.warehouse import Warehouse
 from tests.support import (
@@ -173,6 +174,20 @@ def test_the_latest_version_wins_and_invalid_ones_are_set_aside(spark, tmp_path,
     )
 
 
+def test_the_snapshot_quarantines_rows_as_staged_and_leaves_no_folder_behind(
+    spark, awkward_dir, output_dir
+):
+    with interrupted_at(f"{output_dir}/latest_registry"), pytest.raises(Interrupted):
+        latest_registry(spark, awkward_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    assert not warehouse.table("latest_registry").exists()
+    latest_registry(spark, awkward_dir, output_dir)
+    expected = invalid_versions(read_input(spark, awkward_dir, "registry_staging"))
+    quarantined = warehouse.quarantine("registry_versions").read()
+    assert quarantined.dtypes == expected.dtypes and bag(quarantined) == bag(expected)
+    assert not list(Path(output_dir).rglob("screening-*"))
+
+
 def test_exports_are_taken_in_once(spark, tmp_path, output_dir):
     # Made-up export files, most of their lines deliberately broken.
     files = [

@@ -65,14 +65,19 @@ def test_latest_versions_prune_parse_once_and_reduce_before_shuffling(spark, sam
     assert plan.count("try_cast(") == 3
 
 
-def test_the_snapshot_and_its_quarantine_share_one_scan(spark, sample_dir, plan_of):
-    steps = steps_of(spark, sample_dir, "latest_registry")
-    (scan,) = (rows for rows in steps if "registry_staging" in "".join(rows.inputFiles()))
+def test_the_snapshot_and_its_quarantine_share_one_scan_and_one_write(spark, sample_dir, plan_of):
+    scan, _ = steps_of(spark, sample_dir, "latest_registry")
     plan = plan_of(scan)
     assert "partial_max_by" in plan
     assert plan.count("try_cast(") == 3
 
 
+def test_accepted_and_refused_rows_of_a_load_come_from_one_pass(spark, sample_dir, plan_of):
+    steps = steps_of(spark, sample_dir, "load_registry")
+    scans = [plan_of(rows) for rows in steps if "registry_staging" in "".join(rows.inputFiles())]
+    assert sum("class_of_admission" in plan for plan in scans) == 1
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).selectExpr("id", "id % 3 AS key")
     assert "row_number(), 5, Partial" in plan_of(top_per_key(rows, ["key"], ["id"], 5, "n"))

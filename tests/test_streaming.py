@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from rosterlink.catalog import all_jobs
 from rosterlink.sources import tables
+from rosterlink.sources.inputs import stream_input
 from rosterlink.sources.warehouse import Warehouse
 from rosterlink.streaming.current_table import CurrentTable
-from rosterlink.streaming.runner import Batch
+from rosterlink.streaming.runner import Batch, Flow, run_flows
 from tests.awkward import awkward_tables
 from tests.support import (
     add_file,
@@ -128,6 +129,24 @@ def test_many_appends_are_folded_and_replays_add_nothing(spark, output_dir):
     assert bag(table.read()) == bag(spark.range(40))
 
 
+def test_fifty_batches_leave_few_folders(spark, tmp_path, output_dir):
+    for number in range(50):
+        add_file(tmp_path, "registry_staging", staged(version("V1"), start=number))
+    warehouse, folders = Warehouse(spark, output_dir), []
+    every, last = (warehouse.table(name, "source_row bigint") for name in ("every", "last"))
+
+    def keep(batch):
+        every.accumulate(batch.rows, batch.label)
+        last.replace(batch.rows, batch.label)
+        folders.append([len(list(Path(table.path).iterdir())) for table in (every, last)])
+
+    stream = stream_input(spark, str(tmp_path), "registry_staging", 1).select("source_row")
+    run_flows(warehouse, [Flow("rows", stream, keep)])
+    assert len(folders) == 50 and list(map(max, *folders)) == [tables.MAX_PARTS + 1, 2]
+    assert every.superseded() == last.superseded() == []
+    assert bag(every.read()) == bag(spark.range(50)) and last.read().collect() == [(49,)]
+
+
 def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, tmp_path, output_dir):
     name = "stream_application_intake"
     feed = Feed(tmp_path / "data", in_order=False)

@@ -1,12 +1,14 @@
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from rosterlink.admissions import KEYED_TABLES, REGISTRY_RECORDS, STUDENTS
 from rosterlink.operators.constraints import conform, screen
 from rosterlink.plans.loading.create import create_admissions_tables
-from rosterlink.sources import filesystem
+from rosterlink.sources import filesystem, tables
 from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import Relay, ScratchScope, materialize_all, shared_folder
 from rosterlink.sources.tables import Table, TableExistsError
@@ -19,6 +21,15 @@ READINGS = TableSpec(
     (ColumnSpec("id", "string", 2), ColumnSpec("amount", "int"), ColumnSpec("day", "date")),
     key=("id",),
 )
+COUNTERS = TableSpec("counters", (ColumnSpec("id", "bigint"), ColumnSpec("n", "bigint")), ("id",))
+
+
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
+def counters(spark, first, stop, value):
+    return spark.range(first, stop, numPartitions=1).selectExpr("id", f"bigint({value}) AS n")
 
 
 def ids(rows):
@@ -59,6 +70,60 @@ def test_a_stopped_write_leaves_the_old_table(spark, output_dir, write):
     assert ids(table.read()) == ([0, 5] if write is Table.append else [5])
 
 
+def test_twenty_runs_of_upserts_leave_one_copy_of_the_table(spark, output_dir):
+    Warehouse(spark, output_dir).keyed(COUNTERS).create(counters(spark, 0, 20_000, 0))
+    expected = dict.fromkeys(range(20_000), 0)
+    for run in range(1, 21):
+        table, first = Warehouse(spark, output_dir).keyed(COUNTERS), 19_980 + 2 * run
+        table.upsert(counters(spark, first, first + 5, run))
+        table.upsert(table.read().limit(0))
+        expected |= dict.fromkeys(range(first, first + 5), run)
+        assert len(table.folders()) <= tables.MAX_PARTS
+    assert bag(table.read()) == bag(Table(spark, table.path).read()) == bag(expected.items())
+    assert len(list(Path(table.path).iterdir())) == 21
+    assert rows_on_disk(table.path) < 20_200
+
+
+def test_appends_and_upserts_keep_their_order_through_folds(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table, expected = Warehouse(spark, output_dir).keyed(COUNTERS), dict.fromkeys(range(900), 0)
+    table.create(counters(spark, 0, 900, 0))
+    for step in range(1, 10):
+        first = len(expected) - (250 if step % 3 else 0)
+        write = table.upsert if step % 3 else table.accumulate
+        write(conform(counters(spark, first, first + 300, step), COUNTERS), f"step.{step}")
+        expected |= dict.fromkeys(range(first, first + 300), step)
+        table.remove_superseded()
+        assert bag(table.read()) == bag(expected.items())
+        assert len(list(Path(table.path).iterdir())) <= 3
+    assert table.stored_spec() == COUNTERS
+
+
+def test_a_stopped_upsert_leaves_the_old_table_even_in_a_fold(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table = Warehouse(spark, output_dir).keyed(COUNTERS)
+    table.create(counters(spark, 0, 2, 0))
+    for value in (1, 2):
+        with interrupted_at(table.path), pytest.raises(Interrupted):
+            table.upsert(counters(spark, 1, 2, value))
+        table.remove_superseded()
+        assert dict(table.read().collect()) == {0: 0, 1: value - 1}
+        table.upsert(counters(spark, 1, 2, value))
+    assert dict(table.read().collect()) == {0: 0, 1: 2}
+
+
+def test_a_run_removes_only_superseded_folders_that_it_wrote_itself(spark, output_dir):
+    earlier, later = (Warehouse(spark, output_dir).table("numbers") for _ in range(2))
+    for number, table in enumerate([earlier, later, later, later]):
+        table.replace(spark.range(number, number + 1))
+    foreign, half_removed, _ = sorted(later.superseded())
+    Path(half_removed, "_SUCCESS").unlink()
+    assert ids(later.read()) == [3]
+    later.remove_superseded()
+    assert later.superseded() == [foreign] and rows_on_disk(later.path) == 2
+    assert ids(later.read()) == [3]
+
+
 def test_created_tables_keep_their_rows_and_definitions(spark, awkward_dir, output_dir):
     described = create_admissions_tables(spark, awkward_dir, output_dir).collect()
     expected = []

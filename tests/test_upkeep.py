@@ -1,9 +1,12 @@
 """What applying verdicts and purging students write, and what happens when they run again."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from rosterlink.plans.loading.create import create_admissions_tables
 from rosterlink.plans.loading.purge import purge_expired_students
 from rosterlink.plans.review.applying import apply_review_verdicts
 from rosterlink.sources.inputs import read_input
@@ -19,6 +22,13 @@ from tests.support import (
     write_tables,
 )
 
+PURGED_TABLES = "students", "applications", "registry_records", "registry_staging", "match_reviews"
+
+
+def folders_naming(students, output_dir):
+    files = (file for name in PURGED_TABLES for file in Path(output_dir, name).rglob("*.parquet"))
+    return {str(f.parent) for f in files if students & {*pq.read_table(f)["student_id"].to_pylist()}}
+
 
 def test_verdicts_are_applied_once_and_doubtful_ones_set_aside(spark, tmp_path, output_dir):
     verdicts = "S1 V1 no, S2 V2 yes, S1 V3 yes, S1 V4 yes, S2 V4 yes, S9 V1 yes, S1 V9 no"
@@ -51,7 +61,7 @@ def test_verdicts_are_applied_once_and_doubtful_ones_set_aside(spark, tmp_path,
 
 
 def test_a_stopped_purge_is_completed_and_the_next_deletes_nothing(spark, awkward_dir, output_dir):
-    with interrupted_at(f"{output_dir}/students", occurrence=2), pytest.raises(Interrupted):
+    with interrupted_at(f"{output_dir}/students"), pytest.raises(Interrupted):
         purge_expired_students(spark, awkward_dir, output_dir)
     expected = stated_rows(awkward_dir, "purge_expired_students")
     assert all(any(counts) for counts in zip(*expected))
@@ -63,14 +73,25 @@ def test_a_stopped_purge_is_completed_and_the_next_deletes_nothing(spark, awkwar
     students = {row[0] for row in expected}
     on_file = read_input(spark, awkward_dir, "registry_records").collect()
     records = {row.registry_id for row in on_file if row.student_id in students}
-    for name in (
-        "students", "applications", "registry_records", "registry_staging", "match_reviews"
-    ):
+    for name in PURGED_TABLES:
         rows = [row.asDict() for row in read_input(spark, awkward_dir, name).collect()]
         for row in rows:
             if name == "registry_staging" and row["student_id"] in students:
                 row["student_id"] = None
-        kept = [r for r in rows if r["student_id"] not in students and r.get(
-            "registry_id"
-        ) not in records]
+        kept = [
+            row
+            for row in rows
+            if row["student_id"] not in students and row.get("registry_id") not in records
+        ]
         assert bag(warehouse.table(name).read()) == bag(row.values() for row in kept), name
+    assert folders_naming(students, output_dir) == set()
+    stopped_write = ("students", f"{output_dir}/students/00000001-snapshot-purge.1")
+    assert warehouse.report("folders_to_remove").read().collect() == [stopped_write]
+
+
+def test_a_purge_lists_the_folders_of_earlier_runs_and_leaves_them(spark, awkward_dir, output_dir):
+    create_admissions_tables(spark, awkward_dir, output_dir)
+    students = {row[0] for row in purge_expired_students(spark, awkward_dir, output_dir).collect()}
+    listed = Warehouse(spark, output_dir).report("folders_to_remove").read().collect()
+    assert len(listed) == 3
+    assert folders_naming(students, output_dir) == {row.folder for row in listed}
