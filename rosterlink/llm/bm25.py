@@ -5,7 +5,11 @@ See Robertson and Zaragoza, "The Probabilistic Relevance Framework: BM25 and Bey
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import io
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.llm.arrays import SpanHasher, offsets_of, owners, ranges, run_offsets, true_runs
-from rosterlink.llm.tasks import table_of
-from rosterlink.llm.texts import as_bytes, binary_array, flat_array
-from rosterlink.sources.scratch import materialize
+from rosterlink.llm.texts import as_bytes, slices
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 K1 = 1.2
 B = 0.75
 
+INDEX_ROW = pa.schema({"kind": pa.int64(), "first_key": pa.int64(), "index": pa.binary()})
+
 # A term is a run of ASCII letters in either case, digits, and characters beyond ASCII.
 _TERM_BYTES = bytes(code * (code > 0x7F or chr(code).isalnum()) for code in range(256)).lower()
 
@@ -29,128 +33,106 @@ _TERM_BYTES = bytes(code * (code > 0x7F or chr(code).isalnum()) for code in rang
 _DENSE_SHARE = 1 / 256
 _DENSE_TERMS_AT_ONCE = 1_024
 _POSTINGS_AT_ONCE = 1 << 16
-
-TERM_COUNTS = pa.schema({"terms": pa.binary(), "counts": pa.binary(), "n_terms": pa.int64()})
-
-_INDEX_TYPES = {"keys": "i8", "terms": "i8", "lists": "i4", "rows": "i4", "weights": "f4"}
-_INDEX = pa.schema(dict.fromkeys(_INDEX_TYPES, pa.binary()))
-
-
-@dataclass(frozen=True)
-class TermCounts:
-    """How often each text holds each of its terms. The entries are ordered by text."""
-
-    rows: np.ndarray
-    terms: np.ndarray
-    counts: np.ndarray
-    lengths: np.ndarray
-
-    @staticmethod
-    def of(texts: pa.Array) -> TermCounts:
-        hashes, offsets = _term_hashes(as_bytes(texts))
-        terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
-        entries, counts = np.unique(owners(offsets) << 32 | numbers, return_counts=True)
-        held = terms[entries & 0xFFFFFFFF]
-        return TermCounts(entries >> 32, held, counts.astype(np.float32), np.diff(offsets))
-
-
-def _term_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every term, and where each text's terms start."""
-    folded = np.frombuffer(b" ".join([*texts, b""]).translate(_TERM_BYTES), np.uint8)
-    starts, ends = true_runs(folded != 0)
-    hashes = SpanHasher(folded)(starts, ends)
-    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
-
-
-def count_terms(texts: pa.Array) -> pa.Table:
-    """Each text's distinct ``terms``, their ``counts``, and the sum of those, ``n_terms``."""
-    found = TermCounts.of(texts)
-    offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1))
-    lists = (binary_array(values, offsets) for values in (found.terms, found.counts))
-    return table_of(TERM_COUNTS, *lists, found.lengths)
-
-
-def build_indexes(counted: DataFrame, shards: int) -> DataFrame:
-    """A row for each :class:`ShardIndex` of rows with a unique ``key`` and :func:`count_terms`."""
-    documents, all_terms = counted.agg(F.count("*"), F.sum("n_terms")).first()
-    shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
-    by_shard = counted.select(shard, "key", *TERM_COUNTS.names).groupBy("shard")
-
-    def vocabulary(members: pa.Table) -> pa.Table:
-        terms, holders = np.unique(flat_array(members["terms"], np.int64)[0], return_counts=True)
-        own = np.full(len(terms), members["shard"][0].as_py())
-        return pa.table({"shard": own, "term": terms, "holders": holders})
-
-    def build(members: pa.Table, frequencies: pa.Table) -> pa.Table:
-        terms, offsets = flat_array(members["terms"], np.int64)
-        counts, _ = flat_array(members["counts"], np.float32)
-        numbers = np.unique(terms, return_inverse=True)[1]
-        holders = frequencies.sort_by("term")["holders"].to_numpy()
-        idf = np.log1p((documents - holders + 0.5) / (holders + 0.5))[numbers]
-        relative_lengths = members["n_terms"].to_numpy() * (documents / (all_terms or 1))
-        damping = np.repeat(K1 * (1 - B + B * relative_lengths), np.diff(offsets))
-        weights = idf * counts * (K1 + 1) / (counts + damping)
-        return ShardIndex.of(members["key"].to_numpy(), terms, offsets, weights).as_row()
-
-    # A term has one row per shard, however many documents hold it.
-    held = materialize(by_shard.applyInArrow(vocabulary, "shard long, term long, holders long"))
-    totals = held.groupBy("term").agg(F.sum("holders").alias("holders"))
-    needed = held.drop("holders").join(totals, "term").groupBy("shard")
-    return by_shard.cogroup(needed).applyInArrow(build, from_arrow_schema(_INDEX))
+_POSTINGS_PER_DOCUMENT = 384
 
 
 @dataclass(frozen=True)
 class ShardIndex:
-    """The inverted index of the documents with these ``keys``.
+    """The inverted index of some documents of one ``kind``, which tend to share their terms.
 
-    The postings of ``terms[t]`` are the ``rows`` and ``weights`` from ``lists[t]`` on.
+    Each document has a key, a length in terms, and a number of ``tokens`` that is the caller's own.
+    Each of the sorted ``terms`` has an ``idf`` and so many postings as it has ``holders``. A posting
+    is one of the ``rows`` and its count of the term.
     """
 
+    kind: int
     keys: np.ndarray
+    lengths: np.ndarray
+    tokens: np.ndarray
     terms: np.ndarray
-    lists: np.ndarray
+    idf: np.ndarray
+    holders: np.ndarray
     rows: np.ndarray
-    weights: np.ndarray
+    counts: np.ndarray
 
     @staticmethod
-    def of(
-        keys: np.ndarray, terms: np.ndarray, offsets: np.ndarray, weights: np.ndarray
-    ) -> ShardIndex:
-        order = np.argsort(terms)
-        lists = run_offsets(terms[order])
-        distinct = terms[order[lists[:-1]]]
-        return ShardIndex(keys, distinct, lists, owners(offsets)[order], weights[order])
+    def of(kind: int, keys: np.ndarray, tokens: np.ndarray, texts: pa.ChunkedArray) -> ShardIndex:
+        """The index of some texts, in which every term still has an idf of 1."""
+        hashes, lengths = map(np.concatenate, zip(*map(_term_hashes, slices(texts))))
+        numbered = pa.array(hashes).dictionary_encode()
+        terms, places = np.unique(numbered.dictionary.to_numpy(), return_inverse=True)
+        entries = np.sort(places[numbered.indices.to_numpy()] << 32 | owners(offsets_of(lengths)))
+        runs = run_offsets(entries)
+        postings, idf = entries[runs[:-1]], np.ones(len(terms), np.float32)
+        lists = np.bincount(postings >> 32), postings & 0xFFFFFFFF, np.diff(runs)
+        return ShardIndex(kind, keys, lengths, tokens, terms, idf, *map(_narrowed, lists))
 
     @staticmethod
-    def from_row(rows: pa.RecordBatch | pa.Table, row: int) -> ShardIndex:
-        stored = _INDEX_TYPES.items()
-        return ShardIndex(*(np.frombuffer(rows[name][row].as_py(), kind) for name, kind in stored))
+    def merged(parts: list[ShardIndex]) -> ShardIndex:
+        if len(parts) == 1:
+            return parts[0]
+        keys, lengths, tokens, terms, idf, holders, _, counts = (
+            np.concatenate([getattr(part, field.name) for part in parts])
+            for field in fields(ShardIndex)[1:]
+        )
+        firsts = offsets_of([len(part.keys) for part in parts])
+        rows = np.concatenate([_narrowed(part.rows + first) for part, first in zip(parts, firsts)])
+        order = np.argsort(terms, kind="stable")
+        postings, runs = ranges(offsets_of(holders)[order], holders[order]), run_offsets(terms[order])
+        totals, kept = _narrowed(np.diff(offsets_of(holders[order])[runs])), order[runs[:-1]]
+        by_term = terms[kept], idf[kept], totals, rows[postings], counts[postings]
+        return ShardIndex(parts[0].kind, keys, lengths, tokens, *by_term)
 
-    def as_row(self) -> pa.Table:
-        arrays = (getattr(self, name).astype(kind) for name, kind in _INDEX_TYPES.items())
-        return table_of(_INDEX, *([values.tobytes()] for values in arrays))
-
-    def only(self, wanted: np.ndarray) -> ShardIndex:
-        """The index of the flagged documents, with their weights unchanged."""
+    @staticmethod
+    def from_bytes(stored: bytes) -> ShardIndex:
+        source = io.BytesIO(stored)
+        return ShardIndex(*(np.load(source)[()] for _ in fields(ShardIndex)))
+
+    def as_row(self) -> pa.RecordBatch:
+        stored = io.BytesIO()
+        for field in fields(self):
+            np.save(stored, getattr(self, field.name))
+        return pa.record_batch([[self.kind], [self.keys[0]], [stored.getvalue()]], INDEX_ROW)
+
+    @cached_property
+    def lists(self) -> np.ndarray:
+        """Where the postings of each term start."""
+        return offsets_of(self.holders)
+
+    def with_tokens(self, tokens: np.ndarray) -> ShardIndex:
+        """The index with these numbers of tokens, and without the documents that have none."""
+        wanted = tokens > 0
         if wanted.all():
-            return self
-        kept = wanted[self.rows]
-        lists, rows = offsets_of(kept)[self.lists], offsets_of(wanted)[self.rows[kept]]
-        return ShardIndex(self.keys[wanted], self.terms, lists, rows, self.weights[kept])
-
-    def scores(self, queries: ShardIndex) -> np.ndarray:
-        """The BM25 score of every document (columns) for every query (rows) of weights 1."""
+            return replace(self, tokens=tokens)
+        kept = np.flatnonzero(wanted[self.rows])
+        holders, numbers = np.diff(np.searchsorted(kept, self.lists)), _narrowed(offsets_of(wanted))
+        return ShardIndex(
+            self.kind,
+            *(values[wanted] for values in (self.keys, self.lengths, tokens)),
+            *(values[holders > 0] for values in (self.terms, self.idf, _narrowed(holders))),
+            numbers[self.rows[kept]],
+            self.counts[kept],
+        )
+
+    def weights(self, mean_length: float) -> np.ndarray:
+        """What each posting adds to the score of a query that holds its term."""
+        damping = (K1 * (1 - B + B * self.lengths / mean_length)).astype(np.float32)
+        counts = self.counts.astype(np.float32)
+        return np.repeat(self.idf * (K1 + 1), self.holders) * counts / (counts + damping[self.rows])
+
+    def scores(self, queries: ShardIndex, weights: np.ndarray) -> np.ndarray:
+        """The score of every document (columns) for all the terms of every query (rows)."""
         held = np.searchsorted(self.terms, queries.terms)
         asked = np.flatnonzero(held < len(self.terms))
         asked = asked[self.terms[held[asked]] == queries.terms[asked]]
         held = held[asked]
-        askers, holders = np.diff(queries.lists)[asked], np.diff(self.lists)[held].astype(np.int64)
-        scores = np.zeros((len(queries.keys), len(self.keys)))
+        askers, holders = queries.holders[asked], self.holders[held].astype(np.int64)
+        scores = np.zeros((len(queries.keys), len(self.keys)), np.float32)
 
         dense = np.flatnonzero(askers * holders > _DENSE_SHARE * scores.size)
         for first in range(0, len(dense), _DENSE_TERMS_AT_ONCE):
             some = dense[first : first + _DENSE_TERMS_AT_ONCE]
-            scores += queries._matrix(asked[some]).T @ self._matrix(held[some])
+            scores += queries._matrix(asked[some]).T @ self._matrix(held[some], weights)
 
         askers[dense] = 0
         rows = queries.rows[ranges(queries.lists[asked], askers)].astype(np.int64)
@@ -160,13 +142,70 @@ class ShardIndex:
         cuts = run_offsets(np.cumsum(lengths) // _POSTINGS_AT_ONCE)
         for some in map(slice, cuts[:-1], cuts[1:]):
             postings = ranges(starts[some], lengths[some])
-            cells = np.repeat(origins[some], lengths[some]) + self.rows[postings]
-            np.add.at(scores.ravel(), cells, self.weights[postings].astype(np.float64))
+            cells = np.repeat(origins[some], lengths[some]) + self.rows.take(postings)
+            np.add.at(scores.ravel(), cells, weights.take(postings))
         return scores
 
-    def _matrix(self, terms: np.ndarray) -> np.ndarray:
-        lengths = self.lists[terms + 1] - self.lists[terms]
-        postings = ranges(self.lists[terms], lengths)
-        matrix = np.zeros((len(terms), len(self.keys)))
-        matrix[owners(offsets_of(lengths)), self.rows[postings]] = self.weights[postings]
+    def _matrix(self, terms: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        postings = ranges(self.lists[terms], self.holders[terms])
+        matrix = np.zeros((len(terms), len(self.keys)), np.float32)
+        cells = owners(offsets_of(self.holders[terms])) * len(self.keys) + self.rows[postings]
+        matrix.put(cells, 1 if weights is None else weights[postings])
         return matrix
+
+
+def stored_indexes(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[ShardIndex]:
+    for batch in batches:
+        yield from (ShardIndex.from_bytes(stored.as_py()) for stored in batch["index"])
+
+
+def regrouped(indexes: Iterable[ShardIndex], documents: int) -> Iterator[ShardIndex]:
+    """Neighbouring indexes of one kind, merged into ones of up to so many ordinary documents."""
+    for _, alike in groupby((i for i in indexes if len(i.keys)), lambda index: index.kind):
+        waiting, room = [], documents
+        for index in alike:
+            size = max(len(index.keys), len(index.rows) // _POSTINGS_PER_DOCUMENT)
+            if waiting and size > room:
+                yield ShardIndex.merged(waiting)
+                waiting, room = [], documents
+            waiting.append(index)
+            room -= size
+        yield ShardIndex.merged(waiting)
+
+
+def with_corpus_idf(indexes: DataFrame, corpus: DataFrame, documents: int) -> DataFrame:
+    """The stored ``indexes`` with the idf that each term has in all those of the ``corpus``."""
+
+    def vocabularies(rows: DataFrame) -> DataFrame:
+        return rows.select("index").mapInArrow(_vocabulary, "first_key long, term long, holders int")
+
+    def weigh(row: pa.Table, frequencies: pa.Table) -> pa.Table:
+        (index,) = stored_indexes([row])
+        holders = frequencies.sort_by("term")["holders"].to_numpy()
+        idf = np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+        return pa.table(replace(index, idf=idf).as_row())
+
+    # A term has one row per index, however many documents hold it.
+    totals = vocabularies(corpus).groupBy("term").agg(F.sum("holders").alias("holders"))
+    needed = vocabularies(indexes).drop("holders").join(totals.hint("merge"), "term")
+    by_index = indexes.groupBy("first_key").cogroup(needed.groupBy("first_key"))
+    return by_index.applyInArrow(weigh, from_arrow_schema(INDEX_ROW))
+
+
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for index in stored_indexes(batches):
+        own, holders = np.full(len(index.terms), index.keys[0]), index.holders.astype(np.int32)
+        yield pa.record_batch({"first_key": own, "term": index.terms, "holders": holders})
+
+
+def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every term, and how many terms each text has."""
+    texts = as_bytes(texts)
+    folded = np.frombuffer(b" ".join([*texts, b""]).translate(_TERM_BYTES), np.uint8)
+    starts, ends = true_runs(folded != 0)
+    offsets = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+    return SpanHasher(folded)(starts, ends).view(np.int64), np.diff(offsets)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))

@@ -1,115 +1,273 @@
-"""Exact BM25 neighbours in a whole corpus: all terms of a document meet the index of every shard.
+"""Seeds take the best unused documents of a whole corpus, by exact BM25 with all their terms.
 
-A task holds a bounded part of the queries and their best hits, while the indexes stream past it.
-The work grows with the number of queries times the number of documents.
+The seeds ask in *waves* of a fixed size. A wave is broadcast to the shards of the index, each shard
+lists its best hits, the lists are merged, and one task lets the wave's seeds take turns. The first
+unused entry of a list is the best unused document of the corpus; a seed whose list is used up asks
+again in the next wave. Nothing that is broadcast or gathered grows with the corpus. The number of
+waves does, so the work grows with the number of seeds times the number of documents.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.llm.arrays import offsets_of
-from rosterlink.llm.bm25 import ShardIndex
+from rosterlink.llm.arrays import offsets_of, owners, places_in_runs, run_offsets
+from rosterlink.llm.bm25 import INDEX_ROW, ShardIndex, regrouped, stored_indexes, with_corpus_idf
+from rosterlink.llm.tasks import table_of
 from rosterlink.llm.texts import binary_array, flat_array
+from rosterlink.sources.scratch import Relay
 
-_PART_BYTES = 8 << 20
-_OVERHEAD_PER_QUERY = 4_096
-_LEAST_QUERIES_PER_TASK = 128
-_NUMBER_MASK = 0xFFFFFFFF
+SEEDS_PER_BLOCK = 1 << 10
 
+_WAVE_SEEDS = 1 << 12
+_WAVE_POSTINGS = 1 << 21
+_DOCUMENTS_PER_INDEX = 1 << 12
+_INDEXES_PER_SHARD = 8
 
-class CorpusSearch:
-    """Searches the ``indexes`` of the ``counted`` documents with those same documents.
+# The length of the lists follows the demand between these two. Shorter lists only need more waves.
+_DEPTHS = (64, 1_024)
 
-    A document's number is its place in ``keys``, and ``sizes`` has its bytes in that place.
+# Claims travel with the waves until there are so many. Then they are written, and the index shrinks.
+_PENDING_CLAIMS = 1 << 18
+
+_LAST_NUMBER = 0xFFFFFFFF
+_LIST_TYPES = {"scores": np.float32, "keys": np.int64, "tokens": np.int32}
+_LISTS = pa.schema({"asker": pa.int64(), **dict.fromkeys(_LIST_TYPES, pa.binary())})
+_CLAIMS = pa.schema(dict.fromkeys(["turn", "seed", "key", "unused", "length"], pa.int64()))
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Tables of stored indexes, and what BM25 needs to know of the documents in all of them.
+
+    The tokens of a seed are the room in its window, and those of the ``offered`` documents are
+    unused. ``n_offered`` counts those that have any.
     """
 
-    def __init__(self, counted: DataFrame, indexes: DataFrame, keys: np.ndarray, sizes: np.ndarray):
-        self._terms, self._indexes, self._sizes = counted.select("key", "terms"), indexes, sizes
-        self._context = counted.sparkSession.sparkContext
-        numbers = np.argsort(keys)
-        self._numbering = self._context.broadcast((keys[numbers], numbers))
-
-    def best(self, seeds: np.ndarray, unused: np.ndarray, depth: int) -> dict[int, np.ndarray]:
-        """Each seed's ``depth`` best documents of those flagged ``unused``; lower numbers win ties.
-
-        A seed that is itself unused is among its own candidates.
-        """
-        costs = offsets_of(self._sizes[seeds] + _OVERHEAD_PER_QUERY)
-        busy = min(self._context.defaultParallelism, len(seeds) // _LEAST_QUERIES_PER_TASK)
-        parts = max(busy, math.ceil(costs[-1] / _PART_BYTES))
-        part_of = np.full(len(unused), -1, np.int32)
-        part_of[seeds] = costs[:-1] // math.ceil(costs[-1] / parts)
-        numbering, state = self._numbering, self._context.broadcast((part_of, unused))
-
-        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                numbers = _numbers(numbering.value, batch["key"].to_numpy())
-                own = state.value[0][numbers]
-                rows = pa.record_batch({"part": own, "seed": numbers, "terms": batch["terms"]})
-                yield rows.filter(own >= 0)
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _search(batches, numbering.value, state.value[1], depth)
-
-        queries = (
-            self._terms.mapInArrow(select, "part int, seed long, terms binary")
-            .repartitionById(parts, "part")
-            .groupBy("part")
-            .agg(F.collect_list(F.struct("seed", "terms")).alias("queries"))
+    seeds: DataFrame
+    offered: DataFrame
+    n_offered: int
+    n_documents: int
+    mean_length: float
+
+
+def claim_neighbours(corpus: Corpus) -> DataFrame:
+    """What the seeds take: in some ``turn``, a ``seed`` gets ``length`` of the tokens that are then
+    ``unused`` of the document with this ``key``. A seed ends full or without an unused neighbour.
+    """
+    pool = _Pool(corpus)
+    fresh = (ShardIndex.from_bytes(row["index"]) for row in corpus.seeds.toLocalIterator())
+    shallowest, deepest = _DEPTHS
+    waiting, depth = [], deepest * _WAVE_SEEDS // max(1, pool.size)
+    while pool.size and (blocks := _topped_up(waiting, fresh)):
+        depth = min(max(depth, shallowest), deepest)
+        wave = _Wave(blocks, pool.pending, pool.turns, depth, corpus.mean_length)
+        claims = wave.run(pool.indexes, pool.shards)
+        pool.take(claims.filter(pc.field("length") > 0))
+        waiting = wave.still_asking(claims)
+        share = sum(len(block.keys) for block in waiting) / sum(len(block.keys) for block in blocks)
+        depth = 4 * depth if share > 1 / 8 else depth // 2 if share < 1 / 64 else depth
+    return pool.all_claims()
+
+
+class _Pool:
+    """The index of the documents with unused tokens, and the claims that were made on them."""
+
+    def __init__(self, corpus: Corpus):
+        self._spark = spark = corpus.offered.sparkSession
+        self._index_files, self._claim_files = Relay(spark), Relay(spark)
+        self.pending, self.turns, self.size = _CLAIMS.empty_table(), 0, corpus.n_offered
+        self._written = spark.createDataFrame(self.pending)
+        self._rebuild(corpus.offered)
+        everything = corpus.seeds.union(corpus.offered)
+        weighed = with_corpus_idf(self.indexes, everything, corpus.n_documents)
+        self.indexes = self._index_files.advance(weighed)
+
+    def take(self, claims: pa.Table) -> None:
+        self.pending = pa.concat_tables([self.pending, claims])
+        self.turns += len(claims)
+        self.size -= len(claims.filter(pc.field("length") == pc.field("unused")))
+        is_sparse = _DOCUMENTS_PER_INDEX < self.size < self._indexed / 2
+        if is_sparse or len(self.pending) > _PENDING_CLAIMS:
+            self._rebuild(self.indexes)
+            self._written = self._claim_files.advance(self.all_claims())
+            self.pending = _CLAIMS.empty_table()
+
+    def all_claims(self) -> DataFrame:
+        return self._written.union(self._spark.createDataFrame(self.pending.combine_chunks()))
+
+    def _rebuild(self, indexes: DataFrame) -> None:
+        claims, cores = self.pending, self._spark.sparkContext.defaultParallelism
+        needed = math.ceil(self.size / _DOCUMENTS_PER_INDEX / _INDEXES_PER_SHARD)
+        self._indexed, self.shards = self.size, max(1, needed, min(cores, self.size >> 10))
+
+        def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (i.as_row() for i in regrouped(_unclaimed(batches, claims), _DOCUMENTS_PER_INDEX))
+
+        dealt = indexes.repartition(self.shards).sortWithinPartitions("kind", "first_key")
+        self.indexes = self._index_files.advance(
+            dealt.mapInArrow(shrink, from_arrow_schema(INDEX_ROW))
         )
-        found = (
-            self._indexes.coalesce(1)
-            .crossJoin(queries.hint("shuffle_replicate_nl"))
-            .mapInArrow(search, "seed long, best binary")
+
+
+@dataclass(frozen=True)
+class _Wave:
+    """Blocks of seeds, which are numbered through as *askers*, and all that their search needs."""
+
+    blocks: list[ShardIndex]
+    earlier_claims: pa.Table
+    first_turn: int
+    depth: int
+    mean_length: float
+
+    def run(self, indexes: DataFrame, shards: int) -> pa.Table:
+        """The claims of the wave, and one of length 0 for each seed that has to ask again."""
+        shared, lists = indexes.sparkSession.sparkContext.broadcast(self), from_arrow_schema(_LISTS)
+        claims = (
+            indexes.mapInArrow(lambda batches: shared.value.search(batches), lists)
+            .withColumn("part", (F.col("asker") % shards).cast("int"))
+            .repartitionById(shards, "part")
+            .groupBy("part")
+            .applyInArrow(lambda hits: shared.value.merge(hits), lists)
+            .groupBy()
+            .applyInArrow(lambda hits: shared.value.settle(hits), from_arrow_schema(_CLAIMS))
             .toArrow()
         )
-        state.destroy()
-        return {
-            seed: np.frombuffer(best.as_py(), np.uint32)
-            for seed, best in zip(found["seed"].to_pylist(), found["best"])
-        }
-
-
-def _numbers(numbering: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    sorted_keys, numbers = numbering
-    return numbers[np.searchsorted(sorted_keys, keys)]
-
-
-def _search(
-    pairs: Iterator[pa.RecordBatch],
-    numbering: tuple[np.ndarray, np.ndarray],
-    unused: np.ndarray,
-    depth: int,
-) -> Iterator[pa.RecordBatch]:
-    """The best hits of the queries, from rows that pair a part of them with each index."""
-    queries, hits = {}, {}
-    for batch in pairs:
-        for row, part in enumerate(batch["part"].to_pylist()):
-            if part not in queries:
-                seeds, terms = batch["queries"][row].values.flatten()
-                terms, offsets = flat_array(terms, np.int64)
-                queries[part] = ShardIndex.of(np.array(seeds), terms, offsets, np.ones(len(terms)))
-                hits[part] = np.empty((len(seeds), 0), np.int64)
-            index = ShardIndex.from_row(batch, row)
-            numbers = _numbers(numbering, index.keys)
-            wanted = unused[numbers]
-            scores = index.only(wanted).scores(queries[part]).astype(np.float32)
-            # Positive floats are ordered like their bits, so one integer ranks score and number.
-            ranked = scores.view(np.int32).astype(np.int64)
-            ranked *= -1 << 32
-            ranked += numbers[wanted]
-            ranked = np.hstack([hits[part], ranked])
-            if ranked.shape[1] > depth:
-                ranked.partition(depth)
-            hits[part] = ranked[:, :depth].copy()
-    for part, ranked in hits.items():
-        best = (np.sort(ranked) & _NUMBER_MASK).astype(np.uint32)
-        lists = binary_array(best.ravel(), np.arange(len(best) + 1) * best.shape[1])
-        yield pa.record_batch({"seed": queries[part].keys, "best": lists.cast(pa.binary())})
+        shared.destroy()
+        return claims
+
+    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each asker's best hits in every few indexes."""
+        unread = _unclaimed(batches, self.earlier_claims)
+        firsts = offsets_of([len(block.keys) for block in self.blocks])
+        while indexes := list(islice(unread, _INDEXES_PER_SHARD)):
+            documents = _Documents(*_keys_and_tokens(indexes))
+            hits = [_Hits(len(block.keys), self.depth) for block in self.blocks]
+            for index in indexes:
+                weights, numbers = index.weights(self.mean_length), documents.numbers(index.keys)
+                for block, best in zip(self.blocks, hits):
+                    best.offer_matrix(index.scores(block, weights), numbers)
+            for best, askers in zip(hits, map(np.arange, firsts[:-1], firsts[1:])):
+                yield from best.as_lists(askers, documents).to_batches()
+
+    def merge(self, lists: pa.Table) -> pa.Table:
+        lists = lists.sort_by("asker")
+        (scores, offsets), (keys, _), (tokens, _) = _entries(lists)
+        askers, rows = np.unique(lists["asker"].to_numpy(), return_inverse=True)
+        best, documents = _Hits(len(askers), self.depth), _Documents(keys, tokens)
+        best.offer(rows[owners(offsets)], scores, documents.numbers(keys))
+        return best.as_lists(askers, documents)
+
+    def settle(self, lists: pa.Table) -> pa.Table:
+        lists = lists.sort_by("asker")
+        _, (keys, offsets), (tokens, _) = _entries(lists)
+        documents, (seeds, rooms) = _Documents(keys, tokens), _keys_and_tokens(self.blocks)
+        unused, claims, unserved = documents.tokens, [], []
+        own_lists = np.split(documents.numbers(keys), offsets[1:-1])
+        for asker, listed in zip(lists["asker"].to_pylist(), own_lists):
+            seed, room = seeds[asker], rooms[asker]
+            for number in listed[unused[listed] > 0]:
+                length, turn = min(room, unused[number]), self.first_turn + len(claims)
+                claims.append((turn, seed, documents.keys[number], unused[number], length))
+                unused[number] -= length
+                if not (room := room - length):
+                    break
+            if room and len(listed) == self.depth:
+                unserved.append((0, seed, 0, room, 0))
+        return table_of(_CLAIMS, *np.array(claims + unserved, np.int64).reshape(-1, len(_CLAIMS)).T)
+
+    def still_asking(self, claims: pa.Table) -> list[ShardIndex]:
+        """The seeds that used up a full list, with the room that they have left."""
+        unserved = claims.filter(pc.field("length") == 0)
+        rooms = dict(zip(unserved["seed"].to_pylist(), unserved["unused"].to_pylist()))
+        return [
+            block.with_tokens(np.array([rooms.get(key, 0) for key in block.keys.tolist()]))
+            for block in self.blocks
+        ]
+
+
+class _Documents:
+    """The distinct documents among some keys and tokens, numbered in the order of their keys."""
+
+    def __init__(self, keys: np.ndarray, tokens: np.ndarray):
+        self.keys = np.sort(pc.unique(keys).to_numpy())
+        self.tokens = np.zeros(len(self.keys), _LIST_TYPES["tokens"])
+        self.tokens[self.numbers(keys)] = tokens
+
+    def numbers(self, keys: np.ndarray) -> np.ndarray:
+        return pc.index_in(keys, pa.array(self.keys)).to_numpy().astype(np.int64)
+
+
+class _Hits:
+    """The best ``depth`` documents with a positive score for each of some askers.
+
+    Positive floats are ordered like their bits, so one integer ranks a score and a number.
+    """
+
+    def __init__(self, askers: int, depth: int):
+        self._ranks, self._depth = np.zeros((askers, depth), np.int64), depth
+
+    def offer_matrix(self, scores: np.ndarray, numbers: np.ndarray) -> None:
+        bits, floors = scores.view(np.int32), (self._ranks[:, :1] >> 32).astype(np.int32)
+        if (fold := scores.shape[1] // (2 * self._depth)) > 0:
+            # So many hits are at least as good as the middle one of twice as many maxima.
+            maxima = bits[:, : 2 * self._depth * fold].reshape(len(bits), fold, -1).max(axis=1)
+            floors = np.maximum(floors, np.sort(maxima)[:, self._depth, None])
+        cells = np.flatnonzero(bits >= np.maximum(floors, 1))
+        rows, columns = np.divmod(cells, scores.shape[1])
+        self.offer(rows, scores.take(cells), numbers[columns])
+
+    def offer(self, sorted_rows: np.ndarray, scores: np.ndarray, numbers: np.ndarray) -> None:
+        places = self._depth + places_in_runs(run_offsets(sorted_rows))
+        ranks = np.zeros((len(self._ranks), places.max(initial=self._depth) + 1), np.int64)
+        ranks[:, : self._depth] = self._ranks
+        bits = scores.view(np.int32).astype(np.int64)
+        ranks[sorted_rows, places] = bits << 32 | _LAST_NUMBER - numbers
+        ranks.sort()
+        self._ranks = ranks[:, -self._depth :].copy()
+
+    def as_lists(self, askers: np.ndarray, documents: _Documents) -> pa.Table:
+        falling = self._ranks[:, ::-1]
+        ranks, offsets = falling[falling > 0], offsets_of(np.count_nonzero(falling, axis=1))
+        numbers = _LAST_NUMBER - (ranks & _LAST_NUMBER)
+        entries = (ranks >> 32).astype(np.int32), documents.keys[numbers], documents.tokens[numbers]
+        return table_of(_LISTS, askers, *(binary_array(values, offsets) for values in entries))
+
+
+def _entries(lists: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [flat_array(lists[name], kind) for name, kind in _LIST_TYPES.items()]
+
+
+def _keys_and_tokens(indexes: list[ShardIndex]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([i.keys for i in indexes]), np.concatenate([i.tokens for i in indexes])
+
+
+def _topped_up(waiting: list[ShardIndex], fresh: Iterator[ShardIndex]) -> list[ShardIndex]:
+    """The blocks of the next wave: the waiting seeds, and fresh ones while there is room."""
+    blocks = list(waiting)
+    while (
+        sum(len(block.keys) for block in blocks) < _WAVE_SEEDS
+        and sum(len(block.rows) for block in blocks) < _WAVE_POSTINGS
+        and (block := next(fresh, None))
+    ):
+        blocks.append(block)
+    return list(regrouped(sorted(blocks, key=lambda block: block.kind), SEEDS_PER_BLOCK))
+
+
+def _unclaimed(batches: Iterable[pa.RecordBatch], claims: pa.Table) -> Iterator[ShardIndex]:
+    """The stored indexes without the tokens that were claimed since they were written."""
+    taken = claims.group_by("key", use_threads=False).aggregate([("length", "sum")])
+    for index in stored_indexes(batches):
+        lost = taken["length_sum"].take(pc.index_in(index.keys, taken["key"])).fill_null(0)
+        if (tokens := index.tokens - lost.to_numpy()).any():
+            yield index.with_tokens(tokens)

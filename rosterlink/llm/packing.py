@@ -1,50 +1,42 @@
-"""Pack documents into training sequences whose documents share their rare terms.
+"""Pack documents into training sequences whose documents share their terms.
 
 See Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization",
-2023. Tasks rank every document's neighbours in the whole corpus. Choosing among the *unused* ones
-is sequential, so it is done in one place, on lists of document numbers. When a seed's list is used
-up, the corpus is searched again.
+2023. A document first fills as many sequences as it can by itself, and what is left is its *tail*.
+Some tails open a sequence as its seed, and :mod:`rosterlink.llm.neighbours` finds them the others.
+The texts are read once and never shuffled; of the tokens, only the tails are.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.llm.arrays import offsets_of
-from rosterlink.llm.bm25 import TERM_COUNTS, build_indexes, count_terms
-from rosterlink.llm.neighbours import CorpusSearch
-from rosterlink.llm.tasks import column, table_of, with_text_columns
-from rosterlink.llm.texts import binary_array, flat_array
-from rosterlink.llm.vocabulary import encoder_for
-from rosterlink.sources.scratch import ScratchScope, materialize
-
-_OVERHEAD_PER_DOCUMENT = 256
-_DOCUMENTS_PER_INDEX = 2_048
-_SHARDS_PER_TASK = 16
-_SEQUENCE_BITS = 32
-
-# The lists of neighbours share this many entries. Shorter lists only need more searches.
-_LISTED_NEIGHBOURS = 1 << 25
-_LIST_LENGTHS = (16, 1_024)
-
-_ENCODED = pa.schema([("ids", pa.binary()), ("n_tokens", pa.int64()), *TERM_COUNTS])
-_PIECES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "start": pa.int64(),
-        "length": pa.int64(),
-        "ids": pa.binary(),
-        "doc_tokens": pa.int64(),
-        "sequence_id": pa.int64(),
-        "offset": pa.int64(),
-    }
+from rosterlink.llm.arrays import places_in_runs, run_offsets
+from rosterlink.llm.bm25 import INDEX_ROW, ShardIndex
+from rosterlink.llm.neighbours import SEEDS_PER_BLOCK, Corpus, claim_neighbours
+from rosterlink.llm.tasks import column, ship_library
+from rosterlink.llm.texts import binary_array, flat_array, slices
+from rosterlink.llm.vocabulary import encoder_for, highest_id
+from rosterlink.operators.ranking import running_total
+from rosterlink.session import freeing_shuffles
+from rosterlink.sources.scratch import ScratchScope, materialize, measure
+
+_BLOCK_BYTES = 8 << 20
+
+# A row is either a document or the index of a block of documents. The other columns are null.
+_PREPARED = pa.schema(
+    [
+        ("is_seed", pa.bool_()),
+        *[("key", pa.int64()), ("doc_id", pa.int64()), ("doc_tokens", pa.int64())],
+        *[("body", pa.binary()), ("tail", pa.binary()), ("n_terms", pa.int64()), *INDEX_ROW],
+    ]
 )
 
 
@@ -55,85 +47,76 @@ def pack_by_retrieval(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shard_bytes: int = 4 << 20,
+    kind_column: str | None = None,
 ) -> DataFrame:
     """Cut the documents' tokens into pieces, and place every piece in a sequence.
 
     ``tokenizer`` is the content of a ``tokenizers`` file. A document is its ids followed by
-    ``end_id``. The document that opens a sequence is its seed, and the seed's best unused BM25
-    neighbours in the whole corpus fill the rest. The one that overflows is cut and seeds the next
-    sequence. The output grows in shards of about ``shard_bytes`` of text, which choose in turns,
-    and only the last sequence of a shard is short.
+    ``end_id``. A hash of id and text makes a tail a seed, as often as the share of a sequence that
+    it fills. A seed takes the best unused tails of the whole corpus, by the BM25 score of their
+    documents for all terms of its own, and cuts the last one to fit. What finds no neighbour is
+    packed end to end, so only one sequence is short.
 
-    The search is exact, so its time grows at least with the square of the number of documents. The
-    calling process holds a few numbers and a list of neighbours per document, but no text.
+    The search is exact, so its time grows with the square of the number of documents. It is faster
+    with a ``kind_column`` of few values, such as the language, that tells which texts share most
+    of their terms. Documents of other kinds are still scored.
 
     There is a row for each piece: ``doc_id``, ``start`` and ``length`` within the document's
-    ``doc_tokens``, the ``ids`` as little-endian 32-bit integers, ``sequence_id`` and ``offset``.
-    Sequence ids are not consecutive. Other input columns are ignored.
+    ``doc_tokens``, the ``ids`` as little-endian 32-bit integers, ``sequence_id``, ``offset``, and
+    the ``turn`` in which a seed took it, if one did. Sequence ids are not consecutive. Other input
+    columns are ignored.
 
     A null or empty text is the end id alone. A long text runs over as many sequences as it needs.
-    Equal scores, and seeds without neighbours, take the lowest unused id. Repeated rows and rows
-    without an id are packed like any others.
+    Scores that are equal in single precision go to the earlier row. Repeated rows and rows without
+    an id or kind are packed like any others, and an empty input gives an empty result.
     """
     if sequence_length < 1:
         raise ValueError("a sequence needs room for a token")
+    spark = docs.sparkSession
+    ship_library(spark)
+    id_type = np.min_scalar_type(max(highest_id(tokenizer), end_id))
+    preparer = _Preparer(tokenizer, sequence_length, end_id, id_type)
     docs = docs.select(
         column(id_column).cast("long").alias("doc_id"),
         column(text_column).cast("string").alias("text"),
+        F.xxhash64(column(kind_column) if kind_column else F.lit(0)).alias("kind"),
+        F.monotonically_increasing_id().alias("key"),
+    ).withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), sequence_length))
+    prepared = materialize(
+        docs.mapInArrow(lambda batches: preparer.rows(batches), from_arrow_schema(_PREPARED)),
+        compression="zstd",
+    ).withColumn("tail_length", F.col("doc_tokens") % sequence_length)
+    tails = prepared.where("tail_length > 0")
+    with ScratchScope(spark) as scope, freeing_shuffles(spark):
+        claims = claim_neighbours(_corpus(prepared))
+        places = scope.keep(_places(tails, claims, sequence_length))
+
+    def ids_in(part: str, first: Column) -> Column:
+        size = id_type.itemsize
+        return F.substr(part, (first * size + 1).cast("int"), (F.col("length") * size).cast("int"))
+
+    @F.arrow_udf("binary")
+    def widened(ids: pa.Array) -> pa.Array:
+        values, offsets = flat_array(ids, id_type)
+        return binary_array(values.astype("<u4"), offsets).cast(pa.binary())
+
+    of_tails = tails.join(places, "key").withColumns(
+        {"start": F.expr("doc_tokens - unused"), "ids": ids_in("tail", F.expr("tail_length - unused"))}
     )
-    spark = docs.sparkSession
-    encoded = materialize(
-        with_text_columns(docs, "text", lambda texts: _encode(texts, tokenizer, end_id), _ENCODED)
-        .withColumn("key", F.monotonically_increasing_id())
-        .withColumn("digest", F.xxhash64("text"))
-        .withColumn("size", F.zeroifnull(F.octet_length("text")).cast("long"))
-        .drop("text")
-    )
-    listed = encoded.select("doc_id", "digest", "key", "n_tokens", "size").toArrow()
-    listed = listed.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
-    keys, lengths = listed["key"].to_numpy(), listed["n_tokens"].to_numpy()
-    sizes = listed["size"].to_numpy() + _OVERHEAD_PER_DOCUMENT
-    shards = max(1, math.ceil(sizes.sum() / shard_bytes))
-
-    places = np.zeros(len(keys), np.int64)
-    with ScratchScope(spark):
-        count = max(shards, math.ceil(len(keys) / _DOCUMENTS_PER_INDEX))
-        indexes = materialize(build_indexes(encoded, count))
-        search = CorpusSearch(encoded, indexes, keys, sizes)
-        order = _greedy_order(search.best, lengths, sizes, shards, sequence_length)
-        for step, (shard, chosen) in enumerate(order):
-            places[chosen] = shard << _SEQUENCE_BITS | step
-    by_key = np.argsort(keys)
-    placement = spark.sparkContext.broadcast((keys[by_key], places[by_key]))
-
-    @F.arrow_udf("long")
-    def place_of(own: pa.Array) -> pa.Array:
-        sorted_keys, their_places = placement.value
-        return pa.array(their_places[np.searchsorted(sorted_keys, own.to_numpy())])
-
-    def pack(members: pa.Table) -> pa.Table:
-        members = members.sort_by("place")
-        ids, offsets = flat_array(members["ids"], np.uint32)
-        first_sequence = members["shard"][0].as_py() << _SEQUENCE_BITS
-        tokens = np.split(ids, offsets[1:-1])
-        return _pieces(members["doc_id"], tokens, sequence_length, first_sequence)
-
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(shards, cores * math.ceil(shards / (cores * _SHARDS_PER_TASK)))
-    return (
-        encoded.select("doc_id", "ids", place_of("key").alias("place"))
-        .withColumn("shard", F.shiftright("place", _SEQUENCE_BITS).cast("int"))
-        .repartitionById(tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(pack, from_arrow_schema(_PIECES))
-    )
+    of_bodies = _whole_sequences(prepared, sequence_length)
+    of_bodies = of_bodies.withColumn("ids", ids_in("body", F.col("start")))
+    names = "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "turn"
+    return of_tails.select(*names).union(of_bodies.select(*names)).withColumn("ids", widened("ids"))
 
 
 def assemble_sequences(
     pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
 ) -> DataFrame:
-    """A row per sequence: its padded ``ids``, ``n_tokens`` and the ``boundaries`` of its pieces."""
+    """A row per sequence: its padded ``ids``, ``n_tokens`` and the ``boundaries`` of its pieces.
+
+    The pieces are those of :func:`pack_by_retrieval`, which never tie or repeat within a sequence.
+    Their ``doc_id``, null or not, and other columns are ignored. No pieces give no sequences.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
@@ -148,76 +131,111 @@ def assemble_sequences(
     )
 
 
-def _encode(texts: pa.Array, tokenizer: bytes, end_id: int) -> pa.Table:
-    ids, offsets = encoder_for(tokenizer).encode(texts)
-    ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-    counted = count_terms(texts).columns
-    return table_of(_ENCODED, binary_array(ids, offsets), np.diff(offsets), *counted)
+@dataclass(frozen=True)
+class _Preparer:
+    """Turns batches of documents into the rows of ``_PREPARED``."""
+
+    tokenizer: bytes
+    sequence_length: int
+    end_id: int
+    id_type: np.dtype
+
+    def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tails, done = np.zeros(len(batch), np.int64), 0
+            for texts in slices(batch["text"]):
+                own = slice(done, done := done + len(texts))
+                yield (encoded := self._encoded(batch[own]))
+                tails[own] = encoded["doc_tokens"].to_numpy() % self.sequence_length
+            yield from self._indexed(batch, tails)
+
+    def _encoded(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = encoder_for(self.tokenizer).encode(docs["text"])
+        ids = np.insert(ids.astype(self.id_type), offsets[1:], self.end_id)
+        offsets = offsets + np.arange(len(offsets))
+        tails = np.diff(offsets) % self.sequence_length
+        parts = binary_array(ids, np.sort(np.append(offsets, offsets[1:] - tails)))
+        return _prepared_rows(
+            is_seed=docs["draw"].to_numpy() < tails,
+            key=docs["key"],
+            doc_id=docs["doc_id"],
+            doc_tokens=np.diff(offsets),
+            body=parts[0::2],
+            tail=parts[1::2],
+        )
+
+    def _indexed(self, docs: pa.RecordBatch, tails: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys, kinds = docs["key"].to_numpy(), docs["kind"].to_numpy()
+        is_seed = docs["draw"].to_numpy() < tails
+        tokens = np.where(is_seed, self.sequence_length - tails, tails)
+        order = np.lexsort((is_seed, kinds))
+        alike = kinds[order], is_seed[order]
+        by_count = places_in_runs(run_offsets(*alike)) // SEEDS_PER_BLOCK
+        sizes = pc.binary_length(docs["text"]).fill_null(0).to_numpy()[order]
+        cuts = run_offsets(*alike, by_count, np.cumsum(sizes, dtype=np.int64) // _BLOCK_BYTES)
+        for block in np.split(order, cuts[1:])[:-1]:
+            index = ShardIndex.of(kinds[block[0]], keys[block], tokens[block], docs["text"].take(block))
+            stored = dict(zip(INDEX_ROW.names, index.as_row().columns))
+            yield _prepared_rows(is_seed=is_seed[block[:1]], n_terms=[index.lengths.sum()], **stored)
+
+
+def _prepared_rows(**columns: object) -> pa.RecordBatch:
+    absent = {field.name: pa.nulls(len(columns["is_seed"]), field.type) for field in _PREPARED}
+    return pa.record_batch(absent | columns).cast(_PREPARED)
+
+
+def _corpus(prepared: DataFrame) -> Corpus:
+    indexes = prepared.where("first_key IS NOT NULL")
+    return Corpus(
+        *(indexes.where(role).select(*INDEX_ROW.names) for role in ("is_seed", "NOT is_seed")),
+        **measure(
+            prepared,
+            n_offered=F.expr("count_if(tail_length > 0 AND NOT is_seed)"),
+            n_documents=F.count("key"),
+            mean_length=F.expr("try_divide(greatest(1, sum(n_terms)), count(key))"),
+        ),
+    )
 
 
-def _greedy_order(
-    search: Callable[[np.ndarray, np.ndarray, int], dict[int, np.ndarray]],
-    lengths: np.ndarray,
-    sizes: np.ndarray,
-    shards: int,
-    sequence_length: int,
-) -> Iterator[tuple[int, int]]:
-    """Each document's shard and number, in the order in which they are chosen.
+def _places(tails: DataFrame, claims: DataFrame, sequence_length: int) -> DataFrame:
+    """The pieces of the tails, each ``length`` tokens from ``unused`` before its document's end.
 
-    The first unused entry of a list is the best unused document of the corpus, however old the list
-    is. A shard whose seed has no such entry waits for the next search.
+    A seed and what it took form a run, and so does what nobody took of another tail. The runs that
+    fill a sequence go first, so that only the others can be cut by the end of one.
     """
-    unused, left = np.ones(len(lengths), bool), len(lengths)
-    share = math.ceil(sizes.sum() / shards)
-    seeds, filled, room = {}, [0] * shards, [share] * shards
-    lists, depth = {}, 0
-    while left:
-        active = [shard for shard in range(shards) if room[shard] > 0]
-        # Any unused document may become a seed, so lists that are running low are renewed too.
-        possible = [*np.flatnonzero(unused).tolist(), *(seeds[s] for s in active if s in seeds)]
-        earlier, lists = lists, {}
-        for seed in possible:
-            best = earlier.pop(seed, None)
-            if best is not None and len(best := best[unused[best]]) > depth // 8:
-                lists[seed] = best
-        earlier.clear()
-        depth = int(np.clip(_LISTED_NEIGHBOURS // left, *_LIST_LENGTHS))
-        lists |= search(np.array([seed for seed in possible if seed not in lists]), unused, depth)
-
-        while active and left:
-            choosing, active = active, []
-            for shard in choosing:
-                # The shards open with the lowest numbers, before any of them chooses by score.
-                best = lists[seeds[shard]] if shard in seeds else np.arange(shard, shard + 1)[:left]
-                best = best[unused[best]]
-                if not len(best):
-                    continue
-                chosen = int(best[0])
-                yield shard, chosen
-                unused[chosen], left = False, left - 1
-                if filled[shard] == 0 or filled[shard] + lengths[chosen] > sequence_length:
-                    seeds[shard] = chosen
-                filled[shard] = (filled[shard] + lengths[chosen]) % sequence_length
-                # One huge text leaves its shard room for the neighbours that follow it.
-                room[shard] -= min(sizes[chosen], share / 2)
-                if room[shard] > 0:
-                    active.append(shard)
-
-
-def _pieces(
-    doc_ids: pa.ChunkedArray, tokens: list[np.ndarray], sequence_length: int, first_sequence: int
-) -> pa.Table:
-    doc_starts = offsets_of(list(map(len, tokens)))
-    cuts = np.union1d(doc_starts, np.arange(0, doc_starts[-1], sequence_length))
-    rows = np.searchsorted(doc_starts, cuts[:-1], "right") - 1
-    sequences, offsets = np.divmod(cuts[:-1], sequence_length)
-    return table_of(
-        _PIECES,
-        doc_ids.take(rows),
-        cuts[:-1] - doc_starts[rows],
-        np.diff(cuts),
-        binary_array(np.concatenate(tokens), cuts),
-        np.diff(doc_starts)[rows],
-        first_sequence + sequences,
-        offsets,
+    taken = claims.groupBy("key").agg(F.sum("length").alias("taken"))
+    own = (
+        tails.join(taken, "key", "left")
+        .withColumn("length", F.expr("tail_length - coalesce(taken, 0)"))
+        .where("length > 0")
+        .selectExpr("key AS seed", "key", "length AS unused", "length")
+    )
+    is_short = F.sum("length").over(Window.partitionBy("seed")) < sequence_length
+    runs = claims.unionByName(own, allowMissingColumns=True).withColumn("is_short", is_short)
+    n = sequence_length
+    return (
+        running_total(runs, ["is_short", "seed", "turn"], F.col("length"), "stop")
+        .withColumn("first", F.expr("stop - length"))
+        .withColumn("sequence_id", F.expr(f"explode(sequence(first div {n}, (stop - 1) div {n}))"))
+        .withColumn("place", F.expr(f"greatest(first, sequence_id * {n})"))
+        .selectExpr(
+            "key",
+            "unused - (place - first) AS unused",
+            f"least(stop, (sequence_id + 1) * {n}) - place AS length",
+            "sequence_id",
+            f"place % {n} AS offset",
+            "turn",
+        )
+    )
+
+
+def _whole_sequences(docs: DataFrame, sequence_length: int) -> DataFrame:
+    """A row for each sequence that a document fills alone. Their ids lie above all others."""
+    length = F.lit(sequence_length).cast("long")
+    starts = F.sequence(F.lit(0), F.col("doc_tokens") - length, length)
+    return (
+        docs.where(F.col("doc_tokens") >= length)
+        .withColumn("start", F.explode(starts))
+        .withColumn("sequence_id", F.monotonically_increasing_id() + (1 << 62))
+        .withColumns({"length": length, "offset": F.expr("0L"), "turn": F.expr("bigint(NULL)")})
     )

@@ -227,7 +227,7 @@ def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the documents, with their ids, under the production tokenizer and length."""
     tokenizer = read_tokenizer("byte_bpe_50k.json", tokenizer_dir)
-    return pack_by_retrieval(docs, tokenizer, sequence_length=1024, end_id=0)
+    return pack_by_retrieval(docs, tokenizer, sequence_length=1024, end_id=0, kind_column="lang")
 
 
 def piece_manifest(pieces: DataFrame) -> DataFrame:

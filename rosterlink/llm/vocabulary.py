@@ -42,6 +42,11 @@ def read_tokenizer(file: str, folder: str | None = None) -> bytes:
     return path.read_bytes()
 
 
+def highest_id(definition: bytes) -> int:
+    """The highest id that a ``tokenizers`` definition can give."""
+    return max(Tokenizer.from_buffer(definition).get_vocab().values())
+
+
 class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives, without added special tokens.
 

@@ -1,4 +1,5 @@
 import math
+import re
 import zlib
 from collections import Counter, defaultdict
 from statistics import mean
@@ -9,14 +10,15 @@ import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
-from rosterlink.llm.bm25 import K1, B, ShardIndex, build_indexes, count_terms
+from rosterlink.llm import neighbours
+from rosterlink.llm.bm25 import K1, B, ShardIndex, stored_indexes, with_corpus_idf
 from rosterlink.llm.memo import ChunkMemo
 from rosterlink.llm.packing import assemble_sequences, pack_by_retrieval
 from rosterlink.llm.queries import retrieval_packing
 from rosterlink.llm.tasks import ship_library
-from rosterlink.llm.texts import flat_array
 from rosterlink.llm.vocabulary import Encoder, encoder_for, read_tokenizer
 from tests.llm.support import ODD_TEXTS, prose, stored, table, with_clashes, words
 from tests.support import bag
@@ -43,20 +45,62 @@ def grouped(pieces, key, place):
     return groups
 
 
+def index_of(texts, keys):
+    return ShardIndex.of(0, keys, np.ones_like(keys), pa.array(texts).take(keys))
+
+
 def scores_of(spark, texts, query, shards):
     """The score of each text, from the index of its own shard."""
     ship_library(spark)
-    counted = count_terms(pa.array(texts)).append_column("key", pa.array(range(len(texts))))
-    indexes = build_indexes(spark.createDataFrame(counted), shards).toArrow()
-    terms, offsets = flat_array(count_terms(pa.array([query]))["terms"], np.int64)
-    queries = ShardIndex.of(np.zeros(1), terms, offsets, np.ones(len(terms)))
-    scores = np.zeros(len(texts))
-    for row in range(len(indexes)):
-        index = ShardIndex.from_row(indexes, row)
-        scores[index.keys] = index.scores(queries)[0]
+    parts = [index_of(texts, np.arange(first, len(texts), shards)) for first in range(shards)]
+    rows = spark.createDataFrame(pa.Table.from_batches([part.as_row() for part in parts]))
+    mean_length, scores = np.concatenate([p.lengths for p in parts]).mean(), np.zeros(len(texts))
+    for index in stored_indexes([with_corpus_idf(rows, rows, len(texts)).toArrow()]):
+        weights = index.weights(mean_length)
+        scores[index.keys] = index.scores(index_of([query], np.arange(1)), weights)[0]
     return scores
 
 
+def replay(texts, pieces, sequence_length):
+    """Check each turn against the BM25 scores of all documents, and return the turns' number."""
+    docs = {doc_id: Counter(text.split()) for doc_id, text in texts.items()}
+    holders = Counter(word for doc in docs.values() for word in doc)
+    idf = {word: math.log1p((len(docs) - n + 0.5) / (n + 0.5)) for word, n in holders.items()}
+    mean_length = mean(doc.total() for doc in docs.values())
+
+    def score(seed, other):
+        doc, damping = docs[other], K1 * (1 - B + B * docs[other].total() / mean_length)
+        return sum(idf[w] * doc[w] * (K1 + 1) / (doc[w] + damping) for w in docs[seed] & doc)
+
+    placed = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    turns, rooms = {}, {}
+    for piece in placed:
+        if piece.turn is None:
+            seed = piece
+        else:
+            turns.setdefault(piece.turn, [seed.doc_id, piece.doc_id, 0])[2] += piece.length
+            rooms.setdefault(seed.doc_id, -seed.doc_tokens % sequence_length)
+    unused = Counter({piece.doc_id: piece.doc_tokens % sequence_length for piece in pieces})
+    offered = {piece.doc_id for piece in pieces if not piece.is_seed}
+    for _, (seed, chosen, length) in sorted(turns.items()):
+        scores = {other: score(seed, other) for other in offered if unused[other]}
+        assert scores[chosen] == pytest.approx(max(scores.values()), rel=1e-5)
+        assert scores[chosen] > 0 and length == min(rooms[seed], unused[chosen])
+        rooms[seed] -= length
+        unused[chosen] -= length
+    open_seeds = [seed for seed in docs.keys() - offered if rooms.get(seed, 1)]
+    assert not any(score(seed, other) for seed in open_seeds for other in offered if unused[other])
+    return len(turns)
+
+
+def packed(spark, texts, sequence_length, kinds=1):
+    """The pieces of some texts by id, with whether their document ``is_seed``."""
+    docs = table(spark, list(texts.items())).selectExpr("*", f"doc_id % {kinds} AS kind")
+    pieces = pack_by_retrieval(docs, DEFINITION, sequence_length, kind_column="kind")
+    draw = f"pmod(xxhash64(doc_id, text), {sequence_length}) < doc_tokens % {sequence_length}"
+    return pieces.join(docs, "doc_id").selectExpr(*pieces.columns, f"{draw} AS is_seed").collect()
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_batches_encode_as_single_texts_do(file):
     definition, texts = read_tokenizer(file), [*ODD_TEXTS, prose(5_000, 1)]
@@ -107,43 +151,49 @@ def test_rare_terms_keep_their_weight_in_a_large_vocabulary(spark):
     assert scores_of(spark, texts, texts[0], shards=3) == pytest.approx(expected, rel=1e-5)
 
 
+def test_merged_and_thinned_indexes_score_like_one_built_afresh():
+    texts, keys = [prose(5 + n % 40, n, syllables="ka ri to mu") for n in range(700)], np.arange(700)
+    merged = ShardIndex.merged([index_of(texts, some) for some in np.split(keys, [3, 200])])
+    thinned, afresh = merged.with_tokens(keys % 3), index_of(texts, keys[keys % 3 > 0])
+    queries = index_of(texts, keys[:50])
+    one, other = (index.scores(queries, index.weights(20)) for index in (thinned, afresh))
+    assert np.array_equal(one, other) and one.any()
+
+
 def test_many_light_terms_outweigh_a_heavy_one(spark):
     heavy, light = [f"heavy{n}" for n in range(32)], [f"light{n}" for n in range(20)]
-    texts = [" ".join(heavy * 3 + light), *heavy, " ".join(light)]
-    pieces = pack_by_retrieval(table(spark, list(enumerate(texts))), DEFINITION).collect()
-    assert [piece.doc_id for piece in grouped(pieces, "sequence_id", "offset")[0][:2]] == [0, 33]
-
-
-@pytest.mark.parametrize("list_length", [8, 1_024])
-def test_seeds_take_the_best_unused_documents_of_all_shards(spark, monkeypatch, list_length):
-    monkeypatch.setattr("rosterlink.llm.packing._LIST_LENGTHS", (1, list_length), raising=False)
-    # Of three topics, each has a seed and 11 texts that hold ever more of the seed's 12 words.
-    rows = [
-        (3 * n + t, " ".join(f"{topic if w < (n or 12) else 'z'}{w}" for w in range(12)))
-        for n in range(12)
-        for t, topic in enumerate("abc")
-    ]
-    pieces = pack_by_retrieval(table(spark, rows), DEFINITION, shard_bytes=4_000).collect()
-    sequences = grouped(pieces, "sequence_id", "offset").values()
-    assert sorted([piece.doc_id for piece in own] for own in sequences) == [
-        [t, *range(33 + t, t, -3)] for t in range(3)
+    texts = dict(enumerate([" ".join(heavy * 3 + light), *heavy, " ".join(light)]))
+    pieces = packed(spark, texts, len(ids_of(texts[0])) + 2)
+    assert [piece.doc_id for piece in grouped(pieces, "sequence_id", "offset")[0]] == [0, 33]
+
+
+@pytest.mark.parametrize("in_many_waves", [False, True])
+def test_seeds_take_the_best_unused_documents_of_all_shards(spark, monkeypatch, in_many_waves):
+    waves, run = [], neighbours._Wave.run
+    monkeypatch.setattr(neighbours._Wave, "run", lambda *args: waves.append(1) or run(*args))
+    if in_many_waves:
+        for name, value in {"_WAVE_SEEDS": 60, "_DEPTHS": (4, 32), "_PENDING_CLAIMS": 150}.items():
+            monkeypatch.setattr(neighbours, name, value)
+    texts = [
+        *(prose(1 + n % 30, n, syllables="ka ri to mu") for n in range(300)),
+        *["kari tomu"] * 100,
+        *(f"alone{n}" for n in range(20)),
     ]
+    texts = dict(enumerate(texts))
+    assert replay(texts, packed(spark, texts, 48, kinds=3), 48) > 200
+    assert (len(waves) > 3) == in_many_waves
 
 
 def test_documents_of_one_topic_share_their_sequences(spark):
-    rows = [(n, f"topic{n % 30} topic{n % 30} the word{n}") for n in range(600)]
-    pieces = pack_by_retrieval(
-        table(spark, rows), DEFINITION, 32, shard_bytes=60_000
-    ).collect()
-    sequences = grouped(pieces, "sequence_id", "offset").values()
-    assert len({piece.sequence_id >> 32 for piece in pieces}) == 3
+    texts = {n: f"topic{n % 30} topic{n % 30} the word{n}" for n in range(6_000)}
+    sequences = grouped(packed(spark, texts, 32, kinds=7), "sequence_id", "offset").values()
     assert mean(len({piece.doc_id % 30 for piece in own}) == 1 for own in sequences) > 0.8
 
 
 def test_every_token_of_odd_long_and_copied_texts_is_placed_once(spark):
     texts = dict(enumerate([*ODD_TEXTS, prose(30_000, 1), *["the same text"] * 400]))
-    docs = with_clashes(table(spark, list(texts.items())), "shard", "topic", "start")
-    pieces = pack_by_retrieval(docs, DEFINITION, 64, shard_bytes=80_000).collect()
+    docs = with_clashes(table(spark, list(texts.items())), "key", "kind", "start", "draw")
+    pieces = pack_by_retrieval(docs, DEFINITION, 64).collect()
     for doc_id, own in grouped(pieces, "doc_id", "start").items():
         assert b"".join(piece.ids for piece in own) == packed_ids(texts.pop(doc_id))
         assert {piece.doc_tokens for piece in own} == {sum(piece.length for piece in own)}
@@ -151,31 +201,23 @@ def test_every_token_of_odd_long_and_copied_texts_is_placed_once(spark):
     sizes = [
         sum(p.length for p in own) for own in grouped(pieces, "sequence_id", "offset").values()
     ]
-    copies_by_shard = Counter(piece.sequence_id >> 32 for piece in pieces if piece.doc_id > 20)
-    assert max(sizes) == 64 and sum(size < 64 for size in sizes) <= len(copies_by_shard)
-    assert max(copies_by_shard.values()) < 200
-    again = pack_by_retrieval(docs.repartition(5), DEFINITION, 64, shard_bytes=80_000)
-    assert bag(again) == bag(pieces)
-
-
-def test_few_but_long_copies_are_spread_by_their_bytes(spark):
-    long_text = prose(2_000, 1)
-    rows = [*((n, long_text) for n in range(20)), *((n, f"word{n}") for n in range(20, 3_000))]
-    pieces = pack_by_retrieval(table(spark, rows), DEFINITION, shard_bytes=80_000)
-    openings = pieces.where("doc_id < 20 AND start = 0").collect()
-    copies_by_shard = Counter(piece.sequence_id >> 32 for piece in openings)
-    assert copies_by_shard.total() == 20
-    assert max(copies_by_shard.values()) * len(long_text) < 2 * 80_000
-
-
-def test_tasks_grow_with_the_shards_and_texts_are_shuffled_once(spark, capsys):
-    docs = table(spark, [(n, f"word{n}") for n in range(1_000)])
-    pieces = pack_by_retrieval(docs, DEFINITION, shard_bytes=1_000)
+    assert max(sizes) == 64 and sum(size < 64 for size in sizes) <= 1
+    tied = sorted((p.turn, p.doc_id) for p in pieces if p.turn is not None and p.doc_id > 20)
+    assert len(tied) > 200 and tied == sorted(tied, key=lambda taken: taken[1])
+    assert bag(pack_by_retrieval(docs, DEFINITION, 64)) == bag(pieces)
+
+
+def test_no_step_pairs_all_rows_or_shuffles_texts_or_whole_sequences(spark, monkeypatch, capsys):
+    start_writing = DataFrameWriter.__init__
+    monkeypatch.setattr(
+        DataFrameWriter, "__init__", lambda writer, rows: rows.explain() or start_writing(writer, rows)
+    )
+    pieces = pack_by_retrieval(table(spark, [(n, prose(n, n)) for n in range(99)]), DEFINITION, 64)
+    first_step, *later_steps = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert "text#" in first_step and "Exchange" not in first_step
+    assert not re.search("Cartesian|NestedLoop|text#|body#", "".join(later_steps))
     pieces.explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
-    placed = set(pieces.selectExpr("spark_partition_id()", "sequence_id >> 32").collect())
-    assert len(placed) > 200
-    assert max(Counter(task for task, _ in placed).values()) <= 16
+    assert "Exchange" not in capsys.readouterr().out.partition("body#")[2]
 
 
 def test_repeated_rows_null_ids_and_padding(spark):
@@ -183,8 +225,9 @@ def test_repeated_rows_null_ids_and_padding(spark):
     (sequence,) = assemble_sequences(pieces, 8, pad_id=9).collect()
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [64, 0, 64, 0, 0, 9, 9, 9]
     assert (sequence.n_tokens, sequence.boundaries) == (5, [0, 2, 4])
-    assert pack_by_retrieval(table(spark, [(1, None)]), DEFINITION).first().doc_tokens == 1
-    assert pack_by_retrieval(table(spark, []), DEFINITION).collect() == []
+    only_end = pack_by_retrieval(table(spark, [(1, None)]), DEFINITION, 1, end_id=70_000).first()
+    assert (only_end.doc_tokens, only_end.ids) == (1, (70_000).to_bytes(4, "little"))
+    assert assemble_sequences(pack_by_retrieval(table(spark, []), DEFINITION)).collect() == []
 
 
 def test_the_query(spark, sample_dir):
