@@ -82,6 +82,13 @@ def as_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
     return matrices
 
 
+def as_scores(products: np.ndarray) -> np.ndarray:
+    """Whole numbers as 64-bit integers. Raises ``OverflowError`` if one is 2^63 or more from 0."""
+    if products.dtype == object and np.abs(products).max(initial=0) >= 1 << 63:
+        raise OverflowError("an inner product does not fit into 64 bits")
+    return products.astype(np.int64, copy=False)
+
+
 def lowest_connected(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the lowest node that the given edges connect it to."""
     roots = np.arange(count)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from rosterlink.llm.arrays import places_in_runs, ranges, run_offsets
+from rosterlink.llm.arrays import as_scores, places_in_runs, ranges, run_offsets
 
 SLACK = 1e-6
 
@@ -27,7 +27,7 @@ _MIN_COORDINATE_COSINE = 0.5
 # A product of a chosen pair costs about this many of those within a matrix product.
 _PAIR_COST = 16
 
-_EXACT_IN_FLOATS = 2.0**52
+_EXACT_IN_FLOATS, _EXACT_IN_INTEGERS = 2.0**52, 2.0**62
 
 Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -84,7 +84,9 @@ class BucketScan:
             self.strategies["coordinates"] += len(chosen)
             for first in range(0, len(queries), _BUCKET_SIZE):
                 some, their = (part[first : first + _BUCKET_SIZE] for part in (queries, members))
-                yield some, their, np.einsum("ij,ij->i", self._queries[some], bucket[their])
+                kind = self._exact_type(some, lengths[0])
+                products = self._queries[some].astype(kind) * bucket[their].astype(kind)
+                yield some, their, as_scores(products.sum(axis=1))
 
         others = np.flatnonzero(by_length)
         others = others[np.argsort(long_enough[others])]
@@ -118,8 +120,8 @@ class BucketScan:
         return queries[chosen], queries[askers[feasible]], members[feasible]
 
     def _by_length(self, queries: np.ndarray, vectors: np.ndarray, longest: float) -> Scored:
-        kind = float if self._lengths[queries].max() * longest < _EXACT_IN_FLOATS else np.int64
-        scores = (self._queries[queries].astype(kind) @ vectors.astype(kind).T).astype(np.int64)
+        kind = self._exact_type(queries, longest)
+        scores = as_scores(self._queries[queries].astype(kind) @ vectors.astype(kind).T)
         passing = scores >= self._scores[queries, -1:]
         # One more than k, because the query's own vector may be among them.
         places = self._k + 1
@@ -130,6 +132,13 @@ class BucketScan:
         rows, members = np.nonzero(passing)
         return queries[rows], members, scores[rows, members]
 
+    def _exact_type(self, queries: np.ndarray, longest: float) -> type:
+        """The fastest type that holds every product with a vector of up to this length."""
+        bound = self._lengths[queries].max() * longest
+        if bound < _EXACT_IN_FLOATS:
+            return float
+        return np.int64 if bound < _EXACT_IN_INTEGERS else object
+
     def _offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         last_scores, last_ids = self._scores[queries, -1], self._ids[queries, -1]
         better = (scores > last_scores) | ((scores == last_scores) & (ids < last_ids))

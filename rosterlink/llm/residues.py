@@ -59,14 +59,11 @@ def _reconstructed(remainders: list[np.ndarray], primes: list[int]) -> np.ndarra
         for lower, base in zip(digits, primes):
             digit = _centred((digit - lower) * pow(base, -1, prime), prime)
         digits.append(digit)
-    always_fits = math.prod(primes) < 1 << 64
-    values = np.zeros(digits[0].shape, np.int64 if always_fits else object)
+    values = np.zeros(digits[0].shape, np.int64 if math.prod(primes) < 1 << 64 else object)
     for digit, prime in zip(reversed(digits), reversed(primes)):
         values *= prime
         values += digit
-    if not always_fits and np.abs(values).max(initial=0) >= 1 << 63:
-        raise OverflowError("an inner product does not fit into 64 bits")
-    return values.astype(np.int64, copy=False)
+    return as_scores(values)
 
 
 def _residues(rows: np.ndarray, prime: int) -> np.ndarray:

@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.llm.arrays import as_matrices
@@ -21,21 +21,23 @@ from rosterlink.llm.tasks import column, ship_library
 from rosterlink.operators.ranking import number_rows, top_per_key
 from rosterlink.sources.scratch import Relay, ScratchScope, materialize, materialize_counted
 
-# Below this length, every inner product fits into a signed 64-bit integer.
-_MAX_LENGTH = 3.0e9
-
 _GROWTH = 8
 _FOUND = "query_id long, vec_id long, score long"
 
 
 def quantize(rows: DataFrame, vector_column: str = "embedding", scale: int = 64) -> DataFrame:
-    """Replace each component x by floor(scale * x). One that is not finite becomes null."""
+    """Replace each component x by floor(scale * x). One that is not finite becomes null.
+
+    A finite one whose result 64 bits cannot hold ends the job.
+    """
+
+    def whole(x: Column) -> Column:
+        too_large = F.raise_error(F.concat(F.lit("a component does not fit into 64 bits: "), x))
+        fitting = F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale))
+        return fitting.when(F.abs(x) < math.inf, too_large)
+
     vector = column(vector_column).cast("array<double>")
-    return rows.withColumn(
-        vector_column, F.transform(
-            vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x * scale))
-        )
-    )
+    return rows.withColumn(vector_column, F.transform(vector, whole))
 
 
 def top_inner_products(
@@ -52,9 +54,9 @@ def top_inner_products(
     not matched with the vector of its own id, and ties go to the lower id. With fewer than ``k``
     candidates, all are returned, and with an empty input nothing is.
 
-    Rows whose id, vector or any component is null take no part, nor do vectors of length 3e9 or
-    more, whose scores would overflow. Missing components count as zeros. Of rows that share an id,
-    the lowest vector counts. A task holds about ``band_components`` numbers of each side.
+    Rows whose id, vector or any component is null take no part. Missing components count as zeros.
+    Of rows that share an id, the lowest vector counts. Vectors may have any length, but a score that
+    64 bits cannot hold ends the job. A task holds about ``band_components`` numbers of each side.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -95,7 +97,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
             column(id_column).cast("long").alias("id"),
             column(vector_column).cast("array<long>").alias("vector"),
         )
-        .where(F.col("id").isNotNull() & (F.sqrt(squares) < _MAX_LENGTH))
+        .where(F.col("id").isNotNull() & squares.isNotNull())
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))
         .withColumn("length", F.sqrt(squares))

@@ -60,7 +60,7 @@ def test_thresholds_carry_over_from_band_to_band(spark, kind):
 
 
 def test_odd_and_repeated_rows(spark):
-    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e30, 0.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [
         *[(0, [1.0, -0.01])] * 2,
         *[(1, [-1.0, 0.5]), (1, [2.0, 0.0]), (2, [0.5]), (3, []), (None, [1.0, 1.0])],
@@ -74,6 +74,18 @@ def test_odd_and_repeated_rows(spark):
     assert top_inner_products(vectors, vectors.limit(0)).collect() == []
 
 
+def test_long_vectors_take_part_unless_a_number_really_overflows(spark):
+    def best_two(*vectors):
+        rows = quantize(table(spark, list(enumerate(vectors)), "vec_id long, embedding array<float>"))
+        return sorted(top_inner_products(rows, rows.where("vec_id = 0"), k=2).collect())
+
+    found = best_two([1.0, 0.0], [1e8, 0.0], [2.0, 1e16], [1.0, 1.0])
+    assert found == [(0, 1, 1, 64 * 64 * 10**8), (0, 2, 2, 64 * 128)]
+    for too_long in (1e16, 1e30):
+        with pytest.raises(Exception, match="does not fit into 64 bits"):
+            best_two([1.0, 0.0], [too_long, 0.0])
+
+
 def test_the_query_equals_its_statement(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
