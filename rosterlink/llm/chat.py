@@ -17,6 +17,10 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlink.operators.ranking import number_within
+from rosterlink.operators.skew import lookup
+from rosterlink.sources.scratch import materialize_counted
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -79,20 +83,21 @@ def format_conversations(
     The input has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The mask
     lists the ``start`` (from 0) and ``length``, in characters, of each text of ``trained_role``.
 
-    Each range of ``turns_per_segment`` turn numbers is a ``segment``, one of ``n_segments``, with a
-    row of its own, so that no task gathers a huge conversation. Joined in order, the segments give
-    the same text whatever their size. One that begins inside a message has that message's role as
-    ``open_role``, which is otherwise null.
+    A conversation comes in ``n_segments`` rows of at most ``turns_per_segment`` turns, so that no
+    task gathers a huge one. Joined in the order of ``segment``, they give the same text whatever
+    their size. One that begins inside a message has that message's role as ``open_role``, which is
+    otherwise null.
 
     A null text or role is empty, and an empty turn is kept. Rows with the same turn number are all
-    kept, ordered by role and text. Those without a number come last, in a segment of their own.
-    Rows without a conversation id form one conversation.
+    kept, ordered by role and text, however many they are. Those without a number come last. Rows
+    without a conversation id form one conversation, and an empty input gives an empty result.
     """
     numbered = F.floor(F.col("turn").cast("decimal(19, 0)") / turns_per_segment).cast("long")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    segment = F.coalesce(numbered, F.lit((1 << 63) - 1))
-    key = F.struct("conv_id", segment.alias("segment")).alias("key")
+    span = F.coalesce(numbered, F.lit((1 << 63) - 1))
+    key = F.struct("conv_id", span.alias("span"), F.expr("0L AS part")).alias("key")
     keyed = turns.select(key, "turn", role.alias("role"), text.alias("text"))
+    keyed = _with_crowds_split(keyed, turns_per_segment)
     return (
         keyed.groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
@@ -100,7 +105,8 @@ def format_conversations(
         .withColumn("messages", _merge_adjacent(F.col("turns")))
         .withColumn("pieces", F.flatten(F.transform("messages", _writer(template, trained_role))))
         .select(
-            "key.*",
+            "key.conv_id",
+            "segment",
             "n_segments",
             "open_role",
             F.array_join("pieces.text", "").alias("formatted"),
@@ -143,13 +149,25 @@ def masked_texts(
     )
 
 
+def _with_crowds_split(keyed: DataFrame, size: int) -> DataFrame:
+    """The rows with a ``part`` in their key, where repeated turn numbers overfill a span."""
+    sizes = keyed.groupBy("key").count()
+    crowded, count = materialize_counted(sizes.where(F.col("count") > size).select("key"))
+    if not count:
+        return keyed
+    in_crowds, others = (lookup(keyed, crowded, ["key"], how) for how in ("semi", "anti"))
+    numbered = number_within(in_crowds, ["key"], ["turn", "role", "text"], "place", hot=True)
+    key = F.col("key").withField("part", F.expr(f"(place - 1) div {size}"))
+    return others.unionByName(numbered.withColumn("key", key).drop("place"))
+
+
 def _surroundings(keyed: DataFrame) -> DataFrame:
-    """Each segment's ``n_segments`` and ``open_role``, and whether its last message ``runs_on``.
+    """Each ``segment`` of ``n_segments``, its ``open_role``, and if its last message ``runs_on``.
 
     The windows see one short row per segment, and no text.
     """
     conversation = Window.partitionBy("key.conv_id")
-    in_order = conversation.orderBy("key.segment")
+    in_order = conversation.orderBy("key.span", "key.part")
     first, last = F.col("first.role"), F.col("last.role")
     speaker = F.struct("turn", "role")
     return (
@@ -157,6 +175,7 @@ def _surroundings(keyed: DataFrame) -> DataFrame:
         .agg(F.min(speaker).alias("first"), F.max(speaker).alias("last"))
         .select(
             "key",
+            (F.row_number().over(in_order) - 1).alias("segment"),
             F.count("*").over(conversation).alias("n_segments"),
             F.when(F.lag(last).over(in_order) == first, first).alias("open_role"),
             F.lead(first).over(in_order).eqNullSafe(last).alias("runs_on"),

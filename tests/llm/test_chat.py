@@ -84,6 +84,22 @@ def test_a_huge_conversation_is_formatted_in_segments_without_python(spark, caps
     assert "Python" not in capsys.readouterr().out
 
 
+def test_very_many_rows_with_one_turn_number_or_none_are_split_too(spark):
+    tied = spark.range(100_000).selectExpr(
+        "1L AS conv_id",
+        "if(id < 60000, 7L, NULL) AS turn",
+        "if(id % 3 = 0, 'user', 'assistant') AS role",
+        "string(id % 1000) AS text",
+    )
+    turns = tied.union(table(spark, [(1, 300, "user", "between"), (2, 7, "user", "apart")], TURNS))
+    sizes = format_conversations(turns).select(F.size("loss_mask")).collect()
+    assert len(sizes) == 235 + 157 + 2 and max(sizes) == (256,)
+    said = [("user" if n % 3 == 0 else "assistant", str(n % 1_000)) for n in range(100_000)]
+    talk = [*sorted(said[:60_000]), ("user", "between"), *sorted(said[60_000:])]
+    expected = [digests(1, talk), digests(2, [("user", "apart")])]
+    assert bag(chat_digests(turns).drop("formatted_chars")) == bag(expected)
+
+
 @pytest.mark.parametrize("turns_per_segment", [1, 2, 5])
 def test_messages_are_merged_across_segments(spark, turns_per_segment):
     roles = random.Random(0).choices(["user", "assistant", "</s>"], [2, 3, 2], k=60)
