@@ -1,12 +1,14 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are votes among one-versus-one linear support vector machines over hashed character
-n-grams. A machine that sees only two related languages spends its weights on what tells them apart.
-Every machine is fitted by a task of its own, on a bounded sample.
+Both steps use linear support vector machines over hashed character n-grams. Each family has one
+against all others. Within a family there is one for each pair, since a machine that sees only two
+related languages spends its weights on what tells them apart. Every machine is fitted by a task of
+its own, on a bounded sample.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,7 +17,7 @@ from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlink.llm.sampling import sample_per_label
@@ -42,8 +44,8 @@ _FEATURE_BITS = 17
 _LONGEST_GRAM = 4
 _GRAM_MULTIPLIER = 0x9E3779B1
 
-# Each machine has half a megabyte of weights, so the broadcast model stays within 256 MB.
-_MAX_MACHINES = 512
+# One side of a machine has at most as many texts as this many languages have in the sample.
+_LANGUAGES_PER_SIDE = 4
 
 # Machines learn from snippets, so that they are right on a few words as well as on whole pages.
 _SNIPPET_CHARACTERS = 16
@@ -56,6 +58,27 @@ _LOG_ODDS_PER_MARGIN = 2.0
 _PREDICTION = pa.schema({"lang_pred": pa.string(), "family": pa.string(), "score": pa.float64()})
 
 
+@dataclass(frozen=True)
+class Ranking:
+    """A choice among ``labels``, with a row of ``weights`` for each against the rest.
+
+    Of just two labels, only the first needs its row.
+    """
+
+    labels: Sequence[str]
+    weights: np.ndarray
+
+    def decide(self, features: np.ndarray) -> tuple[str, float]:
+        """The label with the widest margin, and its chance against the next."""
+        if len(self.labels) == 1:
+            return self.labels[0], 1.0
+        margins = _margins(self.weights, features)
+        if len(margins) == 1:
+            margins.append(-margins[0])
+        second, best = sorted(margins)[-2:]
+        return self.labels[margins.index(best)], _chance((best - second) / 2)
+
+
 @dataclass(frozen=True)
 class Vote:
     """A choice among ``labels``, with a row of ``weights`` for each pair of them."""
@@ -67,23 +90,20 @@ class Vote:
         """The label with the most wins, and its chance against its strongest rival."""
         if len(self.labels) == 1:
             return self.labels[0], 1.0
-        snippets = max(1.0, features.shape[1] / _SNIPPET_CHARACTERS)
         margins = [[] for _ in self.labels]
-        for (one, other), weights in zip(combinations(margins, 2), self.weights):
-            margin = float(weights.take(features).sum()) / snippets**0.5
+        for (one, other), margin in zip(combinations(margins, 2), _margins(self.weights, features)):
             one.append(margin)
             other.append(-margin)
         standings = [(sum(margin > 0 for margin in own), min(own)) for own in margins]
         best = max(standings)
-        chance = (1 + np.tanh(_LOG_ODDS_PER_MARGIN * best[1] / 2)) / 2
-        return self.labels[standings.index(best)], float(chance)
+        return self.labels[standings.index(best)], _chance(best[1])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The vote on the family, each family's vote on its languages, and the letters seen."""
+    """The ranking of the families, each family's vote on its languages, and the letters seen."""
 
-    family: Vote
+    family: Ranking
     members: Mapping[str, Vote]
     alphabet: np.ndarray
 
@@ -111,36 +131,41 @@ def train_language_model(
     language_column: str = "lang",
     texts_per_language: int = 500,
     families: Mapping[str, Sequence[str]] = FAMILIES,
+    max_languages: int = 1_000,
 ) -> LanguageModel:
     """Learn from at most ``texts_per_language`` whole, distinct texts of each language.
 
     Rows without a language are ignored, and null texts are empty. A language that ``families``
     does not list is a family of its own. With no labelled row, the model knows no language.
+
+    Each machine adds half a megabyte to the model, which is broadcast. So that a column of stray
+    values cannot swell it unnoticed, more than ``max_languages`` raise ``ValueError``.
     """
     ship_library(docs.sparkSession)
     text = F.coalesce(column(text_column).cast("string"), F.lit(""))
     language = column(language_column).cast("string")
-    sample, counts = sample_per_label(docs, language, text, texts_per_language)
+    sample, counts = sample_per_label(docs, language, text, texts_per_language, max_languages)
     family_of = {code: family for family, codes in families.items() for code in codes}
     members = defaultdict(list)
     for label in sorted(counts):
         members[family_of.get(re.split("[-_]", label.lower())[0], label)].append(label)
 
-    contests = list(combinations(members.values(), 2))
+    members = dict(sorted(members.items()))
+    ranked = len(members) if len(members) > 2 else len(members) // 2
+    contests = [(own, sorted(counts.keys() - own)) for own in members.values()][:ranked]
     for labels in members.values():
         contests += [([one], [other]) for one, other in combinations(labels, 2)]
-    if len(contests) > _MAX_MACHINES:
-        raise ValueError(f"these languages need {len(contests)} machines: group them in families")
     with ScratchScope(docs.sparkSession):
         sample = materialize(sample)
-        machines, alphabet = iter(_fit_machines(sample, contests)), _alphabet(sample)
+        machines = iter(_fit_machines(sample, contests, _LANGUAGES_PER_SIDE * texts_per_language))
+        alphabet = _alphabet(sample)
 
-    def vote(labels: list[str]) -> Vote:
-        return Vote(labels, np.array(list(islice(machines, len(labels) * (len(labels) - 1) // 2))))
+    def weights(count: int) -> np.ndarray:
+        return np.array(list(islice(machines, count)))
 
-    return LanguageModel(
-        vote(list(members)), {family: vote(labels) for family, labels in members.items()}, alphabet
-    )
+    family = Ranking(list(members), weights(ranked))
+    votes = {name: Vote(own, weights(math.comb(len(own), 2))) for name, own in members.items()}
+    return LanguageModel(family, votes, alphabet)
 
 
 def identify_languages(
@@ -148,10 +173,11 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, its ``family`` and a ``score`` from 0 to 1, from each whole text alone.
 
-    The score is the product of the two votes' confidence and the share of the text's letters that
+    The score is the product of the two steps' confidence and the share of the text's letters that
     training has seen, so an unknown script scores near 0. A text that is null or has no letter is
     ``und`` with score 0, like every text if the model knows no language. Ties go to the first label
-    in alphabetical order. Every row is returned; input columns with these names are replaced.
+    in alphabetical order, of the families and then of the languages. Every row is returned, so an
+    empty input gives an empty result; input columns with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(
@@ -159,6 +185,15 @@ def identify_languages(
     )
 
 
+def _margins(machines: np.ndarray, features: np.ndarray) -> list[float]:
+    snippets = max(1.0, features.shape[1] / _SNIPPET_CHARACTERS)
+    return [float(weights.take(features).sum()) / snippets**0.5 for weights in machines]
+
+
+def _chance(margin: float) -> float:
+    return (1 + math.tanh(_LOG_ODDS_PER_MARGIN * margin / 2)) / 2
+
+
 def _grams(letters: np.ndarray) -> np.ndarray:
     """For each length, the feature of the n-gram that starts at each place of the last axis."""
     features = np.empty((_LONGEST_GRAM, *letters.shape), np.intp)
@@ -179,20 +214,25 @@ def _alphabet(sample: DataFrame) -> np.ndarray:
     return np.unique(letters[letters != 0])
 
 
-def _fit_machines(sample: DataFrame, contests: list[tuple[list, list]]) -> list[np.ndarray]:
+def _fit_machines(
+    sample: DataFrame, contests: list[tuple[list, list]], texts_per_side: int
+) -> list[np.ndarray]:
     """For each contest, weights that are positive for its first side and negative for the other."""
     if not contests:
         return []
     entries = pa.Table.from_pylist(
         [
-            {"contest": number, "first": side is sides[0], "label": label}
+            {"contest": number, "first": side is sides[0], "label": label, "peers": len(side)}
             for number, sides in enumerate(contests)
             for side in sides
             for label in side
         ]
     )
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("example")))
     fitted = (
-        sample.join(F.broadcast(sample.sparkSession.createDataFrame(entries)), "label")
+        sample.withColumn("place", place - 1)
+        .join(F.broadcast(sample.sparkSession.createDataFrame(entries)), "label")
+        .where(F.col("place") * F.col("peers") < texts_per_side)
         .repartitionById(len(contests), F.col("contest").cast("int"))
         .mapInArrow(_fit_machine, "contest long, weights binary")
         .collect()
@@ -201,12 +241,16 @@ def _fit_machines(sample: DataFrame, contests: list[tuple[list, list]]) -> list[
 
 
 def _fit_machine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Minimise the regularised hinge loss by AdaGrad, on as many snippets of each side."""
+    """Minimise the regularised hinge loss by AdaGrad, on as many snippets of each side.
+
+    A step touches only the features of the snippets that lie inside the margin.
+    """
     texts = pa.Table.from_batches(list(batches)).sort_by("example")
     is_first = texts["first"].to_numpy()
     sides = [_letter_stream(texts["example"].filter(own)) for own in (is_first, ~is_first)]
     signs = np.repeat([1.0, -1.0], _SNIPPETS_PER_STEP)
     weights, squares = np.zeros(1 << _FEATURE_BITS), np.full(1 << _FEATURE_BITS, 1e-6)
+    pulls = np.zeros(1 << _FEATURE_BITS)
     random, span = np.random.default_rng(0), np.arange(_SNIPPET_CHARACTERS)
     for _ in range(_STEPS):
         snippets = [
@@ -216,11 +260,13 @@ def _fit_machine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = _grams(np.vstack(snippets))
         inside_margin = signs * weights.take(features).sum(axis=(0, 2)) < 1
         features = features[:, inside_margin]
-        pulls = np.broadcast_to(signs[inside_margin, None] / len(signs), features.shape)
-        gradient = _REGULARISATION * weights
-        np.subtract.at(gradient, features.ravel(), pulls.ravel())
-        squares += gradient * gradient
-        weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
+        touched = features.ravel()
+        shares = np.broadcast_to(signs[inside_margin, None] / len(signs), features.shape)
+        np.add.at(pulls, touched, shares.ravel())
+        gradient = _REGULARISATION * weights[touched] - pulls[touched]
+        squares[touched] += gradient * gradient
+        weights[touched] -= _LEARNING_RATE * gradient / np.sqrt(squares[touched])
+        pulls[touched] = 0
     contest = texts["contest"][0].as_py()
     yield pa.record_batch({"contest": [contest], "weights": [weights.astype(np.float32).tobytes()]})
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LABELS = 1_000
-
 _DRAWS = 1 << 40
 _OVERDRAW = 1.25
 _COUNT_ERROR = 0.04
@@ -18,20 +16,20 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def sample_per_label(
-    rows: DataFrame, label: Column, example: Column, most: int
+    rows: DataFrame, label: Column, example: Column, most: int, max_labels: int = 1_000
 ) -> tuple[DataFrame, dict]:
     """At most ``most`` distinct rows of ``example`` per ``label``, and each label's count in all.
 
     Rows without a label are left out. Examples are drawn by their hash from the whole input, in
     the scan, so only about the sample's size is ever shuffled. Copies share one draw, so the rate
-    follows the number of distinct examples.
+    follows the number of distinct examples. More than ``max_labels`` raise ``ValueError``.
     """
     labelled = rows.select(label.alias("label"), example.alias("example")).dropna(subset="label")
     distinct = F.approx_count_distinct(F.xxhash64("example"), _COUNT_ERROR)
-    sizes = labelled.groupBy("label").agg(F.count("*"), distinct).limit(MAX_LABELS + 1).collect()
+    sizes = labelled.groupBy("label").agg(F.count("*"), distinct).limit(max_labels + 1).collect()
     counts = {name: count for name, count, _ in sizes}
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"there are more than {MAX_LABELS} different labels")
+    if len(counts) > max_labels:
+        raise ValueError(f"there are more than {max_labels} different labels")
     if not counts:
         return labelled, counts
     bars = F.map_from_arrays(

@@ -1,6 +1,11 @@
+import math
+import random
 import zlib
+from dataclasses import replace
+from itertools import combinations, product
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +56,57 @@ def test_related_languages_are_separated_within_their_family(spark, model):
     assert {row.family for row in found if row.lang == "sv"} == {"germanic"}
 
 
+def brute_force(model, text):
+    """The prediction, from the n-grams of the text one by one."""
+    letters, features = [0, *(ord(c.lower()) * c.isalpha() for c in text), 0], []
+    for start in range(len(letters)):
+        hashed = 0
+        for letter in [*letters, 0, 0, 0][start : start + 4]:
+            hashed = (hashed + letter + 1) * 0x9E3779B1 % 2**32
+            features.append(hashed >> 15)
+
+    def margins(choice):
+        scale = math.sqrt(max(1, len(letters) / 16))
+        return [sum(float(weights[f]) for f in features) / scale for weights in choice.weights]
+
+    (second, _), (best, family) = sorted(zip(margins(model.family), model.family.labels))[-2:]
+    vote = model.members[family]
+    duels = dict(zip(combinations(vote.labels, 2), margins(vote)))
+    duels |= {(other, one): -margin for (one, other), margin in duels.items()}
+    own = {name: [m for (one, _), m in duels.items() if one == name] for name in vote.labels}
+    _, closest, language = max(
+        (sum(m > 0 for m in own[name]), min(own[name], default=math.inf), name) for name in own
+    )
+    score = 1 / (1 + math.exp(second - best)) / (1 + math.exp(-2 * closest))
+    return {"lang_pred": language, "family": family, "score": pytest.approx(score, abs=1e-4)}
+
+
+def test_predictions_equal_brute_force_and_ties_go_to_the_first_label(model):
+    mixed = " ".join(SYLLABLES.values())
+    texts = pa.array([f"{prose(1 + n % 9, n, syllables=mixed).title()}, {n}!" for n in range(100)])
+    assert model.predict(texts).to_pylist() == [brute_force(model, t) for t in texts.to_pylist()]
+    undecided = replace(
+        model,
+        family=replace(model.family, weights=0 * model.family.weights),
+        members={name: replace(v, weights=0 * v.weights) for name, v in model.members.items()},
+    )
+    tie = {"lang_pred": "da", "family": "germanic", "score": 0.25}
+    assert undecided.predict(pa.array(["zio"])).to_pylist() == [tie]
+
+
+def test_a_hundred_unrelated_languages_are_learned(spark):
+    syllables = list(map("".join, product("bdfgklmnprstvz", "aeiou")))
+    own = {f"x{n}": " ".join(random.Random(n).sample(syllables, 5)) for n in range(100)}
+    taught, unseen = (
+        table(spark, [(0, prose(60, seed, syllables=own[code]), code) for code in own], LABELLED)
+        for seed in (1, 2)
+    )
+    found = identify_languages(unseen, train_language_model(taught)).collect()
+    assert mean(row.lang_pred == row.lang for row in found) > 0.98
+    with pytest.raises(ValueError, match="more than 99"):
+        train_language_model(taught, max_languages=99)
+
+
 def test_odd_long_and_repeated_rows(spark, model):
     opening, rest = (
         prose(n, 1, syllables=SYLLABLES[c]) for n, c in ((2_000, "it"), (90_000, "sv"))
