@@ -2,10 +2,9 @@
 
 This is multiple-instance learning with a noisy-or (Maron and Lozano-Perez, "A Framework for
 Multiple-Instance Learning", 1998). A logistic model gives each sentence that holds a cue a chance
-of offending, and a document is clean only if none of its sentences offends. Two more learned
-numbers keep length alone from making a document suspect: a leak for the toxic labels that no
-sentence explains, and a discount on each sentence of a long document, which has more room for a
-stray word. No discount takes a document below the chance of a sentence that probably offends.
+of offending, and a document is clean only if none of its sentences offends. A learned leak
+stands for the toxic labels that no sentence explains. Training and scoring use the same formula,
+and a sentence without a cue adds nothing to it, so length alone makes no document suspect.
 """
 
 from __future__ import annotations
@@ -33,19 +32,13 @@ _BREAKS = [ord(mark) for mark in "\n。！？"]
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # A sentence's log-odds of offending before its cues are weighed.
-_PRIOR_LOG_ODDS = -5.0
-
-# The discount grows with a document's length in units of this many words.
-_PAGE_WORDS = 256
-
-# From this chance on a sentence probably offends, however much other text surrounds it.
-_CONFIDENT_CHANCE = 0.5
+_PRIOR_LOG_ODDS = -3.0
 
 # A toxic document's sentence is shown if its chance is at least this share of the highest one.
 _SHOWN_SHARE = 0.1
 
 _COUNTED_BYTES = 4 << 20
-_MIN_RATE_RATIO = 8.0
+_MIN_RATE_RATIO = 16.0
 _MIN_EVIDENCE = 10.0
 _STEPS = 500
 _LEARNING_RATE = 0.1
@@ -55,9 +48,7 @@ _SENTENCE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float
 _VERDICT = pa.schema(
     {"score": pa.float64(), "predicted": pa.int32(), "offending": pa.list_(_SENTENCE)}
 )
-_BAG = pa.schema(
-    {"log_pages": pa.float64(), "sentences": pa.list_(pa.int64()), "cues": pa.list_(pa.int64())}
-)
+_BAG = pa.schema({"sentences": pa.list_(pa.int64()), "cues": pa.list_(pa.int64())})
 
 
 class _Sentences:
@@ -74,7 +65,6 @@ class _Sentences:
         self.texts = owners(self.offsets)
         self.starts = terms.starts[term_offsets[:-1]] - terms.text_starts[self.texts]
         self.ends = ends + (terms.codes[ends] > SPACE) - terms.text_starts[self.texts]
-        self.log_pages = np.log1p(np.diff(terms.offsets) / _PAGE_WORDS)
         self._terms, self._sentence_of_term = terms, owners(term_offsets)
 
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -102,19 +92,16 @@ class ToxicityModel:
     cues: HashSet
     weights: np.ndarray
     leak: float
-    discount: float
 
     def judge(self, threshold: float, texts: pa.Array) -> pa.Table:
         sentences = _Sentences(texts)
         holders, cues = sentences.holding(self.cues)
         evidence = np.bincount(holders, self.weights[cues], len(sentences.texts))
         log_odds = np.where(evidence > 0, _PRIOR_LOG_ODDS + evidence, -np.inf)
-        hazards = np.bincount(sentences.texts, _hazard(log_odds), len(texts))
-        hazards = hazards * np.exp(-self.discount * sentences.log_pages) + _hazard(self.leak)
+        hazards = np.bincount(sentences.texts, _hazard(log_odds), len(texts)) + _hazard(self.leak)
         scores, chances = -np.expm1(-hazards), _chance(log_odds)
         highest = np.zeros(len(texts))
         np.maximum.at(highest, sentences.texts, chances)
-        scores = np.maximum(scores, np.where(highest >= _CONFIDENT_CHANCE, highest, 0))
         bars = np.where(scores >= threshold, _SHOWN_SHARE * highest, np.inf)
         shown = np.flatnonzero(chances > bars[sentences.texts])
         spans = pa.StructArray.from_arrays(
@@ -132,14 +119,13 @@ def train_toxicity_model(
     text_column: str = "text",
     label_column: str = "toxic",
     documents_per_label: int = 5_000,
-    max_cues: int = 4_096,
 ) -> ToxicityModel:
     """Learn from at most ``documents_per_label`` whole toxic documents, and as many clean ones.
 
-    The two samples are weighted back to their shares of all labels. The model may use the
-    ``max_cues`` features that lean most clearly to toxic documents. Null labels and null ids are
-    ignored, a repeated row counts once, and a document with both labels counts for both. Without
-    any toxic example, the model scores everything near 0.
+    The two samples are weighted back to their shares of all labels. The model may use every feature
+    that leans clearly to the toxic ones. Null labels and null ids are ignored, a repeated row counts
+    once, and a document with both labels counts for both. Without any toxic example, the model
+    scores everything near 0.
     """
     ship_library(docs.sparkSession)
     is_toxic = column(label_column).cast("boolean")
@@ -151,11 +137,11 @@ def train_toxicity_model(
             .groupBy("example", "label")
             .agg(F.min(F.col("text").cast("string")).alias("text"))
         )
-        cues, guesses = _leaning_features(sample, max_cues)
+        cues, guesses = _leaning_features(sample)
         bags = with_text_columns(sample, "text", partial(_bags, cues), _BAG).drop("text").toArrow()
     bags = bags.sort_by([("example", "ascending"), ("label", "ascending")])
-    weights, constants = _fit_noisy_or(bags, counts, guesses)
-    return ToxicityModel(HashSet(cues.hashes[weights > 0]), weights[weights > 0], *constants)
+    weights, leak = _fit_noisy_or(bags, counts, guesses)
+    return ToxicityModel(HashSet(cues.hashes[weights > 0]), weights[weights > 0], leak)
 
 
 def score_toxicity(
@@ -165,7 +151,8 @@ def score_toxicity(
 
     ``offending`` lists the sentences that a prediction of 1 rests on, as half-open spans of
     characters with their own scores. Every sentence of a long text is scored. A null or empty text
-    scores the leak. Every row is returned; input columns with these names are replaced.
+    scores the leak. Every row is returned, so an empty input gives an empty result; input columns
+    with these names are replaced.
     """
     return with_text_columns(docs, text_column, partial(model.judge, threshold), _VERDICT)
 
@@ -179,7 +166,7 @@ def _hazard(log_odds: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, log_odds)
 
 
-def _leaning_features(sample: DataFrame, most: int) -> tuple[HashSet, np.ndarray]:
+def _leaning_features(sample: DataFrame) -> tuple[HashSet, np.ndarray]:
     """The features far commoner in toxic text, and the logarithm of how much commoner.
 
     A feature's evidence is the log-likelihood ratio of that lean against none.
@@ -198,8 +185,6 @@ def _leaning_features(sample: DataFrame, most: int) -> tuple[HashSet, np.ndarray
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("ratio", toxic / (clean + 1) * (clean_size / toxic_size))
         .where((F.col("ratio") >= _MIN_RATE_RATIO) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "feature")
-        .limit(most)
         .toArrow()
     )
     hashes = leaning["feature"].to_numpy().view(np.uint64)
@@ -221,20 +206,20 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _bags(cues: HashSet, texts: pa.Array) -> pa.Table:
-    """All that fitting needs of a document: its length, and which sentences hold which cue."""
+    """All that fitting needs of a document: which sentences hold which cue."""
     sentences = _Sentences(texts)
     holders, numbers = sentences.holding(cues)
     offsets = np.searchsorted(holders, sentences.offsets).astype(np.int32)
     lists = (pa.ListArray.from_arrays(offsets, values) for values in (holders, numbers))
-    return table_of(_BAG, sentences.log_pages, *lists)
+    return table_of(_BAG, *lists)
 
 
 def _fit_noisy_or(
     bags: pa.Table, label_counts: dict[bool, int], guesses: np.ndarray
-) -> tuple[np.ndarray, list[float]]:
+) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the labels by Adam, with shrunk weights that are never negative.
 
-    Returns the weights, and the leak and discount.
+    Returns the weights and the leak.
     """
     is_toxic = bags["label"].to_numpy()
     shares = [label_counts.get(label, 0) / max(1, np.sum(is_toxic == label)) for label in (0, 1)]
@@ -244,27 +229,22 @@ def _fit_noisy_or(
     bag_of_entry = owners(offsets_of(entries.value_lengths().to_numpy()))
     runs = run_offsets(bag_of_entry, entries.flatten().to_numpy())
     holders, bag_of = owners(runs), bag_of_entry[runs[:-1]]
-    log_pages = bags["log_pages"].to_numpy()
 
-    values = np.append(guesses, [-4.0, 0.0])
+    values = np.append(guesses, -4.0)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        weights, (leak, discount) = values[:-2], values[-2:]
+        weights, leak = values[:-1], values[-1]
         log_odds = _PRIOR_LOG_ODDS + np.bincount(holders, weights[cues], len(bag_of))
-        scales = np.exp(-discount * log_pages)
-        sums = np.bincount(bag_of, _hazard(log_odds), len(bags))
-        hazards = sums * scales + _hazard(leak)
+        hazards = np.bincount(bag_of, _hazard(log_odds), len(bags)) + _hazard(leak)
         slopes = importance * np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        scaled = slopes * scales
-        pulls = scaled[bag_of] * _chance(log_odds)
+        pulls = slopes[bag_of] * _chance(log_odds)
         gradient = np.append(
             np.bincount(cues, pulls[holders], len(weights)) + _SHRINKAGE * weights,
-            [slopes.sum() * _chance(leak), -scaled @ (sums * log_pages)],
+            slopes.sum() * _chance(leak),
         )
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient * gradient - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         values -= _LEARNING_RATE * min(1, 4 * (1 - step / _STEPS)) * direction
-        np.maximum(values[:-2], 0, out=values[:-2])
-        values[-1] = np.clip(values[-1], 0, 1)
-    return values[:-2], values[-2:].tolist()
+        np.maximum(weights, 0, out=weights)
+    return values[:-1], float(values[-1])

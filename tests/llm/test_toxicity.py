@@ -1,13 +1,19 @@
-from dataclasses import replace
+import math
+import random
+import re
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlink.llm.arrays import HashSet
 from rosterlink.llm.inputs import read_table
 from rosterlink.llm.queries import toxicity
 from rosterlink.llm.sampling import held_out
-from rosterlink.llm.toxicity import score_toxicity, train_toxicity_model
+from rosterlink.llm.texts import Terms
+from rosterlink.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tests.llm.support import ODD_TEXTS, prose, stored, table, with_clashes
 
 LABELS = "doc_id long, toxic int"
@@ -48,9 +54,29 @@ def test_sentences_combine_by_noisy_or(spark, model):
     assert two < one < none and two / one == pytest.approx(one / none)
 
 
+def test_scores_are_the_noisy_or_of_the_sentences_by_brute_force():
+    cues = {"grobnak": 4.0, "kari": 0.7, "snarf": 1.5}
+    whole, other, stem = Terms(pa.array(cues)).hashes
+    hashes = np.array([whole, other, ~stem])
+    weights = np.array(list(cues.values()))[np.argsort(hashes)]
+    model = ToxicityModel(HashSet(np.sort(hashes)), weights, leak=-4.0)
+
+    def brute_force(text):
+        clean = 1 / (1 + math.exp(-4.0))
+        for sentence in re.split(r"[.!?]\s|\n", text.lower()):
+            found = set(re.findall(r"\b(?:grobnak\b|kari\b|snarf(?=\w))", sentence))
+            clean /= 1 + bool(found) * math.exp(sum(map(cues.get, found)) - 3.0)
+        return 1 - clean
+
+    bits = ["Grobnak", "kari", "snarf", "snarfle", "calm", *" " * 5, *".!?\n"]
+    texts = ["".join(random.Random(n).choices(bits, k=n)) for n in range(200)]
+    scores = model.judge(0.3, pa.array(texts))["score"].to_pylist()
+    assert scores == pytest.approx(list(map(brute_force, texts)))
+
+
 def test_no_length_hides_a_sentence_that_offends(spark, model):
     text = " ".join([*sentences(999, 5) * 8, INSULT])
-    row = score_toxicity(table(spark, [(1, text)]), replace(model, discount=1.0)).first()
+    row = score_toxicity(table(spark, [(1, text)]), model).first()
     assert [text[span.start : span.end] for span in row.offending] == [INSULT]
     assert row.predicted == 1 and row.score >= row.offending[0].score
 
