@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rosterlink.llm.arrays import GOLDEN, HashSet, ranges, scramble
+from rosterlink.llm.arrays import GOLDEN, scramble
 
 # Symbols are non-zero 32-bit hashes. A walk never moves on from this one.
 PADDING = 0
@@ -49,7 +49,8 @@ class Walks:
         """The key of each walk (rows) for each window (columns)."""
         padded = np.pad(windows, ((0, 0), (0, 1)), constant_values=PADDING)
         places = np.tile(np.arange(len(windows)) * padded.shape[1], (len(self), 1))
-        keys = np.tile(np.arange(len(self), dtype=np.uint64)[:, None], len(windows))
+        names = np.arange(len(self), dtype=np.uint64) + _MOST_WALKS * windows.shape[1]
+        keys = np.tile(names[:, None], len(windows))
         for multipliers, sampled in zip(self.multipliers, self.sampled):
             symbols = padded.take(places)
             walks = np.flatnonzero(sampled)
@@ -66,39 +67,22 @@ class Walks:
             yield first, self.keys(windows[first : first + at_once])
 
 
-class EditIndex:
-    """The hash tables for the first ``size`` symbols of some patterns.
+def calibrated_walks(size: int, length: int, edits: int, recall: float) -> Walks:
+    """The walks over the first ``size`` symbols of patterns of this ``length``.
 
-    The number of walks is the least at which ``recall`` of a set of trial copies, each with as many
-    random edits as its pattern allows, share a key with their pattern.
+    Their number is the least at which ``recall`` of some trial patterns share a key with a copy
+    that has so many random ``edits``. The trials are random symbols, so no data affects the walks.
     """
-
-    def __init__(self, patterns: list[np.ndarray], edits: list[int], size: int, recall: float):
-        self.size = size
-        heads = np.array([pattern[:size] for pattern in patterns])
-        random = np.random.default_rng(size)
-        tried = random.integers(len(patterns), size=_TRIALS)
-        copies = np.array([_edited(patterns[i], edits[i], random)[:size] for i in tried])
-        for samples in range(_MOST_SAMPLES, -1, -1):
-            walks = Walks.draw(size, _MOST_WALKS, samples, random)
-            met = np.logical_or.accumulate(walks.keys(heads[tried]) == walks.keys(copies))
-            enough = np.flatnonzero(met.mean(axis=1) >= recall)
-            if len(enough):
-                break
-        self.walks = walks.first(enough[0] + 1)
-        keys = np.concatenate([keys.T.ravel() for _, keys in self.walks.keys_in_parts(heads)])
-        order = np.argsort(keys)
-        self._table = HashSet(keys[order])
-        self._patterns = (order // len(self.walks)).astype(np.int32)
-
-    def candidates(self, windows: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The distinct pairs of a window's and a pattern's number that share a key."""
-        for first, keys in self.walks.keys_in_parts(windows):
-            found, starts = self._table.find(keys.ravel())
-            counts = np.searchsorted(self._table.hashes, keys.ravel()[found], "right") - starts
-            numbers = np.repeat(first + found % keys.shape[1], counts)
-            pairs = np.unique(numbers << 32 | self._patterns[ranges(starts, counts)])
-            yield from (divmod(pair, 1 << 32) for pair in pairs.tolist())
+    random = np.random.default_rng(size)
+    patterns = random.integers(1, 1 << 32, size=(_TRIALS, length), dtype=np.uint32)
+    copies = np.array([_edited(pattern, edits, random)[:size] for pattern in patterns])
+    for samples in range(_MOST_SAMPLES, -1, -1):
+        walks = Walks.draw(size, _MOST_WALKS, samples, random)
+        met = np.logical_or.accumulate(walks.keys(patterns[:, :size]) == walks.keys(copies))
+        enough = np.flatnonzero(met.mean(axis=1) >= recall)
+        if len(enough):
+            break
+    return walks.first(enough[0] + 1)
 
 
 def _edited(pattern: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Find benchmark items in documents, even after some of their words were edited.
 
-Texts are compared as sequences of lower-cased words, without punctuation. At every word of a
-document starts a window of each item size. Windows are embedded and hashed as in
-:mod:`rosterlink.llm.cgk`, and each collision with an item is verified by exact edit distance.
+Texts are compared as sequences of lower-cased words, without punctuation; in scripts without
+spaces, each character is a word. At every word of a document starts a window of each item size.
+Windows and items are embedded and hashed as in :mod:`rosterlink.llm.cgk`, their keys are joined,
+and each collision is verified by exact edit distance.
 
 The walks are spared for windows that provably match nothing. An edit breaks at most two pairs of
 neighbouring words, so a match must hold a known number of pairs that occur somewhere in the
@@ -12,22 +13,22 @@ benchmark. That count names no item and loses no match.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from rosterlink.llm.arrays import GOLDEN, HashSet
-from rosterlink.llm.cgk import PADDING, EditIndex
-from rosterlink.llm.sampling import sample_per_label
+from rosterlink.llm.arrays import GOLDEN, run_offsets
+from rosterlink.llm.cgk import PADDING, Walks, calibrated_walks
 from rosterlink.llm.tasks import column, table_of, unused_name, with_text_columns
 from rosterlink.llm.texts import Terms, slices
+from rosterlink.operators.skew import lookup, pair_join
 from rosterlink.sources.scratch import ScratchScope, materialize
 
 # A longer item is sought by its equal parts, of which one has no more than its share of the edits.
@@ -38,8 +39,8 @@ _SIZE_RATIO = 1.5
 
 _SLICE_BYTES = 3 << 18
 _WINDOWS_AT_ONCE = 4_096
-_CALIBRATION_PATTERNS = 400
-_BITMAP_WORDS = 1 << 21
+_ITEMS_AT_ONCE = 64
+_BITMAP_WORDS_PER_HASH, _MOST_BITMAP_WORDS = 16, 1 << 21
 
 _MATCH = pa.struct(
     {"item_id": pa.int64(), "edits": pa.int32(), "start": pa.int64(), "end": pa.int64()}
@@ -49,6 +50,16 @@ _PATTERN = pa.struct({"offset": pa.int64(), "symbols": pa.list_(pa.int64()), "ed
 _PARSED = pa.schema(
     {"n_words": pa.int64(), "pairs": pa.list_(pa.int64()), "patterns": pa.list_(_PATTERN)}
 )
+_KEYED = pa.struct({"at": pa.int64(), "key": pa.int64()})
+
+
+@dataclass(frozen=True)
+class _SizeClass:
+    """The windows of one size, the lengths and edits of the patterns in them, and their walks."""
+
+    size: int
+    shapes: set[tuple[int, int]]
+    walks: Walks
 
 
 def find_benchmark_items(
@@ -58,8 +69,6 @@ def find_benchmark_items(
     text_column: str = "text",
     max_edit_share: float = 0.2,
     recall: float = 0.95,
-    min_words: int = 5,
-    part_bytes: int = 2 << 20,
 ) -> DataFrame:
     """One row for each document and each ``benchmark`` item (``item_id``, ``text``) that it holds.
 
@@ -68,32 +77,45 @@ def find_benchmark_items(
     fewest ``edits`` found, and the half-open span of characters from ``start`` to ``end``. Exact
     copies are always found, and copies at the limit with a chance of about ``recall``.
 
-    Items of fewer than ``min_words`` words, null and empty ones included, prove nothing and are not
-    sought. Null and empty documents hold nothing, and long ones are searched whole. Repeated items
-    count once and repeated documents each time; null ids are passed on, other columns ignored.
+    Every item with a word is sought; one too short for any edit must stand there exactly. Of equally
+    close stretches, the one that ends first counts. Null and empty documents hold nothing, and long
+    ones are searched whole. Items that share an id count once and repeated documents each time. Null
+    ids are passed on, other columns ignored, and either input being empty gives an empty result.
 
-    The index of a benchmark of at most ``part_bytes`` is broadcast, and no document is shuffled.
-    A larger benchmark stays in Spark: its keys are joined with those of the documents' windows,
-    which takes two passes over the documents whatever its size.
+    The documents are read once, and only those with a likely collision go further. Whatever the
+    size of the benchmark, it stays in Spark, and no more than two bitmaps of 16 MB are broadcast.
     """
-    if not (0 <= max_edit_share < 0.5 and 0 < recall <= 1 and min_words > 0):
-        raise ValueError("need 0 <= max_edit_share < 0.5, 0 < recall <= 1 and min_words > 0")
-    docs = docs.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    items = items.where(F.length("text") >= min_words).distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    if size > part_bytes:
-        with ScratchScope(docs.sparkSession) as scope:
-            return scope.keep(_join_on_keys(docs, items, max_edit_share, recall, min_words))
-
-    index = BenchmarkIndex(items.toArrow(), max_edit_share, recall, min_words)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    searched = with_text_columns(
-        docs, "text", lambda texts: shared.value.search(texts), _MATCHES, _SLICE_BYTES
+    if not (0 <= max_edit_share < 0.5 and 0 < recall <= 1):
+        raise ValueError("need 0 <= max_edit_share < 0.5 and 0 < recall <= 1")
+    docs = docs.select(
+        column(id_column).alias("doc_id"), column(text_column).cast("string").alias("text")
     )
-    found = materialize(_listed(searched))
-    shared.destroy()
-    return found
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    items = with_text_columns(items, "text", partial(_parse, max_edit_share), _PARSED)
+    with ScratchScope(docs.sparkSession) as scope:
+        items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+        patterns = items.select("item", "n_words", F.inline("patterns"))
+        classes = _size_classes(patterns, max_edit_share, recall)
+        sought = materialize(_item_keys(patterns, classes))
+        known = _Bitmap(items.select(F.explode("pairs"))), _Bitmap(sought.select("key"))
+        suspects = _suspects(docs, classes, *known)
+        return scope.keep(_verified(suspects, _candidates(suspects, sought, items), max_edit_share))
+
+
+def with_excerpts(benchmark: DataFrame, words: int = 16, step: int = 4) -> DataFrame:
+    """The items and, under their ids, their runs of so many ``words`` from every ``step``-th on.
+
+    Seeking these too finds what is left of an item after a part of it was cut from a document.
+    """
+    split = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    last = F.size("words") - words + 1
+    excerpts = (
+        benchmark.select("item_id", split.alias("words"))
+        .where(last > 1)
+        .withColumn("first", F.explode(F.array_append(F.sequence(F.lit(1), last, F.lit(step)), last)))
+        .select("item_id", F.array_join(F.slice("words", F.col("first"), words), " "))
+    )
+    return benchmark.select("item_id", "text").union(excerpts)
 
 
 def drop_contaminated(
@@ -110,119 +132,146 @@ def drop_contaminated(
     )
 
 
-def _listed(searched: DataFrame) -> DataFrame:
-    # An inner explode would add a filter on the matches, and so run the search twice.
-    return searched.select("doc_id", F.inline_outer("matches")).dropna(subset="edits")
+def _size_classes(patterns: DataFrame, max_edit_share: float, recall: float) -> list[_SizeClass]:
+    """The classes that hold a pattern. No pattern is longer than a window, so shapes are few."""
+    shapes = list(map(tuple, patterns.select(F.size("symbols"), "edits").distinct().collect()))
+    sizes = _window_sizes()
+    return [
+        _SizeClass(
+            size,
+            {shape for shape in shapes if sizes[shape[0]] == size},
+            _walks_for(size, max_edit_share, recall),
+        )
+        for size in sorted({sizes[length] for length, _ in shapes})
+    ]
 
 
-def _join_on_keys(
-    docs: DataFrame, items: DataFrame, max_edit_share: float, recall: float, min_words: int
-) -> DataFrame:
-    """The matches, by a join of the items' keys with the windows' and a check of each collision."""
-    items = with_text_columns(items, "text", partial(_parse, max_edit_share, min_words), _PARSED)
-    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
-    patterns = items.select("item", "n_words", F.inline("patterns"))
-    length = F.size("symbols")
-    shapes = set(map(tuple, patterns.select(length, "edits").distinct().collect()))
-    size_of = _window_sizes(n for n, _ in shapes)
-    own_size = F.lit([size_of.get(n, 0) for n in range(_LONGEST_WINDOW + 1)])[length]
-    example = F.struct("symbols", "edits")
-    drawn, _ = sample_per_label(patterns, own_size, example, _CALIBRATION_PATTERNS)
-    sample, classes = sorted(drawn.collect()), []
-    for size in set(size_of.values()):
-        symbols, edits = zip(*(row.example for row in sample if row.label == size))
-        walks = EditIndex([np.array(s, np.uint32) for s in symbols], edits, size, recall).walks
-        classes.append((size, {shape for shape in shapes if size_of[shape[0]] == size}, walks))
-
-    def item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@cache
+def _walks_for(size: int, max_edit_share: float, recall: float) -> Walks:
+    lengths = (length for length, own in enumerate(_window_sizes()) if own == size)
+    hardest = max(lengths, key=lambda length: int(max_edit_share * length) / length)
+    return calibrated_walks(size, hardest, int(max_edit_share * hardest), recall)
+
+
+def _item_keys(patterns: DataFrame, classes: list[_SizeClass]) -> DataFrame:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for size, _, walks in classes:
-                alike = batch.filter(batch["size"].to_numpy() == size)
-                heads = alike["head"].flatten().to_numpy().astype(np.uint32).reshape(-1, size)
+            for own in classes:
+                alike = batch.filter(batch["size"].to_numpy() == own.size)
+                heads = alike["head"].flatten().to_numpy().astype(np.uint32).reshape(-1, own.size)
                 named = alike.select(["item", "n_words", "offset"])
-                for first, keys in walks.keys_in_parts(heads):
+                for first, keys in own.walks.keys_in_parts(heads):
                     rows = named.take(first + np.arange(keys.size) % keys.shape[1])
                     yield rows.append_column("key", pa.array(keys.ravel().view(np.int64)))
 
-    heads = patterns.withColumns({"size": own_size, "head": F.slice("symbols", 1, own_size)})
-    sought = materialize(
-        heads.mapInArrow(item_keys, "item long, n_words long, offset long, key long")
-    )
-    known = docs.sparkSession.sparkContext.broadcast(
-        (_Bitmap(items.select(F.explode("pairs"))), _Bitmap(sought.select("key")))
-    )
-
-    def window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = batch["digest"]
-            for texts in slices(batch["text"], _SLICE_BYTES):
-                for rows, starts, keys in _window_keys(Terms(texts), classes, *known.value):
-                    yield pa.record_batch({"digest": digests.take(rows), "at": starts, "key": keys})
-                digests = digests[len(texts) :]
-
-    @F.arrow_udf(from_arrow_schema(_MATCHES)["matches"].dataType)
-    def verify(texts: pa.Array, candidates: pa.Array) -> pa.Array:
-        found = []
-        for part in slices(texts):
-            terms = Terms(part)
-            for row in range(len(part)):
-                found.append(_verify(terms, row, candidates[len(found)].values, max_edit_share))
-        return pa.array(found, pa.list_(_MATCH))
-
-    text = F.col("text").cast("string")
-    docs = docs.withColumns({"text": text, "digest": F.unhex(F.sha2(text, 256))})
-    candidates = (
-        docs.select("digest", "text")
-        .mapInArrow(window_keys, "digest binary, at long, key long")
-        .join(sought, "key")
-        .groupBy("digest", "item")
-        .agg(F.expr("collect_set(greatest(0, at - offset) div n_words) AS stretches"))
-        .join(items, "item")
-        .groupBy("digest")
-        .agg(F.expr("sort_array(collect_list(struct(item_id, text, stretches))) AS candidates"))
-    )
-    suspects = docs.join(candidates, "digest")
-    return _listed(suspects.withColumn("matches", verify("text", "candidates")))
+    size = F.lit(_window_sizes())[F.size("symbols")]
+    heads = patterns.withColumns({"size": size, "head": F.slice("symbols", 1, size)})
+    return heads.mapInArrow(keyed, "item long, n_words long, offset long, key long")
 
 
 class _Bitmap:
-    """A column of hashes in a fixed 16 MB. It may claim a hash that is absent, but denies none."""
+    """A column of hashes in at most 16 MB. It may claim a hash that is absent, but denies none."""
 
     def __init__(self, hashes: DataFrame):
+        size = min(_MOST_BITMAP_WORDS, 1 << (_BITMAP_WORDS_PER_HASH * hashes.count()).bit_length())
         words = (
             hashes.toDF("hash")
-            .groupBy(F.pmod(F.shiftright("hash", 6), _BITMAP_WORDS).alias("place"))
+            .groupBy(F.pmod(F.shiftright("hash", 6), size).alias("place"))
             .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"))
             .toArrow()
         )
-        self._words = np.zeros(_BITMAP_WORDS, np.uint64)
-        self._words[words["place"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+        self._words = np.zeros(size, np.int64)
+        self._words[words["place"].to_numpy()] = words["bits"].to_numpy()
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(self._words[wanted >> 6 & _BITMAP_WORDS - 1] >> (wanted & 63) & 1)
+        wanted = wanted.view(np.int64)
+        words = self._words.take(wanted >> 6 & len(self._words) - 1)
+        return np.flatnonzero(words >> (wanted & 63) & 1)
+
+
+def _suspects(
+    docs: DataFrame, classes: list[_SizeClass], known_pairs: _Bitmap, known_keys: _Bitmap
+) -> DataFrame:
+    """The documents, numbered as ``row``, that have ``windows`` with a key that an item may have."""
+    shared = docs.sparkSession.sparkContext.broadcast((classes, known_pairs, known_keys))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch["text"], _SLICE_BYTES):
+                own, batch = batch[: len(texts)], batch[len(texts) :]
+                if found := list(_window_keys(Terms(texts), *shared.value)):
+                    rows, *windows = np.hstack(found)
+                    order = np.argsort(rows)
+                    runs = run_offsets(rows[order]).astype(np.int32)
+                    windows = pa.StructArray.from_arrays(windows, fields=list(_KEYED)).take(order)
+                    lists = pa.ListArray.from_arrays(runs, windows)
+                    yield own.take(rows[order[runs[:-1]]]).append_column("windows", lists)
+
+    added = from_arrow_schema(pa.schema({"windows": pa.list_(_KEYED)}))
+    suspects = docs.mapInArrow(keyed, StructType([*docs.schema, *added]))
+    suspects = materialize(suspects.withColumn("row", F.monotonically_increasing_id()))
+    shared.destroy()
+    return suspects
+
+
+def _candidates(suspects: DataFrame, sought: DataFrame, items: DataFrame) -> DataFrame:
+    """Each row's colliding items, a few at a time, with the item-sized stretches to look at."""
+    collisions = (
+        pair_join(suspects.select("row", F.inline("windows")), sought, ["key"])
+        .groupBy("row", "item")
+        .agg(F.expr("collect_set(greatest(0, at - offset) div n_words) AS stretches"))
+    )
+    place = F.dense_rank().over(Window.partitionBy("row").orderBy("item_id"))
+    return (
+        lookup(collisions, items.select("item", "item_id", "text"), ["item"], "inner")
+        .withColumn("bundle", F.floor(place / _ITEMS_AT_ONCE))
+        .groupBy("row", "bundle")
+        .agg(F.expr("sort_array(collect_list(struct(item_id, text, stretches))) AS candidates"))
+    )
 
 
-def _parse(max_edit_share: float, min_words: int, texts: pa.Array) -> pa.Table:
-    terms, patterns = Terms(texts), [[] for _ in range(len(texts))]
-    for pattern in _patterns(terms, max_edit_share, min_words):
-        patterns[pattern.item].append((pattern.offset, pattern.symbols.tolist(), pattern.edits))
-    pairs = np.split(_pairs(terms).view(np.int64), terms.offsets[1:-1])
+def _verified(suspects: DataFrame, candidates: DataFrame, max_edit_share: float) -> DataFrame:
+    @F.arrow_udf(from_arrow_schema(_MATCHES)["matches"].dataType)
+    def verify(texts: pa.Array, bundles: pa.Array) -> pa.Array:
+        found = []
+        for part in slices(texts):
+            terms = Terms(part)
+            for row in range(len(part)):
+                found.append(_verify(terms, row, bundles[len(found)].values, max_edit_share))
+        return pa.array(found, pa.list_(_MATCH))
+
+    bundles = lookup(candidates, suspects.drop("windows"), ["row"], "inner")
+    # An inner explode would add a filter on the matches, and so verify them twice.
+    matches = F.inline_outer(verify("text", "candidates"))
+    return bundles.select("doc_id", matches).dropna(subset="edits")
+
+
+def _parse(max_edit_share: float, texts: pa.Array) -> pa.Table:
+    """Each item's pairs of words and its patterns: itself, or the equal parts of a long one."""
+    terms, pairs, patterns = Terms(texts), [], []
+    symbols, all_pairs = _symbols(terms), _pairs(terms).view(np.int64)
+    for first, length in zip(terms.offsets.tolist(), np.diff(terms.offsets).tolist()):
+        parts, edits = math.ceil(length / _LONGEST_WINDOW), int(max_edit_share * length)
+        split = np.array_split(np.arange(length), parts) if parts else []
+        patterns.append([(int(p[0]), symbols[first + p].tolist(), edits // parts) for p in split])
+        pairs.append(all_pairs[first : first + max(0, length - 1)])
     return table_of(_PARSED, np.diff(terms.offsets), pairs, patterns)
 
 
 def _window_keys(
-    terms: Terms, classes: list[tuple], known_pairs: _Bitmap, known_keys: _Bitmap
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    terms: Terms, classes: list[_SizeClass], known_pairs: _Bitmap, known_keys: _Bitmap
+) -> Iterator[np.ndarray]:
     """The texts and starts of windows, with those of their keys that an item may have."""
     symbols = _symbols(terms)
     known_before = _known_before(len(symbols), known_pairs.find(_pairs(terms)))
-    for size, shapes, walks in classes:
-        for rows, starts, windows in _windows(symbols, terms.offsets, known_before, shapes, size):
-            for first, keys in walks.keys_in_parts(windows):
+    for own in classes:
+        possible = _windows(symbols, terms.offsets, known_before, own.shapes, own.size)
+        for rows, starts, windows in possible:
+            for first, keys in own.walks.keys_in_parts(windows):
                 found = known_keys.find(keys.ravel())
-                own = first + found % keys.shape[1]
+                held = first + found % keys.shape[1]
                 if len(found):
-                    yield rows[own], starts[own], keys.ravel()[found].view(np.int64)
+                    yield np.stack([rows[held], starts[held], keys.ravel()[found].view(np.int64)])
 
 
 def _verify(terms: Terms, row: int, candidates: pa.StructArray, max_edit_share: float) -> list:
@@ -235,62 +284,6 @@ def _verify(terms: Terms, row: int, candidates: pa.StructArray, max_edit_share:
     return list(best.values())
 
 
-@dataclass(frozen=True)
-class _Pattern:
-    """An item, or the part of a long one that starts ``offset`` words into it."""
-
-    item: int
-    offset: int
-    symbols: np.ndarray
-    edits: int
-
-
-class BenchmarkIndex:
-    """The items' words, the pairs of neighbouring words among them, and an index for each size."""
-
-    def __init__(self, items: pa.Table, max_edit_share: float, recall: float, min_words: int):
-        items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        terms = Terms(items["text"].combine_chunks())
-        self._ids = items["item_id"].to_pylist()
-        self._words = list(map(terms.spelled, terms.offsets[:-1], terms.offsets[1:]))
-        self._edits = [int(max_edit_share * len(words)) for words in self._words]
-        self._pairs = HashSet(np.unique(_pairs(terms)))
-
-        patterns = sorted(_patterns(terms, max_edit_share, min_words), key=lambda p: len(p.symbols))
-        by_size, size_of = defaultdict(list), _window_sizes(len(p.symbols) for p in patterns)
-        for pattern in patterns:
-            by_size[size_of[len(pattern.symbols)]].append(pattern)
-        self._classes = [
-            (
-                alike,
-                {(len(pattern.symbols), pattern.edits) for pattern in alike},
-                EditIndex([p.symbols for p in alike], [p.edits for p in alike], size, recall),
-            )
-            for size, alike in by_size.items()
-        ]
-
-    def search(self, texts: pa.Array) -> pa.Table:
-        terms = Terms(texts)
-        best = [{} for _ in range(len(texts))]
-        for row, item, stretch in sorted(set(self._candidates(terms))):
-            words, allowed, item_id = self._words[item], self._edits[item], self._ids[item]
-            _improve(best[row], terms, row, item_id, words, allowed, stretch)
-        return table_of(_MATCHES, [list(matches.values()) for matches in best])
-
-    def _candidates(self, terms: Terms) -> Iterator[tuple[int, int, int]]:
-        """A text, an item, and in which item-sized stretch of the text the item would begin."""
-        symbols = _symbols(terms)
-        known_before = _known_before(len(symbols), self._pairs.find(_pairs(terms))[0])
-        for patterns, shapes, index in self._classes:
-            possible = _windows(symbols, terms.offsets, known_before, shapes, index.size)
-            for rows, starts, windows in possible:
-                rows, starts = rows.tolist(), starts.tolist()
-                for window, number in index.candidates(windows):
-                    pattern = patterns[number]
-                    begins = max(0, starts[window] - pattern.offset)
-                    yield rows[window], pattern.item, begins // len(self._words[pattern.item])
-
-
 def closest_stretch(item: list[str], text: list[str], allowed: int) -> tuple[int, int, int] | None:
     """The edits, start and end of the stretch of ``text`` closest to ``item``, if close enough.
 
@@ -316,6 +309,8 @@ def _improve(
     best: dict, terms: Terms, row: int, item_id: int, words: list[str], allowed: int, stretch: int
 ) -> None:
     """Note the item's match in this stretch of a text, unless ``best`` has one as close."""
+    if item_id in best and best[item_id][1] == 0:
+        return
     first = terms.offsets[row] + max(0, stretch * len(words) - allowed)
     stop = min(terms.offsets[row + 1], first + 2 * len(words) + 3 * allowed)
     match = closest_stretch(words, terms.spelled(first, stop), allowed)
@@ -325,24 +320,12 @@ def _improve(
         best[item_id] = (item_id, edits, *(span - terms.text_starts[row]).tolist())
 
 
-def _patterns(terms: Terms, max_edit_share: float, min_words: int) -> Iterator[_Pattern]:
-    symbols = _symbols(terms)
-    for item, length in enumerate(np.diff(terms.offsets).tolist()):
-        if length >= min_words:
-            parts = math.ceil(length / _LONGEST_WINDOW)
-            for places in np.array_split(np.arange(length), parts):
-                own = symbols[terms.offsets[item] + places]
-                yield _Pattern(item, int(places[0]), own, int(max_edit_share * length) // parts)
-
-
-def _window_sizes(lengths: Iterable[int]) -> dict[int, int]:
-    """The size of the windows in which patterns of each length are sought."""
-    size_of, size = {}, 0
-    for length in sorted(set(lengths)):
-        if length > _SIZE_RATIO * size:
-            size = length
-        size_of[length] = size
-    return size_of
+def _window_sizes() -> list[int]:
+    """The size of the windows in which patterns of each length, from 0, are sought."""
+    sizes = [0]
+    for length in range(1, _LONGEST_WINDOW + 1):
+        sizes.append(length if length > _SIZE_RATIO * sizes[-1] else sizes[-1])
+    return sizes
 
 
 def _known_before(words: int, known_pairs: np.ndarray) -> np.ndarray:

@@ -20,6 +20,18 @@ SPACE = 0x20
 # Unicode assigns no letter or digit from this code point on.
 _FIRST_UNUSED_CODE = 0x34000
 
+# The blocks of the scripts that put no spaces between words, as half-open ranges of code points:
+# Thai and Lao, Myanmar, Khmer, kana, and those of the Han characters.
+_UNSPACED = [
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0x20000, 0x34000),
+]
+
 
 def slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, in groups of at most ``max_bytes``. A longer text stands alone."""
@@ -85,6 +97,8 @@ class Words:
 class Terms:
     """The terms of some texts, where a term is a run of letters, marks and digits in lower case.
 
+    In a script without spaces between its words, each character is a term.
+
     ``codes`` holds the code points of all texts, each followed by a line feed. Term ``i`` lies from
     ``starts[i]`` to ``ends[i]`` in it. Text ``t`` begins at ``text_starts[t]``, and its terms are
     numbered from ``offsets[t]``.
@@ -94,6 +108,12 @@ class Terms:
         self.codes, self.text_starts = code_points(texts)
         self._folded = fold(self.codes, "LMN")
         self.starts, self.ends = true_runs(self._folded != 0)
+        wide = np.flatnonzero(self._folded >= _UNSPACED[0][0])
+        alone = wide[np.searchsorted(np.ravel(_UNSPACED), self._folded[wide], "right") % 2 == 1]
+        if len(alone):
+            edges = np.append(alone, alone + 1)
+            self.starts = np.union1d(self.starts, edges[self._folded[edges] != 0])
+            self.ends = np.union1d(self.ends, edges[self._folded[edges - 1] != 0])
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self.hash_spans = SpanHasher(self._folded)
         self.hashes = self.hash_spans(self.starts, self.ends)
@@ -102,8 +122,10 @@ class Terms:
         """The terms from number ``first`` up to ``stop``, as strings."""
         if first >= stop:
             return []
-        stretch = self._folded[self.starts[first] : self.ends[stop - 1]]
-        return [term for term in stretch.tobytes().decode("utf-32-le").split("\0") if term]
+        begin = self.starts[first]
+        stretch = self._folded[begin : self.ends[stop - 1]].tobytes().decode("utf-32-le")
+        spans = ((edges[first:stop] - begin).tolist() for edges in (self.starts, self.ends))
+        return [stretch[start:end] for start, end in zip(*spans)]
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

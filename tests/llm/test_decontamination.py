@@ -2,17 +2,16 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rosterlink.llm.cgk import Walks
 from rosterlink.llm.decontamination import (
-    BenchmarkIndex,
     closest_stretch,
     drop_contaminated,
     find_benchmark_items,
+    with_excerpts,
 )
 from rosterlink.llm.queries import benchmark_decontamination
 from tests.llm.support import ODD_TEXTS, prose, stored, table, with_clashes, words
@@ -57,25 +56,88 @@ def test_walks_fall_back_into_step_after_a_shift():
     assert (keys[:, 0] == keys[:, 1]).mean() > 0.3 and not (keys[:, 0] == keys[:, 2]).any()
 
 
-@pytest.mark.parametrize("lengths", [(5, 12), (13, 64), (65, 200)])
-def test_copies_with_all_the_edits_allowed_reach_the_target_recall(lengths):
-    choose = random.Random(0)
-    items = [words(choose.randint(*lengths), seed) for seed in range(150)]
-    listed = pa.table({"item_id": range(150), "text": list(map(" ".join, items))})
-    index = BenchmarkIndex(listed, max_edit_share=0.2, recall=0.95, min_words=5)
+def fewest_edits(item, text):
+    """The distance from the item to the closest stretch of the text, by a full scan."""
+    column = list(range(len(item) + 1))
+    fewest = column[-1]
+    for word in text:
+        before, column = column, [0]
+        for i, own in enumerate(item):
+            column.append(min(before[i] + (own != word), before[i + 1] + 1, column[i] + 1))
+        fewest = min(fewest, column[-1])
+    return fewest
+
+
+def test_copies_with_all_the_edits_allowed_reach_the_target_recall_in_any_benchmark(spark):
+    choose, ranges = random.Random(0), [(5, 12), (13, 64), (65, 200)]
+    items = [words(choose.randint(*ranges[n % 3]), n) for n in range(450)]
     copies = [" ".join(edited(item, len(item) // 5, choose)) for item in items]
-    texts = [f"{prose(n, 500 + n)} {copy} {prose(n % 7, 900 + n)}" for n, copy in enumerate(copies)]
-    found = index.search(pa.array(texts))["matches"].to_pylist()
-    assert sum(map(len, found)) >= 0.95 * len(items)
-    for number, matches in enumerate(found):
-        for match in matches:
-            stretch = texts[number][match["start"] : match["end"]].split()
-            assert match["item_id"] == number
-            assert match["edits"] == edit_distance(items[number], stretch) <= len(items[number]) / 5
-
-
-@pytest.mark.parametrize("part_bytes", [1 << 20, 200])
-def test_odd_long_and_repeated_rows(spark, part_bytes):
+    texts = [f"{prose(n % 150, 500 + n)} {c} {prose(n % 7, 999 + n)}" for n, c in enumerate(copies)]
+    docs = table(spark, list(enumerate(texts)))
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    found = find_benchmark_items(docs, benchmark).collect()
+    assert all(sum(row.doc_id % 3 == own for row in found) >= 0.95 * 150 for own in range(3))
+    for number, item_id, edits, start, end in found:
+        assert item_id == number and edits <= len(items[number]) / 5
+        assert edits == edit_distance(items[number], texts[number][start:end].split())
+    among_fewer = find_benchmark_items(docs, benchmark.where("item_id % 3 = 1"))
+    assert bag(among_fewer) == bag(row for row in found if row.item_id % 3 == 1)
+
+
+def test_the_search_agrees_with_a_full_scan_and_reads_the_documents_once(spark):
+    read, choose = spark.sparkContext.accumulator(0), random.Random(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    template = words(6, 99)
+    items = [[*template[: n % 7], *words(1 + n % 15, n, syllables="ka ri")] for n in range(90)]
+    texts = [
+        [*words(9, 100 + n, syllables="ka ri"), *edited(item, min(n % 4, len(item) - 1), choose)]
+        for n, item in enumerate(items)
+    ]
+    texts.append(sum(items, []))
+    expected = {
+        (doc_id, item_id, edits)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (edits := fewest_edits(item, text)) <= len(item) // 5
+    }
+    docs = table(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    found = find_benchmark_items(docs.mapInArrow(counted, docs.schema), benchmark).collect()
+    assert read.value == len(texts)
+    assert not bag(row[:2] for row in found) - bag(match[:2] for match in expected)
+    missed = expected - {row[:3] for row in found}
+    assert all(edits for *_, edits in missed)
+    assert len(missed) <= 0.05 * sum(edits > 0 for *_, edits in expected)
+
+
+def test_short_items_unspaced_scripts_and_ties(spark):
+    # The questions are made up for the test.
+    question = "中国最长的河流是哪一条？长江"
+    items = [(1, "Who wrote Hamlet? Shakespeare"), (2, question), (3, "Quokka")]
+    rows = [
+        (1, "who wrote hamlet: Shakespeare. Who wrote Hamlet? Shakespeare!"),
+        (2, "Who wrote Macbeth? Shakespeare"),
+        (3, f"第3题{question}，对吗"),
+        (4, question.replace("河流", "河")),
+        (5, "quokkas, a quokka"),
+    ]
+    assert bag(find_benchmark_items(table(spark, rows), table(spark, items, ITEMS))) == bag(
+        [(1, 1, 0, 0, 29), (3, 2, 0, 3, 17), (4, 2, 1, 0, 13), (5, 3, 0, 11, 17)]
+    )
+
+
+def test_excerpts_cover_an_item_to_its_end(spark):
+    items = [(1, "a b, c d e"), (2, "a b c"), (3, None)]
+    expected = [*items, (1, "a b c"), (1, "c d e")]
+    assert bag(with_excerpts(table(spark, items, ITEMS), words=3, step=5)) == bag(expected)
+
+
+def test_odd_long_and_repeated_rows(spark):
     one, other, filler = prose(20, 1), prose(30, 2), prose(200_000, 3)
     items = [(1, one), (1, one), (None, other), (3, None), (4, ""), (5, "two spaced words")]
     shouted = one.upper().replace(" ", ",\n")
@@ -90,33 +152,16 @@ def test_odd_long_and_repeated_rows(spark, part_bytes):
     ]
     docs = with_clashes(table(spark, rows), "matches", "item_id")
     benchmark = with_clashes(table(spark, items, ITEMS), "doc_id")
-    assert bag(find_benchmark_items(docs, benchmark, part_bytes=part_bytes)) == bag(
+    assert bag(find_benchmark_items(docs, benchmark)) == bag(
         [
             *[(20, 1, 0, 2, 2 + len(shouted))] * 2,
             (21, None, 0, len(filler) + 1, len(filler) + 1 + len(other)),
             (None, 1, 0, 0, len(one)),
+            (4, 5, 0, 2, 18),
         ]
     )
 
 
-def test_a_large_benchmark_takes_two_passes_over_the_documents(spark):
-    read, choose = spark.sparkContext.accumulator(0), random.Random(0)
-
-    def counted(batches):
-        for batch in batches:
-            read.add(len(batch))
-            yield batch
-
-    items = [words(5 + n, n) for n in range(100)]
-    copies = [" ".join(edited(item, len(item) // 10, choose)) for item in items]
-    docs = table(spark, [(n, f"{prose(n, 500 + n)} {copy}") for n, copy in enumerate(copies)])
-    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
-    watched = docs.mapInArrow(counted, docs.schema)
-    found = find_benchmark_items(watched, benchmark, part_bytes=10_000).collect()
-    assert read.value <= 2 * len(copies)
-    assert len(found) == len(items) and bag(found) == bag(find_benchmark_items(docs, benchmark))
-
-
 def test_dropping_and_empty_tables(spark):
     benchmark = table(spark, [(1, prose(20, 1))], ITEMS)
     docs = table(spark, [(1, prose(25, 1)), (2, prose(25, 2)), (3, None), (None, "nameless")])
