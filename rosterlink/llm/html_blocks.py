@@ -30,14 +30,22 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright disclaimer discussion foot footer gdpr login masthead
+    comments consent cookie cookies copyright disclaimer foot footer gdpr header login masthead
     menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
 
-# A class name that starts with one of these tells a state or a topic, not what the element is.
-_MODIFIER_WORDS = frozenset("category has is no tag with without".split())
+# Words that only say where such an element stands or which part of it this is. A name with any
+# other word, such as "side-effects", may as well be about a topic.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box buttons col column container content form global
+    inline inner item items left link links list main page panel posts primary reader right secondary
+    section site slot text thread top unit user wrap wrapper""".split()
+)
+
+# Within these, class names tell the syntax of a program.
+_CODE_TAGS = frozenset("code pre".split())
 
 # Class names and ids that commonly hold the article itself.
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]?(body|content|text))?", re.IGNORECASE)
@@ -57,7 +65,7 @@ class Element:
     """An element, with what it inherits from those around it.
 
     ``block`` is the nearest block element, itself included, and ``parent`` the nearest around it.
-    ``furniture`` is the nearest element that its markup calls a menu, an advert or the like.
+    ``furniture`` is the nearest element that its markup plainly calls a menu, an advert or the like.
     """
 
     tag: str
@@ -111,7 +119,10 @@ class _BlockReader(HTMLParser):
         if tag in _VOID_TAGS:
             return
         outer = self._open[-1]
-        region, furniture, header, silent = _meaning(tag, *_telling(attributes))
+        names, role, hidden = _telling(attributes)
+        if names and any(map(self._open_tags.get, _CODE_TAGS)):
+            names = ""
+        region, furniture, header, silent = _meaning(tag, names, role, hidden)
         element = Element(
             tag,
             outer.block,
@@ -186,15 +197,15 @@ def _telling(attributes: list[tuple[str, str | None]]) -> tuple[str, str, bool]:
 def _meaning(tag: str, names: str, role: str, hidden: bool) -> tuple[Region, bool, bool, bool]:
     """An element's own region, and whether it is furniture, a header, or silent."""
     own_names = [] if tag in ("html", "body", "main") else names.split()
-    words = set()
-    for name in own_names:
-        parts = [part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
-        if _MODIFIER_WORDS.isdisjoint(parts[:-1]):
-            words.update(parts)
+    is_article, words = any(map(_ARTICLE_NAME.fullmatch, own_names)), set()
+    for name in [] if is_article else own_names:
+        parts = {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} - _LAYOUT_WORDS
+        if parts <= _FURNITURE_WORDS:
+            words |= parts
     region = Region.PAGE
-    if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, own_names)):
+    if tag == "article" or is_article:
         region = Region.ARTICLE
     elif "main" in (tag, role) or any(map(_MAIN_NAME.fullmatch, own_names)):
         region = Region.MAIN
-    furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(words & _FURNITURE_WORDS)
+    furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(words - {"header"})
     return region, furniture, tag == "header" or "header" in words, hidden or tag in _SILENT_TAGS

@@ -2,9 +2,9 @@
 
 See Pomikalek, "Removing Boilerplate and Duplicate Content from Web Corpora", 2011. The first pass
 judges each block by its length, link density and stop-word density. The second lets the blocks
-that it left undecided follow their nearest decided neighbours. Markup is evidence for both: a
-block inside a menu or advert is bad, as is one outside the element that holds the article, and the
-edge of that element is a good neighbour.
+that it left undecided follow their nearest decided neighbours. So all that is kept grows from blocks
+that are good by their text. Comments and notices are prose too, which is why markup may rule a
+block out: it stands in furniture, or apart from the element that holds most of the prose.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ STOP_WORDS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = frozenset("blockquote p pre".split()) | _HEADINGS
 
-# Marked text without a headline is taken for teasers if the prose outside is this much longer.
-_TEASER_RATIO = 3
+# In seeking the bulk of a page's text, what the markup calls the article weighs this much more.
+_MARKED_WEIGHT = 3
 
 _EXTRACT = pa.schema({"text": pa.string(), "n_chars": pa.int64()})
 
@@ -61,15 +61,13 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def main_text(self, html: str) -> str:
-        blocks = _unwrapped(blocks_of(html))
-        judged = list(zip(blocks, map(self.label, blocks)))
-        marked = _marked_article(judged)
-        kept = _inherit(marked, Label.GOOD) if marked else _inherit(*_unmarked_article(judged))
-        return " ".join(block.text for block in kept)
+        blocks = [block for block in _unwrapped(blocks_of(html)) if not block.furniture]
+        judged, is_bounded = _around_bulk(list(zip(blocks, map(self.label, blocks))))
+        return " ".join(block.text for block in _inherit(_with_seed(judged), is_bounded))
 
     def label(self, block: Block) -> Label:
         """The first pass: what a block is, taken by itself."""
-        if block.furniture or block.link_density > self.max_link_density:
+        if block.link_density > self.max_link_density:
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.UNCLEAR
@@ -93,7 +91,7 @@ def extract_main_text(
 
     A null or empty page, or one with nothing but furniture, has an empty text. Long pages are read
     whole, and unclosed tags are closed as a browser would. Every row is returned, repeated or not,
-    and nothing is shuffled. Input columns with these two names are replaced.
+    so an empty input gives an empty result. Input columns with these two names are replaced.
     """
 
     def extract(batch: pa.Array) -> pa.Table:
@@ -117,32 +115,27 @@ def _unwrapped(blocks: list[Block]) -> list[Block]:
     return blocks
 
 
-def _marked_article(judged: Judged) -> Judged:
-    """The blocks of the region that the markup credibly calls the article, if there is one."""
-    for region in (Region.ARTICLE, Region.MAIN):
-        inside = [pair for pair in judged if pair[0].region >= region and not pair[0].furniture]
-        usable = [block for block, label in inside if label is not Label.BAD]
-        outside = (b.text for b, label in judged if b.region < region and label is Label.GOOD)
-        if any(block.tag == "h1" for block in usable) or (
-            _TEASER_RATIO * sum(len(block.text) for block in usable) > sum(map(len, outside))
-        ):
-            return inside
-    return []
+def _around_bulk(judged: Judged) -> tuple[Judged, bool]:
+    """The blocks around the largest run of siblings that are not bad, and if they end with it.
 
-
-def _unmarked_article(judged: Judged) -> tuple[Judged, Label]:
-    """The blocks of the least element that holds a headline and the largest run of sibling blocks,
-    and what its edges count as. Without a headline, that is the whole page."""
+    They are those of its marked region, or else of the least element that also holds a headline.
+    Without either, they are the whole page.
+    """
     usable, sizes = [block for block, label in judged if label is not Label.BAD], Counter()
+    headlines = [block for block in usable if block.tag == "h1"]
+    headed = max((block.region for block in headlines), default=Region.PAGE)
     for block in usable:
-        sizes[block.parent] += len(block.text) * (block.tag not in _HEADINGS)
-    around_text = _lineage(max(sizes, key=sizes.get, default=None))
-    holders = _nearest_among(around_text, [block.parent for block, _ in judged])
-    level = min((holders[b.parent] for b in usable if b.tag == "h1"), default=len(around_text))
+        if block.region >= headed:
+            weight = (_MARKED_WEIGHT if block.region else 1) * (block.tag not in _HEADINGS)
+            sizes[block.parent, block.region] += weight * len(block.text)
+    parent, region = max(sizes, key=sizes.get, default=(None, Region.PAGE))
+    if region:
+        return [pair for pair in judged if pair[0].region >= region], True
+    lineage = _lineage(parent)
+    holders = _nearest_among(lineage, [block.parent for block, _ in judged])
+    level = min((holders[block.parent] for block in headlines), default=len(lineage))
     inside = [pair for pair in judged if holders[pair[0].parent] <= level]
-    if level == 0 and len(inside) < len(judged):
-        return [pair for pair in inside if not pair[0].furniture], Label.GOOD
-    return _with_seed(inside), Label.BAD
+    return inside, level == 0 and len(inside) < len(judged)
 
 
 def _lineage(element: Element | None) -> list[Element | None]:
@@ -165,45 +158,50 @@ def _nearest_among(lineage: list[Element | None], elements: list[Element | None]
 
 
 def _with_seed(judged: Judged) -> Judged:
-    """On a page without a good block, the longest undecided one counts as good."""
-    undecided = [block for block, label in judged if label is not Label.BAD]
+    """On a page without a good block, the best undecided one counts as good."""
+
+    def merit(block: Block, label: Label) -> tuple:
+        return label is Label.NEARLY_GOOD, block.tag in _PROSE_TAGS, len(block.text)
+
+    undecided = [pair for pair in judged if pair[1] is not Label.BAD]
     if not undecided or any(label is Label.GOOD for _, label in judged):
         return judged
-    seed = max(undecided, key=lambda block: (block.tag in _PROSE_TAGS, len(block.text)))
+    seed, _ = max(undecided, key=lambda pair: merit(*pair))
     return [(block, Label.GOOD if block is seed else label) for block, label in judged]
 
 
-def _inherit(judged: Judged, edge: Label) -> list[Block]:
+def _inherit(judged: Judged, is_bounded: bool) -> list[Block]:
     """The second pass: the good blocks, and the undecided ones whose neighbours vouch for them.
 
-    Between a good and a bad neighbour, a block stays if it is nearly good, shares its parent
-    element with the good one, or is a heading above it. A heading above a bad block goes with it.
+    With only one good neighbour, a block stays if it is nearly good, or a heading above that one,
+    or in the same element: its parent, or the one that bounds all the blocks. A heading above a bad
+    block goes with it. Within bounds, the headline and nearly good blocks need no good neighbour.
     """
-    befores, afters = _last_decided(judged, edge), _last_decided(judged[::-1], edge)[::-1]
-    following = [label for _, label in judged[1:]] + [edge]
+    befores, afters = _last_good(judged), _last_good(judged[::-1])[::-1]
+    following = [label for _, label in judged[1:]] + [Label.UNCLEAR if is_bounded else Label.BAD]
     kept = []
     for (block, label), before, after, next_label in zip(judged, befores, afters, following):
-        good = [neighbour for neighbour, verdict in (before, after) if verdict is Label.GOOD]
         if label in (Label.GOOD, Label.BAD):
             stays = label is Label.GOOD
-        elif len(good) != 1:
-            stays = bool(good)
-        elif block.tag in _HEADINGS and after[1] is Label.GOOD:
+        elif not (before or after):
+            stays = is_bounded and (block.tag == "h1" or label is Label.NEARLY_GOOD)
+        elif after and (before or block.tag in _HEADINGS):
             stays = True
         elif block.tag in _HEADINGS and block.tag != "h1" and next_label is Label.BAD:
             stays = False
         else:
-            beside = edge is Label.GOOD or good[0].parent is block.parent
+            beside = is_bounded or (before or after).parent is block.parent
             stays = beside or label is Label.NEARLY_GOOD
         if stays:
             kept.append(block)
     return kept
 
 
-def _last_decided(judged: Judged, edge: Label) -> list[tuple[Block | None, Label]]:
-    nearest, found = (None, edge), []
+def _last_good(judged: Judged) -> list[Block | None]:
+    """For each block, the nearest decided one before it, if that is good."""
+    nearest, found = None, []
     for block, label in judged:
         found.append(nearest)
         if label in (Label.GOOD, Label.BAD):
-            nearest = (block, label)
+            nearest = block if label is Label.GOOD else None
     return found

@@ -61,6 +61,21 @@ PAGES = {
         '<body class="sidebar"><form><main><div class="has-sidebar shadow">Hi.</div></main></form>',
         "Hi.",
     ),
+    **{
+        f"a section named {name}": (
+            f'<article><p>{PROSE}<section id="{name}"><h2>More</h2><p>{MEDIUM}</section></article>',
+            f"{PROSE} More {MEDIUM}",
+        )
+        for name in ("side-effects", "related-work", "market-share", "discussion")
+    },
+    **{
+        f"an article classed as {name}": (f'<article class="post {name}"><p>{PROSE}', PROSE)
+        for name in ("social-policy", "comments-open", "sponsored")
+    },
+    "comments of a program": (
+        f'<article><p>{PROSE}<pre>x <span class="hljs-comment">#a</span> <i class="comment">#b',
+        f"{PROSE} x #a #b",
+    ),
     "references and white space": (
         "<article><p> a&amp;lt;b \n\t&#233;&#xe9;&nbsp;c<br>d<b>e</b>f<p>g</article>",
         "a&lt;b éé c def g",
@@ -107,11 +122,36 @@ def test_odd_long_and_repeated_rows(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_the_query_returns_the_articles(spark, sample_dir):
-    def article(page):
-        inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+def article(page):
+    inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.text("gnukl", max_size=12).filter(lambda kinds: "g" in kinds))
+def test_both_passes_equal_brute_force_where_markup_tells_nothing(kinds):
+    texts = {"g": PROSE, "n": MEDIUM, "u": "Ok.", "k": KEYWORDS, "l": f'<a href="/">{PROSE}</a>'}
+
+    def stays(place):
+        sides = kinds[:place].rstrip("nu")[-1:], kinds[place + 1 :].lstrip("nu")[:1]
+        return sides.count("g") >= {"g": 0, "n": 1, "u": 2}.get(kinds[place], 3)
 
+    blocks = [f"{texts[kind]} {place}" for place, kind in enumerate(kinds)]
+    page = "".join(f"<div><div>{block}</div></div>" for block in blocks)
+    assert BlockRules().main_text(page) == " ".join(b for n, b in enumerate(blocks) if stays(n))
+
+
+def test_markup_keeps_no_text_without_the_first_pass(sample_dir, monkeypatch):
+    rules, pages = BlockRules(), [page for (page,) in stored(sample_dir, "pages", "html")]
+    with_prose = [page for page in pages if Label.GOOD in map(rules.label, blocks_of(page))]
+    # The stand-in for a good block is left out, which only pages without one need.
+    monkeypatch.setattr("rosterlink.llm.main_text._with_seed", lambda judged: judged)
+    assert with_prose and all(rules.main_text(page) == article(page) for page in with_prose)
+    monkeypatch.setattr(BlockRules, "label", lambda rules, block: Label.UNCLEAR)
+    assert not any(rules.main_text(page) == article(page) for page in pages)
+
+
+def test_the_query_returns_the_articles(spark, sample_dir):
     pages = stored(sample_dir, "pages", "page_id", "url", "html")
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     assert bag(html_extraction(spark, sample_dir)) == bag(expected)
