@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.llm.decontamination import drop_contaminated
+from rosterlink.llm.decontamination import drop_contaminated, with_excerpts
 from rosterlink.llm.inputs import read_table
 from rosterlink.llm.language import identify_languages, train_language_model
 from rosterlink.llm.queries import pack_documents
@@ -58,8 +58,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row of a document that holds a benchmark item. Null and empty texts stay."""
-    return drop_contaminated(_documents(docs), read_table(spark, sf_dir, "benchmark"))
+    """Drop every row of a document that holds a benchmark item. Null and empty texts stay.
+
+    The stage before may have cut a part out of an item, so a run of 16 of its words counts too.
+    """
+    sought = with_excerpts(read_table(spark, sf_dir, "benchmark"), words=16)
+    return drop_contaminated(_documents(docs), sought)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
