@@ -60,6 +60,17 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark, folder):
     assert {row.doc_id for row in kept.collect()} == {3, 8, 9, 10, 11}
 
 
+def test_what_cutting_leaves_of_an_item_is_still_found(spark, tmp_path):
+    item = prose(40, 9)
+    texts = [f"{prose(50, 3)} {prose(14, 9)}", f"{prose(50, 4)} {item}", prose(50, 5)]
+    rows = [(n, text, None, None, None) for n, text in enumerate(texts, 1)]
+    table(spark, [(1, item)], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    cut = corpus_pipeline.cut_repeated_passages(spark, table(spark, rows, SCHEMAS["documents"]), "")
+    assert len(cut.where("doc_id = 2").first().text.split()) == 50 + 26
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, cut, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
 def test_every_decision_reaches_the_packed_tokens(spark, folder):
     tokenizer = Tokenizer.from_buffer(read_tokenizer("byte_bpe_50k.json"))
     ids = {}
