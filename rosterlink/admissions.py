@@ -94,6 +94,11 @@ STAGED_VERSIONS = StagingMap(
     trimmed=("last_name", "first_name"),
 )
 
+_REVIEWS = """
+    review_id bigint, student_id string, registry_id string,
+    is_match boolean, reviewer string, reviewed_at timestamp_ntz
+"""
+
 INPUT_SCHEMAS = {
     **{spec.name: spec.ddl for spec in KEYED_TABLES},
     "applicant_staging": """
@@ -112,9 +117,7 @@ INPUT_SCHEMAS = {
         status string, current_status string, last_status_change string
     """,
     "registry_export_lines": "file_id bigint, line_no bigint, line string",
-    "match_reviews": """
-        review_id bigint, student_id string, registry_id string,
-        is_match boolean, reviewer string, reviewed_at timestamp_ntz
-    """,
+    "match_reviews": _REVIEWS,
     "overseas_students": "entry_id bigint, student_id string, first_name string, last_name string",
+    "overseas_reviews": _REVIEWS,
 }

@@ -15,7 +15,7 @@ from rosterlink.learning.name_features import FEATURES, NameProfiles, with_featu
 from rosterlink.operators.assignment import BlockGraph, stable_assignment
 from rosterlink.operators.skew import pair_join
 from rosterlink.plans.linking.pairs import read_sides
-from rosterlink.plans.review.verdicts import PAIR, labelled_pairs
+from rosterlink.plans.review.verdicts import HELD_OUT, PAIR, labelled_pairs
 from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
 from rosterlink.sources.scratch import materialize, materialize_all
@@ -23,9 +23,6 @@ from rosterlink.sources.warehouse import Warehouse
 
 MODEL_NAME = "match_model"
 
-# A fifth of the students, with all their pairs, is kept out of training to measure the model.
-HELD_OUT = "right(student_id, 1) IN ('0', '1')"
-
 
 @dataclass(frozen=True)
 class Reviewed:
@@ -36,8 +33,11 @@ class Reviewed:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Reviewed:
-        profiles = NameProfiles.of(*read_sides(spark, data_dir))
-        reviews = read_input(spark, data_dir, "match_reviews")
+        return cls.of(*read_sides(spark, data_dir), read_input(spark, data_dir, "match_reviews"))
+
+    @classmethod
+    def of(cls, students: DataFrame, records: DataFrame, reviews: DataFrame) -> Reviewed:
+        profiles = NameProfiles.of(students, records)
         pairs = with_features(labelled_pairs(reviews, profiles.students, profiles.records))
         return cls(profiles, materialize(pairs.drop("student", "record")))
 

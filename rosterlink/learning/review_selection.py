@@ -25,7 +25,8 @@ from rosterlink.functions.literals import literal_rows
 from rosterlink.learning.logistic import with_probability
 from rosterlink.learning.match_model import Reviewed, train_match_model
 from rosterlink.learning.name_features import FEATURES, with_features
-from rosterlink.plans.linking.pairs import read_matcher
+from rosterlink.operators.matching import NameMatcher
+from rosterlink.plans.linking.pairs import read_sides
 from rosterlink.plans.review.verdicts import PAIR
 from rosterlink.session import concurrently
 from rosterlink.sources.inputs import read_input
@@ -49,16 +50,19 @@ def active_review_selection(
     The chosen pairs are no fair sample. They sharpen the model's decisions, but a model that has
     seen little else gives poorer probabilities than one that learned from random pairs.
     """
+    students, records = read_sides(spark, data_dir)
+    reviews = read_input(spark, data_dir, "match_reviews")
     with ScratchScope(spark):
+        records = materialize(records.select("registry_id", "last_name", "first_name"))
         reviewed, picks = concurrently(
             spark,
-            lambda: Reviewed.read(spark, data_dir),
-            lambda: materialize(read_matcher(spark, data_dir).picks().select(*PAIR)),
+            lambda: Reviewed.of(students, records, reviews),
+            lambda: materialize(NameMatcher(students, records).picks().select(*PAIR)),
         )
         model, related = concurrently(
             spark, lambda: train_match_model(reviewed.pairs), reviewed.profiles.related_names
         )
-        seen = read_input(spark, data_dir, "match_reviews").select(*PAIR).distinct()
+        seen = reviews.select(*PAIR).distinct()
         unseen = materialize(picks.union(related.select(*PAIR)).distinct().join(seen, PAIR, "anti"))
         known, pool = (
             with_probability(model, pairs, "match_probability")

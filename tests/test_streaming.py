@@ -46,7 +46,7 @@ class Feed:
 
     def __init__(self, folder, in_order):
         self.folder = str(folder)
-        self._tables = {"overseas_students": [], **awkward_tables()}
+        self._tables = {"overseas_students": [], "overseas_reviews": [], **awkward_tables()}
         for name, rows in self._tables.items():
             if name not in FEEDS:
                 add_file(folder, name, rows)
