@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 _NARROW_ROWS_PER_TASK = 1_000_000
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,14 +54,16 @@ def parts_for(spark: SparkSession, rows: int) -> int:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """A block in which Spark frees a query's shuffle files when it ends, not at some later time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+def settings_in_effect(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A block in which the session has these settings. Its own return when the block ends."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -113,14 +113,14 @@ class ScratchScope:
 class Relay:
     """Materializes the state of a loop, and frees each pass's files once the next are written."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, **options: str):
+        self._spark, self._options = spark, options
         self._path: str | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """:func:`materialize` the next state. The one returned before is unusable from now on."""
         previous, self._path = self._path, unused_path(self._spark, "scratch")
-        written = _write(rows, self._spark, self._path)
+        written = _write(rows, self._spark, self._path, **self._options)
         if previous:
             filesystem.remove(self._spark, previous)
         return written
