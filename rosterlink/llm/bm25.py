@@ -41,8 +41,8 @@ class ShardIndex:
     """The inverted index of some documents of one ``kind``, which tend to share their terms.
 
     Each document has a key, a length in terms, and a number of ``tokens`` that is the caller's own.
-    Each of the sorted ``terms`` has an ``idf`` and so many postings as it has ``holders``. A posting
-    is one of the ``rows`` and its count of the term.
+    Each of the sorted ``terms`` has an ``idf`` and so many postings as it has ``holders``. A
+    posting is one of the ``rows`` and its count of the term.
     """
 
     kind: int
@@ -78,7 +78,8 @@ class ShardIndex:
         firsts = offsets_of([len(part.keys) for part in parts])
         rows = np.concatenate([_narrowed(part.rows + first) for part, first in zip(parts, firsts)])
         order = np.argsort(terms, kind="stable")
-        postings, runs = ranges(offsets_of(holders)[order], holders[order]), run_offsets(terms[order])
+        postings = ranges(offsets_of(holders)[order], holders[order])
+        runs = run_offsets(terms[order])
         totals, kept = _narrowed(np.diff(offsets_of(holders[order])[runs])), order[runs[:-1]]
         by_term = terms[kept], idf[kept], totals, rows[postings], counts[postings]
         return ShardIndex(parts[0].kind, keys, lengths, tokens, *by_term)
@@ -177,7 +178,8 @@ def with_corpus_idf(indexes: DataFrame, corpus: DataFrame, documents: int) -> Da
     """The stored ``indexes`` with the idf that each term has in all those of the ``corpus``."""
 
     def vocabularies(rows: DataFrame) -> DataFrame:
-        return rows.select("index").mapInArrow(_vocabulary, "first_key long, term long, holders int")
+        schema = "first_key long, term long, holders int"
+        return rows.select("index").mapInArrow(_vocabulary, schema)
 
     def weigh(row: pa.Table, frequencies: pa.Table) -> pa.Table:
         (index,) = stored_indexes([row])

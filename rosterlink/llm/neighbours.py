@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.llm.arrays import offsets_of, owners, places_in_runs, run_offsets
 from rosterlink.llm.bm25 import INDEX_ROW, ShardIndex, regrouped, stored_indexes, with_corpus_idf
-from rosterlink.llm.tasks import table_of
+from rosterlink.llm.tasks import release_memory, table_of
 from rosterlink.llm.texts import binary_array, flat_array
+from rosterlink.llm.vocabulary import encoder_for
 from rosterlink.sources.scratch import Relay
 
 SEEDS_PER_BLOCK = 1 << 10
@@ -37,9 +38,12 @@ _INDEXES_PER_SHARD = 8
 # The length of the lists follows the demand between these two. Shorter lists only need more waves.
 _DEPTHS = (64, 1_024)
 
-# Claims travel with the waves until there are so many. Then they are written, and the index shrinks.
+# Claims travel with the waves until there are so many. Then they are written and applied.
 _PENDING_CLAIMS = 1 << 18
 
+# Parquet would put a hundred indexes into a page, and keep buffers of that size outside the heap.
+_PAGE_PER_INDEX = {"parquet.page.size.row.check.min": "1"}
+
 _LAST_NUMBER = 0xFFFFFFFF
 _LIST_TYPES = {"scores": np.float32, "keys": np.int64, "tokens": np.int32}
 _LISTS = pa.schema({"asker": pa.int64(), **dict.fromkeys(_LIST_TYPES, pa.binary())})
@@ -85,7 +89,7 @@ class _Pool:
 
     def __init__(self, corpus: Corpus):
         self._spark = spark = corpus.offered.sparkSession
-        self._index_files, self._claim_files = Relay(spark), Relay(spark)
+        self._index_files, self._claim_files = Relay(spark, **_PAGE_PER_INDEX), Relay(spark)
         self.pending, self.turns, self.size = _CLAIMS.empty_table(), 0, corpus.n_offered
         self._written = spark.createDataFrame(self.pending)
         self._rebuild(corpus.offered)
@@ -112,7 +116,8 @@ class _Pool:
         self._indexed, self.shards = self.size, max(1, needed, min(cores, self.size >> 10))
 
         def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (i.as_row() for i in regrouped(_unclaimed(batches, claims), _DOCUMENTS_PER_INDEX))
+            for index in regrouped(_unclaimed(batches, claims), _DOCUMENTS_PER_INDEX):
+                yield index.as_row()
 
         dealt = indexes.repartition(self.shards).sortWithinPartitions("kind", "first_key")
         self.indexes = self._index_files.advance(
@@ -266,6 +271,9 @@ def _topped_up(waiting: list[ShardIndex], fresh: Iterator[ShardIndex]) -> list[S
 
 def _unclaimed(batches: Iterable[pa.RecordBatch], claims: pa.Table) -> Iterator[ShardIndex]:
     """The stored indexes without the tokens that were claimed since they were written."""
+    # The texts are all encoded by now, and the search can use the room that the encoder takes.
+    encoder_for.cache_clear()
+    release_memory()
     taken = claims.group_by("key", use_threads=False).aggregate([("length", "sum")])
     for index in stored_indexes(batches):
         lost = taken["length_sum"].take(pc.index_in(index.keys, taken["key"])).fill_null(0)

@@ -8,6 +8,7 @@ The texts are read once and never shuffled; of the tokens, only the tails are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,18 +19,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.llm.arrays import places_in_runs, run_offsets
+from rosterlink.llm.arrays import run_offsets
 from rosterlink.llm.bm25 import INDEX_ROW, ShardIndex
 from rosterlink.llm.neighbours import SEEDS_PER_BLOCK, Corpus, claim_neighbours
-from rosterlink.llm.tasks import column, ship_library
+from rosterlink.llm.tasks import column, release_memory, ship_library
 from rosterlink.llm.texts import binary_array, flat_array, slices
 from rosterlink.llm.vocabulary import encoder_for, highest_id
 from rosterlink.operators.ranking import running_total
-from rosterlink.session import freeing_shuffles
+from rosterlink.session import settings_in_effect
 from rosterlink.sources.scratch import ScratchScope, materialize, measure
 
 _BLOCK_BYTES = 8 << 20
 
+# Batches of texts stay small, and a wave's shuffle files go when it ends, not at some later time.
+_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 # A row is either a document or the index of a block of documents. The other columns are null.
 _PREPARED = pa.schema(
     [
@@ -82,14 +89,14 @@ def pack_by_retrieval(
         F.xxhash64(column(kind_column) if kind_column else F.lit(0)).alias("kind"),
         F.monotonically_increasing_id().alias("key"),
     ).withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), sequence_length))
-    prepared = materialize(
-        docs.mapInArrow(lambda batches: preparer.rows(batches), from_arrow_schema(_PREPARED)),
-        compression="zstd",
-    ).withColumn("tail_length", F.col("doc_tokens") % sequence_length)
-    tails = prepared.where("tail_length > 0")
-    with ScratchScope(spark) as scope, freeing_shuffles(spark):
-        claims = claim_neighbours(_corpus(prepared))
-        places = scope.keep(_places(tails, claims, sequence_length))
+    prepared = docs.mapInArrow(lambda batches: preparer.rows(batches), from_arrow_schema(_PREPARED))
+    with settings_in_effect(spark, _SETTINGS):
+        prepared = materialize(prepared, compression="zstd")
+        prepared = prepared.withColumn("tail_length", F.col("doc_tokens") % sequence_length)
+        tails = prepared.where("tail_length > 0")
+        with ScratchScope(spark) as scope:
+            claims = claim_neighbours(_corpus(prepared))
+            places = scope.keep(_places(tails, claims, sequence_length))
 
     def ids_in(part: str, first: Column) -> Column:
         size = id_type.itemsize
@@ -100,9 +107,8 @@ def pack_by_retrieval(
         values, offsets = flat_array(ids, id_type)
         return binary_array(values.astype("<u4"), offsets).cast(pa.binary())
 
-    of_tails = tails.join(places, "key").withColumns(
-        {"start": F.expr("doc_tokens - unused"), "ids": ids_in("tail", F.expr("tail_length - unused"))}
-    )
+    of_tails = tails.join(places, "key").withColumn("start", F.expr("doc_tokens - unused"))
+    of_tails = of_tails.withColumn("ids", ids_in("tail", F.expr("tail_length - unused")))
     of_bodies = _whole_sequences(prepared, sequence_length)
     of_bodies = of_bodies.withColumn("ids", ids_in("body", F.col("start")))
     names = "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "turn"
@@ -148,6 +154,7 @@ class _Preparer:
                 yield (encoded := self._encoded(batch[own]))
                 tails[own] = encoded["doc_tokens"].to_numpy() % self.sequence_length
             yield from self._indexed(batch, tails)
+            release_memory()
 
     def _encoded(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = encoder_for(self.tokenizer).encode(docs["text"])
@@ -168,15 +175,14 @@ class _Preparer:
         keys, kinds = docs["key"].to_numpy(), docs["kind"].to_numpy()
         is_seed = docs["draw"].to_numpy() < tails
         tokens = np.where(is_seed, self.sequence_length - tails, tails)
+        sizes = pc.binary_length(docs["text"]).fill_null(0).to_numpy().astype(np.int64)
         order = np.lexsort((is_seed, kinds))
-        alike = kinds[order], is_seed[order]
-        by_count = places_in_runs(run_offsets(*alike)) // SEEDS_PER_BLOCK
-        sizes = pc.binary_length(docs["text"]).fill_null(0).to_numpy()[order]
-        cuts = run_offsets(*alike, by_count, np.cumsum(sizes, dtype=np.int64) // _BLOCK_BYTES)
-        for block in np.split(order, cuts[1:])[:-1]:
-            index = ShardIndex.of(kinds[block[0]], keys[block], tokens[block], docs["text"].take(block))
-            stored = dict(zip(INDEX_ROW.names, index.as_row().columns))
-            yield _prepared_rows(is_seed=is_seed[block[:1]], n_terms=[index.lengths.sum()], **stored)
+        for alike in np.split(order, run_offsets(kinds[order], is_seed[order])[1:])[:-1]:
+            count = math.ceil(max(len(alike) / SEEDS_PER_BLOCK, sizes[alike].sum() / _BLOCK_BYTES))
+            for own in np.array_split(alike, min(count, len(alike))):
+                index = ShardIndex.of(kinds[own[0]], keys[own], tokens[own], docs["text"].take(own))
+                row = dict(zip(INDEX_ROW.names, index.as_row().columns))
+                yield _prepared_rows(is_seed=is_seed[own[:1]], n_terms=[index.lengths.sum()], **row)
 
 
 def _prepared_rows(**columns: object) -> pa.RecordBatch:

@@ -78,6 +78,12 @@ def with_text_columns(
     return rows.withColumns({name: derived[name] for name in schema.names})
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def unused_name(rows: DataFrame) -> str:
     """A name for a helper column that clashes with none of the rows' own."""
     return "_" * (1 + max(map(len, rows.columns)))

@@ -152,7 +152,8 @@ def test_rare_terms_keep_their_weight_in_a_large_vocabulary(spark):
 
 
 def test_merged_and_thinned_indexes_score_like_one_built_afresh():
-    texts, keys = [prose(5 + n % 40, n, syllables="ka ri to mu") for n in range(700)], np.arange(700)
+    texts = [prose(5 + n % 40, n, syllables="ka ri to mu") for n in range(700)]
+    keys = np.arange(len(texts))
     merged = ShardIndex.merged([index_of(texts, some) for some in np.split(keys, [3, 200])])
     thinned, afresh = merged.with_tokens(keys % 3), index_of(texts, keys[keys % 3 > 0])
     queries = index_of(texts, keys[:50])
@@ -209,9 +210,12 @@ def test_every_token_of_odd_long_and_copied_texts_is_placed_once(spark):
 
 def test_no_step_pairs_all_rows_or_shuffles_texts_or_whole_sequences(spark, monkeypatch, capsys):
     start_writing = DataFrameWriter.__init__
-    monkeypatch.setattr(
-        DataFrameWriter, "__init__", lambda writer, rows: rows.explain() or start_writing(writer, rows)
-    )
+
+    def explaining(writer, rows):
+        rows.explain()
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explaining)
     pieces = pack_by_retrieval(table(spark, [(n, prose(n, n)) for n in range(99)]), DEFINITION, 64)
     first_step, *later_steps = capsys.readouterr().out.split("== Physical Plan ==")[1:]
     assert "text#" in first_step and "Exchange" not in first_step
