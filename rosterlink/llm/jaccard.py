@@ -5,34 +5,39 @@ Equal texts are merged into one *class* first. Classes that share a signature of
 signature names its lowest holder as a *leader*, and all who follow one leader are compared
 together. Two candidates always have a leader in common, and count under the lowest such one.
 
-A large following is cut into pieces, and each pair of pieces is a task. A task returns a row per
-linked class, with its number of links and one edge of a spanning forest. So what is shuffled and
-held stays bounded, though the time for a group of distinct near copies grows with its square.
+A following too large for one task is described by how each member differs from the leader. What
+only one member has is just counted, and members that then look alike merge into one *profile*. A
+million fillings of one template are thus a few profiles. The profiles are cut into pieces, and each
+pair of pieces is a task. Every task returns a row per linked member, never one per pair.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.llm.arrays import lowest_connected, offsets_of
 from rosterlink.llm.part_enum import PartEnum
-from rosterlink.llm.shingles import ShingleSets, overlaps
+from rosterlink.llm.shingles import ShingleSets, differences, overlaps
 from rosterlink.llm.tasks import column, table_of, with_text_columns
 from rosterlink.operators.components import connected_components
 from rosterlink.operators.skew import filter_by_numbers, has_hot_key, lookup
+from rosterlink.session import shuffle_partitions
 from rosterlink.sources.scratch import ScratchScope, materialize, materialize_counted
 
 _FINEST_THRESHOLD = 1_000_000
 
 _SIGNED = pa.schema({"n_shingles": pa.int64(), "signatures": pa.list_(pa.int64())})
-_LINKED = pa.schema(dict.fromkeys(["class", "root", "n_links"], pa.int64()))
+_LINKED = pa.schema(dict.fromkeys(["leader", "class", "root", "n_links"], pa.int64()))
+
+_Numbers = np.ndarray | Column
 
 
 def similar_document_groups(
@@ -72,16 +77,10 @@ def similar_document_groups(
             rows = scope.keep(signed.select("doc_id", "digest", "n_shingles"))
             classes = signing.keep(_classes(signed))
             followers = signing.keep(_followers(signed, classes))
-        weight = F.greatest(F.col("n_shingles") / piece_shingles, F.lit(1 / piece_texts))
-        compared = materialize(_with_leaders(classes.withColumn("weight", weight), followers))
-        links, count = materialize_counted(
-            _in_tiles(_with_texts(compared, docs))
-            .groupBy("leader", "low_piece", "high_piece")
-            .applyInArrow(
-                lambda tile: _verify(tile, shingle_words, scheme.threshold),
-                from_arrow_schema(_LINKED),
-            )
-        )
+        verifier = _Verifier(shingle_words, scheme.threshold, piece_shingles, piece_texts)
+        weighed = classes.withColumn("weight", verifier.weight(F.col("n_shingles")))
+        compared = materialize(_with_leaders(weighed, followers))
+        links, count = materialize_counted(verifier.links(_members(compared, docs)))
         groups = scope.keep(_groups(classes, links, count))
     return lookup(rows, groups, ["digest"]).selectExpr(
         "doc_id",
@@ -131,7 +130,7 @@ def _followers(signed: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _with_leaders(classes: DataFrame, followers: DataFrame) -> DataFrame:
-    """The classes to compare, with their ``leaders`` in order and the ``pieces`` of each.
+    """The classes to compare, with their ``leaders`` in order, and which have a large following.
 
     A following is left out if all its members have the same lower leader, where they meet anyway.
     """
@@ -141,7 +140,7 @@ def _with_leaders(classes: DataFrame, followers: DataFrame) -> DataFrame:
     needed = (
         members.groupBy("leader")
         .agg(
-            F.ceil(F.sum("weight")).alias("pieces"),
+            (F.sum("weight") > 1).alias("is_large"),
             F.expr("min(lowest) < max(lowest) OR max(lowest) = leader AS is_needed"),
         )
         .where("is_needed")
@@ -149,59 +148,140 @@ def _with_leaders(classes: DataFrame, followers: DataFrame) -> DataFrame:
     return (
         lookup(followers, materialize(needed), ["leader"], "inner")
         .groupBy("class")
-        .agg(F.sort_array(F.collect_list(F.struct("leader", "pieces"))).alias("leaders"))
-        .join(classes.select("class", "digest", "id_hash", "copies"), "class")
+        .agg(F.sort_array(F.collect_list(F.struct("leader", "is_large"))).alias("leaders"))
+        .join(classes.select("class", "digest", "id_hash", "copies", "n_shingles"), "class")
     )
 
 
-def _with_texts(classes: DataFrame, docs: DataFrame) -> DataFrame:
+def _members(classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each class with its text, once for every ``leader`` and with its ``lower_leaders``."""
     own_rows = filter_by_numbers(docs, classes.select("id_hash").distinct())
-    return own_rows.select("digest", "text").dropDuplicates(["digest"]).join(classes, "digest")
+    texts = own_rows.select("digest", "text").dropDuplicates(["digest"])
+    return (
+        materialize(texts.join(classes, "digest"))
+        .select("*", F.posexplode("leaders").alias("place", "own"))
+        .withColumn("lower_leaders", F.slice("leaders.leader", 1, F.col("place")))
+        .select("own.*", "class", "copies", "n_shingles", "lower_leaders", "text")
+    )
 
 
-def _in_tiles(classes: DataFrame) -> DataFrame:
-    """Each class once per leader and per piece that its own piece has to meet."""
-    return (
-        classes.select("*", F.posexplode("leaders").alias("place", "own"))
-        .selectExpr(
-            "class",
-            "copies",
-            "text",
-            "own.leader",
-            "slice(leaders.leader, 1, place) AS lower_leaders",
-            "pmod(xxhash64(class), own.pieces) AS piece",
-            "explode(sequence(0, own.pieces - 1)) AS other",
+@dataclass(frozen=True)
+class _Verifier:
+    """Finds the links within each following that no lower leader accounts for."""
+
+    shingle_words: int
+    threshold: Fraction
+    piece_shingles: int
+    piece_texts: int
+
+    def weight(self, shingles: Column) -> Column:
+        """The share of a piece that a member with so many shingles takes."""
+        return F.greatest(shingles / self.piece_shingles, F.lit(1 / self.piece_texts))
+
+    def links(self, members: DataFrame) -> DataFrame:
+        """Rows that each add ``n_links`` to a ``class``, and tie it to a ``root`` of its group."""
+        small, large = members.where("NOT is_large"), members.where("is_large")
+        found = small.groupBy("leader").applyInArrow(
+            lambda following: self._among_texts(following), from_arrow_schema(_LINKED)
         )
-        .selectExpr("*", "least(piece, other) AS low_piece", "greatest(piece, other) AS high_piece")
-    )
+        return found.union(self._by_profiles(self._described(large))) if large.count() else found
+
+    def _described(self, members: DataFrame) -> DataFrame:
+        """The members with the numbers of their ``common`` differences and a count of their own."""
+
+        @F.arrow_udf("array<binary>")
+        def differ(texts: pa.Array, models: pa.Array) -> pa.Array:
+            return differences(texts, models, self.shingle_words)
+
+        models = members.where("class = leader").selectExpr("leader", "text AS model")
+        members = materialize(
+            lookup(members, models, ["leader"], "inner")
+            .withColumn("differing", differ("text", "model"))
+            .drop("text", "model")
+        )
+        held = members.select("leader", "class", F.explode("differing").alias("shingle"))
+        repeated = held.groupBy("leader", "shingle").count().where("count > 1")
+        numbered = materialize(repeated.withColumn("number", F.monotonically_increasing_id()))
+        common = (
+            lookup(held, numbered, ["leader", "shingle"], "inner")
+            .groupBy("leader", "class")
+            .agg(F.sort_array(F.collect_list("number")).alias("common"))
+        )
+        return materialize(
+            members.withColumn("differing", F.size("differing"))
+            .join(common, ["leader", "class"], "left")
+            .withColumn("common", F.coalesce("common", F.array()))
+            .withColumn("n_own", F.expr("differing - size(common)"))
+        )
+
+    def _by_profiles(self, members: DataFrame) -> DataFrame:
+        alike = ["leader", "lower_leaders", "n_shingles", "n_own", "common"]
+        merged = F.min("class").alias("class"), F.sum("copies").alias("copies")
+        profiles = materialize(members.groupBy(*alike).agg(*merged))
+        pieces = F.ceil(F.sum(self.weight(F.size("common")))).alias("pieces")
+        between = materialize(
+            lookup(profiles, profiles.groupBy("leader").agg(pieces), ["leader"], "inner")
+            .withColumn("piece", F.expr("pmod(xxhash64(class), pieces)"))
+            .withColumn("other", F.expr("explode(sequence(0, pieces - 1))"))
+            .withColumn("tile", F.sort_array(F.array("piece", "other")))
+            .repartition(shuffle_partitions(members.sparkSession), "leader", "tile")
+            .groupBy("leader", "tile")
+            .applyInArrow(lambda tile: self._among_profiles(tile), from_arrow_schema(_LINKED))
+        )
+        totals = between.groupBy("leader", "class").agg(F.sum("n_links").alias("outside"))
+        known = profiles.join(totals, ["leader", "class"], "left").selectExpr(
+            *alike, "class AS root", "copies AS peers", "coalesce(outside, 0) AS outside"
+        )
+        size, own = F.col("n_shingles"), F.col("n_own")
+        within = self._is_link(size - own, 2 * size) & (F.size("lower_leaders") == 0)
+        n_links = F.col("outside") + F.when(within, F.expr("peers - copies")).otherwise(0)
+        placed = lookup(members, known, alike, "inner").withColumn("n_links", n_links)
+        ties = between.withColumn("n_links", F.lit(0))
+        return placed.where("n_links > 0").select(*_LINKED.names).union(ties)
+
+    def _among_texts(self, following: pa.Table) -> pa.Table:
+        sets = ShingleSets(following["text"].combine_chunks(), self.shingle_words)
+        sides = [slice(0, len(following))] * 2
+        return self._summary(following, overlaps(sets.numbers, sets.offsets, *sides), *sides)
+
+    def _among_profiles(self, tile: pa.Table) -> pa.Table:
+        everyone = left = right = slice(0, len(tile))
+        low, high = tile["tile"][0].as_py()
+        if low < high:
+            tile = tile.sort_by("piece")
+            border = np.searchsorted(tile["piece"].to_numpy(), high)
+            left, right = slice(0, border), slice(border, len(tile))
+            if everyone in (left, right):
+                return _LINKED.empty_table()
+        # Two sets differ in those of their differences from the leader that they do not both have.
+        common, offsets = _flattened(tile["common"])
+        rests = tile["n_shingles"].to_numpy() - tile["n_own"].to_numpy() - np.diff(offsets)
+        shared = (rests[left, None] + rests[right]) // 2 + overlaps(common, offsets, left, right)
+        return self._summary(tile, shared, left, right)
+
+    def _summary(self, rows: pa.Table, shared: np.ndarray, left: slice, right: slice) -> pa.Table:
+        """A spanning forest and counts of the links, given what the two sides' members share."""
+        classes, copies, sizes = (rows[n].to_numpy() for n in ("class", "copies", "n_shingles"))
+        linked = self._is_link(shared, sizes[left, None] + sizes[right])
+        leaders, offsets = _flattened(rows["lower_leaders"])
+        if len(leaders):
+            linked &= overlaps(leaders, offsets, left, right) == 0
+        ones, others = np.nonzero(np.triu(linked, 1) if left == right else linked)
+        others += right.start
+        n_links = np.zeros(len(rows), np.int64)
+        np.add.at(n_links, ones, copies[others])
+        np.add.at(n_links, others, copies[ones])
+        roots, found = lowest_connected(len(rows), ones, others), np.flatnonzero(n_links)
+        return table_of(_LINKED, rows["leader"], classes, classes[roots], n_links).take(found)
+
+    def _is_link(self, shared: _Numbers, both_sizes: _Numbers) -> _Numbers:
+        union = both_sizes - shared
+        return shared * self.threshold.denominator >= union * self.threshold.numerator
 
 
-def _verify(tile: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Table:
-    """The links within one piece, or between two, that no lower leader accounts for."""
-    everyone = left = right = slice(0, len(tile))
-    if tile["low_piece"][0] != tile["high_piece"][0]:
-        tile = tile.sort_by("piece")
-        border = np.searchsorted(tile["piece"].to_numpy(), tile["high_piece"][0].as_py())
-        left, right = slice(0, border), slice(border, len(tile))
-        if everyone in (left, right):
-            return _LINKED.empty_table()
-
-    sets = ShingleSets(tile["text"].combine_chunks(), shingle_words)
-    shared, sizes = overlaps(sets.numbers, sets.offsets, left, right), np.diff(sets.offsets)
-    unions = sizes[left, None] + sizes[right] - shared
-    linked = shared * threshold.denominator >= unions * threshold.numerator
-    lower = tile["lower_leaders"].combine_chunks()
-    if len(leaders := lower.flatten().to_numpy()):
-        linked &= overlaps(leaders, offsets_of(lower.value_lengths().to_numpy()), left, right) == 0
-
-    ones, others = np.nonzero(np.triu(linked, 1) if left == right else linked)
-    others += right.start
-    classes, copies = tile["class"].to_numpy(), tile["copies"].to_numpy()
-    n_links = np.zeros(len(tile), np.int64)
-    np.add.at(n_links, ones, copies[others])
-    np.add.at(n_links, others, copies[ones])
-    roots, found = lowest_connected(len(tile), ones, others), np.flatnonzero(n_links)
-    return table_of(_LINKED, classes[found], classes[roots[found]], n_links[found])
+def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    lists = lists.combine_chunks()
+    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
 
 
 def _groups(classes: DataFrame, links: DataFrame, count: int) -> DataFrame:

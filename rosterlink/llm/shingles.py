@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -51,6 +53,19 @@ class ShingleSets:
         return hash_spans(starts[self._firsts], starts[self._firsts + self._spans])
 
 
+def differences(texts: pa.Array, models: pa.Array, size: int) -> pa.Array:
+    """For each text, the shingles that either it or its model holds, but not both."""
+
+    @lru_cache(maxsize=2)
+    def shingles(text: bytes) -> set[bytes]:
+        words = text.lower().split()
+        return set(map(b" ".join, zip(*(words[step:] for step in range(min(size, len(words)))))))
+
+    pairs = zip(as_bytes(models), as_bytes(texts))
+    differing = [list(shingles(model) ^ shingles(text)) for model, text in pairs]
+    return pa.array(differing, pa.list_(pa.binary()))
+
+
 def overlaps(elements: np.ndarray, offsets: np.ndarray, left: slice, right: slice) -> np.ndarray:
     """How many elements each of the ``left`` sets (rows) shares with each ``right`` one."""
     distinct, elements = np.unique(elements, return_inverse=True)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rosterlink.llm.arrays import offsets_of, scramble
 from rosterlink.llm.jaccard import similar_document_groups
@@ -101,6 +102,7 @@ def test_chains_copies_and_a_large_group_equal_brute_force(
         *(" ".join(chain[start : start + 150]) for start in range(0, 110, 7)),
         *(edited(prose(120, 2), n % 5, n) for n in range(90)),
         *[prose(120, 2)] * 30,
+        *(prose(60, 4) + "".join(f" w{n % 50}x{k}" for k in range(n % 10)) for n in range(70)),
         *(f"{prose(80, 3)} {prose(n, n)}" for n in range(1, 25)),
     ]
     rows = list(zip(random.Random(0).sample(range(1_000), len(texts)), texts))
@@ -111,6 +113,13 @@ def test_chains_copies_and_a_large_group_equal_brute_force(
     assert bag(found) == bag(brute_force(rows, size, Fraction(threshold)))
 
 
+def test_very_many_fillings_of_one_template_are_not_compared_pair_by_pair(spark):
+    text = F.concat_ws(" ", F.lit(prose(50, 1)), "id", F.lit(prose(50, 2)))
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = similar_document_groups(docs, 3, 0.9, piece_texts=25)
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 49_999, 50_000)]
+
+
 def test_odd_long_and_repeated_rows(spark):
     long_text, twelve = prose(40_000, 1), [f"w{n}" for n in range(12)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE\n", "école", "École", long_text, edited(long_text, 99, 1)]
