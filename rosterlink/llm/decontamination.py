@@ -77,10 +77,10 @@ def find_benchmark_items(
     fewest ``edits`` found, and the half-open span of characters from ``start`` to ``end``. Exact
     copies are always found, and copies at the limit with a chance of about ``recall``.
 
-    Every item with a word is sought; one too short for any edit must stand there exactly. Of equally
-    close stretches, the one that ends first counts. Null and empty documents hold nothing, and long
-    ones are searched whole. Items that share an id count once and repeated documents each time. Null
-    ids are passed on, other columns ignored, and either input being empty gives an empty result.
+    Every item with a word is sought; one too short for any edit must stand there exactly. Of
+    equally close stretches, the one that ends first counts. Null and empty documents hold nothing,
+    and long ones are searched whole. Items that share an id count once and repeated documents each
+    time. Null ids are passed on, other columns ignored, and an empty input gives an empty result.
 
     The documents are read once, and only those with a likely collision go further. Whatever the
     size of the benchmark, it stays in Spark, and no more than two bitmaps of 16 MB are broadcast.
@@ -109,10 +109,11 @@ def with_excerpts(benchmark: DataFrame, words: int = 16, step: int = 4) -> DataF
     """
     split = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     last = F.size("words") - words + 1
+    firsts = F.array_append(F.sequence(F.lit(1), last, F.lit(step)), last)
     excerpts = (
         benchmark.select("item_id", split.alias("words"))
         .where(last > 1)
-        .withColumn("first", F.explode(F.array_append(F.sequence(F.lit(1), last, F.lit(step)), last)))
+        .withColumn("first", F.explode(firsts))
         .select("item_id", F.array_join(F.slice("words", F.col("first"), words), " "))
     )
     return benchmark.select("item_id", "text").union(excerpts)
@@ -192,7 +193,7 @@ class _Bitmap:
 def _suspects(
     docs: DataFrame, classes: list[_SizeClass], known_pairs: _Bitmap, known_keys: _Bitmap
 ) -> DataFrame:
-    """The documents, numbered as ``row``, that have ``windows`` with a key that an item may have."""
+    """The documents, numbered as ``row``, with ``windows`` whose keys an item may have."""
     shared = docs.sparkSession.sparkContext.broadcast((classes, known_pairs, known_keys))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

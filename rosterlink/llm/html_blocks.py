@@ -40,8 +40,8 @@ _FURNITURE_WORDS = frozenset(
 # other word, such as "side-effects", may as well be about a topic.
 _LAYOUT_WORDS = frozenset(
     """area articles bar block body bottom box buttons col column container content form global
-    inline inner item items left link links list main page panel posts primary reader right secondary
-    section site slot text thread top unit user wrap wrapper""".split()
+    inline inner item items left link links list main page panel posts primary reader right
+    secondary section site slot text thread top unit user wrap wrapper""".split()
 )
 
 # Within these, class names tell the syntax of a program.
@@ -65,7 +65,7 @@ class Element:
     """An element, with what it inherits from those around it.
 
     ``block`` is the nearest block element, itself included, and ``parent`` the nearest around it.
-    ``furniture`` is the nearest element that its markup plainly calls a menu, an advert or the like.
+    ``furniture`` is the nearest element that is plainly marked as a menu, an advert or the like.
     """
 
     tag: str

@@ -2,9 +2,9 @@
 
 See Pomikalek, "Removing Boilerplate and Duplicate Content from Web Corpora", 2011. The first pass
 judges each block by its length, link density and stop-word density. The second lets the blocks
-that it left undecided follow their nearest decided neighbours. So all that is kept grows from blocks
-that are good by their text. Comments and notices are prose too, which is why markup may rule a
-block out: it stands in furniture, or apart from the element that holds most of the prose.
+that it left undecided follow their nearest decided neighbours. So all that is kept grows from
+blocks that are good by their text. Comments and notices are prose too, which is why markup may rule
+a block out: it stands in furniture, or apart from the element that holds most of the prose.
 """
 
 from __future__ import annotations

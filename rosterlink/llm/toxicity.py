@@ -123,9 +123,9 @@ def train_toxicity_model(
     """Learn from at most ``documents_per_label`` whole toxic documents, and as many clean ones.
 
     The two samples are weighted back to their shares of all labels. The model may use every feature
-    that leans clearly to the toxic ones. Null labels and null ids are ignored, a repeated row counts
-    once, and a document with both labels counts for both. Without any toxic example, the model
-    scores everything near 0.
+    that leans clearly to the toxic ones. Null labels and null ids are ignored, a repeated row
+    counts once, and a document with both labels counts for both. Without any toxic example, the
+    model scores everything near 0.
     """
     ship_library(docs.sparkSession)
     is_toxic = column(label_column).cast("boolean")

@@ -55,8 +55,8 @@ def top_inner_products(
     candidates, all are returned, and with an empty input nothing is.
 
     Rows whose id, vector or any component is null take no part. Missing components count as zeros.
-    Of rows that share an id, the lowest vector counts. Vectors may have any length, but a score that
-    64 bits cannot hold ends the job. A task holds about ``band_components`` numbers of each side.
+    Of rows that share an id, the lowest vector counts. Vectors may have any length, but a score
+    beyond 64 bits ends the job. A task holds about ``band_components`` numbers of each side.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

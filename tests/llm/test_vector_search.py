@@ -76,7 +76,7 @@ def test_odd_and_repeated_rows(spark):
 
 def test_long_vectors_take_part_unless_a_number_really_overflows(spark):
     def best_two(*vectors):
-        rows = quantize(table(spark, list(enumerate(vectors)), "vec_id long, embedding array<float>"))
+        rows = quantize(table(spark, enumerate(vectors), "vec_id long, embedding array<float>"))
         return sorted(top_inner_products(rows, rows.where("vec_id = 0"), k=2).collect())
 
     found = best_two([1.0, 0.0], [1e8, 0.0], [2.0, 1e16], [1.0, 1.0])
