@@ -56,7 +56,7 @@ class LongNames:
         """
         # A term of one's own tail is sought in all other names, and one of the head in their tails.
         own = self._by_tail_term(people).withColumnRenamed("in_tail", "lane")
-        theirs = self._by_tail_term(others.select(F.col(others.columns[0]).alias("lowest"), "terms"))
+        theirs = self._by_tail_term(others.select(others[0].alias("lowest"), "terms"))
         lanes = "explode(array_distinct(array(true, NOT in_tail))) AS lane"
         theirs = theirs.selectExpr(lanes, "path", "rest", "1L AS partners", "lowest")
         return overlaps.meet_in_buckets(own, theirs, self._crowded)

@@ -50,10 +50,12 @@ def meet_in_buckets(own: DataFrame, others: DataFrame, may_be_crowded: bool = Tr
             unsplit.append(own)
             break
         unsplit.append(lookup(own, split, BUCKET, "anti"))
-        inside = lookup(own, split, BUCKET, "inner").withColumn("extra", F.concat("extra", "common"))
+        inside = lookup(own, split, BUCKET, "inner")
+        inside = inside.withColumn("extra", F.concat("extra", "common"))
         wholes.append(inside.drop("rest", "common"))
         own = _narrowed(inside.drop("partners", "lowest"))
-        others = _merged(_narrowed(lookup(others, split.select(*BUCKET, "common"), BUCKET, "inner")))
+        others = lookup(others, split.select(*BUCKET, "common"), BUCKET, "inner")
+        others = _merged(_narrowed(others))
     pairs = pair_join(_united(unsplit), _renamed(_united(all_others)), BUCKET)
     return _united([_compared(pairs), *wholes])
 

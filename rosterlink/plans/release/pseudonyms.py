@@ -1,4 +1,4 @@
-"""A copy of the three keyed tables for analysts: no names, contacts or plain ids, and still joined."""
+"""The three keyed tables for analysts: without names, contacts or plain ids, yet still joined."""
 
 from __future__ import annotations
 
@@ -45,9 +45,9 @@ def pseudonymized_export(
     """Release the three stored tables without names, contacts or plain ids, under ``released``.
 
     Ids become digests made with the ``secret``, so the tables still join, and dates become their
-    month. Whoever knows the secret can try all ids, so give one of your own and keep it, and Spark's
-    logs of this run, from the recipients. Where fewer than ``min_group`` applications share a term,
-    major and country, those lose their major and country.
+    month. Whoever knows the secret can try all ids, so give one of your own and keep it, and
+    Spark's logs of this run, from the recipients. Where fewer than ``min_group`` applications share
+    a term, major and country, those lose their major and country.
 
     The tables are read back and compared with the stored ones in their counts and references. The
     report ``release_checks`` has the outcome, and a mismatch raises. Returns the released

@@ -162,7 +162,7 @@ class Table:
         return self.spark.read.parquet(*folders).drop(REFUSED)
 
     def _combined(self, writes: Sequence[_Write], schema: StructType | str | None) -> DataFrame:
-        """The rows of some writes, with changes applied. While those are few, no row is shuffled."""
+        """The rows of some writes, with changes applied. While those are few, none is shuffled."""
         plain = [write.path for write in writes if write.kind != "changes"]
         changes = [
             self._read([write.path], schema).withColumn("_write", F.lit(write.number))
@@ -172,7 +172,9 @@ class Table:
         if not changes:
             return self._read(plain, schema)
         key, newest = self._key(), reduce(DataFrame.union, changes)
-        newest = (greatest_per_key(newest, key, ["_write"]) if changes[1:] else newest).drop("_write")
+        if len(changes) > 1:
+            newest = greatest_per_key(newest, key, ["_write"])
+        newest = newest.drop("_write")
         return _overlaid(self._read(plain, schema), newest, key) if plain else newest
 
     def _to_fold(self, kind: str, label: str | None, max_parts: int) -> tuple[list[_Write], str]:

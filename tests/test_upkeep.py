@@ -27,7 +27,8 @@ PURGED_TABLES = "students", "applications", "registry_records", "registry_stagin
 
 def folders_naming(students, output_dir):
     files = (file for name in PURGED_TABLES for file in Path(output_dir, name).rglob("*.parquet"))
-    return {str(f.parent) for f in files if students & {*pq.read_table(f)["student_id"].to_pylist()}}
+    named = {file: pq.read_table(file)["student_id"].to_pylist() for file in files}
+    return {str(file.parent) for file in named if students.intersection(named[file])}
 
 
 def test_verdicts_are_applied_once_and_doubtful_ones_set_aside(spark, tmp_path, output_dir):
