@@ -34,6 +34,7 @@ _WAVE_SEEDS = 1 << 12
 _WAVE_POSTINGS = 1 << 21
 _DOCUMENTS_PER_INDEX = 1 << 12
 _INDEXES_PER_SHARD = 8
+_MERGES_PER_SHARD = 8
 
 # The length of the lists follows the demand between these two. Shorter lists only need more waves.
 _DEPTHS = (64, 1_024)
@@ -139,8 +140,9 @@ class _Wave:
         """The claims of the wave, and one of length 0 for each seed that has to ask again."""
         shared, lists = indexes.sparkSession.sparkContext.broadcast(self), from_arrow_schema(_LISTS)
         claims = (
-            indexes.mapInArrow(lambda batches: shared.value.search(batches), lists)
-            .withColumn("part", (F.col("asker") % shards).cast("int"))
+            indexes.coalesce(shards)
+            .mapInArrow(lambda batches: shared.value.search(batches), lists)
+            .withColumn("part", (F.col("asker") % (shards * _MERGES_PER_SHARD)).cast("int"))
             .repartitionById(shards, "part")
             .groupBy("part")
             .applyInArrow(lambda hits: shared.value.merge(hits), lists)

@@ -148,13 +148,13 @@ class _Preparer:
 
     def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             tails, done = np.zeros(len(batch), np.int64), 0
             for texts in slices(batch["text"]):
                 own = slice(done, done := done + len(texts))
                 yield (encoded := self._encoded(batch[own]))
                 tails[own] = encoded["doc_tokens"].to_numpy() % self.sequence_length
             yield from self._indexed(batch, tails)
-            release_memory()
 
     def _encoded(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = encoder_for(self.tokenizer).encode(docs["text"])
