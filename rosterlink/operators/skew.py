@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlink.functions.literals import literal_rows
 from rosterlink.session import shuffle_partitions
 from rosterlink.sources.scratch import materialize, materialize_counted
 
@@ -76,11 +77,13 @@ def in_cells(
     spark = left.sparkSession
     size = max(1, _rows_per_piece(left) // _PAIRING_FACTOR)
     hot = _hot_keys({"_left_pieces": left, "_right_pieces": right}, on, size)
-    listed = hot.orderBy("_key").limit(_BROADCAST_HOT_KEYS + 1).toArrow()
-    if not len(listed):
+    listed = hot.orderBy("_key").limit(_BROADCAST_HOT_KEYS + 1).collect()
+    if not listed:
         return left, right, list(on)
-    few = len(listed) <= _BROADCAST_HOT_KEYS
-    hot = F.broadcast(spark.createDataFrame(listed)) if few else materialize(hot)
+    if len(listed) <= _BROADCAST_HOT_KEYS:
+        hot = F.broadcast(literal_rows(spark, listed, hot.schema.simpleString()))
+    else:
+        hot = materialize(hot)
     cell = [*on, "_left_pieces", "_right_pieces"]
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:

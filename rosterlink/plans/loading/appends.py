@@ -77,7 +77,9 @@ def load_students(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A new id whose rows disagree gets no winner: all its variants are quarantined, as are people
     with an over-long text.
     """
-    return _load(spark, data_dir, output_dir, STUDENT_RULE)
+    warehouse = Warehouse(spark, output_dir)
+    append_staged(warehouse, data_dir, STUDENT_RULE)
+    return warehouse.keyed(STUDENTS).read()
 
 
 @job
@@ -89,7 +91,7 @@ def load_applications(
     Rows whose key is incomplete, stored or staged twice are quarantined, as are those with an
     over-long text or an unknown student.
     """
-    return _load(spark, data_dir, output_dir, STUDENT_RULE, APPLICATION_RULE)
+    return _load_after_students(Warehouse(spark, output_dir), data_dir, APPLICATION_RULE)
 
 
 @job
@@ -99,7 +101,7 @@ def load_registry(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A new id that is staged in several versions is quarantined; ``merge_registry_versions`` is the
     job that chooses among versions.
     """
-    return _load(spark, data_dir, output_dir, STUDENT_RULE, REGISTRY_RULE)
+    return _load_after_students(Warehouse(spark, output_dir), data_dir, REGISTRY_RULE)
 
 
 @job
@@ -116,7 +118,8 @@ def staged_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         return rule.target.name, *result, outcome, warehouse.keyed(rule.target).read().count()
 
     # The other two appends depend on the students, but not on each other.
-    outcomes = [load(STUDENT_RULE)]
+    seeding = (partial(warehouse.seeded, rule.target, data_dir) for rule in APPEND_RULES[1:])
+    outcomes = concurrently(spark, partial(load, STUDENT_RULE), *seeding)[:1]
     outcomes += concurrently(spark, partial(load, APPLICATION_RULE), partial(load, REGISTRY_RULE))
     return literal_rows(
         spark,
@@ -211,10 +214,11 @@ def _with_earlier_verdicts(
     return rows
 
 
-def _load(
-    spark: SparkSession, data_dir: str, output_dir: str | None, *rules: AppendRule
-) -> DataFrame:
-    warehouse = Warehouse(spark, output_dir)
-    for rule in rules:
-        append_staged(warehouse, data_dir, rule)
-    return warehouse.keyed(rules[-1].target).read()
+def _load_after_students(warehouse: Warehouse, data_dir: str, rule: AppendRule) -> DataFrame:
+    _, table = concurrently(
+        warehouse.spark,
+        partial(append_staged, warehouse, data_dir, STUDENT_RULE),
+        partial(warehouse.seeded, rule.target, data_dir),
+    )
+    append_staged(warehouse, data_dir, rule)
+    return table.read()

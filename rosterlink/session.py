@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few bytes of names make much work, so small shuffles should still use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Accepted and refused rows go to two open files at once, instead of being sorted apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams keep one entry per key for good, which must not live on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
