@@ -11,6 +11,8 @@ import math
 
 import numpy as np
 
+from rosterlink.llm.arrays import as_scores
+
 PRIMES = [n for n in range(251, 2, -2) if all(n % factor for factor in range(3, n))]
 
 # So many products of two residues, none beyond 125 either way, add up to less than 2^24.
