@@ -21,7 +21,7 @@ from rosterlink.llm.arrays import as_matrices, offsets_of, owners, run_offsets
 from rosterlink.llm.residues import NO_SCORE, ResidueMatrix
 from rosterlink.llm.tasks import column, ship_library, table_of
 from rosterlink.operators.ranking import least_per_key, top_per_key
-from rosterlink.sources.scratch import ScratchScope, materialize, materialize_all
+from rosterlink.sources.scratch import ScratchScope, materialize
 
 _SCORES_AT_ONCE = 1 << 19
 
@@ -60,9 +60,8 @@ def mine_hard_negatives(
         raise ValueError("need a positive, a negative, and a rising window within 0 to 100")
     ship_library(rows.sparkSession)
     with ScratchScope(rows.sparkSession) as scope:
-        rows, anchors = materialize_all(
-            *(_usable(side, id_column, vector_column, label_column) for side in (rows, anchors))
-        )
+        rows = materialize(_usable(rows, id_column, vector_column, label_column))
+        anchors = materialize(_usable(anchors, id_column, vector_column, label_column))
         grid = _Grid(rows, anchors.count(), band_components)
         found = grid.select(anchors, _best_positives, positives, _POSITIVES)
         order = [F.desc("positive_score"), "positive_id"]
