@@ -53,12 +53,12 @@ class NameBlocks:
     @cached_property
     def left(self) -> DataFrame:
         """Each left row, once for every ``block`` that it is in."""
-        return self._members(self._left, self._right)
+        return self._members(is_left=True)
 
     @cached_property
     def right(self) -> DataFrame:
         """Each right row, once for every ``block`` that it is in."""
-        return self._members(self._right, self._left)
+        return self._members(is_left=False)
 
     def per_left_member(self, per_block: DataFrame) -> DataFrame:
         """Join every left member to the few rows that its block has in ``per_block``."""
@@ -107,10 +107,10 @@ class NameBlocks:
             .where("pairs > 0")
         )
 
-    def _members(self, people: DataFrame, others: DataFrame) -> DataFrame:
-        members = self._head_subsets(people)
+    def _members(self, is_left: bool) -> DataFrame:
+        members = self._head_subsets(self._left if is_left else self._right)
         if self._long_names.exist:
-            members = members.unionByName(self._long_names.tail_blocks(people, others))
+            members = members.unionByName(self._long_names.tail_members(is_left))
         return members
 
     def _head_subsets(self, people: DataFrame) -> DataFrame:

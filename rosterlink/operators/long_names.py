@@ -11,6 +11,7 @@ surname bring a single rest. :mod:`rosterlink.operators.overlaps` splits those t
 
 from __future__ import annotations
 
+from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
@@ -33,7 +34,7 @@ class LongNames:
     """The names with more than ``head_terms`` terms in two tables that have ``terms``."""
 
     def __init__(self, left: DataFrame, right: DataFrame, head_terms: int):
-        self._head_terms = head_terms
+        self._left, self._right, self._head_terms = left, right, head_terms
         self._everyone = left.select("terms").union(right.select("terms"))
         commonest, joined_bytes = _term_census(self._everyone, head_terms)
         self.exist = bool(commonest)
@@ -61,18 +62,24 @@ class LongNames:
         theirs = theirs.selectExpr(lanes, "path", "rest", "1L AS partners", "lowest")
         return overlaps.meet_in_buckets(own, theirs, self._crowded)
 
-    def tail_blocks(self, people: DataFrame, others: DataFrame) -> DataFrame:
-        """The people with long names, once for each ``block`` that they need beyond their head."""
-        long_named = self._only_long(people)
-        nameless = others.select(F.lit(0).alias("id"), "terms")
-        shared = F.sort_array(F.concat(F.split("path", " "), "extra"))
-        blocks = (
-            self.meetings(long_named.select("terms").distinct(), nameless)
-            .where("lane")
-            .select("terms", terms_key(shared).alias("block"))
-            .distinct()
-        )
-        return lookup(long_named, materialize(blocks), ["terms"], "inner")
+    def tail_members(self, is_left: bool) -> DataFrame:
+        """One side's long names, once for each ``block`` that they need beyond their head."""
+        blocks = self._tail_blocks.where(F.col("is_left") == is_left).drop("is_left")
+        people = self._left if is_left else self._right
+        return lookup(self._only_long(people), blocks, ["terms"], "inner")
+
+    @cached_property
+    def _tail_blocks(self) -> DataFrame:
+        def blocks(is_left: bool, people: DataFrame, others: DataFrame) -> DataFrame:
+            shared = F.sort_array(F.concat(F.split("path", " "), "extra"))
+            return (
+                self.meetings(self._only_long(people), others.select(F.lit(0), "terms"))
+                .where("lane")
+                .select(F.lit(is_left).alias("is_left"), "terms", terms_key(shared).alias("block"))
+            )
+
+        left, right = self._left.select("terms"), self._right.select("terms")
+        return materialize(blocks(True, left, right).union(blocks(False, right, left)).distinct())
 
     def _by_tail_term(self, people: DataFrame) -> DataFrame:
         """Each row once for every term that is in anybody's tail, which starts its ``path``."""
