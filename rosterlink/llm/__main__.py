@@ -15,6 +15,7 @@ JOBS = (
     queries.fill_in_middle,
     queries.retrieval_packing,
     queries.top_k_search,
+    queries.hard_negatives,
 )
 
 if __name__ == "__main__":

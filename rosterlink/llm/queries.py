@@ -12,6 +12,7 @@ from rosterlink.llm.inputs import read_table
 from rosterlink.llm.jaccard import similar_document_groups
 from rosterlink.llm.language import identify_languages, train_language_model
 from rosterlink.llm.main_text import extract_main_text
+from rosterlink.llm.negatives import mine_hard_negatives
 from rosterlink.llm.packing import pack_by_retrieval
 from rosterlink.llm.sampling import held_out
 from rosterlink.llm.simhash import near_duplicate_groups
@@ -224,6 +225,18 @@ def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five positives for every hundredth embedding, and ten hard negatives for each positive."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The anchors, positives and negatives of labelled embeddings, with production parameters."""
+    rows = quantize(embeddings, scale=256)
+    anchors = rows.where(F.col("vec_id") % 100 == 0)
+    return mine_hard_negatives(rows, anchors, positives=5, negatives=10, window=(30, 90))
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the documents, with their ids, under the production tokenizer and length."""
     tokenizer = read_tokenizer("byte_bpe_50k.json", tokenizer_dir)

@@ -53,7 +53,8 @@ def near_duplicate_groups(
     Fingerprints link when they differ in at most ``max_distance`` bits, and the component is the
     lowest id that a chain of links reaches. Texts without words link like any others, and long
     texts count whole. A repeated row is returned each time. A row without an id links too, but
-    names no component: if none of a component's rows has an id, its component id is null.
+    names no component: if none of a component's rows has an id, its component id is null. An empty
+    input gives an empty result.
     """
     docs = docs.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
     with ScratchScope(docs.sparkSession) as scope:

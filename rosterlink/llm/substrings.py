@@ -66,6 +66,7 @@ def remove_repeated_passages(
     A null or empty text has no words and is returned as it is, like any text without a repeat.
     A text that loses all its words becomes empty. Repeats within one document, or among rows with
     the same integer id, all stay. A row without an id is neither cut nor counted against others.
+    An empty input gives an empty result.
 
     There is a block for every ``block_bytes`` of text and a shard of the sketch for every
     ``shard_bytes``. These and the sketch's width affect the cost, never the result.

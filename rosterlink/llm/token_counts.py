@@ -65,7 +65,8 @@ def count_tokens(
 
     All three are read off each text's table of prefixes inside the task, which spares moving the
     table. Null and empty texts have no tokens, and long ones are counted whole. Every row is
-    returned, repeated or not; input columns with these names are replaced.
+    returned, repeated or not, so an empty input gives an empty result; input columns with these
+    names are replaced.
     """
     if limit < 0:
         raise ValueError("a token limit cannot be negative")

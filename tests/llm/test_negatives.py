@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from rosterlink.llm.negatives import mine_hard_negatives
+from rosterlink.llm.queries import hard_negatives
 from rosterlink.llm.residues import PRIMES, ResidueMatrix, primes_for
 from rosterlink.llm.vector_search import quantize
-from tests.llm.support import table, with_clashes
+from tests.llm.support import stored, table, with_clashes
 from tests.support import bag
 
 LABELLED = "vec_id long, embedding array<long>, label int"
@@ -96,3 +97,10 @@ def test_senseless_options_are_refused(spark, options):
     nothing = table(spark, [], LABELLED)
     with pytest.raises(ValueError):
         mine_hard_negatives(nothing, nothing, **options)
+
+
+def test_the_job_equals_brute_force(spark, sample_dir):
+    given = stored(sample_dir, "embeddings", "vec_id", "embedding", "label")
+    rows = [(i, [math.floor(256 * x) for x in vector], label) for i, vector, label in given]
+    expected = bag(brute_force(rows, [row for row in rows if row[0] % 100 == 0]))
+    assert expected and bag(hard_negatives(spark, sample_dir)) == expected
