@@ -13,6 +13,7 @@ pair of pieces is a task. Every task returns a row per linked member, never one
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -33,6 +34,7 @@ from rosterlink.session import shuffle_partitions
 from rosterlink.sources.scratch import ScratchScope, materialize, materialize_counted
 
 _FINEST_THRESHOLD = 1_000_000
+_SMALLEST_PIECE = 64
 
 _SIGNED = pa.schema({"n_shingles": pa.int64(), "signatures": pa.list_(pa.int64())})
 _LINKED = pa.schema(dict.fromkeys(["leader", "class", "root", "n_links"], pa.int64()))
@@ -218,13 +220,16 @@ class _Verifier:
         alike = ["leader", "lower_leaders", "n_shingles", "n_own", "common"]
         merged = F.min("class").alias("class"), F.sum("copies").alias("copies")
         profiles = materialize(members.groupBy(*alike).agg(*merged))
-        pieces = F.ceil(F.sum(self.weight(F.size("common")))).alias("pieces")
+        # Pieces are smaller than memory demands where their tiles would otherwise leave tasks idle.
+        tasks = shuffle_partitions(members.sparkSession)
+        for_tasks = F.least(F.lit(math.sqrt(2 * tasks)), F.count("*") / _SMALLEST_PIECE)
+        pieces = F.ceil(F.greatest(F.sum(self.weight(F.size("common"))), for_tasks)).alias("pieces")
         between = materialize(
             lookup(profiles, profiles.groupBy("leader").agg(pieces), ["leader"], "inner")
             .withColumn("piece", F.expr("pmod(xxhash64(class), pieces)"))
             .withColumn("other", F.expr("explode(sequence(0, pieces - 1))"))
             .withColumn("tile", F.sort_array(F.array("piece", "other")))
-            .repartition(shuffle_partitions(members.sparkSession), "leader", "tile")
+            .repartition(tasks, "leader", "tile")
             .groupBy("leader", "tile")
             .applyInArrow(lambda tile: self._among_profiles(tile), from_arrow_schema(_LINKED))
         )
