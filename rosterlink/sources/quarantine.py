@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from rosterlink.operators.constraints import conform
 from rosterlink.sources import filesystem
-from rosterlink.sources.tables import REFUSED, KeyedTable, Table
+from rosterlink.sources.tables import REFUSED, SCREENING, KeyedTable, Table
 
 
 class Quarantine(Table):
@@ -53,7 +53,7 @@ class ScreenedWrite:
         )
         self._rows = conform(judged, table.spec, *audit, REFUSED, "_verdict")
         self._table, self._spark = table, table.spark
-        self._folder = f"{table.path}/screening-{uuid.uuid4().hex}"
+        self._folder = f"{table.path}/{SCREENING}{uuid.uuid4().hex}"
 
     def __enter__(self) -> ScreenedWrite:
         try:

@@ -30,8 +30,10 @@ from rosterlink.specs import TableSpec
 # A table that grows by small writes has its newest parts folded when it has this many.
 MAX_PARTS = 16
 
-# Where a table and its quarantine are written in one pass, this column holds the refused rows.
+# Where a table and its quarantine are written in one pass: the column that holds the refused rows,
+# and how the name of the folder starts in which all rows wait.
 REFUSED = "_refused"
+SCREENING = "screening-"
 
 _LABEL = r"[A-Za-z0-9_.-]+"
 _FOLDER_NAME = re.compile(rf"(\d+)-(snapshot|append|changes)(?:\.(\d+))?(?:-({_LABEL}))?")
@@ -134,10 +136,11 @@ class Table:
         return path
 
     def superseded(self) -> list[str]:
-        """The folders, finished or not, that are older than the table and no part of it."""
-        current = self._current()
+        """The folders that are no part of the table: older writes, and what killed loads left."""
+        current, names = self._current(), filesystem.child_names(self.spark, self.path)
         older = (write for write in self._writes() if current and write.number < current[0].number)
-        return [write.path for write in older if write not in current]
+        abandoned = [f"{self.path}/{name}" for name in names if name.startswith(SCREENING)]
+        return [write.path for write in older if write not in current] + abandoned
 
     def remove_superseded(self) -> None:
         """Remove those :meth:`superseded` folders that this run made. No others are touched.

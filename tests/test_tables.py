@@ -119,8 +119,10 @@ def test_a_run_removes_only_superseded_folders_that_it_wrote_itself(spark, outpu
     foreign, half_removed, _ = sorted(later.superseded())
     Path(half_removed, "_SUCCESS").unlink()
     assert ids(later.read()) == [3]
+    abandoned = Path(later.path, f"{tables.SCREENING}1")
+    abandoned.mkdir()
     later.remove_superseded()
-    assert later.superseded() == [foreign] and rows_on_disk(later.path) == 2
+    assert later.superseded() == [foreign, str(abandoned)] and rows_on_disk(later.path) == 2
     assert ids(later.read()) == [3]
 
 
