@@ -17,16 +17,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import shared_counts, terms_key
 from rosterlink.operators.long_names import LongNames
+from rosterlink.operators.overlaps import Wanted, where_wanted
 from rosterlink.operators.skew import lookup
 from rosterlink.sources.scratch import materialize
 
 HEAD_TERMS = 8
 
+# A second pass pays once so many long names share a term. Any value gives the same results.
+LARGE_CROWD = 512
+
 
 class NameBlocks:
     """The blocks of two tables that each have a sorted array of distinct ``terms``.
@@ -50,6 +54,11 @@ class NameBlocks:
         """Keep what both :meth:`offers` and :meth:`overlap_counts` need of the right side."""
         self._right_summary = materialize(self._right_summary)
 
+    @property
+    def has_large_crowd(self) -> bool:
+        """Whether so many long names share a term that looking at all their overlaps is costly."""
+        return self._long_names.largest_crowd >= LARGE_CROWD
+
     @cached_property
     def left(self) -> DataFrame:
         """Each left row, once for every ``block`` that it is in."""
@@ -68,17 +77,23 @@ class NameBlocks:
         """Join every right member to the few rows that its block has in ``per_block``."""
         return _join_blocks(self.right, per_block)
 
-    def offers(self, people: DataFrame) -> DataFrame:
+    def offers(self, people: DataFrame, wanted: Wanted | None = None) -> DataFrame:
         """Some or all left rows, each with the ``lowest`` id among some candidates that share at
         least ``last_shared`` and ``first_shared`` terms with it. Every candidate is among those of
-        an offer for exactly what it shares."""
-        lowest = self._right_summary.select("block", "lowest")
-        offers = _join_blocks(self._head_subsets(people), lowest)
-        if self._long_names.exist:
-            met = self._long_names.meetings(people, self._right)
-            in_tails = met.withColumn("block", F.concat_ws(" ", "path", "extra"))
-            offers = offers.union(in_tails.select(*offers.columns))
-        return offers.select("*", *shared_counts(F.col("block"))).drop("block")
+        an offer for exactly what it shares, if that is ``wanted``."""
+        return self._offers(people, self._head_subsets(people), wanted)
+
+    def whole_offers(self, sought: DataFrame) -> DataFrame:
+        """The :meth:`offers` that hold all of a row's ``terms``, which may be part of a left name.
+
+        No subsets are listed: a row is in one block, and in one bucket at a time.
+        """
+
+        def is_whole(last_shared: Column, first_shared: Column) -> Column:
+            return last_shared + first_shared == F.size("terms")
+
+        short = sought.where(F.size("terms") <= self._head_terms)
+        return self._offers(sought, short.withColumn("block", terms_key(F.col("terms"))), is_whole)
 
     def overlap_counts(self, by: Sequence[str]) -> DataFrame:
         """The exact number of ``pairs`` per ``last_shared``, ``first_shared`` and left ``by``.
@@ -107,6 +122,15 @@ class NameBlocks:
             .where("pairs > 0")
         )
 
+    def _offers(self, people: DataFrame, in_heads: DataFrame, wanted: Wanted | None) -> DataFrame:
+        lowest = self._right_summary.select("block", "lowest")
+        offers = _join_blocks(where_wanted(in_heads, wanted, "block"), lowest)
+        if self._long_names.exist:
+            met = self._long_names.meetings(people, self._right, wanted)
+            in_tails = met.withColumn("block", F.concat_ws(" ", "path", "extra"))
+            offers = offers.union(where_wanted(in_tails, wanted, "block").select(*offers.columns))
+        return offers.select("*", *shared_counts(F.col("block"))).drop("block")
+
     def _members(self, is_left: bool) -> DataFrame:
         members = self._head_subsets(self._left if is_left else self._right)
         if self._long_names.exist:

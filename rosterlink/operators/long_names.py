@@ -40,6 +40,7 @@ class LongNames:
         self.exist = bool(commonest)
         self._few = joined_bytes <= _BROADCAST_BYTES
         self._crowded = any(row.crowded for row in commonest)
+        self.largest_crowd = max((row.long_names for row in commonest), default=0)
         # Terms about equally common form one class, which a set lookup finds.
         common = (row for row in commonest if row.names >= overlaps.CROWDED_FROM)
         classes = groupby(common, lambda row: (row.crowded, row.names.bit_length() // 2))
@@ -50,7 +51,9 @@ class LongNames:
         head = f"sort_array(slice({self._in_order()}, 1, {self._head_terms}))"
         return F.expr(f"if(size(terms) > {self._head_terms}, {head}, terms)")
 
-    def meetings(self, people: DataFrame, others: DataFrame) -> DataFrame:
+    def meetings(
+        self, people: DataFrame, others: DataFrame, wanted: overlaps.Wanted | None = None
+    ) -> DataFrame:
         """The people's :func:`~rosterlink.operators.overlaps.meet_in_buckets` over tail terms.
 
         The first column of the others is their id.
@@ -60,7 +63,7 @@ class LongNames:
         theirs = self._by_tail_term(others.select(others[0].alias("lowest"), "terms"))
         lanes = "explode(array_distinct(array(true, NOT in_tail))) AS lane"
         theirs = theirs.selectExpr(lanes, "path", "rest", "1L AS partners", "lowest")
-        return overlaps.meet_in_buckets(own, theirs, self._crowded)
+        return overlaps.meet_in_buckets(own, theirs, self._crowded, wanted)
 
     def tail_members(self, is_left: bool) -> DataFrame:
         """One side's long names, once for each ``block`` that they need beyond their head."""
@@ -113,6 +116,7 @@ def _term_census(names: DataFrame, head_terms: int) -> tuple[list[Row], int]:
         .rollup("term")
         .agg(
             F.count("*").alias("names"),
+            F.count("long_size").alias("long_names"),
             (F.count("long_size") >= overlaps.CROWDED_FROM).alias("crowded"),
             F.sum("long_size").alias("size"),
         )

@@ -17,7 +17,7 @@ from rosterlink.functions.names import (
     terms_key,
     terms_of,
 )
-from rosterlink.functions.scoring import Scoring, containment
+from rosterlink.functions.scoring import LOWEST_SCORE, Scoring, containment
 from rosterlink.operators.blocking import HEAD_TERMS, NameBlocks
 from rosterlink.operators.ranking import least_per_key, top_per_key
 from rosterlink.operators.skew import lookup, pair_join
@@ -250,10 +250,40 @@ class NameMatcher:
         )
 
     def _picks_of(self, people: DataFrame) -> DataFrame:
+        if self.blocks.has_large_crowd:
+            return self._picks_by_tier(people)
+        return self._best_of(self.blocks.offers(people))
+
+    def _picks_by_tier(self, people: DataFrame) -> DataFrame:
+        """The same picks in two passes, which never look at an overlap that cannot win.
+
+        A whole field outranks every partial match, so whoever finds one is done. The others seek
+        only what scores above the lowest tier, because single terms settle that one.
+        """
+        whole = materialize(self._best_of(self.blocks.whole_offers(_whole_fields(people))))
+        unsettled = materialize(people.join(whole, self.spec.left_id, "anti"))
+        partial = self.blocks.offers(unsettled, self._may_beat_lowest_tier)
+        return whole.unionByName(self._best_of(partial.unionByName(self._term_offers(unsettled))))
+
+    def _may_beat_lowest_tier(self, last: Column, first: Column) -> Column:
+        """Whether some of so many terms score above the lowest tier without a whole field."""
+        bound = self.spec.score(
+            F.least(last, F.col("last_tokens") - 1), F.least(first, F.col("first_tokens") - 1)
+        )
+        return bound > LOWEST_SCORE
+
+    def _term_offers(self, people: DataFrame) -> DataFrame:
+        """Like :meth:`NameBlocks.offers`, for each single term."""
+        lowest = F.min(self.spec.right_id).alias("lowest")
+        holders = term_index(self.right).groupBy("term").agg(lowest)
+        offers = lookup(term_index(people), holders.hint("merge"), ["term"], "inner")
+        return offers.select("*", *shared_counts(F.col("term"))).drop("term")
+
+    def _best_of(self, offers: DataFrame) -> DataFrame:
         left_id, right_id = self._ids
         score = self.spec.score(F.col("last_shared"), F.col("first_shared"))
-        offers = self.blocks.offers(people).select(left_id, F.col("lowest").alias(right_id), score)
-        return best_per(offers, left_id, right_id)
+        scored = offers.select(left_id, F.col("lowest").alias(right_id), score)
+        return best_per(scored, left_id, right_id)
 
     def _by_term(self) -> tuple[DataFrame, DataFrame]:
         """Both sides with one row per ``term``, and a 64-bit Bloom filter of the other terms."""
@@ -267,6 +297,14 @@ class NameMatcher:
         return left, right.selectExpr(self.spec.right_id, *renamed)
 
 
+def _whole_fields(names: DataFrame) -> DataFrame:
+    """Rows of :func:`name_terms` with the ``terms`` of one field or both, where those match it."""
+    fields = (f"filter(terms, t -> startswith(t, '{tag}'))" for tag in SHARED_COLUMNS.values())
+    parts = F.expr(f"explode(array_distinct(array(terms, {', '.join(fields)})))")
+    last_ratio, first_ratio = ratios(*shared_counts(terms_key(F.col("terms"))))
+    return names.withColumn("terms", parts).where((last_ratio == 1) | (first_ratio == 1))
+
+
 def _overlap_of_meeting() -> list[Column]:
     """:func:`overlap_with` for two names that met in a ``term``, which is mostly all they share."""
     return [

@@ -8,15 +8,18 @@ bucket, and the terms before it are the rest there. Terms that all members hold
 
 A name is in at most as many buckets as it has subsets, and a bucket is split before its pairs
 outnumber those. So the work for a name has a bound that does not depend on the size of the tables.
+A search that wants only large overlaps also leaves each bucket in which too few terms remain.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlink.functions.names import shared_counts
 from rosterlink.operators.skew import lookup, pair_join
 from rosterlink.sources.scratch import materialize_all, materialize_counted
 
@@ -28,16 +31,36 @@ _LONGEST_PATH = 20
 
 BUCKET = ["lane", "path"]
 
+# Whether a row cares for so many shared last-name and first-name terms. More never make it false.
+Wanted = Callable[[Column, Column], Column]
 
-def meet_in_buckets(own: DataFrame, others: DataFrame, may_be_crowded: bool = True) -> DataFrame:
+
+def where_wanted(rows: DataFrame, wanted: Wanted | None, *terms: str) -> DataFrame:
+    """The rows that want an overlap of all the terms in these columns; without a rule, all rows."""
+    if wanted is None:
+        return rows
+    # Spark copies an expression into a filter once per use, but works out a lambda's argument once.
+    key = F.array(F.concat_ws(" ", *terms))
+    counts = F.transform(key, lambda shared: F.array(*shared_counts(shared)))
+    return rows.where(F.exists(counts, lambda shared: wanted(shared[0], shared[1])))
+
+
+def meet_in_buckets(
+    own: DataFrame, others: DataFrame, may_be_crowded: bool = True, wanted: Wanted | None = None
+) -> DataFrame:
     """Each ``own`` row with groups of ``others`` that share its ``path`` and ``extra`` terms.
 
     Both sides have a ``lane``, a ``path`` of terms joined by spaces, and a ``rest``. The others
     also have a number of ``partners`` and their ``lowest`` id, which the result gives per group.
     One of a pair's groups stands for exactly what the pair shares. And each set of shared terms
     that holds the starting path is, for just one of its groups, the path plus some of the extra.
+    Groups are left out where even the path and the whole rest would not be ``wanted``.
     """
-    own, others = own.withColumn("extra", F.array().cast("array<string>")), _merged(others)
+
+    def hopeful(rows: DataFrame) -> DataFrame:
+        return where_wanted(rows, wanted, "path", "extra", "rest")
+
+    own, others = hopeful(own.withColumn("extra", F.array().cast("array<string>"))), _merged(others)
     if not may_be_crowded:
         return _compared(lookup(own, _renamed(others), BUCKET, "inner"))
 
@@ -53,7 +76,7 @@ def meet_in_buckets(own: DataFrame, others: DataFrame, may_be_crowded: bool = Tr
         inside = lookup(own, split, BUCKET, "inner")
         inside = inside.withColumn("extra", F.concat("extra", "common"))
         wholes.append(inside.drop("rest", "common"))
-        own = _narrowed(inside.drop("partners", "lowest"))
+        own = hopeful(_narrowed(inside.drop("partners", "lowest")))
         others = lookup(others, split.select(*BUCKET, "common"), BUCKET, "inner")
         others = _merged(_narrowed(others))
     pairs = pair_join(_united(unsplit), _renamed(_united(all_others)), BUCKET)

@@ -1,13 +1,14 @@
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rosterlink.functions.scoring import Scoring
-from rosterlink.operators import long_names, overlaps
+from rosterlink.functions.scoring import MATCH_TYPES, Scoring
+from rosterlink.operators import blocking, long_names, overlaps
 from rosterlink.operators.matching import LinkSpec, NameMatcher, resolve_one_to_one
 from rosterlink.plans.linking.pairs import candidate_pair_features, scored_pairs
 from rosterlink.sources.scratch import materialize_all
@@ -173,6 +174,69 @@ def test_the_work_for_long_names_with_common_words_grows_like_their_number(spark
     assert work[1] < 14 * work[0]
 
 
+def long_people(prefix, count):
+    """Names of up to twenty words from few, with repeated words and missing fields among them."""
+    rng, words = random.Random(prefix), [f"t{number}" for number in range(28)]
+
+    def name():
+        chosen = rng.sample(words, rng.choice([0, 2, 5, 6, 7, 8, 10]))
+        return " ".join(chosen + chosen[: rng.random() < 0.1]) or None
+
+    return [(f"{prefix}{number}", name(), name()) for number in range(count)]
+
+
+@pytest.mark.parametrize("head_terms, crowded_from", [(2, 999), (8, 32)])
+def test_the_score_bound_loses_no_pick_in_any_tier(spark, monkeypatch, head_terms, crowded_from):
+    monkeypatch.setattr(overlaps, "CROWDED_FROM", crowded_from)
+    monkeypatch.setattr(blocking, "LARGE_CROWD", 0)
+    left, right = long_people("S", 250), long_people("V", 250)
+    right += [(f"W{i}", *name) for i, *name in left[::20]]
+    for number, case in enumerate(SCORING_CASES.values()):
+        left.append((f"T{number}", *case[:2]))
+        right.append((f"X{number}", *case[2:4]))
+    matcher = name_matcher(spark, left, right, head_terms=head_terms)
+    picks = brute_force.best_of(brute_force.scored_pairs(left, right), 0)
+    assert {pick[2] for pick in picks} == set(MATCH_TYPES)
+    assert bag(matcher.picks()) == bag(picks)
+
+
+def test_the_score_bound_follows_other_weights_and_thresholds(spark, monkeypatch):
+    monkeypatch.setattr(blocking, "LARGE_CROWD", 0)
+    scoring = Scoring(last_weight=0.1, first_weight=0.9, strong=0.6, good=0.3, partial=0.05)
+    matcher = name_matcher(spark, long_people("S", 150), long_people("V", 150), scoring=scoring)
+    assert bag(matcher.picks()) == bag(brute_force.best_of(matcher.scored_pairs().collect(), 0))
+
+
+def test_the_score_bound_loses_no_link_in_buckets_that_are_split(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "CROWDED_FROM", 4)
+    monkeypatch.setattr(blocking, "LARGE_CROWD", 0)
+    rng, words = random.Random(0), list("abcdefghijklmnopqrst")
+    left, right = (
+        [(f"{side}{n}", *(" ".join(rng.sample(words, 3)) for _ in "lf")) for n in range(600)]
+        for side in "SV"
+    )
+    expected = brute_force.links(brute_force.scored_pairs(left, right))
+    with patch.object(overlaps, "_narrowed", wraps=overlaps._narrowed) as split:
+        assert bag(name_matcher(spark, left, right, head_terms=2).links()) == bag(expected)
+    assert split.called
+
+
+def test_the_meetings_that_link_long_names_grow_like_their_number(spark, monkeypatch):
+    def counting(*arguments):
+        met = meet(*arguments)
+        meetings[-1] += met.count()
+        return met
+
+    meet, meetings = overlaps.meet_in_buckets, []
+    monkeypatch.setattr(overlaps, "meet_in_buckets", counting)
+    monkeypatch.setattr(blocking, "LARGE_CROWD", 0)
+    for count in (1_000, 16_000):
+        meetings.append(0)
+        name_matcher(spark, ten_word_names("S", count), ten_word_names("V", count)).links()
+    # Sixteen times the names have 256 times the pairs.
+    assert meetings[1] < 24 * meetings[0]
+
+
 def test_words_that_a_whole_bucket_shares_do_not_multiply_its_splits(spark):
     shared, rng = [f"l:{n}" for n in range(30)], random.Random(0)
     words = [f"f:{letter}" for letter in "abcdefghijklmnopqrst"]
