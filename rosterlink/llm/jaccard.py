@@ -9,6 +9,10 @@ A following too large for one task is described by how each member differs from
 only one member has is just counted, and members that then look alike merge into one *profile*. A
 million fillings of one template are thus a few profiles. The profiles are cut into pieces, and each
 pair of pieces is a task. Every task returns a row per linked member, never one per pair.
+
+Near copies that all differ in other places have as many profiles. But what most members hold forms
+a consensus, and two sets differ by no more than their distances from it together. Members within
+half of the allowed distance are the *core*: they all link, and are counted, not compared.
 """
 
 from __future__ import annotations
@@ -189,7 +193,8 @@ class _Verifier:
         return found.union(self._by_profiles(self._described(large))) if large.count() else found
 
     def _described(self, members: DataFrame) -> DataFrame:
-        """The members with the numbers of their ``common`` differences and a count of their own."""
+        """The members with the numbers of their ``common`` differences, a count of their own, and
+        whether they are in the core."""
 
         @F.arrow_udf("array<binary>")
         def differ(texts: pa.Array, models: pa.Array) -> pa.Array:
@@ -203,33 +208,36 @@ class _Verifier:
         )
         held = members.select("leader", "class", F.explode("differing").alias("shingle"))
         repeated = held.groupBy("leader", "shingle").count().where("count > 1")
-        numbered = materialize(repeated.withColumn("number", F.monotonically_increasing_id()))
+        sizes = members.groupBy("leader").agg(F.count("*").alias("members"))
+        numbered = materialize(
+            lookup(repeated, sizes, ["leader"], "inner")
+            .selectExpr("leader", "shingle", "2 * count > members AS is_usual")
+            .withColumn("number", F.monotonically_increasing_id())
+        )
+        usual = F.count_if("is_usual")
         common = (
             lookup(held, numbered, ["leader", "shingle"], "inner")
             .groupBy("leader", "class")
-            .agg(F.sort_array(F.collect_list("number")).alias("common"))
+            .agg(F.sort_array(F.collect_list("number")).alias("common"), usual.alias("usual_held"))
         )
+        consensus = numbered.groupBy("leader").agg(usual.alias("usual"))
+        distance = F.expr("differing + zeroifnull(usual) - 2 * zeroifnull(usual_held)")
+        size = F.col("n_shingles")
         return materialize(
-            members.withColumn("differing", F.size("differing"))
+            lookup(members.withColumn("differing", F.size("differing")), consensus, ["leader"])
             .join(common, ["leader", "class"], "left")
             .withColumn("common", F.coalesce("common", F.array()))
             .withColumn("n_own", F.expr("differing - size(common)"))
+            .withColumn("is_core", self._is_link(size - distance, 2 * size))
         )
 
     def _by_profiles(self, members: DataFrame) -> DataFrame:
-        alike = ["leader", "lower_leaders", "n_shingles", "n_own", "common"]
+        members = members.union(_cores_as_one_text(members))
+        alike = ["leader", "lower_leaders", "n_shingles", "n_own", "common", "is_core"]
         merged = F.min("class").alias("class"), F.sum("copies").alias("copies")
         profiles = materialize(members.groupBy(*alike).agg(*merged))
-        # Pieces are smaller than memory demands where their tiles would otherwise leave tasks idle.
-        tasks = shuffle_partitions(members.sparkSession)
-        for_tasks = F.least(F.lit(math.sqrt(2 * tasks)), F.count("*") / _SMALLEST_PIECE)
-        pieces = F.ceil(F.greatest(F.sum(self.weight(F.size("common"))), for_tasks)).alias("pieces")
         between = materialize(
-            lookup(profiles, profiles.groupBy("leader").agg(pieces), ["leader"], "inner")
-            .withColumn("piece", F.expr("pmod(xxhash64(class), pieces)"))
-            .withColumn("other", F.expr("explode(sequence(0, pieces - 1))"))
-            .withColumn("tile", F.sort_array(F.array("piece", "other")))
-            .repartition(tasks, "leader", "tile")
+            self._tiled(profiles)
             .groupBy("leader", "tile")
             .applyInArrow(lambda tile: self._among_profiles(tile), from_arrow_schema(_LINKED))
         )
@@ -238,12 +246,38 @@ class _Verifier:
             *alike, "class AS root", "copies AS peers", "coalesce(outside, 0) AS outside"
         )
         size, own = F.col("n_shingles"), F.col("n_own")
-        within = self._is_link(size - own, 2 * size) & (F.size("lower_leaders") == 0)
+        counts_here = F.expr("size(lower_leaders) = 0 AND NOT is_core")
+        within = self._is_link(size - own, 2 * size) & counts_here
         n_links = F.col("outside") + F.when(within, F.expr("peers - copies")).otherwise(0)
         placed = lookup(members, known, alike, "inner").withColumn("n_links", n_links)
         ties = between.withColumn("n_links", F.lit(0))
         return placed.where("n_links > 0").select(*_LINKED.names).union(ties)
 
+    def _tiled(self, profiles: DataFrame) -> DataFrame:
+        """Each profile in its ``piece``, once per ``tile``. No tile has two pieces of a core."""
+        tasks = shuffle_partitions(profiles.sparkSession)
+
+        def pieces(among: Column) -> Column:
+            # Pieces are smaller than memory demands where their tiles would leave tasks idle.
+            for_tasks = F.least(F.lit(math.sqrt(2 * tasks)), F.count_if(among) / _SMALLEST_PIECE)
+            for_memory = F.sum(F.when(among, self.weight(F.size("common"))))
+            return F.ceil(F.greatest(for_memory, for_tasks))
+
+        is_core = F.col("is_core")
+        cuts = profiles.groupBy("leader").agg(
+            pieces(~is_core).alias("outer"), pieces(is_core).alias("inner")
+        )
+        outer, inner, hashed = F.col("outer"), F.col("inner"), F.xxhash64("class")
+        piece = F.when(is_core, outer + F.pmod(hashed, inner)).otherwise(F.pmod(hashed, outer))
+        met = F.when(is_core, outer).otherwise(outer + inner)
+        return (
+            lookup(profiles, cuts.where(outer > 0), ["leader"], "inner")
+            .withColumn("piece", piece)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+            .withColumn("tile", F.sort_array(F.array("piece", "other")))
+            .repartition(tasks, "leader", "tile")
+        )
+
     def _among_texts(self, following: pa.Table) -> pa.Table:
         sets = ShingleSets(following["text"].combine_chunks(), self.shingle_words)
         sides = [slice(0, len(following))] * 2
@@ -284,6 +318,19 @@ class _Verifier:
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
 
+def _cores_as_one_text(members: DataFrame) -> DataFrame:
+    """Each core as a following of its own, under a negative number, whose members do not differ."""
+    return members.where("is_core").withColumns(
+        {
+            "leader": -1 - F.col("leader"),
+            "n_shingles": F.lit(1),
+            "n_own": F.lit(0),
+            "common": F.array(),
+            "is_core": F.lit(False),
+        }
+    )
+
+
 def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     lists = lists.combine_chunks()
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rosterlink.llm.arrays import offsets_of, scramble
-from rosterlink.llm.jaccard import similar_document_groups
+from rosterlink.llm.jaccard import _Verifier, similar_document_groups
 from rosterlink.llm.part_enum import PartEnum
 from rosterlink.llm.queries import JACCARD_GROUPS_SQL, jaccard_groups
 from rosterlink.llm.shingles import ShingleSets, overlaps
@@ -120,6 +120,39 @@ def test_very_many_fillings_of_one_template_are_not_compared_pair_by_pair(spark)
     assert found.groupBy("component_id", "n_links").count().collect() == [(0, 49_999, 50_000)]
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """How many pairs of profiles, at most, the tiles of each join hold."""
+
+    def counting(verifier, profiles):
+        tiles = tiled(verifier, profiles)
+        sides = tiles.groupBy("leader", "tile").agg(
+            F.expr("count_if(piece = tile[0]) * count_if(piece = tile[1]) AS pairs")
+        )
+        counts.append(sum(tile.pairs for tile in sides.collect()))
+        return tiles
+
+    tiled, counts = _Verifier._tiled, []
+    monkeypatch.setattr(_Verifier, "_tiled", counting)
+    return counts
+
+
+def test_near_copies_that_all_differ_in_other_places_are_not_compared(spark, compared_pairs):
+    template = prose(300, 1)
+    rows = [(n, edited(template, 2, n)) for n in range(6_000)]
+    found = similar_document_groups(table(spark, rows), 3, 0.9)
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 5_999, 6_000)]
+    assert compared_pairs[0] < len(rows)
+
+
+def test_a_core_with_far_copies_around_it_equals_brute_force(spark):
+    # The first text, which leads the others, is itself far from their consensus.
+    edits = [4, *[1] * 150, *(2 + n % 6 for n in range(120))]
+    rows = [(n, edited(prose(200, 5), count, n)) for n, count in enumerate(edits)]
+    found = similar_document_groups(table(spark, rows), 3, 0.9, piece_texts=40)
+    assert bag(found) == bag(brute_force(rows, 3, Fraction(9, 10)))
+
+
 def test_odd_long_and_repeated_rows(spark):
     long_text, twelve = prose(40_000, 1), [f"w{n}" for n in range(12)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE\n", "école", "École", long_text, edited(long_text, 99, 1)]
