@@ -150,11 +150,10 @@ def _link_and_save(
             students = read_input(spark, data_dir, "students")
             matcher = NameMatcher(students, records)
             matcher.blocks.summarize_once()
-            resolved, pair_counts = with_match_type(matcher.links()), matcher.pair_counts()
             links, potential = concurrently(
                 spark,
-                lambda: warehouse.table("links").replace(resolved),
-                lambda: pair_counts.agg(F.sum("pairs")).first()[0] or 0,
+                lambda: warehouse.table("links").replace(with_match_type(matcher.links())),
+                lambda: matcher.pair_counts().agg(F.sum("pairs")).first()[0] or 0,
             )
         linkage = Linkage(students, records, links)
         if with_reports:

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from rosterlink.functions.scoring import MATCH_TYPES, Scoring
 from rosterlink.operators import blocking, long_names, overlaps
 from rosterlink.operators.matching import LinkSpec, NameMatcher, resolve_one_to_one
-from rosterlink.plans.linking.pairs import candidate_pair_features, scored_pairs
+from rosterlink.plans.linking.pairs import (
+    best_candidate_per_student,
+    candidate_pair_features,
+    scored_pairs,
+)
+from rosterlink.plans.linking.runs import link_stage_counts
 from rosterlink.sources.scratch import materialize_all
 from tests import brute_force
 from tests.support import (
@@ -18,7 +23,9 @@ from tests.support import (
     frame,
     name_matcher,
     rows_moved,
+    rows_of_each,
     staged,
+    stated_rows,
     student,
     version,
     write_tables,
@@ -221,6 +228,15 @@ def test_the_score_bound_loses_no_link_in_buckets_that_are_split(spark, monkeypa
     assert split.called
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_jobs_that_pick_tier_by_tier_equal_their_statements(spark, monkeypatch, request, tables):
+    monkeypatch.setattr(blocking, "LARGE_CROWD", 0)
+    folder = request.getfixturevalue(tables)
+    results = rows_of_each(spark, folder, best_candidate_per_student, link_stage_counts)
+    for job, rows in results.items():
+        assert bag(rows) == bag(stated_rows(folder, job.__name__))
+
+
 def test_the_meetings_that_link_long_names_grow_like_their_number(spark, monkeypatch):
     def counting(*arguments):
         met = meet(*arguments)
