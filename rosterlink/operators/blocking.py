@@ -14,7 +14,7 @@ with in :mod:`rosterlink.operators.long_names`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,9 @@ HEAD_TERMS = 8
 # A second pass pays once so many long names share a term. Any value gives the same results.
 LARGE_CROWD = 512
 
+# A left row's score for so many shared last-name and first-name terms. More never lower it.
+Score = Callable[[Column, Column], Column]
+
 
 class NameBlocks:
     """The blocks of two tables that each have a sorted array of distinct ``terms``.
@@ -77,11 +80,15 @@ class NameBlocks:
         """Join every right member to the few rows that its block has in ``per_block``."""
         return _join_blocks(self.right, per_block)
 
-    def offers(self, people: DataFrame, wanted: Wanted | None = None) -> DataFrame:
+    def offers(self, people: DataFrame, score: Score, wanted: Wanted | None = None) -> DataFrame:
         """Some or all left rows, each with the ``lowest`` id among some candidates that share at
         least ``last_shared`` and ``first_shared`` terms with it. Every candidate is among those of
-        an offer for exactly what it shares, if that is ``wanted``."""
-        return self._offers(people, self._head_subsets(people), wanted)
+        an offer with its true ``score``, if the overlaps with that score are ``wanted``.
+
+        A row skips each block that scores the same with a term less. The wider block holds all its
+        members, so it offers an id at least as low.
+        """
+        return self._offers(people, self._head_subsets(people, score), wanted)
 
     def whole_offers(self, sought: DataFrame) -> DataFrame:
         """The :meth:`offers` that hold all of a row's ``terms``, which may be part of a left name.
@@ -137,15 +144,32 @@ class NameBlocks:
             members = members.unionByName(self._long_names.tail_members(is_left))
         return members
 
-    def _head_subsets(self, people: DataFrame) -> DataFrame:
-        """One row per non-empty subset of a head; the bits of a counter choose the terms."""
+    def _head_subsets(self, people: DataFrame, score: Score | None = None) -> DataFrame:
+        """One row per subset of a head; with a ``score``, only of those that need every term."""
+        heads = people.withColumn("_head", self._long_names.head())
+        subsets = _subsets(heads) if score is None else _minimal_subsets(heads, score)
         chosen = (f"if(_bits & {1 << i} > 0, _head[{i}], NULL)" for i in range(self._head_terms))
-        return (
-            people.withColumn("_head", self._long_names.head())
-            .withColumn("_bits", F.expr("explode(sequence(0, shiftleft(1, size(_head)) - 1))"))
-            .where("_bits > 0")
-            .select(*people.columns, F.expr(f"concat_ws(' ', {', '.join(chosen)}) AS block"))
-        )
+        block = F.expr(f"concat_ws(' ', {', '.join(chosen)}) AS block")
+        return subsets.select(*people.columns, block)
+
+
+def _subsets(heads: DataFrame) -> DataFrame:
+    """One row per non-empty subset of ``_head``, whose terms the ``_bits`` of a counter choose."""
+    counter = F.expr("explode(sequence(0, shiftleft(1, size(_head)) - 1))")
+    return heads.withColumn("_bits", counter).where("_bits > 0")
+
+
+def _minimal_subsets(heads: DataFrame, score: Score) -> DataFrame:
+    """The single terms, and the :func:`_subsets` that would score less without any one term."""
+    # First-name terms sort before last-name terms, so they have the low bits.
+    _, first_terms = shared_counts(terms_key(F.col("_head")))
+    last = F.expr("bit_count(shiftright(_bits, _first_terms))")
+    first = F.bit_count("_bits") - last
+    whole = score(last, first)
+    needs_last = (last == 0) | (score(last - 1, first) < whole)
+    needs_first = (first == 0) | (score(last, first - 1) < whole)
+    subsets = _subsets(heads.withColumn("_first_terms", first_terms))
+    return subsets.where((F.bit_count("_bits") == 1) | (needs_last & needs_first))
 
 
 def _join_blocks(members: DataFrame, per_block: DataFrame) -> DataFrame:

@@ -252,7 +252,7 @@ class NameMatcher:
     def _picks_of(self, people: DataFrame) -> DataFrame:
         if self.blocks.has_large_crowd:
             return self._picks_by_tier(people)
-        return self._best_of(self.blocks.offers(people))
+        return self._best_of(self.blocks.offers(people, self.spec.score))
 
     def _picks_by_tier(self, people: DataFrame) -> DataFrame:
         """The same picks in two passes, which never look at an overlap that cannot win.
@@ -262,7 +262,7 @@ class NameMatcher:
         """
         whole = materialize(self._best_of(self.blocks.whole_offers(_whole_fields(people))))
         unsettled = materialize(people.join(whole, self.spec.left_id, "anti"))
-        partial = self.blocks.offers(unsettled, self._may_beat_lowest_tier)
+        partial = self.blocks.offers(unsettled, self.spec.score, self._may_beat_lowest_tier)
         return whole.unionByName(self._best_of(partial.unionByName(self._term_offers(unsettled))))
 
     def _may_beat_lowest_tier(self, last: Column, first: Column) -> Column:

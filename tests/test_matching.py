@@ -134,6 +134,30 @@ def test_only_the_first_namesake_has_to_pick(spark):
     assert bag(links) == bag(brute_force.best_of(picks, 1))
 
 
+def test_a_name_asks_only_the_blocks_that_need_every_term_for_their_score(spark):
+    names = {"1+1": ("a", "p"), "2+1": ("a b", "p"), "4+4": ("a b c d", "p q r s")}
+    names |= {"no first name": ("a b c d", None), "repeated": ("a a b", "p")}
+    people = [(key, *name) for key, name in names.items()]
+    matcher = name_matcher(spark, people, people)
+    offers = matcher.blocks.offers(matcher.left, matcher.spec.score)
+    asked = dict(offers.groupBy("student_id").count().collect())
+    assert asked == {"1+1": 3, "2+1": 5, "4+4": 79, "no first name": 5, "repeated": 3}
+
+
+@pytest.mark.parametrize(
+    "scoring", [Scoring(), Scoring(0.1, 0.9, 0.6, 0.3, 0.05), Scoring(1.0, 0.0, 0.5, 0.5, 0.0)]
+)
+def test_the_blocks_that_a_name_skips_lose_no_pick(spark, scoring):
+    rng, words = random.Random(0), list("abcdefghijklmnopqrstuvwxyz")
+
+    def name():
+        return " ".join(rng.choices(words, k=rng.choice([0, 2, 3, 4, 4, 4]))) or None
+
+    left, right = ([(f"{side}{n}", name(), name()) for n in range(150)] for side in "SV")
+    matcher = name_matcher(spark, left, right, scoring=scoring)
+    assert bag(matcher.picks()) == bag(brute_force.best_of(matcher.scored_pairs().collect(), 0))
+
+
 def ten_word_names(prefix, count, vocabulary=200):
     rng, tokens = random.Random(prefix), [f"t{number}" for number in range(vocabulary)]
     names = (rng.sample(tokens, 10) for _ in range(count))
