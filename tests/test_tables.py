@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -126,6 +127,26 @@ def test_a_run_removes_only_superseded_folders_that_it_wrote_itself(spark, outpu
     assert ids(later.read()) == [3]
 
 
+def test_the_history_of_earlier_runs_adds_no_calls_to_a_read(spark, output_dir):
+    for number in range(1, 2_001):
+        Path(output_dir, f"{number:08d}-snapshot").mkdir(parents=True)
+    table, client = Table(spark, output_dir), spark.sparkContext._gateway._gateway_client
+    table.replace(spark.range(1))
+    with patch.object(client, "send_command", wraps=client.send_command) as calls:
+        assert table.folders() == [f"{output_dir}/00002001-snapshot"]
+    assert calls.call_count < 500
+    assert len(table.superseded()) == 2_000
+
+
+def test_folders_are_listed_under_their_exact_names(spark, tmp_path):
+    names = ["a, b", "100%20", "line\nbreak", " padded ", "back\\slash"]
+    assert filesystem.child_names(spark, str(tmp_path)) == []
+    assert filesystem.child_names(spark, str(tmp_path / "missing")) == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(filesystem.child_names(spark, str(tmp_path))) == sorted(names)
+
+
 def test_created_tables_keep_their_rows_and_definitions(spark, awkward_dir, output_dir):
     described = create_admissions_tables(spark, awkward_dir, output_dir).collect()
     expected = []
