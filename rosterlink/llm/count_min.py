@@ -21,9 +21,13 @@ from rosterlink.llm.tasks import table_of
 from rosterlink.llm.texts import binary_array, flat_array
 
 SPARSE_SKETCH = pa.schema(
-    {"block": pa.int64(), "shard": pa.int64(), "addresses": pa.binary(), "counts": pa.binary()}
+    dict.fromkeys(["block", "shard"], pa.int64())
+    | dict.fromkeys(["addresses", "counts", "large_counts"], pa.binary())
 )
 
+# A count takes one byte. This value stands for the next of the large counts, which take eight.
+_LARGE = 0xFF
+
 _COUNTERS_PER_ITEM = 3
 
 
@@ -51,7 +55,7 @@ class CountMin:
 
         def merge(shard: pa.Table) -> pa.Table:
             addresses, offsets = flat_array(shard["addresses"], np.uint32)
-            estimates = self._estimates(addresses, flat_array(shard["counts"], np.int64)[0])
+            estimates = self._estimates(addresses, _counts(shard))
             repeated = np.flatnonzero(estimates > 1)
             offsets = np.searchsorted(repeated, offsets)
             answers = _sparse(
@@ -81,7 +85,7 @@ class Repeats:
         addresses, offsets = flat_array(answers["addresses"], np.uint32)
         shards = np.repeat(answers["shard"].to_numpy().astype(np.uint64), np.diff(offsets))
         self._keys = HashSet(shards << 32 | addresses)
-        self._estimates = flat_array(answers["counts"], np.int64)[0]
+        self._estimates = _counts(answers)
 
     def among(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the keys that seem repeated, and their estimates: never too low."""
@@ -92,10 +96,18 @@ class Repeats:
 def _sparse(
     blocks: object, shards: object, addresses: np.ndarray, counts: np.ndarray, offsets: np.ndarray
 ) -> pa.Table:
+    large = np.flatnonzero(counts >= _LARGE)
     return table_of(
         SPARSE_SKETCH,
         blocks,
         shards,
         binary_array(addresses.astype(np.uint32), offsets),
-        binary_array(counts.astype(np.int64), offsets),
+        binary_array(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        binary_array(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
     )
+
+
+def _counts(sketches: pa.Table) -> np.ndarray:
+    counts = flat_array(sketches["counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = flat_array(sketches["large_counts"], np.int64)[0]
+    return counts

@@ -87,6 +87,18 @@ def test_merged_sketches_never_underestimate(spark):
     assert (estimated >= true).all() and (estimated == true).mean() > 0.95
 
 
+def test_a_window_takes_five_bytes_and_large_counts_stay_exact(spark):
+    sketch = CountMin(shards=2)
+    distinct = sketch.keys(scramble(np.arange(1, 10_001, dtype=np.uint64)))
+    assert sketch.of_block(0, distinct).nbytes < 5.1 * len(distinct)
+
+    counts = np.array([1, 127, 128, 254, 255, 256, 70_000])
+    keys = np.append(np.repeat(distinct[:7], counts), distinct[7:])
+    parts = [spark.createDataFrame(sketch.of_block(block, keys)) for block in (0, 1)]
+    answers = sketch.repeats(parts[0].union(parts[1])).where("block = 1").toArrow()
+    assert Repeats(answers).among(distinct[:7])[1].tolist() == (2 * counts).tolist()
+
+
 def test_the_query_equals_its_statement_and_shuffles_the_texts_once(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
