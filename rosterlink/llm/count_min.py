@@ -5,15 +5,19 @@ item's hash picks a shard and a 32-bit address, and the address picks one counte
 that shard. The sketch of one block of input is nearly empty, so it travels in sparse form: the
 addresses that it touches, with their increments. Those addresses are also all that the block will
 ask about, so the task that merges a shard answers every block at once.
+
+Once there are about as many shards as a block has items, each item would travel in a row of its
+own. So blocks can merge in two levels: first within *teams*, and then team with team.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.llm.arrays import HashSet, run_offsets, scramble
@@ -33,38 +37,77 @@ _COUNTERS_PER_ITEM = 3
 
 @dataclass(frozen=True)
 class CountMin:
-    """``shards`` tables of ``depth`` rows by at most ``2 ** width_bits`` counters."""
+    """``shards`` tables of ``depth`` rows by at most ``2 ** width_bits`` counters.
+
+    A team has ``fan`` blocks. A block's row then covers as many shards, and its addresses count on
+    from the first of them. Each level thus has about ``fan`` times fewer rows than one level would.
+    """
 
     shards: int
     depth: int = 4
     width_bits: int = 22
+    fan: int = 1
+
+    @property
+    def address_type(self) -> type:
+        return np.uint32 if self.fan == 1 else np.uint64
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """Each item's shard in the high 32 bits and its address in the low ones."""
         return ((hashes >> 32) * self.shards & 0xFFFFFFFF00000000) | (hashes & 0xFFFFFFFF)
 
     def of_block(self, block: int, keys: np.ndarray) -> pa.Table:
-        """The sparse sketch of one block's items, as one row for each shard that they touch."""
-        keys, counts = np.unique(keys, return_counts=True)
-        offsets = run_offsets(keys >> 32)
-        shards = keys[offsets[:-1]] >> 32
-        return _sparse(np.full(len(shards), block), shards, keys, counts, offsets)
+        """The sparse sketch of one block's items, as a row for every ``fan`` shards they touch."""
+        return self._rows(block, *np.unique(keys, return_counts=True))
 
     def repeats(self, block_sketches: DataFrame) -> DataFrame:
         """Merge the blocks' sketches, and tell each block which items are estimated above one."""
+        if self.fan > 1:
+            return self._repeats_by_team(block_sketches)
 
         def merge(shard: pa.Table) -> pa.Table:
-            addresses, offsets = flat_array(shard["addresses"], np.uint32)
+            addresses, _ = flat_array(shard["addresses"], self.address_type)
             estimates = self._estimates(addresses, _counts(shard))
             repeated = np.flatnonzero(estimates > 1)
-            offsets = np.searchsorted(repeated, offsets)
-            answers = _sparse(
-                shard["block"], shard["shard"], addresses[repeated], estimates[repeated], offsets
-            )
-            return answers.filter(np.diff(offsets) > 0)
+            return self._answers(shard, repeated, estimates[repeated])
 
         return block_sketches.groupBy("shard").applyInArrow(merge, from_arrow_schema(SPARSE_SKETCH))
 
+    def _repeats_by_team(self, block_sketches: DataFrame) -> DataFrame:
+        """Each team asks as if it were one block, and hands the answers on to its members."""
+        upper, schema = replace(self, fan=1), from_arrow_schema(SPARSE_SKETCH)
+
+        def combine(members: pa.Table) -> pa.Table:
+            keys, places = np.unique(_keys(members, self.address_type), return_inverse=True)
+            counts = np.zeros(len(keys), np.int64)
+            np.add.at(counts, places, _counts(members))
+            return upper._rows(members["team"][0].as_py(), keys, counts)
+
+        def hand_on(members: pa.Table, answers: pa.Table) -> pa.Table:
+            repeated, estimates = Repeats(answers).among(_keys(members, self.address_type))
+            return self._answers(members, repeated, estimates)
+
+        team, first_shard = F.expr(f"block div {self.fan}"), F.expr(f"shard - shard % {self.fan}")
+        teams = block_sketches.withColumn("team", team).groupBy("team", "shard")
+        told = upper.repeats(teams.applyInArrow(combine, schema)).withColumn("first", first_shard)
+        return teams.cogroup(told.groupBy("block", "first")).applyInArrow(hand_on, schema)
+
+    def _rows(self, block: int, sorted_keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        span = self.fan << 32
+        bases = sorted_keys // span * span
+        offsets, addresses = run_offsets(bases), (sorted_keys - bases).astype(self.address_type)
+        shards = bases[offsets[:-1]] >> 32
+        return _sparse(np.full(len(shards), block), shards, addresses, counts, offsets)
+
+    def _answers(self, sketches: pa.Table, repeated: np.ndarray, estimates: np.ndarray) -> pa.Table:
+        """The sketches with only the items at the ``repeated`` positions, and their estimates."""
+        addresses, offsets = flat_array(sketches["addresses"], self.address_type)
+        offsets = np.searchsorted(repeated, offsets)
+        answers = _sparse(
+            sketches["block"], sketches["shard"], addresses[repeated], estimates, offsets
+        )
+        return answers.filter(np.diff(offsets) > 0)
+
     def _estimates(self, addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
         bits = min(self.width_bits, (_COUNTERS_PER_ITEM * len(addresses)).bit_length())
         counters = np.empty(1 << bits, np.int64)
@@ -80,12 +123,9 @@ class CountMin:
 class Repeats:
     """The rows of :meth:`CountMin.repeats` that concern one block, ready for lookups."""
 
-    def __init__(self, answers: pa.Table):
+    def __init__(self, answers: pa.Table, address_type: type = np.uint32):
         answers = answers.sort_by("shard")
-        addresses, offsets = flat_array(answers["addresses"], np.uint32)
-        shards = np.repeat(answers["shard"].to_numpy().astype(np.uint64), np.diff(offsets))
-        self._keys = HashSet(shards << 32 | addresses)
-        self._estimates = _counts(answers)
+        self._keys, self._estimates = HashSet(_keys(answers, address_type)), _counts(answers)
 
     def among(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the keys that seem repeated, and their estimates: never too low."""
@@ -101,12 +141,18 @@ def _sparse(
         SPARSE_SKETCH,
         blocks,
         shards,
-        binary_array(addresses.astype(np.uint32), offsets),
+        binary_array(addresses, offsets),
         binary_array(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
         binary_array(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
     )
 
 
+def _keys(sketches: pa.Table, address_type: type) -> np.ndarray:
+    addresses, offsets = flat_array(sketches["addresses"], address_type)
+    bases = sketches["shard"].to_numpy().astype(np.uint64) << 32
+    return np.repeat(bases, np.diff(offsets)) + addresses
+
+
 def _counts(sketches: pa.Table) -> np.ndarray:
     counts = flat_array(sketches["counts"], np.uint8)[0].astype(np.int64)
     counts[counts == _LARGE] = flat_array(sketches["large_counts"], np.int64)[0]

@@ -31,6 +31,9 @@ from rosterlink.llm.texts import Words, as_bytes, slices
 
 _MAX_WINDOWS_PER_PASSAGE = 64
 
+# Sketches are merged in two levels once a block has less text than this for each shard.
+_MIN_BYTES_PER_SKETCH_ROW = 512
+
 _OCCURRENCES = pa.schema(
     {
         "passage": pa.binary(),
@@ -80,7 +83,8 @@ def remove_repeated_passages(
     fewest = 2 * spark.sparkContext.defaultParallelism
     block_count = max(fewest, math.ceil(size / block_bytes))
     shard_count = max(fewest, math.ceil(size / shard_bytes))
-    passes = _Passes(window, CountMin(shard_count, width_bits=sketch_width_bits))
+    fan = math.ceil(shard_count * _MIN_BYTES_PER_SKETCH_ROW / block_bytes)
+    passes = _Passes(window, CountMin(shard_count, width_bits=sketch_width_bits, fan=fan))
 
     others = [name for name in docs.columns if name != text_column]
     blocks = docs.select(
@@ -173,14 +177,14 @@ class _Passes:
 
     def quote(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The block's passages: runs of windows that share an estimate above one."""
-        repeats = Repeats(answers)
+        repeats = Repeats(answers, self.sketch.address_type)
         parts = [self._passages(part, repeats) for part in self._windows(_in_order(block))]
         grouping = pa.concat_tables(parts).group_by(_OCCURRENCES.names[:-1], use_threads=False)
         return grouping.aggregate([("position", "list")]).rename_columns(_PASSAGES.names)
 
     def cut(self, block: pa.Table, verdicts: pa.Table) -> pa.Table:
         block = _in_order(block)
-        repeats = Repeats(verdicts.filter(pc.is_valid(verdicts["shard"])))
+        repeats = Repeats(verdicts.filter(pc.is_valid(verdicts["shard"])), self.sketch.address_type)
         firsts = verdicts.filter(pc.is_valid(verdicts["position"]))
         spared = np.sort(ranges(firsts["position"].to_numpy(), firsts["windows"].to_numpy()))
         results = []

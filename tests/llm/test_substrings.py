@@ -1,8 +1,10 @@
 import random
 import re
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rosterlink.llm.arrays import scramble
@@ -99,6 +101,32 @@ def test_a_window_takes_five_bytes_and_large_counts_stay_exact(spark):
     assert Repeats(answers).among(distinct[:7])[1].tolist() == (2 * counts).tolist()
 
 
+def test_two_levels_send_fewer_rows_and_never_underestimate(spark):
+    sketch = CountMin(shards=50, fan=8)
+    items = np.random.default_rng(1).zipf(1.2, 6_000).astype(np.uint64)
+    keys = sketch.keys(scramble(items))
+    rows = pa.concat_tables(sketch.of_block(n, keys[n::20]) for n in range(20))
+    assert len(rows) <= 20 * 7
+    answers = sketch.repeats(spark.createDataFrame(rows.combine_chunks())).toArrow()
+    for block in range(20):
+        told = answers.filter(answers["block"].to_numpy() == block)
+        found, estimates = Repeats(told, sketch.address_type).among(keys[block::20])
+        estimated = np.ones(300, int)
+        estimated[found] = estimates
+        true = (items[block::20, None] == items).sum(axis=1)
+        assert (estimated >= true).all() and (estimated == true).mean() > 0.95
+
+
+def test_small_blocks_are_merged_in_two_levels_and_equal_brute_force(spark):
+    rows = [(n, f"{prose(40, n)} {prose(30, 500 + n % 9)} {prose(5, 900 + n)}") for n in range(60)]
+    rows += list(enumerate(ODD_TEXTS * 2, 100))
+    merge = CountMin._repeats_by_team
+    with patch.object(CountMin, "_repeats_by_team", autospec=True, side_effect=merge) as by_team:
+        cut = remove_repeated_passages(table(spark, rows), block_bytes=3_000)
+    assert by_team.called
+    assert outcome(cut) == bag(brute_force(rows, 13))
+
+
 def test_the_query_equals_its_statement_and_shuffles_the_texts_once(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
