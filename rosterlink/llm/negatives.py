@@ -85,14 +85,14 @@ def best_in_windows(
 
     Window ``w`` covers the scores from ``lowest[w]`` to ``highest[w]`` in the row ``rows[w]``.
     """
-    order = np.argsort(~scores, axis=1, kind="stable")
-    rising = ~np.take_along_axis(scores, order, axis=1)
-    too_high = [np.searchsorted(rising[row], bar) for row, bar in zip(rows, ~highest)]
-    places = np.array(too_high, np.int64)[:, None] + np.arange(min(count, scores.shape[1]))
-    windows, steps = np.nonzero(places < scores.shape[1])
-    columns = order[rows[windows], places[windows, steps]]
-    within = scores[rows[windows], columns] >= lowest[windows]
-    return windows[within], columns[within]
+    # Sorting bare values is far cheaper than ranking columns, and tells which few are worth it.
+    rising, best = np.sort(scores, axis=1), []
+    for row, low, high in zip(rows, lowest, highest):
+        last_place = max(0, rising[row].searchsorted(high, "right") - count)
+        own, bar = scores[row], max(low, rising[row, last_place])
+        columns = np.flatnonzero((bar <= own) & (own <= high))
+        best.append(columns[np.argsort(~own[columns], kind="stable")[:count]])
+    return owners(offsets_of([len(columns) for columns in best])), np.concatenate(best)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str, label_column: str) -> DataFrame:

@@ -3,9 +3,9 @@ import math
 import numpy as np
 import pytest
 
-from rosterlink.llm.negatives import mine_hard_negatives
+from rosterlink.llm.negatives import best_in_windows, mine_hard_negatives
 from rosterlink.llm.queries import hard_negatives
-from rosterlink.llm.residues import PRIMES, ResidueMatrix, primes_for
+from rosterlink.llm.residues import NO_SCORE, PRIMES, ResidueMatrix, primes_for
 from rosterlink.llm.vector_search import quantize
 from tests.llm.support import stored, table, with_clashes
 from tests.support import bag
@@ -58,6 +58,20 @@ def test_only_a_product_that_really_overflows_is_an_error():
         huge.products(np.array([[1, 1, 0]]))
 
 
+@pytest.mark.parametrize("width, largest", [(1, 1), (3, 2), (200, 3), (200, 1 << 62)])
+def test_each_window_gets_its_best_cells_and_ties_go_to_lower_columns(width, largest):
+    generator = np.random.default_rng(width)
+    scores = generator.integers(-largest, largest + 1, (6, width))
+    scores[generator.random(scores.shape) < 0.3] = NO_SCORE
+    rows = generator.integers(0, 6, 100)
+    lowest, highest = generator.integers(-largest - 1, largest + 2, (2, 100))
+    expected = []
+    for window, (own, low, high) in enumerate(zip(scores[rows].tolist(), lowest, highest)):
+        within = sorted((-score, cell) for cell, score in enumerate(own) if low <= score <= high)
+        expected += [(window, cell) for _, cell in within[:4]]
+    assert list(zip(*best_in_windows(scores, rows, lowest, highest, 4))) == expected
+
+
 @pytest.mark.parametrize("largest, window", [(2, (30, 90)), (300, (0, 100)), (1 << 30, (30, 90))])
 def test_many_bands_with_ties_copies_and_a_common_label(spark, largest, window):
     generator = np.random.default_rng(largest)
