@@ -100,6 +100,12 @@ class ShardIndex:
         """Where the postings of each term start."""
         return offsets_of(self.holders)
 
+    def term_sets(self) -> np.ndarray:
+        """A 64-bit hash of each document's set of terms, which is all that counts in a query."""
+        sums = np.zeros(len(self.keys), np.int64)
+        np.add.at(sums, self.rows, np.repeat(self.terms, self.holders))
+        return sums
+
     def with_tokens(self, tokens: np.ndarray) -> ShardIndex:
         """The index with these numbers of tokens, and without the documents that have none."""
         wanted = tokens > 0

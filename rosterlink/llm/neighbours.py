@@ -5,11 +5,15 @@ lists its best hits, the lists are merged, and one task lets the wave's seeds ta
 unused entry of a list is the best unused document of the corpus; a seed whose list is used up asks
 again in the next wave. Nothing that is broadcast or gathered grows with the corpus. The number of
 waves does, so the work grows with the number of seeds times the number of documents.
+
+Seeds with the same terms would all get one list, and the first few would use it up. So they ask
+once, for a list that is long enough for all of them.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -39,6 +43,9 @@ _MERGES_PER_SHARD = 8
 # The length of the lists follows the demand between these two. Shorter lists only need more waves.
 _DEPTHS = (64, 1_024)
 
+# A list for several seeds is longer by a power of this, so that a wave has few lengths.
+_DEPTH_STEP = 4
+
 # Claims travel with the waves until there are so many. Then they are written and applied.
 _PENDING_CLAIMS = 1 << 18
 
@@ -76,10 +83,10 @@ def claim_neighbours(corpus: Corpus) -> DataFrame:
     waiting, depth = [], deepest * _WAVE_SEEDS // max(1, pool.size)
     while pool.size and (blocks := _topped_up(waiting, fresh)):
         depth = min(max(depth, shallowest), deepest)
-        wave = _Wave(blocks, pool.pending, pool.turns, depth, corpus.mean_length)
+        wave = _Wave(*_askers(blocks, depth), pool.pending, pool.turns, corpus.mean_length)
         claims = wave.run(pool.indexes, pool.shards)
         pool.take(claims.filter(pc.field("length") > 0))
-        waiting = wave.still_asking(claims)
+        waiting = _still_asking(blocks, claims)
         share = sum(len(block.keys) for block in waiting) / sum(len(block.keys) for block in blocks)
         depth = 4 * depth if share > 1 / 8 else depth // 2 if share < 1 / 64 else depth
     return pool.all_claims()
@@ -128,12 +135,12 @@ class _Pool:
 
 @dataclass(frozen=True)
 class _Wave:
-    """Blocks of seeds, which are numbered through as *askers*, and all that their search needs."""
+    """The result of :func:`_askers`, and all that their search needs."""
 
     blocks: list[ShardIndex]
+    seeds: list[list[tuple[int, int]]]
     earlier_claims: pa.Table
     first_turn: int
-    depth: int
     mean_length: float
 
     def run(self, indexes: DataFrame, shards: int) -> pa.Table:
@@ -159,7 +166,7 @@ class _Wave:
         firsts = offsets_of([len(block.keys) for block in self.blocks])
         while indexes := list(islice(unread, _INDEXES_PER_SHARD)):
             documents = _Documents(*_keys_and_tokens(indexes))
-            hits = [_Hits(len(block.keys), self.depth) for block in self.blocks]
+            hits = [_Hits(len(block.keys), block.tokens[0]) for block in self.blocks]
             for index in indexes:
                 weights, numbers = index.weights(self.mean_length), documents.numbers(index.keys)
                 for block, best in zip(self.blocks, hits):
@@ -168,40 +175,32 @@ class _Wave:
                 yield from best.as_lists(askers, documents).to_batches()
 
     def merge(self, lists: pa.Table) -> pa.Table:
-        lists = lists.sort_by("asker")
-        (scores, offsets), (keys, _), (tokens, _) = _entries(lists)
-        askers, rows = np.unique(lists["asker"].to_numpy(), return_inverse=True)
-        best, documents = _Hits(len(askers), self.depth), _Documents(keys, tokens)
-        best.offer(rows[owners(offsets)], scores, documents.numbers(keys))
-        return best.as_lists(askers, documents)
+        depths = _keys_and_tokens(self.blocks)[1][lists["asker"].to_numpy()]
+        return pa.concat_tables(
+            _merged(lists.filter(depths == depth), depth) for depth in np.unique(depths)
+        )
 
     def settle(self, lists: pa.Table) -> pa.Table:
         lists = lists.sort_by("asker")
         _, (keys, offsets), (tokens, _) = _entries(lists)
-        documents, (seeds, rooms) = _Documents(keys, tokens), _keys_and_tokens(self.blocks)
+        documents, (_, depths) = _Documents(keys, tokens), _keys_and_tokens(self.blocks)
         unused, claims, unserved = documents.tokens, [], []
         own_lists = np.split(documents.numbers(keys), offsets[1:-1])
         for asker, listed in zip(lists["asker"].to_pylist(), own_lists):
-            seed, room = seeds[asker], rooms[asker]
-            for number in listed[unused[listed] > 0]:
-                length, turn = min(room, unused[number]), self.first_turn + len(claims)
-                claims.append((turn, seed, documents.keys[number], unused[number], length))
-                unused[number] -= length
-                if not (room := room - length):
-                    break
-            if room and len(listed) == self.depth:
-                unserved.append((0, seed, 0, room, 0))
+            best_last = listed[unused[listed] > 0][::-1].tolist()
+            for seed, room in self.seeds[asker]:
+                while room and best_last:
+                    number, turn = best_last[-1], self.first_turn + len(claims)
+                    length = min(room, unused[number])
+                    claims.append((turn, seed, documents.keys[number], unused[number], length))
+                    unused[number] -= length
+                    room -= length
+                    if not unused[number]:
+                        best_last.pop()
+                if room and len(listed) == depths[asker]:
+                    unserved.append((0, seed, 0, room, 0))
         return table_of(_CLAIMS, *np.array(claims + unserved, np.int64).reshape(-1, len(_CLAIMS)).T)
 
-    def still_asking(self, claims: pa.Table) -> list[ShardIndex]:
-        """The seeds that used up a full list, with the room that they have left."""
-        unserved = claims.filter(pc.field("length") == 0)
-        rooms = dict(zip(unserved["seed"].to_pylist(), unserved["unused"].to_pylist()))
-        return [
-            block.with_tokens(np.array([rooms.get(key, 0) for key in block.keys.tolist()]))
-            for block in self.blocks
-        ]
-
 
 class _Documents:
     """The distinct documents among some keys and tokens, numbered in the order of their keys."""
@@ -251,6 +250,50 @@ class _Hits:
         return table_of(_LISTS, askers, *(binary_array(values, offsets) for values in entries))
 
 
+def _askers(
+    blocks: list[ShardIndex], depth: int
+) -> tuple[list[ShardIndex], list[list[tuple[int, int]]]]:
+    """Blocks with one *asker* for each set of terms, and the key and room of each asker's seeds.
+
+    Askers are numbered through the blocks. Their tokens are the length of their lists, which is the
+    same within a block and at most ``depth`` for each seed.
+    """
+    keys, rooms = _keys_and_tokens(blocks)
+    sets = np.concatenate([block.term_sets() for block in blocks])
+    _, firsts, sizes = np.unique(sets, return_index=True, return_counts=True)
+    depths = np.zeros(len(keys), np.int64)
+    depths[firsts] = depth * _DEPTH_STEP ** (np.log2(sizes) // np.log2(_DEPTH_STEP))
+    by_block = np.split(depths, offsets_of([len(block.keys) for block in blocks])[1:-1])
+    askers = []
+    for length in np.unique(depths[firsts]):
+        alike = (block.with_tokens(own * (own == length)) for block, own in zip(blocks, by_block))
+        askers += regrouped(alike, SEEDS_PER_BLOCK)
+
+    set_of, seeds = dict(zip(keys.tolist(), sets.tolist())), defaultdict(list)
+    for key, room in zip(keys.tolist(), rooms.tolist()):
+        seeds[set_of[key]].append((key, room))
+    return askers, [seeds[set_of[key]] for block in askers for key in block.keys.tolist()]
+
+
+def _still_asking(blocks: list[ShardIndex], claims: pa.Table) -> list[ShardIndex]:
+    """The seeds that used up a full list, with the room that they have left."""
+    unserved = claims.filter(pc.field("length") == 0)
+    rooms = dict(zip(unserved["seed"].to_pylist(), unserved["unused"].to_pylist()))
+    return [
+        block.with_tokens(np.array([rooms.get(key, 0) for key in block.keys.tolist()]))
+        for block in blocks
+    ]
+
+
+def _merged(lists: pa.Table, depth: int) -> pa.Table:
+    lists = lists.sort_by("asker")
+    (scores, offsets), (keys, _), (tokens, _) = _entries(lists)
+    askers, rows = np.unique(lists["asker"].to_numpy(), return_inverse=True)
+    best, documents = _Hits(len(askers), depth), _Documents(keys, tokens)
+    best.offer(rows[owners(offsets)], scores, documents.numbers(keys))
+    return best.as_lists(askers, documents)
+
+
 def _entries(lists: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
     return [flat_array(lists[name], kind) for name, kind in _LIST_TYPES.items()]
 

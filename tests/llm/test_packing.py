@@ -179,12 +179,36 @@ def test_seeds_take_the_best_unused_documents_of_all_shards(spark, monkeypatch,
         *(prose(1 + n % 30, n, syllables="ka ri to mu") for n in range(300)),
         *["kari tomu"] * 100,
         *(f"alone{n}" for n in range(20)),
+        *(f"kari tomu near{n}" for n in range(200)),
     ]
     texts = dict(enumerate(texts))
     assert replay(texts, packed(spark, texts, 48, kinds=3), 48) > 200
     assert (len(waves) > 3) == in_many_waves
 
 
+def test_seeds_with_the_same_terms_ask_once_for_a_longer_list():
+    texts = ["a b", "c", "B a a", "", *["a b"] * 15, "c c", "a b c", None]
+    blocks = [index_of(texts, keys) for keys in np.split(np.arange(len(texts)), [3])]
+    askers, seeds = neighbours._askers(blocks, depth=5)
+    depths = [depth for block in askers for depth in block.tokens]
+    assert sorted(([key for key, _ in own], depth) for own, depth in zip(seeds, depths)) == [
+        ([0, 2, *range(4, 19)], 80),
+        ([1, 19], 5),
+        ([3, 21], 5),
+        ([20], 5),
+    ]
+
+
+def test_a_large_group_of_copies_needs_no_further_wave(spark, monkeypatch):
+    waves, run = [], neighbours._Wave.run
+    monkeypatch.setattr(neighbours._Wave, "run", lambda *args: waves.append(1) or run(*args))
+    monkeypatch.setattr(neighbours, "_DEPTHS", (16, 16))
+    texts = {n: "one two three" if n % 3 else f"alone{n}" for n in range(900)}
+    # With a list of 16 for all the copies, these turns would take over twenty waves.
+    assert replay(texts, packed(spark, texts, 16, kinds=2), 16) > 350
+    assert len(waves) == 1
+
+
 def test_documents_of_one_topic_share_their_sequences(spark):
     texts = {n: f"topic{n % 30} topic{n % 30} the word{n}" for n in range(6_000)}
     sequences = grouped(packed(spark, texts, 32, kinds=7), "sequence_id", "offset").values()
