@@ -144,6 +144,23 @@ def rows_moved(rows):
     return moved
 
 
+def rows_moved_by(action):
+    """:func:`rows_moved`, summed over all that an action writes and the DataFrame it returns."""
+    moved, start_writing = [], DataFrameWriter.__init__
+
+    def note(rows):
+        shuffles = rows._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan"
+        moved.append(rows_moved(rows) if shuffles else rows.count())
+
+    def noting(writer, rows):
+        note(rows)
+        start_writing(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", noting):
+        note(action())
+    return sum(moved)
+
+
 class Interrupted(Exception):
     """Stands for a job being killed."""
 
