@@ -13,6 +13,7 @@ from rosterlink.catalog import job
 from rosterlink.learning.logistic import fit_logistic, load_model, save_model, with_probability
 from rosterlink.learning.name_features import FEATURES, NameProfiles, with_features
 from rosterlink.operators.assignment import BlockGraph, stable_assignment
+from rosterlink.operators.sieve import sieve
 from rosterlink.operators.skew import pair_join
 from rosterlink.plans.linking.pairs import read_sides
 from rosterlink.plans.review.verdicts import HELD_OUT, PAIR, labelled_pairs
@@ -38,7 +39,9 @@ class Reviewed:
     @classmethod
     def of(cls, students: DataFrame, records: DataFrame, reviews: DataFrame) -> Reviewed:
         profiles = NameProfiles.of(students, records)
-        pairs = with_features(labelled_pairs(reviews, profiles.students, profiles.records))
+        sides, count = (profiles.students, profiles.records), reviews.count()
+        reviewed = (sieve(side, reviews, [key], count) for side, key in zip(sides, PAIR))
+        pairs = with_features(labelled_pairs(reviews, *reviewed))
         return cls(profiles, materialize(pairs.drop("student", "record")))
 
     @property

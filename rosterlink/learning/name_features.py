@@ -12,6 +12,7 @@ from rosterlink.operators.blocking import NameBlocks
 from rosterlink.operators.buckets import join_by_distinct_values
 from rosterlink.operators.edit_distance import edit_distance_pairs
 from rosterlink.operators.matching import LinkSpec, name_terms
+from rosterlink.operators.sieve import sieve
 from rosterlink.operators.skew import lookup
 from rosterlink.sources.scratch import materialize, materialize_all
 
@@ -34,6 +35,9 @@ FEATURES = (
     "first_commonness",
 )
 
+# A profile holds these lists as texts with spaces, which take half the room of arrays in a shuffle.
+_LISTS = ("last", "first", "words", "terms")
+
 
 @dataclass(frozen=True)
 class NameProfiles:
@@ -55,20 +59,22 @@ class NameProfiles:
         spoken = everyone.withColumns({"last": last, "first": first}).withColumn(
             "words", F.sort_array(F.array_union("last", "first"))
         )
-        people = materialize(name_terms(spoken, "is_student", "id", "last", "first", "words"))
-        namesakes = people.groupBy("words").agg(
-            F.count_if("is_student").alias("students_so_named"),
-            F.count_if(~F.col("is_student")).alias("records_so_named"),
+        people = name_terms(spoken, "is_student", "id", "last", "first", "words")
+        people = materialize(people.withColumns({n: F.array_join(n, " ") for n in _LISTS}))
+        students, records = (
+            _with_count(side, side, "words", "so_named").drop("is_student")
+            for side in (people.where("is_student"), people.where("NOT is_student"))
         )
-        counted = lookup(people, namesakes, ["words"])
         for field in ("last", "first"):
-            holders = people.groupBy(field).agg(F.count("*").alias(f"{field}_holders"))
-            counted = lookup(counted, holders, [field])
-        profile = F.struct(*counted.drop("is_student", "id").columns).alias("profile")
-        profiles = materialize(counted.select("is_student", "id", profile))
+            students = _with_count(students, people, field, f"{field}_holders")
+        records = records.drop("last_tokens", "first_tokens")
+        students, records = (
+            side.select("id", F.struct(*side.drop("id").columns)) for side in (students, records)
+        )
         return cls(
-            profiles.where("is_student").selectExpr("id AS student_id", "profile AS student"),
-            profiles.where("NOT is_student").selectExpr("id AS registry_id", "profile AS record"),
+            *materialize_all(
+                students.toDF("student_id", "student"), records.toDF("registry_id", "record")
+            )
         )
 
     def of_pairs(self, pairs: DataFrame) -> DataFrame:
@@ -85,17 +91,28 @@ class NameProfiles:
 
         def distinct(people: DataFrame) -> DataFrame:
             person_id, profile = people.columns
-            lowest = people.groupBy(profile).agg(F.min(person_id).alias(person_id))
-            text = F.array_join(f"{profile}.words", " ")
-            return lowest.withColumn("value", text).where("value != ''")
+            shared = people.where(has_namesake(profile)).groupBy(profile)
+            lowest = materialize(shared.agg(F.min(person_id).alias(person_id)))
+            lowest = lowest.unionByName(people.where(~has_namesake(profile)))
+            return lowest.withColumn("value", F.col(f"{profile}.words")).where("value != ''")
+
+        return join_by_distinct_values(distinct(self.students), distinct(self.records), _related)
+
 
-        sides = materialize_all(distinct(self.students), distinct(self.records))
-        return join_by_distinct_values(*sides, _related)
+def has_namesake(profile: str) -> Column:
+    """Whether somebody else on a profile's side has its words, and so may have all of it."""
+    return F.col(f"{profile}.so_named") > 1
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
     """Add the :data:`FEATURES` to rows that have a ``student`` and a ``record`` profile."""
-    student, record = F.col("student"), F.col("record")
+    sides = ("student", "record")
+    lists = {
+        f"_{side}_{name}": F.array_remove(F.split(f"{side}.{name}", " "), "")
+        for side in sides
+        for name in _LISTS
+    }
+    student, record = ({name: F.col(f"_{side}_{name}") for name in _LISTS} for side in sides)
 
     def likeness(field: str) -> Column:
         """How well the field is found anywhere in the other name, from the better side."""
@@ -107,7 +124,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
     def is_shared(field: str) -> Column:
         return F.arrays_overlap(student[field], record["words"])
 
-    def all_trigrams(person: Column) -> Column:
+    def all_trigrams(person: dict[str, Column]) -> Column:
         return trigrams(F.array_join(person["words"], " "))
 
     fields = [person[field] for person in (student, record) for field in ("last", "first")]
@@ -125,28 +142,38 @@ def with_features(pairs: DataFrame) -> DataFrame:
         "shared_words": F.log1p(F.array_size(F.array_intersect(student["words"], record["words"]))),
         "trigram_similarity": jaccard(all_trigrams(student), all_trigrams(record)),
         "lacks_field": F.least(*map(F.array_size, fields)) == 0,
-        "student_namesakes": F.log(student["students_so_named"]),
-        "record_namesakes": F.log(record["records_so_named"]),
-        "last_commonness": F.log(student["last_holders"]),
-        "first_commonness": F.log(student["first_holders"]),
+        "student_namesakes": F.log("student.so_named"),
+        "record_namesakes": F.log("record.so_named"),
+        "last_commonness": F.log("student.last_holders"),
+        "first_commonness": F.log("student.first_holders"),
     }
-    return pairs.select(
+    unpacked = pairs.withColumns(lists)
+    return unpacked.select(
         "*",
-        *(student[name].alias(name) for name in ("terms", "last_tokens", "first_tokens")),
+        student["terms"].alias("terms"),
+        "student.last_tokens",
+        "student.first_tokens",
         likeness("last").alias("last_likeness"),
         likeness("first").alias("first_likeness"),
     ).select(*pairs.columns, *(features[name].cast("double").alias(name) for name in FEATURES))
 
 
+def _with_count(people: DataFrame, among: DataFrame, key: str, name: str) -> DataFrame:
+    """Add how many ``among`` some people, who include these, have the same ``key``."""
+    repeated = among.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+    return lookup(people, repeated, [key]).fillna({name: 1})
+
+
 def _related(left: DataFrame, right: DataFrame) -> DataFrame:
-    left, right = materialize_all(left, right)
     words = F.split("value", " ")
     blocks = NameBlocks(left.withColumn("terms", words), right.withColumn("terms", words))
 
     def covering(members: DataFrame, covered: DataFrame) -> DataFrame:
         # A single word is part of too many names to suggest anything.
-        several_words = members.where(F.col("block").contains(" "))
-        return lookup(several_words, covered.toDF("block"), ["block"], "semi")
+        # Equal names are found by their edit distance.
+        parts = members.where("contains(block, ' ') AND block != value")
+        wholes = covered.toDF("block")
+        return lookup(sieve(parts, wholes, ["block"]), wholes, ["block"], "semi")
 
     return (
         edit_distance_pairs(left, right)

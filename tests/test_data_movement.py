@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlink.learning.name_features import NameProfiles
 from rosterlink.operators import sieve
 from rosterlink.operators.edit_distance import edit_distance_pairs
 from rosterlink.plans.linking.cross_script import links_by_sound
@@ -34,6 +35,11 @@ def people(prefix, seed=0):
     return [(f"{prefix}{n}", f"{word()} {word()}", word()) for n in range(PEOPLE)]
 
 
+def strangers(prefix):
+    """One of the usual names among others. A plan with an empty result would count no rows."""
+    return people(prefix)[:1] + people(prefix, seed=1)[1:]
+
+
 def sides(session, students, records):
     names = "last_name string, first_name string"
     return (
@@ -85,3 +91,8 @@ def test_names_that_sound_like_no_native_name_are_not_shuffled(session):
     assert bag(links[0].select("student_id", "registry_id")) == bag([("C1", "W1"), ("C2", "W2")])
     # Five hearings of each student and record are written.
     assert moved < 13 * PEOPLE
+
+
+def test_related_names_are_found_without_writing_and_counting_their_buckets(session):
+    both = sides(session, people("S"), strangers("V"))
+    assert rows_moved_by(lambda: NameProfiles.of(*both).related_names()) < 60 * PEOPLE
