@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.catalog import job
 from rosterlink.learning.logistic import fit_logistic, load_model, save_model, with_probability
-from rosterlink.learning.name_features import FEATURES, NameProfiles, with_features
+from rosterlink.learning.name_features import FEATURES, NameProfiles, has_namesake, with_features
 from rosterlink.operators.assignment import BlockGraph, stable_assignment
 from rosterlink.operators.sieve import sieve
 from rosterlink.operators.skew import pair_join
@@ -101,12 +101,20 @@ def learned_links(spark: SparkSession, data_dir: str, min_probability: float = 0
     )
     graph = BlockGraph.of(
         *materialize_all(
-            pair_join(profiles.students, likely.drop("record"), ["student"]).select(
-                "student_id", "block", "match_probability"
-            ),
-            pair_join(profiles.records, likely.drop("student"), ["record"]).select(
-                "registry_id", "block"
-            ),
+            _block_members(profiles.students, likely, "match_probability"),
+            _block_members(profiles.records, likely),
         )
     )
     return graph.named(stable_assignment(graph))
+
+
+def _block_members(people: DataFrame, likely: DataFrame, *keep: str) -> DataFrame:
+    """Every id with the profile of a ``likely`` pair, with its ``block`` and ``keep`` columns.
+
+    A block is named by the lowest ids of its two profiles, so only namesakes have to be looked up.
+    """
+    person_id, profile = people.columns
+    blocks, shared = likely.select(profile, "block", *keep), has_namesake(profile)
+    namesakes = pair_join(people.where(shared), blocks.where(shared), [profile])
+    alone = blocks.where(~shared).select(f"block.{person_id}", "block", *keep)
+    return alone.union(namesakes.select(*alone.columns))

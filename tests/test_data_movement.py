@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlink.learning import match_model
 from rosterlink.learning.name_features import NameProfiles
 from rosterlink.operators import sieve
 from rosterlink.operators.edit_distance import edit_distance_pairs
@@ -96,3 +97,12 @@ def test_names_that_sound_like_no_native_name_are_not_shuffled(session):
 def test_related_names_are_found_without_writing_and_counting_their_buckets(session):
     both = sides(session, people("S"), strangers("V"))
     assert rows_moved_by(lambda: NameProfiles.of(*both).related_names()) < 60 * PEOPLE
+
+
+def test_only_namesakes_are_shuffled_to_their_likely_pairs(session):
+    students = [*people("S"), ("T0", *people("S")[0][1:])]
+    profiles = NameProfiles.of(*sides(session, students, [])).students
+    likely = profiles.where("student_id != 'T0'").withColumn("block", F.struct("student_id"))
+    members = match_model._block_members(profiles, likely)
+    assert rows_moved_by(lambda: members) < 1.1 * PEOPLE
+    assert bag(members) == bag((i, (i.replace("T", "S"),)) for i, *_ in students)
