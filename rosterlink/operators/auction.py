@@ -29,11 +29,14 @@ from rosterlink.operators.assignment import (
     stable_assignment,
     with_block_totals,
 )
-from rosterlink.operators.skew import lookup
+from rosterlink.operators.sieve import FEW_KEYS, sieve
 from rosterlink.sources.scratch import Relay, ScratchScope, materialize, measure
 
 _log = logging.getLogger(__name__)
 
+# A guess that sizes a sieve. Any value gives the same results.
+_BLOCKS_PER_BIDDER = 8
+
 
 def near_best_assignment(graph: BlockGraph, quality: float, lowest_score: float) -> DataFrame:
     """Links that reach at least ``quality`` times the greatest possible total score.
@@ -85,8 +88,15 @@ def _auction(graph: BlockGraph, quality: float, step: float) -> tuple[DataFrame,
         _log.info("auction pass %d: total %s of at most %s", attempt + 1, sums["total"], ceiling)
         if sums["total"] >= quality * ceiling or not sums["free"]:
             return sold.select("left_id", "right_id", "score"), sums["total"], ceiling
-        options = graph.left.join(state.where(~owns), "left_id", "semi")
-        goods = lookup(graph.right, options.select("block").distinct(), ["block"], "semi")
+        options = _options_of(graph, state.where(~owns).select("left_id"), sums["free"])
+        goods = sieve(graph.right, options, ["block"], _BLOCKS_PER_BIDDER * sums["free"])
+
+
+def _options_of(graph: BlockGraph, bidders: DataFrame, number: int) -> DataFrame:
+    """The rows of so many bidders in the graph. Those of the others are not shuffled."""
+    if number <= FEW_KEYS:
+        return graph.left.join(F.broadcast(bidders), "left_id", "semi")
+    return sieve(graph.left, bidders, ["left_id"], number).join(bidders, "left_id", "semi")
 
 
 def _priced(goods: DataFrame, sold: DataFrame) -> DataFrame:
@@ -101,20 +111,26 @@ def _market(graph: BlockGraph, options: DataFrame, goods: DataFrame, attempt: in
     A bidder has the gain that they ``wished`` for there, and the ``limit`` on the price at which
     another block would be as good.
     """
-    members = options.selectExpr("true AS is_left", "left_id AS id", "block", "score").unionByName(
-        goods.withColumn("is_left", F.lit(False)), allowMissingColumns=True
-    )
-    priced = with_block_totals(
-        members, graph.hot, cheapest=F.min("price"), sold_out=F.bool_and("owned")
-    )
+    bidders = options.selectExpr("true AS is_left", "left_id AS id", "block", "score")
+    goods = goods.withColumn("is_left", F.lit(False))
+    if attempt == 0:
+        priced = bidders.withColumns({"cheapest": F.lit(0.0), "sold_out": F.lit(False)})
+    else:
+        members = bidders.unionByName(goods.drop("id"), allowMissingColumns=True)
+        priced = with_block_totals(
+            members, graph.hot, cheapest=F.min("price"), sold_out=F.bool_and("owned")
+        )
     preference = F.desc("wished"), "sold_out", shuffled(attempt), "block"
     by_gain = Window.partitionBy(*PERSON).orderBy(*preference)
     next_gain = F.greatest(F.lead("wished").over(by_gain), F.lit(0.0))
     return (
         priced.withColumn("wished", F.col("score") - F.col("cheapest"))
-        .where("wished > 0 OR NOT is_left")
+        .where("wished > 0")
+        .repartition("id")
         .withColumns({"choice": F.row_number().over(by_gain), "limit": F.col("score") - next_gain})
-        .where("choice = 1 OR NOT is_left")
+        .where("choice = 1")
+        .select(*bidders.columns, "wished", "limit")
+        .unionByName(goods, allowMissingColumns=True)
     )
 
 

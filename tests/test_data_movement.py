@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from rosterlink.learning import match_model
 from rosterlink.learning.name_features import NameProfiles
-from rosterlink.operators import sieve
+from rosterlink.operators import auction, sieve
+from rosterlink.operators.assignment import BlockGraph
 from rosterlink.operators.edit_distance import edit_distance_pairs
 from rosterlink.plans.linking.cross_script import links_by_sound
 from tests import brute_force
-from tests.support import bag, frame, rows_moved_by
+from tests.support import bag, frame, name_matcher, rows_moved_by
 
 PEOPLE = 300
 
@@ -106,3 +107,19 @@ def test_only_namesakes_are_shuffled_to_their_likely_pairs(session):
     members = match_model._block_members(profiles, likely)
     assert rows_moved_by(lambda: members) < 1.1 * PEOPLE
     assert bag(members) == bag((i, (i.replace("T", "S"),)) for i, *_ in students)
+
+
+@pytest.mark.parametrize("few_keys", [0, 10**6])
+def test_later_passes_of_the_auction_leave_settled_blocks_alone(session, monkeypatch, few_keys):
+    monkeypatch.setattr(auction, "FEW_KEYS", few_keys)
+    students = [*people("S"), ("A", "Ko", "Ana"), ("B", "Ko", "Bo")]
+    records = [*people("V"), ("X", "Ko", "Cy"), ("Y", "Li", "Ana"), ("Z", "Wu", "Bo")]
+    matcher = name_matcher(session, students, records)
+    graph, links = BlockGraph.of(matcher.left_members(), matcher.right_members()), []
+
+    def assign():
+        links.append(auction.near_best_assignment(graph, 0.9999, lowest_score=50))
+        return links[0]
+
+    assert rows_moved_by(assign) < 45 * PEOPLE
+    assert sum(link.score for link in links[0].collect()) == 100 * PEOPLE + 90 + 85
