@@ -123,3 +123,17 @@ def test_later_passes_of_the_auction_leave_settled_blocks_alone(session, monkeyp
 
     assert rows_moved_by(assign) < 45 * PEOPLE
     assert sum(link.score for link in links[0].collect()) == 100 * PEOPLE + 90 + 85
+
+
+@pytest.mark.parametrize("head_terms", [2, 8])
+def test_perfect_links_are_those_of_the_whole_resolution(session, head_terms):
+    left = brute_force.random_people("S", 90, seed=head_terms)
+    right = brute_force.random_people("V", 70, seed=10) + [(f"W{i}", *n) for i, *n in left[::2]]
+    perfect = [p for p in brute_force.links(brute_force.scored_pairs(left, right)) if p[2] == 100]
+    matcher = name_matcher(session, left, right, head_terms=head_terms)
+    assert perfect and bag(matcher.links(min_score=100)) == bag(perfect)
+
+
+def test_perfect_links_shuffle_no_part_of_a_name(session):
+    matcher = name_matcher(session, people("S"), people("V"))
+    assert rows_moved_by(lambda: matcher.links(min_score=100)) < 8 * PEOPLE
