@@ -184,6 +184,7 @@ def screen(
     parents: Mapping[str, DataFrame] | None = None,
     scope: Sequence[str] = (),
     keys_first: bool = False,
+    hot: Column | None = None,
 ) -> DataFrame:
     """The offered rows with the ``reason``, if any, for which the table must refuse each.
 
@@ -192,7 +193,7 @@ def screen(
     that name in ``parents``. Rows that differ in the ``scope`` columns are judged apart.
 
     With ``keys_first``, the faulty keys are found and kept beforehand. Spark then knows their size,
-    and shuffles no offered row while they are few.
+    and shuffles no offered row while they are few. The rows of a ``hot`` key stay in many tasks.
     """
     references = [column for column in spec.columns if column.refers_to]
     faulty = [
@@ -200,7 +201,7 @@ def screen(
         *(orphan_values(offered, c.name, (parents or {})[c.refers_to]) for c in references),
     ]
     clashes, *all_orphans = materialize_all(*faulty) if keys_first else faulty
-    judged = lookup(offered, clashes, [*scope, *spec.key])
+    judged = lookup(offered, clashes, [*scope, *spec.key], hot=hot)
     key_name = "+".join(spec.key)
     faults = [
         *row_faults(offered, spec),
@@ -209,7 +210,9 @@ def screen(
     ]
     for column, orphans in zip(references, all_orphans):
         flag = f"_orphan_{column.name}"
-        judged = lookup(judged, orphans.select(column.name, F.lit(True).alias(flag)), [column.name])
+        flagged = orphans.select(column.name, F.lit(True).alias(flag))
+        # Most rows may refer to nobody, and those must not meet in one task.
+        judged = lookup(judged, flagged, [column.name], hot=F.col(column.name).isNull())
         faults.append(Fault("unknown_reference", column.name, F.col(flag)))
     return with_reason(judged, faults).select(*offered.columns, "reason")
 

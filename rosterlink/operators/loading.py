@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.operators.skew import lookup
+from rosterlink.operators.skew import hot_key_test, lookup
 from rosterlink.specs import StagingMap, TableSpec
 
 # Takes the stored and the incoming values of one key, as structs, and gives the values to keep.
@@ -38,9 +38,14 @@ class AppendRule:
         rows = self.staged.project(staging, *keep)
         offered = rows.dropna(subset=key).distinct() if self.extract_entities else rows
         if self.skip_stored:
-            offered = lookup(offered, stored.select(*key), key, "anti")
+            offered = lookup(offered, stored.select(*key), key, "anti", self.hot_keys(staging))
         return offered.select(*rows.columns)
 
+    def hot_keys(self, staging: DataFrame, *scope: str) -> Column | None:
+        """A test for the keys that very many staged rows of one ``scope`` have, if any do."""
+        rows = self.staged.project(staging, *scope)
+        return hot_key_test(rows, [*scope, *self.target.key], if_too_many=False)
+
 
 def merge_rows(
     stored: DataFrame, incoming: DataFrame, spec: TableSpec, settle: Settle | None = None

@@ -50,11 +50,12 @@ def append_staged(
     table = warehouse.seeded(spec, data_dir)
     stored = table.read(before=label)
     origin = () if rule.extract_entities else ("source_row", "batch_id")
-    offered = rule.offered(read_input(spark, data_dir, rule.staged.source), stored, *origin)
+    staging = read_input(spark, data_dir, rule.staged.source)
+    offered, hot = rule.offered(staging, stored, *origin), rule.hot_keys(staging)
     parents = {STUDENTS.name: warehouse.keyed(STUDENTS).read()}
     quarantine = warehouse.quarantine(spec.name)
     with ScratchScope(spark):
-        screened = screen(offered, spec, stored, parents, keys_first=True)
+        screened = screen(offered, spec, stored, parents, keys_first=True, hot=hot)
         refusal = F.when(F.col("reason").isNotNull(), F.struct(*screened.columns))
         judged = _with_earlier_verdicts(screened, table, quarantine, label)
         with ScreenedWrite(judged, refusal, table, origin, F.col("_judged")) as written:
@@ -138,7 +139,8 @@ def batch_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         staging = read_input(spark, data_dir, rule.staged.source)
         stored = read_input(spark, data_dir, rule.target.name)
         offered = rule.offered(staging, stored, "batch_id")
-        screened = screen(offered, rule.target, stored, parents, scope=["batch_id"])
+        hot = rule.hot_keys(staging, "batch_id")
+        screened = screen(offered, rule.target, stored, parents, scope=["batch_id"], hot=hot)
         counts = screened.groupBy("batch_id").agg(
             F.count("*").alias("offered_rows"), F.count("reason").alias("bad_rows"), *more_counts
         )

@@ -6,12 +6,16 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlink.admissions import INPUT_SCHEMAS
 from rosterlink.learning import match_model
 from rosterlink.learning.name_features import NameProfiles
 from rosterlink.operators import auction, sieve
 from rosterlink.operators.assignment import BlockGraph
+from rosterlink.operators.constraints import screen
 from rosterlink.operators.edit_distance import edit_distance_pairs
+from rosterlink.operators.skew import ROWS_PER_PIECE_SETTING, lookup
 from rosterlink.plans.linking.cross_script import links_by_sound
+from rosterlink.plans.loading.appends import REGISTRY_RULE
 from tests import brute_force
 from tests.support import bag, frame, name_matcher, rows_moved_by
 
@@ -137,3 +141,31 @@ def test_perfect_links_are_those_of_the_whole_resolution(session, head_terms):
 def test_perfect_links_shuffle_no_part_of_a_name(session):
     matcher = name_matcher(session, people("S"), people("V"))
     assert rows_moved_by(lambda: matcher.links(min_score=100)) < 8 * PEOPLE
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_with_hot_keys_is_a_join(session, how):
+    rows = session.range(0, 200, 1, 20).selectExpr("nullif(int(id % 5), 4) AS key", "id")
+    table = frame(session, [(0, 1), (0, 2), (2, 3), (None, 4)], "key int, b int")
+    hot = F.expr("key IS NULL OR key < 2")
+    assert bag(lookup(rows, table, ["key"], how, hot)) == bag(rows.join(table, "key", how))
+
+
+def staged_versions(session, count, registry_id):
+    rows = session.range(0, count, 1, 24).selectExpr(f"{registry_id} AS registry_id")
+    return rows.unionByName(frame(session, [], INPUT_SCHEMAS["registry_staging"]), True)
+
+
+def test_a_placeholder_id_and_null_references_do_not_meet_in_one_task(session):
+    session = session.newSession()
+    session.conf.set(ROWS_PER_PIECE_SETTING, 100)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    staging = staged_versions(session, 2_400, "if(id % 10 > 0, 'V0', 'W' || id)")
+    staging = staging.withColumn("student_id", F.expr("if(registry_id = 'W10', 'S9', NULL)"))
+    stored = frame(session, [("W0",)], "registry_id string")
+    parents = {"students": frame(session, [("S1",)], "student_id string")}
+    offered, hot = REGISTRY_RULE.offered(staging, stored), REGISTRY_RULE.hot_keys(staging)
+    for rows in (offered, screen(offered, REGISTRY_RULE.target, stored, parents, hot=hot)):
+        tasks = bag((row[0],) for row in rows.select(F.spark_partition_id(), "*").collect())
+        assert tasks.total() == 2_399 and max(tasks.values()) < 1_000
