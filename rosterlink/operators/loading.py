@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlink.operators.sieve import FEW_KEYS, sieve
 from rosterlink.operators.skew import hot_key_test, lookup
+from rosterlink.sources.scratch import materialize_counted
 from rosterlink.specs import StagingMap, TableSpec
 
 # Takes the stored and the incoming values of one key, as structs, and gives the values to keep.
@@ -35,8 +37,13 @@ class AppendRule:
 
     def offered(self, staging: DataFrame, stored: DataFrame, *keep: str) -> DataFrame:
         key = list(self.target.key)
-        rows = self.staged.project(staging, *keep)
-        offered = rows.dropna(subset=key).distinct() if self.extract_entities else rows
+        offered = rows = self.staged.project(staging, *keep)
+        if self.skip_stored and stored.count() > FEW_KEYS:
+            # The keys alone tell which rows are stored, so those are not shuffled whole.
+            new, count = materialize_counted(rows.select(*key).distinct().join(stored, key, "anti"))
+            offered = sieve(rows, new, key, count)
+        if self.extract_entities:
+            offered = offered.dropna(subset=key).distinct()
         if self.skip_stored:
             offered = lookup(offered, stored.select(*key), key, "anti", self.hot_keys(staging))
         return offered.select(*rows.columns)

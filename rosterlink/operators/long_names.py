@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rosterlink.functions.literals import sql_texts
 from rosterlink.functions.names import terms_key
 from rosterlink.operators import overlaps
+from rosterlink.operators.sieve import sieve
 from rosterlink.operators.skew import lookup
 from rosterlink.sources.scratch import materialize
 
@@ -29,6 +30,9 @@ RANKED_TERMS = 2_000
 # The tail terms are broadcast while the text of all long names, once per term, is at most this.
 _BROADCAST_BYTES = 2 << 20
 
+# A guess at the terms of all long names, which sizes a sieve. Any value gives the same results.
+_EXPECTED_TERMS = 1 << 20
+
 
 class LongNames:
     """The names with more than ``head_terms`` terms in two tables that have ``terms``."""
@@ -36,7 +40,7 @@ class LongNames:
     def __init__(self, left: DataFrame, right: DataFrame, head_terms: int):
         self._left, self._right, self._head_terms = left, right, head_terms
         self._everyone = left.select("terms").union(right.select("terms"))
-        commonest, joined_bytes = _term_census(self._everyone, head_terms)
+        commonest, self._long_terms, joined_bytes = _term_census(self._everyone, head_terms)
         self.exist = bool(commonest)
         self._few = joined_bytes <= _BROADCAST_BYTES
         self._crowded = any(row.crowded for row in commonest)
@@ -92,6 +96,7 @@ class LongNames:
         if self._few:
             held = held.join(F.broadcast(sought), "path", "semi")
         else:
+            held = sieve(held, sought, ["path"], self._long_terms)
             held = lookup(held, sought.distinct().hint("merge"), ["path"], "semi")
         return (
             held.withColumn("rest", F.expr(self._in_order()))
@@ -107,12 +112,13 @@ class LongNames:
         return people.where(F.array_size("terms") > self._head_terms)
 
 
-def _term_census(names: DataFrame, head_terms: int) -> tuple[list[Row], int]:
+def _term_census(names: DataFrame, head_terms: int) -> tuple[list[Row], int, int]:
     """The terms of long names, the ``crowded`` ones first and then by how many ``names`` of any
-    length hold them; and the bytes of all long names, once per term."""
+    length hold them; how many terms all long names have; and their bytes, once per term."""
     size = F.when(F.array_size("terms") > head_terms, F.octet_length(terms_key(F.col("terms"))))
+    held = names.select(size.alias("long_size"), F.explode("terms").alias("term"))
     counted = (
-        names.select(size.alias("long_size"), F.explode("terms").alias("term"))
+        sieve(held, held.dropna(subset="long_size"), ["term"], _EXPECTED_TERMS)
         .rollup("term")
         .agg(
             F.count("*").alias("names"),
@@ -125,4 +131,4 @@ def _term_census(names: DataFrame, head_terms: int) -> tuple[list[Row], int]:
     # The grand total, which has no term, sorts first.
     ranked = counted.orderBy(F.desc("crowded"), F.desc("names"), "term")
     rows = ranked.limit(RANKED_TERMS + 1).collect()
-    return rows[1:], rows[0].size if rows else 0
+    return (rows[1:], rows[0].long_names, rows[0].size) if rows else ([], 0, 0)

@@ -43,8 +43,8 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Adaptive execution, on by default,
     splits a skewed join only if both inputs come straight from a shuffle and nothing later relies
-    on its partitioning. An aggregate on the key, before or after, would spoil that. Joining on the
-    key's hash as well gives the join a partitioning of its own, so it can always be split.
+    on its partitioning. An aggregate on the key, before or after, would spoil that. Joining on a
+    bit of the key's hash too gives the join a partitioning of its own, so it can always be split.
 
     That happens only once a task has hundreds of megabytes. The rows of the keys that meet the
     condition ``hot`` stay about as spread out as they came, whatever their number.
@@ -54,7 +54,7 @@ def lookup(
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"the keys {list(on)} of a lookup must have the same types on both sides")
     if hot is None:
-        rows, table = (side.withColumn("_route", F.hash(*on)) for side in (rows, table))
+        rows, table = (side.withColumn("_route", F.hash(*on) > 0) for side in (rows, table))
     else:
         routes = F.when(hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
         rows = rows.withColumn("_route", F.spark_partition_id() % routes)

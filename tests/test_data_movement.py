@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rosterlink.admissions import INPUT_SCHEMAS
 from rosterlink.learning import match_model
 from rosterlink.learning.name_features import NameProfiles
-from rosterlink.operators import auction, sieve
+from rosterlink.operators import auction, loading, long_names, sieve
 from rosterlink.operators.assignment import BlockGraph
 from rosterlink.operators.constraints import screen
 from rosterlink.operators.edit_distance import edit_distance_pairs
@@ -169,3 +169,21 @@ def test_a_placeholder_id_and_null_references_do_not_meet_in_one_task(session):
     for rows in (offered, screen(offered, REGISTRY_RULE.target, stored, parents, hot=hot)):
         tasks = bag((row[0],) for row in rows.select(F.spark_partition_id(), "*").collect())
         assert tasks.total() == 2_399 and max(tasks.values()) < 1_000
+
+
+def test_staged_rows_with_stored_keys_are_not_shuffled(session, monkeypatch):
+    monkeypatch.setattr(loading, "FEW_KEYS", 0)
+    staging = staged_versions(session, 2_400, "nullif('V' || (id div 100), 'V23')")
+    stored = session.range(22).selectExpr("'V' || id AS registry_id")
+    assert rows_moved_by(lambda: REGISTRY_RULE.offered(staging, stored)) < 700
+    offered = REGISTRY_RULE.offered(staging, stored).select("registry_id")
+    assert bag(offered) == {("V22",): 100, (None,): 100}
+
+
+def test_long_names_do_not_make_all_others_shuffle_once_per_term(session, monkeypatch):
+    monkeypatch.setattr(long_names, "_BROADCAST_BYTES", 0)
+    long = ("a b c d e f g h", "i j")
+    matcher = name_matcher(session, [*people("S"), ("A", *long)], [*people("V"), ("X", *long)])
+    met = long_names.LongNames(matcher.left, matcher.right, 8).meetings(matcher.left, matcher.right)
+    assert rows_moved_by(lambda: met) < PEOPLE
+    assert {(row.student_id, row.lowest) for row in met.collect()} == {("A", "X")}
