@@ -24,7 +24,7 @@ from rosterlink.functions.names import shared_counts, terms_key
 from rosterlink.operators.long_names import LongNames
 from rosterlink.operators.overlaps import Wanted, where_wanted
 from rosterlink.operators.sieve import sieve
-from rosterlink.operators.skew import lookup
+from rosterlink.operators.skew import has_hot_key, lookup
 from rosterlink.sources.scratch import materialize
 
 HEAD_TERMS = 8
@@ -60,6 +60,11 @@ class NameBlocks:
         """Whether so many long names share a term that looking at all their overlaps is costly."""
         return self._long_names.largest_crowd >= LARGE_CROWD
 
+    @cached_property
+    def has_hot_term(self) -> bool:
+        """Whether so many left names share a term that a block may be too large for one task."""
+        return has_hot_key(self._left.select(F.explode("terms").alias("term")), ["term"])
+
     @cached_property
     def left(self) -> DataFrame:
         """Each left row, once for every ``block`` that it is in."""
@@ -72,11 +77,11 @@ class NameBlocks:
 
     def per_left_member(self, per_block: DataFrame) -> DataFrame:
         """Join every left member to the few rows that its block has in ``per_block``."""
-        return _join_blocks(self.left, per_block)
+        return _join_blocks(self.left, per_block, self.has_hot_term)
 
     def per_right_member(self, per_block: DataFrame) -> DataFrame:
         """Join every right member to the few rows that its block has in ``per_block``."""
-        return _join_blocks(self.right, per_block)
+        return _join_blocks(self.right, per_block, hot=True)
 
     def offers(self, people: DataFrame, score: Score, wanted: Wanted | None = None) -> DataFrame:
         """Some or all left rows, each with the ``lowest`` id among some candidates that share at
@@ -112,8 +117,8 @@ class NameBlocks:
         path with any of its extra terms.
         """
         names = self._left.groupBy("terms", *by).agg(F.count("*").alias("_left"))
-        left = self._head_subsets(names).groupBy("block", *by).agg(F.sum("_left").alias("_left"))
-        meetings = _join_blocks(left, self._right_summary.select("block", "_right")).selectExpr(
+        left, right = self._head_subsets(names), self._right_summary.select("block", "_right")
+        meetings = _join_blocks(left, right, self.has_hot_term).selectExpr(
             *by, "block", "'' AS extra", "_left * _right AS pairs"
         )
         if self._long_names.exist:
@@ -134,7 +139,7 @@ class NameBlocks:
         self, people: DataFrame, in_heads: DataFrame, summary: DataFrame, wanted: Wanted | None
     ) -> DataFrame:
         lowest = summary.select("block", "lowest")
-        offers = _join_blocks(where_wanted(in_heads, wanted, "block"), lowest)
+        offers = _join_blocks(where_wanted(in_heads, wanted, "block"), lowest, self.has_hot_term)
         if self._long_names.exist:
             met = self._long_names.meetings(people, self._right, wanted)
             in_tails = met.withColumn("block", F.concat_ws(" ", "path", "extra"))
@@ -182,9 +187,11 @@ def _minimal_subsets(heads: DataFrame, score: Score) -> DataFrame:
     return subsets.where((F.bit_count("_bits") == 1) | (needs_last & needs_first))
 
 
-def _join_blocks(members: DataFrame, per_block: DataFrame) -> DataFrame:
+def _join_blocks(members: DataFrame, per_block: DataFrame, hot: bool) -> DataFrame:
+    """Unless a block is ``hot``, the members come to where ``per_block`` was aggregated."""
     # Spark's size estimates overlook that one name makes many blocks, so it must not broadcast.
-    return lookup(members, per_block.hint("merge"), ["block"], "inner")
+    join = lookup if hot else DataFrame.join
+    return join(members, per_block.hint("merge"), ["block"], "inner")
 
 
 def _inverted(meetings: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -187,3 +187,9 @@ def test_long_names_do_not_make_all_others_shuffle_once_per_term(session, monkey
     met = long_names.LongNames(matcher.left, matcher.right, 8).meetings(matcher.left, matcher.right)
     assert rows_moved_by(lambda: met) < PEOPLE
     assert {(row.student_id, row.lowest) for row in met.collect()} == {("A", "X")}
+
+
+def test_blocks_are_shuffled_once_for_shortlists_and_for_counts(session):
+    matcher = name_matcher(session, people("S"), strangers("V"))
+    assert rows_moved_by(lambda: matcher.top_candidates(2)) // PEOPLE == 2 * 7
+    assert rows_moved_by(lambda: matcher.pair_counts("student_id")) < 18 * PEOPLE
