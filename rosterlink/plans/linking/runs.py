@@ -149,7 +149,9 @@ def _link_and_save(
         with _stage("match"):
             students = read_input(spark, data_dir, "students")
             matcher = NameMatcher(students, records)
-            matcher.blocks.summarize_once()
+            # A written summary has to be shuffled anew, which only a hot term calls for anyway.
+            if matcher.blocks.has_hot_term:
+                matcher.blocks.summarize_once()
             links, potential = concurrently(
                 spark,
                 lambda: warehouse.table("links").replace(with_match_type(matcher.links())),

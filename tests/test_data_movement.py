@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,15 +10,25 @@ from pyspark.sql import functions as F
 from rosterlink.admissions import INPUT_SCHEMAS
 from rosterlink.learning import match_model
 from rosterlink.learning.name_features import NameProfiles
-from rosterlink.operators import auction, loading, long_names, sieve
+from rosterlink.operators import auction, blocking, loading, long_names, sieve
 from rosterlink.operators.assignment import BlockGraph
 from rosterlink.operators.constraints import screen
 from rosterlink.operators.edit_distance import edit_distance_pairs
 from rosterlink.operators.skew import ROWS_PER_PIECE_SETTING, lookup
 from rosterlink.plans.linking.cross_script import links_by_sound
+from rosterlink.plans.linking.runs import link_stage_counts
 from rosterlink.plans.loading.appends import REGISTRY_RULE
 from tests import brute_force
-from tests.support import bag, frame, name_matcher, rows_moved_by
+from tests.support import (
+    bag,
+    frame,
+    name_matcher,
+    rows_moved_by,
+    staged,
+    student,
+    version,
+    write_tables,
+)
 
 PEOPLE = 300
 
@@ -193,3 +204,16 @@ def test_blocks_are_shuffled_once_for_shortlists_and_for_counts(session):
     matcher = name_matcher(session, people("S"), strangers("V"))
     assert rows_moved_by(lambda: matcher.top_candidates(2)) // PEOPLE == 2 * 7
     assert rows_moved_by(lambda: matcher.pair_counts("student_id")) < 18 * PEOPLE
+
+
+@pytest.mark.parametrize("namesakes", [1, 40])
+def test_a_run_writes_the_right_blocks_only_for_a_hot_term(crowded_spark, tmp_path, namesakes):
+    folder = write_tables(
+        tmp_path,
+        students=[student(f"S{n}", "Ko", f"n{n}") for n in range(namesakes)],
+        registry_staging=staged(version("V0", "Ko", "n0"), version("V1", "Ko", "Jo")),
+    )
+    with patch.object(blocking, "materialize", wraps=blocking.materialize) as written:
+        counts = dict(link_stage_counts(crowded_spark, folder).collect())
+    assert counts == {"loaded": 2, "potential": 2 * namesakes, "resolved": 1, "imported": 1}
+    assert written.called == (namesakes > 1)
