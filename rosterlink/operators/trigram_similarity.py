@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.spelling import jaccard, trigrams
-from rosterlink.operators.buckets import Sides, split_crowded
-from rosterlink.operators.skew import lookup, pair_join
+from rosterlink.operators.buckets import Sides, bucket_pairs, deal_into_buckets
+from rosterlink.operators.skew import lookup
 from rosterlink.sources.scratch import materialize, materialize_all
 
 _HASHES_PER_BAND = 5
@@ -35,17 +35,20 @@ def similar_trigram_pairs(
     comparisons_per_member: int = _COMPARISONS_PER_MEMBER,
 ) -> DataFrame:
     """``left_value``, ``right_value`` and ``similarity`` for two tables of distinct texts in column
-    ``value``, each of one or more words separated by single spaces."""
+    ``value``, each of one or more words separated by single spaces.
+
+    Both tables are read several times, so they should be materialized.
+    """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**_HASHES_PER_BAND))
-    sparse, crowded = split_crowded(
-        _band_buckets(left, bands), _band_buckets(right, bands), comparisons_per_member
+    sparse, crowded = deal_into_buckets(
+        (left, right), lambda texts, _: _band_buckets(texts, bands), comparisons_per_member
     )
-    candidates = _bucket_pairs(*sparse, threshold)
+    candidates = _bucket_pairs(*sparse, threshold, sparse=True)
     if crowded:
         divided = _by_rare_trigram(crowded, threshold)
-        candidates = candidates.unionByName(_bucket_pairs(*divided, threshold))
+        candidates = candidates.unionByName(_bucket_pairs(*divided, threshold, sparse=False))
     similarity = jaccard(trigrams(F.col("left_value")), trigrams(F.col("right_value")))
     # As an aggregate, the similarity is computed per distinct pair, not per band that found it.
     return (
@@ -113,7 +116,7 @@ def _by_rare_trigram(crowded: Sides, threshold: float) -> list[DataFrame]:
     ]
 
 
-def _bucket_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def _bucket_pairs(left: DataFrame, right: DataFrame, threshold: float, sparse: bool) -> DataFrame:
     """The pairs in a bucket that could be similar. Each differing bit is a differing trigram."""
     left, right = (
         side.withColumnsRenamed({name: f"{prefix}_{name}" for name in ("value", "size", "bits")})
@@ -121,7 +124,7 @@ def _bucket_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     )
     may_differ = F.expr("left_size + right_size") * ((1 - threshold) / (1 + threshold)) + _MARGIN
     return (
-        pair_join(left, right, ["bucket"])
+        bucket_pairs(left, right, sparse)
         .where(F.expr("bit_count(left_bits ^ right_bits)") <= may_differ)
         .select("left_value", "right_value")
     )

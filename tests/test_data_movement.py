@@ -15,6 +15,7 @@ from rosterlink.operators.assignment import BlockGraph
 from rosterlink.operators.constraints import screen
 from rosterlink.operators.edit_distance import edit_distance_pairs
 from rosterlink.operators.skew import ROWS_PER_PIECE_SETTING, lookup
+from rosterlink.operators.trigram_similarity import similar_trigram_pairs
 from rosterlink.plans.linking.cross_script import links_by_sound
 from rosterlink.plans.linking.runs import link_stage_counts
 from rosterlink.plans.loading.appends import REGISTRY_RULE
@@ -217,3 +218,10 @@ def test_a_run_writes_the_right_blocks_only_for_a_hot_term(crowded_spark, tmp_pa
         counts = dict(link_stage_counts(crowded_spark, folder).collect())
     assert counts == {"loaded": 2, "potential": 2 * namesakes, "resolved": 1, "imported": 1}
     assert written.called == (namesakes > 1)
+
+
+def test_the_bands_of_a_name_are_moved_once(session):
+    both = people("S"), strangers("V")
+    left, right = (texts(session, (" ".join(name) for _, *name in side)) for side in both)
+    # Each side has 22 bands a name.
+    assert rows_moved_by(lambda: similar_trigram_pairs(left, right, 0.7)) < 55 * PEOPLE
