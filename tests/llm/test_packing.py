@@ -152,6 +152,29 @@ def test_rare_terms_keep_their_weight_in_a_large_vocabulary(spark):
     assert scores_of(spark, texts, texts[0], shards=3) == pytest.approx(expected, rel=1e-5)
 
 
+def test_terms_are_counted_without_a_row_or_a_join_for_each(spark, capsys):
+    ship_library(spark)
+    texts = [" ".join(f"t{w}" for w in range(500 * n)) for n in range(6)]
+    parts = [index_of(texts, np.array([n])).as_row() for n in range(6)]
+    rows = spark.createDataFrame(pa.Table.from_batches(parts))
+    weighed = with_corpus_idf(rows.where("first_key IN (0, 2)"), rows, len(texts))
+    weighed.explain()
+    assert not re.search("Join|Aggregate", capsys.readouterr().out)
+    empty, index = stored_indexes([weighed.toArrow().sort_by("first_key")])
+    holders = 4 + np.isin(index.terms, index_of(texts, np.array([1])).terms)
+    assert index.idf == pytest.approx(np.log1p((6.5 - holders) / (holders + 0.5)))
+    assert not len(empty.idf)
+
+
+def test_posting_lists_of_every_length_count_each_holder_once():
+    texts = [" ".join(f"t{w}" for w in range(n, 70)) for n in range(300)]
+    index = index_of(texts, np.arange(300))
+    queries = index_of([f"t{w} unknown" for w in range(70)], np.arange(70))
+    damping = K1 * (1 - B + B * index.lengths / 20)
+    expected = np.tri(70, 300) * (K1 + 1) / (1 + damping)
+    assert index.scores(queries, index.weights(20)) == pytest.approx(expected, rel=1e-5)
+
+
 def test_merged_and_thinned_indexes_score_like_one_built_afresh():
     texts = [prose(5 + n % 40, n, syllables="ka ri to mu") for n in range(700)]
     keys = np.arange(len(texts))
