@@ -1,5 +1,8 @@
+import gc
+import json
 import math
 import re
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -19,7 +22,7 @@ from rosterlink.llm.bm25 import K1, B, ShardIndex, stored_indexes, with_corpus_i
 from rosterlink.llm.memo import ChunkMemo
 from rosterlink.llm.packing import assemble_sequences, pack_by_retrieval
 from rosterlink.llm.queries import retrieval_packing
-from rosterlink.llm.tasks import ship_library
+from rosterlink.llm.tasks import prepare_for_short_tasks, ship_library
 from rosterlink.llm.vocabulary import Encoder, encoder_for, read_tokenizer
 from tests.llm.support import ODD_TEXTS, prose, stored, table, with_clashes, words
 from tests.support import bag
@@ -121,6 +124,42 @@ def test_cutting_into_chunks_never_changes_the_ids(text):
     assert encoder_for(DEFINITION).encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
+_BEYOND_ASCII = "aésßàÅ×÷Ωяҁ҂’漢'.,1 \n\xa0\x85\u2003\u0301"
+
+
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text(_BEYOND_ASCII, max_size=25), min_size=1))
+def test_cutting_next_to_letters_beyond_ascii_never_changes_the_ids(texts):
+    ids, offsets = encoder_for(DEFINITION).encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
+
+
+def test_a_word_beyond_ascii_is_encoded_once_whatever_punctuation_follows(monkeypatch):
+    seen, encode = [], Encoder._encode_chunks
+    monkeypatch.setattr(
+        Encoder, "_encode_chunks", lambda *args: seen.extend(args[1].to_pylist()) or encode(*args)
+    )
+    text = " été, été. été! мир, мир."
+    assert Encoder(DEFINITION).encode(pa.array([text]))[0].tolist() == ids_of(text)
+    assert sorted(map(bytes.decode, seen)) == [" été", " мир", "!", ",", "."]
+
+
+def test_words_stay_apart_even_if_a_token_could_join_them():
+    definition = json.loads(DEFINITION)
+    definition["model"]["vocab"]["aĠ"] = len(definition["model"]["vocab"])
+    definition["model"]["merges"].insert(0, ["a", "Ġ"])
+    definition, text = json.dumps(definition).encode(), prose(500, 1)
+    ids, _ = Encoder(definition).encode(pa.array([text]))
+    assert ids.tolist() == ids_of(text, Tokenizer.from_buffer(definition))
+
+
+def test_an_encoder_is_freed_without_a_garbage_collection():
+    encoder = Encoder(DEFINITION)
+    remains = weakref.ref(encoder)
+    del encoder
+    assert remains() is None
+
+
 def test_a_full_memo_forgets_chunks_but_never_confuses_them():
     memo = ChunkMemo(pc.binary_reverse, np.uint8, slot_bits=6)
     for seed in range(30):
@@ -253,6 +292,32 @@ def test_a_shard_of_many_indexes_gives_each_asker_one_list():
     assert found == [[0, 7, 21, 28, 35], [1, 3, 4, 5, 6], []]
 
 
+def test_another_kind_is_ranked_only_where_it_beats_the_own(monkeypatch):
+    ranked, offer = [], neighbours._Hits.offer
+    monkeypatch.setattr(
+        neighbours._Hits, "offer", lambda *args: ranked.extend(args[3]) or offer(*args)
+    )
+    texts = [*["a x x"] * 50, "a b c", *["a b x"] * 3]
+    other, own = (index_of(texts, keys) for keys in np.split(np.arange(len(texts)), [51]))
+    rows = [replace(other, kind=1).as_row(), own.as_row()]
+    askers = neighbours._askers([index_of(["d", "e", "a b c"], np.arange(3))], depth=3)
+    wave = neighbours._Wave(*askers, neighbours._CLAIMS.empty_table(), 0, 3.0)
+    lists = pa.Table.from_batches(wave.search(iter(rows)))
+    found = [np.frombuffer(keys, np.int64).tolist() for keys in lists["keys"].to_pylist()]
+    assert found == [[], [], [50, 51, 52]]
+    assert sorted(ranked) == [50, 51, 52, 53]
+
+
+def test_only_workers_exempt_their_modules_from_garbage_collection(spark):
+    def exempted(_):
+        prepare_for_short_tasks()
+        return gc.get_freeze_count()
+
+    ship_library(spark)
+    before = gc.get_freeze_count()
+    assert exempted(None) == before < spark.sparkContext.parallelize([0], 1).map(exempted).first()
+
+
 def test_each_task_of_a_wave_gets_its_share_of_every_kind(spark, monkeypatch):
     shares, run = [], neighbours._Wave.run
 
